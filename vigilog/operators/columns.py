@@ -1,0 +1,47 @@
+"""Small helpers for shaping tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def splice(rows: DataFrame, replacements: Mapping[str, Sequence[Column | str]]) -> DataFrame:
+    """Put a list of columns in the place of each named column, in one projection.
+
+    This renames, recodes, drops (an empty list) and inserts (a list that repeats the name). An
+    existing column that a list names is moved there.
+    """
+    unknown = sorted(set(replacements) - set(rows.columns))
+    if unknown:
+        raise ValueError(f"no such columns: {', '.join(unknown)}")
+    moved = {item for items in replacements.values() for item in items if isinstance(item, str)}
+    layout = (replacements.get(name, [] if name in moved else [name]) for name in rows.columns)
+    return rows.select(*(column for columns in layout for column in columns))
+
+
+def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
+    """A generator that turns each row into one row per variant, a mapping of names to values."""
+    structs = [
+        F.struct(*(F.lit(value).alias(name) for name, value in variant.items()))
+        for variant in variants
+    ]
+    return F.inline(F.array(*structs))
+
+
+def constant_rows(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
+    """A one-column table of a few values, used to give empty groups their row in a report."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, matched by column name; absent columns become null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def total(value: Column | str) -> Column:
+    """A sum that is 0 rather than null when there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))

@@ -1,0 +1,127 @@
+"""Joins from a large, skewed table to a lookup table of unknown size.
+
+A lookup table is measured once. If it fits under ``spark.vigilog.broadcastBytes`` it is broadcast,
+and the large side is never shuffled. Otherwise both sides are shuffled, and keys that carry a
+large share of the rows are salted so that no task receives such a key whole. Measuring first
+matters: adaptive execution only switches to a broadcast after it has begun to shuffle both sides.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
+
+from vigilog.workspace import materialize
+
+BROADCAST_SETTING = "spark.vigilog.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
+
+_ROW_OVERHEAD_BYTES = 32
+_KEY_SLOTS = 2**16
+_HOT_SLOTS = 128
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """The memory that a row of ``table`` takes in a hash table."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")) + 8, F.lit(0))
+    return size
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table to join to, with its measured size."""
+
+    table: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def measured(cls, table: DataFrame) -> Lookup:
+        """Measure a table that is cheap to read again."""
+        return cls(table, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> Lookup:
+        """Compute a derived table once, then measure it."""
+        return cls.measured(materialize(table))
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to send to every executor."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.n_bytes <= int(limit)
+
+    def select(self, *columns: Column | str) -> Lookup:
+        """Keep or rename some columns. The measured size remains an upper bound."""
+        return replace(self, table=self.table.select(*columns))
+
+    def attach(
+        self,
+        rows: DataFrame,
+        on: Sequence[str] | Mapping[str, Column],
+        how: str = "left",
+        *,
+        where: Column | None = None,
+        spread_by: Sequence[str] = (),
+        traffic: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join ``rows`` to the table and add the table's other columns.
+
+        Args:
+            on: The key columns of the table, or a mapping from them to expressions over ``rows``.
+            how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+            where: A further join condition.
+            spread_by: Columns that differ among rows with the same key; their hash is the salt,
+                so a retried task salts as the lost one did. Leave it out if keys are unique.
+            traffic: A cheaper table than ``rows`` with the same keys, in which to find hot ones.
+        """
+        probes = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
+        schema = self.table.schema
+        keys = {f"_key_{name}": probe.cast(schema[name].dataType) for name, probe in probes.items()}
+        table = self.table.withColumnsRenamed(dict(zip(probes, keys)))
+
+        if self.fits_broadcast:
+            table = F.broadcast(table)
+        elif spread_by:
+            slot = _slot_of(*keys.values())
+            salts = _salts_of_hot_slots(rows if traffic is None else traffic, slot)
+            every_salt = F.sequence(F.lit(0), _n_salts(salts, _slot_of(*keys)) - 1)
+            table = table.withColumn("_salt", F.explode(every_salt))
+            keys["_salt"] = F.pmod(F.xxhash64(*spread_by), _n_salts(salts, slot)).cast("int")
+
+        conditions = [F.col(name) == probe for name, probe in keys.items()]
+        if where is not None:
+            conditions.append(where)
+        return rows.join(table, conditions, how).drop(*keys)
+
+
+def _slot_of(*keys: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS)).cast("int")
+
+
+def _salts_of_hot_slots(rows: DataFrame, slot: Column) -> dict[int, int]:
+    """Into how many parts to split each of the fullest key slots for it to fit a fair partition.
+
+    Counting by hash slot rather than by key keeps this pass small. Whatever skew the lighter
+    slots still have is left to adaptive execution.
+    """
+    counts = rows.select(slot.alias("slot")).rollup("slot").count()
+    fullest = dict(counts.orderBy(F.desc("count"), "slot").head(_HOT_SLOTS + 1))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Several parts per partition even out the parts that hash to the same one.
+    part_size = fullest.pop(None, 0) / (4 * n_partitions)
+    return {slot: math.ceil(n / part_size) for slot, n in fullest.items() if n > part_size}
+
+
+def _n_salts(salts: Mapping[int, int], slot: Column) -> Column:
+    if not salts:
+        return F.lit(1)
+    by_slot = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    return F.coalesce(F.try_element_at(by_slot, slot), F.lit(1))

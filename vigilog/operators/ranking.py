@@ -1,0 +1,67 @@
+"""Ordering within groups, without ever sorting a large group in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vigilog.workspace import materialize
+
+
+def top_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit before the shuffle too, so a task sends at most ``k`` rows per group.
+    """
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+
+
+def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row for each key. Null keys form one group."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def running_total(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], weight: Column
+) -> DataFrame:
+    """Add ``running``, the sum of ``weight`` up to each row of its group, and the group's ``total``.
+
+    The rows are cut into ordered slices of about equal size, however large a group is. They are
+    checkpointed because the cuts are sampled, and must be the same for both uses of the slices.
+    """
+    sliced = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
+    summed = running_total_over_slices(materialize(sliced), groups, "_slice", order, weight)
+    return summed.drop("_slice")
+
+
+def running_total_over_slices(
+    rows: DataFrame, groups: Sequence[str], slice_column: str, order: Sequence[Column], weight: Column
+) -> DataFrame:
+    """:func:`running_total` for rows that come in ordered slices. Group keys must not be null.
+
+    Each slice is summed on its own; only one subtotal per slice meets the rest of its group.
+    """
+    keys = [*groups, slice_column]
+    group = Window.partitionBy(*groups)
+    offsets = (
+        rows.groupBy(*keys)
+        .agg(F.sum(weight).alias("subtotal"))
+        .select(
+            *keys,
+            (F.sum("subtotal").over(group.orderBy(slice_column)) - F.col("subtotal")).alias("_offset"),
+            F.sum("subtotal").over(group).alias("total"),
+        )
+    )
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.col("_offset") + F.sum(weight).over(so_far)
+    return rows.join(offsets, keys).withColumn("running", running).drop("_offset")
+
+
+def share_within(count: str, *groups: str) -> Column:
+    """A count's share of its group, for aggregated tables with a few rows per group."""
+    return F.col(count) / F.sum(count).over(Window.partitionBy(*groups))

@@ -1,0 +1,65 @@
+"""Exact summary statistics of numeric columns."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vigilog.operators.columns import constant_rows, stack
+from vigilog.operators.ranking import running_total
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell of ``columns``: ``column_name`` and ``value`` as a double."""
+    doubles = [F.col(name).cast("double").alias(name) for name in columns]
+    return rows.unpivot(list(keep), doubles, "column_name", "value")
+
+
+def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe_groups` for each of ``columns``, in one scan."""
+    return describe_groups(numeric_values(rows, columns), "column_name", columns).drop("n_rows")
+
+
+def describe_groups(values: DataFrame, group: str, levels: Sequence[object]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of ``value``.
+
+    Every one of ``levels`` gets a row; ``n_rows`` counts its rows and ``n`` its non-null values.
+    Spark's exact ``percentile`` would hold a group's values in one task. Here equal values are
+    counted first, and a distributed running total finds the positions of the quartiles.
+    """
+    value, weight = F.col("value"), F.col("weight")
+    counted = values.groupBy(group, value.cast("double").alias("value")).count()
+    empty = constant_rows(values.sparkSession, group, levels).withColumn("count", F.lit(0))
+    weighted = stack([counted.where(F.col(group).isin(*levels)), empty]).withColumn(
+        "weight", F.when(value.isNull(), 0).otherwise(F.col("count"))
+    )
+    ranked = running_total(weighted, [group], [value], weight)
+
+    # Clamping keeps the mean of a constant column exact, and so its deviation at 0.
+    mean = F.try_divide(F.sum(value * weight), F.sum(weight))
+    means = ranked.groupBy(group).agg(F.least(F.greatest(mean, F.min(value)), F.max(value)).alias("mean"))
+    variance = F.try_divide(F.sum(weight * (value - F.col("mean")) ** 2), F.sum(weight) - 1)
+    return (
+        ranked.join(F.broadcast(means), group)  # one row per level
+        .groupBy(group)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(weight).alias("n"),
+            F.max("mean").alias("mean"),
+            F.sqrt(variance).alias("stddev"),
+            F.min(value).alias("min_value"),
+            *(_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()),
+            F.max(value).alias("max_value"),
+        )
+    )
+
+
+def _quantile(fraction: float) -> Column:
+    position = (F.col("total") - 1) * fraction
+    below = F.min(F.when(F.col("running") > F.floor(position), F.col("value")))
+    above = F.min(F.when(F.col("running") > F.ceil(position), F.col("value")))
+    return below + (above - below) * F.max(position % 1)

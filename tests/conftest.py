@@ -42,6 +42,11 @@ def tiny_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -42,11 +42,16 @@ def _with_features(texts: DataFrame) -> DataFrame:
 def train(texts: DataFrame) -> Model | None:
     """Fit the detector to the non-empty texts of the ``train`` subset; None if there are none."""
     usable = texts.where((F.col("subset") == "train") & (F.col("text") != ""))
-    # Declaring both classes keeps the model binary even if the samples show only one.
+    # With declared classes, the multinomial form also copes with samples of a single language.
     classes = {"ml_attr": {"type": "nominal", "vals": [NOT_LATIN, LATIN]}}
     target = (F.col("label") == LATIN).cast("double").alias("target", metadata=classes)
     estimator = LogisticRegression(
-        labelCol="target", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4
+        family="multinomial",
+        labelCol="target",
+        regParam=1e-4,
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
     )
     with cached(_with_features(usable).select(target, "features")) as training:
         return None if training.isEmpty() else estimator.fit(training)

@@ -65,7 +65,7 @@ PAYLOADS = [
     "a",
     "aabc",
     "a😀é",
-    "é rosa",
+    "e\u0301 rosa",
     "DOLORE magna",
     "lorem lorem lorem",
     "Lorem ipsum",
@@ -107,7 +107,7 @@ CATEGORIES = {
     "log_source": ["Firewall", "Server"],
 }
 # The last two sort differently by code point than by UTF-16 unit.
-STRAYS = [None, "", " ", "other", "01", "a/b=c", "Known Pattern A", "￮", "😀"]
+STRAYS = [None, "", " ", "other", "01", "a/b=c", "Known Pattern A", "\uffee", "😀"]
 NETWORKS = [
     "0.0.0.0/1",
     "10.0.0.0/8",
@@ -187,11 +187,13 @@ def _csv_file(rng, n_records):
         fields = [_maybe(rng, record[column], spoilers, 0.05) for column in columns] + extra
         writer.writerow(_maybe(rng, fields, [fields[:-1], fields[:2], [*fields, ""], []]))
     content = _maybe(rng, text.getvalue(), [text.getvalue().removesuffix(ending)], 0.4)
-    return rng.choice(["", "﻿"]) + content
+    return rng.choice(["", "\ufeff"]) + content
 
 
 def _log_files(rng):
-    named = [(f"collector {i}.csv", _csv_file(rng, n)) for i, n in enumerate([0, 1, 30, 12, 20, 25, 9])]
+    named = [
+        (f"collector {i}.csv", _csv_file(rng, n)) for i, n in enumerate([0, 1, 30, 12, 20, 25, 9])
+    ]
     named += [named[2], named[6], ("renamed.csv", named[2][1]), (named[3][0], named[4][1])]
     return [(3 * number - 4, *file) for number, file in enumerate(named)]
 
@@ -234,7 +236,8 @@ def write_awkward_tables(folder, seed=11, n_records=1500):
         places=places,
         admin_regions=regions,
         alternate_names=[
-            (rng.randrange(90), rng.choice(ALIASES), rng.choice(["1", "0", None])) for _ in range(60)
+            (rng.randrange(90), rng.choice(ALIASES), rng.choice(["1", "0", None]))
+            for _ in range(60)
         ],
         dump_lines=_dump_lines(rng, places),
         ip_ranges=_ranges(rng),

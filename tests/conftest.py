@@ -7,7 +7,7 @@ import pytest
 
 from tests.awkward_data import write_awkward_tables
 from tests.helpers import settings, write_tables
-from vigilog.operators.lookup import BROADCAST_SETTING
+from vigilog.relational.lookup import BROADCAST_SETTING
 from vigilog.session import build_session
 
 

@@ -32,17 +32,26 @@ def _address_texts(record):
 
 
 def _most_specific_networks(data_dir):
-    blocks = [(ipaddress.ip_network(b["network"]), *b.values()) for b in stored_rows(data_dir, "ip_blocks")]
+    blocks = [
+        (ipaddress.ip_network(b["network"]), *b.values())
+        for b in stored_rows(data_dir, "ip_blocks")
+    ]
     blocks.sort(key=lambda block: -block[0].prefixlen)
-    texts = {text for record in stored_rows(data_dir, "attack_log") for text in _address_texts(record)}
+    texts = {
+        text for record in stored_rows(data_dir, "attack_log") for text in _address_texts(record)
+    }
     for text in texts - {None}:
         address = _parse(text)
-        holding = (fields for network, *fields in blocks if address is not None and address in network)
+        holding = (
+            fields for network, *fields in blocks if address is not None and address in network
+        )
         yield text, getattr(address, "version", None), *next(holding, [None] * 5)
 
 
 def test_the_most_specific_network_wins(spark, any_dir, either_join):
-    assert_same_rows(addresses.geolocate_dual_stack(spark, any_dir), _most_specific_networks(any_dir))
+    assert_same_rows(
+        addresses.geolocate_dual_stack(spark, any_dir), _most_specific_networks(any_dir)
+    )
 
 
 def test_refreshing_shows_what_changed(spark, any_dir):
@@ -57,7 +66,9 @@ def test_refreshing_shows_what_changed(spark, any_dir):
 
 
 def test_applying_a_release_twice_changes_nothing(spark, awkward_dir, tmp_path):
-    log, ranges, blocks = (load(spark, awkward_dir, t) for t in ("attack_log", "ip_ranges", "ip_blocks"))
+    log, ranges, blocks = (
+        load(spark, awkward_dir, t) for t in ("attack_log", "ip_ranges", "ip_blocks")
+    )
     table = SnapshotTable(spark, str(tmp_path))
     updates.save_address_locations(table, log, RangeIndex(ranges))
     once, twice = (updates.refresh_address_locations(table, blocks) for _ in range(2))
@@ -66,7 +77,10 @@ def test_applying_a_release_twice_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_range_ends_are_included_and_gaps_are_not(spark, either_join):
-    ranges = [{"ip_start": 256, "ip_end": 70_000, "city": "A"}, {"ip_start": 70_002, "ip_end": 2**32 - 1, "city": "B"}]
+    ranges = [
+        {"ip_start": 256, "ip_end": 70_000, "city": "A"},
+        {"ip_start": 70_002, "ip_end": 2**32 - 1, "city": "B"},
+    ]
     cities = {255: None, 256: "A", 70_000: "A", 70_001: None, 70_002: "B", 2**32 - 1: "B"}
     log = log_of(spark, [{"source_ip": str(ipaddress.ip_address(number))} for number in cities])
     located = locate_roles(log, RangeIndex(frame(spark, schemas.IP_RANGES, ranges)))
@@ -74,7 +88,9 @@ def test_range_ends_are_included_and_gaps_are_not(spark, either_join):
 
 
 def test_overlaps_are_found_across_buckets(spark):
-    ranges = frame(spark, "ip_start long, ip_end long", [(0, 9), (10, 2**20), (2**20, 2**21), (2**22, 2**23)])
+    ranges = frame(
+        spark, "ip_start long, ip_end long", [(0, 9), (10, 2**20), (2**20, 2**21), (2**22, 2**23)]
+    )
     assert tuples(networks.overlapping_ranges(ranges), "ip_start") == [(10,)]
 
 
@@ -96,7 +112,11 @@ def _components(groups):
 
 def test_address_components_match_union_find(spark, any_dir):
     groups = (
-        [address for address in map(_parse, _address_texts(record)) if address and address.version == 4]
+        [
+            address
+            for address in map(_parse, _address_texts(record))
+            if address and address.version == 4
+        ]
         for record in stored_rows(any_dir, "attack_log")
     )
     expected = [(str(node), str(least), size) for node, least, size in _components(groups)]
@@ -112,7 +132,9 @@ def test_long_chains_and_hubs_are_joined_up(spark, either_join):
 
 def _vectors(coordinates):
     lat, lon = np.radians(np.array(coordinates, dtype=float).reshape(-1, 2)).T
-    return 6371 * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+    return 6371 * np.stack(
+        [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1
+    )
 
 
 def _assert_good_hotspots(rows):
@@ -130,7 +152,9 @@ def _assert_good_hotspots(rows):
     centers = [key[1:] for key in sorted(members)]
     busiest = [row[:2] for row in sorted(rows, key=lambda row: (-row.n, row.lat, row.lon))[:10]]
     assert all(distances(r, centers)[r.hotspot] <= distances(r, centers).min() + 1e-6 for r in rows)
-    cost, baseline = (sum(r.n * distances(r, c).min() ** 2 for r in rows) for c in (centers, busiest))
+    cost, baseline = (
+        sum(r.n * distances(r, c).min() ** 2 for r in rows) for c in (centers, busiest)
+    )
     assert cost <= baseline + 1e-6
 
 
@@ -156,5 +180,7 @@ def test_hotspots_are_settled_and_cover_every_source_point(spark, any_dir):
 )
 def test_hotspots_of_degenerate_points(spark, coordinates):
     rng = random.Random(1)
-    points = frame(spark, "lat double, lon double, n long", [(*c, rng.randint(1, 9)) for c in coordinates])
+    points = frame(
+        spark, "lat double, lon double, n long", [(*c, rng.randint(1, 9)) for c in coordinates]
+    )
     _assert_good_hotspots(hotspots.find_hotspots(points).collect())

@@ -37,7 +37,9 @@ def test_a_second_run_replaces_all_outputs_and_reports_on_them(spark, tiny_dir,
     assert stored_order == sorted(stored_order, reverse=True)
     assert run.computed == (1, 2, 3)
     assert run.figures["kept"] == saved["gazetteer"].count()
-    assert run.figures["pct_missing"] == 100 * saved["unresolved"].count() / saved["geocoded"].count()
+    assert (
+        run.figures["pct_missing"] == 100 * saved["unresolved"].count() / saved["geocoded"].count()
+    )
     assert run.figures["n_invalid"] == saved["payload_audit"].where("NOT valid_headers").count()
     assert run.figures["n_filler"] == saved["payload_audit"].where("is_filler").count()
 
@@ -105,7 +107,14 @@ def test_the_job_runs_from_raw_files(spark, tmp_path):
     with open(tmp_path / "log.csv", "w", newline="") as log:
         csv.writer(log).writerows(
             [
-                ["Geo-location Data", "Timestamp", "Payload Data", "Packet Length", "Packet Type", "Protocol"],
+                [
+                    "Geo-location Data",
+                    "Timestamp",
+                    "Payload Data",
+                    "Packet Length",
+                    "Packet Type",
+                    "Protocol",
+                ],
                 ['"Old, West', "2023-05-06 07:08:09", "a\r\nb", "50", "Data", "UDP"],
             ]
         )
@@ -115,7 +124,9 @@ def test_the_job_runs_from_raw_files(spark, tmp_path):
     run = run_enrichment(spark, paths, str(output))
     assert tuples(run.table, "geo_lat", "geo_lon", "event_clock") == [(19.5, 72.25, "07:08:09")]
     assert run.figures["n_valid"] == 1
-    assert tuples(spark.read.parquet(str(output / "gazetteer")), "name", "state") == [("NA", "West")]
+    assert tuples(
+        spark.read.parquet(str(output / "gazetteer")), "name", "state"
+    ) == [("NA", "West")]
     quarantine = spark.read.parquet(str(output / "ingested" / "places" / "quarantine"))
     assert tuples(quarantine) == [("too_few_fields", "broken line")]
 

@@ -23,7 +23,8 @@ def test_ties_among_frequent_values_go_to_the_first_name(spark):
 
 
 @pytest.mark.parametrize(
-    "attributes", [["protocol"], ["severity", "proxy_country", "source_country"], flows.FLOW_ATTRIBUTES]
+    "attributes",
+    [["protocol"], ["severity", "proxy_country", "source_country"], flows.FLOW_ATTRIBUTES],
 )
 def test_flow_is_conserved_for_any_choice_of_attributes(spark, tiny_dir, attributes):
     flow = flows.AttributeFlow(traffic.feature_table(spark, tiny_dir), attributes, k=100)
@@ -38,7 +39,9 @@ def test_flow_is_conserved_for_any_choice_of_attributes(spark, tiny_dir, attribu
 
     assert sorted(nodes) == list(range(len(nodes)))
     assert len(per_hop) == len(attributes) and len(set(per_hop.values())) == 1
-    assert all(inflow[i] == outflow[i] for i, (stage, _) in nodes.items() if stage in attributes[1:])
+    assert all(
+        inflow[i] == outflow[i] for i, (stage, _) in nodes.items() if stage in attributes[1:]
+    )
     countries = {name for name in attributes if name.endswith("_country")}
     assert {stage for stage, value in nodes.values() if value == "other"} == countries
 

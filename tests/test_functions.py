@@ -91,7 +91,12 @@ def test_locations_split_only_with_exactly_two_pieces(spark):
 
 
 def test_great_circle_distances(spark):
-    pairs = [[10.0, 20.0, 10.0, 20.0], [0.0, 179.5, 0.0, -179.5], [8.0, 0.0, -8.0, 180.0], [None] * 4]
+    pairs = [
+        [10.0, 20.0, 10.0, 20.0],
+        [0.0, 179.5, 0.0, -179.5],
+        [8.0, 0.0, -8.0, 180.0],
+        [None] * 4,
+    ]
     distances = evaluate(
         spark, lambda p: locations.great_circle_km(p[0], p[1], p[2], p[3]), pairs, "array<double>"
     )
@@ -101,7 +106,12 @@ def test_great_circle_distances(spark):
 
 def test_user_agents_are_taken_apart(spark):
     cases = {
-        "Viewer/5.0 (X11; Linux) Core/2 Shell/3": ("Viewer", "5.0", ["X11", "Linux"], ["Core/2", "Shell/3"]),
+        "Viewer/5.0 (X11; Linux) Core/2 Shell/3": (
+            "Viewer",
+            "5.0",
+            ["X11", "Linux"],
+            ["Core/2", "Shell/3"],
+        ),
         "Viewer/5.0 (compatible; ; x)": ("Viewer", "5.0", ["compatible", "", "x"], []),
         "Viewer/5.0 (Mac) Kit (a, b)": ("Viewer", "5.0", ["Mac"], ["Kit", "(a,", "b)"]),
         "Other/9.1.(X11; Linux) Swift/2.9": (None, None, None, None),
@@ -142,7 +152,9 @@ def test_filler_needs_three_different_markers(spark):
 
 
 def test_words_are_runs_of_letters(spark):
-    assert evaluate(spark, text.words, ["Rosa42ÀQUA_мир éx"]) == [["rosa", "àqua", "мир", "e", "x"]]
+    assert evaluate(spark, text.words, ["Rosa42ÀQUA_мир e\u0301x"]) == [
+        ["rosa", "àqua", "мир", "e", "x"]
+    ]
 
 
 def test_entropy_counts_code_points(spark):

@@ -5,10 +5,18 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, log_of, run_sql, stored_rows, tuples, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    log_of,
+    run_sql,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 from vigilog.operators import spelling
-from vigilog.operators.lookup import Lookup
 from vigilog.queries import places, places_sql
+from vigilog.relational.lookup import Lookup
 
 # Location, then the place found by city or alias, then the strategy and place of the cascade.
 CLAIMS = [
@@ -29,7 +37,12 @@ CLAIMS = [
 @pytest.fixture(scope="module")
 def towns(tmp_path_factory):
     """Each place's latitude is its id."""
-    rows = [(1, "Xan", "01", 10), (2, "Xan", "02", 20), (3, "Yor", "01", 10), (4, "Zed", "02", 1000)]
+    rows = [
+        (1, "Xan", "01", 10),
+        (2, "Xan", "02", 20),
+        (3, "Yor", "01", 10),
+        (4, "Zed", "02", 1000),
+    ]
     rows += [(5, "Xan", "02.0", 20), (6, "Empty", "01", 0)]
     return write_tables(
         tmp_path_factory.mktemp("towns"),
@@ -83,7 +96,9 @@ def _suggestions(cities, names):
 
 
 def test_suggestions_match_a_search_of_all_names(spark, any_dir):
-    _, names = run_sql(f"SELECT name, geonameid, population FROM ({places_sql.NAME_LOOKUP})", any_dir)
+    _, names = run_sql(
+        f"SELECT name, geonameid, population FROM ({places_sql.NAME_LOOKUP})", any_dir
+    )
     locations = [record["geo_location"] for record in stored_rows(any_dir, "attack_log")]
     cities = [location.split(", ")[0] for location in locations if location is not None]
     assert_same_rows(places.suggest_place_names(spark, any_dir), _suggestions(cities, names))

@@ -10,7 +10,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, run_sql, settings, stored_rows, tuples, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    run_sql,
+    settings,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 from vigilog import schemas
 from vigilog.plans import ingest, updates
 from vigilog.queries import ingestion, jobs, jobs_sql, packets_sql, streams_sql
@@ -21,7 +29,7 @@ NULL_WORDS = {None, "", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null"
 
 
 def _header_and_records(content):
-    header, *records = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""))
+    header, *records = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
     return header, [record for record in records if record]
 
 
@@ -33,7 +41,11 @@ def _read(text, data_type):
             moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
             return moment if str(moment) == text else None
         if data_type == schemas.INT:
-            return int(text) if re.fullmatch("-?[0-9]+", text) and -(2**31) <= int(text) < 2**31 else None
+            return (
+                int(text)
+                if re.fullmatch("-?[0-9]+", text) and -(2**31) <= int(text) < 2**31
+                else None
+            )
         if data_type == schemas.DOUBLE:
             return float(text) if text == text.strip() and math.isfinite(float(text)) else None
     except ValueError:
@@ -48,7 +60,10 @@ def _accepted_texts(content):
 
 def _accepted(content):
     return [
-        {column: _read(texts.get(name), data_type) for name, column, data_type in schemas.LOG_FIELDS}
+        {
+            column: _read(texts.get(name), data_type)
+            for name, column, data_type in schemas.LOG_FIELDS
+        }
         for texts in _accepted_texts(content)
     ]
 
@@ -86,10 +101,12 @@ def test_file_findings_match_the_csv_module(spark, any_dir):
 def test_enriching_files_equals_enriching_their_records(spark, any_dir, tmp_path):
     records = [(file_id, r) for file_id, _, content in _files(any_dir) for r in _accepted(content)]
     log = [{**r, "row_id": i, "ts": r["ts"] and str(r["ts"])} for i, (_, r) in enumerate(records)]
-    lookups = {name: stored_rows(any_dir, name) for name in ("places", "admin_regions", "alternate_names")}
+    lookups = {
+        name: stored_rows(any_dir, name) for name in ("places", "admin_regions", "alternate_names")
+    }
     _, rows = run_sql(
-        f"""SELECT row_id, ts, source_ip, destination_ip, attack_type, geo_lat, geo_lon, geo_location,
-            event_day, event_clock, header_diff, valid_headers, is_filler
+        f"""SELECT row_id, ts, source_ip, destination_ip, attack_type, geo_lat, geo_lon,
+            geo_location, event_day, event_clock, header_diff, valid_headers, is_filler
         FROM ({jobs_sql.ENRICH_LOG}) JOIN ({packets_sql.PAYLOAD_AUDIT}) USING (row_id)""",
         write_tables(tmp_path, attack_log=log, **lookups),
     )
@@ -152,7 +169,8 @@ def test_quarantine_names_file_and_reason(spark, tmp_path):
     source.write_bytes(b'Protocol,Payload Data\r\nTCP,"a\r\nb"\r\nUDP\r\nICMP,x,y\r\n \r\n')
     result = ingest.ingest_log(spark, str(source), str(tmp_path / "out"))
     assert tuples(result.accepted, "protocol", "payload", "ts") == [("TCP", "a\r\nb", None)]
-    assert tuples(result.quarantine, F.col("file_path").endswith("log.csv"), "reason", "record") == [
+    names_the_file = F.col("file_path").endswith("log.csv")
+    assert tuples(result.quarantine, names_the_file, "reason", "record") == [
         (True, "too_few_fields", " "),
         (True, "too_few_fields", "UDP"),
         (True, "too_many_fields", "ICMP,x,y"),
@@ -162,5 +180,7 @@ def test_quarantine_names_file_and_reason(spark, tmp_path):
 def test_a_huge_field_full_of_quotes_is_read_whole(spark):
     payload = '"x",\n' * 200_000
     content = 'Payload Data,Protocol\n"' + payload.replace('"', '""') + '",TCP'
-    records = log_csv.parse_records(log_csv.split_contents(frame(spark, "content string", [(content,)])))
+    records = log_csv.parse_records(
+        log_csv.split_contents(frame(spark, "content string", [(content,)]))
+    )
     assert tuples(records, "payload", "protocol") == [(payload, "TCP")]

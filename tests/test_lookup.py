@@ -6,8 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, physical_plan, settings, tuples
-from vigilog.operators.lookup import BROADCAST_SETTING, Lookup
-from vigilog.operators.ranking import best_per_key, running_total
+from vigilog.relational.lookup import BROADCAST_SETTING, Lookup
+from vigilog.relational.ranking import best_per_key, running_total
 
 
 def _skewed_rows(spark):
@@ -24,7 +24,9 @@ def _table(spark):
 def test_the_size_decides_whether_a_table_is_broadcast(spark):
     lookup = Lookup.measured(_table(spark))
     for limit, broadcast in ((lookup.n_bytes, True), (lookup.n_bytes - 1, False)):
-        with settings(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        with settings(
+            spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
+        ):
             plan = physical_plan(lookup.attach(_skewed_rows(spark), ["key"]))
         assert ("BroadcastHashJoin" in plan) == broadcast
 
@@ -56,9 +58,9 @@ def test_running_totals_cross_slices(spark, without_broadcasts):
     expected = []
     for name in "ab":
         group = [row for row in reversed(rows) if row[0] == name]
-        sums = list(itertools.accumulate(weight for _, _, weight in group))
-        expected += [(*row, running, sums[-1]) for row, running in zip(group, sums)]
-    assert_same_rows(summed.select("name", "position", "weight", "running", "total"), expected)
+        sums = itertools.accumulate(weight for _, _, weight in group)
+        expected += [(*row, running) for row, running in zip(group, sums)]
+    assert_same_rows(summed, expected)
 
 
 def test_best_per_key_limits_each_group_before_the_shuffle(spark):

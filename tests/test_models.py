@@ -48,16 +48,22 @@ def test_the_classifier_beats_guessing_on_held_out_days(spark, request, folder):
 
 @pytest.mark.parametrize("trained_on", [[], ["Malware"], ["DDoS"], ["Malware", "Intrusion"]])
 def test_only_training_rows_shape_the_model(spark, tmp_path, trained_on):
-    records = [{"attack_type": name, "anomaly_score": 1e308 * i} for i, name in enumerate(trained_on)]
+    records = [
+        {"attack_type": name, "anomaly_score": 1e308 * i} for i, name in enumerate(trained_on)
+    ]
     held_out = [{"ts": "2023-01-05 00:00:00", "attack_type": "Intrusion"}] * 20
-    rows = learning.classify_attack_types(log_of(spark, records + held_out), str(tmp_path)).collect()
+    rows = learning.classify_attack_types(
+        log_of(spark, records + held_out), str(tmp_path)
+    ).collect()
     _assert_sound_scores(rows)
     assert {row.predicted for row in rows} <= set(trained_on or ["Malware"])
     assert (tmp_path / "model").exists() == bool(trained_on)
 
 
 def test_folds_and_baselines_are_exact(spark, any_dir):
-    usable = [(day % 3, name) for _, name, day in _types_and_days(any_dir) if day and name in ATTACK_TYPES]
+    usable = [
+        (day % 3, name) for _, name, day in _types_and_days(any_dir) if day and name in ATTACK_TYPES
+    ]
     rows = predictions.attack_type_model_selection(spark, any_dir).collect()
     models = ("linear", "majority", "trees")
     assert sorted(row[:2] for row in rows) == sorted({(m, f) for m in models for f, _ in usable})
@@ -84,10 +90,15 @@ def test_a_single_fold_has_nothing_to_learn_from(spark):
 
 
 def test_equal_texts_get_equal_language_scores(spark, any_dir):
-    texts = {("log", r["row_id"]): (r["payload"], "score") for r in stored_rows(any_dir, "attack_log")}
+    texts = {
+        ("log", r["row_id"]): (r["payload"], "score") for r in stored_rows(any_dir, "attack_log")
+    }
     for sample_id, text, label in (r.values() for r in stored_rows(any_dir, "language_samples")):
         held_out = "test" if sample_id % 5 == 0 else "train"
-        texts["sample", sample_id] = (text, held_out if label in ("latin", "not_latin") else "score")
+        texts["sample", sample_id] = (
+            text,
+            held_out if label in ("latin", "not_latin") else "score",
+        )
 
     rows = predictions.payload_language_model(spark, any_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(texts)
@@ -110,5 +121,7 @@ def test_the_language_model_is_accurate_on_held_out_samples(spark, request, fold
 
 def test_samples_of_one_language_still_give_a_model(spark, tmp_path):
     samples = frame(spark, LANGUAGE_SAMPLES, [(1, "zzz qqq", "not_latin"), (5, "rosa", "latin")])
-    scores = learning.classify_payload_language(samples, log_of(spark, [{"payload": "1"}]), str(tmp_path))
+    scores = learning.classify_payload_language(
+        samples, log_of(spark, [{"payload": "1"}]), str(tmp_path)
+    )
     assert tuples(scores, "predicted") == [("not_latin",)] * 3

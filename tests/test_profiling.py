@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, run_sql, stored_rows, tuples
-from vigilog.operators import profile, sketches, statistics
+from tests.helpers import frame, run_sql, stored_rows, tuples
+from vigilog.operators import profile, sketches
 from vigilog.queries import profiling, timeline_sql
+from vigilog.relational import statistics
 from vigilog.sources.tables import load
 
 
@@ -21,7 +22,9 @@ def sketch_dir(request):
 def test_quartiles_are_interpolated(spark):
     rows = [(1, 0.1, 5, None), (2, 0.1, None, None), (3, 0.1, None, None), (10, None, None, None)]
     table = frame(spark, "spread int, constant double, single int, absent int", rows)
-    described = {name: rest for name, *rest in tuples(statistics.describe_columns(table, table.columns))}
+    described = {
+        name: rest for name, *rest in tuples(statistics.describe_columns(table, table.columns))
+    }
     assert described == {
         "spread": [4, 4.0, pytest.approx(4.082483), 1.0, 1.75, 2.5, 4.75, 10.0],
         "constant": [3, 0.1, 0.0, 0.1, 0.1, 0.1, 0.1, 0.1],
@@ -31,7 +34,9 @@ def test_quartiles_are_interpolated(spark):
 
 
 def test_the_sampled_device_is_a_real_row(spark, any_dir):
-    rows = {(record["row_id"], record["device_info"]) for record in stored_rows(any_dir, "attack_log")}
+    rows = {
+        (record["row_id"], record["device_info"]) for record in stored_rows(any_dir, "attack_log")
+    }
     drawn = tuples(profiling.sample_device(spark, any_dir))
     assert len(drawn) == min(1, len(rows)) and set(drawn) <= rows
 
@@ -55,7 +60,9 @@ def test_approximate_percentiles_are_values_near_their_position(spark, sketch_di
     assert Counter(row[:2] for row in rows) == dict.fromkeys(groups, 4)
     for attack_type, column, pct, n, estimate in rows:
         values = sorted(groups[attack_type, column])
-        first, last = bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
+        first, last = (
+            bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
+        )
         slack = 0.001 * n + 1
         assert n == len(values) and first <= last
         assert first - slack <= n * pct / 100 <= last + slack
@@ -68,7 +75,9 @@ def test_distinct_source_estimates_are_close(spark, sketch_dir):
         WHERE source_ip IS NOT NULL GROUP BY ALL""",
         sketch_dir,
     )
-    estimates = {row[:3]: row[3] for row in tuples(profiling.approx_distinct_sources(spark, sketch_dir))}
+    estimates = {
+        row[:3]: row[3] for row in tuples(profiling.approx_distinct_sources(spark, sketch_dir))
+    }
     assert set(estimates) == {row[:3] for row in truth}
     assert all(abs(estimates[row[:3]] - row[3]) <= 0.05 * row[3] for row in truth)
 
@@ -90,7 +99,9 @@ def test_all_dominant_values_and_no_rare_ones_are_reported(spark, sketch_dir):
     for column in sketches.LONG_TAILED_COLUMNS:
         counts = Counter(record[column] for record in records if record[column] is not None)
         n_total, reported = counts.total(), [row for row in rows if row.column_name == column]
-        assert {item for item, n in counts.items() if n >= 0.005 * n_total} <= {r.item for r in reported}
+        assert {item for item, n in counts.items() if n >= 0.005 * n_total} <= {
+            r.item for r in reported
+        }
         for row in reported:
             assert row.n_total == n_total and counts[row.item] >= 0.004 * n_total
             assert abs(row.n_estimate - counts[row.item]) <= 0.001 * n_total

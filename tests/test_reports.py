@@ -17,7 +17,9 @@ def _assert_saved_reports_match_sql(spark, output, names, data_dir):
     modules = (profiling_sql, addresses_sql, traffic_sql, timeline_sql)
     statements = {name: value for module in modules for name, value in vars(module).items()}
     for name in names:
-        assert_matches_sql(spark.read.parquet(str(output / name)), statements[name.upper()], data_dir)
+        assert_matches_sql(
+            spark.read.parquet(str(output / name)), statements[name.upper()], data_dir
+        )
 
 
 def test_exploration_saves_every_report_and_no_account_name(spark, awkward_dir, tmp_path):

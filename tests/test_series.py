@@ -15,7 +15,9 @@ from vigilog.queries import timeline, timeline_sql
 
 def _series(spark, counts):
     """The Malware series with the given daily counts, between two incomplete edge days."""
-    days = [date(2023, 1, 1) + timedelta(t) for t, n in enumerate([1, *counts, 1]) for _ in range(n)]
+    days = [
+        date(2023, 1, 1) + timedelta(t) for t, n in enumerate([1, *counts, 1]) for _ in range(n)
+    ]
     log = log_of(spark, [{"ts": f"{day} 12:00:00", "attack_type": "Malware"} for day in days])
     return DailySeries.of_attack_types(log, ["Malware"])
 
@@ -68,7 +70,9 @@ def test_a_stray_date_does_not_blow_up_the_work(spark):
 
 
 def test_a_spike_needs_a_full_baseline_that_varies(spark):
-    spikes = series.daily_spikes(_series(spark, [2, 2, 2, 9, 1, 2, 3, 5, 1, 2, 3, 6]), baseline_days=3)
+    spikes = series.daily_spikes(
+        _series(spark, [2, 2, 2, 9, 1, 2, 3, 5, 1, 2, 3, 6]), baseline_days=3
+    )
     rows = spikes.orderBy("event_day").collect()
     assert [rows[t].z_score for t in (2, 3, 7, 11)] == [None, None, 3.0, 4.0]
     assert [t for t, row in enumerate(rows) if row.is_spike] == [11]
@@ -98,14 +102,18 @@ def test_forecasts_hold_up_on_the_held_out_days(spark, request, folder):
         same_weekday = first + timedelta((row.event_day - first).days % 7 - 7)
         assert (row.actual, row.naive) == (counts[row[:2]], counts[row.attack_type, same_weekday])
         assert 0 <= row.lower_95 <= row.forecast <= row.upper_95 < float("inf")
-    error, naive_error = (sum(abs(r[guess] - r.actual) for r in rows) for guess in ("forecast", "naive"))
+    error, naive_error = (
+        sum(abs(r[guess] - r.actual) for r in rows) for guess in ("forecast", "naive")
+    )
     assert error <= 1.5 * naive_error
     assert sum(row.lower_95 <= row.actual <= row.upper_95 for row in rows) >= 0.75 * len(rows)
 
 
 def test_held_out_counts_do_not_reach_the_model(spark):
     training = list(np.random.default_rng(4).poisson(3, 56))
-    quiet, busy = (forecast.backtest(_series(spark, training + [n] * 28)).drop("actual") for n in (0, 9))
+    quiet, busy = (
+        forecast.backtest(_series(spark, training + [n] * 28)).drop("actual") for n in (0, 9)
+    )
     assert tuples(quiet) == tuples(busy) and quiet.count() == 28
 
 

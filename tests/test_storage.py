@@ -38,7 +38,9 @@ def test_upserts_treat_null_as_a_key_and_keep_old_versions(spark, tmp_path):
     assert tuples(table.read(through=0)) == [(None, 1), ("a", 1)]
 
 
-def test_a_stopped_place_merge_leaves_the_old_table_and_can_be_repeated(spark, awkward_dir, tmp_path):
+def test_a_stopped_place_merge_leaves_the_old_table_and_can_be_repeated(
+    spark, awkward_dir, tmp_path
+):
     original = load(spark, awkward_dir, "places")
     lines = load(spark, awkward_dir, "dump_lines").where("dump = 'places'")
     table, quarantine = SnapshotTable(spark, str(tmp_path / "places")), str(tmp_path / "quarantine")
@@ -64,8 +66,12 @@ def test_every_spelling_of_a_type_gets_its_own_folder(spark, tmp_path):
     assert len({folder.name.lower() for folder in tmp_path.glob("type_folder=*")}) == len(types)
     assert "user_info" not in export.columns
     for row_id, name in enumerate(types, 1):
-        assert tuples(ingest.select_class(export, name), "row_id", "attack_type") == [(row_id, name)]
-    assert "= Malware_" in physical_plan(ingest.select_class(export, "Malware")).split("PartitionFilters")[1]
+        assert tuples(
+            ingest.select_class(export, name), "row_id", "attack_type"
+        ) == [(row_id, name)]
+    assert "= Malware_" in physical_plan(ingest.select_class(export, "Malware")).split(
+        "PartitionFilters"
+    )[1]
 
 
 def test_scratch_folders_are_new_and_inside_the_configured_folder(spark):

@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 
 from tests.helpers import assert_matches_sql, log_of, tuples
-from vigilog.operators.bursts import source_bursts
 from vigilog.queries import packets_sql, streams_sql
 from vigilog.queries.lookups import place_names, range_index
 from vigilog.sources.tables import load
@@ -21,7 +20,9 @@ def _run_every_batch_twice(job, log, tmp_path):
     for batch_id, delivery in enumerate(deliveries(log, 2)):
         delivery.write.mode("append").parquet(landing)
         job.catch_up(landing)
-        commits = [path for path in tmp_path.glob("progress/*/commits/*") if str(batch_id) in path.name]
+        commits = [
+            path for path in tmp_path.glob("progress/*/commits/*") if str(batch_id) in path.name
+        ]
         assert commits
         for commit in commits:
             commit.unlink()
@@ -44,7 +45,9 @@ def test_a_repeated_batch_is_counted_once(spark, tiny_dir, tmp_path, job_class,
 
 
 def test_a_repeated_batch_is_appended_once(spark, tiny_dir, tmp_path):
-    job = EnrichStream(spark, str(tmp_path), place_names(spark, tiny_dir), range_index(spark, tiny_dir))
+    job = EnrichStream(
+        spark, str(tmp_path), place_names(spark, tiny_dir), range_index(spark, tiny_dir)
+    )
     _run_every_batch_twice(job, load(spark, tiny_dir, "attack_log"), tmp_path)
     assert_matches_sql(job.result(), streams_sql.STREAM_ENRICH_LOG, tiny_dir)
     unresolved = f"FROM ({streams_sql.STREAM_ENRICH_LOG}) WHERE geo_lat IS NULL"
@@ -55,14 +58,18 @@ def test_a_repeated_batch_is_quarantined_once(spark, awkward_dir, tmp_path):
     job = PacketAuditStream(spark, str(tmp_path))
     _run_every_batch_twice(job, load(spark, awkward_dir, "attack_log"), tmp_path)
     assert_matches_sql(job.result(), streams_sql.STREAM_PACKET_AUDIT, awkward_dir)
-    assert_matches_sql(spark.read.parquet(job.quarantine_path), packets_sql.INVALID_PACKETS, awkward_dir)
+    assert_matches_sql(
+        spark.read.parquet(job.quarantine_path), packets_sql.INVALID_PACKETS, awkward_dir
+    )
 
 
 def test_late_records_extend_and_join_bursts(spark, tmp_path):
     job = BurstStream(spark, str(tmp_path))
 
     def deliver(batch_id, *events):
-        records = [{"source_ip": "s", "ts": f"2023-01-01 {at}", "destination_ip": to} for at, to in events]
+        records = [
+            {"source_ip": "s", "ts": f"2023-01-01 {at}", "destination_ip": to} for at, to in events
+        ]
         job.process(log_of(spark, records), batch_id)
         bursts = sorted(tuples(job.result(), "first_seen", "last_seen", "n", "n_targets"))
         return [(str(first.time()), str(last.time()), *counts) for first, last, *counts in bursts]
@@ -77,8 +84,3 @@ def test_late_records_extend_and_join_bursts(spark, tmp_path):
 
     rewritten = tuples(job.changes.read().where("batch_id > 0"), "first_seen")
     assert (datetime(2023, 1, 1, 20),) not in rewritten
-
-
-def test_bursts_of_a_whole_log_equal_the_streamed_ones(spark, awkward_dir):
-    bursts = source_bursts(load(spark, awkward_dir, "attack_log"))
-    assert_matches_sql(bursts, streams_sql.STREAM_SOURCE_BURSTS, awkward_dir)

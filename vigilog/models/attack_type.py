@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.functions.encoding import flag, map_values
+from vigilog.functions.encoding import flag
 from vigilog.functions.times import calendar_day
-from vigilog.operators.columns import fan_out, stack
+from vigilog.models.classes import class_label, with_prediction, with_probabilities
+from vigilog.relational.columns import fan_out, stack
 from vigilog.schemas import ATTACK_TYPES, SEVERITY_CODES
 from vigilog.workspace import cached, materialize, run_together
 
@@ -41,12 +43,14 @@ BASELINE = "majority"
 
 def linear_model() -> Estimator:
     """Multinomial logistic regression."""
-    return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4)
+    return LogisticRegression(family="multinomial", regParam=1e-2, maxIter=10, tol=1e-3)
 
 
 def tree_model() -> Estimator:
     """A small random forest."""
-    return RandomForestClassifier(numTrees=12, maxDepth=6, featureSubsetStrategy="0.5", seed=7)
+    return RandomForestClassifier(
+        numTrees=5, maxDepth=5, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=7
+    )
 
 
 CANDIDATES: Mapping[str, Callable[[], Estimator]] = {"linear": linear_model, "trees": tree_model}
@@ -70,14 +74,11 @@ def examples(encoded: DataFrame) -> DataFrame:
         *_measurement("anomaly_score", 100.0),
         *_measurement("packet_length", 1500.0),
     )
-    label = map_values(F.col("attack_type"), {name: float(i) for i, name in enumerate(ATTACK_TYPES)})
-    # Declaring the classes gives each one a probability even if training lacks some.
-    classes = {"ml_attr": {"type": "nominal", "vals": list(ATTACK_TYPES)}}
     return encoded.select(
         "row_id",
         "attack_type",
         F.dayofmonth(calendar_day(F.col("event_time"))).alias("day"),
-        label.alias("label", metadata=classes),
+        class_label("attack_type", ATTACK_TYPES, "label"),
         array_to_vector(inputs.cast("array<double>")).alias("features"),
     )
 
@@ -85,7 +86,9 @@ def examples(encoded: DataFrame) -> DataFrame:
 def with_subset(rows: DataFrame) -> DataFrame:
     """Add ``subset`` to :func:`examples`. Whole days are held out, which keeps bursts together."""
     labelled = F.when(F.col("day") % 5 == 0, "test").otherwise("train")
-    return rows.withColumn("subset", F.when(F.col("label").isNull(), "unlabelled").otherwise(labelled))
+    return rows.withColumn(
+        "subset", F.when(F.col("label").isNull(), "unlabelled").otherwise(labelled)
+    )
 
 
 def train(rows: DataFrame) -> Model | None:
@@ -95,11 +98,11 @@ def train(rows: DataFrame) -> Model | None:
 
 
 def score(rows: DataFrame, model: Model | None) -> DataFrame:
-    """The probability of each type and the likeliest one. Without a model all are equally likely."""
+    """Each type's probability and the likeliest type. Without a model all are equally likely."""
     if model is None:
         chances = F.array_repeat(F.lit(1 / len(ATTACK_TYPES)), len(ATTACK_TYPES))
     else:
-        rows, chances = model.transform(rows), vector_to_array(F.col("probability"))
+        rows, chances = with_probabilities(rows, model), F.col("probabilities")
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return rows.withColumn("chances", chances).select(
         "row_id",
@@ -117,52 +120,51 @@ def cross_validate(
 ) -> DataFrame:
     """Accuracy of each candidate and of the majority guess, per fold of days of the month."""
     fold = F.col("fold")
-    folded = rows.dropna(subset=["day", "label"]).select((F.col("day") % n_folds).alias("fold"), "label", "features")
-    with cached(folded):
-        # One row per fold and class.
-        sizes = {(f, int(label)): n for f, label, n in folded.groupBy(fold, "label").count().collect()}
-        training_sizes = {
-            held_out: [
-                sum(n for (f, label), n in sizes.items() if f != held_out and label == index)
-                for index in range(len(ATTACK_TYPES))
-            ]
-            for held_out in range(n_folds)
-        }
-        tested = {f for f, _ in sizes}
+    usable = rows.dropna(subset=["day", "label"]).withColumn("fold", F.col("day") % n_folds)
+    with cached(usable.select("fold", "attack_type", "label", "features")) as folded:
+        training_counts = _training_counts(folded)
         fits = {
             (name, held_out): partial(estimator().fit, folded.where(fold != held_out))
             for name, estimator in candidates.items()
-            for held_out in tested
-            if sum(training_sizes[held_out])
+            for held_out, counts in training_counts.items()
+            if counts
         }
         models = run_together(rows.sparkSession, fits)
-        results = materialize(
-            stack(
-                _test_fold(
-                    folded.where(fold == held_out),
-                    {name: models.get((name, held_out)) for name in candidates},
-                    class_sizes,
-                )
-                for held_out, class_sizes in training_sizes.items()
+        tests = (
+            _test_fold(
+                folded.where(fold == held_out),
+                {name: models.get((name, held_out)) for name in candidates},
+                training_counts.get(held_out, Counter()),
             )
+            for held_out in range(n_folds)
         )
+        results = materialize(stack(tests))
 
     means = results.groupBy("model").agg(F.avg("accuracy").alias("mean"))
     best = [row.model for row in means.orderBy(F.desc("mean"), "model").head(1)]
     return results.withColumn("is_best", F.col("model").isin(best))
 
 
-def _test_fold(test: DataFrame, models: Mapping[str, Model | None], class_sizes: list[int]) -> DataFrame:
+def _training_counts(folded: DataFrame) -> dict[int, Counter]:
+    """For each non-empty fold, the records of each type in all the other folds."""
+    by_fold = defaultdict(Counter)
+    for fold, name, n in folded.groupBy("fold", "attack_type").count().collect():
+        by_fold[fold][name] = n
+    overall = sum(by_fold.values(), Counter())
+    return {fold: overall - own for fold, own in by_fold.items()}
+
+
+def _test_fold(test: DataFrame, models: Mapping[str, Model | None], training: Counter) -> DataFrame:
     """A row per model for one held-out fold, from a single pass over it; none if it is empty."""
-    n_train = sum(class_sizes)
-    commonest = min(range(len(class_sizes)), key=lambda i: (-class_sizes[i], ATTACK_TYPES[i]))
+    n_train = training.total()
+    commonest = ATTACK_TYPES.index(min(ATTACK_TYPES, key=lambda name: (-training[name], name)))
     no_guess = F.lit(None).cast("double")
     test = test.withColumn(BASELINE, F.lit(commonest) if n_train else no_guess)
     for name, model in models.items():
         if model is None:
             test = test.withColumn(name, no_guess)
         else:
-            test = model.transform(test).select(*test.columns, F.col("prediction").alias(name))
+            test = with_prediction(test, model, name)
 
     names = [BASELINE, *models]
     accuracies = (F.avg((F.col(name) == F.col("label")).cast("int")).alias(name) for name in names)

@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilog.models.classes import class_label, with_probabilities
 from vigilog.operators.payloads import LATIN, NOT_LATIN
 from vigilog.workspace import cached
 
 _WORD_ENDING = r"\p{L}{1,2}(?!\p{L})"
 _N_FEATURES = 2**12
+_CLASSES = (NOT_LATIN, LATIN)
 
 
 def texts_to_score(samples: DataFrame, log: DataFrame) -> DataFrame:
@@ -42,15 +43,14 @@ def _with_features(texts: DataFrame) -> DataFrame:
 def train(texts: DataFrame) -> Model | None:
     """Fit the detector to the non-empty texts of the ``train`` subset; None if there are none."""
     usable = texts.where((F.col("subset") == "train") & (F.col("text") != ""))
-    # With declared classes, the multinomial form also copes with samples of a single language.
-    classes = {"ml_attr": {"type": "nominal", "vals": [NOT_LATIN, LATIN]}}
-    target = (F.col("label") == LATIN).cast("double").alias("target", metadata=classes)
+    target = class_label("label", _CLASSES, "target")
+    # The binomial form would take samples that all have the same label for Latin ones.
     estimator = LogisticRegression(
         family="multinomial",
         labelCol="target",
         regParam=1e-4,
         standardization=False,
-        maxIter=30,
+        maxIter=15,
         tol=1e-4,
     )
     with cached(_with_features(usable).select(target, "features")) as training:
@@ -61,8 +61,9 @@ def score(texts: DataFrame, model: Model | None) -> DataFrame:
     """Replace ``text`` by ``p_latin`` and ``predicted``. Null and empty texts score 0."""
     scored, p_latin = texts, F.lit(0.0)
     if model is not None:
-        scored = model.transform(_with_features(texts))
-        p_latin = F.when(F.col("text") != "", vector_to_array(F.col("probability"))[1]).otherwise(0.0)
+        scored = with_probabilities(_with_features(texts), model)
+        chance = F.col("probabilities")[_CLASSES.index(LATIN)]
+        p_latin = F.when(F.col("text") != "", chance).otherwise(0.0)
     predicted = F.when(F.col("p_latin") > 0.5, LATIN).otherwise(NOT_LATIN)
     kept = [name for name in texts.columns if name != "text"]
     return scored.select(*kept, p_latin.alias("p_latin")).withColumn("predicted", predicted)

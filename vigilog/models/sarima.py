@@ -63,7 +63,11 @@ def predict(
 
 
 def _continue(
-    values: np.ndarray, errors: np.ndarray, shocks: np.ndarray, period: int, coefficients: np.ndarray
+    values: np.ndarray,
+    errors: np.ndarray,
+    shocks: np.ndarray,
+    period: int,
+    coefficients: np.ndarray,
 ) -> np.ndarray:
     """Run the model on from ``values`` and their ``errors``, with the given future errors."""
     ar, ma, seasonal_ma = coefficients

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions.times import epoch_seconds, parse_timestamp
-from vigilog.operators.lookup import Lookup
+from vigilog.relational.columns import compute_once
+from vigilog.relational.lookup import Lookup
+from vigilog.workspace import materialize
 
 GAP_SECONDS = 30 * 60
 BURST_COLUMNS = ("source_ip", "first_seen", "last_seen", "n", "n_targets")
@@ -30,17 +32,23 @@ def slot_activity(log: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """First time, last time and count of the timed records per source, slot and destination."""
     moment = F.col("moment")
     return (
-        log.select("source_ip", "destination_ip", parse_timestamp(F.col("ts")).alias("moment"))
+        compute_once(log, moment=parse_timestamp(F.col("ts")))
         .dropna(subset=["source_ip", "moment"])
         .groupBy("source_ip", slot_of(moment, gap_seconds).alias("slot"), "destination_ip")
-        .agg(F.min(moment).alias("first_seen"), F.max(moment).alias("last_seen"), F.count("*").alias("n"))
+        .agg(
+            F.min(moment).alias("first_seen"),
+            F.max(moment).alias("last_seen"),
+            F.count("*").alias("n"),
+        )
     )
 
 
 def bursts_of_activity(activity: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """The bursts in :func:`slot_activity`, which may be the union of several loads."""
     in_order = Window.partitionBy("source_ip").orderBy("slot")
-    pause = epoch_seconds(F.col("first_seen")) - F.lag(epoch_seconds(F.col("last_seen"))).over(in_order)
+    pause = epoch_seconds(F.col("first_seen")) - F.lag(
+        epoch_seconds(F.col("last_seen"))
+    ).over(in_order)
     numbered_slots = (
         activity.groupBy("source_ip", "slot")
         .agg(*_span())
@@ -58,4 +66,4 @@ def bursts_of_activity(activity: DataFrame, gap_seconds: int = GAP_SECONDS) -> D
 
 def source_bursts(log: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """The bursts of a whole log. A pause of exactly the gap continues a burst."""
-    return bursts_of_activity(slot_activity(log, gap_seconds), gap_seconds)
+    return bursts_of_activity(materialize(slot_activity(log, gap_seconds)), gap_seconds)

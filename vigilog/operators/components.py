@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.addresses import ipv4_number, ipv4_text
-from vigilog.operators.lookup import Lookup
+from vigilog.relational.lookup import Lookup
 from vigilog.schemas import ADDRESS_ROLES
 from vigilog.workspace import materialize
 
-# Under an unchanged hash a hub absorbs all its leaves in two steps; a new one breaks unlucky chains.
+# Under one hash a hub absorbs all its leaves in two steps; a new hash breaks up unlucky chains.
 _STEPS_PER_HASH = 4
 
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.operators.columns import total
-from vigilog.operators.lookup import Lookup
 from vigilog.operators.series import DailySeries
+from vigilog.relational.columns import total
+from vigilog.relational.lookup import Lookup
 
 MAX_LAG = 100
 _NEGLIGIBLE = 1e-12
@@ -92,11 +92,13 @@ def _lag_sums(series: DailySeries, last_lag: int) -> DataFrame:
     n_records = F.sum(count)
     size = n_records.cast(exact)
     scaled = products * n_days * n_days - size * factors * n_days + size * size * (n_days - lag)
-    return pairs.groupBy(*series.keys, lag).agg(n_records.alias("n_records"), scaled.cast("double").alias("s"))
+    return pairs.groupBy(*series.keys, lag).agg(
+        n_records.alias("n_records"), scaled.cast("double").alias("s")
+    )
 
 
 def _durbin_levinson(r: Column, last_lag: int) -> Column:
-    """The PACF at lags 0 to ``last_lag`` from the array of autocorrelations ``r`` (Durbin, 1960)."""
+    """The PACF at lags 0 to ``last_lag`` from the autocorrelations ``r`` (Durbin, 1960)."""
 
     def state(phi: Column, variance: Column, pacf: Column) -> Column:
         return F.struct(phi.alias("phi"), variance.alias("variance"), pacf.alias("pacf"))
@@ -115,4 +117,5 @@ def _durbin_levinson(r: Column, last_lag: int) -> Column:
         return F.transform(F.array(last), lambda value: extended(old, value))[0]
 
     start = state(F.array().cast("array<double>"), F.lit(1.0), F.array(r[0]))
-    return F.aggregate(F.slice(r, 2, max(last_lag, 0)), start, next_order, lambda end: F.slice(end.pacf, 1, last_lag + 1))
+    end = F.aggregate(F.slice(r, 2, max(last_lag, 0)), start, next_order)
+    return F.slice(end.pacf, 1, last_lag + 1)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilog.operators.columns import constant_rows, fan_out, stack, total
+from vigilog.relational.columns import constant_rows, fan_out, stack, total
 from vigilog.schemas import ATTACK_TYPES
 
 # The standard two-way tables of the encoded log: name, then row and column attribute.
@@ -27,7 +27,11 @@ def percent_tables(
     There is one row per cell, empty ones included. Records with a null key are left out.
     """
     cells = fan_out(
-        {"crosstab": name, "row_value": F.col(row).cast("string"), "col_value": F.col(col).cast("string")}
+        {
+            "crosstab": name,
+            "row_value": F.col(row).cast("string"),
+            "col_value": F.col(col).cast("string"),
+        }
         for name, (row, col) in tables.items()
     )
     table = Window.partitionBy("crosstab")
@@ -37,11 +41,19 @@ def percent_tables(
         .dropna()
         .groupBy("crosstab", "row_value", "col_value")
         .count()
-        .withColumns({"cols": F.collect_set("col_value").over(table), "total": F.sum("count").over(table)})
+        .withColumns(
+            {"cols": F.collect_set("col_value").over(table), "total": F.sum("count").over(table)}
+        )
         .groupBy("crosstab", "row_value", "cols", "total")
         .agg(F.map_from_entries(F.collect_list(F.struct("col_value", "count"))).alias("counts"))
         .withColumn("col_value", F.explode("cols"))
-        .select("crosstab", "row_value", "col_value", n.alias("n"), (100 * n / F.col("total")).alias("pct"))
+        .select(
+            "crosstab",
+            "row_value",
+            "col_value",
+            n.alias("n"),
+            (100 * n / F.col("total")).alias("pct"),
+        )
     )
 
 
@@ -69,7 +81,9 @@ def class_association(
     rows: DataFrame, attributes: Sequence[str], classes: Sequence[str] = ATTACK_TYPES
 ) -> DataFrame:
     """Pearson's chi-square and Cramér's V of each attribute against the class, from one scan."""
-    values = fan_out({"attribute": name, "level": F.col(name).cast("string")} for name in attributes)
+    values = fan_out(
+        {"attribute": name, "level": F.col(name).cast("string")} for name in attributes
+    )
     classified = rows.where(F.col("attack_type").isin(*classes)).select(values, "attack_type")
     levels = class_counts(classified, ["attribute", "level"], classes)
     counts = [f"n_{name.lower()}" for name in classes]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.devices import user_agent_fields
-from vigilog.operators.ranking import share_within
+from vigilog.relational.columns import compute_once
+from vigilog.relational.ranking import share_within
 
 
 def device_fields(log: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def platforms_by_class(log: DataFrame) -> DataFrame:
     fields = user_agent_fields(F.col("device_info"))
     keys = ["product", "main_platform", "attack_type"]
     return (
-        log.withColumns({"product": fields["product"], "main_platform": fields["platform"][0]})
+        compute_once(log, product=fields["product"], main_platform=fields["platform"][0])
         .dropna(subset=["attack_type", "product"])
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), F.count_distinct("source_ip").alias("n_sources"))

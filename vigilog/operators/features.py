@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from vigilog.functions.encoding import ephemeral_flag, flag, map_values, marker_code, one_hot
 from vigilog.functions.locations import split_location
 from vigilog.functions.times import calendar_day, clock_time, parse_timestamp
-from vigilog.operators.columns import splice
 from vigilog.operators.geoip import RangeIndex, locate_roles, role_columns
+from vigilog.relational.columns import splice
 from vigilog.schemas import ADDRESS_ROLES, SEVERITY_CODES
 
 ALERT_MARKER = "Alert Triggered"
@@ -35,9 +35,17 @@ ONE_HOT = {
     "network_segment": {"Segment A": "a", "Segment B": "b"},
 }
 
+# What the codes of the encoded columns stand for, as charts label them.
+CODE_LABELS = {
+    "source_port_ephemeral": {"1": "Ephemeral", "0": "Not ephemeral"},
+    "destination_port_ephemeral": {"1": "Ephemeral", "0": "Not ephemeral"},
+    "severity": {str(code): level for level, code in SEVERITY_CODES.items()},
+    **{name: {"1": value, "0": f"Not {value}"} for name, value in FLAGS.values()},
+}
+
 
 def anonymize(log: DataFrame) -> DataFrame:
-    """The log as analysts get it: no account names, a typed ``event_time`` and ``alert_trigger``."""
+    """The log without account names, and with ``event_time`` (typed) and ``alert_trigger``."""
     return splice(
         log,
         {

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions.encoding import map_values
-from vigilog.operators.columns import constant_rows, fan_out, stack
-from vigilog.operators.ranking import running_total, top_per_group
+from vigilog.relational.columns import constant_rows, fan_out, stack
+from vigilog.relational.ranking import running_total, top_per_group
 from vigilog.workspace import materialize
 
 OTHER = "other"
@@ -76,7 +75,11 @@ def _hops(paths: DataFrame, stages: Sequence[str], weight: Column | int = 1) ->
         paths.dropna(subset=list(stages))
         .select(values.alias("values"), F.lit(weight).alias("weight"))
         .withColumn("hop", F.explode(F.sequence(F.lit(1), F.lit(len(stages) - 1))))
-        .groupBy(hop, F.get("values", hop - 1).alias("source_value"), F.get("values", hop).alias("target_value"))
+        .groupBy(
+            hop,
+            F.get("values", hop - 1).alias("source_value"),
+            F.get("values", hop).alias("target_value"),
+        )
         .agg(F.sum("weight").alias("n"))
         .withColumns({"source_stage": F.get(names, hop - 1), "target_stage": F.get(names, hop)})
     )
@@ -128,7 +131,9 @@ class CountryFlow:
     def _numbered(self) -> DataFrame:
         """At most ``k + 1`` rows for each of the three stages."""
         leaders = leading_values(self._counts, COUNTRY_PATH, self._k, F.col("n"))
-        rest = constant_rows(leaders.sparkSession, "stage", COUNTRY_PATH).withColumn("value", F.lit(OTHER))
+        rest = constant_rows(leaders.sparkSession, "stage", COUNTRY_PATH).withColumn(
+            "value", F.lit(OTHER)
+        )
         stage_order = F.array_position(F.lit(list(COUNTRY_STAGES)), F.col("stage"))
         position = F.row_number().over(Window.orderBy(stage_order, F.asc_nulls_last("rank")))
         return stack([leaders, rest]).withColumn("node_id", position - 1)
@@ -161,7 +166,10 @@ class AttributeFlow:
     """
 
     def __init__(
-        self, features: DataFrame, attributes: Sequence[str] = FLOW_ATTRIBUTES, k: int = TOP_COUNTRIES
+        self,
+        features: DataFrame,
+        attributes: Sequence[str] = FLOW_ATTRIBUTES,
+        k: int = TOP_COUNTRIES,
     ) -> None:
         records = flow_records(features, attributes, k)
         self._hops = materialize(_hops(records, records.columns))
@@ -169,13 +177,18 @@ class AttributeFlow:
 
     def _number_nodes(self, stages: list[str]) -> DataFrame:
         ends = fan_out(
-            {"stage": F.col(f"{end}_stage"), "value": F.col(f"{end}_value")} for end in ("source", "target")
+            {"stage": F.col(f"{end}_stage"), "value": F.col(f"{end}_value")}
+            for end in ("source", "target")
+        )
+        rest = constant_rows(self._hops.sparkSession, "stage", stages).where(
+            F.col("stage").isin(*COUNTRY_STAGES)
         )
-        rest = constant_rows(self._hops.sparkSession, "stage", stages).where(F.col("stage").isin(*COUNTRY_STAGES))
         nodes = stack([self._hops.select(ends), rest.withColumn("value", F.lit(OTHER))]).distinct()
         order = [F.array_position(F.lit(stages), F.col("stage")), F.col("value")]
         numbered = running_total(nodes, [], order, F.lit(1))
-        return numbered.select((F.col("running") - 1).cast("int").alias("node_id"), "stage", "value")
+        return numbered.select(
+            (F.col("running") - 1).cast("int").alias("node_id"), "stage", "value"
+        )
 
     def nodes(self) -> DataFrame:
         """The nodes, numbered from 0 by stage and value. A country stage always has ``other``."""

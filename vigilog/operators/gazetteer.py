@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.locations import normalize_region_code
-from vigilog.operators.columns import stack, total
-from vigilog.operators.lookup import Lookup
-from vigilog.operators.ranking import best_per_key, top_per_group
-from vigilog.operators.statistics import describe_groups
+from vigilog.relational.columns import stack, total
+from vigilog.relational.lookup import Lookup
+from vigilog.relational.ranking import best_per_key, top_per_group
+from vigilog.relational.statistics import describe_groups
 
 HOME_PREFIX = "IN."
 # Entries with more inhabitants than this are whole regions, not cities.
@@ -28,7 +28,9 @@ def is_historic() -> Column:
 
 def attach_state(places: DataFrame, regions: DataFrame, prefix: str = HOME_PREFIX) -> DataFrame:
     """Repair each place's region code and add the ``state`` that it has in the home country."""
-    states = Lookup.measured(regions.where(F.col("code").startswith(prefix)).select("code", "state"))
+    states = Lookup.measured(
+        regions.where(F.col("code").startswith(prefix)).select("code", "state")
+    )
     repaired = places.withColumn("admin1_code", normalize_region_code(F.col("admin1_code")))
     full_code = F.concat(F.lit(prefix), "admin1_code")
     return states.attach(repaired, {"code": full_code}, spread_by=["geonameid"])
@@ -67,7 +69,9 @@ def population_by_state_presence(places: DataFrame) -> DataFrame:
     values = places.select(
         F.col("state").isNotNull().alias("has_state"), F.col("population").alias("value")
     )
-    return describe_groups(values, "has_state", [True, False]).withColumnRenamed("n_rows", "n_places")
+    return describe_groups(values, "has_state", [True, False]).withColumnRenamed(
+        "n_rows", "n_places"
+    )
 
 
 def top_places(places: DataFrame, per_group: int = 20, overall: int = 10) -> DataFrame:
@@ -75,7 +79,9 @@ def top_places(places: DataFrame, per_group: int = 20, overall: int = 10) -> Dat
     by_state = F.when(F.col("state").isNull(), "without_state").otherwise("with_state")
     lists = F.array_compact(F.array(by_state, F.when(F.col("population") != 0, "overall")))
     entries = places.dropna(subset="population").withColumn("list_name", F.explode(lists))
-    ranked = top_per_group(entries, ["list_name"], largest_first(), max(per_group, overall), "place_rank")
+    ranked = top_per_group(
+        entries, ["list_name"], largest_first(), max(per_group, overall), "place_rank"
+    )
     length = F.when(F.col("list_name") == "overall", overall).otherwise(per_group)
     return ranked.where(F.col("place_rank") <= length).select(
         "list_name", "place_rank", "geonameid", "name", "state", "population"

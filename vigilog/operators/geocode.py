@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.locations import city_token, split_location
-from vigilog.operators.columns import fan_out, splice, stack, total
 from vigilog.operators.gazetteer import all_names, largest_first
-from vigilog.operators.lookup import Lookup
-from vigilog.operators.ranking import best_per_key, share_within, top_per_group
+from vigilog.relational.columns import fan_out, splice, stack, total
+from vigilog.relational.lookup import Lookup
+from vigilog.relational.ranking import best_per_key, share_within, top_per_group
 
 UNRESOLVED = "unresolved"
 
@@ -34,7 +34,7 @@ def match_city(
 def geocode(log: DataFrame, names: Lookup, *fields: str) -> DataFrame:
     """Put ``geo_lat`` and ``geo_lon`` of the claimed city before ``geo_location``.
 
-    The claimed state is ignored, as it is often wrong. Further ``fields`` of the place are appended.
+    The claimed state is often wrong, and ignored. Further ``fields`` of the place are appended.
     """
     matched = match_city(log, names, *_coordinates(), *fields)
     return splice(matched, {"geo_location": ["geo_lat", "geo_lon", "geo_location"]})
@@ -71,7 +71,9 @@ def _match_pair(rows: DataFrame, gazetteer: DataFrame, spread_by: Sequence[str])
     pairs = gazetteer.dropna(subset="state").select(spellings)
     pairs = best_per_key(pairs, ["first", "second"], [F.col("by_pair.matched_by") == "swapped"])
     first, second = split_location(F.col("geo_location"))
-    return Lookup.stored(pairs).attach(rows, {"first": first, "second": second}, spread_by=spread_by)
+    return Lookup.stored(pairs).attach(
+        rows, {"first": first, "second": second}, spread_by=spread_by
+    )
 
 
 def geocode_city_state(log: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -83,7 +85,9 @@ def geocode_cascade(log: DataFrame, gazetteer: DataFrame, aliases: DataFrame) ->
     """Try city and state, the two swapped, the city alone, its aliases and its former names."""
     is_alias = F.col("origin") != "primary"
     strategy = F.when(~is_alias, "city").when(F.col("historic"), "historic").otherwise("alias")
-    best = best_per_key(all_names(gazetteer, aliases), ["name"], [is_alias, "historic", *largest_first()])
+    best = best_per_key(
+        all_names(gazetteer, aliases), ["name"], [is_alias, "historic", *largest_first()]
+    )
     names = Lookup.stored(best.select("name", _match(strategy).alias("by_name")))
     matched = match_city(_match_pair(log, gazetteer, ["row_id"]), names, "by_name")
     return _unpack(matched, "by_pair", "by_name")

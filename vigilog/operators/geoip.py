@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.addresses import ipv4_number, is_ipv4
-from vigilog.operators.columns import fan_out, splice, total
-from vigilog.operators.lookup import Lookup, row_bytes
-from vigilog.operators.ranking import share_within
+from vigilog.relational.columns import fan_out, splice, total
+from vigilog.relational.lookup import Lookup, row_bytes
+from vigilog.relational.ranking import share_within
 from vigilog.schemas import ADDRESS_ROLES, LOCATION_FIELDS
 
 _BUCKET_BITS = range(0, 33, 2)
@@ -29,7 +29,9 @@ class RangeIndex:
 
     def __init__(self, ranges: DataFrame) -> None:
         bits = F.col("bits")
-        first, last = (F.call_function("shiftright", F.col(end), bits) for end in ("ip_start", "ip_end"))
+        first, last = (
+            F.call_function("shiftright", F.col(end), bits) for end in ("ip_start", "ip_end")
+        )
         copies = last - first + 1
         choices = (
             ranges.withColumn("bits", F.explode(F.lit(list(_BUCKET_BITS))))
@@ -40,7 +42,9 @@ class RangeIndex:
         affordable = [(width, size) for width, size, excess in choices if excess <= _FREE_COPIES]
         self.bucket_bits, n_bytes = min(affordable, default=(0, 0))
 
-        buckets = F.sequence(*(F.shiftright(end, self.bucket_bits) for end in ("ip_start", "ip_end")))
+        buckets = F.sequence(
+            *(F.shiftright(end, self.bucket_bits) for end in ("ip_start", "ip_end"))
+        )
         self._lookup = Lookup(ranges.withColumn("bucket", F.explode(buckets)), n_bytes)
 
     def locate(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from vigilog.functions.encoding import map_values
 from vigilog.functions.locations import great_circle_km
-from vigilog.operators.columns import fan_out
 from vigilog.operators.geocode import geocode
 from vigilog.operators.geoip import RangeIndex, locate_roles, role_columns
-from vigilog.operators.lookup import Lookup
+from vigilog.relational.columns import fan_out
+from vigilog.relational.lookup import Lookup
 
 ENDPOINT_ROLES = ("source", "destination")
 
@@ -38,7 +38,9 @@ def _endpoints(locations: DataFrame) -> DataFrame:
         {"ip_role": role, **{field: F.col(f"{role}_{field}") for field in ("ip", "lat", "lon")}}
         for role in ENDPOINT_ROLES
     )
-    return locations.where(F.col("attack_type").isNotNull()).select("row_id", "attack_type", endpoints)
+    return locations.where(F.col("attack_type").isNotNull()).select(
+        "row_id", "attack_type", endpoints
+    )
 
 
 def _is_point() -> Column:
@@ -82,7 +84,8 @@ def density_grid(locations: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
     """Records and distinct addresses per grid cell. A cell's number is its south-west corner
     divided by ``cell_degrees``."""
     cells = (
-        F.floor(F.col(axis) / cell_degrees).cast("int").alias(f"cell_{axis}") for axis in ("lat", "lon")
+        F.floor(F.col(axis) / cell_degrees).cast("int").alias(f"cell_{axis}")
+        for axis in ("lat", "lon")
     )
     return (
         _endpoints(locations)

@@ -13,8 +13,8 @@ from vigilog.functions.addresses import (
     network_prefix,
 )
 from vigilog.functions.encoding import map_values
-from vigilog.operators.lookup import Lookup
-from vigilog.operators.ranking import best_per_key
+from vigilog.relational.lookup import Lookup
+from vigilog.relational.ranking import best_per_key
 from vigilog.schemas import LOCATION_FIELDS
 
 _NETWORK_FIELDS = ("network", *LOCATION_FIELDS)
@@ -45,13 +45,15 @@ def _longest_match(points: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
     )
     # Two versions, with at most 33 and 129 lengths.
     in_use = networks.table.groupBy("ip_version").agg(F.collect_set("length")).collect()
-    lengths = map_values(F.col("ip_version"), {version: F.lit(used) for version, used in in_use})
+    by_version = {version: F.lit(used) for version, used in in_use}
+    lengths = map_values(F.col("ip_version"), by_version).cast("array<int>")
 
-    probes = points.withColumn("length", F.explode_outer(lengths.cast("array<int>")))
+    probes = points.withColumn("length", F.explode_outer(lengths))
     probes = probes.withColumn("prefix", network_prefix(F.col("digits"), F.col("length")))
     hits = networks.attach(probes, ["ip_version", "length", "prefix"], spread_by=[key])
     # A point's first probe is kept even if it missed, so that unlisted points keep their row.
-    hits = hits.where(F.col("network").isNotNull() | F.col("length").eqNullSafe(F.get(lengths.cast("array<int>"), 0)))
+    is_first = F.col("length").eqNullSafe(F.get(lengths, 0))
+    hits = hits.where(F.col("network").isNotNull() | is_first)
     best = best_per_key(hits, [key], [F.col("network").isNull(), F.desc("length")])
     return best.drop("digits", "length", "prefix")
 
@@ -62,7 +64,9 @@ def locate_in_networks(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
     A null field of that network stays null; it is not filled in from a wider one.
     """
     address = F.col("address")
-    points = addresses.withColumns({"ip_version": ip_version(address), "digits": address_digits(address)})
+    points = addresses.withColumns(
+        {"ip_version": ip_version(address), "digits": address_digits(address)}
+    )
     return _longest_match(points, "address", blocks)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from vigilog.functions.entropy import character_entropy
 from vigilog.functions.packets import header_diff, header_fault, payload_headroom
 from vigilog.functions.text import is_filler, words
-from vigilog.operators.columns import constant_rows, fan_out, splice, stack, total
 from vigilog.operators.geoip import RangeIndex
-from vigilog.operators.lookup import Lookup
+from vigilog.relational.columns import constant_rows, fan_out, splice, stack, total
+from vigilog.relational.lookup import Lookup
 
 OBFUSCATION_BITS = 4.8
 LATIN, NOT_LATIN = "latin", "not_latin"
@@ -73,7 +73,12 @@ def audit_summary(audited: DataFrame) -> DataFrame:
         [{"scope": "protocol", "protocol": F.col("protocol")}, {"scope": "all", "protocol": None}]
     )
     return (
-        stack([by_protocol.select(scopes, *counts), constant_rows(audited.sparkSession, "scope", ["all"])])
+        stack(
+            [
+                by_protocol.select(scopes, *counts),
+                constant_rows(audited.sparkSession, "scope", ["all"]),
+            ]
+        )
         .groupBy("scope", "protocol")
         .agg(*(total(name).alias(name) for name in counts))
     )
@@ -85,7 +90,9 @@ def payload_entropy(log: DataFrame) -> DataFrame:
     return measured.select("row_id", F.length("payload").alias("payload_length"), "measures.*")
 
 
-def obfuscated_sources(log: DataFrame, index: RangeIndex, min_bits: float = OBFUSCATION_BITS) -> DataFrame:
+def obfuscated_sources(
+    log: DataFrame, index: RangeIndex, min_bits: float = OBFUSCATION_BITS
+) -> DataFrame:
     """The source addresses that sent any payload with an entropy above ``min_bits``."""
     sources = (
         check_packets(log.where(F.col("source_ip").isNotNull()))
@@ -99,7 +106,9 @@ def obfuscated_sources(log: DataFrame, index: RangeIndex, min_bits: float = OBFU
         )
         .where(F.col("n_obfuscated") > 0)
     )
-    return splice(index.locate(sources, "source_ip", ["country"]), {"source_ip": ["source_ip", "country"]})
+    return splice(
+        index.locate(sources, "source_ip", ["country"]), {"source_ip": ["source_ip", "country"]}
+    )
 
 
 def payload_language(log: DataFrame, lexicon: DataFrame, min_share: float = 0.5) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql.types import FractionalType
 
 from vigilog.functions.encoding import map_values
 from vigilog.functions.times import TIME_UNITS, floor_time, parse_timestamp
-from vigilog.operators.columns import constant_rows, fan_out, stack
-from vigilog.operators.ranking import running_total
-from vigilog.operators.statistics import numeric_values
+from vigilog.relational.columns import constant_rows, fan_out, stack
+from vigilog.relational.ranking import running_total
+from vigilog.relational.statistics import numeric_values
 from vigilog.schemas import TEXT
 
 NUMERIC_COLUMNS = ("source_port", "destination_port", "packet_length", "anomaly_score")
@@ -163,8 +163,12 @@ def numeric_histograms(rows: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS
 
 
 def preview(rows: DataFrame, k: int = 5, key: str = "row_id") -> DataFrame:
-    """The ``k`` rows with the smallest key."""
-    return rows.orderBy(key).limit(k)
+    """The ``k`` rows with the smallest key.
+
+    Only the key is read in full. As a filter, the last wanted key lets the scan skip the rest.
+    """
+    last = rows.select(key).orderBy(key).limit(k).agg(F.max(key)).first()[0]
+    return rows.where(F.col(key) <= last).orderBy(key).limit(k)
 
 
 def sample_rows(rows: DataFrame, k: int = 1, seed: int = 42, key: str = "row_id") -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions.times import calendar_day, parse_timestamp
-from vigilog.operators.columns import constant_rows, stack, total
-from vigilog.operators.ranking import share_within
+from vigilog.relational.columns import compute_once, constant_rows, stack, total
+from vigilog.relational.ranking import share_within
 from vigilog.schemas import ATTACK_TYPES
 from vigilog.workspace import materialize
 
@@ -22,7 +22,7 @@ from vigilog.workspace import materialize
 def classified_events(log: DataFrame) -> DataFrame:
     """The records that have an attack type and a time, with ``event_time`` and ``event_day``."""
     return (
-        log.withColumn("event_time", parse_timestamp(F.col("ts")))
+        compute_once(log, event_time=parse_timestamp(F.col("ts")))
         .withColumn("event_day", calendar_day(F.col("event_time")))
         .where(F.col("attack_type").isNotNull() & F.col("event_time").isNotNull())
     )
@@ -71,7 +71,9 @@ class DailySeries:
 
     def for_types(self, types: Sequence[str] = ATTACK_TYPES) -> DailySeries:
         """From series by attack type alone, those of ``types``; an absent type is all zeros."""
-        starts = constant_rows(self.counts.sparkSession, "attack_type", types).withColumn("t", F.lit(0))
+        starts = constant_rows(
+            self.counts.sparkSession, "attack_type", types
+        ).withColumn("t", F.lit(0))
         known = self.counts.where(F.col("attack_type").isin(*types))
         return replace(self, counts=self._summed(known, starts.where(F.lit(self.n_days > 0))))
 
@@ -90,7 +92,10 @@ def daily_counts(series: DailySeries, types: Sequence[str] = ATTACK_TYPES) -> Da
     """A row per day that has any record, and a column per type that is null where it has none."""
     event_day = F.date_from_unix_date(F.col("t") + series.first_day).alias("event_day")
     return series.counts.groupBy(event_day).agg(
-        *(F.sum(F.when(F.col("attack_type") == name, F.col("n"))).alias(name.lower()) for name in types)
+        *(
+            F.sum(F.when(F.col("attack_type") == name, F.col("n"))).alias(name.lower())
+            for name in types
+        )
     )
 
 

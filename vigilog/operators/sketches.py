@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.times import parse_timestamp
-from vigilog.operators.columns import fan_out
-from vigilog.operators.statistics import numeric_values
+from vigilog.relational.columns import compute_once, fan_out
+from vigilog.relational.statistics import numeric_values
 
 PERCENTILES = (25, 50, 75, 99)
 LONG_TAILED_COLUMNS = ("source_ip", "destination_ip", "proxy_ip", "geo_location", "device_info")
@@ -23,7 +23,7 @@ def approx_percentiles(
     percentiles: Sequence[int] = PERCENTILES,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Percentiles per non-null group and column, off by about ``n / accuracy`` positions at most."""
+    """Percentiles per non-null group and column, off by up to ``n / accuracy`` positions."""
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx("value", fractions, accuracy)
     return (
@@ -47,8 +47,8 @@ def monthly_source_sketches(log: DataFrame, log2_entries: int = 13) -> DataFrame
     # Hashing first makes the sketch count empty text, which it would skip.
     sketch = F.theta_sketch_agg(F.xxhash64("source_ip"), log2_entries)
     return (
-        log.select("attack_type", month.alias("period"), "source_ip")
-        .dropna()
+        compute_once(log, period=month)
+        .dropna(subset=["attack_type", "period", "source_ip"])
         .groupBy("attack_type", "period")
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
     )

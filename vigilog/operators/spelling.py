@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from vigilog.functions.locations import city_token
 from vigilog.operators.gazetteer import largest_first
-from vigilog.operators.lookup import Lookup
-from vigilog.operators.ranking import best_per_key
-from vigilog.workspace import materialize
+from vigilog.relational.lookup import Lookup
+from vigilog.relational.ranking import best_per_key
+from vigilog.workspace import materialize, use_all_cores
 
 MAX_EDITS = 2
 LONG_TEXT = 64
@@ -28,14 +28,16 @@ def suggest_names(log: DataFrame, names: Lookup, long_text: int = LONG_TEXT) ->
 
     ``long_text`` is the length above which cities use the second filter; it never changes results.
     """
-    cities = log.groupBy(city_token(F.col("geo_location")).alias("city")).agg(F.count("*").alias("n"))
+    cities = log.groupBy(city_token(F.col("geo_location")).alias("city")).agg(
+        F.count("*").alias("n")
+    )
     unknown = names.select("name").attach(cities.dropna(), {"name": F.col("city")}, "left_anti")
     unknown = materialize(unknown)
 
-    n_tasks = log.sparkSession.sparkContext.defaultParallelism
-    asked = unknown.select("city", F.lower("city").alias("asked"))
-    known = names.table.select("name", "geonameid", "population", F.lower("name").alias("known"))
-    known = known.repartition(n_tasks, "name")
+    asked = use_all_cores(unknown, "city").select("city", F.lower("city").alias("asked"))
+    known = use_all_cores(names.table, "name").select(
+        "name", "geonameid", "population", F.lower("name").alias("known")
+    )
     candidates = _sharing_a_deletion(
         asked.where(F.length("asked") <= long_text),
         known.where(F.length("known") <= long_text + MAX_EDITS),
@@ -66,29 +68,42 @@ def _without(text: Column, position: Column) -> Column:
 
 
 def _deletions(rows: DataFrame, text: str) -> DataFrame:
-    """A row per way of deleting up to two characters: the positions, and what is left as ``key``."""
-    late, early = F.col("late"), F.col("early")
-    return (
-        rows.withColumn("late", _steps(0, F.length(text)))
-        .withColumn("key", _without(F.col(text), late))
-        .withColumn("early", _steps(0, F.greatest(late - 1, F.lit(0))))
-        .withColumn("key", _without(F.col("key"), early))
-    )
+    """A row per way of deleting up to two characters, at the positions ``early`` and ``late``."""
+    with_late = rows.withColumn("late", _steps(0, F.length(text)))
+    return with_late.withColumn("early", _steps(0, F.greatest(F.col("late") - 1, F.lit(0))))
+
+
+def _remainder(text: str) -> Column:
+    return _without(_without(F.col(text), F.col("late")), F.col("early"))
 
 
 def _sharing_a_deletion(asked: DataFrame, known: DataFrame) -> DataFrame:
-    probes = Lookup.stored(_deletions(asked, "asked").drop("early", "late").distinct())
-    wanted = probes.select("key").attach(_deletions(known, "known"), ["key"], "left_semi", spread_by=["name"])
+    sizes = asked.select(_sizes_near("asked")).distinct()  # one row per length of a short text
+    known = known.join(F.broadcast(sizes), F.length("known") == F.col("size"), "left_semi")
+
+    # Few remainders occur on both sides, and they are cheapest to find by their hashes.
+    probes = _deletions(asked, "asked").select("city", "asked", _remainder("asked").alias("key"))
+    shared = (
+        _deletions(known, "known")
+        .withColumn("hash", F.xxhash64(_remainder("known")))
+        .join(probes.select(F.xxhash64("key").alias("hash")), "hash", "left_semi")
+        .withColumn("key", _remainder("known"))
+    )
     # Names that differ only at the deleted positions are reached by the same edits, so only the
-    # preferred one can win. That bounds a key's partners by its length, however many names share it.
-    partners = best_per_key(wanted, ["key", "early", "late"], _preference())
-    return probes.attach(partners, ["key"], "inner", spread_by=["name"]).drop("key", "early", "late")
+    # preferred one can win. A key's partners are thus bounded by its length, not by the names.
+    partners = best_per_key(shared, ["key", "early", "late"], _preference())
+    return probes.join(partners.select("key", *known.columns), "key").drop("key")
+
+
+def _sizes_near(text: str) -> Column:
+    return _steps(F.length(text) - MAX_EDITS, F.length(text) + MAX_EDITS).alias("size")
 
 
 def _segment(text: str, shift: Column | int = 0) -> Column:
     """Segment number ``part`` of a text of length ``size``, read from ``text`` at an offset."""
     start, end = (
-        F.floor((F.col("part") + edge) * F.col("size") / (MAX_EDITS + 1)).cast("int") for edge in (0, 1)
+        F.floor((F.col("part") + edge) * F.col("size") / (MAX_EDITS + 1)).cast("int")
+        for edge in (0, 1)
     )
     return F.substring(text, start + shift + 1, end - start)
 
@@ -101,7 +116,7 @@ def _sharing_a_segment(asked: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("segment", _segment("known"))
     )
     probes = (
-        asked.withColumn("size", _steps(F.length("asked") - MAX_EDITS, F.length("asked") + MAX_EDITS))
+        asked.select("*", _sizes_near("asked"))
         .withColumn("part", _steps(0, MAX_EDITS))
         .withColumn("shift", _steps(-MAX_EDITS, MAX_EDITS))
         .withColumn("segment", _segment("asked", F.col("shift")))

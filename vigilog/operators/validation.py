@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from vigilog.functions.devices import is_user_agent
 from vigilog.functions.locations import has_two_pieces
 from vigilog.functions.times import parse_timestamp
-from vigilog.operators.columns import fan_out
-from vigilog.operators.lookup import Lookup
+from vigilog.relational.columns import fan_out
+from vigilog.relational.lookup import Lookup
 from vigilog.schemas import ATTACK_TYPES, LOG_HEADERS, PROTOCOLS, SEVERITY_CODES
 from vigilog.sources import log_csv
+from vigilog.workspace import materialize, use_all_cores
 
 # What a non-null value of each checked column has to satisfy.
 VALUE_RULES = {
@@ -43,12 +44,12 @@ def file_fingerprint() -> Column:
 
 
 def file_findings(log_files: DataFrame) -> DataFrame:
-    """Per delivered file: header problems, malformed records, bad values and whether it is a copy."""
+    """Per file: header problems, malformed records, bad values and whether it was sent before."""
     expected = F.lit(list(LOG_HEADERS.values()))
-    records = log_csv.split_contents(log_files.withColumn("fingerprint", file_fingerprint()))
+    contents = use_all_cores(log_files, "file_id").withColumn("fingerprint", file_fingerprint())
     accepted, reason = log_csv.is_accepted(), F.col("reason")
-    findings = (
-        log_csv.parse_records(records)
+    findings = materialize(
+        log_csv.parse_records(log_csv.split_contents(contents))
         .groupBy("file_id", "file_name", "fingerprint", "header")
         .agg(
             F.count("record").alias("n_records"),
@@ -61,9 +62,7 @@ def file_findings(log_files: DataFrame) -> DataFrame:
         )
     )
     originals = Lookup.stored(
-        log_files.groupBy(file_fingerprint().alias("fingerprint")).agg(
-            F.min("file_id").alias("first_id")
-        )
+        findings.groupBy("fingerprint").agg(F.min("file_id").alias("first_id"))
     )
     return (
         originals.attach(findings, ["fingerprint"], spread_by=["file_id"])

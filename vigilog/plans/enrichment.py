@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.operators import features, gazetteer, geocode, payloads
-from vigilog.operators.lookup import Lookup
 from vigilog.plans.inputs import Inputs
+from vigilog.relational.lookup import Lookup
 from vigilog.sources import files
 from vigilog.sources.files import child
 from vigilog.sources.tables import is_complete, save, table_path
@@ -148,7 +148,7 @@ def run_enrichment(
     """
     if not set(skip) <= set(STAGE_TABLES):
         raise ValueError(f"stages to skip must be among {list(STAGE_TABLES)}")
-    inputs = Inputs(spark, asdict(paths), output, _USED_COLUMNS)
+    inputs = Inputs(spark, asdict(paths), child(output, "ingested"), _USED_COLUMNS)
     started = _start_time(spark, output, resume)
     reuse_since = started if resume else None
 

@@ -89,7 +89,7 @@ def _type_folder(attack_type: Column) -> Column:
 def export_by_class(log: DataFrame, output: str) -> DataFrame:
     """Save the log without account names, one folder per attack type, and return it read back.
 
-    Rows are not shuffled by type first: with so few types that would leave the writing to a few tasks.
+    Rows are not shuffled by type first, as that would leave the writing to a handful of tasks.
     """
     export = features.anonymize(log).withColumn("type_folder", _type_folder(F.col("attack_type")))
     saved = save(export, output, partition_by=["type_folder"])

@@ -13,7 +13,10 @@ from vigilog.sources.files import child
 from vigilog.sources.tables import InputError, is_complete, read_log, read_table, require_path
 
 _RAW_SUFFIXES = (".csv", ".tsv", ".txt")
-_SCHEMAS = {"ranges": schemas.IP_RANGES, **{k: layout.schema for k, layout in dumps.LAYOUTS.items()}}
+_SCHEMAS = {
+    "ranges": schemas.IP_RANGES,
+    **{k: layout.schema for k, layout in dumps.LAYOUTS.items()},
+}
 
 
 def is_raw(path: str) -> bool:
@@ -25,17 +28,17 @@ class Inputs:
     """The inputs of a job by kind: ``log``, ``places``, ``regions``, ``aliases`` or ``ranges``.
 
     Creating it checks all of them and writes nothing. Raw files are ingested into
-    ``<output>/ingested/<kind>`` when they are first asked for.
+    ``<staging>/<kind>`` when they are first asked for.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         paths: Mapping[str, str],
-        output: str,
+        staging: str,
         log_columns: Collection[str] = tuple(schemas.LOG_HEADERS),
     ) -> None:
-        self._spark, self._paths, self._output = spark, paths, output
+        self._spark, self._paths, self._staging = spark, paths, staging
         self._tables: dict[str, DataFrame] = {}
         for kind, path in paths.items():
             require_path(spark, path)
@@ -47,13 +50,13 @@ class Inputs:
                 self._tables[kind] = read_table(spark, path, _SCHEMAS[kind])
 
     def table(self, kind: str, reuse_since: int | None = None) -> DataFrame:
-        """One input. Raw files whose ingestion finished at ``reuse_since`` or later are not reread."""
+        """One input. Raw files ingested at ``reuse_since`` or later are not read again."""
         if kind not in self._tables:
             self._tables[kind] = self._ingest(kind, reuse_since)
         return self._tables[kind]
 
     def _ingest(self, kind: str, reuse_since: int | None) -> DataFrame:
-        spark, source, folder = self._spark, self._paths[kind], child(self._output, "ingested", kind)
+        spark, source, folder = self._spark, self._paths[kind], child(self._staging, kind)
         parts = [child(folder, name) for name in ("accepted", "quarantine")]
         if reuse_since is not None and all(is_complete(spark, part, reuse_since) for part in parts):
             return spark.read.parquet(parts[0])
@@ -64,6 +67,6 @@ class Inputs:
 
 def _require_headers(spark: SparkSession, path: str, columns: Collection[str]) -> None:
     """A single collector may lack a column, but one that no file has would be null throughout."""
-    absent = {schemas.LOG_HEADERS[name] for name in columns} - log_csv.known_headers(spark, path)
+    absent = log_csv.absent_headers(spark, path, [schemas.LOG_HEADERS[name] for name in columns])
     if absent:
         raise InputError(f"no file in {path} has the columns {', '.join(sorted(absent))}")

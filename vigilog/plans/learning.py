@@ -28,7 +28,9 @@ def _saved_and_reloaded(model: Model | None, output: str) -> Model | None:
 
 def report_accuracy(scores: DataFrame, truth: str) -> float | None:
     """Log the confusion counts and accuracy of the ``test`` subset; None if that is empty."""
-    confusion = scores.where(F.col("subset") == "test").groupBy(truth, "predicted").count().collect()
+    confusion = (
+        scores.where(F.col("subset") == "test").groupBy(truth, "predicted").count().collect()
+    )
     for actual, predicted, n in sorted(confusion):
         logger.info("%s taken for %s: %d", actual, predicted, n)
     n_test = sum(n for _, _, n in confusion)
@@ -39,7 +41,7 @@ def report_accuracy(scores: DataFrame, truth: str) -> float | None:
 
 
 def classify_attack_types(log: DataFrame, output: str) -> DataFrame:
-    """Learn the attack type on some days, test on the others, and save every record's ``scores``."""
+    """Learn the attack type on most days, test on the rest, and save each record's ``scores``."""
     rows = attack_type.with_subset(attack_type.examples(features.encode(log)))
     model = _saved_and_reloaded(attack_type.train(rows), output)
     scores = save(attack_type.score(rows, model), child(output, "scores"))
@@ -57,7 +59,7 @@ def classify_payload_language(samples: DataFrame, log: DataFrame, output: str) -
 
 
 def backtest_forecast(log: DataFrame, output: str, horizon: int = 28) -> DataFrame:
-    """Save the forecast backtest of each attack type, and log each model's orders and coefficients."""
+    """Save each attack type's forecast backtest, and log its model's orders and coefficients."""
     result = save(forecast.backtest(DailySeries.of_attack_types(log), horizon), output)
     for name, model in result.select("attack_type", "model").distinct().collect():
         logger.info("model of %s: %s", name, model.asDict())

@@ -9,16 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.operators import correlogram, crosstab, features, flows, maps, profile, series, statistics
-from vigilog.operators.columns import stack, total
+from vigilog.operators import correlogram, crosstab, features, flows, maps, profile, series
 from vigilog.operators.geoip import RangeIndex
 from vigilog.plans.inputs import Inputs
+from vigilog.relational import statistics
+from vigilog.relational.columns import stack, total
 from vigilog.sources.files import child
-from vigilog.sources.tables import reuse_or_save, save
-from vigilog.workspace import materialize, run_together
+from vigilog.sources.tables import is_complete, reuse_or_save, save
+from vigilog.workspace import materialize, run_together, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+_LOCATIONS = "ip_locations"
+
 # A section computes some related reports, by name.
 Section = Callable[[], Mapping[str, DataFrame]]
 
@@ -39,7 +42,9 @@ CONTROL_COLUMNS = {
 }
 
 
-def _save_sections(spark: SparkSession, sections: Sequence[Section], output: str) -> dict[str, DataFrame]:
+def _save_sections(
+    spark: SparkSession, sections: Sequence[Section], output: str
+) -> dict[str, DataFrame]:
     def save_section(section: Section) -> dict[str, DataFrame]:
         return {name: save(report, child(output, name)) for name, report in section().items()}
 
@@ -65,17 +70,21 @@ def cached_locations(log: DataFrame, ranges: DataFrame, output: str) -> tuple[Da
     """
     locations, reused = reuse_or_save(
         log.sparkSession,
-        child(output, "ip_locations"),
+        child(output, _LOCATIONS),
         lambda: maps.endpoint_locations(log, RangeIndex(ranges)),
     )
     logger.info("address locations %s", "reused" if reused else "computed")
     return locations, reused
 
 
-def run_profile_report(spark: SparkSession, log_path: str, ranges_path: str, output: str) -> DataFrame:
+def run_profile_report(
+    spark: SparkSession, log_path: str, ranges_path: str, output: str
+) -> DataFrame:
     """Profile and recode the log and map it through the location cache. Returns the map layers."""
-    inputs = Inputs(spark, {"log": log_path, "ranges": ranges_path}, output)
-    log = inputs.table("log")
+    inputs = Inputs(spark, {"log": log_path, "ranges": ranges_path}, child(output, "ingested"))
+    # Cached locations carry the row ids of the ingestion that they were computed from.
+    has_cache = is_complete(spark, child(output, _LOCATIONS))
+    log = inputs.table("log", reuse_since=0 if has_cache else None)
 
     def map_section() -> dict[str, DataFrame]:
         locations, _ = cached_locations(log, inputs.table("ranges"), output)
@@ -101,7 +110,9 @@ def run_exploration_report(
     Returns the row count and control total of each report in ``CONTROL_COLUMNS``, as saved.
     """
     flows.require_attributes(attributes)
-    inputs = Inputs(spark, {"log": log_path, "ranges": ranges_path}, output)
+    # Raw files hold account names, so they are not ingested into the output folder.
+    staging = scratch_folder(spark, "ingested")
+    inputs = Inputs(spark, {"log": log_path, "ranges": ranges_path}, staging)
     log = inputs.table("log")
     located = features.feature_table(log, RangeIndex(inputs.table("ranges")))
     located = save(located.drop("payload", "device_info"), child(output, "features"))

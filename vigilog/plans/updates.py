@@ -1,4 +1,4 @@
-"""Jobs that bring saved tables up to date. A stop at any point leaves the old or the new version."""
+"""Jobs that update saved tables. A stop at any point leaves the old or the new version."""
 
 from __future__ import annotations
 
@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from vigilog import schemas
 from vigilog.operators.geoip import RangeIndex, distinct_addresses
-from vigilog.operators.lookup import Lookup
 from vigilog.operators.networks import locate_in_networks
-from vigilog.operators.ranking import best_per_key
 from vigilog.operators.series import classified_events
 from vigilog.operators.validation import file_fingerprint
+from vigilog.relational.lookup import Lookup
+from vigilog.relational.ranking import best_per_key
 from vigilog.sources import dumps, log_csv
 from vigilog.sources.files import child
 from vigilog.sources.tables import save
 from vigilog.sources.versioned import AppendTable, SnapshotTable
+from vigilog.workspace import use_all_cores
 
 logger = logging.getLogger(__name__)
 
@@ -59,9 +60,21 @@ def refresh_address_locations(addresses: SnapshotTable, blocks: DataFrame) -> Da
     def is_empty(prefix: str) -> Column:
         return F.coalesce(f"{prefix}country", f"{prefix}city").isNull()
 
-    is_same = F.col("old_country").eqNullSafe(F.col("country")) & F.col("old_city").eqNullSafe(F.col("city"))
-    kind = F.when(is_same, "same").when(is_empty("old_"), "found").when(is_empty(""), "lost").otherwise("moved")
-    before = addresses.read().select("address", "country", "city").toDF("address", "old_country", "old_city")
+    is_same = (
+        F.col("old_country").eqNullSafe(F.col("country"))
+        & F.col("old_city").eqNullSafe(F.col("city"))
+    )
+    kind = (
+        F.when(is_same, "same")
+        .when(is_empty("old_"), "found")
+        .when(is_empty(""), "lost")
+        .otherwise("moved")
+    )
+    before = (
+        addresses.read()
+        .select("address", "country", "city")
+        .toDF("address", "old_country", "old_city")
+    )
     refreshed = locate_in_networks(before, blocks).select(
         *before.columns, "country", "city", kind.alias("change_kind")
     )
@@ -88,7 +101,7 @@ class DailyCountStore:
         self.counts.write(self._count(log, into="n_before"), 0)
 
     def add(self, delivery: DataFrame) -> int:
-        """Merge in a table of ``file_id``, ``file_name`` and ``content``; returns the files loaded."""
+        """Merge in a table of delivered log files, and return how many of them were new."""
         step = self.counts.next_step()
         if step == 0:
             raise ValueError("start the counts before adding deliveries")
@@ -96,13 +109,16 @@ class DailyCountStore:
             F.min("file_id").alias("file_id")
         )
         if step > 1:
-            unseen = unseen.join(self.loaded_files.read(through=step - 1), "fingerprint", "left_anti")
+            unseen = unseen.join(
+                self.loaded_files.read(through=step - 1), "fingerprint", "left_anti"
+            )
         unseen = save(unseen, self.loaded_files.folder(step))
 
         n_files = unseen.count()
         logger.info("delivery holds %d new files", n_files)
         if n_files:
-            new_files = Lookup.measured(unseen.select("file_id")).attach(delivery, ["file_id"], "left_semi")
+            new_ids = Lookup.measured(unseen.select("file_id"))
+            new_files = new_ids.attach(use_all_cores(delivery, "file_id"), ["file_id"], "left_semi")
             records = log_csv.parse_records(log_csv.split_contents(new_files))
             added = self._count(records.where(log_csv.is_accepted()), into="n_added")
             sums = [F.sum(name).alias(name) for name in ("n_before", "n_added", "n")]

@@ -10,9 +10,12 @@ def event_time(text: str = "ts") -> str:
 
 def ipv4_number(text: str) -> str:
     """The number of a plain dotted quad, else null."""
-    octets = [f"try_cast(split_part({text}, '.', {position}) AS BIGINT)" for position in (1, 2, 3, 4)]
+    octets = [
+        f"try_cast(split_part({text}, '.', {position}) AS BIGINT)" for position in (1, 2, 3, 4)
+    ]
     shape = r"(0|[1-9][0-9]{0,2})(\.(0|[1-9][0-9]{0,2})){3}"
-    return f"""CASE WHEN regexp_full_match({text}, '{shape}') AND greatest({", ".join(octets)}) < 256
+    return f"""CASE WHEN regexp_full_match({text}, '{shape}')
+        AND greatest({", ".join(octets)}) < 256
         THEN (({octets[0]} * 256 + {octets[1]}) * 256 + {octets[2]}) * 256 + {octets[3]} END"""
 
 

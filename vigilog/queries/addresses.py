@@ -17,17 +17,23 @@ def geolocate_ip_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location of each record's source, destination and proxy address."""
     located = geoip.locate_roles(load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
     fields = ["ip", *LOCATION_FIELDS]
-    return located.select("row_id", *(c for role in ADDRESS_ROLES for c in geoip.role_columns(role, fields)))
+    return located.select(
+        "row_id", *(c for role in ADDRESS_ROLES for c in geoip.role_columns(role, fields))
+    )
 
 
 def address_city_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A directory of all addresses: country, city and records per role."""
-    return geoip.address_directory(load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
+    return geoip.address_directory(
+        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
+    )
 
 
 def ip_location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each role is located, and why the rest is not."""
-    return geoip.location_coverage(load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
+    return geoip.location_coverage(
+        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
+    )
 
 
 def geolocate_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +44,24 @@ def geolocate_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_blocks_to_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the CIDR release into a checked, saved table of disjoint IPv4 ranges."""
-    return ingest.convert_blocks(load(spark, data_dir, "ip_blocks"), scratch_folder(spark, "ranges"))
+    return ingest.convert_blocks(
+        load(spark, data_dir, "ip_blocks"), scratch_folder(spark, "ranges")
+    )
 
 
 def refresh_address_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the addresses' locations, update them from the later release and show what changed."""
     addresses = SnapshotTable(spark, scratch_folder(spark, "address-locations"))
-    updates.save_address_locations(addresses, load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
+    updates.save_address_locations(
+        addresses, load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
+    )
     return updates.refresh_address_locations(addresses, load(spark, data_dir, "ip_blocks"))
 
 
 def _endpoint_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maps.endpoint_locations(load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
+    return maps.endpoint_locations(
+        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
+    )
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +77,16 @@ def map_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def claimed_location_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance between each record's claimed city and its source address."""
     log = load(spark, data_dir, "attack_log")
-    return maps.claimed_location_distance(log, place_names(spark, data_dir), range_index(spark, data_dir))
+    return maps.claimed_location_distance(
+        log, place_names(spark, data_dir), range_index(spark, data_dir)
+    )
 
 
 def source_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations of attack sources, grouped into ten hotspots."""
-    points = hotspots.source_points(load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
+    points = hotspots.source_points(
+        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
+    )
     return hotspots.find_hotspots(points)
 
 

@@ -22,7 +22,18 @@ from vigilog.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (jobs, ingestion, profiling, places, addresses, traffic, packets, timeline, predictions, streams)
+_MODULES = (
+    jobs,
+    ingestion,
+    profiling,
+    places,
+    addresses,
+    traffic,
+    packets,
+    timeline,
+    predictions,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:
@@ -31,5 +42,7 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and name[0] != "_"
     }

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilog.operators import gazetteer
 from vigilog.operators.geoip import RangeIndex
-from vigilog.operators.lookup import Lookup
+from vigilog.relational.lookup import Lookup
 from vigilog.sources.tables import load
 from vigilog.workspace import materialize
 
 
 def placed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw places with their states."""
-    return gazetteer.attach_state(load(spark, data_dir, "places"), load(spark, data_dir, "admin_regions"))
+    return gazetteer.attach_state(
+        load(spark, data_dir, "places"), load(spark, data_dir, "admin_regions")
+    )
 
 
 def cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.operators import devices, payloads
+from vigilog.operators import devices, payloads, translation
 from vigilog.plans import enrichment
 from vigilog.queries.lookups import range_index
 from vigilog.sources.tables import load
@@ -35,12 +35,22 @@ def payload_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def obfuscated_payload_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources of high-entropy payloads, with their country and their malformed packets."""
-    return payloads.obfuscated_sources(load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
+    return payloads.obfuscated_sources(
+        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
+    )
 
 
 def payload_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payload is Latin, by the share of its words that the lexicon knows."""
-    return payloads.payload_language(load(spark, data_dir, "attack_log"), load(spark, data_dir, "lexicon"))
+    return payloads.payload_language(
+        load(spark, data_dir, "attack_log"), load(spark, data_dir, "lexicon")
+    )
+
+
+def payload_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit table with each payload's filler words in English, and why the rest is not."""
+    audited = payloads.audit(load(spark, data_dir, "attack_log"))
+    return translation.translate_payloads(audited, translation.filler_glossary(spark))
 
 
 def device_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ WITH cut AS (
 SELECT row_id, product, product_version, string_split(platform_text, '; ') AS platform,
     regexp_extract_all(rest, '[^ \t\n\x0B\f\r]+') AS trailing_tokens
 FROM attack_log
-LEFT JOIN (FROM cut WHERE contains(inside, ')') AND NOT contains(product_version, '/')) USING (row_id)
+LEFT JOIN (FROM cut WHERE contains(inside, ')') AND NOT contains(product_version, '/'))
+    USING (row_id)
 """
 
 DEVICE_PLATFORMS_BY_CLASS = f"""

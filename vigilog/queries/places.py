@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from vigilog.functions.locations import city_token
 from vigilog.operators import gazetteer, geocode, spelling
-from vigilog.operators.lookup import Lookup
 from vigilog.plans import enrichment
 from vigilog.queries.lookups import cities, place_names, placed
+from vigilog.relational.lookup import Lookup
 from vigilog.sources.tables import load
 from vigilog.workspace import scratch_folder
 
@@ -48,7 +48,9 @@ def build_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 def alias_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aliases of gazetteer places, with those places' coordinates and populations."""
     aliases = load(spark, data_dir, "alternate_names")
-    return gazetteer.aliases_in_gazetteer(aliases, cities(spark, data_dir), "lat", "lon", "population")
+    return gazetteer.aliases_in_gazetteer(
+        aliases, cities(spark, data_dir), "lat", "lon", "population"
+    )
 
 
 def name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def historic_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each record's coordinates, found by primary name or alias, and the unresolved records."""
+    """Save each record's coordinates, found by name or alias, and apart the unresolved ones."""
     log, names = load(spark, data_dir, "attack_log"), place_names(spark, data_dir)
     return enrichment.save_geocoded(log, names, scratch_folder(spark, "geocode")).table
 
@@ -114,4 +116,6 @@ def suggest_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attacks_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacks per matched state and type, and how often records claim a different state."""
-    return geocode.attacks_by_state(load(spark, data_dir, "attack_log"), place_names(spark, data_dir))
+    return geocode.attacks_by_state(
+        load(spark, data_dir, "attack_log"), place_names(spark, data_dir)
+    )

@@ -18,7 +18,8 @@ GROUP BY has_state
 TOP_PLACES = f"""
 WITH counted AS (FROM ({PLACES_WITH_STATE}) WHERE population IS NOT NULL)
 SELECT list_name,
-    row_number() OVER (PARTITION BY list_name ORDER BY population DESC, geonameid)::INT AS place_rank,
+    row_number() OVER (PARTITION BY list_name ORDER BY population DESC, geonameid)::INT
+        AS place_rank,
     geonameid, name, state, population
 FROM (
     SELECT if(state IS NULL, 'without_state', 'with_state') AS list_name, * FROM counted
@@ -118,7 +119,8 @@ def _first_match(n_strategies: int) -> str:
             AS matched_by,
         geonameid, state, lat AS geo_lat, lon AS geo_lon
     FROM claims LEFT JOIN (FROM candidates WHERE strategy <= {n_strategies}) USING (row_id)
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY strategy, population DESC, geonameid) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY row_id ORDER BY strategy, population DESC, geonameid) = 1
     """
 
 
@@ -145,7 +147,8 @@ GROUP BY strategy, lookup_size
 
 TOP_UNRESOLVED = f"""
 WITH misses AS (
-    SELECT 'city_before_aliases' AS list_name, city AS item FROM ({GEOCODE_CITY}) WHERE geo_lat IS NULL
+    SELECT 'city_before_aliases' AS list_name, city AS item
+    FROM ({GEOCODE_CITY}) WHERE geo_lat IS NULL
     UNION ALL SELECT 'city', city FROM ({_MATCHED_CLAIMS}) WHERE geo_lat IS NULL
     UNION ALL SELECT 'location', geo_location FROM ({_MATCHED_CLAIMS}) WHERE geo_lat IS NULL
 )

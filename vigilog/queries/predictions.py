@@ -26,5 +26,7 @@ def attack_type_model_selection(spark: SparkSession, data_dir: str) -> DataFrame
 def payload_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a Latin detector from the labelled samples, and score them and every payload."""
     samples, log = load(spark, data_dir, "language_samples"), load(spark, data_dir, "attack_log")
-    scores = learning.classify_payload_language(samples, log, scratch_folder(spark, "language-model"))
+    scores = learning.classify_payload_language(
+        samples, log, scratch_folder(spark, "language-model")
+    )
     return scores.drop("label")

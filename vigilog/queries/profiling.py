@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.operators import features, profile, sketches, statistics
+from vigilog.operators import features, profile, sketches
+from vigilog.relational import statistics
 from vigilog.schemas import LOG_COLUMN_TYPES
 from vigilog.sources.tables import load, save
 from vigilog.workspace import scratch_folder
@@ -63,7 +64,9 @@ def preview_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def sample_device(spark: SparkSession, data_dir: str, k: int = 1, seed: int = 42) -> DataFrame:
     """The user agent of a repeatably drawn record."""
-    return profile.sample_rows(load(spark, data_dir, "attack_log").select("row_id", "device_info"), k, seed)
+    return profile.sample_rows(
+        load(spark, data_dir, "attack_log").select("row_id", "device_info"), k, seed
+    )
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,9 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of the sources per type and month, and estimate their number from those."""
     monthly = sketches.monthly_source_sketches(load(spark, data_dir, "attack_log"))
-    return sketches.distinct_source_estimates(save(monthly, scratch_folder(spark, "source-sketches")))
+    return sketches.distinct_source_estimates(
+        save(monthly, scratch_folder(spark, "source-sketches"))
+    )
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

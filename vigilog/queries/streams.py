@@ -15,13 +15,15 @@ from vigilog.workspace import scratch_folder
 
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(load(job.spark, data_dir, "attack_log"), job, scratch_folder(job.spark, "landing"))
+    return replay(load(job.spark, data_dir, "attack_log"), job)
 
 
 def stream_enrich_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode and locate records as they arrive, appending each exactly once."""
     names, index = place_names(spark, data_dir), range_index(spark, data_dir)
-    return _backfill(EnrichStream(spark, scratch_folder(spark, "enrich-stream"), names, index), data_dir)
+    return _backfill(
+        EnrichStream(spark, scratch_folder(spark, "enrich-stream"), names, index), data_dir
+    )
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def stream_packet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the count and the first and last sighting of every country path."""
-    job = CountryPathStream(spark, scratch_folder(spark, "path-stream"), range_index(spark, data_dir))
+    job = CountryPathStream(
+        spark, scratch_folder(spark, "path-stream"), range_index(spark, data_dir)
+    )
     return _backfill(job, data_dir)
 
 

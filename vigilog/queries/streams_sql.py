@@ -1,8 +1,8 @@
 """DuckDB statements for what the streaming jobs hold once the whole log has arrived."""
 
-from vigilog.queries._shared_sql import AUDITED_LOG, LOCATED_LOG, TIMED_LOG
+from vigilog.queries._shared_sql import AUDITED_LOG, LOCATED_LOG
 from vigilog.queries.places_sql import GEOCODE_LOG
-from vigilog.queries.timeline_sql import CLASSIFIED_EVENTS
+from vigilog.queries.timeline_sql import CLASSIFIED_EVENTS, SOURCE_BURSTS
 
 STREAM_ENRICH_LOG = f"""
 SELECT row_id, event_time, event_day, attack_type, geo_lat, geo_lon,
@@ -29,16 +29,4 @@ SELECT source_country, proxy_country, destination_country, count(*) AS n,
 FROM ({LOCATED_LOG}) WHERE COLUMNS('_country') IS NOT NULL GROUP BY ALL
 """
 
-STREAM_SOURCE_BURSTS = f"""
-WITH paced AS (
-    SELECT *, event_time > lag(event_time) OVER in_order + INTERVAL 30 MINUTE AS after_pause
-    FROM ({TIMED_LOG}) WHERE event_time IS NOT NULL AND source_ip IS NOT NULL
-    WINDOW in_order AS (PARTITION BY source_ip ORDER BY event_time)
-), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY source_ip ORDER BY event_time) AS burst
-    FROM paced
-)
-SELECT source_ip, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS n,
-    count(DISTINCT destination_ip) AS n_targets
-FROM numbered GROUP BY source_ip, burst
-"""
+STREAM_SOURCE_BURSTS = SOURCE_BURSTS

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.operators import geoip, series
+from vigilog.operators import bursts, geoip, series
 from vigilog.operators.correlogram import acf_table, correlogram, pacf_table
 from vigilog.operators.series import DailySeries
 from vigilog.plans import learning
@@ -48,6 +48,11 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_spikes(DailySeries.of_attack_types(load(spark, data_dir, "attack_log")))
 
 
+def source_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's records as bursts that more than half an hour of quiet separates."""
+    return bursts.source_bursts(load(spark, data_dir, "attack_log"))
+
+
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a seasonal ARIMA model would have forecast each type's last four weeks."""
     log = load(spark, data_dir, "attack_log")

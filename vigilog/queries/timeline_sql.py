@@ -103,3 +103,18 @@ FROM (
         PARTITION BY attack_type ORDER BY event_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
 )
 """
+
+SOURCE_BURSTS = f"""
+WITH paced AS (
+    SELECT *, event_time > lag(event_time) OVER in_order + INTERVAL 30 MINUTE AS after_pause
+    FROM ({TIMED_LOG}) WHERE event_time IS NOT NULL AND source_ip IS NOT NULL
+    WINDOW in_order AS (PARTITION BY source_ip ORDER BY event_time)
+), numbered AS (
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY source_ip ORDER BY event_time) AS burst
+    FROM paced
+)
+SELECT source_ip, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS n,
+    count(DISTINCT destination_ip) AS n_targets
+FROM numbered GROUP BY source_ip, burst
+"""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.operators import crosstab, features, flows, geoip
+from vigilog.operators import crosstab, features, flows, geoip, profile
 from vigilog.operators.flows import FLOW_ATTRIBUTES
 from vigilog.queries.lookups import range_index
 from vigilog.sources.tables import load
@@ -17,6 +17,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
 
 
+def encoded_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled shares of the flags and codes, in which "did not happen" is a slice too."""
+    encoded = features.encode(load(spark, data_dir, "attack_log"))
+    return profile.category_shares(encoded, list(features.CODE_LABELS), features.CODE_LABELS)
+
+
 def crosstab_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Port flags and protocol against attack type, and log source against firewall flag."""
     return crosstab.percent_tables(features.encode(load(spark, data_dir, "attack_log")))

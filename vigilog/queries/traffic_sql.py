@@ -8,7 +8,8 @@ SELECT row_id, event_time,
     destination_ip, destination_lat, destination_lon, destination_country, destination_city,
     if(source_port > 49151, 1, 0) AS source_port_ephemeral,
     if(destination_port > 49151, 1, 0) AS destination_port_ephemeral,
-    protocol, if(protocol = 'UDP', 1, 0) AS protocol_udp, if(protocol = 'TCP', 1, 0) AS protocol_tcp,
+    protocol, if(protocol = 'UDP', 1, 0) AS protocol_udp,
+    if(protocol = 'TCP', 1, 0) AS protocol_tcp,
     packet_length, if(packet_type = 'Control', 1, 0) AS packet_type_control,
     traffic_type, if(traffic_type = 'DNS', 1, 0) AS traffic_type_dns,
     if(traffic_type = 'HTTP', 1, 0) AS traffic_type_http,
@@ -29,6 +30,29 @@ SELECT row_id, event_time,
 FROM (SELECT *, string_split(geo_location, ', ') AS pieces FROM ({LOCATED_LOG}))
 """
 
+_CODE_COUNTS = """
+SELECT '{name}' AS column_name, {name}::VARCHAR AS category, count(*) AS n,
+    n / sum(n) OVER () AS share, row_number() OVER (ORDER BY n DESC, category)::INT AS freq_rank
+FROM features WHERE {name} IS NOT NULL GROUP BY {name}
+"""
+_CODED = """source_port_ephemeral destination_port_ephemeral severity packet_type_control
+    malware_indicators alert_trigger attack_signature_a firewall_logs ids_alerts
+    log_source_firewall"""
+ENCODED_CATEGORY_SHARES = f"""
+WITH features AS MATERIALIZED ({FEATURE_TABLE}), meanings(column_name, meaning) AS (
+    VALUES ('packet_type_control', 'Control'), ('malware_indicators', 'IoC Detected'),
+        ('alert_trigger', 'Alert Triggered'), ('attack_signature_a', 'Known Pattern A'),
+        ('firewall_logs', 'Log Data'), ('ids_alerts', 'Alert Data'),
+        ('log_source_firewall', 'Firewall')
+)
+SELECT column_name, category,
+    CASE WHEN column_name = 'severity' THEN ['Low', 'Medium', 'High'][category::INT + 2]
+        WHEN category = '1' THEN coalesce(meaning, 'Ephemeral')
+        ELSE 'Not ' || coalesce(meaning, 'ephemeral') END AS label,
+    n, share, freq_rank
+FROM ({union_all(_CODE_COUNTS, _CODED)}) LEFT JOIN meanings USING (column_name)
+"""
+
 CROSSTAB_PERCENT = """
 WITH pairs AS (
     SELECT 'source_port' AS crosstab, attack_type AS row_value,

@@ -32,6 +32,15 @@ def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Append costly columns that later steps filter on.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per
+    mention. It cannot push a filter below a generator, so these columns come from one.
+    """
+    return rows.select("*", fan_out([columns]))
+
+
 def constant_rows(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
     """A one-column table of a few values, used to give empty groups their row in a report."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -19,7 +19,7 @@ from pyspark.sql.types import AtomicType, StringType
 from vigilog.workspace import materialize
 
 BROADCAST_SETTING = "spark.vigilog.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
 _KEY_SLOTS = 2**16

@@ -29,10 +29,10 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def running_total(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], weight: Column
 ) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to each row of its group, and the group's ``total``.
+    """Add ``running``, the sum of ``weight`` over a row's group up to and including the row.
 
     The rows are cut into ordered slices of about equal size, however large a group is. They are
-    checkpointed because the cuts are sampled, and must be the same for both uses of the slices.
+    checkpointed because the cuts are sampled, and must be the same for every use of the slices.
     """
     sliced = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     summed = running_total_over_slices(materialize(sliced), groups, "_slice", order, weight)
@@ -40,26 +40,28 @@ def running_total(
 
 
 def running_total_over_slices(
-    rows: DataFrame, groups: Sequence[str], slice_column: str, order: Sequence[Column], weight: Column
+    rows: DataFrame, groups: Sequence[str], slices: str, order: Sequence[Column], weight: Column
 ) -> DataFrame:
-    """:func:`running_total` for rows that come in ordered slices. Group keys must not be null.
+    """:func:`running_total` for rows whose column ``slices`` tells, in order, which task had them.
 
-    Each slice is summed on its own; only one subtotal per slice meets the rest of its group.
+    Each slice is summed on its own, starting from the total of its group's earlier slices. A task
+    continues one group at most, so there are fewer such offsets to broadcast than tasks. Group keys
+    must not be null.
     """
-    keys = [*groups, slice_column]
-    group = Window.partitionBy(*groups)
+    keys, subtotal = [*groups, slices], F.col("subtotal")
+    earlier = F.sum(subtotal).over(Window.partitionBy(*groups).orderBy(slices)) - subtotal
     offsets = (
         rows.groupBy(*keys)
         .agg(F.sum(weight).alias("subtotal"))
-        .select(
-            *keys,
-            (F.sum("subtotal").over(group.orderBy(slice_column)) - F.col("subtotal")).alias("_offset"),
-            F.sum("subtotal").over(group).alias("total"),
-        )
+        .select(*keys, earlier.alias("_offset"))
+        .where(F.col("_offset") != 0)
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_offset") + F.sum(weight).over(so_far)
-    return rows.join(offsets, keys).withColumn("running", running).drop("_offset")
+    return (
+        rows.join(F.broadcast(offsets), keys, "left")
+        .withColumn("running", F.coalesce("_offset", F.lit(0)) + F.sum(weight).over(so_far))
+        .drop("_offset")
+    )
 
 
 def share_within(count: str, *groups: str) -> Column:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.operators.columns import constant_rows, stack
-from vigilog.operators.ranking import running_total
+from vigilog.relational.columns import constant_rows, stack
+from vigilog.relational.ranking import running_total
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -41,10 +41,13 @@ def describe_groups(values: DataFrame, group: str, levels: Sequence[object]) ->
 
     # Clamping keeps the mean of a constant column exact, and so its deviation at 0.
     mean = F.try_divide(F.sum(value * weight), F.sum(weight))
-    means = ranked.groupBy(group).agg(F.least(F.greatest(mean, F.min(value)), F.max(value)).alias("mean"))
+    means = ranked.groupBy(group).agg(
+        F.least(F.greatest(mean, F.min(value)), F.max(value)).alias("mean"),
+        F.sum(weight).alias("total"),
+    )
     variance = F.try_divide(F.sum(weight * (value - F.col("mean")) ** 2), F.sum(weight) - 1)
     return (
-        ranked.join(F.broadcast(means), group)  # one row per level
+        ranked.join(F.broadcast(means), group, "left")  # one row per level
         .groupBy(group)
         .agg(
             F.sum("count").alias("n_rows"),

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from vigilog import schemas
 from vigilog.functions.parsing import parse_as
+from vigilog.relational.columns import compute_once
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,12 @@ def parse_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     reason = (
         F.when(F.size(fields) < layout.n_fields, "too_few_fields")
         .when(F.size(fields) > layout.n_fields, "too_many_fields")
-        .when(values[key].isNull(), f"no_{key}")
+        .when(F.col(key).isNull(), f"no_{key}")
     )
     return (
         lines.where(F.col("line") != "")
-        .withColumn("_fields", F.split("line", "\t"))
-        .withColumns({**values, "reason": reason})
+        .transform(compute_once, _fields=F.split("line", "\t"))
+        .transform(compute_once, **values)
+        .withColumn("reason", reason)
         .drop("_fields")
     )

@@ -1,4 +1,4 @@
-"""Questions about paths, answered by whichever file system Spark is configured to reach."""
+"""Paths on whichever file system Spark is configured to reach."""
 
 from __future__ import annotations
 
@@ -39,6 +39,15 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     )
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to the new path ``target``, creating the folders above it."""
+    file_system, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Write an empty marker file."""
     file_system, hadoop_path = _resolve(spark, path)

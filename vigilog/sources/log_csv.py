@@ -7,12 +7,15 @@ fields may span lines. The files are therefore read as text and cut up with Spar
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions.parsing import parse_as
-from vigilog.operators.lookup import Lookup
-from vigilog.operators.ranking import running_total_over_slices
+from vigilog.relational.columns import compute_once, constant_rows
+from vigilog.relational.lookup import Lookup
+from vigilog.relational.ranking import running_total_over_slices
 from vigilog.schemas import LOG_COLUMN_TYPES, LOG_HEADERS, TEXT
 from vigilog.sources import files
 
@@ -68,24 +71,35 @@ def read_records(
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     contents = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    records = split_contents(contents.select("_metadata.file_path", contents.value.alias("content")))
+    records = split_contents(
+        contents.select("_metadata.file_path", contents.value.alias("content"))
+    )
     if files.total_bytes(spark, path) <= whole_file_bytes:
         return records
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     return records.unionByName(_split_large_files(lines))
 
 
-def known_headers(spark: SparkSession, path: str) -> set[str]:
-    """Those of the log's header names that the first line of any file at ``path`` holds."""
+def absent_headers(spark: SparkSession, path: str, wanted: Collection[str]) -> set[str]:
+    """Those of the ``wanted`` names that no file at ``path`` has in its header.
+
+    Usually the first file has them all, and no other needs to be opened.
+    """
+
+    def absent_from(first_lines: DataFrame) -> set[str]:
+        names = F.array_intersect(_header_names(F.col("value")), F.lit(list(wanted)))
+        found = first_lines.select(F.explode(names)).distinct().collect()
+        return set(wanted) - {name for (name,) in found}
+
     lines = spark.read.text(path, recursiveFileLookup=True)
-    first_lines = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
+    lines = lines.where(F.col("_metadata.file_block_start") == 0)
+    if not absent_from(constant_rows(spark, "value", lines.first() or [""])):
+        return set()
+    return absent_from(
+        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("order"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "read_order").alias("line"))
+        .agg(F.min_by("value", "order").alias("value"))
     )
-    names = F.array_intersect(_header_names(F.col("line")), F.lit(list(LOG_HEADERS.values())))
-    return {name for (name,) in first_lines.select(F.explode(names)).distinct().collect()}
 
 
 def _split_large_files(text: DataFrame) -> DataFrame:
@@ -117,7 +131,9 @@ def _join_quoted_lines(text: DataFrame) -> DataFrame:
         F.col("value").alias("record"),
         (F.regexp_count("value", F.lit('"')) % 2).alias("unpaired"),
     )
-    line_number = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("read_order"))
+    line_number = F.row_number().over(
+        Window.partitionBy("file_path", "block").orderBy("read_order")
+    )
     lines = running_total_over_slices(
         lines, ["file_path"], "block", [F.col("read_order")], F.col("unpaired")
     ).withColumn("start", F.struct("block", line_number.alias("line")))
@@ -154,8 +170,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     surplus = F.array_size(fields) - F.array_size("header")
     reason = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
     return (
-        records.withColumn("_fields", _split_fields(F.col("record")))
-        .withColumn("_texts", cleaned)
+        compute_once(records, _fields=_split_fields(F.col("record")))
+        .transform(compute_once, _texts=cleaned)
         .withColumns({**values, "reason": reason, "n_bad_values": n_bad_values})
         .drop("_fields", "_texts", "positions")
     )

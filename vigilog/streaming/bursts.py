@@ -15,9 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vigilog.operators.bursts import BURST_COLUMNS, GAP_SECONDS, bursts_of_activity, slot_activity, slot_of
-from vigilog.operators.lookup import Lookup
-from vigilog.operators.ranking import best_per_key
+from vigilog.operators.bursts import (
+    BURST_COLUMNS,
+    GAP_SECONDS,
+    bursts_of_activity,
+    slot_activity,
+    slot_of,
+)
+from vigilog.relational.lookup import Lookup
+from vigilog.relational.ranking import best_per_key
 from vigilog.sources.files import child
 from vigilog.sources.versioned import AppendTable
 from vigilog.streaming.job import StreamJob
@@ -72,9 +78,13 @@ class BurstStream(StreamJob):
         )
         touched = materialize(_current(near))
         affected = Lookup.measured(self._slots(touched).select(*_SLOT_KEY).union(new_slots))
-        activity = affected.attach(self.activity.read(), _SLOT_KEY, "left_semi", spread_by=["destination_ip"])
+        activity = affected.attach(
+            self.activity.read(), _SLOT_KEY, "left_semi", spread_by=["destination_ip"]
+        )
         fresh = bursts_of_activity(materialize(activity), self._gap)
-        return fresh.withColumn("superseded", F.lit(False)).union(touched.withColumn("superseded", F.lit(True)))
+        return fresh.withColumn("superseded", F.lit(False)).union(
+            touched.withColumn("superseded", F.lit(True))
+        )
 
     def _slots(self, bursts: DataFrame, margin: int = 0) -> DataFrame:
         """A row per burst and ``slot`` from its first to its last, and ``margin`` beyond."""

@@ -19,7 +19,9 @@ from vigilog.streaming.job import StreamJob
 from vigilog.workspace import cached
 
 
-def _upsert_into(table: SnapshotTable, aggregate: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
+def _upsert_into(
+    table: SnapshotTable, aggregate: DataFrame, keys: Sequence[str]
+) -> DataStreamWriter:
     """After each batch, upsert the rows of a streaming aggregate that the batch changed."""
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
@@ -34,6 +36,8 @@ def _upsert_into(table: SnapshotTable, aggregate: DataFrame, keys: Sequence[str]
 class DailyCountStream(StreamJob):
     """Keeps ``daily_counts`` per day and attack type. A late record corrects its own day."""
 
+    state_partitions = 4
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.counts = SnapshotTable(spark, child(output, "daily_counts"))
@@ -41,7 +45,11 @@ class DailyCountStream(StreamJob):
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         keys = ["event_day", "attack_type"]
         n_high = F.count_if(F.col("severity") == "High")
-        counts = classified_events(records).groupBy(*keys).agg(F.count("*").alias("n"), n_high.alias("n_high"))
+        counts = (
+            classified_events(records)
+            .groupBy(*keys)
+            .agg(F.count("*").alias("n"), n_high.alias("n_high"))
+        )
         return {"daily_counts": _upsert_into(self.counts, counts, keys)}
 
     def result(self) -> DataFrame:
@@ -51,6 +59,8 @@ class DailyCountStream(StreamJob):
 class PacketAuditStream(StreamJob):
     """Appends invalid packets to ``quarantine`` and keeps their rate per segment in ``windows``."""
 
+    state_partitions = 4
+
     def __init__(
         self, spark: SparkSession, output: str, window: str = "24 hours", slide: str = "6 hours"
     ) -> None:
@@ -75,7 +85,9 @@ class PacketAuditStream(StreamJob):
             )
         )
         return {
-            "quarantine": invalid.writeStream.format("parquet").option("path", self.quarantine_path),
+            "quarantine": invalid.writeStream.format("parquet").option(
+                "path", self.quarantine_path
+            ),
             "windows": _upsert_into(self.windows, rates, ["window_start", "network_segment"]),
         }
 
@@ -104,7 +116,12 @@ class CountryPathStream(StreamJob):
         sightings = (
             locate_roles(batch.dropna(subset="proxy_ip"), self._index, fields=["country"])
             .dropna(subset=list(COUNTRY_PATH))
-            .select(*COUNTRY_PATH, F.lit(1).alias("n"), moment.alias("first_seen"), moment.alias("last_seen"))
+            .select(
+                *COUNTRY_PATH,
+                F.lit(1).alias("n"),
+                moment.alias("first_seen"),
+                moment.alias("last_seen"),
+            )
         )
         combine = [
             F.sum("n").alias("n"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vigilog.operators import features, geocode
 from vigilog.operators.geoip import RangeIndex, locate_roles
-from vigilog.operators.lookup import Lookup
+from vigilog.relational.lookup import Lookup
 from vigilog.schemas import ADDRESS_ROLES
 from vigilog.sources.files import child
 from vigilog.sources.versioned import AppendTable

@@ -11,11 +11,16 @@ from vigilog.schemas import ATTACK_LOG
 from vigilog.sources.files import child
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
     """A job that keeps tables in ``output`` current. It resumes from ``<output>/progress``."""
 
+    # For jobs with little state. Each state partition costs files in every batch, and a cluster's
+    # usual number of shuffle partitions can run into the thousands.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
@@ -30,12 +35,24 @@ class StreamJob(ABC):
 
     def start(self, landing: str, interval: str | None = None) -> list[StreamingQuery]:
         """Start reading ``landing``: every ``interval``, or just the files that are there now."""
-        reader = self.spark.readStream.schema(ATTACK_LOG).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        records = (
+            self.spark.readStream.schema(ATTACK_LOG)
+            .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+            .parquet(landing, recursiveFileLookup=True)
+        )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=child(self.output, "progress", name))
-            for name, writer in self.writers(reader.parquet(landing)).items()
-        ]
+        progress = child(self.output, "progress")
+
+        # A query copies the session's settings as it starts.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=child(progress, name))
+                for name, writer in self.writers(records).items()
+            ]
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, landing: str) -> None:
         """Process the files that have arrived since the last run, then stop."""

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.schemas import ATTACK_LOG
+from vigilog.sources import files
+from vigilog.sources.files import child
+from vigilog.sources.tables import save
 from vigilog.streaming.job import StreamJob
+from vigilog.workspace import run_together, scratch_folder
 
 
 def deliveries(log: DataFrame, n_deliveries: int, key: str = "row_id") -> list[DataFrame]:
@@ -20,13 +26,18 @@ def deliveries(log: DataFrame, n_deliveries: int, key: str = "row_id") -> list[D
     return [*parts, rest]
 
 
-def replay(log: DataFrame, job: StreamJob, landing: str, n_deliveries: int = 3) -> DataFrame:
-    """Deliver ``log`` to the new folder ``landing`` part by part, and return the job's result.
+def replay(log: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
+    """Deliver ``log`` to a new landing folder part by part, and return the job's result.
 
     The job runs once per part, so it stops and restarts from its saved progress in between.
     """
+    spark, folder = job.spark, scratch_folder(job.spark, "replay")
     as_logged = log.withColumn("ts", F.col("ts").cast("string")).select(*ATTACK_LOG.names)
-    for delivery in deliveries(as_logged, n_deliveries):
-        delivery.write.mode("append").parquet(landing)
-        job.catch_up(landing)
+    writes = {
+        f"part-{number}": partial(save, part, child(folder, f"part-{number}"))
+        for number, part in enumerate(deliveries(as_logged, n_deliveries))
+    }
+    for name in run_together(spark, writes):
+        files.move(spark, child(folder, name), child(folder, "landing", name))
+        job.catch_up(child(folder, "landing"))
     return job.result()

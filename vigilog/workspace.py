@@ -60,6 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a stored table by ``key`` before heavy work, if it has far fewer parts than cores."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores, key) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import write_awkward_tables
-from tests.helpers import settings, write_tables
-from vigilog.relational.lookup import BROADCAST_SETTING
+from tests.helpers import AS_IF_LARGE, settings, write_tables
 from vigilog.session import build_session
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +19,9 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            "spark.sql.maxMetadataStringLength": "1000",
+            # Hundreds of tiny jobs gain nothing from the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -65,13 +69,7 @@ def any_dir(request):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Treat every table as large: nothing is broadcast, and shuffles keep all their partitions."""
-    as_if_large = {
-        BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -12,6 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vigilog import schemas
+from vigilog.relational.lookup import BROADCAST_SETTING
+
+# Treat every table as large: no lookup is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def arrow_table(schema, rows):

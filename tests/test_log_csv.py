@@ -156,7 +156,7 @@ def test_files_read_in_blocks_give_the_same_records(
 
     def records(limit):
         found = log_csv.read_records(spark, str(tmp_path), limit).dropna(subset="record")
-        return tuples(found, "file_path", "header", "positions", "record")
+        return tuples(found, "file_path", "n_fields", "positions", "record")
 
     whole = records(2**30)
     assert len(whole) == sum(len(_header_and_records(content)[1]) for content in contents)

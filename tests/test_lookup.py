@@ -24,9 +24,7 @@ def _table(spark):
 def test_the_size_decides_whether_a_table_is_broadcast(spark):
     lookup = Lookup.measured(_table(spark))
     for limit, broadcast in ((lookup.n_bytes, True), (lookup.n_bytes - 1, False)):
-        with settings(
-            spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
-        ):
+        with settings(spark, {BROADCAST_SETTING: limit}):
             plan = physical_plan(lookup.attach(_skewed_rows(spark), ["key"]))
         assert ("BroadcastHashJoin" in plan) == broadcast
 

@@ -2,33 +2,44 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings
 from vigilog.queries.catalog import all_queries
 
+QUERIES = all_queries()
+SCENARIOS = {
+    "ordinary": ("data_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward_without_broadcasts": ("awkward_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
 
-def _statement(name, query):
-    module = f"{query.__module__}_sql"
+
+def _statement(name):
+    module = f"{QUERIES[name].__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-CASES = [
-    pytest.param(query, statement, id=name)
-    for name, query in all_queries().items()
-    if (statement := _statement(name, query))
-]
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """The outcome of each selected comparison. They run side by side, as each uses few cores."""
+    folder, changes = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), _statement(name), data_dir)
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_sql(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+    with settings(spark, changes), ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_sql_when_no_table_is_small(spark, awkward_dir, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()

@@ -19,14 +19,14 @@ def _run_every_batch_twice(job, log, tmp_path):
     landing = str(tmp_path / "landing")
     for batch_id, delivery in enumerate(deliveries(log, 2)):
         delivery.write.mode("append").parquet(landing)
-        job.catch_up(landing)
+        job.run(landing)
         commits = [
             path for path in tmp_path.glob("progress/*/commits/*") if str(batch_id) in path.name
         ]
         assert commits
         for commit in commits:
             commit.unlink()
-        job.catch_up(landing)
+        job.run(landing)
 
 
 @pytest.mark.parametrize(

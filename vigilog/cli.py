@@ -80,11 +80,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if lookups and args.data is None:
         raise InputError(f"the {args.job} stream needs --data for its lookup tables")
     job = job_class(spark, args.output, *(lookup(spark, args.data) for lookup in lookups))
-    if args.interval is None:
-        job.catch_up(args.landing)
-    else:
-        job.start(args.landing, args.interval)
-        spark.streams.awaitAnyTermination()
+    job.run(args.landing, args.interval)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -92,6 +92,13 @@ def _with_node_ids(hops: DataFrame, nodes: DataFrame) -> DataFrame:
     return hops
 
 
+def _with_other_nodes(nodes: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """Add the node ``other`` to each of ``stages`` that is a country."""
+    listed = constant_rows(nodes.sparkSession, "stage", stages)
+    countries = listed.where(F.col("stage").isin(*COUNTRY_STAGES))
+    return stack([nodes, countries.withColumn("value", F.lit(OTHER))])
+
+
 class CountryFlow:
     """The flow from source through proxy to destination country.
 
@@ -131,12 +138,9 @@ class CountryFlow:
     def _numbered(self) -> DataFrame:
         """At most ``k + 1`` rows for each of the three stages."""
         leaders = leading_values(self._counts, COUNTRY_PATH, self._k, F.col("n"))
-        rest = constant_rows(leaders.sparkSession, "stage", COUNTRY_PATH).withColumn(
-            "value", F.lit(OTHER)
-        )
         stage_order = F.array_position(F.lit(list(COUNTRY_STAGES)), F.col("stage"))
         position = F.row_number().over(Window.orderBy(stage_order, F.asc_nulls_last("rank")))
-        return stack([leaders, rest]).withColumn("node_id", position - 1)
+        return _with_other_nodes(leaders, COUNTRY_PATH).withColumn("node_id", position - 1)
 
     @staticmethod
     def _label(stage: str, value: str) -> Column:
@@ -180,15 +184,10 @@ class AttributeFlow:
             {"stage": F.col(f"{end}_stage"), "value": F.col(f"{end}_value")}
             for end in ("source", "target")
         )
-        rest = constant_rows(self._hops.sparkSession, "stage", stages).where(
-            F.col("stage").isin(*COUNTRY_STAGES)
-        )
-        nodes = stack([self._hops.select(ends), rest.withColumn("value", F.lit(OTHER))]).distinct()
+        nodes = _with_other_nodes(self._hops.select(ends), stages).distinct()
         order = [F.array_position(F.lit(stages), F.col("stage")), F.col("value")]
-        numbered = running_total(nodes, [], order, F.lit(1))
-        return numbered.select(
-            (F.col("running") - 1).cast("int").alias("node_id"), "stage", "value"
-        )
+        node_id = (F.col("running") - 1).cast("int").alias("node_id")
+        return running_total(nodes, [], order, F.lit(1)).select(node_id, "stage", "value")
 
     def nodes(self) -> DataFrame:
         """The nodes, numbered from 0 by stage and value. A country stage always has ``other``."""

@@ -14,10 +14,24 @@ from vigilog.relational.ranking import share_within
 from vigilog.schemas import ADDRESS_ROLES, LOCATION_FIELDS
 
 _BUCKET_BITS = range(0, 33, 2)
+# The index may hold this many rows per range, plus a number too small to matter.
 _COPIES_PER_RANGE = 3
 _FREE_COPIES = 20_000
 
 
+def _choose_buckets(ranges: DataFrame) -> tuple[int, int]:
+    """The narrowest affordable bucket width, in bits, and the size of the index in bytes."""
+    copies = F.expr("shiftright(ip_end, bits) - shiftright(ip_start, bits) + 1")
+    choices = (
+        ranges.withColumn("bits", F.explode(F.lit(list(_BUCKET_BITS))))
+        .groupBy("bits")
+        .agg(F.sum(copies * row_bytes(ranges)), F.sum(copies - _COPIES_PER_RANGE))
+        .collect()
+    )
+    affordable = [(bits, n_bytes) for bits, n_bytes, excess in choices if excess <= _FREE_COPIES]
+    return min(affordable, default=(0, 0))
+
+
 class RangeIndex:
     """A range table prepared for equi-joins.
 
@@ -28,24 +42,10 @@ class RangeIndex:
     """
 
     def __init__(self, ranges: DataFrame) -> None:
-        bits = F.col("bits")
-        first, last = (
-            F.call_function("shiftright", F.col(end), bits) for end in ("ip_start", "ip_end")
-        )
-        copies = last - first + 1
-        choices = (
-            ranges.withColumn("bits", F.explode(F.lit(list(_BUCKET_BITS))))
-            .groupBy(bits)
-            .agg(F.sum(copies * row_bytes(ranges)), F.sum(copies - _COPIES_PER_RANGE))
-            .collect()
-        )
-        affordable = [(width, size) for width, size, excess in choices if excess <= _FREE_COPIES]
-        self.bucket_bits, n_bytes = min(affordable, default=(0, 0))
-
-        buckets = F.sequence(
-            *(F.shiftright(end, self.bucket_bits) for end in ("ip_start", "ip_end"))
-        )
-        self._lookup = Lookup(ranges.withColumn("bucket", F.explode(buckets)), n_bytes)
+        self._bits, n_bytes = _choose_buckets(ranges)
+        first, last = F.shiftright("ip_start", self._bits), F.shiftright("ip_end", self._bits)
+        copies = ranges.withColumn("bucket", F.explode(F.sequence(first, last)))
+        self._lookup = Lookup(copies, n_bytes)
 
     def locate(
         self,
@@ -71,7 +71,7 @@ class RangeIndex:
         )
         located = ranges.attach(
             rows.withColumn("_number", parsed),
-            {"bucket": F.shiftright(number, self.bucket_bits)},
+            {"bucket": F.shiftright(number, self._bits)},
             where=number.between(F.col("_first"), F.col("_last")),
             spread_by=spread_by or [address],
             traffic=None if traffic is None else traffic.withColumn("_number", parsed),

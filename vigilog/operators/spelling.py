@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vigilog.functions.locations import city_token
 from vigilog.operators.gazetteer import largest_first
+from vigilog.relational.columns import compute_once
 from vigilog.relational.lookup import Lookup
 from vigilog.relational.ranking import best_per_key
 from vigilog.workspace import materialize, use_all_cores
@@ -28,9 +29,8 @@ def suggest_names(log: DataFrame, names: Lookup, long_text: int = LONG_TEXT) ->
 
     ``long_text`` is the length above which cities use the second filter; it never changes results.
     """
-    cities = log.groupBy(city_token(F.col("geo_location")).alias("city")).agg(
-        F.count("*").alias("n")
-    )
+    city = city_token(F.col("geo_location")).alias("city")
+    cities = log.groupBy(city).agg(F.count("*").alias("n"))
     unknown = names.select("name").attach(cities.dropna(), {"name": F.col("city")}, "left_anti")
     unknown = materialize(unknown)
 
@@ -38,17 +38,18 @@ def suggest_names(log: DataFrame, names: Lookup, long_text: int = LONG_TEXT) ->
     known = use_all_cores(names.table, "name").select(
         "name", "geonameid", "population", F.lower("name").alias("known")
     )
-    candidates = _sharing_a_deletion(
+    short = _sharing_a_deletion(
         asked.where(F.length("asked") <= long_text),
         known.where(F.length("known") <= long_text + MAX_EDITS),
-    ).unionByName(
-        _sharing_a_segment(
-            asked.where(F.length("asked") > long_text),
-            known.where(F.length("known") > long_text - MAX_EDITS),
-        )
+    )
+    long = _sharing_a_segment(
+        asked.where(F.length("asked") > long_text),
+        known.where(F.length("known") > long_text - MAX_EDITS),
     )
 
-    close = candidates.withColumn("distance", F.levenshtein("asked", "known", MAX_EDITS))
+    close = compute_once(
+        short.unionByName(long), distance=F.levenshtein("asked", "known", MAX_EDITS)
+    )
     best = best_per_key(close.where(F.col("distance") >= 0), ["city"], ["distance", *_preference()])
     suggestions = best.select("city", F.col("name").alias("suggestion"), "geonameid", "distance")
     return unknown.join(suggestions, "city", "left")
@@ -62,6 +63,11 @@ def _steps(low: Column | int, high: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(low), F.lit(high)))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast: Spark takes an exploded table to be as small as its input."""
+    return rows.hint("merge")
+
+
 def _without(text: Column, position: Column) -> Column:
     """``text`` without its character at a one-based position; position 0 deletes nothing."""
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
@@ -70,7 +76,8 @@ def _without(text: Column, position: Column) -> Column:
 def _deletions(rows: DataFrame, text: str) -> DataFrame:
     """A row per way of deleting up to two characters, at the positions ``early`` and ``late``."""
     with_late = rows.withColumn("late", _steps(0, F.length(text)))
-    return with_late.withColumn("early", _steps(0, F.greatest(F.col("late") - 1, F.lit(0))))
+    early = _steps(0, F.greatest(F.col("late") - 1, F.lit(0)))
+    return with_late.withColumn("early", early)
 
 
 def _remainder(text: str) -> Column:
@@ -86,13 +93,14 @@ def _sharing_a_deletion(asked: DataFrame, known: DataFrame) -> DataFrame:
     shared = (
         _deletions(known, "known")
         .withColumn("hash", F.xxhash64(_remainder("known")))
-        .join(probes.select(F.xxhash64("key").alias("hash")), "hash", "left_semi")
+        .join(_shuffled(probes.select(F.xxhash64("key").alias("hash"))), "hash", "left_semi")
         .withColumn("key", _remainder("known"))
     )
     # Names that differ only at the deleted positions are reached by the same edits, so only the
     # preferred one can win. A key's partners are thus bounded by its length, not by the names.
     partners = best_per_key(shared, ["key", "early", "late"], _preference())
-    return probes.join(partners.select("key", *known.columns), "key").drop("key")
+    partners = partners.select("key", *known.columns).distinct()
+    return probes.join(_shuffled(partners), "key").drop("key")
 
 
 def _sizes_near(text: str) -> Column:
@@ -122,4 +130,4 @@ def _sharing_a_segment(asked: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("segment", _segment("asked", F.col("shift")))
         .drop("shift")
     )
-    return probes.join(segments, keys).drop(*keys)
+    return probes.join(_shuffled(segments), keys).drop(*keys)

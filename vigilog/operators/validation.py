@@ -45,21 +45,21 @@ def file_fingerprint() -> Column:
 
 def file_findings(log_files: DataFrame) -> DataFrame:
     """Per file: header problems, malformed records, bad values and whether it was sent before."""
-    expected = F.lit(list(LOG_HEADERS.values()))
     contents = use_all_cores(log_files, "file_id").withColumn("fingerprint", file_fingerprint())
     accepted, reason = log_csv.is_accepted(), F.col("reason")
+    n_known = F.size(F.array_remove("positions", -1)).alias("n_known")
     findings = materialize(
         log_csv.parse_records(log_csv.split_contents(contents))
-        .groupBy("file_id", "file_name", "fingerprint", "header")
+        .groupBy("file_id", "file_name", "fingerprint", "n_fields", n_known)
         .agg(
             F.count("record").alias("n_records"),
             F.count_if(accepted).alias("n_accepted"),
             F.count_if(reason == "too_few_fields").alias("n_short"),
             F.count_if(reason == "too_many_fields").alias("n_long"),
             F.sum(F.when(accepted, F.col("n_bad_values")).otherwise(0)).alias("n_bad_values"),
-            F.size(F.array_except(expected, "header")).alias("n_missing_headers"),
-            F.size(F.array_except("header", expected)).alias("n_unknown_headers"),
         )
+        .withColumn("n_missing_headers", len(LOG_HEADERS) - F.col("n_known"))
+        .withColumn("n_unknown_headers", F.col("n_fields") - F.col("n_known"))
     )
     originals = Lookup.stored(
         findings.groupBy("fingerprint").agg(F.min("file_id").alias("first_id"))
@@ -67,5 +67,5 @@ def file_findings(log_files: DataFrame) -> DataFrame:
     return (
         originals.attach(findings, ["fingerprint"], spread_by=["file_id"])
         .withColumn("is_resent", F.col("first_id") < F.col("file_id"))
-        .drop("fingerprint", "header", "first_id")
+        .drop("fingerprint", "n_fields", "n_known", "first_id")
     )

@@ -98,33 +98,39 @@ class DailyCountStore:
 
     def start(self, log: DataFrame) -> None:
         """Count the history that precedes all deliveries, unless that has been done."""
-        self.counts.write(self._count(log, into="n_before"), 0)
+        self.counts.write(self._count(log, n_before=F.count("*"), n_added=F.lit(0)), 0)
 
     def add(self, delivery: DataFrame) -> int:
         """Merge in a table of delivered log files, and return how many of them were new."""
         step = self.counts.next_step()
         if step == 0:
             raise ValueError("start the counts before adding deliveries")
-        unseen = delivery.groupBy(file_fingerprint().alias("fingerprint"), "file_name").agg(
-            F.min("file_id").alias("file_id")
-        )
-        if step > 1:
-            unseen = unseen.join(
-                self.loaded_files.read(through=step - 1), "fingerprint", "left_anti"
-            )
-        unseen = save(unseen, self.loaded_files.folder(step))
-
-        n_files = unseen.count()
+        new_files = save(self._unseen(delivery, step), self.loaded_files.folder(step))
+        n_files = new_files.count()
         logger.info("delivery holds %d new files", n_files)
-        if n_files:
-            new_ids = Lookup.measured(unseen.select("file_id"))
-            new_files = new_ids.attach(use_all_cores(delivery, "file_id"), ["file_id"], "left_semi")
-            records = log_csv.parse_records(log_csv.split_contents(new_files))
-            added = self._count(records.where(log_csv.is_accepted()), into="n_added")
-            sums = [F.sum(name).alias(name) for name in ("n_before", "n_added", "n")]
-            self.counts.accumulate(added, self._KEYS, sums, step)
+        if n_files == 0:
+            return 0
+
+        new_ids = Lookup.measured(new_files.select("file_id"))
+        contents = new_ids.attach(use_all_cores(delivery, "file_id"), ["file_id"], "left_semi")
+        records = log_csv.parse_records(log_csv.split_contents(contents))
+        accepted = records.where(log_csv.is_accepted())
+        added = self._count(accepted, n_before=F.lit(0), n_added=F.count("*"))
+        sums = [F.sum(name).alias(name) for name in ("n_before", "n_added", "n")]
+        self.counts.accumulate(added, self._KEYS, sums, step)
         return n_files
 
-    def _count(self, log: DataFrame, into: str) -> DataFrame:
-        parts = (F.count_if(F.lit(name == into)).alias(name) for name in ("n_before", "n_added"))
+    def _unseen(self, delivery: DataFrame, step: int) -> DataFrame:
+        """The first copy of each delivered file that no step before ``step`` has loaded."""
+        files = (
+            delivery.groupBy(file_fingerprint().alias("fingerprint"), "file_name")
+            .agg(F.min("file_id").alias("file_id"))
+        )
+        if step == 1:
+            return files
+        return files.join(self.loaded_files.read(through=step - 1), "fingerprint", "left_anti")
+
+    def _count(self, log: DataFrame, **shares: Column) -> DataFrame:
+        """Per day and type the count ``n``, preceded by the named ``shares`` of it."""
+        parts = (share.cast("long").alias(name) for name, share in shares.items())
         return classified_events(log).groupBy(*self._KEYS).agg(*parts, F.count("*").alias("n"))

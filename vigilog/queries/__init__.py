@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder that holds the tables as ``<name>.parquet``.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame, using default
+A query is a function that takes ``(spark, data_dir)`` and returns a DataFrame, using default
 parameters. Queries that save tables do so in a new folder under ``spark.checkpoint.dir``; call the
 jobs in :mod:`vigilog.plans` and :mod:`vigilog.streaming` to choose the folder yourself.
 

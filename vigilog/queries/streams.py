@@ -46,4 +46,6 @@ def stream_country_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each source's records into bursts that half an hour of quiet separates."""
-    return _backfill(BurstStream(spark, scratch_folder(spark, "burst-stream")), data_dir)
+    job = BurstStream(spark, scratch_folder(spark, "burst-stream"))
+    _backfill(job, data_dir)
+    return job.publish()

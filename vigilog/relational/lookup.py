@@ -87,14 +87,15 @@ class Lookup:
         keys = {f"_key_{name}": probe.cast(schema[name].dataType) for name, probe in probes.items()}
         table = self.table.withColumnsRenamed(dict(zip(probes, keys)))
 
-        if self.fits_broadcast:
-            table = F.broadcast(table)
-        elif spread_by:
+        broadcast = self.fits_broadcast
+        if spread_by and not broadcast:
             slot = _slot_of(*keys.values())
             salts = _salts_of_hot_slots(rows if traffic is None else traffic, slot)
             every_salt = F.sequence(F.lit(0), _n_salts(salts, _slot_of(*keys)) - 1)
             table = table.withColumn("_salt", F.explode(every_salt))
             keys["_salt"] = F.pmod(F.xxhash64(*spread_by), _n_salts(salts, slot)).cast("int")
+        # The measurement overrules Spark's own estimate either way.
+        table = F.broadcast(table) if broadcast else table.hint("merge")
 
         conditions = [F.col(name) == probe for name, probe in keys.items()]
         if where is not None:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests start from."""
+"""Spark sessions."""
 
 from __future__ import annotations
 
@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Many small stages are generated; let them share one class loader and a larger code cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -35,3 +38,13 @@ def build_session(
             .config("spark.sql.files.openCostInBytes", "1m")
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def derived_session(spark: SparkSession, changes: Mapping[str, object]) -> SparkSession:
+    """A session with the settings of ``spark`` and some ``changes``, which leave it unaffected."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **changes}.items():
+        if defaults.get(key) != value:
+            session.conf.set(key, value)
+    return session

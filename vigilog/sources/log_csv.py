@@ -18,12 +18,15 @@ from vigilog.relational.lookup import Lookup
 from vigilog.relational.ranking import running_total_over_slices
 from vigilog.schemas import LOG_COLUMN_TYPES, LOG_HEADERS, TEXT
 from vigilog.sources import files
+from vigilog.workspace import materialize
 
 # How collectors spell a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
 WHOLE_FILE_BYTES = 32 * 2**20
 
-_RECORD = r'(?!\r?\n|\r\z)(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
+# A record runs to the next LF or CRLF outside quotes, and a field to the next such comma. The
+# quantifiers are possessive, so matching needs no stack however long a field is.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
 _FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
 
@@ -40,22 +43,27 @@ def _header_names(first_record: Column) -> Column:
     return F.transform(_split_fields(F.regexp_replace(first_record, "\\A\ufeff", "")), _unquote)
 
 
-def _positions(header: Column) -> Column:
-    """For each log column its zero-based position in ``header``, or -1."""
+def _with_layout(rows: DataFrame, first_record: Column) -> DataFrame:
+    """Add a header's ``n_fields`` and the ``positions`` of the log columns in it, or -1."""
+    header = F.col("_header")
     expected = F.lit(list(LOG_HEADERS.values()))
-    return F.transform(expected, lambda name: F.array_position(header, name).cast("int") - 1)
+    positions = F.transform(expected, lambda name: F.array_position(header, name).cast("int") - 1)
+    return (
+        rows.withColumn("_header", _header_names(first_record))
+        .withColumns({"n_fields": F.array_size(header), "positions": positions})
+        .drop("_header")
+    )
 
 
 def split_contents(contents: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by one row per ``record``, with the file's ``header``.
+    """Replace each file's ``content`` by one row per ``record``, with the layout of its header.
 
     A file without records keeps one row, whose record is null.
     """
     records = F.col("_records")
     return (
         contents.withColumn("_records", F.regexp_extract_all("content", F.lit(_RECORD), 0))
-        .withColumn("header", _header_names(F.get(records, 0)))
-        .withColumn("positions", _positions(F.col("header")))
+        .transform(_with_layout, F.get(records, 0))
         .withColumn("record", F.explode_outer(F.slice(records, 2, F.size(records))))
         .drop("content", "_records")
     )
@@ -71,9 +79,7 @@ def read_records(
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     contents = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    records = split_contents(
-        contents.select("_metadata.file_path", contents.value.alias("content"))
-    )
+    records = split_contents(contents.selectExpr("_metadata.file_path", "value AS content"))
     if files.total_bytes(spark, path) <= whole_file_bytes:
         return records
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
@@ -103,16 +109,15 @@ def absent_headers(spark: SparkSession, path: str, wanted: Collection[str]) -> s
 
 
 def _split_large_files(text: DataFrame) -> DataFrame:
-    first_blocks = text.where(F.col("_metadata.file_block_start") == 0)
-    headers = Lookup.stored(
-        _join_quoted_lines(first_blocks)
+    records = materialize(_join_quoted_lines(text))
+    headers = (
+        records.where(F.col("start.block") == 0)
         .groupBy("file_path")
         .agg(F.min("start").alias("header_start"), F.min_by("record", "start").alias("names"))
-        .select("file_path", "header_start", _header_names(F.col("names")).alias("header"))
-        .withColumn("positions", _positions(F.col("header")))
     )
     return (
-        headers.attach(_join_quoted_lines(text), ["file_path"], spread_by=["start"])
+        Lookup.stored(_with_layout(headers, F.col("names")).drop("names"))
+        .attach(records, ["file_path"], spread_by=["start"])
         .where(F.col("start") != F.col("header_start"))
         .drop("start", "header_start")
     )
@@ -131,12 +136,10 @@ def _join_quoted_lines(text: DataFrame) -> DataFrame:
         F.col("value").alias("record"),
         (F.regexp_count("value", F.lit('"')) % 2).alias("unpaired"),
     )
-    line_number = F.row_number().over(
-        Window.partitionBy("file_path", "block").orderBy("read_order")
-    )
+    in_block = Window.partitionBy("file_path", "block").orderBy("read_order")
     lines = running_total_over_slices(
         lines, ["file_path"], "block", [F.col("read_order")], F.col("unpaired")
-    ).withColumn("start", F.struct("block", line_number.alias("line")))
+    ).withColumn("start", F.struct("block", F.row_number().over(in_block).alias("line")))
 
     is_whole = (F.col("unpaired") == 0) & (F.col("running") % 2 == 0)
     pieces = F.sort_array(F.collect_list(F.struct("start", "record")))
@@ -167,13 +170,13 @@ def parse_records(records: DataFrame) -> DataFrame:
         if data_type != TEXT:
             n_bad_values += (texts[index].isNotNull() & values[name].isNull()).cast("int")
 
-    surplus = F.array_size(fields) - F.array_size("header")
+    surplus = F.array_size(fields) - F.col("n_fields")
     reason = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
     return (
         compute_once(records, _fields=_split_fields(F.col("record")))
         .transform(compute_once, _texts=cleaned)
         .withColumns({**values, "reason": reason, "n_bad_values": n_bad_values})
-        .drop("_fields", "_texts", "positions")
+        .drop("_fields", "_texts")
     )
 
 

@@ -25,7 +25,7 @@ from vigilog.operators.bursts import (
 from vigilog.relational.lookup import Lookup
 from vigilog.relational.ranking import best_per_key
 from vigilog.sources.files import child
-from vigilog.sources.versioned import AppendTable
+from vigilog.sources.versioned import AppendTable, SnapshotTable
 from vigilog.streaming.job import StreamJob
 from vigilog.workspace import materialize
 
@@ -67,6 +67,13 @@ class BurstStream(StreamJob):
     def result(self) -> DataFrame:
         return _current(self.changes.read())
 
+    def publish(self) -> DataFrame:
+        """Save the standing bursts as the plain table ``bursts``, for readers outside this job."""
+        table = SnapshotTable(self.spark, child(self.output, "bursts"))
+        last_batch = self.changes.steps()[-1]
+        table.write(_current(self.changes.read(through=last_batch)), last_batch)
+        return table.read()
+
     def _recompute_around(self, new_slots: DataFrame) -> DataFrame:
         """Supersede the bursts in or next to ``new_slots`` by those that their slots now give.
 
@@ -82,9 +89,8 @@ class BurstStream(StreamJob):
             self.activity.read(), _SLOT_KEY, "left_semi", spread_by=["destination_ip"]
         )
         fresh = bursts_of_activity(materialize(activity), self._gap)
-        return fresh.withColumn("superseded", F.lit(False)).union(
-            touched.withColumn("superseded", F.lit(True))
-        )
+        marks = touched.withColumn("superseded", F.lit(True))
+        return fresh.withColumn("superseded", F.lit(False)).union(marks)
 
     def _slots(self, bursts: DataFrame, margin: int = 0) -> DataFrame:
         """A row per burst and ``slot`` from its first to its last, and ``margin`` beyond."""

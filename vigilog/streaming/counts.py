@@ -13,6 +13,7 @@ from vigilog.operators import payloads
 from vigilog.operators.flows import COUNTRY_PATH
 from vigilog.operators.geoip import RangeIndex, locate_roles
 from vigilog.operators.series import classified_events
+from vigilog.relational.columns import compute_once
 from vigilog.sources.files import child
 from vigilog.sources.versioned import SnapshotTable
 from vigilog.streaming.job import StreamJob
@@ -73,7 +74,7 @@ class PacketAuditStream(StreamJob):
         _, invalid = payloads.split_packets(records)
         rates = (
             payloads.check_packets(records)
-            .withColumn("event_time", parse_timestamp(F.col("ts")))
+            .transform(compute_once, event_time=parse_timestamp(F.col("ts")))
             .groupBy(F.window("event_time", self._window, self._slide), "network_segment")
             .agg(F.count("*").alias("n"), F.count_if(~F.col("valid_headers")).alias("n_invalid"))
             .select(
@@ -84,12 +85,9 @@ class PacketAuditStream(StreamJob):
                 (F.col("n_invalid") / F.col("n")).alias("invalid_share"),
             )
         )
-        return {
-            "quarantine": invalid.writeStream.format("parquet").option(
-                "path", self.quarantine_path
-            ),
-            "windows": _upsert_into(self.windows, rates, ["window_start", "network_segment"]),
-        }
+        quarantine = invalid.writeStream.format("parquet").option("path", self.quarantine_path)
+        windows = _upsert_into(self.windows, rates, ["window_start", "network_segment"])
+        return {"quarantine": quarantine, "windows": windows}
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vigilog.schemas import ATTACK_LOG
+from vigilog.session import derived_session
 from vigilog.sources.files import child
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
-    """A job that keeps tables in ``output`` current. It resumes from ``<output>/progress``."""
+    """A job that keeps tables in ``output`` current.
+
+    It resumes from ``<output>/progress``. Its tables are numbered by the batches recorded there,
+    so the two must be kept or discarded together.
+    """
 
     # For jobs with little state. Each state partition costs files in every batch, and a cluster's
     # usual number of shuffle partitions can run into the thousands.
@@ -35,31 +39,26 @@ class StreamJob(ABC):
 
     def start(self, landing: str, interval: str | None = None) -> list[StreamingQuery]:
         """Start reading ``landing``: every ``interval``, or just the files that are there now."""
+        spark = self.spark
+        if self.state_partitions is not None:
+            spark = derived_session(spark, {"spark.sql.shuffle.partitions": self.state_partitions})
         records = (
-            self.spark.readStream.schema(ATTACK_LOG)
+            spark.readStream.schema(ATTACK_LOG)
             .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
             .parquet(landing, recursiveFileLookup=True)
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        progress = child(self.output, "progress")
-
-        # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=child(progress, name))
-                for name, writer in self.writers(records).items()
-            ]
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=child(self.output, "progress", name))
+            for name, writer in self.writers(records).items()
+        ]
 
-    def catch_up(self, landing: str) -> None:
-        """Process the files that have arrived since the last run, then stop."""
-        queries = self.start(landing)
+    def run(self, landing: str, interval: str | None = None) -> None:
+        """:meth:`start` the job and wait for it. If one of its queries fails, all are stopped."""
+        running = self.start(landing, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=5)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()

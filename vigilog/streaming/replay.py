@@ -39,5 +39,5 @@ def replay(log: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
     }
     for name in run_together(spark, writes):
         files.move(spark, child(folder, name), child(folder, "landing", name))
-        job.catch_up(child(folder, "landing"))
+        job.run(child(folder, "landing"))
     return job.result()

@@ -13,7 +13,10 @@ def test_percent_tables_fill_empty_cells_and_skip_null_keys(spark):
     rows = frame(spark, "a string, b string", [("x", "p"), ("x", "q"), ("y", "p"), (None, "r")])
     cells = [("x", "p", 1), ("x", "q", 1), ("y", "p", 1), ("y", "q", 0)]
     expected = [("t", a, b, n, 100 * n / 3) for a, b, n in cells]
-    assert_same_rows(crosstab.percent_tables(rows, {"t": ("a", "b")}), expected)
+    table = crosstab.percent_tables(rows, {"t": ("a", "b")})
+    assert_same_rows(table, expected)
+    matrix = crosstab.as_matrix(table, "t").select("row_value", "p", "q")
+    assert_same_rows(matrix, [("x", 100 / 3, 100 / 3), ("y", 100 / 3, 0.0)])
 
 
 def test_ties_among_frequent_values_go_to_the_first_name(spark):

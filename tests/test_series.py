@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.helpers import log_of, run_sql, tuples
+from tests.helpers import frame, log_of, run_sql, tuples
 from vigilog.models import forecast, sarima
 from vigilog.operators import series
 from vigilog.operators.correlogram import correlogram, pacf_table
@@ -69,6 +69,13 @@ def test_a_stray_date_does_not_blow_up_the_work(spark):
     assert _by_lag(correlations, "acf")[:3] == pytest.approx([1, 0.5, 0], abs=1e-5)
 
 
+def test_huge_counts_neither_overflow_nor_lose_precision(spark):
+    rows = [("DDoS", t, 10**12 + t) for t in range(6)]
+    counts = frame(spark, "attack_type string, t int, n long", rows)
+    correlations = correlogram(DailySeries(counts, ("attack_type",), first_day=0, n_days=6))
+    assert _by_lag(correlations, "acf")[:2] == [1.0, 0.5]
+
+
 def test_a_spike_needs_a_full_baseline_that_varies(spark):
     spikes = series.daily_spikes(
         _series(spark, [2, 2, 2, 9, 1, 2, 3, 5, 1, 2, 3, 6]), baseline_days=3

@@ -8,6 +8,8 @@ With ``w[t] = y[t] - y[t - s]`` and ``B`` the shift by one day, the model is
 from __future__ import annotations
 
 import sys
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
@@ -21,17 +23,18 @@ COEFFICIENTS = ("ar", "ma", "seasonal_ma")
 _LARGEST_COEFFICIENT = 0.98
 _GRID_POINTS = 9
 _REFINEMENTS = 6
+_ZOOM = 2.5
 
 
-def _innovations(values: np.ndarray, period: int, candidates: np.ndarray) -> np.ndarray:
-    """One-step errors per day (rows) and candidate (columns); 0 during the first period."""
+def _innovations(values: np.ndarray, period: int, candidates: np.ndarray) -> Iterator[np.ndarray]:
+    """The one-step errors of each day after the first period, for one or many candidates."""
     ar, ma, seasonal_ma = candidates.T
-    changes = np.concatenate([np.zeros(period + 1), values[period:] - values[:-period]])
-    errors = np.zeros((len(changes), len(candidates)))
-    for t in range(period + 1, len(changes)):
-        seasonal = seasonal_ma * (errors[t - period] + ma * errors[t - period - 1])
-        errors[t] = changes[t] - ar * changes[t - 1] - ma * errors[t - 1] - seasonal
-    return errors[1:]
+    recent, last_change = deque([0.0] * (period + 1), maxlen=period + 1), 0.0
+    for change in values[period:] - values[:-period]:
+        seasonal = seasonal_ma * (recent[-period] + ma * recent[-period - 1])
+        recent.append(change - ar * last_change - ma * recent[-1] - seasonal)
+        last_change = change
+        yield recent[-1]
 
 
 def fit(values: np.ndarray, period: int) -> np.ndarray:
@@ -45,8 +48,9 @@ def fit(values: np.ndarray, period: int) -> np.ndarray:
     best, radius = np.zeros(len(COEFFICIENTS)), _LARGEST_COEFFICIENT
     for _ in range(_REFINEMENTS):
         candidates = np.clip(best + radius * offsets, -_LARGEST_COEFFICIENT, _LARGEST_COEFFICIENT)
-        best = candidates[np.square(_innovations(values, period, candidates)).sum(axis=0).argmin()]
-        radius /= 2.5
+        losses = sum(np.square(errors) for errors in _innovations(values, period, candidates))
+        best = candidates[losses.argmin()]
+        radius /= _ZOOM
     return best
 
 
@@ -54,7 +58,7 @@ def predict(
     values: np.ndarray, period: int, coefficients: np.ndarray, horizon: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The expected values of the next ``horizon`` days and their standard errors."""
-    errors = _innovations(values, period, coefficients[np.newaxis])[:, 0]
+    errors = np.array([*np.zeros(period), *_innovations(values, period, coefficients)])
     variance = np.square(errors).sum() / (len(values) - period - len(coefficients))
     expected = _continue(values, errors, np.zeros(horizon), period, coefficients)
     at_rest, one_shock = np.zeros(period + 1), np.eye(horizon)[0]

@@ -46,9 +46,8 @@ def slot_activity(log: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
 def bursts_of_activity(activity: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """The bursts in :func:`slot_activity`, which may be the union of several loads."""
     in_order = Window.partitionBy("source_ip").orderBy("slot")
-    pause = epoch_seconds(F.col("first_seen")) - F.lag(
-        epoch_seconds(F.col("last_seen"))
-    ).over(in_order)
+    previous_end = F.lag(epoch_seconds(F.col("last_seen"))).over(in_order)
+    pause = epoch_seconds(F.col("first_seen")) - previous_end
     numbered_slots = (
         activity.groupBy("source_ip", "slot")
         .agg(*_span())

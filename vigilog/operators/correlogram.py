@@ -15,6 +15,8 @@ from vigilog.relational.columns import total
 from vigilog.relational.lookup import Lookup
 
 MAX_LAG = 100
+_EXACT = "decimal(18, 0)"
+# Below these, a correlation and an unexplained variance are floating-point noise.
 _NEGLIGIBLE = 1e-12
 _SINGULAR = 1e-10
 
@@ -85,15 +87,13 @@ def _lag_sums(series: DailySeries, last_lag: int) -> DataFrame:
         shifted, {**{key: F.col(key) for key in series.keys}, "t": t + lag}
     )
 
-    exact = "decimal(38, 0)"
-    products = total((count * F.col("later")).cast(exact))
+    products = total(count.cast(_EXACT) * F.col("later").cast(_EXACT))
     # A day takes part once as the earlier and once as the later factor, except near the ends.
     factors = F.sum(count * ((t + lag < n_days).cast("int") + (t >= lag).cast("int")))
-    n_records = F.sum(count)
-    size = n_records.cast(exact)
+    size = F.sum(count).cast(_EXACT)
     scaled = products * n_days * n_days - size * factors * n_days + size * size * (n_days - lag)
     return pairs.groupBy(*series.keys, lag).agg(
-        n_records.alias("n_records"), scaled.cast("double").alias("s")
+        F.sum(count).alias("n_records"), scaled.cast("double").alias("s")
     )
 
 

@@ -57,6 +57,12 @@ def percent_tables(
     )
 
 
+def as_matrix(cells: DataFrame, crosstab: str) -> DataFrame:
+    """One of the :func:`percent_tables` laid out for reading, with a column per column value."""
+    chosen = cells.where(F.col("crosstab") == crosstab)
+    return chosen.groupBy("row_value").pivot("col_value").agg(F.first("pct"))
+
+
 def class_counts(
     rows: DataFrame, attributes: Sequence[str], classes: Sequence[str] = ATTACK_TYPES
 ) -> DataFrame:

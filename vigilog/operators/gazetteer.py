@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.locations import normalize_region_code
-from vigilog.relational.columns import stack, total
+from vigilog.relational.columns import stack
 from vigilog.relational.lookup import Lookup
 from vigilog.relational.ranking import best_per_key, top_per_group
 from vigilog.relational.statistics import describe_groups
@@ -28,9 +28,8 @@ def is_historic() -> Column:
 
 def attach_state(places: DataFrame, regions: DataFrame, prefix: str = HOME_PREFIX) -> DataFrame:
     """Repair each place's region code and add the ``state`` that it has in the home country."""
-    states = Lookup.measured(
-        regions.where(F.col("code").startswith(prefix)).select("code", "state")
-    )
+    at_home = regions.where(F.col("code").startswith(prefix))
+    states = Lookup.measured(at_home.select("code", "state"))
     repaired = places.withColumn("admin1_code", normalize_region_code(F.col("admin1_code")))
     full_code = F.concat(F.lit(prefix), "admin1_code")
     return states.attach(repaired, {"code": full_code}, spread_by=["geonameid"])
@@ -69,9 +68,8 @@ def population_by_state_presence(places: DataFrame) -> DataFrame:
     values = places.select(
         F.col("state").isNotNull().alias("has_state"), F.col("population").alias("value")
     )
-    return describe_groups(values, "has_state", [True, False]).withColumnRenamed(
-        "n_rows", "n_places"
-    )
+    described = describe_groups(values, "has_state", [True, False])
+    return described.withColumnRenamed("n_rows", "n_places")
 
 
 def top_places(places: DataFrame, per_group: int = 20, overall: int = 10) -> DataFrame:
@@ -96,9 +94,8 @@ def population_outliers(places: DataFrame, max_population: int = MAX_CITY_POPULA
 
 def historic_name_count(aliases: DataFrame) -> DataFrame:
     """How many aliases there are, and how many of them are former names."""
-    return aliases.agg(
-        F.count("*").alias("n_aliases"), total(is_historic().cast("long")).alias("n_historic")
-    )
+    n_historic = F.count_if(is_historic())
+    return aliases.agg(F.count("*").alias("n_aliases"), n_historic.alias("n_historic"))
 
 
 def aliases_in_gazetteer(aliases: DataFrame, gazetteer: DataFrame, *fields: str) -> DataFrame:

@@ -84,9 +84,8 @@ def _improve(points: DataFrame, centers: list[_Center], tolerance_km: float) ->
     """Give an empty hotspot the worst-served point, or else move the centres that are off."""
     assigned = _assign(points, centers)
     weighted = (F.sum(F.col(axis) * F.col("n")) for axis in _AXES)
-    sums = {
-        hotspot: vector for hotspot, *vector in assigned.groupBy("hotspot").agg(*weighted).collect()
-    }
+    totals = assigned.groupBy("hotspot").agg(*weighted).collect()  # k rows
+    sums = {hotspot: vector for hotspot, *vector in totals}
 
     improved = list(centers)
     empty = [hotspot for hotspot in range(len(centers)) if hotspot not in sums]

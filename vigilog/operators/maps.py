@@ -38,9 +38,7 @@ def _endpoints(locations: DataFrame) -> DataFrame:
         {"ip_role": role, **{field: F.col(f"{role}_{field}") for field in ("ip", "lat", "lon")}}
         for role in ENDPOINT_ROLES
     )
-    return locations.where(F.col("attack_type").isNotNull()).select(
-        "row_id", "attack_type", endpoints
-    )
+    return locations.dropna(subset="attack_type").select("row_id", "attack_type", endpoints)
 
 
 def _is_point() -> Column:
@@ -81,8 +79,10 @@ def map_layers(locations: DataFrame) -> DataFrame:
 
 
 def density_grid(locations: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
-    """Records and distinct addresses per grid cell. A cell's number is its south-west corner
-    divided by ``cell_degrees``."""
+    """Records and distinct addresses per grid cell.
+
+    A cell is numbered by its south-west corner, divided by ``cell_degrees``.
+    """
     cells = (
         F.floor(F.col(axis) / cell_degrees).cast("int").alias(f"cell_{axis}")
         for axis in ("lat", "lon")

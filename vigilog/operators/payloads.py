@@ -72,13 +72,9 @@ def audit_summary(audited: DataFrame) -> DataFrame:
     scopes = fan_out(
         [{"scope": "protocol", "protocol": F.col("protocol")}, {"scope": "all", "protocol": None}]
     )
+    even_if_empty = constant_rows(audited.sparkSession, "scope", ["all"])
     return (
-        stack(
-            [
-                by_protocol.select(scopes, *counts),
-                constant_rows(audited.sparkSession, "scope", ["all"]),
-            ]
-        )
+        stack([by_protocol.select(scopes, *counts), even_if_empty])
         .groupBy("scope", "protocol")
         .agg(*(total(name).alias(name) for name in counts))
     )
@@ -106,9 +102,8 @@ def obfuscated_sources(
         )
         .where(F.col("n_obfuscated") > 0)
     )
-    return splice(
-        index.locate(sources, "source_ip", ["country"]), {"source_ip": ["source_ip", "country"]}
-    )
+    located = index.locate(sources, "source_ip", ["country"])
+    return splice(located, {"source_ip": ["source_ip", "country"]})
 
 
 def payload_language(log: DataFrame, lexicon: DataFrame, min_share: float = 0.5) -> DataFrame:

@@ -71,18 +71,20 @@ class DailySeries:
 
     def for_types(self, types: Sequence[str] = ATTACK_TYPES) -> DailySeries:
         """From series by attack type alone, those of ``types``; an absent type is all zeros."""
-        starts = constant_rows(
-            self.counts.sparkSession, "attack_type", types
-        ).withColumn("t", F.lit(0))
-        known = self.counts.where(F.col("attack_type").isin(*types))
-        return replace(self, counts=self._summed(known, starts.where(F.lit(self.n_days > 0))))
+        listed = constant_rows(self.counts.sparkSession, "attack_type", types)
+        first_days = listed.withColumn("t", F.lit(0)).where(F.col("t") < self.n_days)
+        observed = self.counts.where(F.col("attack_type").isin(*types))
+        return replace(self, counts=self._summed(observed, first_days))
+
+    def event_day(self) -> Column:
+        """The date of day ``t``."""
+        return F.date_from_unix_date(F.col("t") + self.first_day).alias("event_day")
 
     def zero_filled(self) -> DataFrame:
         """The counts with a row for every series and day, and the day's date as ``event_day``."""
         every_day = F.explode(F.sequence(F.lit(0), F.lit(self.n_days - 1)))
         calendar = self.counts.select(*self.keys).distinct().withColumn("t", every_day)
-        event_day = F.date_from_unix_date(F.col("t") + self.first_day)
-        return self._summed(self.counts, calendar).withColumn("event_day", event_day)
+        return self._summed(self.counts, calendar).select("*", self.event_day())
 
     def _summed(self, *parts: DataFrame) -> DataFrame:
         return stack(parts).groupBy(*self.keys, "t").agg(total("n").alias("n"))
@@ -90,13 +92,9 @@ class DailySeries:
 
 def daily_counts(series: DailySeries, types: Sequence[str] = ATTACK_TYPES) -> DataFrame:
     """A row per day that has any record, and a column per type that is null where it has none."""
-    event_day = F.date_from_unix_date(F.col("t") + series.first_day).alias("event_day")
-    return series.counts.groupBy(event_day).agg(
-        *(
-            F.sum(F.when(F.col("attack_type") == name, F.col("n"))).alias(name.lower())
-            for name in types
-        )
-    )
+    known = F.when(F.col("attack_type").isin(*types), F.lower("attack_type"))
+    by_day = series.counts.withColumn("column", known).groupBy(series.event_day())
+    return by_day.pivot("column", [name.lower() for name in types]).sum("n")
 
 
 def daily_spikes(series: DailySeries, baseline_days: int = 28, threshold: float = 3.0) -> DataFrame:

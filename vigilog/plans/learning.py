@@ -28,9 +28,8 @@ def _saved_and_reloaded(model: Model | None, output: str) -> Model | None:
 
 def report_accuracy(scores: DataFrame, truth: str) -> float | None:
     """Log the confusion counts and accuracy of the ``test`` subset; None if that is empty."""
-    confusion = (
-        scores.where(F.col("subset") == "test").groupBy(truth, "predicted").count().collect()
-    )
+    test = scores.where(F.col("subset") == "test")
+    confusion = test.groupBy(truth, "predicted").count().collect()  # one row per pair of classes
     for actual, predicted, n in sorted(confusion):
         logger.info("%s taken for %s: %d", actual, predicted, n)
     n_test = sum(n for _, _, n in confusion)

@@ -24,16 +24,14 @@ def geolocate_ip_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_city_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A directory of all addresses: country, city and records per role."""
-    return geoip.address_directory(
-        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
-    )
+    log = load(spark, data_dir, "attack_log")
+    return geoip.address_directory(log, range_index(spark, data_dir))
 
 
 def ip_location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each role is located, and why the rest is not."""
-    return geoip.location_coverage(
-        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
-    )
+    log = load(spark, data_dir, "attack_log")
+    return geoip.location_coverage(log, range_index(spark, data_dir))
 
 
 def geolocate_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +50,14 @@ def ip_blocks_to_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_address_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the addresses' locations, update them from the later release and show what changed."""
     addresses = SnapshotTable(spark, scratch_folder(spark, "address-locations"))
-    updates.save_address_locations(
-        addresses, load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
-    )
+    log = load(spark, data_dir, "attack_log")
+    updates.save_address_locations(addresses, log, range_index(spark, data_dir))
     return updates.refresh_address_locations(addresses, load(spark, data_dir, "ip_blocks"))
 
 
 def _endpoint_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maps.endpoint_locations(
-        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
-    )
+    log = load(spark, data_dir, "attack_log")
+    return maps.endpoint_locations(log, range_index(spark, data_dir))
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +80,8 @@ def claimed_location_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations of attack sources, grouped into ten hotspots."""
-    points = hotspots.source_points(
-        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
-    )
+    log = load(spark, data_dir, "attack_log")
+    points = hotspots.source_points(log, range_index(spark, data_dir))
     return hotspots.find_hotspots(points)
 
 

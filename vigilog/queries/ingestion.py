@@ -53,18 +53,16 @@ def log_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that enrichment and encoding pass over, so that someone can look at them."""
-    return ingest.validate_log(
-        load(spark, data_dir, "attack_log"), scratch_folder(spark, "findings")
-    )
+    log = load(spark, data_dir, "attack_log")
+    return ingest.validate_log(log, scratch_folder(spark, "findings"))
 
 
 def export_log_by_class(
     spark: SparkSession, data_dir: str, attack_type: str = "Malware"
 ) -> DataFrame:
     """Export the log without account names, divided by attack type, and load one type back."""
-    export = ingest.export_by_class(
-        load(spark, data_dir, "attack_log"), scratch_folder(spark, "export")
-    )
+    log = load(spark, data_dir, "attack_log")
+    export = ingest.export_by_class(log, scratch_folder(spark, "export"))
     return ingest.select_class(export, attack_type)
 
 

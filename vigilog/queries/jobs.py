@@ -18,11 +18,8 @@ from vigilog.workspace import scratch_folder
 
 def enrich_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode the log, split its timestamp and audit its payloads, saving every stage."""
-    return (
-        run_enrichment(
-            spark, EnrichmentPaths.in_folder(data_dir), scratch_folder(spark, "enrich")
-        ).table
-    )
+    paths = EnrichmentPaths.in_folder(data_dir)
+    return run_enrichment(spark, paths, scratch_folder(spark, "enrich")).table
 
 
 def enrich_log_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,16 +35,14 @@ def payload_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def obfuscated_payload_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources of high-entropy payloads, with their country and their malformed packets."""
-    return payloads.obfuscated_sources(
-        load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
-    )
+    log = load(spark, data_dir, "attack_log")
+    return payloads.obfuscated_sources(log, range_index(spark, data_dir))
 
 
 def payload_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payload is Latin, by the share of its words that the lexicon knows."""
-    return payloads.payload_language(
-        load(spark, data_dir, "attack_log"), load(spark, data_dir, "lexicon")
-    )
+    log = load(spark, data_dir, "attack_log")
+    return payloads.payload_language(log, load(spark, data_dir, "lexicon"))
 
 
 def payload_translation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,5 @@ def suggest_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attacks_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacks per matched state and type, and how often records claim a different state."""
-    return geocode.attacks_by_state(
-        load(spark, data_dir, "attack_log"), place_names(spark, data_dir)
-    )
+    log = load(spark, data_dir, "attack_log")
+    return geocode.attacks_by_state(log, place_names(spark, data_dir))

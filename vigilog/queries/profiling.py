@@ -64,9 +64,8 @@ def preview_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def sample_device(spark: SparkSession, data_dir: str, k: int = 1, seed: int = 42) -> DataFrame:
     """The user agent of a repeatably drawn record."""
-    return profile.sample_rows(
-        load(spark, data_dir, "attack_log").select("row_id", "device_info"), k, seed
-    )
+    log = load(spark, data_dir, "attack_log")
+    return profile.sample_rows(log.select("row_id", "device_info"), k, seed)
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ ATTACK_TYPES = ("Malware", "Intrusion", "DDoS")
 PROTOCOLS = ("TCP", "UDP", "ICMP")
 SEVERITY_CODES = {"Low": -1, "Medium": 0, "High": 1}
 
-# A record holds one address per role, in the column "<role>_ip".
+# A record holds one address per role.
 ADDRESS_ROLES = ("source", "destination", "proxy")
+ADDRESS_COLUMNS = tuple(f"{role}_ip" for role in ADDRESS_ROLES)
 LOCATION_FIELDS = ("lat", "lon", "country", "city")
 
 # The fields of a log record: header in the collectors' CSV files, column name and type.

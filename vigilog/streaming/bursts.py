@@ -48,7 +48,8 @@ class BurstStream(StreamJob):
         self.changes = AppendTable(spark, child(output, "burst_changes"))
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"bursts": records.writeStream.foreachBatch(self.process)}
+        needed = records.select("ts", "source_ip", "destination_ip")
+        return {"bursts": needed.writeStream.foreachBatch(self.process)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Running it again completes what is missing and doubles nothing."""

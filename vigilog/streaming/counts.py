@@ -14,6 +14,7 @@ from vigilog.operators.flows import COUNTRY_PATH
 from vigilog.operators.geoip import RangeIndex, locate_roles
 from vigilog.operators.series import classified_events
 from vigilog.relational.columns import compute_once
+from vigilog.schemas import ADDRESS_COLUMNS
 from vigilog.sources.files import child
 from vigilog.sources.versioned import SnapshotTable
 from vigilog.streaming.job import StreamJob
@@ -106,13 +107,14 @@ class CountryPathStream(StreamJob):
         self.paths = SnapshotTable(spark, child(output, "country_paths"))
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"country_paths": records.writeStream.foreachBatch(self.process)}
+        proxied = records.select("row_id", "ts", *ADDRESS_COLUMNS).dropna(subset="proxy_ip")
+        return {"country_paths": proxied.writeStream.foreachBatch(self.process)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to the totals, unless it has been added before."""
         moment = parse_timestamp(F.col("ts"))
         sightings = (
-            locate_roles(batch.dropna(subset="proxy_ip"), self._index, fields=["country"])
+            locate_roles(batch, self._index, fields=["country"])
             .dropna(subset=list(COUNTRY_PATH))
             .select(
                 *COUNTRY_PATH,

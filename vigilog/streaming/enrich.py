@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vigilog.operators import features, geocode
 from vigilog.operators.geoip import RangeIndex, locate_roles
 from vigilog.relational.lookup import Lookup
-from vigilog.schemas import ADDRESS_ROLES
+from vigilog.schemas import ADDRESS_COLUMNS, ADDRESS_ROLES
 from vigilog.sources.files import child
 from vigilog.sources.versioned import AppendTable
 from vigilog.streaming.job import StreamJob
@@ -25,7 +25,8 @@ class EnrichStream(StreamJob):
         self.unresolved = AppendTable(spark, child(output, "unresolved"))
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"enrich": records.writeStream.foreachBatch(self.process)}
+        needed = records.select("row_id", "ts", "attack_type", "geo_location", *ADDRESS_COLUMNS)
+        return {"enrich": needed.writeStream.foreachBatch(self.process)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Append one batch. Running it again completes what is missing and doubles nothing."""

@@ -31,7 +31,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries over the arriving ``records``, by name."""
+        """The job's streaming queries over the arriving ``records``, by name.
+
+        Select the needed columns before ``foreachBatch``; Spark cannot prune them from inside it.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:

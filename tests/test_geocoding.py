@@ -104,7 +104,7 @@ def test_suggestions_match_a_search_of_all_names(spark, any_dir):
     assert_same_rows(places.suggest_place_names(spark, any_dir), _suggestions(cities, names))
 
 
-@pytest.mark.parametrize("long_text", [5, spelling.LONG_TEXT])
+@pytest.mark.parametrize("long_text", [1, spelling.LONG_TEXT])
 def test_no_close_name_is_missed_at_any_length(spark, either_join, long_text):
     rng = random.Random(long_text)
     letters = "abAāア😀"

@@ -1,10 +1,12 @@
 """Streaming jobs under repeated batches, late records and other batch boundaries."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests.helpers import assert_matches_sql, log_of, tuples
+from vigilog.operators.bursts import source_bursts
 from vigilog.queries import packets_sql, streams_sql
 from vigilog.queries.lookups import place_names, range_index
 from vigilog.sources.tables import load
@@ -84,3 +86,19 @@ def test_late_records_extend_and_join_bursts(spark, tmp_path):
 
     rewritten = tuples(job.changes.read().where("batch_id > 0"), "first_seen")
     assert (datetime(2023, 1, 1, 20),) not in rewritten
+
+
+def test_bursts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    rng, start = random.Random(8), datetime(1969, 12, 31)
+    records = [
+        {
+            "source_ip": rng.choice("st"),
+            "destination_ip": rng.choice([None, *"abcdef"]),
+            "ts": str(start + timedelta(minutes=10 * rng.randrange(300), seconds=rng.randrange(2))),
+        }
+        for _ in range(300)
+    ]
+    job = BurstStream(spark, str(tmp_path))
+    for batch_id, batch in enumerate([records[:150], records[150:297], records[297:]]):
+        job.process(log_of(spark, batch), batch_id)
+    assert tuples(job.publish()) == tuples(source_bursts(log_of(spark, records)))

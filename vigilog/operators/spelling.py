@@ -4,8 +4,8 @@ Two exact filters propose candidates, which are then checked on the whole texts:
 
 * Texts within two edits of each other become equal when at most two characters are deleted from
   each (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007).
-* A long text has too many such deletions. But two edits leave one of its three thirds intact, at
-  nearly the same position (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+* A long text has too many such deletions. It is cut into a fixed number of segments instead:
+  two edits touch two of them at most, and all the rest reappears at nearly the same position.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from vigilog.workspace import materialize, use_all_cores
 
 MAX_EDITS = 2
 LONG_TEXT = 64
+_SEGMENTS = 16
 
 
 def suggest_names(log: DataFrame, names: Lookup, long_text: int = LONG_TEXT) -> DataFrame:
@@ -42,7 +43,7 @@ def suggest_names(log: DataFrame, names: Lookup, long_text: int = LONG_TEXT) ->
         asked.where(F.length("asked") <= long_text),
         known.where(F.length("known") <= long_text + MAX_EDITS),
     )
-    long = _sharing_a_segment(
+    long = _sharing_most_segments(
         asked.where(F.length("asked") > long_text),
         known.where(F.length("known") > long_text - MAX_EDITS),
     )
@@ -107,27 +108,40 @@ def _sizes_near(text: str) -> Column:
     return _steps(F.length(text) - MAX_EDITS, F.length(text) + MAX_EDITS).alias("size")
 
 
-def _segment(text: str, shift: Column | int = 0) -> Column:
-    """Segment number ``part`` of a text of length ``size``, read from ``text`` at an offset."""
-    start, end = (
-        F.floor((F.col("part") + edge) * F.col("size") / (MAX_EDITS + 1)).cast("int")
+def _segment_pairs(rows: DataFrame) -> DataFrame:
+    """A row per choice of two segments, ``early`` and ``late``, that the edits may have touched."""
+    with_late = rows.withColumn("late", _steps(1, _SEGMENTS - 1))
+    return with_late.withColumn("early", _steps(0, F.col("late") - 1))
+
+
+def _untouched(text: str, shift: Column | int = 0) -> Column:
+    """A hash of what lies outside those segments in a name of length ``size``, read from ``text``.
+
+    ``shift`` is how much longer the edits have made the early segment.
+    """
+    size = F.col("size")
+    early_start, early_end, late_start, late_end = (
+        F.floor((F.col(segment) + edge) * (size / _SEGMENTS)).cast("int")
+        for segment in ("early", "late")
         for edge in (0, 1)
     )
-    return F.substring(text, start + shift + 1, end - start)
+    head, tail = F.left(text, early_start), F.right(text, size - late_end)
+    middle = F.substring(text, early_end + shift + 1, late_start - early_end)
+    return F.xxhash64(size, "early", "late", head, middle, tail).alias("key")
 
 
-def _sharing_a_segment(asked: DataFrame, known: DataFrame) -> DataFrame:
-    keys = ["size", "part", "segment"]
-    segments = (
-        known.withColumn("size", F.length("known"))
-        .withColumn("part", _steps(0, MAX_EDITS))
-        .withColumn("segment", _segment("known"))
-    )
+def _sharing_most_segments(asked: DataFrame, known: DataFrame) -> DataFrame:
+    sized = known.withColumn("size", F.length("known"))
+    keys = _segment_pairs(sized).select(_untouched("known"), *known.columns)
+
+    shift = F.col("shift")
+    late_growth = F.length("asked") - F.col("size") - shift
     probes = (
         asked.select("*", _sizes_near("asked"))
-        .withColumn("part", _steps(0, MAX_EDITS))
+        .join(sized.select("size").distinct(), "size", "left_semi")
         .withColumn("shift", _steps(-MAX_EDITS, MAX_EDITS))
-        .withColumn("segment", _segment("asked", F.col("shift")))
-        .drop("shift")
+        .where(F.abs(shift) + F.abs(late_growth) <= MAX_EDITS)
+        .transform(_segment_pairs)
+        .select(_untouched("asked", shift), *asked.columns)
     )
-    return probes.join(_shuffled(segments), keys).drop(*keys)
+    return probes.join(_shuffled(keys), "key").drop("key")

@@ -152,12 +152,27 @@ def run_enrichment(
     started = _start_time(spark, output, resume)
     reuse_since = started if resume else None
 
+    def geocode_stage(log: DataFrame) -> Saved:
+        places, regions, aliases = (
+            inputs.table(kind, reuse_since) for kind in ("places", "regions", "aliases")
+        )
+        cities = save_gazetteer(places, regions, output, prefix, max_population)
+        geocoded = _save_with_coordinates(log, cities.table, aliases, output)
+        return Saved(geocoded.table, cities.figures | geocoded.figures)
+
+    compute = {
+        1: geocode_stage,
+        2: lambda log: Saved(save(features.split_datetime(log), child(output, "log_stage_2")), {}),
+        3: lambda log: _save_with_audit(log, output),
+    }
+
     log, computed, figures = None, [], {}
     for stage, tables in STAGE_TABLES.items():
+        # For a skipped stage, the output of any earlier run will do.
         since = 0 if stage in skip else reuse_since
         if since is not None and all(is_complete(spark, child(output, t), since) for t in tables):
             logger.info("stage %d: reusing the saved output", stage)
-            log = spark.read.parquet(child(output, tables[0]))
+            log = spark.read.parquet(child(output, f"log_stage_{stage}"))
             continue
         if log is None:
             log = inputs.table("log", reuse_since)
@@ -166,13 +181,7 @@ def run_enrichment(
             continue
 
         logger.info("stage %d: computing", stage)
-        if stage == 1:
-            tables = (inputs.table(kind, reuse_since) for kind in ("places", "regions", "aliases"))
-            result = _geocode_stage(log, *tables, output, prefix, max_population)
-        elif stage == 2:
-            result = Saved(save(features.split_datetime(log), child(output, "log_stage_2")), {})
-        else:
-            result = _audit_stage(log, output)
+        result = compute[stage](log)
         log = result.table
         figures.update(result.figures)
         computed.append(stage)
@@ -187,25 +196,18 @@ def _start_time(spark: SparkSession, output: str, resume: bool) -> int:
     return files.modified_at(spark, marker) or 0
 
 
-def _geocode_stage(
-    log: DataFrame,
-    places: DataFrame,
-    regions: DataFrame,
-    aliases: DataFrame,
-    output: str,
-    prefix: str,
-    max_population: int,
+def _save_with_coordinates(
+    log: DataFrame, cities: DataFrame, aliases: DataFrame, output: str
 ) -> Saved:
-    cities = save_gazetteer(places, regions, output, prefix, max_population)
-    names = Lookup.stored(gazetteer.name_lookup(cities.table, aliases))
+    names = Lookup.stored(gazetteer.name_lookup(cities, aliases))
     writes = {
         "table": lambda: save(geocode.geocode(log, names), child(output, "log_stage_1")),
-        "figures": lambda: cities.figures | save_geocoded(log, names, output).figures,
+        "figures": lambda: save_geocoded(log, names, output).figures,
     }
     return Saved(**run_together(log.sparkSession, writes))
 
 
-def _audit_stage(log: DataFrame, output: str) -> Saved:
+def _save_with_audit(log: DataFrame, output: str) -> Saved:
     writes = {
         "table": lambda: save(log, child(output, "log_stage_3")),
         "figures": lambda: save_payload_audit(log, output).figures,

@@ -25,7 +25,7 @@ def population_by_state_presence(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def top_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest raw places, by which to judge the cleaning rules."""
+    """The largest raw places, which show what the cleaning rules would drop."""
     return gazetteer.top_places(placed(spark, data_dir))
 
 

@@ -8,7 +8,7 @@ from vigilog.models import attack_type
 from vigilog.operators import features
 from vigilog.plans import learning
 from vigilog.sources.tables import load
-from vigilog.workspace import scratch_folder
+from vigilog.workspace import scratch_folder, use_all_cores
 
 
 def attack_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,8 @@ def attack_type_model_selection(spark: SparkSession, data_dir: str) -> DataFrame
 
 def payload_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a Latin detector from the labelled samples, and score them and every payload."""
-    samples, log = load(spark, data_dir, "language_samples"), load(spark, data_dir, "attack_log")
+    samples = load(spark, data_dir, "language_samples")
+    log = use_all_cores(load(spark, data_dir, "attack_log"), "row_id")
     scores = learning.classify_payload_language(
         samples, log, scratch_folder(spark, "language-model")
     )

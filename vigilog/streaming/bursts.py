@@ -6,7 +6,8 @@ targets of a burst in one state row. This job keeps two tables that only grow in
 * ``activity``: each batch's counts per source, time slot and destination.
 * ``burst_changes``: the bursts that a batch recomputed, and a mark for those that it superseded.
 
-A batch recomputes only the bursts that it touches, so what it writes does not grow with history.
+A batch recomputes only the bursts that it touches, so what it writes does not grow with history,
+and it reads no further back than its oldest record requires.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from vigilog.operators.bursts import (
     slot_activity,
     slot_of,
 )
+from vigilog.relational.columns import stack
 from vigilog.relational.lookup import Lookup
 from vigilog.relational.ranking import best_per_key
 from vigilog.sources.files import child
@@ -60,7 +62,7 @@ class BurstStream(StreamJob):
         arrived = self.spark.read.schema(arrived.schema).parquet(self.activity.folder(batch_id))
 
         if self.changes.steps():
-            changes = self._recompute_around(arrived.select(*_SLOT_KEY))
+            changes = self._recompute_near(arrived)
         else:
             changes = bursts_of_activity(arrived, self._gap).withColumn("superseded", F.lit(False))
         self.changes.write(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
@@ -75,24 +77,30 @@ class BurstStream(StreamJob):
         table.write(_current(self.changes.read(through=last_batch)), last_batch)
         return table.read()
 
-    def _recompute_around(self, new_slots: DataFrame) -> DataFrame:
-        """Supersede the bursts in or next to ``new_slots`` by those that their slots now give.
+    def _recompute_near(self, arrived: DataFrame) -> DataFrame:
+        """Supersede the bursts in or next to the ``arrived`` slots by what their slots now give.
 
-        Any version of a burst that lies so close is enough to find it, since later versions only
-        widen it. The history is filtered that way before its versions are compared.
+        A later version of a burst is never narrower, so whenever one version lies that close, the
+        latest does too. The history can thus be filtered before its versions are compared.
         """
-        near = Lookup.measured(new_slots).attach(
-            self._slots(self.changes.read(), margin=1), _SLOT_KEY, "left_semi"
-        )
-        touched = materialize(_current(near))
-        affected = Lookup.measured(self._slots(touched).select(*_SLOT_KEY).union(new_slots))
-        activity = affected.attach(
-            self.activity.read(), _SLOT_KEY, "left_semi", spread_by=["destination_ip"]
-        )
+        new_slots = Lookup.measured(arrived.select(*_SLOT_KEY))
+        versions = self._slots(self._reaching(self.changes.read(), arrived), margin=1)
+        touched = materialize(_current(new_slots.attach(versions, _SLOT_KEY, "left_semi")))
+
+        affected = Lookup.measured(self._slots(touched).select(*_SLOT_KEY).union(new_slots.table))
+        history = self._reaching(self.activity.read(), stack([arrived, touched]))
+        activity = affected.attach(history, _SLOT_KEY, "left_semi", spread_by=["destination_ip"])
         fresh = bursts_of_activity(materialize(activity), self._gap)
         marks = touched.withColumn("superseded", F.lit(True))
         return fresh.withColumn("superseded", F.lit(False)).union(marks)
 
+    def _reaching(self, history: DataFrame, rows: DataFrame) -> DataFrame:
+        """Let the scan of ``history`` skip what ended over two slots before ``rows`` begin."""
+        start = F.min("first_seen") - F.make_dt_interval(secs=F.lit(2 * self._gap))
+        # As text, the time does not pass through Python's time zone.
+        earliest = rows.agg(start.cast("string")).first()[0]
+        return history.where(F.col("last_seen") >= F.lit(earliest).cast("timestamp_ntz"))
+
     def _slots(self, bursts: DataFrame, margin: int = 0) -> DataFrame:
         """A row per burst and ``slot`` from its first to its last, and ``margin`` beyond."""
         first, last = (slot_of(F.col(end), self._gap) for end in ("first_seen", "last_seen"))

@@ -62,9 +62,21 @@ def test_the_command_line_lists_and_saves_queries(spark, tiny_dir, tmp_path, cap
     assert "null_profile" in capsys.readouterr().out
     output = str(tmp_path / "null_profile")
     assert cli.main(["query", "null_profile", "--data", tiny_dir, "--output", output]) == 0
+    assert cli.main(["query", "time_range", "--data", tiny_dir, "--output", output]) == 1
     _assert_saved_reports_match_sql(spark, tmp_path, ["null_profile"], tiny_dir)
 
 
+def test_the_command_line_continues_a_merge_in_its_folder(spark, tiny_dir, tmp_path, capsys):
+    folders = ["--data", tiny_dir, "--tables", str(tmp_path)]
+    for _ in range(2):
+        assert cli.main(["query", "refresh_address_locations", *folders]) == 0
+    latest = spark.read.parquet(str(tmp_path / "addresses" / "step=2"))
+    assert set(tuples(latest, "change_kind")) == {("same",)}
+
+    assert cli.main(["query", "time_range", *folders]) == 1
+    assert "does not take --tables" in capsys.readouterr().err
+
+
 def test_the_command_line_catches_a_stream_up(spark, tiny_dir, tmp_path):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "out")
     load(spark, tiny_dir, "attack_log").write.parquet(landing)

@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ from vigilog.plans.enrichment import STAGE_TABLES, EnrichmentPaths, run_enrichme
 from vigilog.queries.catalog import all_queries
 from vigilog.queries.lookups import place_names, range_index
 from vigilog.session import build_session
+from vigilog.sources import files
 from vigilog.sources.dumps import LAYOUTS
 from vigilog.sources.tables import InputError, save
 from vigilog.streaming.bursts import BurstStream
@@ -85,7 +87,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[args.name](spark, args.data)
+    if args.output is not None and files.matching(spark, args.output):
+        raise InputError(f"{args.output} already exists")
+    query = all_queries()[args.name]
+    if args.tables is not None:
+        if "tables" not in inspect.signature(query).parameters:
+            raise InputError(f"{args.name} does not take --tables")
+        query = partial(query, tables=args.tables)
+    result = query(spark, args.data)
     if args.output is None:
         result.show(truncate=60)
     else:
@@ -132,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", metavar="PATH", help="save the result instead of showing it")
+    query.add_argument("--output", metavar="PATH", help="a new path at which to save the result")
+    query.add_argument("--tables", metavar="PATH", help="where the query keeps what it saves")
     return parser
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.relational.columns import constant_rows, fan_out, stack, total
+from vigilog.relational.lookup import Lookup
 from vigilog.schemas import ATTACK_TYPES
+from vigilog.workspace import materialize
 
 # The standard two-way tables of the encoded log: name, then row and column attribute.
 STANDARD_CROSSTABS = {
@@ -17,6 +19,7 @@ STANDARD_CROSSTABS = {
     "protocol": ("attack_type", "protocol"),
     "log_source": ("firewall_logs", "log_source_firewall"),
 }
+_CELL = ("crosstab", "row_value", "col_value")
 
 
 def percent_tables(
@@ -34,26 +37,19 @@ def percent_tables(
         }
         for name, (row, col) in tables.items()
     )
-    table = Window.partitionBy("crosstab")
-    n = F.coalesce(F.try_element_at("counts", "col_value"), F.lit(0))
+    counts = materialize(rows.select(cells).dropna().groupBy(*_CELL).count())
+
+    # Every row value of a table meets each of its column values, so that empty cells exist too.
+    totals = counts.groupBy("crosstab").agg(F.sum("count").alias("total"))
+    row_values = counts.select("crosstab", "row_value").distinct()
+    col_values = counts.select("crosstab", "col_value").distinct()
+    n = F.coalesce("count", F.lit(0))
     return (
-        rows.select(cells)
-        .dropna()
-        .groupBy("crosstab", "row_value", "col_value")
-        .count()
-        .withColumns(
-            {"cols": F.collect_set("col_value").over(table), "total": F.sum("count").over(table)}
-        )
-        .groupBy("crosstab", "row_value", "cols", "total")
-        .agg(F.map_from_entries(F.collect_list(F.struct("col_value", "count"))).alias("counts"))
-        .withColumn("col_value", F.explode("cols"))
-        .select(
-            "crosstab",
-            "row_value",
-            "col_value",
-            n.alias("n"),
-            (100 * n / F.col("total")).alias("pct"),
-        )
+        Lookup.measured(row_values)
+        .attach(col_values, ["crosstab"], "inner", spread_by=["col_value"])
+        .join(counts, list(_CELL), "left")
+        .join(F.broadcast(totals), "crosstab")  # one row per table
+        .select(*_CELL, n.alias("n"), (100 * n / F.col("total")).alias("pct"))
     )
 
 

@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder that holds the tables as ``<name>.parquet``.
 
-A query is a function that takes ``(spark, data_dir)`` and returns a DataFrame, using default
-parameters. Queries that save tables do so in a new folder under ``spark.checkpoint.dir``; call the
-jobs in :mod:`vigilog.plans` and :mod:`vigilog.streaming` to choose the folder yourself.
+A query is a function that takes ``(spark, data_dir)`` and returns a DataFrame. Queries that save
+tables along the way do so in a new folder under ``spark.checkpoint.dir``, or in the folder given as
+``tables``. Run on the same folder again, the merges carry on from what it holds.
 
 The ``*_sql`` module beside each module states the same results in DuckDB's SQL, for the tests.
 """

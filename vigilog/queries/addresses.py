@@ -8,6 +8,7 @@ from vigilog.operators import components, geoip, hotspots, maps, networks
 from vigilog.plans import ingest, updates
 from vigilog.queries.lookups import place_names, range_index
 from vigilog.schemas import ADDRESS_ROLES, LOCATION_FIELDS
+from vigilog.sources.files import child
 from vigilog.sources.tables import load
 from vigilog.sources.versioned import SnapshotTable
 from vigilog.workspace import scratch_folder
@@ -40,18 +41,21 @@ def geolocate_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.locate_in_networks(addresses, load(spark, data_dir, "ip_blocks"))
 
 
-def ip_blocks_to_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_blocks_to_ranges(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Convert the CIDR release into a checked, saved table of disjoint IPv4 ranges."""
-    return ingest.convert_blocks(
-        load(spark, data_dir, "ip_blocks"), scratch_folder(spark, "ranges")
-    )
+    folder = tables or scratch_folder(spark, "ranges")
+    return ingest.convert_blocks(load(spark, data_dir, "ip_blocks"), child(folder, "ip_ranges"))
 
 
-def refresh_address_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_address_locations(
+    spark: SparkSession, data_dir: str, tables: str | None = None
+) -> DataFrame:
     """Save the addresses' locations, update them from the later release and show what changed."""
-    addresses = SnapshotTable(spark, scratch_folder(spark, "address-locations"))
-    log = load(spark, data_dir, "attack_log")
-    updates.save_address_locations(addresses, log, range_index(spark, data_dir))
+    folder = tables or scratch_folder(spark, "address-locations")
+    addresses = SnapshotTable(spark, child(folder, "addresses"))
+    if not addresses.steps():
+        log = load(spark, data_dir, "attack_log")
+        updates.save_address_locations(addresses, log, range_index(spark, data_dir))
     return updates.refresh_address_locations(addresses, load(spark, data_dir, "ip_blocks"))
 
 

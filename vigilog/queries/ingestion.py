@@ -51,33 +51,33 @@ def log_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.file_findings(load(spark, data_dir, "log_files"))
 
 
-def validate_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_log(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """List the values that enrichment and encoding pass over, so that someone can look at them."""
-    log = load(spark, data_dir, "attack_log")
-    return ingest.validate_log(log, scratch_folder(spark, "findings"))
+    folder = tables or scratch_folder(spark, "validation")
+    return ingest.validate_log(load(spark, data_dir, "attack_log"), child(folder, "findings"))
 
 
 def export_log_by_class(
-    spark: SparkSession, data_dir: str, attack_type: str = "Malware"
+    spark: SparkSession, data_dir: str, attack_type: str = "Malware", tables: str | None = None
 ) -> DataFrame:
     """Export the log without account names, divided by attack type, and load one type back."""
-    log = load(spark, data_dir, "attack_log")
-    export = ingest.export_by_class(log, scratch_folder(spark, "export"))
+    folder = tables or scratch_folder(spark, "export")
+    export = ingest.export_by_class(load(spark, data_dir, "attack_log"), child(folder, "by_class"))
     return ingest.select_class(export, attack_type)
 
 
-def merge_place_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_place_updates(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Upsert the archived places dump into a saved copy of the places."""
-    folder = scratch_folder(spark, "place-updates")
+    folder = tables or scratch_folder(spark, "place-updates")
     places = SnapshotTable(spark, child(folder, "places"))
     places.write(load(spark, data_dir, "places"), 0)
     lines = load(spark, data_dir, "dump_lines").where(F.col("dump") == "places")
     return updates.merge_place_updates(places, lines, child(folder, "quarantine"))
 
 
-def merge_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_daily_counts(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Add the delivered files to the log's daily counts; the last delivery is offered twice."""
-    store = updates.DailyCountStore(spark, scratch_folder(spark, "daily-counts"))
+    store = updates.DailyCountStore(spark, tables or scratch_folder(spark, "daily-counts"))
     store.start(load(spark, data_dir, "attack_log"))
     parts = deliveries(load(spark, data_dir, "log_files"), 2, key="file_id")
     for delivery in [*parts, parts[-1]]:

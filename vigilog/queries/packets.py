@@ -11,16 +11,16 @@ from vigilog.sources.tables import load
 from vigilog.workspace import scratch_folder
 
 
-def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_audit(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Check each packet's length against its payload and protocol, flag filler, and save that."""
-    log = load(spark, data_dir, "attack_log")
-    return enrichment.save_payload_audit(log, scratch_folder(spark, "payload-audit")).table
+    folder = tables or scratch_folder(spark, "payload-audit")
+    return enrichment.save_payload_audit(load(spark, data_dir, "attack_log"), folder).table
 
 
-def invalid_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_packets(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Save the valid and the invalid packets apart, and show why each invalid one fails."""
     log = load(spark, data_dir, "attack_log")
-    return enrichment.save_packet_split(log, scratch_folder(spark, "packets")).table
+    return enrichment.save_packet_split(log, tables or scratch_folder(spark, "packets")).table
 
 
 def payload_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,11 @@ def gazetteer_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer.cleaning_audit(placed(spark, data_dir))
 
 
-def build_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_gazetteer(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Clean the raw places into a saved gazetteer that is unique on name and state."""
     places, regions = load(spark, data_dir, "places"), load(spark, data_dir, "admin_regions")
-    return enrichment.save_gazetteer(places, regions, scratch_folder(spark, "gazetteer")).table
+    folder = tables or scratch_folder(spark, "gazetteer")
+    return enrichment.save_gazetteer(places, regions, folder).table
 
 
 def alias_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +64,10 @@ def historic_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer.historic_name_count(load(spark, data_dir, "alternate_names"))
 
 
-def geocode_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_log(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Save each record's coordinates, found by name or alias, and apart the unresolved ones."""
     log, names = load(spark, data_dir, "attack_log"), place_names(spark, data_dir)
-    return enrichment.save_geocoded(log, names, scratch_folder(spark, "geocode")).table
+    return enrichment.save_geocoded(log, names, tables or scratch_folder(spark, "geocode")).table
 
 
 def unresolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ from vigilog.sources.tables import load
 from vigilog.workspace import scratch_folder, use_all_cores
 
 
-def attack_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def attack_type_classifier(
+    spark: SparkSession, data_dir: str, tables: str | None = None
+) -> DataFrame:
     """Learn the attack type from the encoded features, and score every record."""
     log = load(spark, data_dir, "attack_log")
-    return learning.classify_attack_types(log, scratch_folder(spark, "attack-type-model"))
+    return learning.classify_attack_types(log, tables or scratch_folder(spark, "attack-type-model"))
 
 
 def attack_type_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +25,11 @@ def attack_type_model_selection(spark: SparkSession, data_dir: str) -> DataFrame
     return attack_type.cross_validate(attack_type.examples(encoded))
 
 
-def payload_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_language_model(
+    spark: SparkSession, data_dir: str, tables: str | None = None
+) -> DataFrame:
     """Learn a Latin detector from the labelled samples, and score them and every payload."""
     samples = load(spark, data_dir, "language_samples")
     log = use_all_cores(load(spark, data_dir, "attack_log"), "row_id")
-    scores = learning.classify_payload_language(
-        samples, log, scratch_folder(spark, "language-model")
-    )
-    return scores.drop("label")
+    folder = tables or scratch_folder(spark, "language-model")
+    return learning.classify_payload_language(samples, log, folder).drop("label")

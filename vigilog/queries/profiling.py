@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilog.operators import features, profile, sketches
 from vigilog.relational import statistics
 from vigilog.schemas import LOG_COLUMN_TYPES
+from vigilog.sources.files import child
 from vigilog.sources.tables import load, save
 from vigilog.workspace import scratch_folder
 
@@ -74,12 +75,13 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_percentiles(log, "attack_type", profile.NUMERIC_COLUMNS)
 
 
-def approx_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_sources(
+    spark: SparkSession, data_dir: str, tables: str | None = None
+) -> DataFrame:
     """Save a sketch of the sources per type and month, and estimate their number from those."""
     monthly = sketches.monthly_source_sketches(load(spark, data_dir, "attack_log"))
-    return sketches.distinct_source_estimates(
-        save(monthly, scratch_folder(spark, "source-sketches"))
-    )
+    folder = tables or scratch_folder(spark, "sketches")
+    return sketches.distinct_source_estimates(save(monthly, child(folder, "source_sketches")))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

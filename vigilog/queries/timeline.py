@@ -11,6 +11,7 @@ from vigilog.operators.series import DailySeries
 from vigilog.plans import learning
 from vigilog.queries.lookups import range_index
 from vigilog.schemas import ATTACK_TYPES
+from vigilog.sources.files import child
 from vigilog.sources.tables import load
 from vigilog.workspace import scratch_folder
 
@@ -53,7 +54,8 @@ def source_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.source_bursts(load(spark, data_dir, "attack_log"))
 
 
-def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_forecast(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """How well a seasonal ARIMA model would have forecast each type's last four weeks."""
     log = load(spark, data_dir, "attack_log")
-    return learning.backtest_forecast(log, scratch_folder(spark, "forecast")).drop("model")
+    folder = tables or scratch_folder(spark, "forecast")
+    return learning.backtest_forecast(log, child(folder, "backtest")).drop("model")

@@ -9,8 +9,6 @@ from tests.awkward_data import write_awkward_tables
 from tests.helpers import AS_IF_LARGE, settings, write_tables
 from vigilog.session import build_session
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +18,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
             "spark.sql.maxMetadataStringLength": "1000",
-            # Hundreds of tiny jobs gain nothing from the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

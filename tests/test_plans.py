@@ -60,3 +60,10 @@ def test_an_aggregate_that_is_used_twice_is_computed_once(spark, tiny_dir, query
 
 def test_entropy_is_measured_once_per_payload(spark, tiny_dir):
     assert physical_plan(packets.payload_entropy(spark, tiny_dir)).count("_entropy_of_batch") == 1
+
+
+def test_payloads_are_shuffled_once_for_a_large_range_table(spark, tiny_dir, without_broadcasts):
+    plan = physical_plan(traffic.feature_table(spark, tiny_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*attack_log", plan)
+    assert ["payload" in scan for scan in scans] == [True, False]
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_USER_AGENT = r"(?s)\A([^/]*+)/(?>([^/]*?) \()([^)]*+)\)(.*)"
+_USER_AGENT = r"\A[^/]*+/(?>[^/]*? \()[^)]*+\)"
 
 
 def is_user_agent(text: Column) -> Column:
@@ -13,11 +13,17 @@ def is_user_agent(text: Column) -> Column:
     return text.rlike(_USER_AGENT)
 
 
+def _cut_at(text: Column, separator: str) -> tuple[Column, Column]:
+    """What comes before and after the first ``separator``."""
+    after = F.substr(text, F.instr(text, separator) + len(separator))
+    return F.substring_index(text, separator, 1), after
+
+
 def user_agent_fields(text: Column) -> dict[str, Column]:
     """Product, version, platform list and trailing tokens by name; all null for other shapes."""
-    product, version, platform, rest = (
-        F.regexp_extract(text, _USER_AGENT, group) for group in (1, 2, 3, 4)
-    )
+    product, rest = _cut_at(text, "/")
+    version, rest = _cut_at(rest, " (")
+    platform, rest = _cut_at(rest, ")")
     fields = {
         "product": product,
         "product_version": version,

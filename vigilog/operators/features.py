@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from vigilog.functions.encoding import ephemeral_flag, flag, map_values, marker_code, one_hot
 from vigilog.functions.locations import split_location
 from vigilog.functions.times import calendar_day, clock_time, parse_timestamp
-from vigilog.operators.geoip import RangeIndex, locate_roles, role_columns
+from vigilog.operators.geoip import RangeIndex, locate_roles, locate_wide_records, role_columns
 from vigilog.relational.columns import splice
 from vigilog.schemas import ADDRESS_ROLES, SEVERITY_CODES
+from vigilog.workspace import materialize
 
 ALERT_MARKER = "Alert Triggered"
 SIGNATURE_A = "Known Pattern A"
@@ -86,13 +87,19 @@ def encode(log: DataFrame) -> DataFrame:
 
 def feature_table(log: DataFrame, index: RangeIndex) -> DataFrame:
     """The encoded log with the locations of its three addresses."""
-    return encode(locate_roles(log, index))
+    return encode(locate_wide_records(log, index))
 
 
 def feature_columns(log: DataFrame, index: RangeIndex, columns: Sequence[str]) -> DataFrame:
-    """Some columns of :func:`feature_table`. Addresses that they do not need are not looked up."""
+    """Some columns of :func:`feature_table`, for reports that read them more than once.
+
+    Addresses that the columns do not need are not looked up. If the lookups shuffle, their result
+    is stored; otherwise reading the log again is cheaper.
+    """
     roles = [role for role in ADDRESS_ROLES if set(role_columns(role)) & set(columns)]
-    return encode(locate_roles(log, index, roles)).select(*columns)
+    # Encoding comes first because codes take less room in a shuffle than the texts behind them.
+    selected = locate_roles(encode(log), index, roles).select(*columns)
+    return materialize(selected) if roles and not index.fits_broadcast else selected
 
 
 def recode(log: DataFrame) -> DataFrame:

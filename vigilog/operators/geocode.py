@@ -156,15 +156,18 @@ def top_unresolved(log: DataFrame, names: Lookup, k: int = 30) -> DataFrame:
 def attacks_by_state(log: DataFrame, names: Lookup) -> DataFrame:
     """Resolved records per matched state and attack type, and how many claim another state."""
     _, claimed_state = split_location(F.col("geo_location"))
+    claims = log.groupBy("geo_location", "attack_type").agg(
+        F.count("*").alias("n"), F.count_if(F.col("severity") == "High").alias("n_high")
+    )
     return (
-        match_city(log, names, "geonameid", "state")
+        match_city(claims, names, "geonameid", "state", spread_by=["geo_location"])
         .where(F.col("geonameid").isNotNull())
         .groupBy("state", "attack_type")
         .agg(
-            F.count("*").alias("n"),
+            F.sum("n").alias("n"),
             F.count_distinct("geonameid").alias("n_places"),
-            F.count_if(F.col("severity") == "High").alias("n_high"),
-            F.count_if(claimed_state != F.col("state")).alias("n_state_conflicts"),
+            F.sum("n_high").alias("n_high"),
+            total(F.when(claimed_state != F.col("state"), F.col("n"))).alias("n_state_conflicts"),
         )
         .withColumn("share_of_state", share_within("n", "state"))
     )

@@ -11,7 +11,7 @@ from vigilog.functions.addresses import ipv4_number, is_ipv4
 from vigilog.relational.columns import fan_out, splice, total
 from vigilog.relational.lookup import Lookup, row_bytes
 from vigilog.relational.ranking import share_within
-from vigilog.schemas import ADDRESS_ROLES, LOCATION_FIELDS
+from vigilog.schemas import ADDRESS_COLUMNS, ADDRESS_ROLES, LOCATION_FIELDS
 
 _BUCKET_BITS = range(0, 33, 2)
 # The index may hold this many rows per range, plus a number too small to matter.
@@ -47,6 +47,11 @@ class RangeIndex:
         copies = ranges.withColumn("bucket", F.explode(F.sequence(first, last)))
         self._lookup = Lookup(copies, n_bytes)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether rows can be located without shuffling them."""
+        return self._lookup.fits_broadcast
+
     def locate(
         self,
         rows: DataFrame,
@@ -91,7 +96,23 @@ def locate_roles(
         located = index.locate(
             located, f"{role}_ip", fields, prefix=f"{role}_", spread_by=["row_id"], traffic=log
         )
-    return splice(located, {f"{role}_ip": role_columns(role, ["ip", *fields]) for role in roles})
+    return _after_addresses(located, roles, fields)
+
+
+def locate_wide_records(log: DataFrame, index: RangeIndex) -> DataFrame:
+    """:func:`locate_roles` for callers that keep most columns of the log.
+
+    If the index needs a shuffle per role, only the addresses take part in those. The records are
+    shuffled once, on their unique id, to meet the result.
+    """
+    if index.fits_broadcast:
+        return locate_roles(log, index)
+    locations = locate_roles(log.select("row_id", *ADDRESS_COLUMNS), index).drop(*ADDRESS_COLUMNS)
+    return _after_addresses(log.join(locations, "row_id"), ADDRESS_ROLES, LOCATION_FIELDS)
+
+
+def _after_addresses(rows: DataFrame, roles: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    return splice(rows, {f"{role}_ip": role_columns(role, ["ip", *fields]) for role in roles})
 
 
 def role_columns(role: str, fields: Sequence[str] = LOCATION_FIELDS) -> list[str]:

@@ -31,8 +31,8 @@ class _Center(NamedTuple):
 
 def source_points(log: DataFrame, index: RangeIndex) -> DataFrame:
     """The distinct coordinates of source addresses, with their ``n`` records."""
-    located = index.locate(log, "source_ip", ["lat", "lon"], spread_by=["row_id"])
-    return located.groupBy("lat", "lon").agg(F.count("*").alias("n")).dropna()
+    located = index.locate(log.groupBy("source_ip").count(), "source_ip", ["lat", "lon"])
+    return located.groupBy("lat", "lon").agg(F.sum("count").alias("n")).dropna()
 
 
 def find_hotspots(points: DataFrame, k: int = 10, tolerance_km: float = 20.0) -> DataFrame:

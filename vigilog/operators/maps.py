@@ -1,4 +1,4 @@
-"""Tables behind the attack maps. They start from the location table of the two endpoints."""
+"""Tables behind the attack maps, which show the two endpoints of each record."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def endpoint_locations(log: DataFrame, index: RangeIndex) -> DataFrame:
 def _endpoints(locations: DataFrame) -> DataFrame:
     """A row per classified record and endpoint."""
     endpoints = fan_out(
-        {"ip_role": role, **{field: F.col(f"{role}_{field}") for field in ("ip", "lat", "lon")}}
+        {"ip_role": role, "lat": F.col(f"{role}_lat"), "lon": F.col(f"{role}_lon")}
         for role in ENDPOINT_ROLES
     )
     return locations.dropna(subset="attack_type").select("row_id", "attack_type", endpoints)
@@ -78,7 +78,7 @@ def map_layers(locations: DataFrame) -> DataFrame:
     )
 
 
-def density_grid(locations: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
+def density_grid(log: DataFrame, index: RangeIndex, cell_degrees: float = 1.0) -> DataFrame:
     """Records and distinct addresses per grid cell.
 
     A cell is numbered by its south-west corner, divided by ``cell_degrees``.
@@ -87,11 +87,14 @@ def density_grid(locations: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
         F.floor(F.col(axis) / cell_degrees).cast("int").alias(f"cell_{axis}")
         for axis in ("lat", "lon")
     )
+    uses = fan_out({"ip_role": role, "address": F.col(f"{role}_ip")} for role in ENDPOINT_ROLES)
+    addresses = log.select("attack_type", uses).dropna()
+    counts = addresses.groupBy("ip_role", "attack_type", "address").count()
     return (
-        _endpoints(locations)
+        index.locate(counts, "address", ["lat", "lon"])
         .where(_is_point())
         .groupBy("ip_role", "attack_type", *cells)
-        .agg(F.count("*").alias("n"), F.count_distinct("ip").alias("n_addresses"))
+        .agg(F.sum("count").alias("n"), F.count("*").alias("n_addresses"))
     )
 
 

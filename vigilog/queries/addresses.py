@@ -59,19 +59,15 @@ def refresh_address_locations(
     return updates.refresh_address_locations(addresses, load(spark, data_dir, "ip_blocks"))
 
 
-def _endpoint_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = load(spark, data_dir, "attack_log")
-    return maps.endpoint_locations(log, range_index(spark, data_dir))
-
-
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map marker for every located source and destination, styled by attack type."""
-    return maps.map_points(_endpoint_locations(spark, data_dir))
+    log = load(spark, data_dir, "attack_log")
+    return maps.map_points(maps.endpoint_locations(log, range_index(spark, data_dir)))
 
 
 def map_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack maps as counts per degree cell, small enough to draw for any log."""
-    return maps.density_grid(_endpoint_locations(spark, data_dir))
+    return maps.density_grid(load(spark, data_dir, "attack_log"), range_index(spark, data_dir))
 
 
 def claimed_location_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,35 +28,39 @@ def crosstab_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstab.percent_tables(features.encode(load(spark, data_dir, "attack_log")))
 
 
-def _countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     log = load(spark, data_dir, "attack_log")
-    located = geoip.locate_roles(log, range_index(spark, data_dir), fields=["country"])
-    return located.select("row_id", *flows.COUNTRY_PATH)
+    return features.feature_columns(log, range_index(spark, data_dir), columns)
 
 
 def top_countries(spark: SparkSession, data_dir: str, k: int = flows.TOP_COUNTRIES) -> DataFrame:
     """Each record's three countries, with all but the most frequent of a role called ``other``."""
-    return flows.fold_rare_values(_countries(spark, data_dir), flows.COUNTRY_PATH, k)
+    countries = _features(spark, data_dir, "row_id", *flows.COUNTRY_PATH)
+    return flows.fold_rare_values(countries, flows.COUNTRY_PATH, k)
+
+
+def _country_flow(spark: SparkSession, data_dir: str) -> flows.CountryFlow:
+    log, index = load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
+    return flows.CountryFlow(geoip.locate_roles(log, index, fields=["country"]))
 
 
 def country_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per path from source through proxy to destination country."""
-    return flows.CountryFlow(_countries(spark, data_dir)).paths()
+    return _country_flow(spark, data_dir).paths()
 
 
 def country_flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered nodes of the country flow diagram."""
-    return flows.CountryFlow(_countries(spark, data_dir)).nodes()
+    return _country_flow(spark, data_dir).nodes()
 
 
 def country_flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted links of the country flow diagram."""
-    return flows.CountryFlow(_countries(spark, data_dir)).links()
+    return _country_flow(spark, data_dir).links()
 
 
 def _attributes(spark: SparkSession, data_dir: str, attributes: Sequence[str]) -> DataFrame:
-    log = load(spark, data_dir, "attack_log")
-    return features.feature_columns(log, range_index(spark, data_dir), [*attributes, "attack_type"])
+    return _features(spark, data_dir, *attributes, "attack_type")
 
 
 def attribute_crosstab(

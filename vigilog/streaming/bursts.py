@@ -83,7 +83,7 @@ class BurstStream(StreamJob):
         A later version of a burst is never narrower, so whenever one version lies that close, the
         latest does too. The history can thus be filtered before its versions are compared.
         """
-        new_slots = Lookup.measured(arrived.select(*_SLOT_KEY))
+        new_slots = Lookup.stored(arrived.select(*_SLOT_KEY).distinct())
         versions = self._slots(self._reaching(self.changes.read(), arrived), margin=1)
         touched = materialize(_current(new_slots.attach(versions, _SLOT_KEY, "left_semi")))
 

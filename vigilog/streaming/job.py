@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vigilog.schemas import ATTACK_LOG
 from vigilog.session import derived_session
 from vigilog.sources.files import child
+from vigilog.sources.tables import require_path
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -43,6 +44,7 @@ class StreamJob(ABC):
     def start(self, landing: str, interval: str | None = None) -> list[StreamingQuery]:
         """Start reading ``landing``: every ``interval``, or just the files that are there now."""
         spark = self.spark
+        require_path(spark, landing)
         if self.state_partitions is not None:
             spark = derived_session(spark, {"spark.sql.shuffle.partitions": self.state_partitions})
         records = (

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilog.functions.encoding import map_values
 from vigilog.relational.ranking import top_per_group
 from vigilog.workspace import materialize
 
@@ -24,16 +25,16 @@ def sample_per_label(labelled: DataFrame, max_rows: int) -> tuple[DataFrame, dic
     most. Rows with a null are left out.
     """
     rows = labelled.select(F.make_valid_utf8("text").alias("text"), "label").dropna()
-    counts = dict(sorted(rows.groupBy("label").count().head(MAX_LABELS + 1)))
-    if len(counts) > min(MAX_LABELS, max_rows):
-        raise ValueError(f"there are more than {min(MAX_LABELS, max_rows)} labels")
     rows = rows.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_LOTS)))
-    if not counts:
-        return rows, counts
+    sizes = rows.groupBy("label").agg(F.count("*"), F.approx_count_distinct("lot"))
+    sizes = sorted(sizes.head(MAX_LABELS + 1))
+    if len(sizes) > min(MAX_LABELS, max_rows):
+        raise ValueError(f"there are more than {min(MAX_LABELS, max_rows)} labels")
+    counts = {label: n_rows for label, n_rows, _ in sizes}
+    quota = max_rows // max(1, len(counts))
 
-    quota = max_rows // len(counts)
-    # Twice the quota passes the filter, which leaves enough after the copies have gone.
-    shares = F.map_from_arrays(F.lit([*counts]), F.lit([2 * quota / n for n in counts.values()]))
-    drawn = rows.where(F.col("lot") / _LOTS < shares[F.col("label")]).distinct()
+    # About twice the quota of distinct texts passes this filter, so few rows are shuffled.
+    shares = {label: 2 * quota / n_texts for label, _, n_texts in sizes}
+    drawn = rows.where(F.col("lot") / _LOTS < map_values(F.col("label"), shares)).distinct()
     sample = top_per_group(drawn, ["label"], ["lot", "text"], quota, "rank")
     return materialize(sample.drop("lot").repartition(_SAMPLE_PARTITIONS)), counts

@@ -1,9 +1,10 @@
 """A toxicity classifier that is discouraged from judging a text by the group it mentions.
 
-It is a logistic regression on the presence of hashed words, word pairs and subwords. Each labelled
-sentence with an identity term is paired with copies in which the term is swapped, and the squared
-difference of their logits is added to the loss (Garg et al., "Counterfactual fairness in text
-classification through robustness", 2019).
+It is a logistic regression on the presence of hashed words, word pairs and subwords. No weight is
+negative, so harmless text cannot hide an insult. Each labelled sentence with an identity term is
+paired with copies in which the term is swapped, and the squared difference of their logits is added
+to the loss (Garg et al., "Counterfactual fairness in text classification through robustness",
+2019).
 """
 
 from __future__ import annotations
@@ -151,7 +152,7 @@ def _new_scorer(model: ToxicityModel) -> Kernel:
 
 
 def _select_features(sample: DataFrame) -> np.ndarray:
-    """The features whose presence says most about the label, by the G statistic."""
+    """The features whose presence speaks most for toxicity, by the G statistic."""
     n_toxic, n_rows = sample.agg(F.count_if("label"), F.count("*")).first()
     toxic, rows = F.col("n_toxic"), F.col("n_rows")
     association = 2 * (
@@ -163,6 +164,7 @@ def _select_features(sample: DataFrame) -> np.ndarray:
         sample.mapInArrow(_count_features, "feature long, n_toxic int, n_rows int")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("n_toxic"), F.sum(rows).alias("n_rows"))
+        .where(toxic * n_rows > rows * n_toxic)
         .select("feature", association.alias("association"))
         .where(F.col("association") >= _MIN_ASSOCIATION)
         .orderBy(F.desc("association"), "feature")
@@ -239,7 +241,7 @@ def _log_odds(n_toxic: int, n_other: int) -> float:
 def _minimise(
     present: _Sparse, labels: np.ndarray, lost: _Sparse, gained: _Sparse, fairness: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by accelerated proximal gradient descent (Beck and Teboulle, 2009).
+    """Weights and bias by accelerated projected gradient descent (Beck and Teboulle, 2009).
 
     Each weight has its own step size, from the absolute sum of its row of the Hessian.
     """
@@ -250,7 +252,6 @@ def _minimise(
     swaps = lost.transposed_times(n_changed) + gained.transposed_times(n_changed)
     curvature = present.transposed_times(n_present) / 4 + pull * swaps
     steps = 1 / (np.append(curvature, n_present.sum() / 4) + _RIDGE)
-    shrinkage = steps * np.append(_LASSO * ones, 0)
 
     current = ahead = np.zeros(n_features + 1)
     for iteration in range(_ITERATIONS):
@@ -258,8 +259,8 @@ def _minimise(
         errors = _sigmoid(present.times(weights) + bias) - labels
         gaps = pull * (lost.times(weights) - gained.times(weights))
         unfairness = lost.transposed_times(gaps) - gained.transposed_times(gaps)
-        slope = present.transposed_times(errors) + unfairness + _RIDGE * weights
+        slope = present.transposed_times(errors) + unfairness + _LASSO + _RIDGE * weights
         moved = ahead - steps * np.append(slope, errors.sum())
-        moved -= moved.clip(-shrinkage, shrinkage)
+        moved[:-1] = moved[:-1].clip(0)
         current, ahead = moved, moved + iteration / (iteration + 3) * (moved - current)
     return current[:-1], float(current[-1])

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from vigilog.operators import features, networks, validation
 from vigilog.schemas import LOG_COLUMN_TYPES
-from vigilog.sources import dumps, log_csv
+from vigilog.sources import dumps, files, log_csv
 from vigilog.sources.files import child
-from vigilog.sources.tables import require_path, save
-from vigilog.workspace import materialize, run_together
+from vigilog.sources.tables import SUCCESS_MARKER, is_complete, require_path, save
+from vigilog.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+REDACTED = "redacted"
+_OUTCOMES = ("accepted", "quarantine")
+_FAULT_COLUMNS = ("reason", "record", "line")
+
 
 class DataCheckError(RuntimeError):
     """A job's result failed the check that it runs before handing the result on."""
@@ -24,32 +28,64 @@ class DataCheckError(RuntimeError):
 
 @dataclass(frozen=True)
 class Ingested:
-    """What was saved in the subfolders ``accepted`` and ``quarantine`` of the output folder."""
+    """The two tables of an ingestion. :func:`outcome_folder` tells where each lies."""
 
     accepted: DataFrame
     quarantine: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, output: str) -> Ingested:
+        """What was ingested into ``output``."""
+        accepted, rejected = (spark.read.parquet(outcome_folder(output, name)) for name in _OUTCOMES)
+        shown = [name for name in ("file_path", *_FAULT_COLUMNS) if name in rejected.columns]
+        return cls(accepted.drop(*_FAULT_COLUMNS), rejected.select(shown))
+
+
+def outcome_folder(output: str, outcome: str) -> str:
+    """The Parquet table of the ``accepted`` rows, or of the ``quarantine``, of an ingestion."""
+    return child(output, "records", f"outcome={outcome}")
+
+
+def is_ingested(spark: SparkSession, output: str, since: int) -> bool:
+    """Whether an ingestion into ``output`` ran to its end, no earlier than ``since``."""
+    return is_complete(spark, output, since) and is_complete(spark, child(output, "records"), since)
+
+
+def _save_outcomes(rows: DataFrame, output: str) -> Ingested:
+    """Save rows without a ``reason`` apart from the others, in one pass over the files."""
+    spark, outcome = rows.sparkSession, F.when(F.col("reason").isNull(), "accepted")
+    rows_by_outcome = rows.withColumn("outcome", outcome.otherwise("quarantine"))
+    save(rows_by_outcome, child(output, "records"), partition_by=["outcome"])
+    for folder in (outcome_folder(output, name) for name in _OUTCOMES):
+        if not files.exists(spark, folder):
+            save(rows.limit(0), folder)
+    files.touch(spark, child(output, SUCCESS_MARKER))
+    return Ingested.read(spark, output)
+
 
-def _save_both(accepted: DataFrame, quarantine: DataFrame, output: str) -> Ingested:
-    writes = {
-        "accepted": lambda: save(accepted, child(output, "accepted")),
-        "quarantine": lambda: save(quarantine, child(output, "quarantine")),
-    }
-    return Ingested(**run_together(accepted.sparkSession, writes))
+def _only_if(condition: Column, *names: str) -> list[Column]:
+    return [F.when(condition, F.col(name)).alias(name) for name in names]
 
 
-def ingest_log(spark: SparkSession, source: str, output: str) -> Ingested:
-    """Read the CSV log files at ``source``, setting aside records with a wrong field count.
+def ingest_log(spark: SparkSession, source: str, output: str, anonymous: bool = False) -> Ingested:
+    """Read the plain or compressed CSV log files at ``source``, setting malformed records aside.
 
-    The files have no key, so each accepted record is given a ``row_id`` unique within this load.
+    The files have no key, so each record is given a ``row_id`` unique within this load. An
+    ``anonymous`` load only notes that there was an account name, and keeps no malformed text.
     """
     require_path(spark, source)
-    records = log_csv.parse_records(log_csv.read_records(spark, source))
-    accepted = records.where(log_csv.is_accepted()).select(
-        F.monotonically_increasing_id().alias("row_id"), "file_path", *LOG_COLUMN_TYPES
+    records = log_csv.parse_records(log_csv.read_records(spark, source)).dropna(subset="record")
+    if anonymous:
+        records = records.withColumn("user_info", F.when(F.col("user_info").isNotNull(), REDACTED))
+    accepted = log_csv.is_accepted()
+    rows = records.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        "file_path",
+        *_only_if(accepted, *LOG_COLUMN_TYPES),
+        "reason",
+        *_only_if(~accepted & F.lit(not anonymous), "record"),
     )
-    rejected = records.dropna(subset="reason").select("file_path", "reason", "record")
-    return _save_both(accepted, rejected, output)
+    return _save_outcomes(rows, output)
 
 
 def ingest_dump(spark: SparkSession, source: str, output: str, dump: str) -> Ingested:
@@ -57,8 +93,8 @@ def ingest_dump(spark: SparkSession, source: str, output: str, dump: str) -> Ing
     require_path(spark, source)
     layout = dumps.LAYOUTS[dump]
     lines = dumps.parse_lines(dumps.read_lines(spark, source), layout)
-    accepted = lines.where(F.col("reason").isNull()).select(*layout.schema.names)
-    return _save_both(accepted, lines.dropna(subset="reason").select("reason", "line"), output)
+    rejected_line = _only_if(F.col("reason").isNotNull(), "line")
+    return _save_outcomes(lines.select(*layout.schema.names, "reason", *rejected_line), output)
 
 
 def validate_log(log: DataFrame, output: str) -> DataFrame:

@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilog import schemas
-from vigilog.plans.ingest import ingest_dump, ingest_log
-from vigilog.sources import dumps, log_csv
+from vigilog.plans.ingest import Ingested, ingest_dump, ingest_log, is_ingested
+from vigilog.sources import dumps, files, log_csv
 from vigilog.sources.files import child
-from vigilog.sources.tables import InputError, is_complete, read_log, read_table, require_path
+from vigilog.sources.tables import InputError, read_table, require_path
 
-_RAW_SUFFIXES = (".csv", ".tsv", ".txt")
+logger = logging.getLogger(__name__)
+
+_PARQUET_MAGIC = b"PAR1"
 _SCHEMAS = {
-    "ranges": schemas.IP_RANGES,
-    **{k: layout.schema for k, layout in dumps.LAYOUTS.items()},
+    "log": [schemas.ATTACK_LOG, schemas.INGESTED_LOG],
+    "ranges": [schemas.IP_RANGES],
+    **{kind: [layout.schema] for kind, layout in dumps.LAYOUTS.items()},
 }
 
 
-def is_raw(path: str) -> bool:
-    """Whether ``path`` names text files, such as ``log.csv`` or ``deliveries/*.csv``."""
-    return path.lower().endswith(_RAW_SUFFIXES)
+def is_raw(spark: SparkSession, path: str) -> bool:
+    """Whether a file, folder or pattern holds text, which may be compressed, rather than Parquet."""
+    require_path(spark, path)
+    return files.leading_bytes(spark, path, len(_PARQUET_MAGIC)) != _PARQUET_MAGIC
 
 
 class Inputs:
     """The inputs of a job by kind: ``log``, ``places``, ``regions``, ``aliases`` or ``ranges``.
 
     Creating it checks all of them and writes nothing. Raw files are ingested into
-    ``<staging>/<kind>`` when they are first asked for.
+    ``<staging>/<kind>`` when they are first asked for; if ``anonymous``, without account names.
+    ``n_malformed`` then tells by kind how many of their records were set aside.
     """
 
     def __init__(
@@ -37,32 +43,35 @@ class Inputs:
         paths: Mapping[str, str],
         staging: str,
         log_columns: Collection[str] = tuple(schemas.LOG_HEADERS),
+        anonymous: bool = False,
     ) -> None:
-        self._spark, self._paths, self._staging = spark, paths, staging
+        self._spark, self._paths, self._staging, self._anonymous = spark, paths, staging, anonymous
         self._tables: dict[str, DataFrame] = {}
+        self.n_malformed = dict.fromkeys(paths, 0)
         for kind, path in paths.items():
-            require_path(spark, path)
-            if kind == "log" and is_raw(path):
-                _require_headers(spark, path, log_columns)
+            if not is_raw(spark, path):
+                self._tables[kind] = read_table(spark, path, *_SCHEMAS[kind])
             elif kind == "log":
-                self._tables[kind] = read_log(spark, path)
-            elif kind not in dumps.LAYOUTS or not is_raw(path):
-                self._tables[kind] = read_table(spark, path, _SCHEMAS[kind])
+                _require_headers(spark, path, log_columns)
+            elif kind not in dumps.LAYOUTS:
+                raise InputError(f"{path} is not a Parquet table")
 
     def table(self, kind: str, reuse_since: int | None = None) -> DataFrame:
         """One input. Raw files ingested at ``reuse_since`` or later are not read again."""
         if kind not in self._tables:
-            self._tables[kind] = self._ingest(kind, reuse_since)
+            ingested = self._ingest(kind, reuse_since)
+            self._tables[kind] = ingested.accepted
+            self.n_malformed[kind] = ingested.quarantine.count()
+            logger.info("%s: %d malformed records set aside", kind, self.n_malformed[kind])
         return self._tables[kind]
 
-    def _ingest(self, kind: str, reuse_since: int | None) -> DataFrame:
+    def _ingest(self, kind: str, reuse_since: int | None) -> Ingested:
         spark, source, folder = self._spark, self._paths[kind], child(self._staging, kind)
-        parts = [child(folder, name) for name in ("accepted", "quarantine")]
-        if reuse_since is not None and all(is_complete(spark, part, reuse_since) for part in parts):
-            return spark.read.parquet(parts[0])
+        if reuse_since is not None and is_ingested(spark, folder, reuse_since):
+            return Ingested.read(spark, folder)
         if kind == "log":
-            return ingest_log(spark, source, folder).accepted
-        return ingest_dump(spark, source, folder, kind).accepted
+            return ingest_log(spark, source, folder, self._anonymous)
+        return ingest_dump(spark, source, folder, kind)
 
 
 def _require_headers(spark: SparkSession, path: str, columns: Collection[str]) -> None:

@@ -33,34 +33,24 @@ def running_total(
 
     The rows are cut into ordered slices of about equal size, however large a group is. They are
     checkpointed because the cuts are sampled, and must be the same for every use of the slices.
+    Each slice is summed on its own, starting from the total of its group's earlier slices. A slice
+    continues one group at most, so there are fewer such offsets to broadcast than shuffle
+    partitions. Group keys must not be null.
     """
     sliced = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    summed = running_total_over_slices(materialize(sliced), groups, "_slice", order, weight)
-    return summed.drop("_slice")
-
-
-def running_total_over_slices(
-    rows: DataFrame, groups: Sequence[str], slices: str, order: Sequence[Column], weight: Column
-) -> DataFrame:
-    """:func:`running_total` for rows whose column ``slices`` tells, in order, which task had them.
-
-    Each slice is summed on its own, starting from the total of its group's earlier slices. A task
-    continues one group at most, so there are fewer such offsets to broadcast than tasks. Group keys
-    must not be null.
-    """
-    keys, subtotal = [*groups, slices], F.col("subtotal")
-    earlier = F.sum(subtotal).over(Window.partitionBy(*groups).orderBy(slices)) - subtotal
+    sliced, keys, subtotal = materialize(sliced), [*groups, "_slice"], F.col("subtotal")
+    earlier = F.sum(subtotal).over(Window.partitionBy(*groups).orderBy("_slice")) - subtotal
     offsets = (
-        rows.groupBy(*keys)
+        sliced.groupBy(*keys)
         .agg(F.sum(weight).alias("subtotal"))
         .select(*keys, earlier.alias("_offset"))
         .where(F.col("_offset") != 0)
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.join(F.broadcast(offsets), keys, "left")
+        sliced.join(F.broadcast(offsets), keys, "left")
         .withColumn("running", F.coalesce("_offset", F.lit(0)) + F.sum(weight).over(so_far))
-        .drop("_offset")
+        .drop("_offset", "_slice")
     )
 
 

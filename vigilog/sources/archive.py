@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def restore_log_files(log_files: DataFrame, folder: str) -> None:
+def restore_log_files(log_files: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write each archived CSV file into a subfolder ``file_id=<id>`` of the new ``folder``."""
     n_writers = log_files.sparkSession.sparkContext.defaultParallelism
     contents = log_files.select("file_id", "content").repartition(n_writers, "file_id")
-    contents.write.partitionBy("file_id").text(folder)
+    contents.write.partitionBy("file_id").text(folder, compression)
 
 
 def restored_file_id(file_path: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,9 +18,15 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _statuses(spark: SparkSession, pattern: str) -> list:
+def _statuses(spark: SparkSession, pattern: str):
+    """The matches as a Java array. Reading one from Python is a call, so few should be read."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    return list(file_system.globStatus(hadoop_path) or [])
+    return file_system.globStatus(hadoop_path) or []
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    return len(_statuses(spark, pattern)) > 0
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -30,13 +39,22 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return max((status.getModificationTime() for status in _statuses(spark, path)), default=None)
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files at or below the paths that match ``pattern``."""
+def leading_bytes(spark: SparkSession, pattern: str, n: int) -> bytes | None:
+    """Up to ``n`` bytes of the first file that Spark would read at or below ``pattern``, if any."""
     file_system, _ = _resolve(spark, pattern)
-    return sum(
-        file_system.getContentSummary(status.getPath()).getLength()
-        for status in _statuses(spark, pattern)
-    )
+
+    def data_files(statuses, may_be_hidden: bool) -> Iterator:
+        for status in statuses:
+            if may_be_hidden or not status.getPath().getName().startswith(("_", ".")):
+                if status.isDirectory():
+                    yield from data_files(file_system.listStatus(status.getPath()), False)
+                else:
+                    yield status.getPath()
+
+    for path in data_files(_statuses(spark, pattern), "*" not in pattern):
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readNBytes(n))
+    return None
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

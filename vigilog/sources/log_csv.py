@@ -3,6 +3,12 @@
 Spark's CSV source does not fit them: it applies one column order to all files, rewrites CRLF
 inside quoted payloads (whose length is audited), and gives a whole file to one task as soon as
 fields may span lines. The files are therefore read as text and cut up with Spark expressions.
+
+A record is a line, unless that line has an odd number of quotes and ends inside a quoted field.
+Then the record runs on through the next line with an odd number of quotes. A quote in the middle
+of a field opens nothing. If no line closes the field, or only after ``MAX_RECORD_BYTES``, each line
+from the opening one on is a record of its own, marked as ``unclosed``. Empty records are skipped,
+and the first other one is the header. None of this depends on how large a file is.
 """
 
 from __future__ import annotations
@@ -13,20 +19,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions.parsing import parse_as
-from vigilog.relational.columns import compute_once, constant_rows
+from vigilog.relational.columns import compute_once, constant_rows, stack
 from vigilog.relational.lookup import Lookup
-from vigilog.relational.ranking import running_total_over_slices
 from vigilog.schemas import LOG_COLUMN_TYPES, LOG_HEADERS, TEXT
-from vigilog.sources import files
 from vigilog.workspace import materialize
 
 # How collectors spell a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
 WHOLE_FILE_BYTES = 32 * 2**20
-
-# A record runs to the next LF or CRLF outside quotes, and a field to the next such comma. The
-# quantifiers are possessive, so matching needs no stack however long a field is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
+MAX_RECORD_BYTES = 64 * 2**20
+
+_BYTE_ORDER_MARK = "﻿"
+_COMPRESSED = r"\.(gz|bz2|zst|zstd|lz4|snappy|deflate)\z"
+_ASSUMED_COMPRESSION = 16
+
+# The quantifiers are possessive, so matching needs no stack however long a field is.
+_QUOTED = r'"[^"\n]*+"'
+_EVEN_LINE = rf'[^"\n]*+(?:{_QUOTED}[^"\n]*+)*+'
+_ODD_LINE = rf'{_EVEN_LINE}"[^"\n]*+'
+_OPENING_LINE = rf'(?={_ODD_LINE})(?:(?:{_QUOTED})*+(?!")[^,\n]*+,)*+(?:{_QUOTED})*+"[^"\n]*+'
+_UNCLOSED = rf"\A{_OPENING_LINE}(?:\n{_EVEN_LINE})*+\z"
+_RECORD = rf"{_OPENING_LINE}(?:\n{_EVEN_LINE})*+[^\n]*+|[^\n]++"
 _FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
 
@@ -39,8 +52,16 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _header_names(first_record: Column) -> Column:
-    return F.transform(_split_fields(F.regexp_replace(first_record, "\\A\ufeff", "")), _unquote)
+    return F.transform(_split_fields(first_record), _unquote)
 
 
 def _with_layout(rows: DataFrame, first_record: Column) -> DataFrame:
@@ -55,35 +76,53 @@ def _with_layout(rows: DataFrame, first_record: Column) -> DataFrame:
     )
 
 
-def split_contents(contents: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by one row per ``record``, with the layout of its header.
+def split_contents(contents: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """Replace each file's ``content`` by a row per ``record``, with ``unclosed`` and the layout.
 
     A file without records keeps one row, whose record is null.
     """
+
+    def records_in(match: Column) -> Column:
+        def entry(text: Column, unclosed: bool) -> Column:
+            return F.struct(_without_return(text).alias("record"), F.lit(unclosed).alias("unclosed"))
+
+        too_long = (F.octet_length(match) > max_record_bytes) & match.contains("\n")
+        lines = F.transform(F.split(match, "\n"), lambda line: entry(line, True))
+        has_odd_quotes = F.size(F.split(match, '"')) % 2 == 0
+        unclosed = too_long | (has_odd_quotes & match.rlike(_UNCLOSED))
+        return F.when(unclosed, lines).otherwise(F.array(entry(match, False)))
+
+    matches = F.regexp_extract_all(_without_mark(F.col("content")), F.lit(_RECORD), 0)
+    found = F.filter(F.flatten(F.transform(matches, records_in)), lambda r: r["record"] != "")
     records = F.col("_records")
     return (
-        contents.withColumn("_records", F.regexp_extract_all("content", F.lit(_RECORD), 0))
-        .transform(_with_layout, F.get(records, 0))
-        .withColumn("record", F.explode_outer(F.slice(records, 2, F.size(records))))
+        contents.withColumn("_records", found)
+        .transform(_with_layout, F.get(records, 0)["record"])
+        .select("*", F.inline_outer(F.slice(records, 2, F.size(records))))
         .drop("content", "_records")
     )
 
 
 def read_records(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """The records of all files at or below ``path``, as :func:`split_contents` gives them.
 
     Files of up to ``whole_file_bytes`` are cut up where they are read, without a shuffle. Larger
-    ones are read in blocks by many tasks, so a file may have any size.
+    ones are read line by line, in blocks unless they are compressed, and give the same records.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    expansion = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _ASSUMED_COMPRESSION)
+    is_small = F.col("_metadata.file_size") * expansion.otherwise(1) <= whole_file_bytes
     contents = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    records = split_contents(contents.selectExpr("_metadata.file_path", "value AS content"))
-    if files.total_bytes(spark, path) <= whole_file_bytes:
-        return records
+    contents = contents.selectExpr("_metadata.file_path", "value AS content")
+    records = split_contents(contents, max_record_bytes)
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return records.unionByName(_split_large_files(lines))
+    if lines.isEmpty():
+        return records
+    return records.unionByName(_split_large_files(lines, max_record_bytes))
 
 
 def absent_headers(spark: SparkSession, path: str, wanted: Collection[str]) -> set[str]:
@@ -98,7 +137,7 @@ def absent_headers(spark: SparkSession, path: str, wanted: Collection[str]) -> s
         return set(wanted) - {name for (name,) in found}
 
     lines = spark.read.text(path, recursiveFileLookup=True)
-    lines = lines.where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
     if not absent_from(constant_rows(spark, "value", lines.first() or [""])):
         return set()
     return absent_from(
@@ -108,57 +147,96 @@ def absent_headers(spark: SparkSession, path: str, wanted: Collection[str]) -> s
     )
 
 
-def _split_large_files(text: DataFrame) -> DataFrame:
-    records = materialize(_join_quoted_lines(text))
-    headers = (
-        records.where(F.col("start.block") == 0)
-        .groupBy("file_path")
-        .agg(F.min("start").alias("header_start"), F.min_by("record", "start").alias("names"))
+def _split_large_files(text: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Put the lines of each closed span together. No task gathers more than one record's worth."""
+    lines, span = materialize(_number_spans(text)), ["file_path", "span"]
+    in_spans = lines.dropna(subset="span")
+    n_bytes = F.sum(F.octet_length("record") + 1) - 1
+    is_closed = F.bool_or(~F.col("open")) & (n_bytes <= max_record_bytes)
+    faults = in_spans.groupBy(*span).agg((~is_closed).alias("unclosed")).where("unclosed")
+    in_spans = Lookup.stored(faults).attach(in_spans, span, spread_by=["start"])
+
+    pieces = F.sort_array(F.collect_list(F.struct("start", "record")))
+    joined = (
+        in_spans.where(F.col("unclosed").isNull())
+        .groupBy(*span)
+        .agg(F.min("start").alias("start"), F.array_join(pieces["record"], "\n").alias("record"))
     )
-    return (
-        Lookup.stored(_with_layout(headers, F.col("names")).drop("names"))
-        .attach(records, ["file_path"], spread_by=["start"])
-        .where(F.col("start") != F.col("header_start"))
-        .drop("start", "header_start")
+    records = stack([lines.where("span IS NULL"), joined, in_spans.where("unclosed")]).select(
+        "file_path",
+        "start",
+        _without_return(F.col("record")).alias("record"),
+        F.col("unclosed").isNotNull().alias("unclosed"),
     )
+    return _bind_headers(records.where(F.col("record") != ""))
 
 
-def _join_quoted_lines(text: DataFrame) -> DataFrame:
-    """Turn physical lines into records, each with its ``start`` in the file.
+def _number_spans(text: DataFrame) -> DataFrame:
+    """Each line with its ``start``, whether it leaves a field ``open``, and its ``span``, if any.
 
-    A record spans lines exactly when its first and last line hold an odd number of quotes, so a
-    running count of such lines tells every line, in whichever block, where it belongs.
+    A line with odd quotes that could open a field flips the state, and any other such line ends
+    outside. A field is thus open if the flips since the last line of the second kind are odd. They
+    are counted within each block, and the blocks before it add two numbers.
     """
+    is_odd, could_open = (F.col("value").rlike(rf"\A{kind}") for kind in (_ODD_LINE, _OPENING_LINE))
     lines = text.select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("record"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("unpaired"),
+        F.when(is_odd, could_open).alias("flips"),
     )
     in_block = Window.partitionBy("file_path", "block").orderBy("read_order")
-    lines = running_total_over_slices(
-        lines, ["file_path"], "block", [F.col("read_order")], F.col("unpaired")
-    ).withColumn("start", F.struct("block", F.row_number().over(in_block).alias("line")))
+    n_flips, n_settled, n_before = F.col("n_flips"), F.col("n_settled"), F.col("flips_before")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("n_flips", F.count_if("flips").over(in_block))
+        return rows.withColumn("n_settled", F.max(F.when(~F.col("flips"), n_flips)).over(in_block))
+
+    earlier = Window.partitionBy("file_path").orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    # All even lines of a block collapse into one row, which keeps the block in the table.
+    odd_order = F.when(F.col("flips").isNotNull(), F.col("read_order"))
+    blocks = (
+        counted(lines.withColumn("read_order", odd_order).drop("record").distinct())
+        .groupBy("file_path", "block")
+        .agg(F.max(n_flips).alias("n_flips"), F.max(n_settled).alias("n_settled"))
+        .withColumn("flips_before", F.coalesce(F.sum(n_flips).over(earlier), F.lit(0)))
+        .withColumn("settled_before", F.max(n_before + n_settled).over(earlier))
+        .drop("n_flips", "n_settled")
+    )
+    n_all = n_before + n_flips
+    is_open = (n_all - F.coalesce(n_before + n_settled, "settled_before", F.lit(0))) % 2 == 1
+    was_open = (n_before - F.coalesce("settled_before", F.lit(0))) % 2 == 1
+    own_span, line = F.when(is_open, n_all), F.row_number().over(in_block)
+    continued = F.when(line > 1, F.lag(own_span).over(in_block)).when(was_open, n_before)
+    return counted(Lookup.stored(blocks).attach(lines, ["file_path", "block"])).select(
+        "file_path",
+        F.struct("block", line.alias("line")).alias("start"),
+        "record",
+        is_open.alias("open"),
+        F.coalesce(continued, own_span).alias("span"),
+    )
 
-    is_whole = (F.col("unpaired") == 0) & (F.col("running") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("start", "record")))
-    spanning = (
-        lines.where(~is_whole)
-        .groupBy("file_path", F.ceil(F.col("running") / 2))
-        .agg(F.min("start").alias("start"), F.array_join(pieces["record"], "\n").alias("record"))
+
+def _bind_headers(records: DataFrame) -> DataFrame:
+    headers = records.groupBy("file_path").agg(
+        F.min("start").alias("header_start"), F.min_by("record", "start").alias("names")
+    )
+    return (
+        Lookup.stored(_with_layout(headers, F.col("names")).drop("names"))
+        .attach(records, ["file_path"], spread_by=["start"])
+        .where(F.col("start") != F.col("header_start"))
+        .drop("start", "header_start")
     )
-    columns = ("file_path", "start", F.regexp_replace("record", r"\r\z", "").alias("record"))
-    records = lines.where(is_whole).select(*columns).union(spanning.select(*columns))
-    return records.where(F.col("record") != "")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the typed log columns to ``records``, bound by each file's own header names.
 
     An absent header gives nulls and an unknown one is ignored. ``reason`` is set where a record
-    has fewer or more fields than its header, and ``n_bad_values`` counts the values that became
-    null because they are unreadable.
+    is unclosed or has fewer or more fields than its header, and ``n_bad_values`` counts the values
+    that became null because they are unreadable.
     """
     fields, texts = F.col("_fields"), F.col("_texts")
     bound = F.transform("positions", lambda position: F.get(fields, position))
@@ -171,7 +249,11 @@ def parse_records(records: DataFrame) -> DataFrame:
             n_bad_values += (texts[index].isNotNull() & values[name].isNull()).cast("int")
 
     surplus = F.array_size(fields) - F.col("n_fields")
-    reason = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
+    reason = (
+        F.when(F.col("unclosed"), "unclosed_quote")
+        .when(surplus < 0, "too_few_fields")
+        .when(surplus > 0, "too_many_fields")
+    )
     return (
         compute_once(records, _fields=_split_fields(F.col("record")))
         .transform(compute_once, _texts=cleaned)
@@ -181,5 +263,5 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
-    """Whether a row of :func:`parse_records` is a record with the right number of fields."""
+    """Whether a row of :func:`parse_records` is a whole record with the right number of fields."""
     return F.col("record").isNotNull() & F.col("reason").isNull()

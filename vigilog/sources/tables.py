@@ -19,7 +19,7 @@ class InputError(ValueError):
 
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise :class:`InputError` unless something exists at ``path``."""
-    if not files.matching(spark, path):
+    if not files.exists(spark, path):
         raise InputError(f"input not found: {path}")
 
 
@@ -68,9 +68,14 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When a write to ``path`` ran to its end, in milliseconds since 1970; None if none did."""
+    return files.modified_at(spark, files.child(path, SUCCESS_MARKER))
+
+
 def is_complete(spark: SparkSession, path: str, since: int = 0) -> bool:
     """Whether a write to ``path`` ran to its end, no earlier than ``since`` (milliseconds)."""
-    finished = files.modified_at(spark, files.child(path, SUCCESS_MARKER))
+    finished = finished_at(spark, path)
     return finished is not None and finished >= since
 
 

@@ -47,6 +47,22 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, without_broadcasts):
     assert max(n for _, n, _ in sizes) < 30_000 / 4
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, without_broadcasts):
+    rows = spark.range(60_000).select("id", (F.col("id") % 200).alias("key"))
+    table = _table(spark).where("key < 200")
+    with settings(spark, {"spark.sql.shuffle.partitions": 100}):
+        joined = Lookup.measured(table).attach(rows, ["key"], "inner", spread_by=["id"])
+        placed = joined.groupBy("value", F.spark_partition_id()).count().collect()
+    assert sum(n for _, _, n in placed) == 60_000 and len(placed) > 380
+
+
+def test_each_probe_of_an_array_finds_its_row(spark, either_join):
+    rows = frame(spark, "id int, keys array<long>", [(1, [11, 900, None, 11]), (2, []), (3, None)])
+    found = Lookup.measured(_table(spark)).attach_each(rows, "key", F.col("keys"), "found", "id")
+    values = dict(found.select("id", "found.value").collect())
+    assert values == {1: ["B", None, None, "B"], 2: [], 3: None}
+
+
 def test_running_totals_cross_slices(spark, without_broadcasts):
     rng = random.Random(3)
     rows = [(rng.choice("aaab"), position, rng.randrange(5)) for position in range(2000)]

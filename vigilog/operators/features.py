@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from vigilog.functions.encoding import ephemeral_flag, flag, map_values, marker_code, one_hot
 from vigilog.functions.locations import split_location
 from vigilog.functions.times import calendar_day, clock_time, parse_timestamp
-from vigilog.operators.geoip import RangeIndex, locate_roles, locate_wide_records, role_columns
+from vigilog.operators.geoip import RangeIndex, locate_roles, role_columns
 from vigilog.relational.columns import splice
-from vigilog.schemas import ADDRESS_ROLES, SEVERITY_CODES
+from vigilog.schemas import ADDRESS_ROLES, LOCATION_FIELDS, SEVERITY_CODES
 from vigilog.workspace import materialize
 
 ALERT_MARKER = "Alert Triggered"
@@ -87,7 +87,7 @@ def encode(log: DataFrame) -> DataFrame:
 
 def feature_table(log: DataFrame, index: RangeIndex) -> DataFrame:
     """The encoded log with the locations of its three addresses."""
-    return encode(locate_wide_records(log, index))
+    return locate_roles(encode(log), index)
 
 
 def feature_columns(log: DataFrame, index: RangeIndex, columns: Sequence[str]) -> DataFrame:
@@ -97,9 +97,14 @@ def feature_columns(log: DataFrame, index: RangeIndex, columns: Sequence[str]) -
     is stored; otherwise reading the log again is cheaper.
     """
     roles = [role for role in ADDRESS_ROLES if set(role_columns(role)) & set(columns)]
+    fields = [f for f in LOCATION_FIELDS if any(f"{role}_{f}" in columns for role in roles)]
     # Encoding comes first because codes take less room in a shuffle than the texts behind them.
-    selected = locate_roles(encode(log), index, roles).select(*columns)
-    return materialize(selected) if roles and not index.fits_broadcast else selected
+    located = locate_roles(encode(log), index, roles, fields)
+    unknown = sorted(set(columns) - set(located.columns))
+    if unknown:
+        raise ValueError(f"the feature table has no columns {', '.join(unknown)}")
+    selected = located.select(*dict.fromkeys(columns))
+    return materialize(selected) if roles and not index.fits_broadcast(fields) else selected
 
 
 def recode(log: DataFrame) -> DataFrame:

@@ -2,55 +2,56 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.addresses import ipv4_number, is_ipv4
-from vigilog.relational.columns import fan_out, splice, total
-from vigilog.relational.lookup import Lookup, row_bytes
+from vigilog.relational.columns import compute_once, fan_out, splice, total
+from vigilog.relational.lookup import ROW_OVERHEAD_BYTES, Lookup, field_bytes
 from vigilog.relational.ranking import share_within
-from vigilog.schemas import ADDRESS_COLUMNS, ADDRESS_ROLES, LOCATION_FIELDS
+from vigilog.schemas import ADDRESS_ROLES, LOCATION_FIELDS
 
+# A bucket in which more ranges start than this is split into 2**_SPLIT_BITS.
+MAX_STARTS_PER_BUCKET = 16
+
+_SPLIT_BITS = 4
 _BUCKET_BITS = range(0, 33, 2)
-# The index may hold this many rows per range, plus a number too small to matter.
+# Before any split, the index may hold this many rows per range, plus a number too small to matter.
 _COPIES_PER_RANGE = 3
 _FREE_COPIES = 20_000
-
-
-def _choose_buckets(ranges: DataFrame) -> tuple[int, int]:
-    """The narrowest affordable bucket width, in bits, and the size of the index in bytes."""
-    copies = F.expr("shiftright(ip_end, bits) - shiftright(ip_start, bits) + 1")
-    choices = (
-        ranges.withColumn("bits", F.explode(F.lit(list(_BUCKET_BITS))))
-        .groupBy("bits")
-        .agg(F.sum(copies * row_bytes(ranges)), F.sum(copies - _COPIES_PER_RANGE))
-        .collect()
-    )
-    affordable = [(bits, n_bytes) for bits, n_bytes, excess in choices if excess <= _FREE_COPIES]
-    return min(affordable, default=(0, 0))
+# The split buckets are listed in the plan. Beyond this many, the emptier ones stay whole.
+_MAX_SPLITS = 2**17
 
 
 class RangeIndex:
     """A range table prepared for equi-joins.
 
     A join on ``between`` alone compares every address with every range. Instead the address space
-    is cut into equal buckets, each range is copied into the buckets it touches, and an address
-    only meets the few ranges of its own bucket. The buckets are made as narrow as a small number
-    of copies per range allows.
-    """
+    is cut into buckets, each range is copied into the buckets it touches, and an address only meets
+    the ranges of its own bucket. The buckets start as narrow as a few copies per range allow, and
+    crowded ones are split again and again, so an address meets 17 ranges at most.
 
-    def __init__(self, ranges: DataFrame) -> None:
-        self._bits, n_bytes = _choose_buckets(ranges)
-        first, last = F.shiftright("ip_start", self._bits), F.shiftright("ip_end", self._bits)
-        copies = ranges.withColumn("bucket", F.explode(F.sequence(first, last)))
-        self._lookup = Lookup(copies, n_bytes)
+    The table may hold several databases, told apart by the columns ``by``. The rows to be located
+    then need those columns too.
+    """
 
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether rows can be located without shuffling them."""
-        return self._lookup.fits_broadcast
+    def __init__(self, ranges: DataFrame, by: Sequence[str] = ()) -> None:
+        self.by = tuple(by)
+        sizes = _sizes_by_bucket_width(ranges)
+        self._bits = min(sizes, default=0)
+        self._field_bytes = sizes.get(self._bits) or dict.fromkeys(ranges.columns, 0)
+        self._crowded = _crowded_buckets(ranges, self.by, self._bits)
+        self.copies = self._copy_into_buckets(ranges)
+        if self._crowded:
+            measured = (total(field_bytes(field)).alias(field.name) for field in ranges.schema)
+            self._field_bytes = self.copies.agg(*measured).first().asDict()
+
+    def fits_broadcast(self, fields: Sequence[str] = LOCATION_FIELDS) -> bool:
+        """Whether rows can be given these ``fields`` without shuffling them."""
+        return self._lookup(fields).fits_broadcast
 
     def locate(
         self,
@@ -60,28 +61,89 @@ class RangeIndex:
         *,
         prefix: str = "",
         spread_by: Sequence[str] = (),
-        traffic: DataFrame | None = None,
+        how: str = "left",
     ) -> DataFrame:
         """Append ``fields`` of the range holding ``address``; nulls if it is unlisted or malformed.
 
         If addresses repeat among the rows, name columns that tell the rows apart in ``spread_by``.
-        See :meth:`Lookup.attach` for it and for ``traffic``.
+        With ``how`` set to ``inner``, the rows that are not located are left out.
         """
         number, parsed = F.col("_number"), ipv4_number(F.col(address))
-        ranges = self._lookup.select(
+        located = self._lookup(fields, prefix).attach(
+            compute_once(rows, _number=parsed),
+            {**{name: F.col(name) for name in self.by}, "bucket": self._bucket_of("_number")},
+            how,
+            where=number.between(F.col("_first"), F.col("_last")),
+            spread_by=spread_by or [address],
+        )
+        return located.drop("_number", "_first", "_last")
+
+    def _lookup(self, fields: Sequence[str], prefix: str = "") -> Lookup:
+        n_copies = self._field_bytes["ip_start"] // 8
+        used = (*self.by, "ip_start", "ip_end", *fields)
+        n_bytes = n_copies * (ROW_OVERHEAD_BYTES + 8) + sum(map(self._field_bytes.get, used))
+        return Lookup(self.copies, n_bytes).select(
+            *self.by,
             "bucket",
             F.col("ip_start").alias("_first"),
             F.col("ip_end").alias("_last"),
             *(F.col(field).alias(prefix + field) for field in fields),
         )
-        located = ranges.attach(
-            rows.withColumn("_number", parsed),
-            {"bucket": F.shiftright(number, self._bits)},
-            where=number.between(F.col("_first"), F.col("_last")),
-            spread_by=spread_by or [address],
-            traffic=None if traffic is None else traffic.withColumn("_number", parsed),
-        )
-        return located.drop("_number", "_first", "_last")
+
+    def _is_crowded(self, number: str, bits: int) -> Column:
+        return F.expr(f"shiftright({number}, {bits}) IN ({str(self._crowded[bits])[1:-1]})")
+
+    def _bucket_of(self, number: str) -> Column:
+        """The first address of the bucket that holds the address in the column ``number``."""
+        bucket = _rounded_down(F.col(number), self._bits)
+        for bits in self._crowded:
+            finer = _rounded_down(F.col(number), bits - _SPLIT_BITS)
+            bucket = F.when(self._is_crowded(number, bits), finer).otherwise(bucket)
+        return bucket
+
+    def _copy_into_buckets(self, ranges: DataFrame) -> DataFrame:
+        def buckets(first: Column, last: Column, bits: int) -> Column:
+            return F.sequence(_rounded_down(first, bits), last, F.lit(2**bits))
+
+        first, last, bucket = F.col("ip_start"), F.col("ip_end"), F.col("bucket")
+        copies = ranges.withColumn("bucket", F.explode(buckets(first, last, self._bits)))
+        for bits in self._crowded:
+            inside = F.greatest(first, bucket), F.least(last, bucket + (2**bits - 1))
+            finer = F.when(self._is_crowded("bucket", bits), buckets(*inside, bits - _SPLIT_BITS))
+            copies = copies.withColumn("bucket", F.explode(finer.otherwise(F.array(bucket))))
+        return copies
+
+
+def _rounded_down(number: Column, bits: int) -> Column:
+    return number.bitwiseAND(-(2**bits))
+
+
+def _sizes_by_bucket_width(ranges: DataFrame) -> dict[int, dict[str, int]]:
+    """For each affordable bucket width, in bits, the bytes that each column of the index takes."""
+    copies = F.expr("shiftright(ip_end, bits) - shiftright(ip_start, bits) + 1")
+    sizes = (F.sum(copies * field_bytes(field)).alias(field.name) for field in ranges.schema)
+    choices = (
+        ranges.withColumn("bits", F.explode(F.lit(list(_BUCKET_BITS))))
+        .groupBy("bits")
+        .agg(F.struct(*sizes), F.sum(copies - _COPIES_PER_RANGE))
+        .collect()
+    )
+    return {bits: size.asDict() for bits, size, excess in choices if excess <= _FREE_COPIES}
+
+
+def _crowded_buckets(ranges: DataFrame, by: Sequence[str], widest: int) -> dict[int, list[int]]:
+    """The numbers of the buckets to split, by their width in bits, widest first."""
+    fullest = (
+        ranges.withColumn("bits", F.explode(F.lit(list(range(widest, -1, -_SPLIT_BITS)))))
+        .groupBy(*by, "bits", F.expr("shiftright(ip_start, bits) AS number"))
+        .count()
+        .where(F.col("count") > MAX_STARTS_PER_BUCKET)
+        .orderBy(F.desc("count"), F.desc("bits"), "number")
+    )
+    crowded = defaultdict(set)
+    for row in fullest.head(_MAX_SPLITS):
+        crowded[row.bits].add(row.number)
+    return {bits: sorted(crowded[bits]) for bits in sorted(crowded, reverse=True)}
 
 
 def locate_roles(
@@ -90,29 +152,40 @@ def locate_roles(
     roles: Sequence[str] = ADDRESS_ROLES,
     fields: Sequence[str] = LOCATION_FIELDS,
 ) -> DataFrame:
-    """Put the columns ``<role>_<field>`` after the address of each role."""
-    located = log
-    for role in roles:
-        located = index.locate(
-            located, f"{role}_ip", fields, prefix=f"{role}_", spread_by=["row_id"], traffic=log
-        )
-    return _after_addresses(located, roles, fields)
-
-
-def locate_wide_records(log: DataFrame, index: RangeIndex) -> DataFrame:
-    """:func:`locate_roles` for callers that keep most columns of the log.
+    """Put the columns ``<role>_<field>`` after the address of each role.
 
-    If the index needs a shuffle per role, only the addresses take part in those. The records are
-    shuffled once, on their unique id, to meet the result.
+    If the index is too large to broadcast, only the addresses are shuffled to it, those of all
+    roles in one join. The records are shuffled once, on their unique id, to meet the result.
     """
-    if index.fits_broadcast:
-        return locate_roles(log, index)
-    locations = locate_roles(log.select("row_id", *ADDRESS_COLUMNS), index).drop(*ADDRESS_COLUMNS)
-    return _after_addresses(log.join(locations, "row_id"), ADDRESS_ROLES, LOCATION_FIELDS)
-
-
-def _after_addresses(rows: DataFrame, roles: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    return splice(rows, {f"{role}_ip": role_columns(role, ["ip", *fields]) for role in roles})
+    located = log
+    if len(roles) <= 1 or index.fits_broadcast(fields):
+        for role in roles:
+            located = index.locate(
+                located, f"{role}_ip", fields, prefix=f"{role}_", spread_by=["row_id"]
+            )
+    else:
+        uses = address_uses(log, roles, index.by)
+        found = index.locate(uses, "address", fields, spread_by=["row_id"], how="inner")
+        located = log.join(per_record(found, roles, fields).hint("merge"), "row_id", "left")
+    after_addresses = {f"{role}_ip": role_columns(role, ["ip", *fields]) for role in roles}
+    return splice(located, after_addresses)
+
+
+def address_uses(log: DataFrame, roles: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """A row with ``row_id``, ``role`` and ``address`` for each address that a record has."""
+    uses = fan_out({"role": role, "address": F.col(f"{role}_ip")} for role in roles)
+    return log.select("row_id", *keep, uses).dropna(subset="address")
+
+
+def per_record(uses: DataFrame, roles: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Turn located :func:`address_uses` into the columns ``<role>_<field>`` of each ``row_id``."""
+    return uses.groupBy("row_id").agg(
+        *(
+            F.first(F.when(F.col("role") == role, F.col(field)), True).alias(f"{role}_{field}")
+            for role in roles
+            for field in fields
+        )
+    )
 
 
 def role_columns(role: str, fields: Sequence[str] = LOCATION_FIELDS) -> list[str]:

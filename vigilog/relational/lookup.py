@@ -9,30 +9,38 @@ matters: adaptive execution only switches to a broadcast after it has begun to s
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructField
 
 from vigilog.workspace import materialize
 
 BROADCAST_SETTING = "spark.vigilog.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 32
 
-_ROW_OVERHEAD_BYTES = 32
 _KEY_SLOTS = 2**16
-_HOT_SLOTS = 128
+# A table inside an expression is copied to every task, not to every executor, so less of it fits.
+_INLINE_SHARE = 1 / 16
+_LINEAR_SEARCH_ENTRIES = 64
+
+
+def field_bytes(field: StructField) -> Column:
+    """The memory that one value takes in a hash table."""
+    size = F.lit(8).cast("long")
+    if isinstance(field.dataType, StringType | BinaryType) or not isinstance(
+        field.dataType, AtomicType
+    ):
+        size += F.coalesce(F.octet_length(F.col(field.name).cast("string")) + 8, F.lit(0))
+    return size
 
 
 def row_bytes(table: DataFrame) -> Column:
     """The memory that a row of ``table`` takes in a hash table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")) + 8, F.lit(0))
-    return size
+    return sum(map(field_bytes, table.schema), F.lit(ROW_OVERHEAD_BYTES))
 
 
 @dataclass(frozen=True)
@@ -102,27 +110,67 @@ class Lookup:
             conditions.append(where)
         return rows.join(table, conditions, how).drop(*keys)
 
+    def attach_each(
+        self, rows: DataFrame, on: str, probes: Column, result: str, row_key: str
+    ) -> DataFrame:
+        """Add the array ``result``: for each of the ``probes`` the table's row, or null.
+
+        The table must be unique ``on`` its key column, and ``rows`` on ``row_key``. A small table
+        becomes a hash table within the expression, so the rows are not shuffled. For a larger one
+        the probes are exploded, joined and gathered again.
+        """
+        if replace(self, n_bytes=self.n_bytes / _INLINE_SHARE).fits_broadcast:
+            return rows.withColumn(result, F.transform(probes, self._inlined(on)))
+        entries = replace(self, table=self.table.select(on, F.struct("*").alias("entry")))
+        exploded = rows.select(row_key, F.posexplode(probes).alias("place", on))
+        placed = F.collect_list(F.struct("place", "entry"))
+        in_order = F.array_sort(placed, lambda a, b: a["place"] - b["place"])["entry"]
+        found = entries.attach(exploded, [on], spread_by=[row_key])
+        gathered = rows.join(found.groupBy(row_key).agg(in_order.alias(result)), row_key, "left")
+        nothing = F.when(probes.isNotNull(), F.array())
+        return gathered.select(*rows.columns, F.coalesce(result, nothing).alias(result))
+
+    def _inlined(self, on: str) -> Callable[[Column], Column]:
+        """A function from a key to its row. Spark's own maps are searched entry by entry."""
+        n_buckets = 1 + self.n_bytes // (2 * ROW_OVERHEAD_BYTES)
+
+        def bucket_of(key: Column) -> Column:
+            return F.pmod(F.hash(key), F.lit(n_buckets))
+
+        grouped = self.table.groupBy(bucket_of(F.col(on)))
+        filled = dict(grouped.agg(F.to_json(F.collect_list(F.struct("*")))).collect())
+        spelled = ",".join(filled.get(bucket, "[]") for bucket in range(n_buckets))
+        buckets = F.from_json(F.lit(f"[{spelled}]"), ArrayType(ArrayType(self.table.schema)))
+
+        def find(key: Column) -> Column:
+            return F.get(F.filter(F.get(buckets, bucket_of(key)), lambda row: row[on] == key), 0)
+
+        return find
+
 
 def _slot_of(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS)).cast("int")
 
 
 def _salts_of_hot_slots(rows: DataFrame, slot: Column) -> dict[int, int]:
-    """Into how many parts to split each of the fullest key slots for it to fit a fair partition.
+    """Into how many parts to split each key slot that is too full for a fair partition.
 
-    Counting by hash slot rather than by key keeps this pass small. Whatever skew the lighter
-    slots still have is left to adaptive execution.
+    Counting by hash slot rather than by key keeps this pass small.
     """
-    counts = rows.select(slot.alias("slot")).rollup("slot").count()
-    fullest = dict(counts.orderBy(F.desc("count"), "slot").head(_HOT_SLOTS + 1))
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several parts per partition even out the parts that hash to the same one.
-    part_size = fullest.pop(None, 0) / (4 * n_partitions)
+    n_parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(slot.alias("slot")).rollup("slot").count()
+    # Fewer slots than there are parts can be fuller than one part.
+    fullest = dict(counts.orderBy(F.desc("count"), "slot").head(n_parts + 1))
+    part_size = fullest.pop(None, 0) / n_parts
     return {slot: math.ceil(n / part_size) for slot, n in fullest.items() if n > part_size}
 
 
 def _n_salts(salts: Mapping[int, int], slot: Column) -> Column:
     if not salts:
         return F.lit(1)
+    if len(salts) > _LINEAR_SEARCH_ENTRIES:
+        every_slot = [salts.get(number, 1) for number in range(_KEY_SLOTS)]
+        return F.get(F.from_json(F.lit(str(every_slot)), "array<int>"), slot)
     by_slot = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     return F.coalesce(F.try_element_at(by_slot, slot), F.lit(1))

@@ -7,14 +7,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from vigilog.operators import flows, gazetteer
+from vigilog.operators import correlogram, flows, gazetteer
 from vigilog.plans import ingest, reports
 from vigilog.plans.enrichment import STAGE_TABLES, EnrichmentPaths, run_enrichment
-from vigilog.queries.catalog import all_queries
+from vigilog.queries.catalog import Query, all_queries, options_of
 from vigilog.queries.lookups import place_names, range_index
 from vigilog.session import build_session
 from vigilog.sources import files
@@ -58,10 +57,27 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output,
         attributes=args.attributes,
         top_countries=args.top_countries,
+        max_lag=args.max_lag,
     )
     controls.show(truncate=False)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save a crosstab of your choice, the country flow, the daily series and its correlograms."""
+    report = reports.run_custom_report(
+        spark,
+        args.log,
+        args.ranges,
+        args.output,
+        rows=args.crosstab[0],
+        columns=args.crosstab[1],
+        top_countries=args.top_countries,
+        max_lag=args.max_lag,
+    )
+    report.tables["crosstab_wide"].show(truncate=False)
+    print(f"{report.n_malformed} malformed records were set aside")
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile and recode the log, and map it through the location cache."""
     reports.run_profile_report(spark, args.log, args.ranges, args.output).show(truncate=False)
@@ -87,20 +103,31 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    if args.output is not None and files.matching(spark, args.output):
+    if args.output is not None and files.exists(spark, args.output):
         raise InputError(f"{args.output} already exists")
     query = all_queries()[args.name]
-    if args.tables is not None:
-        if "tables" not in inspect.signature(query).parameters:
-            raise InputError(f"{args.name} does not take --tables")
-        query = partial(query, tables=args.tables)
-    result = query(spark, args.data)
+    settings = args.set + [f"tables={args.tables}"] * (args.tables is not None)
+    result = query(spark, args.data, **dict(_option(query, setting) for setting in settings))
     if args.output is None:
         result.show(truncate=60)
     else:
         save(result, args.output)
 
 
+def _option(query: Query, setting: str) -> tuple[str, object]:
+    """Read ``name=value`` for a query. The parameter's default tells the value's type."""
+    name, _, value = setting.partition("=")
+    defaults = options_of(query)
+    if name not in defaults:
+        flag = "--tables" if name == "tables" else name
+        raise InputError(f"{query.__name__} does not take {flag}")
+    read = {int: int, float: float, tuple: lambda text: text.split(",")}
+    try:
+        return name, read.get(type(defaults[name]), str)(value)
+    except ValueError as error:
+        raise InputError(f"{name} must be a number, not {value!r}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vigilog", description="Analyse attack logs on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -121,7 +148,11 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument("--max-population", type=int, default=gazetteer.MAX_CITY_POPULATION)
 
     explore = add("explore", _explore, "log", "ranges", "output")
-    explore.add_argument("--top-countries", type=int, default=flows.TOP_COUNTRIES)
+    report = add("report", _report, "log", "ranges", "output")
+    report.add_argument("--crosstab", nargs=2, required=True, metavar=("ROWS", "COLUMNS"))
+    for command in (explore, report):
+        command.add_argument("--top-countries", type=int, default=flows.TOP_COUNTRIES)
+        command.add_argument("--max-lag", type=int, default=correlogram.MAX_LAG)
     explore.add_argument(
         "--attributes",
         nargs="+",
@@ -143,6 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", metavar="PATH", help="a new path at which to save the result")
     query.add_argument("--tables", metavar="PATH", help="where the query keeps what it saves")
+    query.add_argument(
+        "--set", nargs="+", default=[], metavar="NAME=VALUE", help="options, as `list` shows them"
+    )
     return parser
 
 
@@ -152,6 +186,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+            if options_of(query):
+                print(f"{'':32}options: {', '.join(options_of(query))}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")

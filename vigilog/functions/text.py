@@ -39,8 +39,3 @@ def is_filler(
 def words(text: Column) -> Column:
     """The maximal runs of Unicode letters in the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
-
-
-def words_and_gaps(text: Column) -> Column:
-    """The text as written, cut into its words and the stretches between them."""
-    return F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)

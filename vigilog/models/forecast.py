@@ -1,10 +1,11 @@
 """Backtests of a weekly seasonal forecast, one model per daily series."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.models.sarima import COEFFICIENTS, ORDERS, fit, predict
+from vigilog.models.sarima import COEFFICIENTS, ORDERS, Series, fit, predict
 from vigilog.operators.series import DailySeries
 
 WEEK = 7
@@ -16,21 +17,21 @@ def backtest(series: DailySeries, horizon: int = 28, min_training_days: int = 56
 
     A row has the day's ``actual`` count, the ``naive`` guess (the same weekday of the last training
     week), the ``forecast`` with its 95% interval, and the series' model. Series that are too short
-    give no rows. Each task fits whole series, which hold one number per day.
+    give no rows. Each task fits whole series, which hold one number per day that has records.
     """
-    keys, t = list(series.keys), F.col("t")
-    n_training = series.n_days - horizon
-    days = series.zero_filled().where(F.lit(n_training >= min_training_days))
+    keys, n_training = list(series.keys), series.n_days - horizon
+    series = series.where(F.lit(n_training >= min_training_days))
 
-    def forecast_series(key: tuple, training: pd.DataFrame) -> pd.DataFrame:
-        counts = training.sort_values("t")["n"].to_numpy()
+    def forecast_series(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
+        training = days[days["t"] < n_training]
+        counts = Series(dict(zip(training["t"], training["n"])), n_training)
         coefficients = fit(counts, WEEK)
         expected, error = predict(counts, WEEK, coefficients, horizon)
         return pd.DataFrame(
             {
                 **dict(zip(keys, key)),
                 "t": range(n_training, n_training + horizon),
-                "naive": [counts[step % WEEK - WEEK] for step in range(horizon)],
+                "naive": np.resize(counts.last(WEEK), horizon),
                 "expected": expected,
                 "error": error,
                 **dict(zip(COEFFICIENTS, coefficients)),
@@ -38,12 +39,11 @@ def backtest(series: DailySeries, horizon: int = 28, min_training_days: int = 56
         )
 
     estimates = ", ".join(f"{name} double" for name in ("expected", "error", *COEFFICIENTS))
-    schema = f"{days.select(*keys).schema.toDDL()}, t int, naive bigint, {estimates}"
-    training = days.where(t < n_training).select(*keys, t, "n")
-    forecasts = training.groupBy(*keys).applyInPandas(forecast_series, schema)
+    schema = f"{series.counts.select(*keys).schema.toDDL()}, t int, naive bigint, {estimates}"
+    forecasts = series.counts.groupBy(*keys).applyInPandas(forecast_series, schema)
 
     expected, margin, zero = F.col("expected"), _Z_95 * F.col("error"), F.lit(0.0)
-    return days.where(t >= n_training).join(forecasts, [*keys, "t"]).select(
+    return series.zero_filled(since=n_training).join(forecasts, [*keys, "t"]).select(
         *keys,
         "event_day",
         F.col("n").alias("actual"),

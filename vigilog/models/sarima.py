@@ -1,15 +1,17 @@
-"""A seasonal ARIMA (1,0,1)(0,1,1) model of one short series. It runs inside Spark tasks.
+"""A seasonal ARIMA (1,0,1)(0,1,1) model of one daily series. It runs inside Spark tasks.
 
 With ``w[t] = y[t] - y[t - s]`` and ``B`` the shift by one day, the model is
 ``(1 - ar B) w = (1 + ma B)(1 + seasonal_ma B^s) e``. It is fitted by conditional least squares
-(Box and Jenkins, "Time Series Analysis", 1970).
+(Box and Jenkins, "Time Series Analysis", 1970). A series is given by its days that are not 0, and
+long runs of empty days are crossed in closed form, so a stray date costs next to nothing.
 """
 
 from __future__ import annotations
 
 import sys
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -24,20 +26,68 @@ _LARGEST_COEFFICIENT = 0.98
 _GRID_POINTS = 9
 _REFINEMENTS = 6
 _ZOOM = 2.5
-
-
-def _innovations(values: np.ndarray, period: int, candidates: np.ndarray) -> Iterator[np.ndarray]:
-    """The one-step errors of each day after the first period, for one or many candidates."""
-    ar, ma, seasonal_ma = candidates.T
-    recent, last_change = deque([0.0] * (period + 1), maxlen=period + 1), 0.0
-    for change in values[period:] - values[:-period]:
-        seasonal = seasonal_ma * (recent[-period] + ma * recent[-period - 1])
-        recent.append(change - ar * last_change - ma * recent[-1] - seasonal)
-        last_change = change
-        yield recent[-1]
-
-
-def fit(values: np.ndarray, period: int) -> np.ndarray:
+_SHORT_RUN = 64
+
+
+class Series(NamedTuple):
+    """The values of ``length`` days, counted from 0. Absent days are 0."""
+
+    values: Mapping[int, float]
+    length: int
+
+    def last(self, n_days: int) -> np.ndarray:
+        """The values of the final days."""
+        return np.array([self.values.get(t, 0) for t in range(self.length - n_days, self.length)])
+
+    def changes(self, period: int) -> list[tuple[int, float]]:
+        """The days on which the seasonal difference may not be 0, each with that difference."""
+        value = self.values.get
+        days = sorted({t + shift for t in self.values for shift in (0, period)})
+        return [(t, value(t, 0) - value(t - period, 0)) for t in days if period <= t < self.length]
+
+
+class _Errors:
+    """The summed squares and the latest few of the one-step errors, for many candidates at once."""
+
+    def __init__(self, series: Series, period: int, candidates: np.ndarray) -> None:
+        self._ar, self._ma, self._seasonal_ma = candidates.T
+        self._last_change, self.squared = 0.0, np.zeros(len(candidates))
+        self.recent = deque(np.zeros((period + 1, len(candidates))), maxlen=period + 1)
+        next_day = period
+        for day, change in series.changes(period):
+            self._coast(day - next_day)
+            self._step(change)
+            next_day = day + 1
+        self._coast(series.length - next_day)
+
+    def _step(self, change: float) -> None:
+        recent = self.recent
+        seasonal = self._seasonal_ma * (recent[1] + self._ma * recent[0])
+        recent.append(change - self._ar * self._last_change - self._ma * recent[-1] - seasonal)
+        self._last_change = change
+        self.squared += np.square(recent[-1])
+
+    def _coast(self, n_days: int) -> None:
+        """Cross days without change. There a matrix moves the errors on, and squaring it doubles."""
+        for _ in range(min(n_days, _SHORT_RUN)):
+            self._step(0.0)
+        if n_days <= _SHORT_RUN:
+            return
+        state = np.array(self.recent).T[:, :, None]
+        move = np.tile(np.eye(len(self.recent), k=1), (len(state), 1, 1))
+        move[:, -1, 0] -= self._seasonal_ma * self._ma
+        move[:, -1, 1] -= self._seasonal_ma
+        move[:, -1, -1] -= self._ma
+        cost = move[:, -1, :, None] * move[:, -1, None, :]
+        for bit in reversed(f"{n_days - _SHORT_RUN:b}"):
+            if bit == "1":
+                self.squared += (state.swapaxes(1, 2) @ cost @ state).ravel()
+                state = move @ state
+            cost, move = cost + move.swapaxes(1, 2) @ cost @ move, move @ move
+        self.recent.extend(state[:, :, 0].T)
+
+
+def fit(series: Series, period: int) -> np.ndarray:
     """The coefficients with the least squared errors, searched on ever finer grids.
 
     The search stays where the model is stationary and invertible, and cannot fail to converge.
@@ -48,19 +98,19 @@ def fit(values: np.ndarray, period: int) -> np.ndarray:
     best, radius = np.zeros(len(COEFFICIENTS)), _LARGEST_COEFFICIENT
     for _ in range(_REFINEMENTS):
         candidates = np.clip(best + radius * offsets, -_LARGEST_COEFFICIENT, _LARGEST_COEFFICIENT)
-        losses = sum(np.square(errors) for errors in _innovations(values, period, candidates))
-        best = candidates[losses.argmin()]
+        best = candidates[_Errors(series, period, candidates).squared.argmin()]
         radius /= _ZOOM
     return best
 
 
 def predict(
-    values: np.ndarray, period: int, coefficients: np.ndarray, horizon: int
+    series: Series, period: int, coefficients: np.ndarray, horizon: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The expected values of the next ``horizon`` days and their standard errors."""
-    errors = np.array([*np.zeros(period), *_innovations(values, period, coefficients)])
-    variance = np.square(errors).sum() / (len(values) - period - len(coefficients))
-    expected = _continue(values, errors, np.zeros(horizon), period, coefficients)
+    errors = _Errors(series, period, coefficients[None])
+    variance = errors.squared[0] / (series.length - period - len(coefficients))
+    latest = series.last(period + 1), np.ravel(errors.recent)
+    expected = _continue(*latest, np.zeros(horizon), period, coefficients)
     at_rest, one_shock = np.zeros(period + 1), np.eye(horizon)[0]
     response = _continue(at_rest, at_rest, one_shock, period, coefficients)
     return expected, np.sqrt(variance * np.cumsum(np.square(response)))

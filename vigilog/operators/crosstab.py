@@ -54,9 +54,19 @@ def percent_tables(
 
 
 def as_matrix(cells: DataFrame, crosstab: str) -> DataFrame:
-    """One of the :func:`percent_tables` laid out for reading, with a column per column value."""
+    """One of the :func:`percent_tables` laid out for reading, with a column per column value.
+
+    A value that Spark could not tell from an earlier column's name gets underscores appended.
+    """
     chosen = cells.where(F.col("crosstab") == crosstab)
-    return chosen.groupBy("row_value").pivot("col_value").agg(F.first("pct"))
+    matrix = chosen.groupBy("row_value").pivot("col_value").agg(F.first("pct"))
+    names, taken = [], {""}
+    for name in matrix.columns:
+        while name.lower() in taken:
+            name += "_"
+        names.append(name)
+        taken.add(name.lower())
+    return matrix.toDF(*names)
 
 
 def class_counts(

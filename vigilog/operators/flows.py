@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions.encoding import map_values
 from vigilog.relational.columns import constant_rows, fan_out, stack
+from vigilog.relational.lookup import Lookup
 from vigilog.relational.ranking import running_total, top_per_group
 from vigilog.workspace import materialize
 
@@ -68,19 +71,20 @@ def fold_rare_values(
 
 
 def _hops(paths: DataFrame, stages: Sequence[str], weight: Column | int = 1) -> DataFrame:
-    """The summed links between neighbouring stages, over the paths that have every stage."""
+    """The summed links between neighbouring stages; ``complete`` for paths that have every stage."""
     values = F.array(*(F.col(stage).cast("string") for stage in stages))
+    complete = reduce(and_, (F.col(stage).isNotNull() for stage in stages))
     hop, names = F.col("hop"), F.lit(list(stages))
     return (
-        paths.dropna(subset=list(stages))
-        .select(values.alias("values"), F.lit(weight).alias("weight"))
+        paths.select(values.alias("values"), complete.alias("complete"), F.lit(weight).alias("n"))
         .withColumn("hop", F.explode(F.sequence(F.lit(1), F.lit(len(stages) - 1))))
         .groupBy(
             hop,
+            "complete",
             F.get("values", hop - 1).alias("source_value"),
             F.get("values", hop).alias("target_value"),
         )
-        .agg(F.sum("weight").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .withColumns({"source_stage": F.get(names, hop - 1), "target_stage": F.get(names, hop)})
     )
 
@@ -166,7 +170,8 @@ class AttributeFlow:
     """The flow through any choice of feature columns, ending at the attack type.
 
     Records are counted per hop rather than per whole path, because nearly every path through
-    many attributes is unique and would have to be shuffled.
+    many attributes is unique and would have to be shuffled. They are read once: countries are
+    ranked, over all records, and folded in those counts.
     """
 
     def __init__(
@@ -175,9 +180,33 @@ class AttributeFlow:
         attributes: Sequence[str] = FLOW_ATTRIBUTES,
         k: int = TOP_COUNTRIES,
     ) -> None:
-        records = flow_records(features, attributes, k)
-        self._hops = materialize(_hops(records, records.columns))
-        self._nodes = self._number_nodes(records.columns)
+        require_attributes(attributes)
+        stages = [*attributes, "attack_type"]
+        counts = Lookup.stored(_hops(features, stages))
+        self._is_small = counts.fits_broadcast
+        hops = counts.table.coalesce(1) if self._is_small else counts.table
+        self._hops = self._folded(hops, k)
+        self._nodes = self._number_nodes(stages)
+
+    @staticmethod
+    def _folded(hops: DataFrame, k: int) -> DataFrame:
+        from_country = F.col("source_stage").isin(*COUNTRY_STAGES)
+        leaving = hops.where(from_country).dropna(subset="source_value")
+        totals = leaving.groupBy("source_stage", "source_value").agg(F.sum("n").alias("n"))
+        ranked = top_per_group(totals, ["source_stage"], [F.desc("n"), "source_value"], k, "rank")
+        leaders = ranked.collect()  # k rows per stage
+
+        def folded(end: str) -> Column:
+            stage, value = F.col(f"{end}_stage"), F.col(f"{end}_value")
+            leads = F.concat_ws(" ", stage, value).isin([" ".join(row[:2]) for row in leaders])
+            return F.when(stage.isin(*COUNTRY_STAGES) & ~leads, OTHER).otherwise(value)
+
+        return (
+            hops.where("complete")
+            .withColumns({f"{end}_value": folded(end) for end in ("source", "target")})
+            .groupBy("hop", "source_stage", "source_value", "target_stage", "target_value")
+            .agg(F.sum("n").alias("n"))
+        )
 
     def _number_nodes(self, stages: list[str]) -> DataFrame:
         ends = fan_out(
@@ -186,8 +215,12 @@ class AttributeFlow:
         )
         nodes = _with_other_nodes(self._hops.select(ends), stages).distinct()
         order = [F.array_position(F.lit(stages), F.col("stage")), F.col("value")]
-        node_id = (F.col("running") - 1).cast("int").alias("node_id")
-        return running_total(nodes, [], order, F.lit(1)).select(node_id, "stage", "value")
+        if self._is_small:
+            position = F.row_number().over(Window.orderBy(*order))
+            nodes = F.broadcast(nodes.withColumn("running", position))
+        else:
+            nodes = running_total(nodes, [], order, F.lit(1))
+        return nodes.select((F.col("running") - 1).cast("int").alias("node_id"), "stage", "value")
 
     def nodes(self) -> DataFrame:
         """The nodes, numbered from 0 by stage and value. A country stage always has ``other``."""

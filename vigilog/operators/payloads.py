@@ -109,18 +109,15 @@ def obfuscated_sources(
 def payload_language(log: DataFrame, lexicon: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Label a payload ``latin`` if at least ``min_share`` of its words are in the lexicon.
 
-    Partial aggregation folds a record's words back into one narrow row before the shuffle.
+    With a small lexicon this is a projection; see :meth:`Lookup.attach_each`.
     """
-    known = Lookup.measured(lexicon.select("word", F.lit(True).alias("known")).distinct())
-    tokens = log.select("row_id", F.explode_outer(words(F.col("payload"))).alias("word"))
-    n_words, n_known = F.count("word"), F.count("known")
+    known, entries = Lookup.measured(lexicon.select("word").distinct()), F.col("entries")
+    own_words = words(F.coalesce("payload", F.lit("")))
+    n_words, n_known = F.size(entries), F.size(F.array_compact(entries))
     is_latin = F.try_divide(n_known, n_words) >= min_share
-    return (
-        known.attach(tokens, ["word"], spread_by=["row_id"])
-        .groupBy("row_id")
-        .agg(
-            n_words.cast("int").alias("n_words"),
-            n_known.cast("int").alias("n_known"),
-            F.when(is_latin, LATIN).otherwise(NOT_LATIN).alias("label"),
-        )
+    return known.attach_each(log, "word", own_words, "entries", "row_id").select(
+        "row_id",
+        n_words.alias("n_words"),
+        n_known.alias("n_known"),
+        F.when(is_latin, LATIN).otherwise(NOT_LATIN).alias("label"),
     )

@@ -10,10 +10,11 @@ from pyspark.sql.types import FractionalType
 
 from vigilog.functions.encoding import map_values
 from vigilog.functions.times import TIME_UNITS, floor_time, parse_timestamp
-from vigilog.relational.columns import constant_rows, fan_out, stack
+from vigilog.relational.columns import constant_rows, fan_out, stack, total
 from vigilog.relational.ranking import running_total
-from vigilog.relational.statistics import numeric_values
+from vigilog.relational.statistics import describe_counted, numeric_values
 from vigilog.schemas import TEXT
+from vigilog.workspace import materialize
 
 NUMERIC_COLUMNS = ("source_port", "destination_port", "packet_length", "anomaly_score")
 CATEGORY_COLUMNS = (
@@ -40,9 +41,13 @@ BIN_WIDTHS = {"packet_length": 50.0, "anomaly_score": 5.0}
 def null_profile(rows: DataFrame) -> DataFrame:
     """Count and share of nulls for each column that has any."""
     filled = rows.agg(F.count("*").alias("n_rows"), *(F.count(c).alias(c) for c in rows.columns))
+    return _null_profile(filled)
+
+
+def _null_profile(filled: DataFrame) -> DataFrame:
     n_null = F.col("n_rows") - F.col("n_filled")
     return (
-        filled.unpivot("n_rows", rows.columns, "column_name", "n_filled")
+        filled.unpivot("n_rows", None, "column_name", "n_filled")
         .where(n_null > 0)
         .select(
             "column_name",
@@ -70,8 +75,12 @@ def _text_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, share and frequency rank of every non-null value of ``columns``, however many."""
+    cells = _text_values(rows, columns)
+    return _ranked(cells.groupBy("column_name", "item").agg(F.count("*").alias("n")))
+
+
+def _ranked(counts: DataFrame) -> DataFrame:
     n = F.col("n")
-    counts = _text_values(rows, columns).groupBy("column_name", "item").agg(F.count("*").alias("n"))
     ranked = running_total(counts, ["column_name"], [n.desc(), F.col("item")], F.lit(1))
     n_filled = ranked.groupBy("column_name").agg(F.sum(n).alias("n_filled"))
     return ranked.join(F.broadcast(n_filled), "column_name", "left").select(  # one row per column
@@ -89,9 +98,13 @@ def category_shares(
     labels: Mapping[str, Mapping[str, str]] = CATEGORY_LABELS,
 ) -> DataFrame:
     """The slices of one pie chart per column. A label follows its value, never its rank."""
+    return _labelled(value_counts(rows, columns), labels)
+
+
+def _labelled(ranked: DataFrame, labels: Mapping[str, Mapping[str, str]]) -> DataFrame:
     item = F.col("item")
     by_column = {name: map_values(item, of_values, item) for name, of_values in labels.items()}
-    return value_counts(rows, columns).select(
+    return ranked.select(
         "column_name",
         item.alias("category"),
         map_values(F.col("column_name"), by_column, item).alias("label"),
@@ -118,40 +131,61 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str], max_levels: int = 2
     )
 
 
+def _hourly(log: DataFrame, by: Sequence[str] = (), extras: Sequence[Column] = ()) -> DataFrame:
+    """Per ``hour``, null for records without a time, their number and first and last time."""
+    moment = F.col("moment")
+    return (
+        log.withColumn("moment", parse_timestamp(F.col("ts")))
+        .groupBy(floor_time(moment, "hour").alias("hour"), *by)
+        .agg(
+            F.count("*").alias("n"),
+            F.min(moment).alias("first_time"),
+            F.max(moment).alias("last_time"),
+            *extras,
+        )
+    )
+
+
 def time_range(log: DataFrame) -> DataFrame:
     """The first and last event time, and how many records have one."""
-    return log.select(parse_timestamp(F.col("ts")).alias("moment")).agg(
-        F.min("moment").alias("first_time"),
-        F.max("moment").alias("last_time"),
-        F.count("moment").alias("n_timed"),
-        (F.count("*") - F.count("moment")).alias("n_untimed"),
+    return _time_range(_hourly(log))
+
+
+def _time_range(hours: DataFrame) -> DataFrame:
+    is_timed = F.col("hour").isNotNull()
+    return hours.agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        total(F.when(is_timed, F.col("n"))).alias("n_timed"),
+        total(F.when(~is_timed, F.col("n"))).alias("n_untimed"),
     )
 
 
 def time_histogram(log: DataFrame, units: Sequence[str] = TIME_UNITS) -> DataFrame:
     """Records per bin of each unit. The log is counted by hour once; wider bins add up hours."""
-    hour = F.col("hour")
-    hours = (
-        log.select(parse_timestamp(F.col("ts")).alias("moment"))
-        .groupBy(floor_time(F.col("moment"), "hour").alias("hour"))
-        .agg(F.count("moment").alias("n"))
-        .where(F.col("n") > 0)
-    )
-    bins = fan_out({"unit": unit, "bin_start": floor_time(hour, unit)} for unit in units)
-    return hours.select(bins, "n").groupBy("unit", "bin_start").agg(F.sum("n").alias("n"))
+    return _time_histogram(_hourly(log), units)
+
+
+def _time_histogram(hours: DataFrame, units: Sequence[str]) -> DataFrame:
+    bins = fan_out({"unit": unit, "bin_start": floor_time(F.col("hour"), unit)} for unit in units)
+    binned = hours.dropna(subset="first_time").select(bins, "n")
+    return binned.groupBy("unit", "bin_start").agg(F.sum("n").alias("n"))
 
 
 def numeric_histograms(rows: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS) -> DataFrame:
     """Counts per non-empty bin of a fixed width for each column. One bin edge lies at 0."""
     if min(widths.values()) <= 0:
         raise ValueError("bin widths must be positive")
+    return _histograms(numeric_values(rows, list(widths)).withColumn("n", F.lit(1)), widths)
+
+
+def _histograms(counts: DataFrame, widths: Mapping[str, float]) -> DataFrame:
     width = map_values(F.col("column_name"), {name: float(w) for name, w in widths.items()})
     index = F.col("bin_index")
     return (
-        numeric_values(rows, list(widths))
-        .where(F.col("value").isNotNull())
+        counts.where(F.col("value").isNotNull() & width.isNotNull())
         .groupBy("column_name", F.floor(F.col("value") / width).alias("bin_index"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .select(
             "column_name",
             index,
@@ -162,6 +196,43 @@ def numeric_histograms(rows: DataFrame, widths: Mapping[str, float] = BIN_WIDTHS
     )
 
 
+def hourly_summary(log: DataFrame) -> DataFrame:
+    """Per ``hour`` and ``attack_type`` the ``n`` records, and all that :func:`time_profiles` needs."""
+    filled = F.struct(*(F.count(name).alias(name) for name in log.columns))
+    return materialize(_hourly(log, ["attack_type"], [filled.alias("filled")]))
+
+
+def time_profiles(summary: DataFrame) -> dict[str, DataFrame]:
+    """``null_profile``, ``time_range`` and ``time_histogram``, from :func:`hourly_summary`."""
+    names = summary.schema["filled"].dataType.names
+    filled = (total(F.col("filled")[name]).alias(name) for name in names)
+    return {
+        "null_profile": _null_profile(summary.agg(total("n").alias("n_rows"), *filled)),
+        "time_range": _time_range(summary),
+        "time_histogram": _time_histogram(summary, TIME_UNITS),
+    }
+
+
+def value_profiles(log: DataFrame) -> dict[str, DataFrame]:
+    """``describe_numeric``, ``numeric_histograms`` and ``category_shares``, from one scan."""
+    cells = fan_out(
+        {
+            "column_name": name,
+            "value": F.col(name).cast("double") if name in NUMERIC_COLUMNS else None,
+            "item": F.col(name) if name in CATEGORY_COLUMNS else None,
+        }
+        for name in (*NUMERIC_COLUMNS, *CATEGORY_COLUMNS)
+    )
+    counted = materialize(log.select(cells).groupBy("column_name", "value", "item").count())
+    counts = counted.withColumnRenamed("count", "n")
+    described = describe_counted(counted.drop("item"), "column_name", NUMERIC_COLUMNS)
+    return {
+        "describe_numeric": described.drop("n_rows"),
+        "numeric_histograms": _histograms(counts, BIN_WIDTHS),
+        "category_shares": _labelled(_ranked(counts.dropna(subset="item")), CATEGORY_LABELS),
+    }
+
+
 def preview(rows: DataFrame, k: int = 5, key: str = "row_id") -> DataFrame:
     """The ``k`` rows with the smallest key.
 

@@ -18,6 +18,11 @@ from vigilog.relational.ranking import share_within
 from vigilog.schemas import ATTACK_TYPES
 from vigilog.workspace import materialize
 
+BASELINE_DAYS = 28
+SPIKE_THRESHOLD = 3.0
+
+_STRETCH_DAYS = 2**14
+
 
 def classified_events(log: DataFrame) -> DataFrame:
     """The records that have an attack type and a time, with ``event_time`` and ``event_day``."""
@@ -49,12 +54,20 @@ class DailySeries:
     @classmethod
     def of(cls, log: DataFrame, by: Sequence[str] = ()) -> DailySeries:
         """One series for every observed combination of the columns ``by`` and the attack type."""
+        return cls._of_events(classified_events(log), by, F.lit(1))
+
+    @classmethod
+    def of_hours(cls, hours: DataFrame) -> DailySeries:
+        """One series per attack type, from the ``n`` records of each ``hour`` and type."""
+        events = hours.dropna(subset=["hour", "attack_type"])
+        dated = events.withColumn("event_day", calendar_day(F.col("hour")))
+        return cls._of_events(dated, (), F.col("n"))
+
+    @classmethod
+    def _of_events(cls, events: DataFrame, by: Sequence[str], weight: Column) -> DailySeries:
         keys, day = (*by, "attack_type"), F.col("day")
-        counts = materialize(
-            classified_events(log)
-            .groupBy(*keys, F.unix_date("event_day").alias("day"))
-            .agg(F.count("*").alias("n"))
-        )
+        by_day = events.groupBy(*keys, F.unix_date("event_day").alias("day"))
+        counts = materialize(by_day.agg(F.sum(weight).alias("n")))
         first, last = (edge or 0 for edge in counts.agg(F.min(day), F.max(day)).first())
         inner = counts.where((day > first) & (day < last))
         inner = inner.select(*keys, (day - (first + 1)).alias("t"), "n")
@@ -74,20 +87,40 @@ class DailySeries:
         listed = constant_rows(self.counts.sparkSession, "attack_type", types)
         first_days = listed.withColumn("t", F.lit(0)).where(F.col("t") < self.n_days)
         observed = self.counts.where(F.col("attack_type").isin(*types))
-        return replace(self, counts=self._summed(observed, first_days))
+        days = stack([observed, first_days]).groupBy(*self.keys, "t")
+        return replace(self, counts=days.agg(total("n").alias("n")))
 
     def event_day(self) -> Column:
         """The date of day ``t``."""
         return F.date_from_unix_date(F.col("t") + self.first_day).alias("event_day")
 
-    def zero_filled(self) -> DataFrame:
-        """The counts with a row for every series and day, and the day's date as ``event_day``."""
-        every_day = F.explode(F.sequence(F.lit(0), F.lit(self.n_days - 1)))
-        calendar = self.counts.select(*self.keys).distinct().withColumn("t", every_day)
-        return self._summed(self.counts, calendar).select("*", self.event_day())
+    def zero_filled(self, since: int = 0, lead_in: int = 0) -> DataFrame:
+        """The count and ``event_day`` of every series and day from ``since`` on, in stretches.
+
+        One stray date can make the calendar millions of days long, so it is dealt out to tasks by
+        the first day of each ``stretch``. A stretch also repeats the ``lead_in`` days before it.
+        """
+        t, stretch, last_day = F.col("t"), F.col("stretch"), F.lit(self.n_days - 1)
+
+        def stretches(first: Column, last: Column) -> Column:
+            start = F.greatest(first - F.pmod(first - since, _STRETCH_DAYS), F.lit(since))
+            return F.explode(F.when(start <= last, F.sequence(start, last, F.lit(_STRETCH_DAYS))))
 
-    def _summed(self, *parts: DataFrame) -> DataFrame:
-        return stack(parts).groupBy(*self.keys, "t").agg(total("n").alias("n"))
+        counts = self.counts.withColumn("stretch", stretches(t, F.least(t + lead_in, last_day)))
+        blanks = self.counts.select(*self.keys).distinct()
+        blanks = blanks.withColumn("stretch", stretches(F.lit(since), last_day))
+        every_day = F.sequence(
+            F.greatest(stretch - lead_in, F.lit(0)), F.least(stretch + _STRETCH_DAYS - 1, last_day)
+        )
+        n_tasks = self.counts.sparkSession.sparkContext.defaultParallelism
+        return (
+            stack([counts, blanks])
+            .repartition(n_tasks, *self.keys, "stretch")
+            .withColumn("t", F.explode(F.when(t.isNull(), every_day).otherwise(F.array(t))))
+            .groupBy(*self.keys, "stretch", "t")
+            .agg(total("n").alias("n"))
+            .select("*", self.event_day())
+        )
 
 
 def daily_counts(series: DailySeries, types: Sequence[str] = ATTACK_TYPES) -> DataFrame:
@@ -97,20 +130,19 @@ def daily_counts(series: DailySeries, types: Sequence[str] = ATTACK_TYPES) -> Da
     return by_day.pivot("column", [name.lower() for name in types]).sum("n")
 
 
-def daily_spikes(series: DailySeries, baseline_days: int = 28, threshold: float = 3.0) -> DataFrame:
+def daily_spikes(
+    series: DailySeries, baseline_days: int = BASELINE_DAYS, threshold: float = SPIKE_THRESHOLD
+) -> DataFrame:
     """Score each day against the ``baseline_days`` before it, and flag those far above them."""
-    before = Window.partitionBy(*series.keys).orderBy("t").rowsBetween(-baseline_days, -1)
+    before = Window.partitionBy(*series.keys, "stretch").orderBy("t").rowsBetween(-baseline_days, -1)
     has_baseline = F.col("t") >= baseline_days
     z_score = F.try_divide(F.col("n") - F.col("baseline_mean"), "baseline_stddev")
     return (
-        series.zero_filled()
-        .select(
-            *series.keys,
-            "event_day",
-            "n",
-            F.when(has_baseline, F.avg("n").over(before)).alias("baseline_mean"),
-            F.when(has_baseline, F.stddev_samp("n").over(before)).alias("baseline_stddev"),
-        )
+        series.zero_filled(lead_in=baseline_days)
+        .withColumn("baseline_mean", F.when(has_baseline, F.avg("n").over(before)))
+        .withColumn("baseline_stddev", F.when(has_baseline, F.stddev_samp("n").over(before)))
+        .where(F.col("t") >= F.col("stretch"))
+        .select(*series.keys, "event_day", "n", "baseline_mean", "baseline_stddev")
         .withColumn("z_score", z_score)
         # Six decimals keep a score that equals the threshold from tipping over it.
         .withColumn("is_spike", F.coalesce(F.round("z_score", 6) > threshold, F.lit(False)))

@@ -1,4 +1,4 @@
-"""Word-for-word English renderings of payloads, by a join to a glossary.
+"""Word-for-word English renderings of payloads, from a glossary of several languages.
 
 This is a reading aid, not a machine translation: words keep their order, and those that the
 glossary lacks stay as they are. In return no payload has to leave the cluster.
@@ -6,83 +6,98 @@ glossary lacks stay as they are. In return no payload has to leave the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.functions.text import words, words_and_gaps
+from vigilog.relational.columns import compute_once
 from vigilog.relational.lookup import Lookup
 
-# The Latin words of the standard placeholder passage, with their English meanings.
-FILLER_GLOSSARY = {
-    "ad": "to",
-    "adipiscing": "obtaining",
-    "aliqua": "some",
-    "amet": "loves",
-    "consectetur": "pursues",
-    "dolor": "pain",
-    "dolore": "pain",
-    "eiusmod": "such",
-    "elit": "wishes",
-    "enim": "for",
-    "est": "is",
-    "et": "and",
-    "incididunt": "occur",
-    "ipsum": "itself",
-    "labore": "toil",
-    "lorem": "pain",
-    "magna": "great",
-    "non": "not",
-    "qui": "who",
-    "sed": "but",
-    "sit": "be",
-    "sunt": "are",
-    "tempor": "times",
-    "ut": "so that",
-}
-
-
-def filler_glossary(spark: SparkSession) -> DataFrame:
-    """``FILLER_GLOSSARY`` as a table of ``word`` and ``english``."""
-    entries = F.map_from_arrays(F.lit(list(FILLER_GLOSSARY)), F.lit(list(FILLER_GLOSSARY.values())))
-    return spark.range(1, numPartitions=1).select(F.explode(entries).alias("word", "english"))
-
-
-def translate_payloads(rows: DataFrame, glossary: DataFrame) -> DataFrame:
-    """Append ``payload_english`` and ``translation_error`` to rows with a unique ``row_id``.
-
-    The error is null if every word was translated, and ``unknown_words`` if only some were. With
-    ``no_payload``, ``no_words`` or ``no_known_words`` there is no translation. Of several meanings
-    of a word, the alphabetically first is used.
+ENGLISH = "en"
+MIN_KNOWN_SHARE = 0.3
+
+# A word of prose has white space on both sides, with at most some punctuation in between.
+_WORD = r"""(?<=(?:\A|\s)["'(\[]{0,2})\p{L}[\p{L}\p{M}]*+(?=[.,;:!?"')\]]{0,3}(?:\s|\z))"""
+# Each match is the gap up to the next word, and that word or the end of the text.
+_GAP_AND_WORD = rf"(?s)(.*?)({_WORD}|\z)"
+# How HTTP requests and FTP commands begin, and what a payload of hex or base64 looks like.
+_REQUEST = (
+    r"\A(?:(?:GET|HEAD|POST|PUT|DELETE|OPTIONS|PATCH|CONNECT) \S++ HTTP/"
+    r"|(?:USER|PASS|RETR|STOR|LIST|CWD) \S++(?:\r?\n|\z))"
+)
+_ENCODED = r"\A\s*+(?:[A-Za-z0-9+/_=-]{16,}+\s*+)++[A-Za-z0-9+/_=-]*+\s*+\z"
+
+
+def translate_payloads(
+    rows: DataFrame, glossary: DataFrame, min_known_share: float = MIN_KNOWN_SHARE
+) -> DataFrame:
+    """Detect each payload's language, and put its words into English unless they already are.
+
+    ``rows`` need a unique ``row_id``. ``glossary`` has ``entry_id``, ``word``, ``language`` and
+    ``english``; of several meanings in one language, the one with the smallest id is used. Adds:
+
+    - ``payload_language``: the language that knows most of the words, if it knows at least
+      ``min_known_share`` of them. Ties go to English, then to the first name.
+    - ``translation_status``: ``translated``, ``partly_translated``, ``english`` or, if nothing was
+      changed, the reason: ``no_payload``, ``request``, ``encoded``, ``no_words``,
+      ``unknown_language`` or ``no_meanings``.
+    - ``payload_english``: the payload with its words replaced and all else as it was.
+    - ``translated_share``: how many of the words are now English; null if it is not prose.
     """
-    meanings = glossary.groupBy(F.lower("word").alias("word")).agg(
-        F.min("english").alias("english")
+    payload, words, entries, language = map(F.col, ("payload", "_words", "_entries", "_language"))
+    not_prose = (
+        F.when(payload.isNull(), "no_payload")
+        .when(payload.rlike(_REQUEST), "request")
+        .when(payload.rlike(_ENCODED) & payload.rlike("[0-9+/=]"), "encoded")
     )
-    vocabulary = F.array_distinct(words(F.col("payload")))
-    used = rows.select("row_id", F.explode(vocabulary).alias("word"))
-    found = (
-        Lookup.stored(meanings.dropna())
-        .attach(used, ["word"], "inner", spread_by=["row_id"])
-        .groupBy("row_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "english"))).alias("_meanings"))
+    prose = F.when(F.col("_not_prose").isNull(), payload)
+    split = rows.withColumn("_not_prose", not_prose).transform(
+        compute_once,
+        _gaps=F.regexp_extract_all(prose, F.lit(_GAP_AND_WORD), 1),
+        _words=F.array_remove(F.regexp_extract_all(prose, F.lit(_GAP_AND_WORD), 2), ""),
     )
+    lowered = F.transform(words, lambda word: F.lower(word))
+    looked_up = _meanings(glossary).attach_each(split, "word", lowered, "_entries", "row_id")
+    detected = compute_once(looked_up, _language=_best_language(entries, min_known_share))
 
-    known = F.col("_meanings")
-    pieces = F.transform(
-        words_and_gaps(F.col("payload")),
-        lambda piece: F.coalesce(F.try_element_at(known, F.lower(piece)), piece),
-    )
-    error = (
-        F.when(F.col("payload").isNull(), "no_payload")
-        .when(F.col("_n_words") == 0, "no_words")
-        .when(known.isNull(), "no_known_words")
-        .when(F.size(known) < F.col("_n_words"), "unknown_words")
+    meanings = F.transform(entries, lambda entry: F.try_element_at(entry["meanings"], language))
+    is_foreign, n_translated = language != ENGLISH, F.size(F.array_compact("_meanings"))
+    in_english = F.zip_with("_meanings", words, lambda meaning, word: F.coalesce(meaning, word))
+    pieces = F.zip_with("_gaps", in_english, lambda gap, word: F.concat_ws("", gap, word))
+    status = (
+        F.when(F.size(words) == 0, "no_words")
+        .when(language.isNull(), "unknown_language")
+        .when(~is_foreign, "english")
+        .when(n_translated == 0, "no_meanings")
+        .when(n_translated < F.size(words), "partly_translated")
+        .otherwise("translated")
     )
-    return (
-        rows.withColumn("_n_words", F.array_size(vocabulary))
-        .join(found, "row_id", "left")
-        .select(
-            *rows.columns,
-            F.when(known.isNotNull(), F.array_join(pieces, "")).alias("payload_english"),
-            error.alias("translation_error"),
-        )
+    share = F.when(~is_foreign, 1.0).otherwise(F.try_divide(n_translated, F.array_size(words)))
+    return detected.withColumn("_meanings", meanings).select(
+        *rows.columns,
+        language.alias("payload_language"),
+        F.coalesce("_not_prose", status).alias("translation_status"),
+        F.when(is_foreign, F.array_join(pieces, "")).otherwise(payload).alias("payload_english"),
+        share.alias("translated_share"),
     )
+
+
+def _meanings(glossary: DataFrame) -> Lookup:
+    """Per ``word``, a map from each language that has it to its meaning there, which may be null."""
+    rank = F.when(F.trim("english") != "", F.col("entry_id"))
+    best = glossary.dropna(subset=["word", "language"]).groupBy("word", "language")
+    meanings = F.map_from_entries(F.collect_list(F.struct("language", "english")))
+    by_word = best.agg(F.min_by("english", rank).alias("english")).groupBy("word")
+    return Lookup.stored(by_word.agg(meanings.alias("meanings")))
+
+
+def _best_language(entries: Column, min_known_share: float) -> Column:
+    def winner(votes: Column) -> Column:
+        def standing(language: Column) -> Column:
+            n_votes = F.size(votes) - F.size(F.array_remove(votes, language))
+            ranked = F.struct(-n_votes, language != ENGLISH, language.alias("language"))
+            return F.when(n_votes >= min_known_share * F.size(entries), ranked)
+
+        return F.array_min(F.transform(F.array_distinct(votes), standing))["language"]
+
+    votes = F.flatten(F.transform(F.array_compact(entries), lambda e: F.map_keys(e["meanings"])))
+    return F.transform(F.array(votes), winner)[0]

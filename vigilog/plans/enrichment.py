@@ -10,10 +10,10 @@ Each of the three stages saves the log, next to its own tables, in the output fo
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.operators import features, gazetteer, geocode, payloads
@@ -21,7 +21,7 @@ from vigilog.plans.inputs import Inputs
 from vigilog.relational.lookup import Lookup
 from vigilog.sources import files
 from vigilog.sources.files import child
-from vigilog.sources.tables import is_complete, save, table_path
+from vigilog.sources.tables import finished_at, is_complete, save, table_path
 from vigilog.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ _USED_COLUMNS = ("ts", "geo_location", "payload", "packet_length", "packet_type"
 
 @dataclass(frozen=True)
 class EnrichmentPaths:
-    """Where the inputs are: each a Parquet table, or raw files ending in .csv, .tsv or .txt."""
+    """Where the inputs are: each a Parquet table, or a file, folder or pattern of raw text."""
 
     log: str
     places: str
@@ -85,32 +85,36 @@ def save_gazetteer(
     return saved
 
 
-def save_geocoded(log: DataFrame, names: Lookup, output: str) -> Saved:
-    """Save every record's coordinates and, apart, the unresolved records; report the coverage."""
-    coordinates = geocode.geocode(log, names).select(
+def _save_observed(rows: DataFrame, path: str, figures: Mapping[str, Column]) -> Saved:
+    """Save ``rows`` and take the aggregates in ``figures`` while they are being written."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return Saved(save(rows.observe(observation, *named), path), observation.get)
+
+
+def save_geocoded(located: DataFrame, output: str) -> Saved:
+    """Save the coordinates of a geocoded log and its unresolved records; report the coverage."""
+    coordinates = located.select(
         "row_id", "geo_lat", "geo_lon", "geo_location", F.col("geo_location").alias("city_state")
     )
-    geocoded = save(coordinates, child(output, "geocoded"))
-    save(geocode.unresolved(geocoded), child(output, "unresolved"))
-
     n_records, n_missing = F.count("*"), F.count_if(F.col("geo_lat").isNull())
-    coverage = geocoded.agg(
-        n_records.alias("n_records"),
-        n_missing.alias("n_missing"),
-        F.try_divide(100 * n_missing, n_records).alias("pct_missing"),
-    )
-    figures = coverage.first().asDict()
-    logger.info("geocoding coverage: %s", figures)
-    return Saved(geocoded, figures)
+    coverage = {
+        "n_records": n_records,
+        "n_missing": n_missing,
+        "pct_missing": F.try_divide(100 * n_missing, n_records),
+    }
+    geocoded = _save_observed(coordinates, child(output, "geocoded"), coverage)
+    save(geocode.unresolved(geocoded.table), child(output, "unresolved"))
+    logger.info("geocoding coverage: %s", geocoded.figures)
+    return geocoded
 
 
 def save_payload_audit(log: DataFrame, output: str) -> Saved:
     """Save the audit table and report its valid, invalid and filler counts."""
-    audited = save(payloads.audit(log), child(output, "payload_audit"))
-    counts = audited.agg(*(count.alias(name) for name, count in payloads.audit_counts().items()))
-    figures = counts.first().asDict()
-    logger.info("payload audit: %s", figures)
-    return Saved(audited, figures)
+    path = child(output, "payload_audit")
+    audited = _save_observed(payloads.audit(log), path, payloads.audit_counts())
+    logger.info("payload audit: %s", audited.figures)
+    return audited
 
 
 def save_packet_split(log: DataFrame, output: str) -> Saved:
@@ -139,8 +143,8 @@ def run_enrichment(
     """Run the three stages. Nothing is written unless all inputs are present and well-formed.
 
     Args:
-        resume: Continue the last run in ``output``, reading back the stages that it finished.
-            Without it every stage is computed anew.
+        resume: Continue the last run in ``output``, reading back the stages that it finished
+            from their present input. Without it every stage is computed anew.
         skip: Stages never to compute. Their saved output is used if it is complete; otherwise
             their input passes on.
         prefix: How the region codes of the home country begin.
@@ -166,13 +170,14 @@ def run_enrichment(
         3: lambda log: _save_with_audit(log, output),
     }
 
-    log, computed, figures = None, [], {}
+    log, computed, figures, input_time = None, [], {}, reuse_since
     for stage, tables in STAGE_TABLES.items():
-        # For a skipped stage, the output of any earlier run will do.
-        since = 0 if stage in skip else reuse_since
+        # Output that is older than its input is stale. For a skipped stage, any output will do.
+        since, stage_log = 0 if stage in skip else input_time, child(output, f"log_stage_{stage}")
         if since is not None and all(is_complete(spark, child(output, t), since) for t in tables):
             logger.info("stage %d: reusing the saved output", stage)
-            log = spark.read.parquet(child(output, f"log_stage_{stage}"))
+            log = spark.read.parquet(stage_log)
+            input_time = max(started, finished_at(spark, stage_log)) if resume else None
             continue
         if log is None:
             log = inputs.table("log", reuse_since)
@@ -182,7 +187,7 @@ def run_enrichment(
 
         logger.info("stage %d: computing", stage)
         result = compute[stage](log)
-        log = result.table
+        log, input_time = result.table, None
         figures.update(result.figures)
         computed.append(stage)
     return EnrichmentRun(log, figures, tuple(computed))
@@ -200,11 +205,8 @@ def _save_with_coordinates(
     log: DataFrame, cities: DataFrame, aliases: DataFrame, output: str
 ) -> Saved:
     names = Lookup.stored(gazetteer.name_lookup(cities, aliases))
-    writes = {
-        "table": lambda: save(geocode.geocode(log, names), child(output, "log_stage_1")),
-        "figures": lambda: save_geocoded(log, names, output).figures,
-    }
-    return Saved(**run_together(log.sparkSession, writes))
+    located = save(geocode.geocode(log, names), child(output, "log_stage_1"))
+    return Saved(located, save_geocoded(located, output).figures)
 
 
 def _save_with_audit(log: DataFrame, output: str) -> Saved:

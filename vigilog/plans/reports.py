@@ -1,9 +1,10 @@
-"""The two report jobs. Each saves one Parquet table per report in its output folder."""
+"""The report jobs. Each saves one Parquet table per report in its output folder."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from vigilog.operators import correlogram, crosstab, features, flows, maps, profile, series
 from vigilog.operators.geoip import RangeIndex
 from vigilog.plans.inputs import Inputs
-from vigilog.relational import statistics
 from vigilog.relational.columns import stack, total
+from vigilog.schemas import LOG_HEADERS
 from vigilog.sources.files import child
-from vigilog.sources.tables import is_complete, reuse_or_save, save
+from vigilog.sources.tables import reuse_or_save, save
 from vigilog.workspace import materialize, run_together, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -46,21 +47,38 @@ def _save_sections(
     spark: SparkSession, sections: Sequence[Section], output: str
 ) -> dict[str, DataFrame]:
     def save_section(section: Section) -> dict[str, DataFrame]:
-        return {name: save(report, child(output, name)) for name, report in section().items()}
+        reports = section().items()
+        writes = {name: partial(save, report, child(output, name)) for name, report in reports}
+        return run_together(spark, writes)
 
     saved = run_together(spark, {section: partial(save_section, section) for section in sections})
     return {name: report for reports in saved.values() for name, report in reports.items()}
 
 
-def _profile_sections(log: DataFrame) -> list[Section]:
-    return [
-        lambda: {"describe_numeric": statistics.describe_columns(log, profile.NUMERIC_COLUMNS)},
-        lambda: {"category_shares": profile.category_shares(log)},
-        lambda: {"null_profile": profile.null_profile(log)},
-        lambda: {"time_range": profile.time_range(log)},
-        lambda: {"time_histogram": profile.time_histogram(log)},
-        lambda: {"numeric_histograms": profile.numeric_histograms(log)},
-    ]
+def _open_inputs(
+    spark: SparkSession,
+    log_path: str,
+    ranges_path: str,
+    output: str,
+    log_columns: Sequence[str] = tuple(LOG_HEADERS),
+) -> Inputs:
+    """No report needs the account names in raw files, so they are not even staged."""
+    paths = {"log": log_path, "ranges": ranges_path}
+    return Inputs(spark, paths, child(output, "ingested"), log_columns, anonymous=True)
+
+
+def _country_flow(located: DataFrame, top_countries: int) -> dict[str, DataFrame]:
+    flow = flows.CountryFlow(located, top_countries)
+    return {"country_flow_nodes": flow.nodes(), "country_flow_links": flow.links()}
+
+
+def _daily_reports(daily: series.DailySeries, max_lag: int) -> dict[str, DataFrame]:
+    correlations = materialize(correlogram.correlogram(daily.for_types(), max_lag))
+    return {
+        "daily_counts": series.daily_counts(daily),
+        "daily_acf": correlogram.acf_table(correlations),
+        "daily_pacf": correlogram.pacf_table(correlations),
+    }
 
 
 def cached_locations(log: DataFrame, ranges: DataFrame, output: str) -> tuple[DataFrame, bool]:
@@ -80,17 +98,25 @@ def cached_locations(log: DataFrame, ranges: DataFrame, output: str) -> tuple[Da
 def run_profile_report(
     spark: SparkSession, log_path: str, ranges_path: str, output: str
 ) -> DataFrame:
-    """Profile and recode the log and map it through the location cache. Returns the map layers."""
-    inputs = Inputs(spark, {"log": log_path, "ranges": ranges_path}, child(output, "ingested"))
-    # Cached locations carry the row ids of the ingestion that they were computed from.
-    has_cache = is_complete(spark, child(output, _LOCATIONS))
-    log = inputs.table("log", reuse_since=0 if has_cache else None)
+    """Profile and recode the log and map it through the location cache. Returns the map layers.
+
+    The profiles always show the log as it is now. Only the maps come from the cache.
+    """
+    inputs = _open_inputs(spark, log_path, ranges_path, output)
+    log = inputs.table("log")
 
     def map_section() -> dict[str, DataFrame]:
-        locations, _ = cached_locations(log, inputs.table("ranges"), output)
+        locations, reused = cached_locations(log, inputs.table("ranges"), output)
+        if reused and locations.count() != log.count():
+            logger.warning("the maps show an earlier log; remove %s to renew them", _LOCATIONS)
         return {"map_points": maps.map_points(locations), "map_layers": maps.map_layers(locations)}
 
-    sections = [map_section, *_profile_sections(log), lambda: {"recode_log": features.recode(log)}]
+    sections = [
+        map_section,
+        lambda: profile.value_profiles(log),
+        lambda: profile.time_profiles(profile.hourly_summary(log)),
+        lambda: {"recode_log": features.recode(log)},
+    ]
     return _save_sections(spark, sections, output)["map_layers"]
 
 
@@ -106,39 +132,30 @@ def run_exploration_report(
 ) -> DataFrame:
     """Save profiles, map points, crosstabs, both flows, the daily series and its correlograms.
 
-    Addresses are located once, into the table ``features``. No output holds an account name.
+    The log is read three times: to count values, to count hours, and to locate its addresses into
+    the table ``features``. No output holds an account name.
     Returns the row count and control total of each report in ``CONTROL_COLUMNS``, as saved.
     """
     flows.require_attributes(attributes)
-    # Raw files hold account names, so they are not ingested into the output folder.
-    staging = scratch_folder(spark, "ingested")
-    inputs = Inputs(spark, {"log": log_path, "ranges": ranges_path}, staging)
+    inputs = _open_inputs(spark, log_path, ranges_path, output)
     log = inputs.table("log")
     located = features.feature_table(log, RangeIndex(inputs.table("ranges")))
     located = save(located.drop("payload", "device_info"), child(output, "features"))
 
-    def country_section() -> dict[str, DataFrame]:
-        flow = flows.CountryFlow(located, top_countries)
-        return {"country_flow_nodes": flow.nodes(), "country_flow_links": flow.links()}
-
     def attribute_section() -> dict[str, DataFrame]:
         flow = flows.AttributeFlow(located, attributes, top_countries)
         return {"attribute_flow_nodes": flow.nodes(), "attribute_flow_links": flow.links()}
 
-    def series_section() -> dict[str, DataFrame]:
-        daily = series.DailySeries.of(log)
-        correlations = materialize(correlogram.correlogram(daily.for_types(), max_lag))
-        return {
-            "daily_counts": series.daily_counts(daily),
-            "daily_acf": correlogram.acf_table(correlations),
-            "daily_pacf": correlogram.pacf_table(correlations),
-        }
+    def time_section() -> dict[str, DataFrame]:
+        hours = profile.hourly_summary(log)
+        daily = series.DailySeries.of_hours(hours)
+        return _daily_reports(daily, max_lag) | profile.time_profiles(hours)
 
     sections = [
         attribute_section,
-        series_section,
-        country_section,
-        *_profile_sections(log),
+        time_section,
+        lambda: _country_flow(located, top_countries),
+        lambda: profile.value_profiles(log),
         lambda: {"map_points": maps.map_points(located)},
         lambda: {"crosstab_percent": crosstab.percent_tables(located)},
     ]
@@ -152,3 +169,61 @@ def run_exploration_report(
         for name, column in CONTROL_COLUMNS.items()
     )
     return stack(controls)
+
+
+@dataclass(frozen=True)
+class CustomReport:
+    """The saved reports by name, and how many malformed records of raw files were set aside."""
+
+    tables: dict[str, DataFrame]
+    n_malformed: int
+
+    def side_by_side(self) -> DataFrame:
+        """The crosstab, the flow's links and both correlograms as one long table."""
+        lag, nothing = F.col("lag_days").cast("string"), F.lit(None).cast("double")
+        layouts = {
+            "crosstab": ("crosstab", "row_value", "col_value", "n", "pct"),
+            "flow": ("country_flow_links", "source_label", "target_label", "n", nothing),
+            "acf": ("daily_acf", "attack_type", lag, "n_days", "acf"),
+            "pacf": ("daily_pacf", "attack_type", lag, "n_days", "pacf"),
+        }
+        names = ("report", "row_value", "col_value", "n", "measure")
+        return stack(
+            self.tables[table].select(F.lit(report), *columns).toDF(*names)
+            for report, (table, *columns) in layouts.items()
+        )
+
+
+def run_custom_report(
+    spark: SparkSession,
+    log_path: str,
+    ranges_path: str,
+    output: str,
+    *,
+    rows: str,
+    columns: str,
+    top_countries: int = flows.TOP_COUNTRIES,
+    max_lag: int = correlogram.MAX_LAG,
+) -> CustomReport:
+    """Save a crosstab of any two feature columns, the country flow and the daily reports.
+
+    The log is a table, a plain or compressed CSV file, or a folder of such files. Every run reads
+    all of it and replaces every report. The crosstab is saved cell by cell and, as
+    ``crosstab_wide``, with a column per value of ``columns``. No output holds an account name.
+    The folder may still be empty, or hold only files that lack a column.
+    """
+    inputs = _open_inputs(spark, log_path, ranges_path, output, log_columns=())
+    log, index = inputs.table("log"), RangeIndex(inputs.table("ranges"))
+    located = features.feature_columns(log, index, [rows, columns, *flows.COUNTRY_PATH])
+
+    def crosstab_section() -> dict[str, DataFrame]:
+        cells = materialize(crosstab.percent_tables(located, {"chosen": (rows, columns)}))
+        wide = crosstab.as_matrix(cells, "chosen")
+        return {"crosstab": cells.drop("crosstab"), "crosstab_wide": wide}
+
+    sections = [
+        crosstab_section,
+        lambda: _country_flow(located, top_countries),
+        lambda: _daily_reports(series.DailySeries.of(log), max_lag),
+    ]
+    return CustomReport(_save_sections(spark, sections, output), inputs.n_malformed["log"])

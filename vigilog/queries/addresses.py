@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.operators import components, geoip, hotspots, maps, networks
+from vigilog.operators import components, geoip, hotspots, maps, nearest, networks, releases
 from vigilog.plans import ingest, updates
-from vigilog.queries.lookups import place_names, range_index
+from vigilog.queries.lookups import cities, place_names, range_index
 from vigilog.schemas import ADDRESS_ROLES, LOCATION_FIELDS
 from vigilog.sources.files import child
 from vigilog.sources.tables import load
@@ -59,6 +59,21 @@ def refresh_address_locations(
     return updates.refresh_address_locations(addresses, load(spark, data_dir, "ip_blocks"))
 
 
+def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's addresses as the database release in force at its time located them."""
+    names = ("ip_releases", releases.ARCHIVE, releases.RANGES, releases.BLOCKS)
+    history = releases.Releases(*(load(spark, data_dir, name) for name in names))
+    return releases.locate_as_of(load(spark, data_dir, "attack_log"), history)
+
+
+def reverse_geocode_sources(
+    spark: SparkSession, data_dir: str, max_km: float = nearest.MAX_DISTANCE_KM
+) -> DataFrame:
+    """The gazetteer place nearest to each source address, whatever location its records claim."""
+    log, index = load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
+    return nearest.reverse_geocode_sources(log, index, cities(spark, data_dir), max_km)
+
+
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map marker for every located source and destination, styled by attack type."""
     log = load(spark, data_dir, "attack_log")

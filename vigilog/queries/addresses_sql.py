@@ -1,7 +1,7 @@
 """DuckDB statements for the address queries."""
 
 from vigilog.queries._shared_sql import ADDRESS_LOCATIONS, LOCATED_LOG, ipv4_number, union_all
-from vigilog.queries.places_sql import GEOCODE_LOG
+from vigilog.queries.places_sql import BUILD_GAZETTEER, GEOCODE_LOG
 
 _USES = union_all(
     "SELECT '{name}' AS ip_role, {name}_ip AS address FROM attack_log", "source destination proxy"
@@ -83,3 +83,19 @@ FROM (
     FROM ({LOCATED_LOG}) JOIN ({GEOCODE_LOG}) USING (row_id)
 )
 """
+
+REVERSE_GEOCODE_SOURCES = f"""
+WITH sources AS (
+    SELECT source_ip, source_lat AS lat, source_lon AS lon, count(*) AS n
+    FROM ({LOCATED_LOG}) WHERE source_lat IS NOT NULL AND source_lon IS NOT NULL GROUP BY ALL
+), nearest AS (
+    SELECT source_ip, geonameid, name, state,
+        2 * 6371 * asin(sqrt(least(1, sin(radians(g.lat - s.lat) / 2) ^ 2
+            + cos(radians(s.lat)) * cos(radians(g.lat)) * sin(radians(g.lon - s.lon) / 2) ^ 2)))
+            AS distance_km
+    FROM sources s, ({BUILD_GAZETTEER}) g
+    WHERE distance_km <= 50
+    QUALIFY row_number() OVER (PARTITION BY source_ip ORDER BY round(distance_km, 9), geonameid) = 1
+)
+FROM sources LEFT JOIN nearest USING (source_ip)
+"""

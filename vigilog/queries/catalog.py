@@ -46,3 +46,9 @@ def all_queries() -> dict[str, Query]:
         and function.__module__ == module.__name__
         and name[0] != "_"
     }
+
+
+def options_of(query: Query) -> dict[str, object]:
+    """The optional parameters of a query, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {option.name: option.default for option in parameters if option.default != option.empty}

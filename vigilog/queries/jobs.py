@@ -1,4 +1,4 @@
-"""The three entry points from end to end: enrichment, exploration and profiling."""
+"""The entry points from end to end: enrichment, exploration and profiling."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.operators import payloads
+from vigilog.operators.correlogram import MAX_LAG
+from vigilog.operators.flows import TOP_COUNTRIES
 from vigilog.plans import ingest, reports
 from vigilog.plans.enrichment import EnrichmentPaths, run_enrichment
 from vigilog.sources import archive
 from vigilog.sources.files import child
 from vigilog.sources.tables import load, table_path
+from vigilog.streaming.replay import deliveries
 from vigilog.workspace import scratch_folder
 
 
@@ -27,7 +30,8 @@ def enrich_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "enrich-files")
     archive.restore_log_files(load(spark, data_dir, "log_files"), child(folder, "files"))
     ingest.ingest_log(spark, child(folder, "files"), child(folder, "log"))
-    paths = replace(EnrichmentPaths.in_folder(data_dir), log=child(folder, "log", "accepted"))
+    accepted = ingest.outcome_folder(child(folder, "log"), "accepted")
+    paths = replace(EnrichmentPaths.in_folder(data_dir), log=accepted)
     enriched = run_enrichment(spark, paths, child(folder, "enriched")).table
 
     shown = [
@@ -50,10 +54,36 @@ def enrich_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def attack_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def attack_exploration_report(
+    spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES, max_lag: int = MAX_LAG
+) -> DataFrame:
     """Save all exploration reports in one run, and list their sizes and control totals."""
     log, ranges = table_path(data_dir, "attack_log"), table_path(data_dir, "ip_ranges")
-    return reports.run_exploration_report(spark, log, ranges, scratch_folder(spark, "exploration"))
+    return reports.run_exploration_report(
+        spark, log, ranges, scratch_folder(spark, "exploration"), top_countries=k, max_lag=max_lag
+    )
+
+
+def explore_log_files(
+    spark: SparkSession,
+    data_dir: str,
+    rows: str = "source_country",
+    columns: str = "severity",
+    k: int = 15,
+    max_lag: int = 120,
+) -> DataFrame:
+    """Report on the archived CSV files after each of two deliveries, and show the last reports.
+
+    The files are restored into one growing folder, every other one compressed.
+    """
+    folder, ranges = scratch_folder(spark, "explore-files"), table_path(data_dir, "ip_ranges")
+    landing, is_odd = child(folder, "files"), F.pmod("file_id", F.lit(2)) == 1
+    options = {"rows": rows, "columns": columns, "top_countries": k, "max_lag": max_lag}
+    for number, delivery in enumerate(deliveries(load(spark, data_dir, "log_files"), 2, "file_id")):
+        archive.restore_log_files(delivery.where(~is_odd), child(landing, f"{number}-plain"))
+        archive.restore_log_files(delivery.where(is_odd), child(landing, f"{number}-gzip"), "gzip")
+        report = reports.run_custom_report(spark, landing, ranges, child(folder, "out"), **options)
+    return report.side_by_side()
 
 
 def profile_and_map_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.operators import devices, payloads, translation
+from vigilog.operators import devices, indicators, payloads, translation
 from vigilog.plans import enrichment
 from vigilog.queries.lookups import range_index
-from vigilog.sources.tables import load
+from vigilog.schemas import GLOSSARY
+from vigilog.sources.tables import load, read_table, table_path
 from vigilog.workspace import scratch_folder
 
 
@@ -45,10 +46,18 @@ def payload_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_language(log, load(spark, data_dir, "lexicon"))
 
 
-def payload_translation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit table with each payload's filler words in English, and why the rest is not."""
+def payload_translation(
+    spark: SparkSession, data_dir: str, glossary: str | None = None
+) -> DataFrame:
+    """The audit table with each payload's language and its words in English, from a glossary."""
+    entries = read_table(spark, glossary or table_path(data_dir, "glossary"), GLOSSARY)
     audited = payloads.audit(load(spark, data_dir, "attack_log"))
-    return translation.translate_payloads(audited, translation.filler_glossary(spark))
+    return translation.translate_payloads(audited, entries)
+
+
+def payload_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domains, addresses and hashes that payloads mention, with when and by whom."""
+    return indicators.payload_indicators(load(spark, data_dir, "attack_log"))
 
 
 def device_fields(spark: SparkSession, data_dir: str) -> DataFrame:

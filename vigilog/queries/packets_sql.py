@@ -1,6 +1,6 @@
 """DuckDB statements for the packet, payload and user-agent queries."""
 
-from vigilog.queries._shared_sql import ADDRESS_LOCATIONS, AUDITED_LOG
+from vigilog.queries._shared_sql import ADDRESS_LOCATIONS, AUDITED_LOG, TIMED_LOG, ipv4_number
 
 PAYLOAD_AUDIT = f"""
 SELECT row_id, payload_length, header_diff, valid_headers,
@@ -79,3 +79,21 @@ FROM attack_log JOIN ({DEVICE_FIELDS}) USING (row_id)
 WHERE product IS NOT NULL AND attack_type IS NOT NULL
 GROUP BY product, main_platform, attack_type
 """
+
+PAYLOAD_INDICATORS = rf"""
+WITH tokens AS (
+    SELECT DISTINCT row_id, source_ip, malware_indicators, event_time,
+        translate(trim(unnest(regexp_extract_all(payload, '[\pL0-9._-]+')), '.'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS indicator
+    FROM ({TIMED_LOG})
+)
+SELECT CASE WHEN {ipv4_number("indicator")} IS NOT NULL THEN 'ipv4'
+        WHEN regexp_full_match(indicator, '[0-9a-f]+') AND length(indicator) IN (32, 40, 64)
+            AND len(list_distinct(string_split(indicator, ''))) >= 3 THEN 'hash'
+        WHEN regexp_full_match(indicator, '([a-z0-9]([a-z0-9-]*[a-z0-9])?\.)+[a-z][a-z]+')
+            THEN 'domain' END AS kind,
+    indicator, count(*) AS n, count(*) FILTER (malware_indicators = 'IoC Detected') AS n_flagged,
+    count(DISTINCT source_ip) AS n_sources,
+    min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM tokens WHERE kind IS NOT NULL GROUP BY ALL
+"""

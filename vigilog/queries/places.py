@@ -66,8 +66,8 @@ def historic_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_log(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Save each record's coordinates, found by name or alias, and apart the unresolved ones."""
-    log, names = load(spark, data_dir, "attack_log"), place_names(spark, data_dir)
-    return enrichment.save_geocoded(log, names, tables or scratch_folder(spark, "geocode")).table
+    located = geocode.geocode(load(spark, data_dir, "attack_log"), place_names(spark, data_dir))
+    return enrichment.save_geocoded(located, tables or scratch_folder(spark, "geocode")).table
 
 
 def unresolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:

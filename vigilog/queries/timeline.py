@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.operators import bursts, geoip, series
-from vigilog.operators.correlogram import acf_table, correlogram, pacf_table
+from vigilog.operators.correlogram import MAX_LAG, acf_table, correlogram, pacf_table
 from vigilog.operators.series import DailySeries
 from vigilog.plans import learning
 from vigilog.queries.lookups import range_index
@@ -21,22 +21,27 @@ def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_counts(DailySeries.of(load(spark, data_dir, "attack_log")))
 
 
-def daily_acf(spark: SparkSession, data_dir: str) -> DataFrame:
+def _by_type(spark: SparkSession, data_dir: str) -> DailySeries:
+    return DailySeries.of_attack_types(load(spark, data_dir, "attack_log"))
+
+
+def daily_acf(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
     """The autocorrelation of each attack type's daily counts, which shows their rhythms."""
-    return acf_table(correlogram(DailySeries.of_attack_types(load(spark, data_dir, "attack_log"))))
+    return acf_table(correlogram(_by_type(spark, data_dir), max_lag))
 
 
-def daily_pacf(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_pacf(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
     """The partial autocorrelation of each type's daily counts, which suggests model orders."""
-    return pacf_table(correlogram(DailySeries.of_attack_types(load(spark, data_dir, "attack_log"))))
+    return pacf_table(correlogram(_by_type(spark, data_dir), max_lag))
 
 
-def country_correlograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_correlograms(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
     """Both correlations for the daily series of every source country and attack type."""
     log = load(spark, data_dir, "attack_log")
     located = geoip.locate_roles(log, range_index(spark, data_dir), ["source"], ["country"])
     known = F.col("source_country").isNotNull() & F.col("attack_type").isin(*ATTACK_TYPES)
-    return correlogram(DailySeries.of(located, by=["source_country"]).where(known)).drop("n_days")
+    daily = DailySeries.of(located, by=["source_country"]).where(known)
+    return correlogram(daily, max_lag).drop("n_days")
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +49,14 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.weekday_hour_profile(load(spark, data_dir, "attack_log"))
 
 
-def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_spikes(
+    spark: SparkSession,
+    data_dir: str,
+    baseline_days: int = series.BASELINE_DAYS,
+    threshold: float = series.SPIKE_THRESHOLD,
+) -> DataFrame:
     """The days on which an attack type far exceeds its preceding four weeks."""
-    return series.daily_spikes(DailySeries.of_attack_types(load(spark, data_dir, "attack_log")))
+    return series.daily_spikes(_by_type(spark, data_dir), baseline_days, threshold)
 
 
 def source_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilog.operators import crosstab, features, flows, geoip, profile
-from vigilog.operators.flows import FLOW_ATTRIBUTES
+from vigilog.operators.flows import FLOW_ATTRIBUTES, TOP_COUNTRIES
 from vigilog.queries.lookups import range_index
 from vigilog.sources.tables import load
 
@@ -33,30 +33,38 @@ def _features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return features.feature_columns(log, range_index(spark, data_dir), columns)
 
 
-def top_countries(spark: SparkSession, data_dir: str, k: int = flows.TOP_COUNTRIES) -> DataFrame:
+def feature_crosstab(
+    spark: SparkSession, data_dir: str, rows: str = "attack_type", columns: str = "action_taken"
+) -> DataFrame:
+    """Any two columns of the feature table against each other, in percent of the grand total."""
+    chosen = _features(spark, data_dir, rows, columns)
+    return crosstab.percent_tables(chosen, {"chosen": (rows, columns)}).drop("crosstab")
+
+
+def top_countries(spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES) -> DataFrame:
     """Each record's three countries, with all but the most frequent of a role called ``other``."""
     countries = _features(spark, data_dir, "row_id", *flows.COUNTRY_PATH)
     return flows.fold_rare_values(countries, flows.COUNTRY_PATH, k)
 
 
-def _country_flow(spark: SparkSession, data_dir: str) -> flows.CountryFlow:
+def _country_flow(spark: SparkSession, data_dir: str, k: int) -> flows.CountryFlow:
     log, index = load(spark, data_dir, "attack_log"), range_index(spark, data_dir)
-    return flows.CountryFlow(geoip.locate_roles(log, index, fields=["country"]))
+    return flows.CountryFlow(geoip.locate_roles(log, index, fields=["country"]), k)
 
 
-def country_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_paths(spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES) -> DataFrame:
     """Records per path from source through proxy to destination country."""
-    return _country_flow(spark, data_dir).paths()
+    return _country_flow(spark, data_dir, k).paths()
 
 
-def country_flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_flow_nodes(spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES) -> DataFrame:
     """The numbered nodes of the country flow diagram."""
-    return _country_flow(spark, data_dir).nodes()
+    return _country_flow(spark, data_dir, k).nodes()
 
 
-def country_flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_flow_links(spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES) -> DataFrame:
     """The weighted links of the country flow diagram."""
-    return _country_flow(spark, data_dir).links()
+    return _country_flow(spark, data_dir, k).links()
 
 
 def _attributes(spark: SparkSession, data_dir: str, attributes: Sequence[str]) -> DataFrame:
@@ -64,30 +72,42 @@ def _attributes(spark: SparkSession, data_dir: str, attributes: Sequence[str]) -
 
 
 def attribute_crosstab(
-    spark: SparkSession, data_dir: str, attributes: Sequence[str] = FLOW_ATTRIBUTES
+    spark: SparkSession,
+    data_dir: str,
+    attributes: Sequence[str] = FLOW_ATTRIBUTES,
+    k: int = TOP_COUNTRIES,
 ) -> DataFrame:
     """The records of each attack type for every observed combination of attributes."""
-    records = flows.flow_records(_attributes(spark, data_dir, attributes), attributes)
+    records = flows.flow_records(_attributes(spark, data_dir, attributes), attributes, k)
     return crosstab.class_counts(records, attributes)
 
 
 def attribute_flow_nodes(
-    spark: SparkSession, data_dir: str, attributes: Sequence[str] = FLOW_ATTRIBUTES
+    spark: SparkSession,
+    data_dir: str,
+    attributes: Sequence[str] = FLOW_ATTRIBUTES,
+    k: int = TOP_COUNTRIES,
 ) -> DataFrame:
     """The numbered nodes of the attribute flow diagram."""
-    return flows.AttributeFlow(_attributes(spark, data_dir, attributes), attributes).nodes()
+    return flows.AttributeFlow(_attributes(spark, data_dir, attributes), attributes, k).nodes()
 
 
 def attribute_flow_links(
-    spark: SparkSession, data_dir: str, attributes: Sequence[str] = FLOW_ATTRIBUTES
+    spark: SparkSession,
+    data_dir: str,
+    attributes: Sequence[str] = FLOW_ATTRIBUTES,
+    k: int = TOP_COUNTRIES,
 ) -> DataFrame:
     """The weighted links of the flow through the attributes to the attack type."""
-    return flows.AttributeFlow(_attributes(spark, data_dir, attributes), attributes).links()
+    return flows.AttributeFlow(_attributes(spark, data_dir, attributes), attributes, k).links()
 
 
 def attribute_class_association(
-    spark: SparkSession, data_dir: str, attributes: Sequence[str] = FLOW_ATTRIBUTES
+    spark: SparkSession,
+    data_dir: str,
+    attributes: Sequence[str] = FLOW_ATTRIBUTES,
+    k: int = TOP_COUNTRIES,
 ) -> DataFrame:
     """How strongly each attribute depends on the attack type, to choose those worth drawing."""
-    records = flows.flow_records(_attributes(spark, data_dir, attributes), attributes)
+    records = flows.flow_records(_attributes(spark, data_dir, attributes), attributes, k)
     return crosstab.class_association(records, attributes)

@@ -197,3 +197,14 @@ observed AS MATERIALIZED ({union_all(_OBSERVED, _ATTRIBUTES)}), cells AS (
 )
 SELECT attribute, n, n_levels, chi_square, sqrt(chi_square / (n * (m - 1))) AS cramers_v FROM scored
 """
+
+FEATURE_CROSSTAB = """
+WITH pairs AS (
+    SELECT row_id, attack_type AS row_value, action_taken AS col_value
+    FROM attack_log WHERE attack_type IS NOT NULL AND action_taken IS NOT NULL
+)
+SELECT row_value, col_value, count(row_id) AS n, 100 * n / (SELECT count(*) FROM pairs) AS pct
+FROM (SELECT DISTINCT row_value FROM pairs) CROSS JOIN (SELECT DISTINCT col_value FROM pairs)
+LEFT JOIN pairs USING (row_value, col_value)
+GROUP BY row_value, col_value
+"""

@@ -31,9 +31,14 @@ def describe_groups(values: DataFrame, group: str, levels: Sequence[object]) ->
     Spark's exact ``percentile`` would hold a group's values in one task. Here equal values are
     counted first, and a distributed running total finds the positions of the quartiles.
     """
+    counted = values.groupBy(group, F.col("value").cast("double").alias("value")).count()
+    return describe_counted(counted, group, levels)
+
+
+def describe_counted(counted: DataFrame, group: str, levels: Sequence[object]) -> DataFrame:
+    """:func:`describe_groups` from the ``count`` of each group and ``value``."""
     value, weight = F.col("value"), F.col("weight")
-    counted = values.groupBy(group, value.cast("double").alias("value")).count()
-    empty = constant_rows(values.sparkSession, group, levels).withColumn("count", F.lit(0))
+    empty = constant_rows(counted.sparkSession, group, levels).withColumn("count", F.lit(0))
     weighted = stack([counted.where(F.col(group).isin(*levels)), empty]).withColumn(
         "weight", F.when(value.isNull(), 0).otherwise(F.col("count"))
     )

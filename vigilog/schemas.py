@@ -79,6 +79,9 @@ IP_RANGES = _schema(ip_start=LONG, ip_end=LONG, lat=DOUBLE, lon=DOUBLE, country=
 IP_BLOCKS = _schema(network=TEXT, lat=DOUBLE, lon=DOUBLE, country=TEXT, city=TEXT)
 LEXICON = _schema(word=TEXT)
 LANGUAGE_SAMPLES = _schema(sample_id=LONG, text=TEXT, label=TEXT)
+GLOSSARY = _schema(entry_id=LONG, word=TEXT, language=TEXT, english=TEXT)
+IP_RELEASES = _schema(release_id=LONG, valid_from=MOMENT, stored_in=TEXT)
+IP_RANGE_ARCHIVE = StructType([*_schema(range_id=LONG, release_id=LONG), *IP_RANGES])
 
 TABLES = {
     "attack_log": ATTACK_LOG,
@@ -91,4 +94,7 @@ TABLES = {
     "ip_blocks": IP_BLOCKS,
     "lexicon": LEXICON,
     "language_samples": LANGUAGE_SAMPLES,
+    "glossary": GLOSSARY,
+    "ip_releases": IP_RELEASES,
+    "ip_range_archive": IP_RANGE_ARCHIVE,
 }

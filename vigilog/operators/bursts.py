@@ -16,7 +16,8 @@ from vigilog.relational.lookup import Lookup
 from vigilog.workspace import materialize
 
 GAP_SECONDS = 30 * 60
-BURST_COLUMNS = ("source_ip", "first_seen", "last_seen", "n", "n_targets")
+
+_BURST_KEY = ["source_ip", "first_seen", "last_seen"]
 
 
 def slot_of(moment: Column, gap_seconds: int = GAP_SECONDS) -> Column:
@@ -40,29 +41,49 @@ def slot_activity(log: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
             F.max(moment).alias("last_seen"),
             F.count("*").alias("n"),
         )
+        .drop("slot")
     )
 
 
-def bursts_of_activity(activity: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """The bursts in :func:`slot_activity`, which may be the union of several loads."""
+def burst_targets(activity: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Merge ``activity`` into one row per burst and destination, with the whole burst's times.
+
+    The input may mix rows of :func:`slot_activity` with earlier results of this function.
+    """
+    activity = activity.withColumn("slot", slot_of(F.col("first_seen"), gap_seconds))
     in_order = Window.partitionBy("source_ip").orderBy("slot")
-    previous_end = F.lag(epoch_seconds(F.col("last_seen"))).over(in_order)
-    pause = epoch_seconds(F.col("first_seen")) - previous_end
-    numbered_slots = (
+    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = epoch_seconds(F.col("first_seen")) - epoch_seconds(F.col("reached"))
+    burst = Window.partitionBy("source_ip", "burst")
+    slots = (
         activity.groupBy("source_ip", "slot")
         .agg(*_span())
-        .withColumn("after_pause", pause > gap_seconds)
-        .select("source_ip", "slot", F.count_if("after_pause").over(in_order).alias("burst"))
+        .withColumn("reached", reached)
+        .withColumn("burst", F.count_if(pause > gap_seconds).over(in_order))
+        .select(
+            "source_ip",
+            "slot",
+            F.min("first_seen").over(burst).alias("first_seen"),
+            F.max("last_seen").over(burst).alias("last_seen"),
+        )
     )
+    counts = activity.drop("first_seen", "last_seen")
     return (
-        Lookup.stored(numbered_slots)
-        .attach(activity, ["source_ip", "slot"], spread_by=["destination_ip"])
-        .groupBy("source_ip", "burst")
-        .agg(*_span(), F.sum("n").alias("n"), F.count_distinct("destination_ip").alias("n_targets"))
-        .select(*BURST_COLUMNS)
+        Lookup.stored(slots)
+        .attach(counts, ["source_ip", "slot"], spread_by=["destination_ip"])
+        .groupBy(*_BURST_KEY, "destination_ip")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
+def summarize_bursts(targets: DataFrame) -> DataFrame:
+    """One row per burst of :func:`burst_targets`, with its records and its distinct targets."""
+    return targets.groupBy(_BURST_KEY).agg(
+        F.sum("n").alias("n"), F.count("destination_ip").alias("n_targets")
     )
 
 
 def source_bursts(log: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """The bursts of a whole log. A pause of exactly the gap continues a burst."""
-    return bursts_of_activity(materialize(slot_activity(log, gap_seconds)), gap_seconds)
+    activity = materialize(slot_activity(log, gap_seconds))
+    return summarize_bursts(burst_targets(activity, gap_seconds))

@@ -7,7 +7,7 @@ There must be one writer per table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,17 +60,25 @@ class SnapshotTable(_NumberedFolders):
 
     def read(self, through: int | None = None) -> DataFrame:
         """The newest finished version, or the newest up to ``through``."""
+        if through is not None and self.has(through):
+            return self.spark.read.parquet(self.folder(through))
         return self.spark.read.parquet(self._folders(through)[-1])
 
     def next_step(self) -> int:
         """The number after the newest finished version; 0 for a new table."""
         return max(self.steps(), default=-1) + 1
 
+    def before(self, step: int) -> DataFrame | None:
+        """The version that ``step`` builds on. Steps are only listed if the one before is absent."""
+        if self.has(step - 1) or any(earlier < step for earlier in self.steps()):
+            return self.read(through=step - 1)
+        return None
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], step: int) -> None:
         """Replace or add the rows of ``changes``, which is unique on ``keys``. Null is a key."""
-        if self.steps():
+        if (stored := self.before(step)) is not None:
             same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            kept = self.read().alias("old").join(changes.alias("new"), same_key, "left_anti")
+            kept = stored.alias("old").join(changes.alias("new"), same_key, "left_anti")
             changes = changes.unionByName(kept)
         self.write(changes, step)
 
@@ -78,6 +86,57 @@ class SnapshotTable(_NumberedFolders):
         self, totals: DataFrame, keys: Sequence[str], combine: Sequence[Column], step: int
     ) -> None:
         """Fold partial ``totals`` into the stored ones with the aggregates in ``combine``."""
-        if self.steps():
-            totals = totals.unionByName(self.read())
+        if (stored := self.before(step)) is not None:
+            totals = totals.unionByName(stored)
         self.write(totals.groupBy(*keys).agg(*combine), step)
+
+
+class PartitionedTable:
+    """A table in named parts, of which each step replaces a few and leaves the rest in place.
+
+    A manifest tells which step last wrote each part. It is saved after the rows and so commits the
+    step. However many steps there have been, a part is read from a single folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._rows = _NumberedFolders(spark, files.child(path, "rows"))
+        self._manifest = SnapshotTable(spark, files.child(path, "manifest"))
+        self._no_rows = files.child(path, "schema")
+
+    def has(self, step: int) -> bool:
+        """Whether ``step`` has finished."""
+        return self._manifest.has(step)
+
+    def last_step(self) -> int:
+        """The newest finished step; -1 for a new table."""
+        return self._manifest.next_step() - 1
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """All rows after the newest step, or the newest up to ``through``."""
+        return self._spark.read.parquet(self._no_rows, *self._folders(self._manifest.read(through)))
+
+    def update(
+        self, parts: DataFrame, change: Callable[[list[DataFrame]], DataFrame], step: int
+    ) -> None:
+        """Replace each ``part`` in ``parts``, all of them or none.
+
+        ``change`` gets a list with a table of their present rows, if they have any. It returns the
+        new rows, each with one of those parts in a text column ``part``.
+        """
+        manifest = self._manifest.before(step)
+        folders = [] if manifest is None else self._folders(manifest.join(parts, "part", "semi"))
+        rows = change([self._spark.read.parquet(*folders)] if folders else [])
+        if manifest is None:
+            save(rows.drop("part").limit(0), self._no_rows)
+
+        saved = save(rows.hint("rebalance", "part"), self._rows.folder(step), ["part"])
+        entries = saved.select("part", F.lit(step).cast("long").alias("step")).distinct()
+        if manifest is not None:
+            entries = entries.unionByName(manifest.join(parts, "part", "anti"))
+        self._manifest.write(entries, step)
+
+    def _folders(self, entries: DataFrame) -> list[str]:
+        return [
+            files.child(self._rows.folder(step), f"part={part}") for part, step in entries.collect()
+        ]

@@ -1,53 +1,58 @@
 """Bursts of attacks per source, kept current as records arrive in any order.
 
 Spark's session windows would need a watermark, which drops late records, and would keep all the
-targets of a burst in one state row. This job keeps two tables that only grow instead:
+targets of a burst in one state row. This job keeps a table with a row per burst and target instead,
+divided into parts by time and by a hash of the source. A batch reads and replaces only the parts
+that could hold a burst near one of its records, and extends those bursts from their saved totals.
 
-* ``activity``: each batch's counts per source, time slot and destination.
-* ``burst_changes``: the bursts that a batch recomputed, and a mark for those that it superseded.
-
-A batch recomputes only the bursts that it touches, so what it writes does not grow with history,
-and it reads no further back than its oldest record requires.
+Time is cut into cells on several levels, each four times coarser than the last. A burst belongs to
+the finest level whose cells are no shorter than it, and there to the cell in which it ends. So a
+record looks into three cells per level at most, however late it is or long its burst has lasted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vigilog.operators.bursts import (
-    BURST_COLUMNS,
-    GAP_SECONDS,
-    bursts_of_activity,
-    slot_activity,
-    slot_of,
-)
+from vigilog.functions.times import epoch_seconds
+from vigilog.operators.bursts import GAP_SECONDS, burst_targets, slot_activity, summarize_bursts
 from vigilog.relational.columns import stack
-from vigilog.relational.lookup import Lookup
-from vigilog.relational.ranking import best_per_key
 from vigilog.sources.files import child
-from vigilog.sources.versioned import AppendTable, SnapshotTable
+from vigilog.sources.versioned import PartitionedTable, SnapshotTable
 from vigilog.streaming.job import StreamJob
 from vigilog.workspace import materialize
 
-_SLOT_KEY = ["source_ip", "slot"]
-
+CELL_DAYS = 7
+SOURCE_SHARDS = 4
 
-def _current(changes: DataFrame) -> DataFrame:
-    """The bursts that stand after ``changes``. Within a batch, a new burst outlasts a mark."""
-    latest = best_per_key(changes, ["source_ip", "first_seen"], [F.desc("batch_id"), "superseded"])
-    return latest.where(~F.col("superseded")).select(*BURST_COLUMNS)
+_LEVEL_FACTOR = 4
+_DAY_SECONDS = 86_400
+_CALENDAR_SECONDS = 10_000 * 366 * _DAY_SECONDS
 
 
 class BurstStream(StreamJob):
-    """Groups each source's records into bursts. A late record may extend or join earlier ones."""
-
-    def __init__(self, spark: SparkSession, output: str, gap_seconds: int = GAP_SECONDS) -> None:
+    """Groups each source's records into bursts. A late record may extend or join earlier ones.
+
+    ``cell_days`` and ``source_shards`` set the size of a part, which is what one late record makes
+    a batch read. Like the gap, they must stay the same for the life of ``output``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        gap_seconds: int = GAP_SECONDS,
+        cell_days: int = CELL_DAYS,
+        source_shards: int = SOURCE_SHARDS,
+    ) -> None:
         super().__init__(spark, output)
-        self._gap = gap_seconds
-        self.activity = AppendTable(spark, child(output, "activity"))
-        self.changes = AppendTable(spark, child(output, "burst_changes"))
+        self._gap, self._n_shards = gap_seconds, source_shards
+        self._widths = [cell_days * _DAY_SECONDS]
+        while self._widths[-1] < _CALENDAR_SECONDS:
+            self._widths.append(self._widths[-1] * _LEVEL_FACTOR)
+        self.targets = PartitionedTable(spark, child(output, "burst_targets"))
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         needed = records.select("ts", "source_ip", "destination_ip")
@@ -55,53 +60,47 @@ class BurstStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Running it again completes what is missing and doubles nothing."""
-        if self.changes.has(batch_id):
+        if self.targets.has(batch_id):
             return
-        arrived = slot_activity(batch, self._gap)
-        self.activity.write(arrived, batch_id)
-        arrived = self.spark.read.schema(arrived.schema).parquet(self.activity.folder(batch_id))
+        arrived = materialize(slot_activity(batch, self._gap))
+
+        def merge(saved: list[DataFrame]) -> DataFrame:
+            merged = burst_targets(stack([arrived, *saved]), self._gap)
+            return merged.withColumn("part", self._part_of_burst())
 
-        if self.changes.steps():
-            changes = self._recompute_near(arrived)
-        else:
-            changes = bursts_of_activity(arrived, self._gap).withColumn("superseded", F.lit(False))
-        self.changes.write(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        self.targets.update(self._parts_near(arrived), merge, batch_id)
 
     def result(self) -> DataFrame:
-        return _current(self.changes.read())
+        return summarize_bursts(self.targets.read())
 
     def publish(self) -> DataFrame:
         """Save the standing bursts as the plain table ``bursts``, for readers outside this job."""
         table = SnapshotTable(self.spark, child(self.output, "bursts"))
-        last_batch = self.changes.steps()[-1]
-        table.write(_current(self.changes.read(through=last_batch)), last_batch)
+        last_batch = self.targets.last_step()
+        table.write(summarize_bursts(self.targets.read(last_batch)), last_batch)
         return table.read()
 
-    def _recompute_near(self, arrived: DataFrame) -> DataFrame:
-        """Supersede the bursts in or next to the ``arrived`` slots by what their slots now give.
-
-        A later version of a burst is never narrower, so whenever one version lies that close, the
-        latest does too. The history can thus be filtered before its versions are compared.
-        """
-        new_slots = Lookup.stored(arrived.select(*_SLOT_KEY).distinct())
-        versions = self._slots(self._reaching(self.changes.read(), arrived), margin=1)
-        touched = materialize(_current(new_slots.attach(versions, _SLOT_KEY, "left_semi")))
-
-        affected = Lookup.measured(self._slots(touched).select(*_SLOT_KEY).union(new_slots.table))
-        history = self._reaching(self.activity.read(), stack([arrived, touched]))
-        activity = affected.attach(history, _SLOT_KEY, "left_semi", spread_by=["destination_ip"])
-        fresh = bursts_of_activity(materialize(activity), self._gap)
-        marks = touched.withColumn("superseded", F.lit(True))
-        return fresh.withColumn("superseded", F.lit(False)).union(marks)
-
-    def _reaching(self, history: DataFrame, rows: DataFrame) -> DataFrame:
-        """Let the scan of ``history`` skip what ended over two slots before ``rows`` begin."""
-        start = F.min("first_seen") - F.make_dt_interval(secs=F.lit(2 * self._gap))
-        # As text, the time does not pass through Python's time zone.
-        earliest = rows.agg(start.cast("string")).first()[0]
-        return history.where(F.col("last_seen") >= F.lit(earliest).cast("timestamp_ntz"))
-
-    def _slots(self, bursts: DataFrame, margin: int = 0) -> DataFrame:
-        """A row per burst and ``slot`` from its first to its last, and ``margin`` beyond."""
-        first, last = (slot_of(F.col(end), self._gap) for end in ("first_seen", "last_seen"))
-        return bursts.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
+    def _part(self, shard: Column, width: Column, cell: Column) -> Column:
+        return F.concat_ws("_", F.lit("s"), shard, width, cell)
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64("source_ip"), F.lit(self._n_shards))
+
+    def _part_of_burst(self) -> Column:
+        first, last = epoch_seconds(F.col("first_seen")), epoch_seconds(F.col("last_seen"))
+        width = F.array_min(F.filter(F.lit(self._widths), lambda width: width >= last - first))
+        return self._part(self._shard(), width, F.floor(last / width))
+
+    def _parts_near(self, activity: DataFrame) -> DataFrame:
+        """Each ``part`` that could hold a burst within the gap of ``activity``, before or after."""
+        finest, width = self._widths[0], F.col("width")
+        first = F.floor((epoch_seconds(F.col("first_seen")) - self._gap) / finest) * finest
+        last = F.floor((epoch_seconds(F.col("last_seen")) + self._gap) / finest) * finest
+        cells = F.sequence(F.floor(F.col("first") / width), F.floor(F.col("last") / width) + 1)
+        return (
+            activity.select(self._shard().alias("shard"), first.alias("first"), last.alias("last"))
+            .distinct()
+            .withColumn("width", F.explode(F.lit(self._widths)))
+            .withColumn("cell", F.explode(cells))
+            .select(self._part(F.col("shard"), width, F.col("cell")).alias("part"))
+        )

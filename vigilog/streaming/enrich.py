@@ -13,10 +13,14 @@ from vigilog.schemas import ADDRESS_COLUMNS, ADDRESS_ROLES
 from vigilog.sources.files import child
 from vigilog.sources.versioned import AppendTable
 from vigilog.streaming.job import StreamJob
+from vigilog.workspace import cached
 
 
 class EnrichStream(StreamJob):
-    """Appends each record once to ``enriched``, and to ``unresolved`` if it got no coordinates."""
+    """Appends each record once to ``enriched``.
+
+    One that got no coordinates also goes to ``unresolved``, with the location that it claimed.
+    """
 
     def __init__(self, spark: SparkSession, output: str, names: Lookup, index: RangeIndex) -> None:
         super().__init__(spark, output)
@@ -39,10 +43,11 @@ class EnrichStream(StreamJob):
             "geo_lat",
             "geo_lon",
             *(f"{role}_country" for role in ADDRESS_ROLES),
+            "geo_location",
         )
-        self.enriched.write(enriched, batch_id)
-        written = self.spark.read.schema(enriched.schema).parquet(self.enriched.folder(batch_id))
-        self.unresolved.write(geocode.unresolved(written), batch_id)
+        with cached(enriched):
+            self.enriched.write(enriched.drop("geo_location"), batch_id)
+            self.unresolved.write(geocode.unresolved(enriched), batch_id)
 
     def result(self) -> DataFrame:
         return self.enriched.read()

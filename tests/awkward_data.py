@@ -75,6 +75,10 @@ PAYLOADS = [
     "NA",
     "".join(map(chr, range(40, 120))),
     "ab" * 9000,
+    "GET http://..Bad-Host.example./a?b=bad-host.EXAMPLE 10.0.0.1. 10.0.0.01 1.2.3.4.5",
+    "a_b.example -a.example a-.example a..example a.e a.e1 1.ex é.example \u212a.example x.yz",
+    f"{'0aF' * 10}00 {'ab' * 16} .{'123f' * 10}. {'123f' * 16} {'123f' * 9} {'123g' * 8}",
+    "a." * 9000 + "example",
 ]
 AGENTS = [
     None,
@@ -124,6 +128,16 @@ NETWORKS = [
     "2001:db8:8000::/33",
     "2001:db8::4/126",
 ]
+RELEASES = [
+    (3, datetime(2023, 2, 5), "ip_range_archive"),
+    (0, datetime(2023, 2, 20, 1, 0, 0, 500), "ip_range_archive"),
+    (2, datetime(2023, 2, 5), "ip_range_archive"),
+    (4, None, "ip_range_archive"),
+    (5, datetime(2023, 3, 12, 2, 30), "ip_ranges"),
+    (6, datetime(2023, 3, 25), "ip_blocks"),
+    (7, datetime(2023, 4, 20), "ip_range_archive"),
+    (8, datetime(2023, 4, 25), "ip_blocks"),
+]
 
 
 def _maybe(rng, usual, odd, odd_share=0.12):
@@ -218,7 +232,7 @@ def _dump_lines(rng, places):
 
 
 def write_awkward_tables(folder, seed=11, n_records=1500):
-    """Write all ten tables into ``folder`` and return its path."""
+    """Write all tables into ``folder`` and return its path."""
     rng = random.Random(seed)
     codes = ["07", "07.0", "7", "7.0", "08", "09", "10", "1.00", None, "", "99"]
     populations = [None, 0, 0, -5, 1, 500, 500, 900, 30_000_000, 30_000_001]
@@ -244,4 +258,12 @@ def write_awkward_tables(folder, seed=11, n_records=1500):
         ip_blocks=[(network, *_location(rng, i)) for i, network in enumerate(NETWORKS)],
         lexicon=[("rosa",), ("aqua",), ("lorem",), ("e",)],
         language_samples=[(i, rng.choice(PAYLOADS), rng.choice(labels)) for i in range(-5, 60)],
+        glossary=[(1, "rosa", "la", "rose"), (2, "aqua", "la", None), (3, "say", "en", "say")],
+        ip_releases=RELEASES,
+        ip_range_archive=[
+            (1000 * release + number, release, *row)
+            for release in (0, 2, 3, 4, 5)
+            for number, row in enumerate(_ranges(rng))
+            if rng.random() < 0.7
+        ],
     )

@@ -10,12 +10,18 @@ from tests.helpers import AS_IF_LARGE, settings, write_tables
 from vigilog.session import build_session
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         8,
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             "spark.sql.maxMetadataStringLength": "1000",
             # A zone with daylight saving exposes any result that depends on the session's zone.

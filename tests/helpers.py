@@ -106,6 +106,21 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that, after the block, holds the plan of each action that ran inside it."""
+    plans, store = [], spark._jsparkSession.sharedState().statusStore()
+
+    def latest(n):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList(max(0, store.executionsCount() - n), n)
+        return [listed.apply(position) for position in range(listed.size())]
+
+    last_before = max((execution.executionId() for execution in latest(1)), default=-1)
+    yield plans
+    plans += [e.physicalPlanDescription() for e in latest(200) if e.executionId() > last_before]
+
+
 def file_stamps(folder):
     """Name and modification time of every file below ``folder``."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import assert_matches_sql, file_stamps, run_sql, tuples
 from vigilog.plans import enrichment
 from vigilog.plans.enrichment import EnrichmentPaths, run_enrichment
+from vigilog.plans.ingest import Ingested
 from vigilog.queries import jobs_sql, packets_sql, places_sql
 from vigilog.sources.tables import InputError, load
 
@@ -73,6 +74,18 @@ def test_resuming_ignores_what_an_earlier_run_left(spark, paths, tmp_path, monke
     assert restart.table.dropna(subset="geo_lat").isEmpty()
 
 
+@pytest.mark.parametrize("skipped_meanwhile", [None, [2, 3]])
+def test_stages_built_without_a_skipped_one_are_redone_once_it_has_run(
+    spark, tiny_dir, paths, tmp_path, skipped_meanwhile
+):
+    run_enrichment(spark, paths, str(tmp_path), skip=[1])
+    if skipped_meanwhile:
+        run_enrichment(spark, paths, str(tmp_path), resume=True, skip=skipped_meanwhile)
+    resumed = run_enrichment(spark, paths, str(tmp_path), resume=True)
+    assert resumed.computed == ((2, 3) if skipped_meanwhile else (1, 2, 3))
+    assert_matches_sql(resumed.table, jobs_sql.ENRICH_LOG, tiny_dir)
+
+
 def test_a_skipped_stage_passes_its_input_on_unless_it_is_saved(spark, tiny_dir, paths, tmp_path):
     nothing = run_enrichment(spark, paths, str(tmp_path), skip=[1, 2, 3])
     assert nothing.computed == ()
@@ -127,12 +140,12 @@ def test_the_job_runs_from_raw_files(spark, tmp_path):
     assert tuples(
         spark.read.parquet(str(output / "gazetteer")), "name", "state"
     ) == [("NA", "West")]
-    quarantine = spark.read.parquet(str(output / "ingested" / "places" / "quarantine"))
+    quarantine = Ingested.read(spark, str(output / "ingested" / "places")).quarantine
     assert tuples(quarantine) == [("too_few_fields", "broken line")]
 
     (output / "geocoded" / "_SUCCESS").unlink()
     ingested = file_stamps(output / "ingested")
-    assert run_enrichment(spark, paths, str(output), resume=True).computed == (1,)
+    assert run_enrichment(spark, paths, str(output), resume=True).computed == (1, 2, 3)
     assert file_stamps(output / "ingested") == ingested
 
 

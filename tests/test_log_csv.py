@@ -1,8 +1,10 @@
 """CSV ingestion against Python's own CSV reader. The broken files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import math
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import (
     assert_same_rows,
+    executed_plans,
     frame,
     run_sql,
     settings,
@@ -21,7 +24,7 @@ from tests.helpers import (
 )
 from vigilog import schemas
 from vigilog.plans import ingest, updates
-from vigilog.queries import ingestion, jobs, jobs_sql, packets_sql, streams_sql
+from vigilog.queries import ingestion, jobs, jobs_sql, packets_sql, streams_sql, timeline, traffic
 from vigilog.sources import log_csv
 from vigilog.sources.tables import load
 
@@ -114,6 +117,23 @@ def test_enriching_files_equals_enriching_their_records(spark, any_dir, tmp_path
     assert_same_rows(jobs.enrich_log_files(spark, any_dir), expected)
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
+def test_exploring_files_equals_exploring_their_records(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    records = [record for _, _, content in _files(data_dir) for record in _accepted(content)]
+    log = [{**r, "row_id": i, "ts": r["ts"] and str(r["ts"])} for i, r in enumerate(records)]
+    stored = write_tables(tmp_path, attack_log=log, ip_ranges=stored_rows(data_dir, "ip_ranges"))
+
+    cells = traffic.feature_crosstab(spark, stored, "source_country", "severity")
+    links = traffic.country_flow_links(spark, stored, k=15)
+    expected = [("crosstab", *cell) for cell in cells.collect()]
+    expected += [("flow", *link[2:], None) for link in links.collect()]
+    for name, query in (("acf", timeline.daily_acf), ("pacf", timeline.daily_pacf)):
+        lags = query(spark, stored, max_lag=120).collect()
+        expected += [(name, r.attack_type, str(r.lag_days), r.n_days, r[name]) for r in lags]
+    assert_same_rows(jobs.explore_log_files(spark, data_dir), expected)
+
+
 def _daily_counts(data_dir):
     _, history = run_sql(streams_sql.STREAM_DAILY_COUNTS, data_dir)
     before = Counter({(day, attack_type): n for day, attack_type, n, _ in history})
@@ -164,6 +184,58 @@ def test_files_read_in_blocks_give_the_same_records(
         assert records(whole_file_bytes) == whole
 
 
+@pytest.mark.parametrize("max_record_bytes", [log_csv.MAX_RECORD_BYTES, 25])
+def test_random_broken_files_give_the_same_records_at_any_threshold(
+    spark, tmp_path, max_record_bytes
+):
+    draw = random.Random(max_record_bytes)
+    pieces = ["a", "é", ",", ",", '"', '""', ',"', '5" disk', "\n", "\n", "\r\n", "\r", "﻿"]
+    for number in range(80):
+        start = draw.choice(["", "﻿", "﻿\n", "﻿\r\n\n", "\n" * 150])
+        body = "".join(draw.choices(pieces, k=draw.choice([0, 5, 40, 200])))
+        content = (start + draw.choice(["Protocol,Payload Data\n"] * 5 + [""]) + body).encode()
+        if number % 8:
+            (tmp_path / f"{number}.csv").write_bytes(content)
+        else:
+            (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(content))
+
+    def outcomes(threshold):
+        records = log_csv.read_records(spark, str(tmp_path), threshold, max_record_bytes)
+        parsed = log_csv.parse_records(records).dropna(subset="record")
+        return tuples(parsed, "reason", "file_path", "record", "protocol", "payload")
+
+    whole = outcomes(2**30)
+    assert {row[0] for row in whole} == {None, "too_few_fields", "too_many_fields", "unclosed_quote"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        assert outcomes(0) == whole and outcomes(200) == whole
+
+
+@pytest.mark.parametrize("threshold", [0, 2**30])
+def test_a_stray_quote_swallows_nothing_and_an_unclosed_one_is_set_aside_by_line(
+    spark, tmp_path, threshold
+):
+    good = "TCP,fine\n" * 1000
+    content = f'﻿\nProtocol,Payload Data\nUDP,5" disk\n{good}UDP,"a\nb"\nICMP,"open\n{good}'
+    (tmp_path / "log.csv").write_text(content, encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        records = log_csv.parse_records(log_csv.read_records(spark, str(tmp_path), threshold))
+        assert Counter(tuples(records, "reason", "payload")) == {
+            (None, '5" disk'): 1,
+            (None, "fine"): 1000,
+            (None, "a\nb"): 1,
+            ("unclosed_quote", '"open'): 1,
+            ("unclosed_quote", "fine"): 1000,
+        }
+
+
+def test_files_are_parsed_once_for_both_outcomes(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("Protocol\nTCP\n")
+    with executed_plans(spark) as plans:
+        result = ingest.ingest_log(spark, str(tmp_path / "log.csv"), str(tmp_path / "out"))
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+    assert (result.accepted.count(), result.quarantine.count()) == (1, 0)
+
+
 def test_quarantine_names_file_and_reason(spark, tmp_path):
     source = tmp_path / "log.csv"
     source.write_bytes(b'Protocol,Payload Data\r\nTCP,"a\r\nb"\r\nUDP\r\nICMP,x,y\r\n \r\n')

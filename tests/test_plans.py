@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.helpers import physical_plan
-from vigilog.queries import addresses, packets, places, profiling, traffic
+from tests.helpers import executed_plans, physical_plan
+from vigilog.queries import addresses, jobs, packets, places, profiling, traffic
 
 
 def _final_plan(rows):
@@ -21,6 +21,8 @@ def _final_plan(rows):
         addresses.map_points,
         places.geocode_cascade,
         packets.device_fields,
+        packets.payload_language,
+        packets.payload_translation,
     ],
 )
 def test_enriching_records_neither_shuffles_them_nor_leaves_the_jvm(spark, tiny_dir, query):
@@ -28,9 +30,10 @@ def test_enriching_records_neither_shuffles_them_nor_leaves_the_jvm(spark, tiny_
     assert not re.search(r"\bExchange |NestedLoop|Cartesian|Python", plan)
 
 
-def test_a_large_range_table_is_still_joined_on_a_key(spark, tiny_dir, without_broadcasts):
+def test_a_large_range_table_is_joined_once_and_on_a_key(spark, tiny_dir, without_broadcasts):
     plan = physical_plan(addresses.geolocate_ip_roles(spark, tiny_dir))
-    assert plan.count("SortMergeJoin") == 3 and "Broadcast" not in plan
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+    assert len(re.findall("FileScan.*ip_ranges", plan)) == 1
 
 
 def test_the_three_roles_share_one_broadcast(spark, tiny_dir):
@@ -67,3 +70,18 @@ def test_payloads_are_shuffled_once_for_a_large_range_table(spark, tiny_dir, wit
     scans = re.findall(r"FileScan parquet \[(.*?)\].*attack_log", plan)
     assert ["payload" in scan for scan in scans] == [True, False]
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "n_passes"),
+    [
+        (jobs.enrich_log, 1),
+        (traffic.attribute_flow_links, 1),
+        (jobs.attack_exploration_report, 3),
+        (jobs.profile_and_map_report, 4),
+    ],
+)
+def test_jobs_pass_over_the_log_no_more_often_than_needed(spark, tiny_dir, query, n_passes):
+    with executed_plans(spark) as plans:
+        query(spark, tiny_dir).collect()
+    assert sum("attack_log.parquet" in plan for plan in plans) == n_passes

@@ -1,11 +1,14 @@
 """What the report jobs and the command line leave in their output folders."""
 
+import gzip
+
 import pytest
 
 from tests.helpers import assert_matches_sql, file_stamps, tuples
 from vigilog import cli
 from vigilog.plans import reports
 from vigilog.queries import addresses_sql, profiling_sql, streams_sql, timeline_sql, traffic_sql
+from vigilog.schemas import LOG_HEADERS
 from vigilog.sources.tables import InputError, load, table_path
 
 
@@ -41,6 +44,62 @@ def test_profiling_twice_reuses_the_locations(spark, tiny_dir, tmp_path):
     _assert_saved_reports_match_sql(spark, tmp_path, names.split(), tiny_dir)
 
 
+def _deliver(path, days):
+    """A made-up CSV file with one record for each of ``days``, and one malformed line."""
+    usual = {"user_info": "secret_user", "attack_type": "DDoS", "protocol": "TCP", "severity": "Low"}
+    records = [{**usual, "ts": f"2023-01-{day:02} 12:00:00"} for day in days]
+    lines = [",".join(record.get(name, "") for name in LOG_HEADERS) for record in records]
+    content = "\n".join([",".join(LOG_HEADERS.values()), *lines, "secret_user,cut"]).encode()
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+
+
+def test_a_second_profile_shows_new_deliveries_and_reuses_the_locations(spark, tiny_dir, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "out"
+    arguments = (spark, str(landing), table_path(tiny_dir, "ip_ranges"), str(output))
+    _deliver(landing / "first.csv", range(1, 4))
+    reports.run_profile_report(*arguments)
+    locations = file_stamps(output / "ip_locations")
+    _deliver(landing / "second.csv.gz", range(4, 9))
+    reports.run_profile_report(*arguments)
+
+    assert file_stamps(output / "ip_locations") == locations
+    assert spark.read.parquet(str(output / "time_range")).first().n_timed == 8
+    assert spark.read.parquet(str(output / "recode_log")).count() == 8
+    staged = repr(spark.read.parquet(str(output / "ingested" / "log" / "records")).collect())
+    assert "secret_user" not in staged
+    assert "user_info" not in repr(spark.read.parquet(str(output / "null_profile")).collect())
+
+
+def test_the_command_line_reports_on_a_compressed_file(spark, tiny_dir, tmp_path, capsys):
+    _deliver(tmp_path / "log.csv.gz", [1, 2, 2, *range(3, 20)])
+    paths = ["--log", str(tmp_path / "log.csv.gz"), "--ranges", table_path(tiny_dir, "ip_ranges")]
+    options = "--crosstab protocol severity --top-countries 2 --max-lag 3".split()
+    assert cli.main(["report", *paths, "--output", str(tmp_path / "out"), *options]) == 0
+    assert "1 malformed records" in capsys.readouterr().out
+    wide = spark.read.parquet(str(tmp_path / "out" / "crosstab_wide"))
+    assert wide.first().asDict() == {"row_value": "TCP", "-1": 100.0}
+    lags = tuples(spark.read.parquet(str(tmp_path / "out" / "daily_pacf")), "lag_days")
+    assert set(lags) == {(0,), (1,), (2,), (3,)}
+
+
+@pytest.mark.parametrize(
+    ("command", "n_rows"),
+    [
+        ("country_flow_nodes k=2", 9),
+        ("attribute_flow_nodes k=2 attributes=source_country", None),
+        ("daily_acf max_lag=4", 15),
+        ("feature_crosstab rows=protocol_tcp columns=severity", 6),
+    ],
+)
+def test_the_command_line_passes_options_to_queries(spark, tiny_dir, tmp_path, command, n_rows):
+    (name, *options), output = command.split(), str(tmp_path / "out")
+    assert cli.main(["query", name, "--data", tiny_dir, "--output", output, "--set", *options]) == 0
+    result = spark.read.parquet(output)
+    assert result.count() == n_rows or result.where("stage <> 'attack_type'").count() == 3
+    assert cli.main(["query", name, "--data", tiny_dir, "--set", "k=many"]) == 1
+
+
 def test_a_half_written_location_table_is_computed_again(spark, tiny_dir, tmp_path):
     log, ranges = load(spark, tiny_dir, "attack_log"), load(spark, tiny_dir, "ip_ranges")
     reports.cached_locations(log.limit(3), ranges, str(tmp_path))

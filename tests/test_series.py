@@ -65,8 +65,30 @@ def test_degenerate_series(spark, counts, pacf):
 def test_a_stray_date_does_not_blow_up_the_work(spark):
     days = ["0001-01-01", "2023-01-01", "2023-01-02", "9999-12-31"]
     log = log_of(spark, [{"ts": f"{day} 00:00:00", "attack_type": "DDoS"} for day in days])
-    correlations = correlogram(DailySeries.of_attack_types(log, ["DDoS"]))
-    assert _by_lag(correlations, "acf")[:3] == pytest.approx([1, 0.5, 0], abs=1e-5)
+    daily = DailySeries.of_attack_types(log, ["DDoS"])
+    assert _by_lag(correlogram(daily), "acf")[:3] == pytest.approx([1, 0.5, 0], abs=1e-5)
+
+    spikes = series.daily_spikes(daily).selectExpr("count(*)", "count(z_score)", "count_if(is_spike)")
+    assert tuples(spikes) == [(3_652_057, 29, 1)]
+    forecasts = forecast.backtest(daily).selectExpr("count(*)", "string(max(event_day))")
+    assert tuples(forecasts) == [(28, "9999-12-30")]
+
+
+def test_stretches_of_the_calendar_join_without_a_seam(spark, monkeypatch):
+    daily = _series(spark, [int(n) for n in np.random.default_rng(1).poisson(2, 60)])
+    whole = tuples(series.daily_spikes(daily, baseline_days=9))
+    monkeypatch.setattr(series, "_STRETCH_DAYS", 4)
+    assert tuples(series.daily_spikes(daily, baseline_days=9)) == whole
+
+
+def test_empty_days_are_crossed_as_if_stepped_through():
+    values = {0: 3, 5: 1, 9: 4, 300: 2, 371: 6, 1500: 5}
+    sparse = sarima.Series(values, 1700)
+    dense = sarima.Series(dict.fromkeys(range(1700), 0) | values, 1700)
+    coefficients = np.array([0.4, 0.97, -0.98])
+    expected = np.array(sarima.predict(dense, 7, coefficients, 14))
+    assert np.array(sarima.predict(sparse, 7, coefficients, 14)) == pytest.approx(expected)
+    assert sarima.fit(sparse, 7) == pytest.approx(sarima.fit(dense, 7))
 
 
 def test_huge_counts_neither_overflow_nor_lose_precision(spark):
@@ -91,8 +113,9 @@ def test_fitting_recovers_the_coefficients_of_a_simulated_series():
     for t in range(8, len(y)):
         noise = e[t] + ma * e[t - 1] + seasonal_ma * e[t - 7] + ma * seasonal_ma * e[t - 8]
         y[t] = y[t - 7] + ar * (y[t - 1] - y[t - 8]) + noise
-    coefficients = sarima.fit(y, 7)
-    _, errors = sarima.predict(y, 7, coefficients, 2)
+    simulated = sarima.Series(dict(enumerate(y)), len(y))
+    coefficients = sarima.fit(simulated, 7)
+    _, errors = sarima.predict(simulated, 7, coefficients, 2)
     assert coefficients == pytest.approx([ar, ma, seasonal_ma], abs=0.05)
     assert errors == pytest.approx([1, np.hypot(1, ar + ma)], rel=0.05)
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.helpers import assert_matches_sql, log_of, tuples
-from vigilog.operators.bursts import source_bursts
+from vigilog.operators.bursts import burst_targets, source_bursts
 from vigilog.queries import packets_sql, streams_sql
 from vigilog.queries.lookups import place_names, range_index
 from vigilog.sources.tables import load
@@ -52,7 +52,8 @@ def test_a_repeated_batch_is_appended_once(spark, tiny_dir, tmp_path):
     )
     _run_every_batch_twice(job, load(spark, tiny_dir, "attack_log"), tmp_path)
     assert_matches_sql(job.result(), streams_sql.STREAM_ENRICH_LOG, tiny_dir)
-    unresolved = f"FROM ({streams_sql.STREAM_ENRICH_LOG}) WHERE geo_lat IS NULL"
+    unresolved = f"""SELECT e.*, geo_location FROM ({streams_sql.STREAM_ENRICH_LOG}) e
+        JOIN attack_log USING (row_id) WHERE geo_lat IS NULL"""
     assert_matches_sql(job.unresolved.read(), unresolved, tiny_dir)
 
 
@@ -84,8 +85,34 @@ def test_late_records_extend_and_join_bursts(spark, tmp_path):
     last = deliver(3, ("09:30:00", "c"), ("11:30:02", "a"))
     assert last == [("09:30:00", "11:00:01", 5, 3), ("11:30:02", "11:30:02", 1, 1), evening]
 
-    rewritten = tuples(job.changes.read().where("batch_id > 0"), "first_seen")
-    assert (datetime(2023, 1, 1, 20),) not in rewritten
+
+def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    def five_days_from(day):
+        """One source never pauses, thirty pass by, and one record belongs to the first weeks."""
+        midnight = datetime(2023, 1, 1) + timedelta(days=day)
+        events = [("tireless", midnight + timedelta(minutes=20 * n)) for n in range(5 * 72)]
+        events += [(f"passing {n}", midnight + timedelta(hours=4 * n)) for n in range(30)]
+        events.append(("passing 1", datetime(2023, 1, 1, 4, 20) + timedelta(days=day // 25 * 5)))
+        return [
+            {"source_ip": source, "ts": str(moment), "destination_ip": f"target {n % 3}"}
+            for n, (source, moment) in enumerate(events)
+        ]
+
+    def counting_merge(activity, gap_seconds):
+        rows_read.append(activity.count())
+        return burst_targets(activity, gap_seconds)
+
+    rows_read, records = [], []
+    monkeypatch.setattr("vigilog.streaming.bursts.burst_targets", counting_merge)
+    job = BurstStream(spark, str(tmp_path), cell_days=1, source_shards=1)
+    for batch_id in range(20):
+        records += five_days_from(5 * batch_id)
+        job.process(log_of(spark, five_days_from(5 * batch_id)), batch_id)
+
+    assert max(rows_read[10:]) <= max(rows_read[:10]) < rows_read[0] + 30
+    assert tuples(job.result()) == tuples(source_bursts(log_of(spark, records)))
+    last_step = spark.read.parquet(str(tmp_path / "burst_targets" / "rows" / "step=19"))
+    assert last_step.count() < job.targets.read().count() / 10
 
 
 def test_bursts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):

@@ -1,39 +1,64 @@
-"""Glossary translation against a regular-expression substitution."""
+"""Translation by glossary, on made-up payloads whose renderings were worked out by hand."""
 
-import regex
+from tests.helpers import frame, log_of, tuples, write_tables
+from vigilog import schemas
+from vigilog.operators.translation import translate_payloads
+from vigilog.queries import packets
+from vigilog.sources.tables import table_path
 
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, log_of, stored_rows, tuples
-from vigilog.operators.translation import FILLER_GLOSSARY, translate_payloads
-from vigilog.queries import packets, packets_sql
+GLOSSARY = [
+    (1, "rosa", "la", ""),
+    (2, "rosa", "la", "rose"),
+    (3, "rosa", "la", "pink"),
+    (4, "ad", "la", "to"),
+    (5, "aquam", "la", "the water"),
+    (6, "nihil", "la", None),
+    (7, "rosa", "qaa", "dew"),
+    (8, "щука", "qaa", r"$1 \pike"),
+    (9, "ad", "en", "advert"),
+    (10, "the", "en", "the"),
+    (11, "get", "la", "never"),
+]
+UNCHANGED = object()
+CASES = [
+    ("Rosa ad aquam.", "la", "translated", "rose to the water.", 1.0),
+    ('  (rosa)\r\n"ad", nihil ignotum!', "la", "partly_translated",
+     '  (rose)\r\n"to", nihil ignotum!', 0.5),
+    ("rosa 8509ad3dcc /aD65 ad.example ad", "la", "translated",
+     "rose 8509ad3dcc /aD65 ad.example to", 1.0),
+    ("Щука rosa", "qaa", "translated", r"$1 \pike dew", 1.0),
+    ("The ad was long", "en", "english", UNCHANGED, 1.0),
+    ("ad", "en", "english", UNCHANGED, 1.0),
+    ("nihil", "la", "no_meanings", UNCHANGED, 0.0),
+    ("xa ye zi rosa", None, "unknown_language", UNCHANGED, 0.0),
+    ("f3c18509ad3dcc77e0ad", None, "encoded", UNCHANGED, None),
+    ("Zm9v/aD65+rosa/YmFyYmF6\nad==", None, "encoded", UNCHANGED, None),
+    ("GET /rosa HTTP/1.1\r\nHost: ad", None, "request", UNCHANGED, None),
+    ("USER rosa\nRETR /ad", None, "request", UNCHANGED, None),
+    ("12 -- 3", None, "no_words", UNCHANGED, None),
+    ("", None, "no_words", UNCHANGED, None),
+    (None, None, "no_payload", UNCHANGED, None),
+    ("ad rosa " * 20_000, "la", "translated", "to rose " * 20_000, 1.0),
+]
 
-WORD = regex.compile(r"\p{L}+")
 
+def test_only_whole_words_of_foreign_prose_are_replaced(spark, either_join):
+    log = log_of(spark, [{"payload": case[0]} for case in CASES]).select("row_id", "payload")
+    found = sorted(translate_payloads(log, frame(spark, schemas.GLOSSARY, GLOSSARY)).collect())
+    for row, (payload, language, status, english, share) in zip(found, CASES, strict=True):
+        english = payload if english is UNCHANGED else english
+        assert row[1:] == (payload, language, status, english, share)
 
-def _translate(payload):
-    if payload is None:
-        return None, "no_payload"
-    known = [word.lower() in FILLER_GLOSSARY for word in WORD.findall(payload)]
-    if not any(known):
-        return None, "no_known_words" if known else "no_words"
-    english = WORD.sub(lambda word: FILLER_GLOSSARY.get(word[0].lower(), word[0]), payload)
-    return english, None if all(known) else "unknown_words"
 
+def test_most_words_of_the_supplied_payloads_are_translated(spark, tiny_dir):
+    result = packets.payload_translation(spark, tiny_dir)
+    share, n_complete = result.selectExpr(
+        "avg(translated_share)", "count_if(translation_status = 'translated')"
+    ).first()
+    assert share > 0.8 and n_complete > 100
 
-def test_every_audit_row_gets_a_translation_or_an_error(spark, any_dir):
-    added = ["payload_english", "translation_error"]
-    translated = packets.payload_translation(spark, any_dir)
-    expected = [
-        (r["row_id"], *_translate(r["payload"])) for r in stored_rows(any_dir, "attack_log")
-    ]
-    assert_same_rows(translated.select("row_id", *added), expected)
-    assert_matches_sql(translated.drop(*added), packets_sql.PAYLOAD_AUDIT, any_dir)
 
-
-def test_a_glossary_may_repeat_words_and_lack_meanings(spark, either_join):
-    entries = [("Rosa", "rose"), ("rosa", "flower"), ("мир", "world"), ("aqua", None), (None, "x")]
-    log = log_of(spark, [{"payload": "ROSA, rosa\nМир 42!"}, {"payload": "aqua"}])
-    translated = translate_payloads(log, frame(spark, "word string, english string", entries))
-    assert tuples(translated, "row_id", "payload_english", "translation_error") == [
-        (1, "flower, flower\nworld 42!", None),
-        (2, None, "no_known_words"),
-    ]
+def test_another_glossary_can_be_named(spark, tiny_dir, tmp_path):
+    empty = table_path(write_tables(tmp_path), "glossary")
+    result = packets.payload_translation(spark, tiny_dir, glossary=empty)
+    assert set(tuples(result, "payload_language")) == {(None,)}

@@ -57,12 +57,12 @@ def test_counterfactuals_swap_whole_terms_within_their_sentence():
 
 
 def test_the_penalty_removes_false_alarms_on_neutral_mentions(spark):
-    # Made-up sentences with a built-in bias: the group is only ever mentioned in toxic ones.
+    # Made-up sentences with a built-in bias: the group is only ever mentioned in toxic ones, and
+    # in some of those no other word gives the label away.
     draw, insults = random.Random(0), ["vile", "rotten", "hateful", "wretched"]
-    rows = [(f"{prose(n, 8)} they are kind", 0) for n in range(300)]
-    for n in range(300, 500):
-        who = "muslims" if n % 3 else "they"
-        rows.append((f"{prose(n, 8)} {who} are {draw.choice(insults)}", 1))
+    rows = [(f"{prose(n, 8)} they are kind", 0) for n in range(400)]
+    rows += [(f"{prose(n, 8)} they are {draw.choice(insults)}", 1) for n in range(400, 500)]
+    rows += [(f"{prose(n, 8)} muslims are {prose(-n, 1, 'qab')}", 1) for n in range(500, 530)]
     labelled = frame(spark, "text string, label int", [*rows, (None, 1), ("text", None)])
     texts = ["muslims are here", "they are rotten", f"{prose(1, 30_000)} are rotten", "", None]
 

@@ -98,7 +98,8 @@ def fit(series: Series, period: int) -> np.ndarray:
     best, radius = np.zeros(len(COEFFICIENTS)), _LARGEST_COEFFICIENT
     for _ in range(_REFINEMENTS):
         candidates = np.clip(best + radius * offsets, -_LARGEST_COEFFICIENT, _LARGEST_COEFFICIENT)
-        best = candidates[_Errors(series, period, candidates).squared.argmin()]
+        losses = _Errors(series, period, candidates).squared
+        best = candidates[np.isclose(losses, losses.min(), rtol=1e-12, atol=0).argmax()]
         radius /= _ZOOM
     return best
 

@@ -18,9 +18,9 @@ ODD_TEXTS = [
     "ONE",
     "two words",
     "1234 !!!",
-    "\x00\x01 \x1c\x85  　",
+    "\x00\x01 \x1c\x85\u00a0\u2028\u3000",
     "日本語のテキスト、句読点。",
-    "é İ ẞ 👩‍👩‍👧 \U00010400",
+    "e\u0301 İ ẞ 👩\u200d👩\u200d👧 \U00010400",
     "a" * 3000,
     "ab " * 900,
     "\n" * 300,

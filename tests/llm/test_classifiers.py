@@ -53,7 +53,7 @@ def test_held_out_languages_are_predicted(spark, data_dir):
 
 def test_counterfactuals_swap_whole_terms_within_their_sentence():
     pairs = counterfactuals("A mango. The man met a MAN! Fine.", [("man", "woman", "person")])
-    assert [swapped for _, swapped in pairs] == [" the woman met a woman", " the person met a person"]
+    assert [after for _, after in pairs] == [" the woman met a woman", " the person met a person"]
 
 
 def test_the_penalty_removes_false_alarms_on_neutral_mentions(spark):

@@ -54,7 +54,8 @@ def test_an_empty_benchmark_leaks_nowhere(spark):
 
 def test_planted_items_are_found_without_python_or_a_shuffle_of_texts(spark, data_dir):
     result = queries.benchmark_leaks(spark, data_dir)
-    assert not any(step in physical_plan(result) for step in ("Python", "Arrow", "hashpartitioning"))
+    plan = physical_plan(result)
+    assert not any(step in plan for step in ("Python", "Arrow", "hashpartitioning"))
     found = by_id(result)
     items = [row["text"] for row in stored_rows(data_dir, "benchmark")]
     pieces = [item[start : start + 30].lower() for item in items for start in range(0, 60, 10)]

@@ -27,7 +27,7 @@ def brute_force(text, k, window):
         if n >= k - 1:
             grams.append(state - (state >> 63 << 64))
     places = range(len(grams))
-    windows = [places[start : start + window] for start in places[: max(1, len(grams) - window + 1)]]
+    windows = [places[n : n + window] for n in places[: max(1, len(grams) - window + 1)]]
     chosen = {min(own, key=lambda place: (grams[place] >> 31, -place)) for own in windows}
     return [(place, grams[place]) for place in sorted(chosen)]
 
@@ -45,7 +45,8 @@ def test_twelve_shared_words_always_share_a_mark_at_the_right_place(spark):
     shared = prose(1, 12, "qab")
     texts = [f"{prose(n, n)} {shared} {prose(n + 50, 20)}" for n in range(40)]
     marks = evaluate(spark, winnow, texts)
-    assert set.intersection(*({(m.position - n, m.hash) for m in own} for n, own in enumerate(marks)))
+    aligned = [{(mark.position - n, mark.hash) for mark in own} for n, own in enumerate(marks)]
+    assert set.intersection(*aligned)
 
 
 def test_likeness_and_spelling(spark):

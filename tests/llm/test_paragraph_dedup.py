@@ -46,7 +46,8 @@ def test_pasted_passages_go_and_short_repeats_stay(spark, small_blocks, either_j
     passages = [prose(seed, 50, "qab") for seed in range(20)]
 
     def around(seed, middle):
-        return f"{prose(seed, draw.randint(1, 80))} a{seed} {middle} z{seed} {prose(seed + 500, 60)}"
+        before, after = prose(seed, draw.randint(1, 80)), prose(seed + 500, 60)
+        return f"{before} a{seed} {middle} z{seed} {after}"
 
     hosts = [around(100 + n, passages[n % 20]) for n in range(60)]
     clean = [around(200 + n, notice) for n in range(20)] + ODD_TEXTS[:-2] * 2

@@ -34,19 +34,22 @@ def textbook_model(counts):
         if not seen:
             return lower(gram[1:])
         freed = sum(discounts[min(count, 3)] for count in seen)
-        return (counts[gram] - discounts[min(counts[gram], 3)] + freed * lower(gram[1:])) / sum(seen)
+        kept = counts[gram] - discounts[min(counts[gram], 3)]
+        return (kept + freed * lower(gram[1:])) / sum(seen)
 
     return probability
 
 
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([100, 50, 30, 20]) == pytest.approx((0.5, 1.1, 5 / 3))
-    assert estimate_discounts([5, 0, 1, 1]) == estimate_discounts([9, 1, 9, 1]) == FALLBACK_DISCOUNTS
+    assert estimate_discounts([5, 0, 1, 1]) == FALLBACK_DISCOUNTS
+    assert estimate_discounts([9, 1, 9, 1]) == FALLBACK_DISCOUNTS
 
 
 def test_probabilities_sum_to_one_after_seen_and_unseen_contexts(spark):
     counts = Counter(grams_of(prose(1, 200), 3))
-    counts.update({context + bytes([n]): 0 for context in (b"ta", b"?a", b"??") for n in range(256)})
+    for context in (b"ta", b"?a", b"??"):
+        counts.update({context + bytes([n]): 0 for n in range(256)})
     rows = [(int.from_bytes(gram, "big"), count) for gram, count in counts.items()]
     smoothed = smoothed_probabilities(frame(spark, "gram long, count long", rows), 3)
     sums = smoothed.groupBy(F.shiftright("gram", 8)).agg(F.count("*"), F.sum("probability"))

@@ -53,7 +53,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path):
         {row["doc_id"]: row["text"] for row in pq.read_table(tmp_path / name).to_pylist()}
         for name, _ in corpus_pipeline.STAGES[:-1]
     )
-    assert set(good) == {n for n, row in by_id(queries.document_quality(spark, tiny_dir)).items() if row.keep}
+    assert set(good) == set(by_id(queries.document_quality(spark, tiny_dir).where("keep")))
 
     ids = sorted(good)
     linked = test_jaccard_join.brute_force([good[doc_id] for doc_id in ids], 5, 80)

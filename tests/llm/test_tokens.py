@@ -17,7 +17,7 @@ from vigilog.llm import bpe, queries, token_counts
 from vigilog.llm.arrays import bytes_of
 from vigilog.llm.pretokens import PATTERN, load_splitter, pretoken_starts, vocabulary_path
 
-PIECES = [*"'' \n\tsrevlldtmS1.<|é日 \x1c", "  ", "'re", " the", "<|endoftext|>", "👍", "²"]
+PIECES = [*"'' \n\tsrevlldtmS1.<|é日\u00a0\x1c", "  ", "'re", " the", "<|endoftext|>", "👍", "²"]
 
 
 def awkward_texts(n):

@@ -1,5 +1,7 @@
 """Every operator and stage on empty tables, nulls, repeated rows and clashing column names."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,7 +62,8 @@ OPERATORS = {
 def table(spark, rows, *clashes):
     docs = frame(spark, queries.TABLES["documents"], rows).coalesce(2)
     extras = {name: F.lit(f"own {name}") for name in (*EXTRAS, *clashes)}
-    return docs.withColumns({**extras, "untyped": F.lit(None), "seen": F.timestamp_seconds(F.lit(9))})
+    extras |= {"untyped": F.lit(None), "seen": F.timestamp_seconds(F.lit(9))}
+    return docs.withColumns(extras)
 
 
 @pytest.mark.parametrize("result", OPERATORS)
@@ -71,7 +74,7 @@ def test_every_row_comes_back_with_its_columns(spark, result):
     assert found.columns[: len(passed.columns)] == passed.columns
     assert [name.lower() for name in found.columns].count(result) == 1
     rows = found.collect()
-    assert sorted(repr(row[: len(passed.columns)]) for row in rows) == sorted(map(repr, tuples(passed)))
+    assert Counter(row[: len(passed.columns)] for row in rows) == Counter(tuples(passed))
 
     if result in ("kept_text", "kept_bytes", "is_first"):
         assert [row.doc_id for row in rows if row.text == COPIED and row[result]] == [5]

@@ -112,7 +112,7 @@ def find_benchmark_leaks(
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """For ``tokens``, each window's ``width``, ``start``, hashed template ``key`` and ``filling``."""
+    """Each window of ``tokens``: ``width``, ``start``, hashed template ``key`` and ``filling``."""
     width, start, template = F.col("width"), F.col("start"), F.col("template")
     hashed = F.transform("tokens", lambda token: F.xxhash64(canonical(token)))
     starts = F.when(F.size(template) >= width, F.sequence(F.lit(0), F.size(template) - width))

@@ -20,7 +20,7 @@ GRAM_WORDS = 5
 WINDOW = 8
 
 # Scripts written without spaces, in which each character counts as a word: Thai, Lao, kana, Han.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 _PLACE_MASK = 2**31 - 1
 _SLICES_PER_PARTITION = 16

@@ -243,7 +243,9 @@ def _open(min_percent: int, target: dict, queries: dict | None) -> Iterator[dict
     asking = _Group.of(queries) if queries else members
     linked = _link_matrix(asking, members, min_percent)
     row_roots, column_roots = _spanning_roots(linked)
-    yield from _link_rows(asking, asking.set_ids[row_roots], row_roots >= 0, linked @ members.copies)
+    n_links = linked @ members.copies
+    yield from _link_rows(asking, asking.set_ids[row_roots], row_roots >= 0, n_links)
+    # Within one group, every set has already been counted as a query.
     n_links = asking.copies @ linked if queries else np.zeros_like(members.copies)
     yield from _link_rows(members, asking.set_ids[column_roots], column_roots >= 0, n_links)
 

@@ -23,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.llm.arrays import Ragged, bounds_of, hash_each, scramble, slices_of, sliding_min, spread
+from vigilog.llm.arrays import (
+    Ragged,
+    bounds_of,
+    hash_each,
+    scramble,
+    slices_of,
+    sliding_min,
+    spread,
+)
 from vigilog.llm.blocks import Block, Columns, Corpus, flat_map_rows
 from vigilog.llm.packets import with_corpus_counts
 from vigilog.llm.removal import REMOVAL_RESULTS, remove_ranges

@@ -7,9 +7,9 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(2, len(words) - 3))])
-        AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(2, len(words) - 3))
+    ]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
@@ -40,11 +40,12 @@ WITH spelled AS (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 99 FOLLOWING)) AS string
     FROM bytes
 ), judged AS (
-    SELECT *, place + 100 <= n AND row_number() OVER (PARTITION BY string ORDER BY doc_id, place) > 1
-        AS repeats
+    SELECT *, place + 100 <= n
+        AND row_number() OVER (PARTITION BY string ORDER BY doc_id, place) > 1 AS repeats
     FROM strings
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING) AS removed
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING)
+        AS removed
     FROM judged
 ), edges AS (
     SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place)

@@ -88,7 +88,7 @@ AGENTS = [
     "Viewer/5.0 (Mac; Intel) Kit/5 (HTML, like Core) Shine/1",
     "Other/9.1.(X11; Linux i686) Swift/2.9",
     "/ ()",
-    "a (b)/1 (; x; )\t y\x0bz w\n",
+    "a (b)/1 (; x; )\t y\x0bz\u00a0w\n",
     "a/1\n2 (p\nq) r",
     "a/1 (unclosed",
     "a/1/2 (x)",

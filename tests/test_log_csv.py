@@ -189,9 +189,9 @@ def test_random_broken_files_give_the_same_records_at_any_threshold(
     spark, tmp_path, max_record_bytes
 ):
     draw = random.Random(max_record_bytes)
-    pieces = ["a", "é", ",", ",", '"', '""', ',"', '5" disk', "\n", "\n", "\r\n", "\r", "﻿"]
+    pieces = ["a", "é", ",", ",", '"', '""', ',"', '5" disk', "\n", "\n", "\r\n", "\r", "\ufeff"]
     for number in range(80):
-        start = draw.choice(["", "﻿", "﻿\n", "﻿\r\n\n", "\n" * 150])
+        start = draw.choice(["", "\ufeff", "\ufeff\n", "\ufeff\r\n\n", "\n" * 150])
         body = "".join(draw.choices(pieces, k=draw.choice([0, 5, 40, 200])))
         content = (start + draw.choice(["Protocol,Payload Data\n"] * 5 + [""]) + body).encode()
         if number % 8:
@@ -205,7 +205,8 @@ def test_random_broken_files_give_the_same_records_at_any_threshold(
         return tuples(parsed, "reason", "file_path", "record", "protocol", "payload")
 
     whole = outcomes(2**30)
-    assert {row[0] for row in whole} == {None, "too_few_fields", "too_many_fields", "unclosed_quote"}
+    reasons = {row[0] for row in whole}
+    assert reasons == {None, "too_few_fields", "too_many_fields", "unclosed_quote"}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
         assert outcomes(0) == whole and outcomes(200) == whole
 
@@ -215,7 +216,7 @@ def test_a_stray_quote_swallows_nothing_and_an_unclosed_one_is_set_aside_by_line
     spark, tmp_path, threshold
 ):
     good = "TCP,fine\n" * 1000
-    content = f'﻿\nProtocol,Payload Data\nUDP,5" disk\n{good}UDP,"a\nb"\nICMP,"open\n{good}'
+    content = f'\ufeff\nProtocol,Payload Data\nUDP,5" disk\n{good}UDP,"a\nb"\nICMP,"open\n{good}'
     (tmp_path / "log.csv").write_text(content, encoding="utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         records = log_csv.parse_records(log_csv.read_records(spark, str(tmp_path), threshold))

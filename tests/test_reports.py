@@ -46,7 +46,7 @@ def test_profiling_twice_reuses_the_locations(spark, tiny_dir, tmp_path):
 
 def _deliver(path, days):
     """A made-up CSV file with one record for each of ``days``, and one malformed line."""
-    usual = {"user_info": "secret_user", "attack_type": "DDoS", "protocol": "TCP", "severity": "Low"}
+    usual = dict(user_info="secret_user", attack_type="DDoS", protocol="TCP", severity="Low")
     records = [{**usual, "ts": f"2023-01-{day:02} 12:00:00"} for day in days]
     lines = [",".join(record.get(name, "") for name in LOG_HEADERS) for record in records]
     content = "\n".join([",".join(LOG_HEADERS.values()), *lines, "secret_user,cut"]).encode()

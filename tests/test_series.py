@@ -68,8 +68,8 @@ def test_a_stray_date_does_not_blow_up_the_work(spark):
     daily = DailySeries.of_attack_types(log, ["DDoS"])
     assert _by_lag(correlogram(daily), "acf")[:3] == pytest.approx([1, 0.5, 0], abs=1e-5)
 
-    spikes = series.daily_spikes(daily).selectExpr("count(*)", "count(z_score)", "count_if(is_spike)")
-    assert tuples(spikes) == [(3_652_057, 29, 1)]
+    totals = ("count(*)", "count(z_score)", "count_if(is_spike)")
+    assert tuples(series.daily_spikes(daily).selectExpr(*totals)) == [(3_652_057, 29, 1)]
     forecasts = forecast.backtest(daily).selectExpr("count(*)", "string(max(event_day))")
     assert tuples(forecasts) == [(28, "9999-12-30")]
 

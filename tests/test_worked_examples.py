@@ -105,7 +105,10 @@ EXPECTED = {
         ("city", 1, "Nowhere", 1),
         ("location", 1, "Nowhere, North", 1),
     ],
-    places.attacks_by_state: [("North", "DDoS", 3, 1, 2, 1, 1.0), (None, "Malware", 1, 1, 1, 0, 1.0)],
+    places.attacks_by_state: [
+        ("North", "DDoS", 3, 1, 2, 1, 1.0),
+        (None, "Malware", 1, 1, 1, 0, 1.0),
+    ],
     addresses.ip_location_coverage: [
         ("source", "located", 3, 2, 50.0),
         ("source", "partial", 1, 1, 100 / 6),
@@ -122,7 +125,10 @@ EXPECTED = {
         (6, 7, "0.0.0.6/31", 3.0, 3.0, "Bor", None),
         (8, 15, "0.0.0.0/28", 1.0, 1.0, "Ara", None),
     ],
-    addresses.map_density_grid: [("source", "DDoS", -1, 7, 2, 2), ("source", "Malware", -1, 7, 1, 1)],
+    addresses.map_density_grid: [
+        ("source", "DDoS", -1, 7, 2, 2),
+        ("source", "Malware", -1, 7, 1, 1),
+    ],
     addresses.reverse_geocode_sources: [
         (IN_ARA, -0.5, 7.0, 2, 3, "Belm", None, 0.0),
         (ALSO_ARA, -0.5, 7.0, 1, 3, "Belm", None, 0.0),

@@ -68,7 +68,7 @@ class _Errors:
         self.squared += np.square(recent[-1])
 
     def _coast(self, n_days: int) -> None:
-        """Cross days without change. There a matrix moves the errors on, and squaring it doubles."""
+        """Cross days without change, by powers of the matrix that moves the errors on a day."""
         for _ in range(min(n_days, _SHORT_RUN)):
             self._step(0.0)
         if n_days <= _SHORT_RUN:

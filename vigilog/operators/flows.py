@@ -71,7 +71,7 @@ def fold_rare_values(
 
 
 def _hops(paths: DataFrame, stages: Sequence[str], weight: Column | int = 1) -> DataFrame:
-    """The summed links between neighbouring stages; ``complete`` for paths that have every stage."""
+    """The summed links between neighbouring stages; ``complete`` for paths with every stage."""
     values = F.array(*(F.col(stage).cast("string") for stage in stages))
     complete = reduce(and_, (F.col(stage).isNotNull() for stage in stages))
     hop, names = F.col("hop"), F.lit(list(stages))

@@ -37,8 +37,8 @@ def nearest_places(points: DataFrame, places: DataFrame, max_km: float) -> DataF
     """
     if max_km < 0:
         raise ValueError("the distance must not be negative")
-    sites = best_per_key(places, _POINT, ["geonameid"])
-    sites = Lookup.stored(sites.select(F.struct("geonameid", "name", "state", *_POINT).alias("site")))
+    site = F.struct("geonameid", "name", "state", *_POINT).alias("site")
+    sites = Lookup.stored(best_per_key(places, _POINT, ["geonameid"]).select(site))
     site_lat, site_lon = F.col("site.lat"), F.col("site.lon")
     distance = great_circle_km(F.col("lat"), F.col("lon"), site_lat, site_lon)
     offer = F.struct(

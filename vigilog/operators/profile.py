@@ -197,7 +197,7 @@ def _histograms(counts: DataFrame, widths: Mapping[str, float]) -> DataFrame:
 
 
 def hourly_summary(log: DataFrame) -> DataFrame:
-    """Per ``hour`` and ``attack_type`` the ``n`` records, and all that :func:`time_profiles` needs."""
+    """Per ``hour`` and ``attack_type`` the ``n`` records, and what the time profiles need."""
     filled = F.struct(*(F.count(name).alias(name) for name in log.columns))
     return materialize(_hourly(log, ["attack_type"], [filled.alias("filled")]))
 

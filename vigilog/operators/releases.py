@@ -77,7 +77,8 @@ def _release_at(in_force: Sequence[Row]) -> Column:
     middle = in_force[half]
     has_begun = F.col("event_time") >= F.lit(middle.start).cast("timestamp_ntz")
     if half:
-        return F.when(has_begun, _release_at(in_force[half:])).otherwise(_release_at(in_force[:half]))
+        earlier, later = _release_at(in_force[:half]), _release_at(in_force[half:])
+        return F.when(has_begun, later).otherwise(earlier)
     release_id = F.lit(middle.release_id).cast("long").alias("release_id")
     return F.when(has_begun, F.struct(release_id, F.lit(middle.stored_in).alias("stored_in")))
 

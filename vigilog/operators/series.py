@@ -134,7 +134,8 @@ def daily_spikes(
     series: DailySeries, baseline_days: int = BASELINE_DAYS, threshold: float = SPIKE_THRESHOLD
 ) -> DataFrame:
     """Score each day against the ``baseline_days`` before it, and flag those far above them."""
-    before = Window.partitionBy(*series.keys, "stretch").orderBy("t").rowsBetween(-baseline_days, -1)
+    in_order = Window.partitionBy(*series.keys, "stretch").orderBy("t")
+    before = in_order.rowsBetween(-baseline_days, -1)
     has_baseline = F.col("t") >= baseline_days
     z_score = F.try_divide(F.col("n") - F.col("baseline_mean"), "baseline_stddev")
     return (

@@ -82,7 +82,7 @@ def translate_payloads(
 
 
 def _meanings(glossary: DataFrame) -> Lookup:
-    """Per ``word``, a map from each language that has it to its meaning there, which may be null."""
+    """Per ``word``, a map from each language that has it to its meaning there, or to null."""
     rank = F.when(F.trim("english") != "", F.col("entry_id"))
     best = glossary.dropna(subset=["word", "language"]).groupBy("word", "language")
     meanings = F.map_from_entries(F.collect_list(F.struct("language", "english")))

@@ -36,7 +36,8 @@ class Ingested:
     @classmethod
     def read(cls, spark: SparkSession, output: str) -> Ingested:
         """What was ingested into ``output``."""
-        accepted, rejected = (spark.read.parquet(outcome_folder(output, name)) for name in _OUTCOMES)
+        folders = (outcome_folder(output, name) for name in _OUTCOMES)
+        accepted, rejected = (spark.read.parquet(folder) for folder in folders)
         shown = [name for name in ("file_path", *_FAULT_COLUMNS) if name in rejected.columns]
         return cls(accepted.drop(*_FAULT_COLUMNS), rejected.select(shown))
 

@@ -24,7 +24,7 @@ _SCHEMAS = {
 
 
 def is_raw(spark: SparkSession, path: str) -> bool:
-    """Whether a file, folder or pattern holds text, which may be compressed, rather than Parquet."""
+    """Whether a file, folder or pattern holds plain or compressed text rather than Parquet."""
     require_path(spark, path)
     return files.leading_bytes(spark, path, len(_PARQUET_MAGIC)) != _PARQUET_MAGIC
 

@@ -29,7 +29,7 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
 WHOLE_FILE_BYTES = 32 * 2**20
 MAX_RECORD_BYTES = 64 * 2**20
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _COMPRESSED = r"\.(gz|bz2|zst|zstd|lz4|snappy|deflate)\z"
 _ASSUMED_COMPRESSION = 16
 
@@ -84,7 +84,8 @@ def split_contents(contents: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES
 
     def records_in(match: Column) -> Column:
         def entry(text: Column, unclosed: bool) -> Column:
-            return F.struct(_without_return(text).alias("record"), F.lit(unclosed).alias("unclosed"))
+            record = _without_return(text)
+            return F.struct(record.alias("record"), F.lit(unclosed).alias("unclosed"))
 
         too_long = (F.octet_length(match) > max_record_bytes) & match.contains("\n")
         lines = F.transform(F.split(match, "\n"), lambda line: entry(line, True))

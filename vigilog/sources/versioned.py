@@ -69,7 +69,7 @@ class SnapshotTable(_NumberedFolders):
         return max(self.steps(), default=-1) + 1
 
     def before(self, step: int) -> DataFrame | None:
-        """The version that ``step`` builds on. Steps are only listed if the one before is absent."""
+        """The version that ``step`` builds on. Steps are only listed after a gap."""
         if self.has(step - 1) or any(earlier < step for earlier in self.steps()):
             return self.read(through=step - 1)
         return None

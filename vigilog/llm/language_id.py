@@ -147,12 +147,14 @@ def _calibrated(
 ) -> LanguageModel:
     lengths = (1, 4, _STRETCHES)
     logits = np.array([model.logits(text[:n].ravel()) for n in lengths for text in features], float)
-    truth = np.arange(len(logits)), np.tile(labels, len(lengths))
-    losses = [-np.log(_softmax(logits / value)[truth] + 1e-12).mean() for value in _TEMPERATURES]
+    truth = np.tile(labels, len(lengths))
+    # As in Platt scaling, the targets allow for one error more than was seen.
+    targets = np.eye(logits.shape[1])[truth] + 1 / logits.size
+    losses = [-(targets * np.log(_softmax(logits / t) + 1e-300)).sum() for t in _TEMPERATURES]
     temperature = float(_TEMPERATURES[np.argmin(losses)])
 
     scores = _softmax(logits / temperature).max(axis=1)
     surest_first = np.argsort(-scores)
-    n_right = np.cumsum((logits.argmax(axis=1) == truth[1])[surest_first])
+    n_right = np.cumsum((logits.argmax(axis=1) == truth)[surest_first])
     accepted = scores[surest_first][n_right >= precision * np.arange(1, len(scores) + 1)]
     return replace(model, temperature=temperature, min_score=float(accepted.min(initial=1.0)))

@@ -27,6 +27,7 @@ CASES = [
     ("rosa 8509ad3dcc /aD65 ad.example ad", "la", "translated",
      "rose 8509ad3dcc /aD65 ad.example to", 1.0),
     ("Щука rosa", "qaa", "translated", r"$1 \pike dew", 1.0),
+    ("ad aquam rosa щука", "la", "translated", r"to the water rose $1 \pike", 1.0),
     ("The ad was long", "en", "english", UNCHANGED, 1.0),
     ("ad", "en", "english", UNCHANGED, 1.0),
     ("nihil", "la", "no_meanings", UNCHANGED, 0.0),

@@ -59,7 +59,7 @@ def translate_payloads(
     looked_up = _meanings(glossary).attach_each(split, "word", lowered, "_entries", "row_id")
     detected = compute_once(looked_up, _language=_best_language(entries, min_known_share))
 
-    meanings = F.transform(entries, lambda entry: F.try_element_at(entry["meanings"], language))
+    meanings = F.transform(entries, lambda entry: _meaning_in(entry["meanings"], language))
     is_foreign, n_translated = language != ENGLISH, F.size(F.array_compact("_meanings"))
     in_english = F.zip_with("_meanings", words, lambda meaning, word: F.coalesce(meaning, word))
     pieces = F.zip_with("_gaps", in_english, lambda gap, word: F.concat_ws("", gap, word))
@@ -90,6 +90,13 @@ def _meanings(glossary: DataFrame) -> Lookup:
     return Lookup.stored(by_word.agg(meanings.alias("meanings")))
 
 
+def _meaning_in(meanings: Column, language: Column) -> Column:
+    """A word's meaning in the detected language or, in mixed text, in the only one that has it."""
+    is_unambiguous = language.isNotNull() & (F.size(meanings) == 1)
+    only_meaning = F.when(is_unambiguous, F.get(F.map_values(meanings), 0))
+    return only_meaning.otherwise(F.try_element_at(meanings, language))
+
+
 def _best_language(entries: Column, min_known_share: float) -> Column:
     def winner(votes: Column) -> Column:
         def standing(language: Column) -> Column:

@@ -16,6 +16,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -83,6 +84,11 @@ class Corpus:
         own = self.rows.select([name for name in self.rows.columns if "passed_" not in name])
         return per_group("block", partial(_on_block, function), schema, own, findings)
 
+    def attach(self, findings: DataFrame) -> DataFrame:
+        """The documents with the other columns of ``findings`` for their ``block`` and ``row``."""
+        results = findings.drop("block", "row").schema.toNullable().toDDL()
+        return self.annotate(_in_block_order, results, findings)
+
     def annotate(
         self, function: Callable[[Block, pa.Table], Columns], results: str, findings: DataFrame
     ) -> DataFrame:
@@ -139,6 +145,12 @@ def _extend_block(function: Callable[..., Columns], rows: pa.Table, findings: pa
     return {**dict(zip(rows.column_names, block.rows.columns)), **function(block, findings)}
 
 
+def _in_block_order(block: Block, findings: pa.Table) -> Columns:
+    places = pc.index_in(block.rows["row"], findings["row"])
+    ordered = findings.take(places).drop_columns(["block", "row"])
+    return dict(zip(ordered.column_names, ordered.columns))
+
+
 def _assign_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number a partition's blocks on from its first row, which no other partition comes near."""
     first_row, n_bytes = None, 0

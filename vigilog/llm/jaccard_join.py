@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from vigilog.llm.arrays import bounds_of, changes, owners_of
 from vigilog.llm.blocks import LAST_ID, Block, Columns, Corpus, flat_map_rows
-from vigilog.llm.documents import with_results
 from vigilog.llm.packets import pack, unpack, with_corpus_counts
 from vigilog.llm.words import Words, shingle_hashes
 from vigilog.operators.components import connected_components
@@ -43,7 +42,9 @@ GROUP_SETS = 1024
 # A set with more shingles than this counts as several towards the size of its group.
 _USUAL_SHINGLES = 1024
 _MATRIX_CELLS = 2**21
-_PROFILES = "row long, doc_id long, n_shingles long, digest binary, family long, shared binary"
+_PROFILES = (
+    "block long, row long, doc_id long, n_shingles long, digest binary, family long, shared binary"
+)
 _GROUPS = (
     "group long, probes array<long>, indexed array<long>, "
     "content struct<tokens: binary, columns: binary, n_shared: array<long>, "
@@ -81,16 +82,16 @@ def link_similar_documents(
     groups = materialize(_build_groups(profiles, sets, min_percent, group_sets))
     links = materialize(flat_map_rows(_meetings(groups), partial(_open, min_percent), _LINKS))
 
-    facts = Lookup.stored(_describe_sets(sets, links)).attach(
-        profiles.select("row", "n_shingles", "digest"), ["digest"], spread_by=["row"]
+    described = Lookup.stored(_describe_sets(sets, links))
+    findings = described.attach(profiles, ["digest"], spread_by=["row"]).select(
+        "block",
+        "row",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.coalesce("first_row", "row") == F.col("row")).alias("is_first"),
     )
-    rows = Lookup.stored(facts.drop("digest")).attach(corpus.rows, ["row"])
-    results = {
-        "component_id": F.coalesce("component_id", F.col("doc_id").cast("long")),
-        "n_links": F.coalesce("n_links", F.lit(0)),
-        "is_first": F.coalesce("first_row", "row") == F.col("row"),
-    }
-    return with_results(docs, rows.withColumns(results), ["n_shingles", *results])
+    return corpus.attach(findings)
 
 
 class _Sets(NamedTuple):
@@ -130,8 +131,7 @@ def _profiles(min_percent: int, block: Block, sets: _Sets, counts: np.ndarray) -
         families[n] = keys[np.searchsorted(own_levels, own_levels[len(order) // 2])]
         shared[n] = keys.tobytes()
     return {
-        "row": block.rows["row"],
-        "doc_id": block.rows["doc_id"],
+        **{name: block.rows[name] for name in ("block", "row", "doc_id")},
         "n_shingles": sizes,
         "digest": digests,
         "family": families,

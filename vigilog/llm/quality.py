@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from vigilog.llm.arrays import bounds_of, scramble, spread
 from vigilog.llm.blocks import Block, Columns, Corpus, per_group
-from vigilog.llm.documents import with_results
 from vigilog.llm.kneser_ney import N_SYMBOLS, smoothed_probabilities
 from vigilog.llm.packets import (
     ANSWERS,
@@ -77,12 +76,10 @@ def classify_quality(
     answers = per_group("shard", _look_up, ANSWERS, packets.drop("counts"), model)
     scores = corpus.per_block(
         lambda block, found: _score(block, find(block), answers_in(found)),
-        "row long, language string, calibrates boolean, surprisal double",
+        "block long, row long, language string, calibrates boolean, surprisal double",
         answers,
     )
-    verdicts = _judge(materialize(scores), quantile, slack)
-    rows = Lookup.stored(verdicts).attach(corpus.rows, ["row"])
-    return with_results(docs, rows, ["perplexity", "max_perplexity", "keep"])
+    return corpus.attach(_judge(materialize(scores), quantile, slack))
 
 
 class _Grams(NamedTuple):
@@ -162,7 +159,7 @@ def _score(block: Block, grams: _Grams, answers: np.ndarray) -> Columns:
     n_bytes = np.diff(block.texts.bounds)
     totals = np.array([own.sum() for own in np.split(surprisals, grams.bounds[1:-1])])
     return {
-        **{name: block.rows[name] for name in ("row", "language", "calibrates")},
+        **{name: block.rows[name] for name in ("block", "row", "language", "calibrates")},
         "surprisal": pa.array(totals / _UNITS_PER_NAT / (n_bytes + 1), mask=n_bytes == 0),
     }
 
@@ -181,6 +178,7 @@ def _judge(scores: DataFrame, quantile: float, slack: float) -> DataFrame:
         Lookup.stored(limits)
         .attach(scores, {"pool": pool}, spread_by=["row"])
         .select(
+            "block",
             "row",
             perplexity.alias("perplexity"),
             most.alias("max_perplexity"),

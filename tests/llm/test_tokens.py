@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -15,7 +16,7 @@ from tests.helpers import evaluate, physical_plan
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from vigilog.llm import bpe, queries, token_counts
 from vigilog.llm.arrays import bytes_of
-from vigilog.llm.pretokens import PATTERN, load_splitter, pretoken_starts, vocabulary_path
+from vigilog.llm.pretokens import PATTERN, load_splitter, vocabulary_path
 
 PIECES = [*"'' \n\tsrevlldtmS1.<|é日\u00a0\x1c", "  ", "'re", " the", "<|endoftext|>", "👍", "²"]
 
@@ -38,8 +39,8 @@ def vocabulary():
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), max_size=4))
 def test_texts_split_as_the_pattern_says(texts):
-    text = load_splitter().characters(bytes_of(pa.array(texts, pa.string())))
-    pieces = text.pieces(pretoken_starts(text, text.bounds)).to_binary().cast(pa.string())
+    split = load_splitter().split(bytes_of(pa.array(texts, pa.string())))
+    pieces = split.to_binary().cast(pa.string())
     assert pieces.to_pylist() == [piece for own in texts for piece in regex.findall(PATTERN, own)]
 
 
@@ -47,13 +48,14 @@ def test_texts_split_as_the_pattern_says(texts):
 def test_ids_equal_the_library_and_decode_to_the_text(spark, small_blocks, rank_file):
     ranks = bpe.read_ranks(vocabulary_path(rank_file))
     texts = [*ODD_TEXTS, *awkward_texts(300), prose(1, 30_000, "qab"), *[prose(2, 50)] * 40]
-    encoded = bpe.encode(documents(spark, texts), ranks)
-    found = by_id(encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), ranks)))
+    encoded = bpe.encode_and_decode(documents(spark, texts), ranks)
+    found = by_id(encoded.withColumn("decoded_later", bpe.decode(F.col("token_ids"), ranks)))
 
     expected = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     for n, text in enumerate(texts):
         assert found[n].token_ids == expected.encode_ordinary(text or "")
-        assert found[n].decoded == (text or "").encode()
+        assert np.frombuffer(found[n].packed_ids, "<u4").tolist() == found[n].token_ids
+        assert found[n].decoded == found[n].decoded_later == (text or "").encode()
 
 
 def test_unknown_ids_decode_to_null(spark):

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+_CHUNK = 2**18
+
 
 class Ragged(NamedTuple):
     """Sequences of different lengths: number ``n`` is ``data[bounds[n]:bounds[n + 1]]``."""
@@ -87,14 +89,21 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[opens], ends[np.roll(opens, -1)]
 
 
+def chunks_of(n: int, size: int = _CHUNK) -> Iterator[slice]:
+    """Slices that cover ``n`` items, for steps whose temporary arrays should stay small."""
+    return (slice(start, min(start + size, n)) for start in range(0, n, size))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every full window of ``width`` values, found by doubling the windows."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
+    minima = np.empty(max(0, len(values) - width + 1), values.dtype)
+    for chunk in chunks_of(len(minima)):
+        own, covered = values[chunk.start : chunk.stop + width - 1], 1
+        while covered < width:
+            step = min(covered, width - covered)
+            own, covered = np.minimum(own[:-step], own[step:]), covered + step
+        minima[chunk] = own
+    return minima
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -32,6 +32,7 @@ DEFAULT_BLOCK_BYTES = 8 * 2**20
 LAST_ID = 2**63 - 1
 
 _GROUPS_AT_ONCE = 256
+_ROWS_PER_BATCH = 512
 
 # What a task returns: its columns by name, or a list of rows.
 Columns = Mapping[str, Any] | list[dict[str, Any]]
@@ -132,8 +133,10 @@ def flat_map_rows(
 
 
 def _as_table(schema: pa.Schema, columns: Columns) -> pa.Table:
+    """A group's result in small batches. What the work on it has freed goes back to the system."""
     build = pa.Table.from_pylist if isinstance(columns, list) else pa.Table.from_pydict
-    return build(columns, schema)
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(build(columns, schema).to_batches(_ROWS_PER_BATCH), schema)
 
 
 def _on_block(function: Callable[..., Columns], rows: pa.Table, *findings: pa.Table) -> Columns:

@@ -8,6 +8,7 @@ shard, which encodes it. The ids are joined back to the blocks and put together
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from vigilog.llm.arrays import Ragged, bounds_of, bytes_of, hash_each, items_of, runs_of
 from vigilog.llm.blocks import Block, Columns, Corpus, per_group
 from vigilog.llm.packets import pack, pack_bytes, unpack_all, unpack_bytes
-from vigilog.llm.pretokens import Splitter, load_splitter, pretoken_starts
+from vigilog.llm.pretokens import Splitter, load_splitter
 
 Ranks = dict[bytes, int]
 
@@ -43,13 +44,23 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     There are no special tokens. Null and empty texts have no ids. The package's rules for unusual
     rows and columns apply.
     """
-    corpus = Corpus.save(docs)
-    explode = partial(_explode, load_splitter(), corpus.n_shards(blocks_per_shard=4))
-    words = corpus.per_block(lambda block: _word_packets(block, explode(block)), _WORDS)
-    encoded = per_group("shard", partial(_encode_shard, ranks), _ENCODED, words)
-    return corpus.annotate(
-        lambda block, ids: _reassemble(explode(block), ids), "token_ids array<int>", encoded
-    )
+    return _encode(docs, ranks, "token_ids array<int>", lambda ids: {"token_ids": ids.to_lists()})
+
+
+def encode_and_decode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """:func:`encode`, and in the same tasks :func:`decode`, to verify the ids before they are used.
+
+    Adds ``token_ids``, the same as little-endian unsigned 32-bit ``packed_ids``, and ``decoded``.
+    """
+    table = _token_table(ranks)
+
+    def results(ids: Ragged) -> Columns:
+        packed = Ragged(ids.data.astype("<i4", copy=False).view(np.uint8), 4 * ids.bounds)
+        lists = ids.to_lists()
+        decoded = _join(table, lists)
+        return {"token_ids": lists, "packed_ids": packed.to_binary(), "decoded": decoded}
+
+    return _encode(docs, ranks, "token_ids array<int>, packed_ids binary, decoded binary", results)
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
@@ -58,20 +69,39 @@ def decode(token_ids: Column, ranks: Ranks) -> Column:
     The table of tokens and bytes is as small as a vocabulary, so every task gets it and joins its
     ids to it in place. That keeps them in order without a shuffle.
     """
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+    table = _token_table(ranks)
 
     def join_bytes(lists: pa.Array) -> pa.Array:
-        n_tokens = lists.value_lengths().fill_null(0).to_numpy()
-        parts = runs_of(np.cumsum(n_tokens) // _TOKENS_AT_ONCE)
-        return pa.concat_arrays([_join_bytes(table, lists[part]) for _, part in parts])
+        return _join(table, lists)
 
     return F.arrow_udf(join_bytes, "binary")(token_ids)
 
 
-def _join_bytes(table: pa.Table, lists: pa.Array) -> pa.Array:
-    pieces = table["bytes"].take(pc.index_in(lists.flatten(), table["id"])).combine_chunks()
-    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+def _encode(
+    docs: DataFrame, ranks: Ranks, schema: str, results: Callable[[Ragged], Columns]
+) -> DataFrame:
+    corpus = Corpus.save(docs)
+    explode = partial(_explode, load_splitter(), corpus.n_shards(blocks_per_shard=4))
+    words = corpus.per_block(lambda block: _word_packets(block, explode(block)), _WORDS)
+    encoded = per_group("shard", partial(_encode_shard, ranks), _ENCODED, words)
+    return corpus.annotate(
+        lambda block, ids: results(_reassemble(explode(block), ids)), schema, encoded
+    )
+
+
+def _token_table(ranks: Ranks) -> pa.Table:
+    return pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+
+def _join(table: pa.Table, lists: pa.Array) -> pa.Array:
+    """Replace each id by its bytes in ``table``, and put those of each list together."""
+    n_tokens, joined = lists.value_lengths().fill_null(0).to_numpy(), []
+    for _, part in runs_of(np.cumsum(n_tokens) // _TOKENS_AT_ONCE):
+        own, bounds = lists[part], bounds_of(n_tokens[part]).astype(np.int32)
+        pieces = table["bytes"].take(pc.index_in(own.flatten(), table["id"])).combine_chunks()
+        per_text = pa.ListArray.from_arrays(bounds, pieces, mask=own.is_null())
+        joined.append(pc.binary_join(per_text, b""))
+    return pa.concat_arrays(joined)
 
 
 class _Exploded(NamedTuple):
@@ -83,8 +113,7 @@ class _Exploded(NamedTuple):
 
 
 def _explode(splitter: Splitter, n_shards: int, block: Block) -> _Exploded:
-    text = splitter.characters(block.texts)
-    pretokens = text.pieces(pretoken_starts(text, text.bounds))
+    pretokens = splitter.split(block.texts)
     distinct = pretokens.to_binary().dictionary_encode()
     shards = hash_each(distinct.dictionary.to_numpy(False)) % n_shards
     # Alphabetical order within a shard makes the packets compress well.
@@ -126,10 +155,9 @@ def _encode_shard(ranks: Ranks, packets: pa.Table) -> Columns:
     ]
 
 
-def _reassemble(exploded: _Exploded, encoded: pa.Table) -> Columns:
+def _reassemble(exploded: _Exploded, encoded: pa.Table) -> Ragged:
     encoded = encoded.sort_by("shard")
     ids = unpack_all(encoded["ids"]).astype(np.int32)
     per_word = Ragged(ids, bounds_of(unpack_all(encoded["lengths"]))).to_lists()
     in_order = items_of(per_word.take(exploded.positions.data))
-    per_text = Ragged(in_order.data, in_order.bounds[exploded.positions.bounds])
-    return {"token_ids": per_text.to_lists()}
+    return Ragged(in_order.data, in_order.bounds[exploded.positions.bounds])

@@ -34,9 +34,8 @@ class Characters(NamedTuple):
 
     def pieces(self, opens: np.ndarray) -> Ragged:
         """The bytes from each character that ``opens`` a piece up to the next."""
-        cuts = np.ones(len(self.data) + 1, bool)
-        cuts[:-1] = False
-        cuts[:-1][self.is_lead] = opens
+        cuts = np.zeros(len(self.data) + 1, bool)
+        cuts[:-1][self.is_lead], cuts[-1] = opens, True
         return Ragged(self.data, np.flatnonzero(cuts))
 
 
@@ -53,6 +52,11 @@ class Splitter(NamedTuple):
         kinds = np.repeat(self.kinds, self.run_lengths)[points]
         return Characters(points, kinds, bounds, texts.data, is_lead)
 
+    def split(self, texts: Ragged) -> Ragged:
+        """The pre-tokens of all texts, one after the other."""
+        text = self.characters(texts)
+        return text.pieces(pretoken_starts(text, text.bounds))
+
 
 @cache
 def load_splitter() -> Splitter:

@@ -97,6 +97,7 @@ class _Grams(NamedTuple):
 def _find_grams(order: int, n_shards: int, block: Block) -> _Grams:
     data, bounds = block.texts
     ends = np.repeat(bounds[1:], order)
+    is_loop = np.insert(_loops(block), ends, False)
     markers = np.tile(np.array([END] + [START] * (order - 1), np.uint8), len(bounds) - 1)
     padded = np.concatenate([np.full(7, START, np.uint8), np.insert(data, ends, markers)])
     windows = np.ndarray(len(padded) - 7, ">i8", padded, strides=1)
@@ -110,7 +111,7 @@ def _find_grams(order: int, n_shards: int, block: Block) -> _Grams:
         np.lexsort((distinct, shards)),
         grams.indices.to_numpy(),
         padded[7:] == START,
-        np.insert(_loops(block), ends, False),
+        is_loop,
         bounds_of(np.diff(bounds) + order),
     )
 

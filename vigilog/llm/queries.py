@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilog.llm import bpe, token_counts
-from vigilog.llm.arrays import items_of
 from vigilog.llm.decontamination import find_benchmark_leaks
 from vigilog.llm.documents import with_results, working_copy
 from vigilog.llm.jaccard_join import link_similar_documents
@@ -55,11 +50,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per ``doc_id`` its ``token_ids``, their number and digest, and that of their decoding."""
     ranks, ids = bpe.read_ranks(vocabulary_path(RANK_FILE, tokenizer_dir)), F.col("token_ids")
-    return bpe.encode(docs.select("doc_id", "text"), ranks).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.arrow_udf(_digests_of_ids, "string")(ids).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         ids,
     )
 
@@ -141,10 +136,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
-
-
-def _digests_of_ids(token_ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids, as little-endian unsigned 32-bit integers."""
-    ids, bounds = items_of(token_ids)
-    lists = (ids[start:end].astype("<u4") for start, end in pairwise(bounds.tolist()))
-    return pa.array([hashlib.sha256(own).hexdigest() for own in lists], pa.string())

@@ -12,6 +12,7 @@ together as one *fragment* of text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ from vigilog.llm.arrays import (
     bounds_of,
     bytes_of,
     changes,
+    chunks_of,
     hash_each,
     merge_ranges,
     runs_of,
@@ -40,6 +42,7 @@ from vigilog.llm.suffix_array import suffix_array
 MIN_BYTES = 100
 
 _WORD_BYTES = 8
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SUFFIX_ARRAY_BYTES = 2**17
 _FRAGMENTS = (
     "block long, shard long, n long, starts binary, n_windows binary, "
@@ -93,7 +96,7 @@ class _Fragments(NamedTuple):
     def plus(self, others: _Fragments) -> _Fragments:
         return _Fragments(*map(np.concatenate, zip(self, others)))
 
-    def texts(self, data: bytes, min_bytes: int):
+    def texts(self, data: bytes, min_bytes: int) -> Iterator[bytes]:
         return slices_of(data, self.starts, self.starts + self.n_windows + min_bytes - 1)
 
 
@@ -109,7 +112,9 @@ def _find_anchors(min_bytes: int, block: Block) -> _Anchors:
     """
     length = max(1, min_bytes * 2 // 5 // _WORD_BYTES) * _WORD_BYTES
     words = _machine_words(block.texts.data)
-    hashes = (words * np.uint64(0x9E3779B97F4A7C15)).view("<u2")[3::4].copy()
+    hashes = np.empty(len(words), np.uint16)
+    for chunk in chunks_of(len(words)):
+        hashes[chunk] = words[chunk] * _GOLDEN_RATIO >> 48
     lowest = sliding_min(hashes, length - _WORD_BYTES + 1)
     at_an_end = (hashes[: len(lowest)] == lowest) | (hashes[length - _WORD_BYTES :] == lowest)
 

@@ -121,6 +121,14 @@ def executed_plans(spark):
     plans += [e.physicalPlanDescription() for e in latest(200) if e.executionId() > last_before]
 
 
+def lose_executor_data(spark):
+    """Make Spark forget all shuffle output and cached blocks, as it does for a lost executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+
+
 def file_stamps(folder):
     """Name and modification time of every file below ``folder``."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

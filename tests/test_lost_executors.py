@@ -2,18 +2,10 @@
 
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, lose_executor_data
 from vigilog.queries import addresses, profiling, timeline, traffic
 
 
-def _lose_executor_data(spark):
-    """Make Spark forget all shuffle output and cached blocks, as it does for a lost executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in spark._jsc.getPersistentRDDs().values():
-        rdd.unpersist(True)
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -26,5 +18,5 @@ def _lose_executor_data(spark):
 def test_a_result_is_rebuilt_from_shared_storage(spark, tiny_dir, without_broadcasts, query):
     result = query(spark, tiny_dir)
     before = result.collect()
-    _lose_executor_data(spark)
+    lose_executor_data(spark)
     assert_same_rows(result, before)

@@ -133,8 +133,11 @@ def _sizes_by_bucket_width(ranges: DataFrame) -> dict[int, dict[str, int]]:
 
 def _crowded_buckets(ranges: DataFrame, by: Sequence[str], widest: int) -> dict[int, list[int]]:
     """The numbers of the buckets to split, by their width in bits, widest first."""
+    widths = list(range(widest, _SPLIT_BITS, -_SPLIT_BITS))
+    if not widths:
+        return {}
     fullest = (
-        ranges.withColumn("bits", F.explode(F.lit(list(range(widest, -1, -_SPLIT_BITS)))))
+        ranges.withColumn("bits", F.explode(F.lit(widths)))
         .groupBy(*by, "bits", F.expr("shiftright(ip_start, bits) AS number"))
         .count()
         .where(F.col("count") > MAX_STARTS_PER_BUCKET)

@@ -8,6 +8,8 @@ separate documents, and nulls outside ``text`` pass through.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from vigilog.llm.decontamination import find_benchmark_leaks
 from vigilog.llm.jaccard_join import link_similar_documents
 from vigilog.llm.queries import encode_and_decode, judge_quality, load
 from vigilog.llm.suffix_dedup import remove_repeated_strings
+from vigilog.session import build_session
 from vigilog.sources import files
 from vigilog.sources.tables import save
 from vigilog.workspace import scratch_folder
@@ -78,3 +81,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), files.child(output_dir, name))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, metavar="PATH")
+    parser.add_argument("--output", required=True, metavar="PATH")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session(args.local)
+    print(f"{run(spark, args.data, args.output).count()} documents were encoded")
+
+
+if __name__ == "__main__":
+    main()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vigilog.relational.columns import constant_rows, fan_out, stack, total
 from vigilog.relational.lookup import Lookup
 from vigilog.schemas import ATTACK_TYPES
-from vigilog.workspace import materialize
+from vigilog.workspace import materialize_summary
 
 # The standard two-way tables of the encoded log: name, then row and column attribute.
 STANDARD_CROSSTABS = {
@@ -37,7 +37,7 @@ def percent_tables(
         }
         for name, (row, col) in tables.items()
     )
-    counts = materialize(rows.select(cells).dropna().groupBy(*_CELL).count())
+    counts = materialize_summary(rows.select(cells).dropna().groupBy(*_CELL).count())
 
     # Every row value of a table meets each of its column values, so that empty cells exist too.
     totals = counts.groupBy("crosstab").agg(F.sum("count").alias("total"))

@@ -13,7 +13,7 @@ from vigilog.functions.encoding import map_values
 from vigilog.relational.columns import constant_rows, fan_out, stack
 from vigilog.relational.lookup import Lookup
 from vigilog.relational.ranking import running_total, top_per_group
-from vigilog.workspace import materialize
+from vigilog.workspace import materialize_summary
 
 OTHER = "other"
 TOP_COUNTRIES = 10
@@ -111,8 +111,8 @@ class CountryFlow:
     """
 
     def __init__(self, located: DataFrame, k: int = TOP_COUNTRIES) -> None:
-        self._counts = materialize(located.groupBy(*COUNTRY_PATH).agg(F.count("*").alias("n")))
-        self._k = k
+        counts = located.groupBy(*COUNTRY_PATH).agg(F.count("*").alias("n"))
+        self._counts, self._k = materialize_summary(counts), k
 
     def paths(self) -> DataFrame:
         """Records per complete path, with rare countries folded into ``other``."""

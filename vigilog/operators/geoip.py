@@ -69,8 +69,13 @@ class RangeIndex:
         With ``how`` set to ``inner``, the rows that are not located are left out.
         """
         number, parsed = F.col("_number"), ipv4_number(F.col(address))
+        # Only an inner join makes Spark filter on the number, and so parse the address again.
+        if how == "inner":
+            rows = compute_once(rows, _number=parsed)
+        else:
+            rows = rows.withColumn("_number", parsed)
         located = self._lookup(fields, prefix).attach(
-            compute_once(rows, _number=parsed),
+            rows,
             {**{name: F.col(name) for name in self.by}, "bucket": self._bucket_of("_number")},
             how,
             where=number.between(F.col("_first"), F.col("_last")),

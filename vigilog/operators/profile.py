@@ -14,7 +14,7 @@ from vigilog.relational.columns import constant_rows, fan_out, stack, total
 from vigilog.relational.ranking import running_total
 from vigilog.relational.statistics import describe_counted, numeric_values
 from vigilog.schemas import TEXT
-from vigilog.workspace import materialize
+from vigilog.workspace import materialize_summary
 
 NUMERIC_COLUMNS = ("source_port", "destination_port", "packet_length", "anomaly_score")
 CATEGORY_COLUMNS = (
@@ -199,7 +199,7 @@ def _histograms(counts: DataFrame, widths: Mapping[str, float]) -> DataFrame:
 def hourly_summary(log: DataFrame) -> DataFrame:
     """Per ``hour`` and ``attack_type`` the ``n`` records, and what the time profiles need."""
     filled = F.struct(*(F.count(name).alias(name) for name in log.columns))
-    return materialize(_hourly(log, ["attack_type"], [filled.alias("filled")]))
+    return materialize_summary(_hourly(log, ["attack_type"], [filled.alias("filled")]))
 
 
 def time_profiles(summary: DataFrame) -> dict[str, DataFrame]:
@@ -215,15 +215,16 @@ def time_profiles(summary: DataFrame) -> dict[str, DataFrame]:
 
 def value_profiles(log: DataFrame) -> dict[str, DataFrame]:
     """``describe_numeric``, ``numeric_histograms`` and ``category_shares``, from one scan."""
-    cells = fan_out(
-        {
-            "column_name": name,
-            "value": F.col(name).cast("double") if name in NUMERIC_COLUMNS else None,
-            "item": F.col(name) if name in CATEGORY_COLUMNS else None,
-        }
-        for name in (*NUMERIC_COLUMNS, *CATEGORY_COLUMNS)
+    names, position = [*NUMERIC_COLUMNS, *CATEGORY_COLUMNS], F.col("position")
+    numbers = {names.index(name): F.col(name).cast("double") for name in NUMERIC_COLUMNS}
+    texts = {names.index(name): F.col(name) for name in CATEGORY_COLUMNS}
+    value, item = map_values(position, numbers), map_values(position, texts)
+    counted = materialize_summary(
+        log.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
+        .groupBy(position, value.alias("value"), item.alias("item"))
+        .count()
+        .select(F.get(F.lit(names), position).alias("column_name"), "value", "item", "count")
     )
-    counted = materialize(log.select(cells).groupBy("column_name", "value", "item").count())
     counts = counted.withColumnRenamed("count", "n")
     described = describe_counted(counted.drop("item"), "column_name", NUMERIC_COLUMNS)
     return {

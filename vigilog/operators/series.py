@@ -16,7 +16,7 @@ from vigilog.functions.times import calendar_day, parse_timestamp
 from vigilog.relational.columns import compute_once, constant_rows, stack, total
 from vigilog.relational.ranking import share_within
 from vigilog.schemas import ATTACK_TYPES
-from vigilog.workspace import materialize
+from vigilog.workspace import materialize_summary
 
 BASELINE_DAYS = 28
 SPIKE_THRESHOLD = 3.0
@@ -67,7 +67,7 @@ class DailySeries:
     def _of_events(cls, events: DataFrame, by: Sequence[str], weight: Column) -> DailySeries:
         keys, day = (*by, "attack_type"), F.col("day")
         by_day = events.groupBy(*keys, F.unix_date("event_day").alias("day"))
-        counts = materialize(by_day.agg(F.sum(weight).alias("n")))
+        counts = materialize_summary(by_day.agg(F.sum(weight).alias("n")))
         first, last = (edge or 0 for edge in counts.agg(F.min(day), F.max(day)).first())
         inner = counts.where((day > first) & (day < last))
         inner = inner.select(*keys, (day - (first + 1)).alias("t"), "n")

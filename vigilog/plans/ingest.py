@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vigilog.operators import features, networks, validation
 from vigilog.schemas import LOG_COLUMN_TYPES
@@ -34,10 +35,10 @@ class Ingested:
     quarantine: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, output: str) -> Ingested:
+    def read(cls, spark: SparkSession, output: str, schema: StructType | None = None) -> Ingested:
         """What was ingested into ``output``."""
-        folders = (outcome_folder(output, name) for name in _OUTCOMES)
-        accepted, rejected = (spark.read.parquet(folder) for folder in folders)
+        reader = spark.read.schema(schema) if schema else spark.read
+        accepted, rejected = (reader.parquet(outcome_folder(output, name)) for name in _OUTCOMES)
         shown = [name for name in ("file_path", *_FAULT_COLUMNS) if name in rejected.columns]
         return cls(accepted.drop(*_FAULT_COLUMNS), rejected.select(shown))
 
@@ -61,7 +62,7 @@ def _save_outcomes(rows: DataFrame, output: str) -> Ingested:
         if not files.exists(spark, folder):
             save(rows.limit(0), folder)
     files.touch(spark, child(output, SUCCESS_MARKER))
-    return Ingested.read(spark, output)
+    return Ingested.read(spark, output, rows.schema)
 
 
 def _only_if(condition: Column, *names: str) -> list[Column]:

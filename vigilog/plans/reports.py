@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vigilog.operators import correlogram, crosstab, features, flows, maps, profile, series
 from vigilog.operators.geoip import RangeIndex
 from vigilog.plans.inputs import Inputs
-from vigilog.relational.columns import stack, total
+from vigilog.relational.columns import constant_rows, stack, total
 from vigilog.schemas import LOG_HEADERS
 from vigilog.sources.files import child
 from vigilog.sources.tables import reuse_or_save, save
@@ -161,14 +161,15 @@ def run_exploration_report(
     ]
     saved = _save_sections(spark, sections, output)
     controls = (
-        saved[name].agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("n_rows"),
-            total(F.abs(column)).cast("double").alias("control_total"),
-        )
+        saved[name].select(F.lit(name), F.lit(1), F.abs(column)).toDF("report", "row", "value")
         for name, column in CONTROL_COLUMNS.items()
     )
-    return stack(controls)
+    even_if_empty = constant_rows(spark, "report", CONTROL_COLUMNS)
+    return (
+        stack([*controls, even_if_empty])
+        .groupBy("report")
+        .agg(F.count("row").alias("n_rows"), total("value").alias("control_total"))
+    )
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilog.workspace import materialize
+from vigilog.workspace import materialize_summary
 
 
 def top_per_group(
@@ -38,7 +38,7 @@ def running_total(
     partitions. Group keys must not be null.
     """
     sliced = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    sliced, keys, subtotal = materialize(sliced), [*groups, "_slice"], F.col("subtotal")
+    sliced, keys, subtotal = materialize_summary(sliced), [*groups, "_slice"], F.col("subtotal")
     earlier = F.sum(subtotal).over(Window.partitionBy(*groups).orderBy("_slice")) - subtotal
     offsets = (
         sliced.groupBy(*keys)

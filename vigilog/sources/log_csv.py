@@ -22,7 +22,7 @@ from vigilog.functions.parsing import parse_as
 from vigilog.relational.columns import compute_once, constant_rows, stack
 from vigilog.relational.lookup import Lookup
 from vigilog.schemas import LOG_COLUMN_TYPES, LOG_HEADERS, TEXT
-from vigilog.workspace import materialize
+from vigilog.workspace import materialize, n_partitions
 
 # How collectors spell a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
@@ -82,25 +82,26 @@ def split_contents(contents: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES
     A file without records keeps one row, whose record is null.
     """
 
-    def records_in(match: Column) -> Column:
+    def records_in(match: Column, position: Column) -> Column:
         def entry(text: Column, unclosed: bool) -> Column:
             record = _without_return(text)
             return F.struct(record.alias("record"), F.lit(unclosed).alias("unclosed"))
 
         too_long = (F.octet_length(match) > max_record_bytes) & match.contains("\n")
         lines = F.transform(F.split(match, "\n"), lambda line: entry(line, True))
-        has_odd_quotes = F.size(F.split(match, '"')) % 2 == 0
-        unclosed = too_long | (has_odd_quotes & match.rlike(_UNCLOSED))
+        is_last = position == F.size("_matches") - 1
+        unclosed = too_long | (is_last & match.rlike(_UNCLOSED))
         return F.when(unclosed, lines).otherwise(F.array(entry(match, False)))
 
     matches = F.regexp_extract_all(_without_mark(F.col("content")), F.lit(_RECORD), 0)
-    found = F.filter(F.flatten(F.transform(matches, records_in)), lambda r: r["record"] != "")
+    found = F.filter(F.flatten(F.transform("_matches", records_in)), lambda r: r["record"] != "")
     records = F.col("_records")
     return (
-        contents.withColumn("_records", found)
+        contents.withColumn("_matches", matches)
+        .withColumn("_records", found)
         .transform(_with_layout, F.get(records, 0)["record"])
         .select("*", F.inline_outer(F.slice(records, 2, F.size(records))))
-        .drop("content", "_records")
+        .drop("content", "_matches", "_records")
     )
 
 
@@ -117,12 +118,12 @@ def read_records(
     """
     expansion = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _ASSUMED_COMPRESSION)
     is_small = F.col("_metadata.file_size") * expansion.otherwise(1) <= whole_file_bytes
-    contents = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    contents = contents.selectExpr("_metadata.file_path", "value AS content")
+    listed = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    contents = listed.where(is_small).selectExpr("_metadata.file_path", "value AS content")
     records = split_contents(contents, max_record_bytes)
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if lines.isEmpty():
+    if n_partitions(listed.where(~is_small)) == 0:
         return records
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     return records.unionByName(_split_large_files(lines, max_record_bytes))
 
 

@@ -60,10 +60,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` an aggregate that several reports are drawn from.
+
+    If adaptive execution has put all of it into one partition, Spark is told so. It then plans no
+    further shuffles, each of which would cost more than the work on so few rows.
+    """
+    stored = materialize(rows)
+    return stored.coalesce(1) if n_partitions(stored) == 1 else stored
+
+
+def n_partitions(stored: DataFrame) -> int:
+    """Into how many tasks the reading of a stored table is divided. No job is run."""
+    return stored.rdd.getNumPartitions()
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a stored table by ``key`` before heavy work, if it has far fewer parts than cores."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores, key) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+    return rows.repartition(n_cores, key) if 2 * n_partitions(rows) <= n_cores else rows
 
 
 @contextmanager

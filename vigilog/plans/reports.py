@@ -43,6 +43,11 @@ CONTROL_COLUMNS = {
 }
 
 
+def _gather(spark: SparkSession, sections: Sequence[Section]) -> dict[str, DataFrame]:
+    results = run_together(spark, dict(enumerate(sections)))
+    return {name: report for reports in results.values() for name, report in reports.items()}
+
+
 def _save_sections(
     spark: SparkSession, sections: Sequence[Section], output: str
 ) -> dict[str, DataFrame]:
@@ -51,8 +56,7 @@ def _save_sections(
         writes = {name: partial(save, report, child(output, name)) for name, report in reports}
         return run_together(spark, writes)
 
-    saved = run_together(spark, {section: partial(save_section, section) for section in sections})
-    return {name: report for reports in saved.values() for name, report in reports.items()}
+    return _gather(spark, [partial(save_section, section) for section in sections])
 
 
 def _open_inputs(
@@ -72,6 +76,13 @@ def _country_flow(located: DataFrame, top_countries: int) -> dict[str, DataFrame
     return {"country_flow_nodes": flow.nodes(), "country_flow_links": flow.links()}
 
 
+def _attribute_flow(
+    located: DataFrame, attributes: Sequence[str], top_countries: int
+) -> dict[str, DataFrame]:
+    flow = flows.AttributeFlow(located, attributes, top_countries)
+    return {"attribute_flow_nodes": flow.nodes(), "attribute_flow_links": flow.links()}
+
+
 def _daily_reports(daily: series.DailySeries, max_lag: int) -> dict[str, DataFrame]:
     correlations = materialize(correlogram.correlogram(daily.for_types(), max_lag))
     return {
@@ -139,27 +150,30 @@ def run_exploration_report(
     flows.require_attributes(attributes)
     inputs = _open_inputs(spark, log_path, ranges_path, output)
     log = inputs.table("log")
-    located = features.feature_table(log, RangeIndex(inputs.table("ranges")))
-    located = save(located.drop("payload", "device_info"), child(output, "features"))
-
-    def attribute_section() -> dict[str, DataFrame]:
-        flow = flows.AttributeFlow(located, attributes, top_countries)
-        return {"attribute_flow_nodes": flow.nodes(), "attribute_flow_links": flow.links()}
 
-    def time_section() -> dict[str, DataFrame]:
+    def from_features() -> dict[str, DataFrame]:
+        located = features.feature_table(log, RangeIndex(inputs.table("ranges")))
+        located = save(located.drop("payload", "device_info"), child(output, "features"))
+        sections = [
+            lambda: _attribute_flow(located, attributes, top_countries),
+            lambda: _country_flow(located, top_countries),
+            lambda: {"map_points": maps.map_points(located)},
+            lambda: {"crosstab_percent": crosstab.percent_tables(located)},
+        ]
+        return _save_sections(spark, sections, output)
+
+    def from_hours() -> dict[str, DataFrame]:
         hours = profile.hourly_summary(log)
-        daily = series.DailySeries.of_hours(hours)
-        return _daily_reports(daily, max_lag) | profile.time_profiles(hours)
+        sections = [
+            lambda: _daily_reports(series.DailySeries.of_hours(hours), max_lag),
+            lambda: profile.time_profiles(hours),
+        ]
+        return _save_sections(spark, sections, output)
 
-    sections = [
-        attribute_section,
-        time_section,
-        lambda: _country_flow(located, top_countries),
-        lambda: profile.value_profiles(log),
-        lambda: {"map_points": maps.map_points(located)},
-        lambda: {"crosstab_percent": crosstab.percent_tables(located)},
-    ]
-    saved = _save_sections(spark, sections, output)
+    def from_values() -> dict[str, DataFrame]:
+        return _save_sections(spark, [lambda: profile.value_profiles(log)], output)
+
+    saved = _gather(spark, [from_features, from_hours, from_values])
     controls = (
         saved[name].select(F.lit(name), F.lit(1), F.abs(column)).toDF("report", "row", "value")
         for name, column in CONTROL_COLUMNS.items()

@@ -1,4 +1,4 @@
-"""Settings that make small corpora behave like large ones."""
+"""Settings that make small corpora behave like large ones, and a look at intermediate tables."""
 
 import pytest
 
@@ -11,3 +11,20 @@ def small_blocks(spark):
     """Many blocks and shards, and a low bar for an anchor to be hot."""
     with settings(spark, {BLOCK_SETTING: "8000"}):
         yield
+
+
+@pytest.fixture
+def results_of(monkeypatch):
+    """Call it with a module and a function's name for a list of what that function returns."""
+
+    def watch(module, name):
+        function, results = getattr(module, name), []
+
+        def recording(*arguments):
+            results.append(function(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(module, name, recording)
+        return results
+
+    return watch

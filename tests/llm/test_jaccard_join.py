@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
+from vigilog.llm import jaccard_join
 from vigilog.llm.jaccard_join import link_similar_documents
 
 
@@ -53,6 +54,23 @@ def test_families_chains_and_the_exact_threshold(spark, small_blocks, either_joi
     assert_like_brute_force(spark, texts, 5, 80, group_sets=16)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_pairing_its_groups(spark, results_of):
+    original, n_groups = prose(1, 220), 50
+    crowd = [edited(original, seed, 2) for seed in range(8 * n_groups)]
+    pairs = results_of(jaccard_join, "_candidate_pairs")
+    assert_like_brute_force(spark, [*crowd, *crowd[:9], edited(original, 999, 4)], 5, 80, 8)
+    assert pairs[0].count() <= n_groups
+
+
+def test_fillings_of_a_form_are_one_set_only_if_they_link(spark, results_of):
+    # A filled-in word makes five shingles unique: 40 of 50 are then shared, or 39 of 49.
+    forms = [f"{prose(n_words, 24)} {{}} {prose(n_words + 50, n_words)}" for n_words in (24, 23)]
+    texts = [form.format(f"number{n}") for form in forms for n in range(30)]
+    sets = results_of(jaccard_join, "_distinct_sets")
+    assert_like_brute_force(spark, texts, 5, 80, 64)
+    assert sorted(row.copies for row in sets[0].collect()) == [1] * 30 + [30]
+
+
 @pytest.mark.parametrize("size, percent", [(1, 60), (2, 100)])
 def test_other_sizes_and_thresholds_on_a_tiny_vocabulary(spark, size, percent):
     draw = random.Random(percent)

@@ -3,8 +3,9 @@
 The join is driven by a token-group matrix (Li, Yu and Koudas, "LES3", 2021):
 
 1. Every shingle is counted over the corpus. A document with too many shingles of its own can link
-   to nothing; of the others, those with equal sets go on as one set.
+   to nothing; of the others, linked ones that differ only in such shingles go on as one set.
 2. Similar sets are put into groups of bounded size, and each group stores its union of shingles.
+   Near copies that fill many groups are first proven to be a clique, whose groups need not meet.
 3. The matrix of shingles by groups is joined with itself on each set's rarest shingles, of which
    two similar sets must share one (Xiao et al., "Efficient similarity joins for near duplicate
    detection", 2008). That tells which groups' sets are queries for which other groups.
@@ -27,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilog.llm import cliques
 from vigilog.llm.arrays import bounds_of, changes, owners_of
 from vigilog.llm.blocks import LAST_ID, Block, Columns, Corpus, flat_map_rows
 from vigilog.llm.packets import pack, unpack, with_corpus_counts
@@ -46,7 +48,7 @@ _PROFILES = (
     "block long, row long, doc_id long, n_shingles long, digest binary, family long, shared binary"
 )
 _GROUPS = (
-    "group long, probes array<long>, indexed array<long>, "
+    "group long, clique long, probes array<long>, indexed array<long>, "
     "content struct<tokens: binary, columns: binary, n_shared: array<long>, "
     "set_ids: array<long>, sizes: array<long>, copies: array<long>>"
 )
@@ -79,8 +81,13 @@ def link_similar_documents(
     find, describe = partial(_shingle_sets, shingle_words), partial(_profiles, min_percent)
     profiles = materialize(with_corpus_counts(corpus, find, describe, _PROFILES, 1.5))
     sets = _distinct_sets(profiles)
-    groups = materialize(_build_groups(profiles, sets, min_percent, group_sets))
-    links = materialize(flat_map_rows(_meetings(groups), partial(_open, min_percent), _LINKS))
+    crowded = _crowded_families(sets, group_sets)
+    if crowded.n_bytes:
+        sets = _form_cliques(profiles, sets, crowded, min_percent)
+        crowded = _crowded_families(sets, group_sets)
+    groups = materialize(_build_groups(profiles, sets, crowded, min_percent))
+    compared = flat_map_rows(_meetings(groups), partial(_open, min_percent), _LINKS)
+    links = materialize(compared.unionByName(cliques.clique_links(sets)))
 
     described = Lookup.stored(_describe_sets(sets, links))
     findings = described.attach(profiles, ["digest"], spread_by=["row"]).select(
@@ -118,6 +125,9 @@ def _profiles(min_percent: int, block: Block, sets: _Sets, counts: np.ndarray) -
 
     Its ``family`` is the smallest of the shingles that are about as frequent as its median one.
     Near copies agree in that, whatever rare edits or common boilerplate they carry.
+
+    Documents of one size with the same shared shingles overlap alike with every other. They get one
+    ``digest`` if those shingles also link them to each other, as the fillings of a form usually do.
     """
     sizes = np.diff(sets.bounds)
     n_shared = np.diff(bounds_of(counts > 1)[sets.bounds])
@@ -127,7 +137,9 @@ def _profiles(min_percent: int, block: Block, sets: _Sets, counts: np.ndarray) -
         own = slice(*sets.bounds[n : n + 2])
         order = np.argsort(levels[own], kind="stable")[-n_shared[n] :]
         keys, own_levels = sets.keys[own][order].view(np.int64), levels[own][order]
-        digests[n] = xxhash.xxh3_128_digest(sets.keys[own].tobytes())
+        links_its_like = (100 + min_percent) * n_shared[n] >= 2 * min_percent * sizes[n]
+        telling = keys if links_its_like else sets.keys[own]
+        digests[n] = xxhash.xxh3_128_digest(sizes[n].tobytes() + telling.tobytes())
         families[n] = keys[np.searchsorted(own_levels, own_levels[len(order) // 2])]
         shared[n] = keys.tobytes()
     return {
@@ -147,31 +159,62 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
         .groupBy("digest", "family", "n_shingles")
         .agg(F.min(age).alias("age"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    return materialize(sets.withColumn("set_id", F.col("age.row")))
+    no_clique = F.lit(None).cast("long")
+    return materialize(sets.withColumns({"set_id": F.col("age.row"), "clique": no_clique}))
 
 
-def _build_groups(
-    profiles: DataFrame, sets: DataFrame, min_percent: int, group_sets: int
-) -> DataFrame:
-    """Rows of ``_GROUPS``: each family, split by hash into as many groups as its size calls for."""
+def _crowded_families(sets: DataFrame, group_sets: int) -> Lookup:
+    """Each ``family`` that is too large for one group, and the ``n_splits`` that it calls for."""
     weight = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1.0))
     splits = sets.groupBy("family").agg(F.ceil(F.sum(weight) / group_sets).alias("n_splits"))
+    return Lookup.stored(splits.where(F.col("n_splits") > 1))
+
+
+def _split_families(sets: DataFrame, crowded: Lookup) -> DataFrame:
+    """Add ``split``, the part of its family that each set falls into by hash."""
     split = F.pmod(F.xxhash64("digest"), F.coalesce("n_splits", F.lit(1)))
-    placed = (
-        Lookup.stored(splits.where(F.col("n_splits") > 1))
-        .attach(sets, ["family"], spread_by=["set_id"])
-        .select("set_id", "copies", F.xxhash64("family", split).alias("group"))
+    return crowded.attach(sets, ["family"], spread_by=["set_id"]).withColumn("split", split)
+
+
+def _profiles_of(chosen: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profile of each ``set_id`` in ``chosen``, with the other columns of ``chosen``."""
+    linkable = profiles.dropna(subset="digest")
+    return Lookup.measured(chosen).attach(linkable, {"set_id": F.col("row")}, "inner")
+
+
+def _form_cliques(
+    profiles: DataFrame, sets: DataFrame, crowded: Lookup, min_percent: int
+) -> DataFrame:
+    """Fill in the ``clique`` of the sets that are in one, and make each clique a family."""
+    voters = _split_families(sets, crowded).where("n_splits > 1 AND split = 0")
+    centres = cliques.find_centres(_profiles_of(voters.select("set_id", "n_splits"), profiles))
+    applicants = Lookup.stored(cliques.cliques_by_family(centres)).attach(
+        sets.select("set_id", "family"), ["family"], "inner", spread_by=["set_id"]
+    )
+    members = cliques.admit(_profiles_of(applicants.drop("family"), profiles), centres, min_percent)
+    family = F.when(F.col("clique").isNull(), F.col("family")).otherwise(F.xxhash64("clique"))
+    marked = sets.drop("clique").join(members.hint("merge"), "set_id", "left")
+    return materialize(marked.withColumn("family", family))
+
+
+def _build_groups(
+    profiles: DataFrame, sets: DataFrame, crowded: Lookup, min_percent: int
+) -> DataFrame:
+    """Rows of ``_GROUPS``: each family, split by hash into as many groups as its size calls for."""
+    placed = _split_families(sets, crowded).select(
+        "set_id", "copies", "clique", F.xxhash64("family", "split").alias("group")
     )
     members = (
-        Lookup.measured(placed)
-        .attach(profiles.dropna(subset="digest"), {"set_id": F.col("row")}, "inner")
-        .groupBy("group")
+        _profiles_of(placed, profiles)
+        .groupBy("group", "clique")
         .agg(F.collect_list(F.struct("row", "n_shingles", "copies", "shared")).alias("members"))
     )
     return flat_map_rows(members, partial(_index_group, min_percent), _GROUPS)
 
 
-def _index_group(min_percent: int, group: int, members: list[dict]) -> Iterator[dict]:
+def _index_group(
+    min_percent: int, group: int, clique: int | None, members: list[dict]
+) -> Iterator[dict]:
     """The union of a group, its members as columns of the union, and their rarest shingles.
 
     If two sets link, the larger has one of its ``probes`` among those ``indexed`` for the smaller.
@@ -188,6 +231,7 @@ def _index_group(min_percent: int, group: int, members: list[dict]) -> Iterator[
 
     yield {
         "group": group,
+        "clique": clique,
         "probes": prefixes(min_percent, 100),
         "indexed": prefixes(2 * min_percent, 100 + min_percent),
         "content": {
@@ -201,19 +245,36 @@ def _index_group(min_percent: int, group: int, members: list[dict]) -> Iterator[
     }
 
 
-def _meetings(groups: DataFrame) -> DataFrame:
-    """Each ``target`` group with another whose sets are ``queries`` for it, or null for its own."""
-    probes = groups.select(F.col("group").alias("a"), F.explode("probes").alias("token"))
-    indexed = groups.select(F.col("group").alias("b"), F.explode("indexed").alias("token"))
-    pairs = (
-        probes.join(indexed.hint("merge"), "token")
+def _candidate_pairs(groups: DataFrame) -> DataFrame:
+    """The groups ``a < b`` that have one of their rarest shingles in common, but no clique.
+
+    A probe first finds the cliques that index its shingle, and only then their groups, so the
+    groups of one clique are never paired.
+    """
+    probes = groups.select("group", "clique", F.explode("probes")).toDF("a", "own_clique", "token")
+    indexed = groups.select("group", "clique", F.explode("indexed")).toDF("b", "clique", "token")
+    loose, bound = indexed.where("clique IS NULL"), indexed.where("clique IS NOT NULL")
+    through_cliques = (
+        probes.join(bound.select("token", "clique").distinct().hint("merge"), "token")
+        .where(~F.col("own_clique").eqNullSafe(F.col("clique")))
+        .join(bound.hint("merge"), ["token", "clique"])
+    )
+    return (
+        probes.join(loose.hint("merge"), "token")
+        .unionByName(through_cliques)
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
+
+
+def _meetings(groups: DataFrame) -> DataFrame:
+    """Each ``target`` group with another whose sets are ``queries`` for it, or null for its own."""
+    pairs = _candidate_pairs(groups)
     contents = groups.select("group", "content").hint("merge")
     between = pairs.join(contents.toDF("a", "queries"), "a").join(contents.toDF("b", "target"), "b")
-    within = groups.where(F.size("content.set_ids") > 1).select(F.col("content").alias("target"))
+    unproven = F.col("clique").isNull() & (F.size("content.set_ids") > 1)
+    within = groups.where(unproven).select(F.col("content").alias("target"))
     return between.select("target", "queries").unionByName(within, allowMissingColumns=True)
 
 

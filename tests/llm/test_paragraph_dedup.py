@@ -1,11 +1,15 @@
 """Removal of similar paragraphs and of passages pasted into other text."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
+from tests.helpers import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from tests.llm.test_jaccard_join import brute_force
+from vigilog.llm import paragraph_dedup
 from vigilog.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs
 
 
@@ -41,6 +45,27 @@ def test_only_the_first_of_each_component_of_similar_paragraphs_stays(spark, sma
         assert found[n].kept_text == (text if stays[n] else f"heading {n}\n\nfooter {n}")
 
 
+def test_the_tiles_of_a_crowd_of_near_copies_never_meet(spark, results_of):
+    texts = [edited(prose(1, 120), seed, 1) for seed in range(400)]
+    meetings = results_of(paragraph_dedup, "_tiles_still_apart")
+    found = by_id(remove_repeated_paragraphs(documents(spark, texts), ParagraphRules(tile_size=8)))
+    assert [found[n].kept_text for n in range(400)] == [texts[0]] + [""] * 399
+    assert meetings[0].isEmpty()
+
+
+def test_tiles_bring_together_all_that_is_still_apart(spark):
+    nodes = [0] * 200 + [1] * 9 + [2, 3, 4]
+    rows = [(7, digest, node, 2048) for digest, node in enumerate(nodes)]
+    members = frame(spark, "band long, digest long, node long, weight int", rows)
+    cells = defaultdict(set)
+    for row in paragraph_dedup._tiles_still_apart(members, ParagraphRules(tile_size=4)).collect():
+        cells[row.digest].add(frozenset((row.own, row.other)))
+
+    apart = [(a, b) for a, b in combinations(range(len(nodes)), 2) if nodes[a] != nodes[b]]
+    assert all(cells[a] & cells[b] for a, b in apart)
+    assert {len(cells[digest]) for digest in range(200)} == {3}
+
+
 def test_pasted_passages_go_and_short_repeats_stay(spark, small_blocks, either_join):
     draw, notice = random.Random(0), prose(1, 39)
     passages = [prose(seed, 50, "qab") for seed in range(20)]

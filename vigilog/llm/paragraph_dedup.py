@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.llm.arrays import (
@@ -104,8 +104,7 @@ def remove_repeated_paragraphs(
     colliding = with_corpus_counts(corpus, partial(_find_units, rules), _collisions, _COLLISIONS, 3)
     units = save(colliding, scratch_folder(docs.sparkSession, "collisions"))
 
-    components = connected_components(_verified_links(units, rules)).select("node", "component")
-    clustered = Lookup.stored(components).attach(
+    clustered = Lookup.stored(_cluster(units, rules)).attach(
         units.drop("bands", "words"), {"node": F.col("digest")}, spread_by=["block", "start"]
     )
     earliest = (
@@ -202,25 +201,74 @@ def _collisions(block: Block, units: _Units, counts: np.ndarray) -> Columns:
     }
 
 
-def _verified_links(units: DataFrame, rules: ParagraphRules) -> DataFrame:
-    """Links ``(a, b)`` between digests that connect all similar paragraphs of each band's bucket.
+def _cluster(units: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """The ``component`` of each digest, as ``node``, that is similar to another in some bucket.
 
-    A large bucket is cut into tiles, and each pair of tiles is compared by a task of its own.
+    A large bucket is cut into tiles, differently in each band, so that comparing within tiles
+    already connects a crowd of near copies. Tiles then meet only over what is still apart.
     """
     paragraphs = materialize(
         units.dropna(subset="words").select("digest", "words", "bands").dropDuplicates(["digest"])
     )
-    members = paragraphs.select("digest", "words", F.explode("bands").alias("band"))
-    weight = F.greatest(F.length("words") / _USUAL_BYTES, F.lit(1.0))
-    sizes = members.groupBy("band").agg(F.ceil(F.sum(weight) / rules.tile_size).alias("n_tiles"))
-    n_tiles, own, other = F.coalesce("n_tiles", F.lit(1)), F.col("own"), F.col("other")
-    member = F.struct("digest", "words", (own > other).alias("second"))
+    weight = F.greatest(F.length("words"), F.lit(_USUAL_BYTES)).alias("weight")
+    members = paragraphs.select("digest", "words", weight, F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(_n_tiles(F.sum("weight"), rules).alias("n_tiles"))
+    crowded = Lookup.stored(sizes.where(F.col("n_tiles") > 1))
+    members = crowded.attach(members, ["band"], spread_by=["digest"])
+
+    tile = F.pmod(F.xxhash64("band", "digest"), F.coalesce("n_tiles", F.lit(1)))
+    tiled = members.withColumns({"node": F.col("digest"), "own": tile, "other": tile})
+    components = connected_components(_verified_links(tiled, rules)).select("node", "component")
+    if not crowded.n_bytes:
+        return components
+    labelled = Lookup.stored(components).attach(
+        members.dropna(subset="n_tiles"), {"node": F.col("digest")}
+    )
+    connected = labelled.withColumn("node", F.coalesce("component", "digest"))
+    links = _verified_links(_tiles_still_apart(connected, rules), rules).union(components)
+    return connected_components(links).select("node", "component")
+
+
+def _n_tiles(weight: Column, rules: ParagraphRules) -> Column:
+    return F.ceil(weight / (_USUAL_BYTES * rules.tile_size))
+
+
+def _tiles_still_apart(members: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """Each member with its ``own`` tile, once for every ``other`` tile that it has to meet.
+
+    Members with one ``node`` are connected already. A bucket's largest such component gets the last
+    tiles, which meet those of the rest but not each other.
+    """
+    largest = F.max(F.struct("weight", "node"))
+    layouts = (
+        members.groupBy("band", "node")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("band")
+        .agg(
+            largest["node"].alias("largest"),
+            _n_tiles(largest["weight"], rules).alias("n_largest"),
+            _n_tiles(F.sum("weight") - largest["weight"], rules).alias("n_rest"),
+        )
+    )
+    n_rest, n_largest = F.col("n_rest"), F.col("n_largest")
+    in_largest = F.col("node") == F.col("largest")
+    own = F.when(in_largest, n_rest + F.pmod("digest", n_largest))
+    n_others = F.when(in_largest, n_rest).otherwise(n_rest + n_largest)
+    return (
+        Lookup.stored(layouts.where(n_rest > 0))
+        .attach(members, ["band"], "inner", spread_by=["digest"])
+        .withColumn("own", own.otherwise(F.pmod("digest", n_rest)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
+    )
+
+
+def _verified_links(tiled: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """Links ``(a, b)`` that connect the nodes of similar paragraphs whose tiles meet."""
+    own, other = F.col("own"), F.col("other")
+    low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    member = F.struct("node", "words", (own > other).alias("second"))
     cells = (
-        Lookup.stored(sizes.where(F.col("n_tiles") > 1))
-        .attach(members, ["band"], spread_by=["digest"])
-        .withColumn("own", F.pmod("digest", n_tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        .groupBy("band", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        tiled.groupBy("band", low, high)
         .agg(F.collect_list(member).alias("members"))
         .select("members", (F.col("low") == F.col("high")).alias("within"))
     )
@@ -239,14 +287,14 @@ def _spanning_links(rules: ParagraphRules, members: list[dict], within: bool) ->
 
     first = [n for n, member in enumerate(members) if not member["second"]]
     second = [n for n, member in enumerate(members) if member["second"]]
-    clusters = list(range(len(members)))
+    clusters = [member["node"] for member in members]
     for a, b in combinations(first, 2) if within else product(first, second):
         kept, merged = clusters[a], clusters[b]
         if kept != merged:
             overlap = (masks[a] & masks[b]).bit_count()
             if 100 * overlap >= rules.min_percent * (sizes[a] + sizes[b] - overlap):
                 clusters = [kept if cluster == merged else cluster for cluster in clusters]
-                yield {"a": members[a]["digest"], "b": members[b]["digest"]}
+                yield {"a": kept, "b": merged}
 
 
 def _bit_set(positions: list[int]) -> int:

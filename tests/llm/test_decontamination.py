@@ -2,7 +2,7 @@
 
 from tests.helpers import frame, physical_plan, stored_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
-from vigilog.llm import queries
+from vigilog.llm import decontamination, queries
 from vigilog.llm.decontamination import find_benchmark_leaks
 
 QUESTION = (
@@ -47,6 +47,19 @@ def test_parts_and_interrupted_copies_leak(spark):
     assert [found[n].matched_tokens for n in range(3)] == [13, 0, 18]
 
 
+def test_a_stock_phrase_meets_its_items_once_for_all_documents(spark, results_of):
+    phrase = "which of the following statements is the most accurate"
+    items = [(n, f"{phrase} {prose(n, 20, 'qab')}") for n in range(50)]
+    texts = [f"{prose(n, n)} {phrase} {prose(n, 5)}" for n in range(100)]
+    texts += [f"{prose(n, n)} {items[7][1]}" for n in range(20)]
+    alignments = results_of(decontamination, "_consistent_alignments")
+    benchmark = frame(spark, "item_id long, text string", items)
+    found = by_id(find_benchmark_leaks(documents(spark, texts), benchmark))
+
+    assert [found[n].item_id for n in range(120)] == [None] * 100 + [7] * 20
+    assert alignments[0].count() == 2 * len(items)
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     benchmark = frame(spark, "item_id long, text string", [])
     assert not find_benchmark_leaks(documents(spark, [ORIGINAL]), benchmark).first().contaminated

@@ -5,6 +5,10 @@ of a document's template is hashed and joined to the windows of the benchmark. W
 with an item at the same offset form an alignment, which counts only if it fills the slots
 consistently: where the item repeats a value, the document must repeat its own. Only built-in Spark
 functions are used, and only matching windows are shuffled while the benchmark fits a broadcast.
+
+Texts with the same matching windows at the same distances are aligned as one pattern. A stock
+phrase that many items and many documents contain therefore meets those items once, not once for
+every document.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vigilog.llm.documents import with_results, working_copy
 from vigilog.relational.lookup import Lookup
+from vigilog.workspace import materialize
 
 # English number words, and units of length, mass, volume, time and money.
 NUMBER_WORDS = """
@@ -92,14 +97,20 @@ def find_benchmark_leaks(
     fingerprint = F.unhex(F.md5("text"))
     items = Lookup.stored(_item_windows(benchmark, rules))
     widths = sorted(row.width for row in items.table.select("width").distinct().collect())
-    texts = rows.select(fingerprint.alias("fingerprint"), tokens_of(F.col("text")).alias("tokens"))
-    windows = _windows(texts, widths or [rules.window]).withColumnsRenamed(
-        {"start": "own_start", "filling": "own_filling"}
+    texts = rows.select(
+        "doc_id", fingerprint.alias("fingerprint"), tokens_of(F.col("text")).alias("tokens")
     )
-    matches = items.attach(windows, ["width", "key"], "inner", spread_by=["fingerprint"])
+    windows = _windows(texts, widths or [rules.window])
+    known = Lookup.stored(items.table.select("width", "key").distinct())
+    hits = known.attach(windows, ["width", "key"], "inner", spread_by=["fingerprint", "doc_id"])
+    patterns = materialize(_patterns(hits))
 
+    own_windows = patterns.dropDuplicates(["pattern"]).select("pattern", F.inline("hits"))
+    matches = items.attach(own_windows, ["width", "key"], "inner", spread_by=["pattern"])
     leaks = Lookup.stored(_leaks(_consistent_alignments(matches, rules), rules))
-    rows = leaks.attach(rows, {"fingerprint": fingerprint}, spread_by=["doc_id"])
+    leaking = leaks.attach(patterns.drop("hits"), ["pattern"], "inner", spread_by=["fingerprint"])
+    by_text = Lookup.stored(leaking.drop("pattern"))
+    rows = by_text.attach(rows, {"fingerprint": fingerprint}, spread_by=["doc_id"])
     results = {
         "contaminated": F.col("n_items").isNotNull(),
         "n_items": F.coalesce("n_items", F.lit(0)),
@@ -149,8 +160,26 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
+def _patterns(hits: DataFrame) -> DataFrame:
+    """Per text with matching windows: these ``hits``, placed from the first, and their digest.
+
+    The set gathered here has at most one entry for each window of one text.
+    """
+    filling = F.transform("filling", lambda token: F.lower(token)).alias("own_filling")
+    hit = F.struct(F.col("start").alias("own_start"), "width", "key", filling)
+    from_first = F.transform(
+        "hits", lambda hit: hit.withField("own_start", hit["own_start"] - F.col("first"))
+    )
+    return (
+        hits.groupBy("fingerprint")
+        .agg(F.sort_array(F.collect_set(hit)).alias("hits"), F.min("start").alias("first"))
+        .select("fingerprint", from_first.alias("hits"))
+        .withColumn("pattern", F.unhex(F.md5(F.to_json("hits"))))
+    )
+
+
 def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """Per text, item and offset: the item's ``places`` that match, and if slots were ``refilled``.
+    """Per pattern, item and offset: the item's matching ``places``, and if slots were ``refilled``.
 
     Each set gathered here has at most as many entries as the item has tokens.
     """
@@ -159,7 +188,7 @@ def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
     slot = F.struct(place.alias("place"), value.alias("value"), own_value.alias("own_value"))
     aligned = (
         matches.select("*", F.posexplode("is_slot").alias("n", "at_slot"))
-        .groupBy("fingerprint", "item", "item_id", "n_tokens", F.col("own_start") - F.col("start"))
+        .groupBy("pattern", "item", "item_id", "n_tokens", F.col("own_start") - F.col("start"))
         .agg(
             F.collect_set(place).alias("places"),
             F.collect_set(F.when(F.col("at_slot"), slot)).alias("slots"),
@@ -174,19 +203,19 @@ def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _leaks(alignments: DataFrame, rules: LeakRules) -> DataFrame:
-    """Per contaminated text, the number of its leaks and the columns of the longest one."""
+    """Per contaminated pattern, the number of its leaks and the columns of the longest one."""
     matched, coverage = F.col("matched_tokens"), F.col("coverage")
     longest_first = F.struct(-matched, "item_id", matched, coverage, "reparameterised")
     return (
         alignments.withColumn("place", F.explode("places"))
-        .groupBy("fingerprint", "item", "item_id", "n_tokens")
+        .groupBy("pattern", "item", "item_id", "n_tokens")
         .agg(
             F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),
             F.bool_or("refilled").alias("reparameterised"),
         )
         .withColumn("coverage", matched / F.col("n_tokens"))
         .where((matched >= rules.min_tokens) | (coverage >= rules.min_coverage))
-        .groupBy("fingerprint")
+        .groupBy("pattern")
         .agg(F.count("*").alias("n_items"), F.min(longest_first).alias("longest"))
-        .select("fingerprint", "n_items", "longest.*")
+        .select("pattern", "n_items", "longest.*")
     )

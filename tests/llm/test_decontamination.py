@@ -39,6 +39,41 @@ def test_templates_match_when_their_slots_agree(spark, either_join):
     assert others == [(False, 0, None, 0, 0.0, False)] * len(clean)
 
 
+def test_items_that_are_mostly_slots_leak(spark, either_join):
+    drive = "{0} drives {1} {2} in 2 hours. How many {2} does {0} drive in 5 hours?"
+    money = "{0} has 3 {2}, {1} has 5 {2}, Bob has 7 {2}, Sue has {3} {2}."
+    mean = "What is the mean of these: {}?"
+    items = [
+        drive.format("Tom", 60, "miles"),
+        money.format("Tom", "Ann", "dollars", 9),
+        mean.format([*range(20)]),
+        "2 3 5 7 11 13 17 19 23 29",
+        "Is Lima In Peru?",
+        "170 * 230 = ?",
+    ]
+    leaks = {f"{prose(n, 20)} {item} {prose(n, 9)}": (n, False) for n, item in enumerate(items)}
+    leaks |= {
+        drive.format("Noor", 90, "km"): (0, True),
+        money.format("Noor", "Ivo", "euros", 12): (1, True),
+        mean.format([*range(50, 70)]): (2, True),
+        "so is Lima in Peru": (4, False),
+    }
+    clean = [str([*range(100, 400)]), "Noor has 4 euros, Ivo has 6 euros", "Old Town Hall Square"]
+    benchmark = frame(spark, "item_id long, text string", [*enumerate(items)])
+    found = find_benchmark_leaks(documents(spark, [*leaks, *clean]), benchmark).collect()
+
+    flagged = [row for row in found if row.contaminated]
+    assert {row.text: (row.item_id, row.reparameterised) for row in flagged} == leaks
+    assert {row.coverage for row in flagged} == {1.0}
+
+
+def test_a_list_filled_at_random_does_not_hide_the_copy_before_it(spark):
+    stem = f"{prose(4, 15)} 1 2 3 4"
+    benchmark = frame(spark, "item_id long, text string", [(0, f"{stem} {[0] * 12}")])
+    docs = documents(spark, [f"{stem} {[*range(5, 17)]}"])
+    assert find_benchmark_leaks(docs, benchmark).first().matched_tokens == 19
+
+
 def test_parts_and_interrupted_copies_leak(spark):
     words = prose(3, 60).split()
     texts = [words[10:23], words[10:22], [*words[:9], "aside", *words[9:18]]]

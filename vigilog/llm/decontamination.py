@@ -6,6 +6,9 @@ with an item at the same offset form an alignment, which counts only if it fills
 consistently: where the item repeats a value, the document must repeat its own. Only built-in Spark
 functions are used, and only matching windows are shuffled while the benchmark fits a broadcast.
 
+A window that is mostly slots says little by its template. It counts if the document has its very
+tokens, or as part of an alignment whose windows have enough other tokens between them.
+
 Texts with the same matching windows at the same distances are aligned as one pattern. A stock
 phrase that many items and many documents contain therefore meets those items once, not once for
 every document.
@@ -13,7 +16,7 @@ every document.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +52,8 @@ class LeakRules:
 
     Attributes:
         window: The tokens in a hashed window. A shorter item is one window.
-        min_literals: A window with fewer tokens that are not slots says too little and is ignored.
+        min_literals: An alignment with fewer tokens that are not slots counts only where its
+            windows match token for token.
         min_tokens: Matching this many of an item's tokens is a leak, however long the item is.
         min_coverage: So is matching this share of them.
         min_agreement: The share of an item's repeated slot values that an alignment must repeat.
@@ -90,8 +94,8 @@ def find_benchmark_leaks(
     - ``coverage``: the share of that item's tokens that were matched; else 0.
     - ``reparameterised``: whether any of its slots was filled differently.
 
-    Null and empty texts are clean, and null and empty items leak nowhere. The package's rules for
-    unusual rows and columns apply.
+    Null and empty texts are clean, and items without tokens leak nowhere. Any other item, however
+    short, leaks where it stands verbatim. The package's rules for unusual rows and columns apply.
     """
     rows = working_copy(docs)
     fingerprint = F.unhex(F.md5("text"))
@@ -106,7 +110,7 @@ def find_benchmark_leaks(
     patterns = materialize(_patterns(hits))
 
     own_windows = patterns.dropDuplicates(["pattern"]).select("pattern", F.inline("hits"))
-    matches = items.attach(own_windows, ["width", "key"], "inner", spread_by=["pattern"])
+    matches = _matches(own_windows, items)
     leaks = Lookup.stored(_leaks(_consistent_alignments(matches, rules), rules))
     leaking = leaks.attach(patterns.drop("hits"), ["pattern"], "inner", spread_by=["fingerprint"])
     by_text = Lookup.stored(leaking.drop("pattern"))
@@ -123,22 +127,31 @@ def find_benchmark_leaks(
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Each window of ``tokens``: ``width``, ``start``, hashed template ``key`` and ``filling``."""
-    width, start, template = F.col("width"), F.col("start"), F.col("template")
-    hashed = F.transform("tokens", lambda token: F.xxhash64(canonical(token)))
-    starts = F.when(F.size(template) >= width, F.sequence(F.lit(0), F.size(template) - width))
-    key = F.xxhash64(*(F.when(width > n, F.get(template, start + n)) for n in range(max(widths))))
+    """Each window of ``tokens``: ``width``, ``start``, ``filling`` and a hashed ``key``.
+
+    A window comes twice: keyed by its template, and ``verbatim`` by its tokens in lower case.
+    """
+    width, start, hashes, verbatim = map(F.col, ("width", "start", "hashes", "verbatim"))
+    lowered = F.transform("tokens", lambda token: F.xxhash64(F.lower(token)))
+    template = F.transform("tokens", lambda token: F.xxhash64(canonical(token)))
+    starts = F.when(F.size(hashes) >= width, F.sequence(F.lit(0), F.size(hashes) - width))
+    parts = (F.when(width > n, F.get(hashes, start + n)) for n in range(max(widths)))
+    key = F.xxhash64(verbatim, *parts)
     return (
-        texts.withColumn("template", hashed)
+        texts.withColumn("verbatim", F.explode(F.lit([False, True])))
+        .withColumn("hashes", F.when(verbatim, lowered).otherwise(template))
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(starts))
         .withColumns({"key": key, "filling": F.slice("tokens", start + 1, width)})
-        .drop("tokens", "template")
+        .drop("tokens", "hashes")
     )
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The telling windows of each item, both as it is written and in lower case."""
+    """All windows of each item, as it is written and in lower case, with their ``n_literals``.
+
+    Those with too few to be telling keep their verbatim key besides that of their template.
+    """
     items = benchmark.groupBy(tokens_of(F.col("text")).alias("written")).agg(
         F.min("item_id").alias("item_id")
     )
@@ -151,10 +164,11 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
     is_slot = F.transform("filling", lambda token: canonical(token).startswith(_SLOT_MARK))
     return (
-        _windows(spelled, list(range(rules.min_literals, rules.window + 1)))
+        _windows(spelled, list(range(1, rules.window + 1)))
         .where(F.col("width") == F.least("n_tokens", F.lit(rules.window)))
         .withColumn("is_slot", is_slot)
-        .where(F.size(F.array_remove("is_slot", True)) >= rules.min_literals)
+        .withColumn("n_literals", F.size(F.array_remove("is_slot", True)))
+        .where(~F.col("verbatim") | (F.col("n_literals") < rules.min_literals))
         .withColumn("filling", F.transform("filling", lambda token: F.lower(token)))
         .distinct()
     )
@@ -178,28 +192,69 @@ def _patterns(hits: DataFrame) -> DataFrame:
     )
 
 
+def _matches(own_windows: DataFrame, items: Lookup) -> DataFrame:
+    """Each window of a pattern with the item windows that it matches, and their ``offset``.
+
+    A template of nothing but slots fits any list of numbers or names at every offset. It is
+    therefore only tried at the offsets at which another window of its item has matched.
+    """
+    start, keys = F.col("start"), ["width", "key"]
+    is_blank = ~F.col("verbatim") & (F.col("n_literals") == 0)
+    anchors = replace(items, table=items.table.where(~is_blank))
+    anchored = anchors.attach(own_windows, keys, "inner", spread_by=["pattern"])
+    anchored = anchored.withColumn("offset", F.col("own_start") - start)
+    blanks = Lookup.measured(items.table.where(is_blank))
+    if not blanks.n_bytes:
+        return anchored
+    offsets = anchored.select("pattern", "item", "offset").distinct()
+    expected = blanks.attach(offsets, ["item"], "inner", spread_by=["pattern"])
+    expected = expected.withColumn("own_start", start + F.col("offset"))
+    return anchored.unionByName(expected.join(own_windows, ["pattern", "own_start", *keys]))
+
+
 def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
     """Per pattern, item and offset: the item's matching ``places``, and if slots were ``refilled``.
 
-    Each set gathered here has at most as many entries as the item has tokens.
+    An alignment counts whole if it has enough literals and its slots agree. Failing that, its
+    verbatim windows count, and its telling ones if their slots agree. Each set gathered here has at
+    most as many entries as the item has tokens.
     """
     value, own_value = F.get("filling", "n"), F.lower(F.get("own_filling", "n"))
-    place, slots = F.col("start") + F.col("n"), F.col("slots")
+    place, at_slot, slots = F.col("start") + F.col("n"), F.col("at_slot"), F.col("slots")
     slot = F.struct(place.alias("place"), value.alias("value"), own_value.alias("own_value"))
+    telling = F.col("n_literals") >= rules.min_literals
+    alignment = ["pattern", "item", "item_id", "n_tokens", "offset"]
     aligned = (
         matches.select("*", F.posexplode("is_slot").alias("n", "at_slot"))
-        .groupBy("pattern", "item", "item_id", "n_tokens", F.col("own_start") - F.col("start"))
+        .groupBy(alignment)
         .agg(
             F.collect_set(place).alias("places"),
-            F.collect_set(F.when(F.col("at_slot"), slot)).alias("slots"),
+            F.collect_set(F.when(at_slot, slot)).alias("slots"),
+            F.collect_set(F.when(~at_slot, place)).alias("literals"),
+            F.collect_set(F.when(telling, place)).alias("telling_places"),
+            F.collect_set(F.when(telling & at_slot, slot)).alias("telling_slots"),
+            F.collect_set(F.when(F.col("verbatim"), place)).alias("verbatim_places"),
         )
     )
+    whole = (F.size("literals") >= rules.min_literals) & _agree(slots, rules)
+    in_part = _agree(F.col("telling_slots"), rules)
+    places = (
+        F.when(whole, F.col("places"))
+        .when(in_part, F.array_union("telling_places", "verbatim_places"))
+        .otherwise(F.col("verbatim_places"))
+    )
+    counted = F.when(whole, slots).when(in_part, F.col("telling_slots"))
+    refilled = ~counted["value"].eqNullSafe(counted["own_value"])
+    judged = aligned.select(*alignment, places.alias("places"), refilled.alias("refilled"))
+    return judged.where(F.size("places") > 0)
+
+
+def _agree(slots: Column, rules: LeakRules) -> Column:
+    """Whether a text repeats its own values in enough of the slots where the item repeats one."""
     n_values = F.size(F.array_distinct(slots["value"]))
     n_pairings = F.size(F.array_distinct(F.arrays_zip(slots["value"], slots["own_value"])))
     n_repeats, n_agreeing = F.size(slots) - n_values, F.size(slots) - n_pairings
-    return aligned.where(n_agreeing >= rules.min_agreement * n_repeats).withColumn(
-        "refilled", slots["value"] != slots["own_value"]
-    )
+    return n_agreeing >= rules.min_agreement * n_repeats
 
 
 def _leaks(alignments: DataFrame, rules: LeakRules) -> DataFrame:

@@ -87,3 +87,15 @@ def test_pasted_passages_go_and_short_repeats_stay(spark, small_blocks, either_j
         removed = texts[n].encode()[span.start : span.end].decode()
         assert removed in passages[n % 20] and len(removed.split()) >= 40
     assert found[len(texts) - 1].kept_text == ""
+
+
+def test_pasted_passages_go_from_their_first_word_to_their_last(spark, small_blocks):
+    # Each passage first occurs without its ends, so its earliest copy is not its longest.
+    passages = [prose(seed, 50 + seed, "qab") for seed in range(20)]
+    cores = [" ".join(passage.split()[5:-5]) for passage in passages]
+    pasted = [*cores, *passages, *passages]
+    texts = [f"{prose(n, 70)} a{n} {own} z{n} {prose(n + 99, 70)}" for n, own in enumerate(pasted)]
+    found = by_id(remove_repeated_paragraphs(documents(spark, texts)))
+
+    for n, repeat in enumerate([""] * 20 + cores + passages):
+        assert found[n].kept_text == texts[n].replace(repeat, "")

@@ -4,9 +4,9 @@ Each paragraph gets a MinHash signature, cut into bands. Paragraphs that collide
 joined and verified by their exact Jaccard similarity, the verified links are connected, and of
 each component only the earliest paragraph stays.
 
-A passage pasted into the middle of other text makes no paragraph similar to another. Excerpts
-that start at words picked by their content are therefore clustered along with the paragraphs: two
-copies of a long passage have equal excerpts wherever the passage begins.
+A passage pasted into the middle of other text makes no paragraph similar to another. The excerpt
+that starts at each word is therefore hashed too, and goes if an equal one came earlier. Together
+these excerpts cover a repeated passage from its first word to its last.
 """
 
 from __future__ import annotations
@@ -23,17 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.llm.arrays import (
-    Ragged,
-    bounds_of,
-    hash_each,
-    scramble,
-    slices_of,
-    sliding_min,
-    spread,
+from vigilog.llm.arrays import Ragged, bounds_of, changes, hash_each, scramble, slices_of, spread
+from vigilog.llm.blocks import Block, Columns, Corpus, flat_map_rows, per_group
+from vigilog.llm.packets import (
+    ANSWERS,
+    KEY_PACKETS,
+    answer,
+    answers_in,
+    key_packets,
+    keys_in,
+    unpack_all,
+    with_corpus_counts,
 )
-from vigilog.llm.blocks import Block, Columns, Corpus, flat_map_rows
-from vigilog.llm.packets import with_corpus_counts
 from vigilog.llm.removal import REMOVAL_RESULTS, remove_ranges
 from vigilog.llm.words import Words, shingle_hashes
 from vigilog.operators.components import connected_components
@@ -56,7 +57,6 @@ class ParagraphRules:
         min_percent: The share of their united shingles that similar paragraphs have in common.
         min_words: The length of an excerpt and of the shortest paragraph that is compared. No
             shorter repeat is removed.
-        sure_words: A verbatim repeat of this length is found wherever it starts and ends.
         recall: The least chance that two paragraphs right at the threshold collide in a band.
         max_hashes: The longest signature that may be spent on reaching that recall.
         tile_size: About how many paragraphs of a bucket one task compares with as many others.
@@ -65,14 +65,13 @@ class ParagraphRules:
     shingle_words: int = 5
     min_percent: int = 80
     min_words: int = 40
-    sure_words: int = 50
     recall: float = 0.999
     max_hashes: int = 96
     tile_size: int = 512
 
     def __post_init__(self) -> None:
-        if not 0 < self.shingle_words <= self.min_words <= self.sure_words:
-            raise ValueError("shingle_words, min_words and sure_words must be positive and ascend")
+        if not 0 < self.shingle_words <= self.min_words:
+            raise ValueError("shingle_words and min_words must be positive and ascend")
         if not (0 < self.min_percent < 100 and 0 < self.recall < 1):
             raise ValueError("min_percent must lie between 0 and 100, and recall between 0 and 1")
 
@@ -113,11 +112,15 @@ def remove_repeated_paragraphs(
         .select("unit.block", "unit.start", "unit.end", F.lit(True).alias("stays"))
     )
     findings = units.select("block", "start", "end", F.lit(False).alias("stays")).union(earliest)
-    return corpus.annotate(_remove_later_units, REMOVAL_RESULTS, findings)
+
+    packets = corpus.per_block(partial(_send_excerpts, rules, corpus.n_shards(2)), KEY_PACKETS)
+    answers = per_group("shard", _mark_earliest, ANSWERS, packets)
+    findings = findings.unionByName(answers, allowMissingColumns=True)
+    return corpus.annotate(partial(_remove_repeats, rules), REMOVAL_RESULTS, findings)
 
 
 class _Units(NamedTuple):
-    """The byte ranges of a block's paragraphs and then its excerpts. Only the former have bands."""
+    """The byte ranges of a block's paragraphs, with their digests and bands."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -141,11 +144,7 @@ def _find_units(rules: ParagraphRules, block: Block) -> _Units:
     n_shingles = lengths - rules.shingle_words + 1
     bands = _band_keys(Ragged(shingles[spread(firsts, n_shingles)], bounds_of(n_shingles)), rules)
 
-    opens_excerpt = _excerpt_starts(shingles, remaining, rules)
-    opens_excerpt[firsts[lengths == rules.min_words]] = False
-    excerpts = np.flatnonzero(opens_excerpt)
-    lasts = np.concatenate([firsts + lengths, excerpts + rules.min_words]) - 1
-    firsts = np.concatenate([firsts, excerpts])
+    lasts = firsts + lengths - 1
     digests = hash_each(slices_of(hashes.tobytes(), 8 * firsts, 8 * (lasts + 1)))
     return _Units(words.starts[firsts], words.ends[lasts], digests, bands)
 
@@ -162,22 +161,6 @@ def _band_keys(paragraphs: Ragged, rules: ParagraphRules) -> np.ndarray:
     return keys
 
 
-def _excerpt_starts(
-    shingles: np.ndarray, remaining: np.ndarray, rules: ParagraphRules
-) -> np.ndarray:
-    """Of the excerpts within each passage of ``sure_words``, the one with the smallest shingle.
-
-    The first and last excerpt of each text are added, so that a copy is covered from end to end.
-    """
-    position_bits = np.uint64(2**32 - 1)
-    ranked = (shingles & ~position_bits) | np.arange(len(shingles), dtype=np.uint64)
-    smallest = sliding_min(ranked, rules.sure_words - rules.min_words + 1)
-    opens_text = np.roll(remaining, 1) == 1
-    chosen = (remaining == rules.min_words) | (opens_text & (remaining > rules.min_words))
-    chosen[smallest[remaining[: len(smallest)] >= rules.sure_words] & position_bits] = True
-    return chosen
-
-
 def _collisions(block: Block, units: _Units, counts: np.ndarray) -> Columns:
     """The units that have a copy, or ``bands`` shared with a different paragraph to verify."""
     n_copies, n_paragraphs = counts[: len(units.digests)], len(units.bands)
@@ -303,7 +286,62 @@ def _bit_set(positions: list[int]) -> int:
     return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
-def _remove_later_units(block: Block, findings: pa.Table) -> Columns:
+class _Excerpts(NamedTuple):
+    """The byte ranges of a block's excerpts, their distinct digests, and the first with each."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    digests: np.ndarray
+    firsts: np.ndarray
+
+
+def _find_excerpts(rules: ParagraphRules, block: Block) -> _Excerpts:
+    """Every run of ``min_words`` words within a text, hashed by doubling the runs."""
+    words = Words.of(block.texts)
+    hashes, covered = words.hashes(), 1
+    while covered < rules.min_words:
+        step = min(covered, rules.min_words - covered)
+        hashes, covered = scramble(hashes[:-step]) + hashes[step:], covered + step
+    opening = np.flatnonzero(words.remaining() >= rules.min_words)
+    starts, ends = words.starts[opening], words.ends[opening + rules.min_words - 1]
+    return _Excerpts(starts, ends, *np.unique(hashes[opening], return_index=True))
+
+
+def _send_excerpts(rules: ParagraphRules, n_shards: int, block: Block) -> Columns:
+    """Packets of a block's digests, each with its earliest document's id in place of a count."""
+    starts, _, digests, firsts = _find_excerpts(rules, block)
+    shards = (digests >> 32) * np.uint64(n_shards) >> 32
+    return key_packets(block, shards, digests.view(np.int64), block.ids_at(starts)[firsts])
+
+
+def _mark_earliest(packets: pa.Table) -> Columns:
+    """Answer 1 to the block that has the earliest excerpt with a digest, and 0 to the others."""
+    packets = packets.sort_by("block")
+    asked = keys_in(packets)
+    digests = np.concatenate(asked)
+    order = np.argsort(digests, kind="stable")
+    opens, ids = changes(digests[order]), unpack_all(packets["counts"])[order]
+    groups = np.cumsum(opens) - 1
+    lowest = np.flatnonzero(ids == np.minimum.reduceat(ids, np.flatnonzero(opens))[groups])
+    is_earliest = np.zeros(len(order), bool)
+    is_earliest[order[lowest[changes(groups[lowest])]]] = True
+    return answer(packets, np.split(is_earliest, bounds_of([*map(len, asked)])[1:-1]))
+
+
+def _later_excerpts(rules: ParagraphRules, block: Block, answers: pa.Table) -> np.ndarray:
+    starts, ends, _, firsts = _find_excerpts(rules, block)
+    goes = np.ones(len(starts), bool)
+    goes[firsts] = answers_in(answers) == 0
+    return np.stack([starts[goes], ends[goes]])
+
+
+def _later_units(findings: pa.Table) -> np.ndarray:
     units = findings.group_by(["start", "end"], use_threads=False).aggregate([("stays", "any")])
     goes = ~units["stays_any"].to_numpy()
-    return remove_ranges(block, units["start"].to_numpy()[goes], units["end"].to_numpy()[goes])
+    return np.stack([units["start"].to_numpy()[goes], units["end"].to_numpy()[goes]])
+
+
+def _remove_repeats(rules: ParagraphRules, block: Block, findings: pa.Table) -> Columns:
+    units = _later_units(findings.select(["start", "end", "stays"]).drop_null())
+    excerpts = _later_excerpts(rules, block, findings.select(["shard", "answers"]).drop_null())
+    return remove_ranges(block, *np.hstack([units, excerpts]))

@@ -99,3 +99,19 @@ def test_pasted_passages_go_from_their_first_word_to_their_last(spark, small_blo
 
     for n, repeat in enumerate([""] * 20 + cores + passages):
         assert found[n].kept_text == texts[n].replace(repeat, "")
+
+
+def test_short_paragraphs_and_whole_short_texts_go(spark):
+    line, brief, words = prose(1, 30), prose(2, 6), prose(3, 39).split()
+    verse = "\n".join(" ".join(words[n : n + 3]) for n in range(0, 39, 3))
+    cases = [
+        (f"title\n{line}", f"title\n{line}"),
+        (f"title {line}", ""),
+        (f"{brief}\n{line} more", f"{brief}\n"),
+        (f"{prose(4, 60)}\n{brief}", f"{prose(4, 60)}\n"),
+        (verse, verse),
+        (verse, ""),
+        (" ".join(words), ""),
+    ]
+    found = by_id(remove_repeated_paragraphs(documents(spark, [text for text, _ in cases])))
+    assert [(found[n].text, found[n].kept_text) for n in range(len(cases))] == cases

@@ -6,7 +6,8 @@ each component only the earliest paragraph stays.
 
 A passage pasted into the middle of other text makes no paragraph similar to another. The excerpt
 that starts at each word is therefore hashed too, and goes if an equal one came earlier. Together
-these excerpts cover a repeated passage from its first word to its last.
+these excerpts cover a repeated passage from its first word to its last. A text too short for an
+excerpt is compared whole, however its lines are broken.
 """
 
 from __future__ import annotations
@@ -55,8 +56,9 @@ class ParagraphRules:
 
     Attributes:
         min_percent: The share of their united shingles that similar paragraphs have in common.
-        min_words: The length of an excerpt and of the shortest paragraph that is compared. No
-            shorter repeat is removed.
+        min_words: The length of an excerpt, so the shortest repeat that is cut out of other text.
+        min_paragraph_words: The shortest paragraph or whole text that is compared. By default that
+            is any with more than one shingle; headings and answers of a few words may repeat.
         recall: The least chance that two paragraphs right at the threshold collide in a band.
         max_hashes: The longest signature that may be spent on reaching that recall.
         tile_size: About how many paragraphs of a bucket one task compares with as many others.
@@ -68,10 +70,13 @@ class ParagraphRules:
     recall: float = 0.999
     max_hashes: int = 96
     tile_size: int = 512
+    min_paragraph_words: int = 6
 
     def __post_init__(self) -> None:
-        if not 0 < self.shingle_words <= self.min_words:
-            raise ValueError("shingle_words and min_words must be positive and ascend")
+        if not 0 < self.shingle_words <= self.min_paragraph_words <= self.min_words:
+            raise ValueError(
+                "shingle_words, min_paragraph_words and min_words must be positive and ascend"
+            )
         if not (0 < self.min_percent < 100 and 0 < self.recall < 1):
             raise ValueError("min_percent must lie between 0 and 100, and recall between 0 and 1")
 
@@ -96,8 +101,8 @@ def remove_repeated_paragraphs(
     - ``removed_spans``: the maximal removed runs, as half-open ranges of UTF-8 bytes.
     - ``kept_text``: the rest, null for a null text, and ``kept_bytes``, its bytes.
 
-    Null, empty and short texts lose nothing. Equal runs of words are recognised by a 64-bit hash.
-    The package's rules for unusual rows and columns apply.
+    Null texts and those under ``min_paragraph_words`` lose nothing. Equal runs of words are
+    recognised by a 64-bit hash. The package's rules for unusual rows and columns apply.
     """
     corpus = Corpus.save(docs)
     colliding = with_corpus_counts(corpus, partial(_find_units, rules), _collisions, _COLLISIONS, 3)
@@ -120,7 +125,7 @@ def remove_repeated_paragraphs(
 
 
 class _Units(NamedTuple):
-    """The byte ranges of a block's paragraphs, with their digests and bands."""
+    """The byte ranges of a block's paragraphs, then of its short texts, which have no bands."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -139,13 +144,18 @@ def _find_units(rules: ParagraphRules, block: Block) -> _Units:
 
     line_starts = np.searchsorted(words.starts, np.flatnonzero(block.texts.data == ord("\n")))
     lines = np.sort(np.concatenate([line_starts, words.bounds]))
-    is_long = np.diff(lines) >= rules.min_words
+    is_long = np.diff(lines) >= rules.min_paragraph_words
     firsts, lengths = lines[:-1][is_long], np.diff(lines)[is_long]
     n_shingles = lengths - rules.shingle_words + 1
     bands = _band_keys(Ragged(shingles[spread(firsts, n_shingles)], bounds_of(n_shingles)), rules)
 
-    lasts = firsts + lengths - 1
+    sizes = np.diff(words.bounds)
+    is_short = (sizes >= rules.min_paragraph_words) & (sizes < rules.min_words)
+    lasts = np.concatenate([firsts + lengths, words.bounds[1:][is_short]]) - 1
+    firsts = np.concatenate([firsts, words.bounds[:-1][is_short]])
     digests = hash_each(slices_of(hashes.tobytes(), 8 * firsts, 8 * (lasts + 1)))
+    # Texts stay out of the clusters of paragraphs, where one could displace its own longest line.
+    digests[len(bands) :] = scramble(digests[len(bands) :])
     return _Units(words.starts[firsts], words.ends[lasts], digests, bands)
 
 
@@ -336,8 +346,9 @@ def _later_excerpts(rules: ParagraphRules, block: Block, answers: pa.Table) -> n
 
 
 def _later_units(findings: pa.Table) -> np.ndarray:
-    units = findings.group_by(["start", "end"], use_threads=False).aggregate([("stays", "any")])
-    goes = ~units["stays_any"].to_numpy()
+    """A unit has a row, and a second if it stays. A one-line text is two units, and needs both."""
+    units = findings.group_by(["start", "end"], use_threads=False).aggregate([("stays", "mean")])
+    goes = units["stays_mean"].to_numpy() < 0.5
     return np.stack([units["start"].to_numpy()[goes], units["end"].to_numpy()[goes]])
 
 

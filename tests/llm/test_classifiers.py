@@ -1,6 +1,7 @@
 """Language and toxicity models, judged on rows that they have not seen."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from tests.helpers import frame, stored_rows, tuples
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose
-from vigilog.llm import queries
+from vigilog.llm import language_id, queries
 from vigilog.llm.language_id import fit_language_model, identify_language
 from vigilog.llm.sampling import sample_per_label
 from vigilog.llm.subwords import hashed_features
@@ -45,6 +46,25 @@ def test_languages_are_told_apart_and_unknown_ones_rejected(spark):
     assert found[7].rejected and found[7].lang_pred in SYLLABLES
 
 
+def test_calibration_reads_the_kept_back_texts_whole(spark):
+    rows = [(prose(n, 600, lang), lang) for n in range(8) for lang in SYLLABLES]
+    labelled = frame(spark, "text string, label string", rows)
+    with patch.object(language_id, "_calibrated", wraps=language_id._calibrated) as calibrated:
+        model = fit_language_model(labelled)
+
+    kept_back = [row.text for row in sample_per_label(labelled, 24)[0].where("rank = 8").collect()]
+    whole = [model.logits(own).tolist() for own in language_id._features(pa.array(kept_back))]
+    seen = calibrated.call_args.args[1][-len(SYLLABLES) :].tolist()
+    np.testing.assert_allclose(sorted(seen), sorted(whole), rtol=1e-5)
+
+
+def test_training_draws_as_many_stretches_as_asked(spark):
+    labelled = frame(spark, "text string, label string", [(prose(0, 600), "qaa")])
+    with patch.object(language_id, "_descend") as descend:
+        fit_language_model(labelled, stretches_per_text=100)
+    assert descend.call_args.args[1].shape == (1, 100, 16)
+
+
 def test_held_out_languages_are_predicted(spark, data_dir):
     found = by_id(queries.document_languages(spark, data_dir))
     held_out = [row for row in stored_rows(data_dir, "documents") if found[row["doc_id"]].held_out]

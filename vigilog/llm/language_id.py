@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vigilog.llm.documents import annotate, small_batches
 from vigilog.llm.sampling import sample_per_label
@@ -21,13 +23,13 @@ from vigilog.llm.subwords import hashed_features
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 8000
 TARGET_PRECISION = 0.99
+STRETCHES_PER_TEXT = 32
 
 _SUBWORD_SIZES = (1, 3, 4)
 _BUCKET_BITS = 17
 _DIMENSIONS = 16
 _FEATURES_AT_ONCE = 2**14
-# A training text is represented by so many stretches of so many features, spread over all of it.
-_STRETCHES, _STRETCH_FEATURES = 32, 16
+_STRETCH_FEATURES = 16
 _STEPS, _BATCH_SIZE, _LEARNING_RATE = 3000, 32, 0.5
 _VALIDATE_ONE_IN = 8
 _TEMPERATURES = np.geomspace(0.25, 16, 49)
@@ -65,20 +67,30 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, precision: float = TARGET_PRECISION
+    labelled: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    precision: float = TARGET_PRECISION,
+    stretches_per_text: int = STRETCHES_PER_TEXT,
 ) -> LanguageModel:
     """Learn from at most ``max_rows`` rows of ``text`` and ``label``, the language.
 
-    An eighth of them is kept back, whole and in short stretches. These set the softmax temperature
-    and the score from which answers are right with the given ``precision``. Rows with a null or
-    without letters teach nothing; with no others, the model knows no language.
+    Training draws on ``stretches_per_text`` stretches spread evenly over each text. A stretch is 16
+    features, or six to seven characters, so the default comes to about 200 characters of a text.
+    The sample takes 64 bytes per row and stretch, however long the texts are.
+
+    An eighth of the rows is kept back and scored both whole and in short stretches. These set the
+    softmax temperature and the score from which answers are right with the given ``precision``.
+    Rows with a null or without letters teach nothing; with no others, the model knows no language.
     """
+    if stretches_per_text < 1:
+        raise ValueError("stretches_per_text must be positive")
     sample, _ = sample_per_label(labelled, max_rows)
-    examples = sample.mapInArrow(_examples, "label string, rank int, features binary").toArrow()
+    draw = partial(_examples, stretches_per_text)
+    examples = sample.mapInArrow(draw, "label string, rank int, features binary").toArrow()
     examples = examples.sort_by([("label", "ascending"), ("rank", "ascending")])
     languages, labels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.uint32)
-    features = features.reshape(-1, _STRETCHES, _STRETCH_FEATURES)
+    features = features.reshape(-1, stretches_per_text, _STRETCH_FEATURES)
 
     random = np.random.default_rng(0)
     embeddings = random.normal(0, 0.01, (2**_BUCKET_BITS, _DIMENSIONS)).astype(np.float32)
@@ -87,9 +99,13 @@ def fit_language_model(
     validates = examples["rank"].to_numpy() % _VALIDATE_ONE_IN == 0
     if not validates.all():
         _descend(model, features[~validates], labels[~validates], random)
-    if validates.any():
-        return _calibrated(model, features[validates], labels[validates], precision)
-    return model
+    if not validates.any():
+        return model
+
+    whole, truth = _whole_text_logits(model, sample.where(F.col("rank") % _VALIDATE_ONE_IN == 0))
+    short = [[model.logits(text[:n].ravel()) for text in features[validates]] for n in (1, 4)]
+    truth = np.concatenate([np.tile(labels[validates], len(short)), truth])
+    return _calibrated(model, np.concatenate([*short, whole], dtype=float), truth, precision)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,14 +122,15 @@ def _features(texts: pa.Array) -> Iterator[np.ndarray]:
     return hashed_features(texts, _SUBWORD_SIZES, _BUCKET_BITS)
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(n_stretches: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    draw = partial(_draw_stretches, n_stretches)
     for batch in small_batches(batches):
-        drawn = pa.array(map(_draw_stretches, _features(batch["text"])), pa.binary())
+        drawn = pa.array(map(draw, _features(batch["text"])), pa.binary())
         yield batch.select(["label", "rank"]).append_column("features", drawn).drop_null()
 
 
-def _draw_stretches(features: np.ndarray) -> bytes | None:
-    starts = np.linspace(0, len(features), _STRETCHES, endpoint=False).astype(np.int64)
+def _draw_stretches(n_stretches: int, features: np.ndarray) -> bytes | None:
+    starts = np.linspace(0, len(features), n_stretches, endpoint=False).astype(np.int64)
     places = starts[:, None] + np.arange(_STRETCH_FEATURES)
     return features.take(places, mode="wrap").tobytes() if len(features) else None
 
@@ -130,7 +147,7 @@ def _descend(
     embeddings, weights = model.embeddings, model.weights
     for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False).tolist():
         texts = random.integers(len(labels), size=(_BATCH_SIZE, 1))
-        stretches = random.integers(_STRETCHES, size=(_BATCH_SIZE, random.integers(1, 5)))
+        stretches = random.integers(features.shape[1], size=(_BATCH_SIZE, random.integers(1, 5)))
         drawn = features[texts, stretches].reshape(_BATCH_SIZE, -1)
 
         hidden = embeddings[drawn].mean(axis=1)
@@ -142,12 +159,27 @@ def _descend(
         weights -= rate / _BATCH_SIZE * hidden.T @ errors
 
 
+def _whole_text_logits(model: LanguageModel, sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The logits and the language's number of each text with features. No text is collected."""
+
+    def logits_of(features: np.ndarray) -> bytes | None:
+        return model.logits(features).tobytes() if len(features) else None
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            logits = pa.array(map(logits_of, _features(batch["text"])), pa.binary())
+            yield batch.select(["label", "rank"]).append_column("logits", logits).drop_null()
+
+    scored = sample.mapInArrow(score, "label string, rank int, logits binary").toArrow()
+    scored = scored.sort_by([("label", "ascending"), ("rank", "ascending")])
+    logits = np.frombuffer(b"".join(scored["logits"].to_pylist()), np.float32)
+    labels = pc.index_in(scored["label"], pa.array(model.languages)).to_numpy()
+    return logits.reshape(len(labels), -1), labels
+
+
 def _calibrated(
-    model: LanguageModel, features: np.ndarray, labels: np.ndarray, precision: float
+    model: LanguageModel, logits: np.ndarray, truth: np.ndarray, precision: float
 ) -> LanguageModel:
-    lengths = (1, 4, _STRETCHES)
-    logits = np.array([model.logits(text[:n].ravel()) for n in lengths for text in features], float)
-    truth = np.tile(labels, len(lengths))
     # As in Platt scaling, the targets allow for one error more than was seen.
     targets = np.eye(logits.shape[1])[truth] + 1 / logits.size
     losses = [-(targets * np.log(_softmax(logits / t) + 1e-300)).sum() for t in _TEMPERATURES]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.helpers import frame, tuples
 from tests.llm.corpora import ODD_TEXTS, prose
-from vigilog.llm import bpe, queries, token_counts
+from vigilog.llm import bpe, merge_queue, queries, token_counts
 from vigilog.llm.decontamination import find_benchmark_leaks
 from vigilog.llm.fingerprints import fingerprint_documents, fingerprint_neighbours
 from vigilog.llm.jaccard_join import link_similar_documents
@@ -53,6 +53,9 @@ OPERATORS = {
         docs, fit_toxicity_model(labelled(docs, F.col("n_chars") % 2))
     ),
     "token_ids": lambda docs: bpe.encode(docs, bpe.read_ranks(vocabulary_path(queries.RANK_FILE))),
+    "decoded_text": lambda docs: merge_queue.encode_and_decode_texts(
+        docs, merge_queue.MergeTable.read(vocabulary_path(queries.TOKENIZER_FILE))
+    ),
     "prefix_tokens": lambda docs: token_counts.count_prefix_tokens(
         docs, token_counts.Vocabulary.read(vocabulary_path(queries.TOKENIZER_FILE))
     ),

@@ -1,13 +1,15 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each takes a table with an integer ``doc_id`` and a ``text`` and adds its results as columns. All
-of them treat unusual input alike:
+Those for documents take a table with an integer ``doc_id`` and a ``text`` and add their results as
+columns. All of them treat unusual input alike:
 
 - Every input row gives one output row, so an empty table gives an empty table.
 - Rows that repeat, wholly or in ``doc_id``, are separate documents. Where order matters, a smaller
   ``doc_id`` is earlier and a null one is last.
 - Other columns pass through, nulls included. One that has the name of a result is replaced by it.
 - Texts of any length are processed whole. Bytes that are not UTF-8 become U+FFFD.
+
+The operators for embeddings and conversations state their own rules.
 """
 
 import sys

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilog.llm import bpe, token_counts
+from vigilog.llm import bpe, merge_queue, token_counts
 from vigilog.llm.decontamination import find_benchmark_leaks
 from vigilog.llm.documents import with_results, working_copy
 from vigilog.llm.jaccard_join import link_similar_documents
@@ -24,6 +24,8 @@ TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -112,6 +114,19 @@ def bpe_round_trip(
     return encode_and_decode(_texts(spark, data_dir), tokenizer_dir).drop("token_ids")
 
 
+def merge_queue_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of each document's ids under a tokenizer file and of the text decoded from them."""
+    table = merge_queue.MergeTable.read(vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
+    return merge_queue.encode_and_decode_texts(_texts(spark, data_dir), table).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity, the most that its language allows, and whether it is kept."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang")

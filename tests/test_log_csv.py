@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tests.helpers import (
     assert_same_rows,
     executed_plans,
     frame,
+    physical_plan,
     run_sql,
     settings,
     stored_rows,
@@ -25,7 +27,7 @@ from tests.helpers import (
 from vigilog import schemas
 from vigilog.plans import ingest, updates
 from vigilog.queries import ingestion, jobs, jobs_sql, packets_sql, streams_sql, timeline, traffic
-from vigilog.sources import log_csv
+from vigilog.sources import log_csv, quoted_lines
 from vigilog.sources.tables import load
 
 NULL_WORDS = {None, "", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null"}
@@ -257,3 +259,49 @@ def test_a_huge_field_full_of_quotes_is_read_whole(spark):
         log_csv.split_contents(frame(spark, "content string", [(content,)]))
     )
     assert tuples(records, "payload", "protocol") == [(payload, "TCP")]
+
+
+@pytest.mark.parametrize("max_record_bytes", [log_csv.MAX_RECORD_BYTES, 60])
+def test_spans_over_many_batches_and_blocks_give_the_same_records(
+    spark, tmp_path, monkeypatch, max_record_bytes
+):
+    draw = random.Random(max_record_bytes)
+    lines = draw.choices(["a,b", "", 'x,"open', 'end",y', '5" disk'], [20, 2, 2, 1, 1], k=1500)
+    content = "\n".join(["Protocol,Payload Data", *lines]).encode()
+    (tmp_path / "plain.csv").write_bytes(content)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
+
+    def records(threshold):
+        return tuples(log_csv.read_records(spark, str(tmp_path), threshold, max_record_bytes))
+
+    monkeypatch.setattr(quoted_lines, "EDGE_BYTES", 20)
+    small_parts = {
+        "spark.sql.files.maxPartitionBytes": 300,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 4,
+    }
+    with settings(spark, small_parts):
+        assert records(0) == records(2**30)
+
+
+def test_only_records_that_cross_a_block_edge_are_shuffled(spark, tmp_path):
+    def read(name, record):
+        (tmp_path / name).write_text("Protocol,Payload Data\n" + record * 3000, encoding="utf-8")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+            return log_csv.read_records(spark, str(tmp_path / name), 0)
+
+    one_liners = read("flat.csv", 'TCP,"a, b"\n')
+    assert one_liners.count() == 3000 and not re.search(r"\bExchange ", physical_plan(one_liners))
+
+    with patch.object(quoted_lines, "_assemble", wraps=quoted_lines._assemble) as assemble:
+        broken = read("broken.csv", 'TCP,"a\nb\nc"\n')
+    assert tuples(broken.groupBy("record").count()) == [('TCP,"a\nb\nc"', 3000)]
+    assert len(re.findall(r"\bExchange ", physical_plan(broken))) == 1
+    assert 0 < assemble.call_args.args[0].count() <= 2 * 7
+
+
+def test_a_record_of_many_blocks_is_ingested_whole(spark, tmp_path):
+    payload = ("x" * 65_535 + "\n") * 1040
+    (tmp_path / "log.csv").write_text(f'Payload Data,Protocol\n"{payload}",TCP\nshort,UDP\n')
+    result = ingest.ingest_log(spark, str(tmp_path / "log.csv"), str(tmp_path / "out"))
+    sizes = tuples(result.accepted, "protocol", F.octet_length("payload"))
+    assert sizes == [("TCP", 65 * 2**20), ("UDP", 5)] and result.quarantine.isEmpty()

@@ -69,14 +69,22 @@ def _only_if(condition: Column, *names: str) -> list[Column]:
     return [F.when(condition, F.col(name)).alias(name) for name in names]
 
 
-def ingest_log(spark: SparkSession, source: str, output: str, anonymous: bool = False) -> Ingested:
+def ingest_log(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    anonymous: bool = False,
+    max_record_bytes: int = log_csv.MAX_RECORD_BYTES,
+) -> Ingested:
     """Read the plain or compressed CSV log files at ``source``, setting malformed records aside.
 
     The files have no key, so each record is given a ``row_id`` unique within this load. An
-    ``anonymous`` load only notes that there was an account name, and keeps no malformed text.
+    ``anonymous`` load only notes that there was an account name, and keeps no malformed text. A
+    record of several lines is set aside, line by line, if it exceeds ``max_record_bytes``.
     """
     require_path(spark, source)
-    records = log_csv.parse_records(log_csv.read_records(spark, source)).dropna(subset="record")
+    records = log_csv.read_records(spark, source, max_record_bytes=max_record_bytes)
+    records = log_csv.parse_records(records).dropna(subset="record")
     if anonymous:
         records = records.withColumn("user_info", F.when(F.col("user_info").isNotNull(), REDACTED))
     accepted = log_csv.is_accepted()

@@ -6,28 +6,34 @@ fields may span lines. The files are therefore read as text and cut up with Spar
 
 A record is a line, unless that line has an odd number of quotes and ends inside a quoted field.
 Then the record runs on through the next line with an odd number of quotes. A quote in the middle
-of a field opens nothing. If no line closes the field, or only after ``MAX_RECORD_BYTES``, each line
-from the opening one on is a record of its own, marked as ``unclosed``. Empty records are skipped,
-and the first other one is the header. None of this depends on how large a file is.
+of a field opens nothing. If no line closes the field, each line from the opening one on is a record
+of its own, marked as ``unclosed``. Empty records are skipped, and the first other one is the
+header. None of this depends on how large a file is.
+
+A record may be as long as any value in Spark. Where two stray quotes far apart are likelier than a
+huge payload, a lower ``max_record_bytes`` has the lines between them marked as ``unclosed`` too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.functions.parsing import parse_as
-from vigilog.relational.columns import compute_once, constant_rows, stack
+from vigilog.relational.columns import compute_once, constant_rows
 from vigilog.relational.lookup import Lookup
 from vigilog.schemas import LOG_COLUMN_TYPES, LOG_HEADERS, TEXT
-from vigilog.workspace import materialize, n_partitions
+from vigilog.session import derived_session
+from vigilog.sources import quoted_lines
+from vigilog.workspace import n_partitions
 
 # How collectors spell a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
 WHOLE_FILE_BYTES = 32 * 2**20
-MAX_RECORD_BYTES = 64 * 2**20
+# Just under the longest array, and so the longest row, that a JVM can hold.
+MAX_RECORD_BYTES = 2**31 - 2**20
 
 _BYTE_ORDER_MARK = "\ufeff"
 _COMPRESSED = r"\.(gz|bz2|zst|zstd|lz4|snappy|deflate)\z"
@@ -123,8 +129,8 @@ def read_records(
     records = split_contents(contents, max_record_bytes)
     if n_partitions(listed.where(~is_small)) == 0:
         return records
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return records.unionByName(_split_large_files(lines, max_record_bytes))
+    lines = _with_fixed_blocks(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return records.unionByName(_split_large_files(lines.where(~is_small), max_record_bytes))
 
 
 def absent_headers(spark: SparkSession, path: str, wanted: Collection[str]) -> set[str]:
@@ -149,88 +155,47 @@ def absent_headers(spark: SparkSession, path: str, wanted: Collection[str]) -> s
     )
 
 
-def _split_large_files(text: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Put the lines of each closed span together. No task gathers more than one record's worth."""
-    lines, span = materialize(_number_spans(text)), ["file_path", "span"]
-    in_spans = lines.dropna(subset="span")
-    n_bytes = F.sum(F.octet_length("record") + 1) - 1
-    is_closed = F.bool_or(~F.col("open")) & (n_bytes <= max_record_bytes)
-    faults = in_spans.groupBy(*span).agg((~is_closed).alias("unclosed")).where("unclosed")
-    in_spans = Lookup.stored(faults).attach(in_spans, span, spread_by=["start"])
-
-    pieces = F.sort_array(F.collect_list(F.struct("start", "record")))
-    joined = (
-        in_spans.where(F.col("unclosed").isNull())
-        .groupBy(*span)
-        .agg(F.min("start").alias("start"), F.array_join(pieces["record"], "\n").alias("record"))
-    )
-    records = stack([lines.where("span IS NULL"), joined, in_spans.where("unclosed")]).select(
-        "file_path",
-        "start",
-        _without_return(F.col("record")).alias("record"),
-        F.col("unclosed").isNotNull().alias("unclosed"),
-    )
-    return _bind_headers(records.where(F.col("record") != ""))
-
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A session whose scans cut a file alike in every pass, even as executors come and go."""
+    setting = "spark.sql.files.minPartitionNum"
+    n_blocks = spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism
+    return derived_session(spark, {setting: n_blocks})
 
-def _number_spans(text: DataFrame) -> DataFrame:
-    """Each line with its ``start``, whether it leaves a field ``open``, and its ``span``, if any.
 
-    A line with odd quotes that could open a field flips the state, and any other such line ends
-    outside. A field is thus open if the flips since the last line of the second kind are odd. They
-    are counted within each block, and the blocks before it add two numbers.
-    """
-    is_odd, could_open = (F.col("value").rlike(rf"\A{kind}") for kind in (_ODD_LINE, _OPENING_LINE))
+def _split_large_files(text: DataFrame, max_record_bytes: int) -> DataFrame:
+    value = F.col("value")
+    is_odd = value.contains('"') & value.rlike(rf"\A{_ODD_LINE}")
     lines = text.select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("record"),
-        F.when(is_odd, could_open).alias("flips"),
+        F.monotonically_increasing_id().alias("line"),
+        value.cast("binary").alias("text"),
+        F.when(is_odd, value.rlike(rf"\A{_OPENING_LINE}")).alias("flips"),
     )
-    in_block = Window.partitionBy("file_path", "block").orderBy("read_order")
-    n_flips, n_settled, n_before = F.col("n_flips"), F.col("n_settled"), F.col("flips_before")
-
-    def counted(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("n_flips", F.count_if("flips").over(in_block))
-        return rows.withColumn("n_settled", F.max(F.when(~F.col("flips"), n_flips)).over(in_block))
-
-    earlier = Window.partitionBy("file_path").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    # All even lines of a block collapse into one row, which keeps the block in the table.
-    odd_order = F.when(F.col("flips").isNotNull(), F.col("read_order"))
-    blocks = (
-        counted(lines.withColumn("read_order", odd_order).drop("record").distinct())
-        .groupBy("file_path", "block")
-        .agg(F.max(n_flips).alias("n_flips"), F.max(n_settled).alias("n_settled"))
-        .withColumn("flips_before", F.coalesce(F.sum(n_flips).over(earlier), F.lit(0)))
-        .withColumn("settled_before", F.max(n_before + n_settled).over(earlier))
-        .drop("n_flips", "n_settled")
+    blocks = quoted_lines.survey_blocks(lines)
+    record = _without_return(F.col("text").cast("string"))
+    records = quoted_lines.join_lines(lines, blocks, max_record_bytes).withColumn("record", record)
+    records = records.where(F.col("record") != "")
+
+    firsts = blocks.select("file_path", "block", "first_filled.*").dropna(subset="line")
+    headers = _first_per_file(firsts)
+    if not headers.where("flips").isEmpty():
+        # A header with a line break in it is only known once the lines have been joined.
+        headers = _first_per_file(records)
+    layouts = _with_layout(headers, record).select(
+        "file_path", F.col("line").alias("header_line"), "n_fields", "positions"
     )
-    n_all = n_before + n_flips
-    is_open = (n_all - F.coalesce(n_before + n_settled, "settled_before", F.lit(0))) % 2 == 1
-    was_open = (n_before - F.coalesce("settled_before", F.lit(0))) % 2 == 1
-    own_span, line = F.when(is_open, n_all), F.row_number().over(in_block)
-    continued = F.when(line > 1, F.lag(own_span).over(in_block)).when(was_open, n_before)
-    return counted(Lookup.stored(blocks).attach(lines, ["file_path", "block"])).select(
-        "file_path",
-        F.struct("block", line.alias("line")).alias("start"),
-        "record",
-        is_open.alias("open"),
-        F.coalesce(continued, own_span).alias("span"),
+    return (
+        Lookup.stored(layouts)
+        .attach(records, ["file_path"], spread_by=["line"])
+        .where(F.col("line") != F.col("header_line"))
+        .drop("block", "line", "text", "header_line")
     )
 
 
-def _bind_headers(records: DataFrame) -> DataFrame:
-    headers = records.groupBy("file_path").agg(
-        F.min("start").alias("header_start"), F.min_by("record", "start").alias("names")
-    )
-    return (
-        Lookup.stored(_with_layout(headers, F.col("names")).drop("names"))
-        .attach(records, ["file_path"], spread_by=["start"])
-        .where(F.col("start") != F.col("header_start"))
-        .drop("start", "header_start")
-    )
+def _first_per_file(lines: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(lines.columns), F.struct("block", "line"))
+    return lines.groupBy("file_path").agg(first.alias("first")).select("first.*")
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ STANDARD_CROSSTABS = {
     "protocol": ("attack_type", "protocol"),
     "log_source": ("firewall_logs", "log_source_firewall"),
 }
+SHEET_COLUMNS = 1000
+
 _CELL = ("crosstab", "row_value", "col_value")
 
 
@@ -53,15 +56,39 @@ def percent_tables(
     )
 
 
-def as_matrix(cells: DataFrame, crosstab: str) -> DataFrame:
-    """One of the :func:`percent_tables` laid out for reading, with a column per column value.
+def sheet_headings(cells: DataFrame, sheet_columns: int = SHEET_COLUMNS) -> Iterator[list[str]]:
+    """The ascending column values of one of the :func:`percent_tables`, a sheet's worth at a time.
+
+    Neither Spark nor Parquet copes with a table of very many columns, so a wide crosstab is laid
+    out on as many sheets as it needs. An empty one has a single sheet without values.
+    """
+    if sheet_columns < 1:
+        raise ValueError("sheet_columns must be positive")
+    ordered = cells.select("col_value").distinct().orderBy("col_value")
+    values = (value for (value,) in ordered.toLocalIterator())
+    yield list(islice(values, sheet_columns))
+    while headings := list(islice(values, sheet_columns)):
+        yield headings
+
+
+def as_matrix(cells: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """One sheet of a crosstab: ``row_value``, and a column for each of its :func:`sheet_headings`.
 
-    A value that Spark could not tell from an earlier column's name gets underscores appended.
+    Every row has a cell for every heading, so its sorted cells line up without a pivot. If the
+    cells are stored in the order of ``col_value``, only this sheet's part of them is read. A value
+    that Spark could not tell from an earlier column's name gets underscores appended.
     """
-    chosen = cells.where(F.col("crosstab") == crosstab)
-    matrix = chosen.groupBy("row_value").pivot("col_value").agg(F.first("pct"))
+    if not headings:
+        return cells.select("row_value")
+    in_order = F.sort_array(F.collect_list(F.struct("col_value", "pct")))["pct"]
+    matrix = (
+        cells.where(F.col("col_value").between(headings[0], headings[-1]))
+        .groupBy("row_value")
+        .agg(in_order.alias("shares"))
+        .selectExpr("row_value", *(f"shares[{place}]" for place in range(len(headings))))
+    )
     names, taken = [], {""}
-    for name in matrix.columns:
+    for name in ("row_value", *headings):
         while name.lower() in taken:
             name += "_"
         names.append(name)

@@ -1,4 +1,7 @@
-"""The report jobs. Each saves one Parquet table per report in its output folder."""
+"""The report jobs. Each saves one Parquet table per report in its output folder.
+
+A job publishes its reports together once all are written, so a failed run changes none of them.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +19,21 @@ from vigilog.operators.geoip import RangeIndex
 from vigilog.plans.inputs import Inputs
 from vigilog.relational.columns import constant_rows, stack, total
 from vigilog.schemas import LOG_HEADERS
+from vigilog.sources import fingerprints
 from vigilog.sources.files import child
+from vigilog.sources.publication import publish
 from vigilog.sources.tables import reuse_or_save, save
 from vigilog.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
+# How saved address locations can be checked against the inputs before they are reused.
+CACHE_CHECKS = ("none", "files", "content")
+
 _LOCATIONS = "ip_locations"
+_LOCATED_COLUMNS = ("row_id", "source_ip", "destination_ip", "attack_type")
+_WIDE = "crosstab_wide"
+_SHEETS_AT_ONCE = 64
 
 # A section computes some related reports, by name.
 Section = Callable[[], Mapping[str, DataFrame]]
@@ -92,34 +104,49 @@ def _daily_reports(daily: series.DailySeries, max_lag: int) -> dict[str, DataFra
     }
 
 
-def cached_locations(log: DataFrame, ranges: DataFrame, output: str) -> tuple[DataFrame, bool]:
+def cached_locations(
+    log: DataFrame, ranges: DataFrame, output: str, fingerprint: str | None = None
+) -> tuple[DataFrame, bool]:
     """The location table in ``output``, and whether an earlier run had already saved it.
 
-    The table is not checked against the inputs; use a new folder when they change.
+    Without a ``fingerprint`` of the inputs, any complete table is reused, however old.
     """
     locations, reused = reuse_or_save(
         log.sparkSession,
         child(output, _LOCATIONS),
         lambda: maps.endpoint_locations(log, RangeIndex(ranges)),
+        fingerprint,
     )
     logger.info("address locations %s", "reused" if reused else "computed")
     return locations, reused
 
 
+def location_fingerprint(log: DataFrame, ranges: DataFrame) -> str:
+    """A digest of just those values that :func:`cached_locations` depends on."""
+    return fingerprints.of_rows(log.select(*_LOCATED_COLUMNS), ranges)
+
+
 def run_profile_report(
-    spark: SparkSession, log_path: str, ranges_path: str, output: str
+    spark: SparkSession, log_path: str, ranges_path: str, output: str, check: str = "none"
 ) -> DataFrame:
     """Profile and recode the log and map it through the location cache. Returns the map layers.
 
-    The profiles always show the log as it is now. Only the maps come from the cache.
+    The profiles always show the log as it is now. Only the maps come from the cache. With the
+    ``check`` ``files`` it is renewed when an input file has another name, size or time, and with
+    ``content`` when a value that it depends on differs, which takes a pass over those columns.
     """
+    if check not in CACHE_CHECKS:
+        raise ValueError(f"check must be one of {CACHE_CHECKS}, not {check!r}")
+    # Listed before the inputs are opened, so that a delivery in between counts as a change.
+    listing = fingerprints.of_files(spark, log_path, ranges_path) if check == "files" else None
     inputs = _open_inputs(spark, log_path, ranges_path, output)
-    log = inputs.table("log")
+    log, ranges = inputs.table("log"), inputs.table("ranges")
 
     def map_section() -> dict[str, DataFrame]:
-        locations, reused = cached_locations(log, inputs.table("ranges"), output)
-        if reused and locations.count() != log.count():
-            logger.warning("the maps show an earlier log; remove %s to renew them", _LOCATIONS)
+        fingerprint = location_fingerprint(log, ranges) if check == "content" else listing
+        locations, reused = cached_locations(log, ranges, output, fingerprint)
+        if reused and not fingerprint and locations.count() != log.count():
+            logger.warning("the maps show an earlier log; check the cache to renew them")
         return {"map_points": maps.map_points(locations), "map_layers": maps.map_layers(locations)}
 
     sections = [
@@ -128,7 +155,7 @@ def run_profile_report(
         lambda: profile.time_profiles(profile.hourly_summary(log)),
         lambda: {"recode_log": features.recode(log)},
     ]
-    return _save_sections(spark, sections, output)["map_layers"]
+    return publish(spark, output, partial(_save_sections, spark, sections))["map_layers"]
 
 
 def run_exploration_report(
@@ -151,7 +178,7 @@ def run_exploration_report(
     inputs = _open_inputs(spark, log_path, ranges_path, output)
     log = inputs.table("log")
 
-    def from_features() -> dict[str, DataFrame]:
+    def from_features(draft: str) -> dict[str, DataFrame]:
         located = features.feature_table(log, RangeIndex(inputs.table("ranges")))
         located = save(located.drop("payload", "device_info"), child(output, "features"))
         sections = [
@@ -160,20 +187,24 @@ def run_exploration_report(
             lambda: {"map_points": maps.map_points(located)},
             lambda: {"crosstab_percent": crosstab.percent_tables(located)},
         ]
-        return _save_sections(spark, sections, output)
+        return _save_sections(spark, sections, draft)
 
-    def from_hours() -> dict[str, DataFrame]:
+    def from_hours(draft: str) -> dict[str, DataFrame]:
         hours = profile.hourly_summary(log)
         sections = [
             lambda: _daily_reports(series.DailySeries.of_hours(hours), max_lag),
             lambda: profile.time_profiles(hours),
         ]
-        return _save_sections(spark, sections, output)
+        return _save_sections(spark, sections, draft)
+
+    def from_values(draft: str) -> dict[str, DataFrame]:
+        return _save_sections(spark, [lambda: profile.value_profiles(log)], draft)
 
-    def from_values() -> dict[str, DataFrame]:
-        return _save_sections(spark, [lambda: profile.value_profiles(log)], output)
+    def write(draft: str) -> dict[str, DataFrame]:
+        passes = (from_features, from_hours, from_values)
+        return _gather(spark, [partial(one_pass, draft) for one_pass in passes])
 
-    saved = _gather(spark, [from_features, from_hours, from_values])
+    saved = publish(spark, output, write)
     controls = (
         saved[name].select(F.lit(name), F.lit(1), F.abs(column)).toDF("report", "row", "value")
         for name, column in CONTROL_COLUMNS.items()
@@ -219,26 +250,46 @@ def run_custom_report(
     columns: str,
     top_countries: int = flows.TOP_COUNTRIES,
     max_lag: int = correlogram.MAX_LAG,
+    sheet_columns: int = crosstab.SHEET_COLUMNS,
 ) -> CustomReport:
     """Save a crosstab of any two feature columns, the country flow and the daily reports.
 
     The log is a table, a plain or compressed CSV file, or a folder of such files. Every run reads
     all of it and replaces every report. The crosstab is saved cell by cell and, as
-    ``crosstab_wide``, with a column per value of ``columns``. No output holds an account name.
-    The folder may still be empty, or hold only files that lack a column.
+    ``crosstab_wide``, with a column per value of ``columns``. Beyond ``sheet_columns`` values that
+    is a folder of tables ``sheet-00001``, ``sheet-00002`` and so on. No output holds an account
+    name. The folder may still be empty, or hold only files that lack a column.
     """
     inputs = _open_inputs(spark, log_path, ranges_path, output, log_columns=())
     log, index = inputs.table("log"), RangeIndex(inputs.table("ranges"))
     located = features.feature_columns(log, index, [rows, columns, *flows.COUNTRY_PATH])
 
-    def crosstab_section() -> dict[str, DataFrame]:
-        cells = materialize(crosstab.percent_tables(located, {"chosen": (rows, columns)}))
-        wide = crosstab.as_matrix(cells, "chosen")
-        return {"crosstab": cells.drop("crosstab"), "crosstab_wide": wide}
-
     sections = [
-        crosstab_section,
         lambda: _country_flow(located, top_countries),
         lambda: _daily_reports(series.DailySeries.of(log), max_lag),
     ]
-    return CustomReport(_save_sections(spark, sections, output), inputs.n_malformed["log"])
+
+    def write(draft: str) -> dict[str, DataFrame]:
+        two_way = partial(_save_crosstab, located, rows, columns, sheet_columns, draft)
+        return _gather(spark, [two_way, partial(_save_sections, spark, sections, draft)])
+
+    return CustomReport(publish(spark, output, write), inputs.n_malformed["log"])
+
+
+def _save_crosstab(
+    located: DataFrame, rows: str, columns: str, sheet_columns: int, folder: str
+) -> dict[str, DataFrame]:
+    """Save the long form and all sheets of the wide one. Returns the long form and first sheet."""
+    cells = materialize(crosstab.percent_tables(located, {"chosen": (rows, columns)}))
+    cells = save(cells.drop("crosstab").orderBy("col_value"), child(folder, "crosstab"))
+
+    def save_sheet(name: str, headings: list[str]) -> DataFrame:
+        return save(crosstab.as_matrix(cells, headings), child(folder, name))
+
+    numbered, first = enumerate(crosstab.sheet_headings(cells, sheet_columns), 1), {}
+    while sheets := dict(islice(numbered, _SHEETS_AT_ONCE)):
+        names = [_WIDE] if list(sheets) == [1] else [f"{_WIDE}/sheet-{n:05}" for n in sheets]
+        writes = {name: partial(save_sheet, name, own) for name, own in zip(names, sheets.values())}
+        saved = run_together(located.sparkSession, writes)
+        first = first or {names[0]: saved[names[0]]}
+    return {"crosstab": cells, **first}

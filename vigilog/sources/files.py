@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Write an empty marker file."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.create(hadoop_path, True).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A new folder inside ``parent`` for the length of a block. Nothing but it is ever removed."""
+    folder = child(parent, f"{purpose}-{uuid.uuid4().hex}")
+    file_system, hadoop_path = _resolve(spark, folder)
+    if file_system.exists(hadoop_path) or not file_system.mkdirs(hadoop_path):
+        raise OSError(f"could not create {folder}")
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)

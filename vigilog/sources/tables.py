@@ -11,6 +11,7 @@ from vigilog import schemas
 from vigilog.sources import files
 
 SUCCESS_MARKER = "_SUCCESS"
+INPUTS_MARKER = "_INPUTS-"
 
 
 class InputError(ValueError):
@@ -80,9 +81,17 @@ def is_complete(spark: SparkSession, path: str, since: int = 0) -> bool:
 
 
 def reuse_or_save(
-    spark: SparkSession, path: str, compute: Callable[[], DataFrame]
+    spark: SparkSession, path: str, compute: Callable[[], DataFrame], fingerprint: str | None = None
 ) -> tuple[DataFrame, bool]:
-    """The table at ``path`` and whether it was already there. A half-written one is replaced."""
-    if is_complete(spark, path):
+    """The table at ``path`` and whether it was already there. A half-written one is replaced.
+
+    With a ``fingerprint`` of the inputs, so is one that was made from other or unknown inputs. The
+    fingerprint is noted last, so a stop at any point leaves a table that is computed again.
+    """
+    marker = files.child(path, f"{INPUTS_MARKER}{fingerprint}")
+    if is_complete(spark, path) and (fingerprint is None or files.exists(spark, marker)):
         return spark.read.parquet(path), True
-    return save(compute(), path), False
+    saved = save(compute(), path)
+    if fingerprint is not None:
+        files.touch(spark, marker)
+    return saved, False

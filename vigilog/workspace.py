@@ -14,14 +14,18 @@ import uuid
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilog.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_ACTIONS = 6
 _folder_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
@@ -51,7 +55,21 @@ def _temporary_folder(master: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no run has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return files.child(_scope.get() or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables that this thread makes within a block, when the block ends.
+
+    Results that are read from such tables have to be saved or collected before then.
+    """
+    with files.temporary_folder(spark, shared_folder(spark), "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ def _final_plan(rows):
         places.geocode_cascade,
         packets.device_fields,
         packets.payload_language,
-        packets.payload_translation,
     ],
 )
 def test_enriching_records_neither_shuffles_them_nor_leaves_the_jvm(spark, tiny_dir, query):

@@ -1,10 +1,12 @@
 """Translation by glossary, on made-up payloads whose renderings were worked out by hand."""
 
-from tests.helpers import frame, log_of, tuples, write_tables
+import re
+
+from tests.helpers import frame, log_of, physical_plan, tuples, write_tables
 from vigilog import schemas
 from vigilog.operators.translation import translate_payloads
 from vigilog.queries import packets
-from vigilog.sources.tables import table_path
+from vigilog.sources.tables import load, table_path
 
 GLOSSARY = [
     (1, "rosa", "la", ""),
@@ -19,47 +21,45 @@ GLOSSARY = [
     (10, "the", "en", "the"),
     (11, "get", "la", "never"),
 ]
-UNCHANGED = object()
 CASES = [
     ("Rosa ad aquam.", "la", "translated", "rose to the water.", 1.0),
-    ('  (rosa)\r\n"ad", nihil ignotum!', "la", "partly_translated",
-     '  (rose)\r\n"to", nihil ignotum!', 0.5),
-    ("rosa 8509ad3dcc /aD65 ad.example ad", "la", "translated",
-     "rose 8509ad3dcc /aD65 ad.example to", 1.0),
+    ('  (rosa)\r\n"ad", nihil novum!', "la", "partial", '  (rose)\r\n"to", nihil novum!', 0.5),
+    ("rosa 8509ad3dcc /aD65", "la", "partial", "rose 8509to3dcc /to65", 0.75),
     ("Щука rosa", "qaa", "translated", r"$1 \pike dew", 1.0),
     ("ad aquam rosa щука", "la", "translated", r"to the water rose $1 \pike", 1.0),
-    ("The ad was long", "en", "english", UNCHANGED, 1.0),
-    ("ad", "en", "english", UNCHANGED, 1.0),
-    ("nihil", "la", "no_meanings", UNCHANGED, 0.0),
-    ("xa ye zi rosa", None, "unknown_language", UNCHANGED, 0.0),
-    ("f3c18509ad3dcc77e0ad", None, "encoded", UNCHANGED, None),
-    ("Zm9v/aD65+rosa/YmFyYmF6\nad==", None, "encoded", UNCHANGED, None),
-    ("GET /rosa HTTP/1.1\r\nHost: ad", None, "request", UNCHANGED, None),
-    ("USER rosa\nRETR /ad", None, "request", UNCHANGED, None),
-    ("12 -- 3", None, "no_words", UNCHANGED, None),
-    ("", None, "no_words", UNCHANGED, None),
-    (None, None, "no_payload", UNCHANGED, None),
+    ("The ad was long", "en", "partial", "The ad was long", 0.5),
+    ("THE the rosa", "en", "translated", "THE the rose", 1.0),
+    ("ad", "en", "translated", "ad", 1.0),
+    ("nihil", None, "failed", None, 0.0),
+    ("xa ye zi rosa", "la", "partial", "xa ye zi rose", 0.25),
+    ("GET /rosa HTTP/1.1\r\nHost: ad", "la", "partial", "never /rose HTTP/1.1\r\nHost: to", 0.6),
+    ("12 -- 3", None, "no_text", None, None),
+    ("", None, "no_text", None, None),
+    (None, None, "no_text", None, None),
     ("ad rosa " * 20_000, "la", "translated", "to rose " * 20_000, 1.0),
 ]
 
 
-def test_only_whole_words_of_foreign_prose_are_replaced(spark, either_join):
+def test_each_word_takes_its_best_entry(spark, either_join):
     log = log_of(spark, [{"payload": case[0]} for case in CASES]).select("row_id", "payload")
     found = sorted(translate_payloads(log, frame(spark, schemas.GLOSSARY, GLOSSARY)).collect())
-    for row, (payload, language, status, english, share) in zip(found, CASES, strict=True):
-        english = payload if english is UNCHANGED else english
-        assert row[1:] == (payload, language, status, english, share)
+    assert [row[1:] for row in found] == CASES
+
 
+def test_a_small_glossary_needs_neither_a_shuffle_nor_python(spark, tiny_dir):
+    tables = (load(spark, tiny_dir, name) for name in ("attack_log", "glossary"))
+    plan = physical_plan(translate_payloads(*tables))
+    assert not re.search(r"\bExchange |NestedLoop|Cartesian|Python", plan)
 
-def test_most_words_of_the_supplied_payloads_are_translated(spark, tiny_dir):
-    result = packets.payload_translation(spark, tiny_dir)
+
+def test_another_glossary_replaces_the_saved_translations(spark, tiny_dir, tmp_path):
+    result = packets.payload_translation(spark, tiny_dir, tables=str(tmp_path))
     share, n_complete = result.selectExpr(
         "avg(translated_share)", "count_if(translation_status = 'translated')"
     ).first()
-    assert share > 0.8 and n_complete > 100
-
+    assert share > 0.7 and n_complete > 100
 
-def test_another_glossary_can_be_named(spark, tiny_dir, tmp_path):
-    empty = table_path(write_tables(tmp_path), "glossary")
-    result = packets.payload_translation(spark, tiny_dir, glossary=empty)
-    assert set(tuples(result, "payload_language")) == {(None,)}
+    empty = table_path(write_tables(tmp_path / "empty"), "glossary")
+    packets.payload_translation(spark, tiny_dir, glossary=empty, tables=str(tmp_path))
+    saved = spark.read.parquet(str(tmp_path / "translated_audit"))
+    assert set(tuples(saved, "payload_language")) == {(None,)}

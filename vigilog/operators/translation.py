@@ -13,98 +13,68 @@ from vigilog.relational.columns import compute_once
 from vigilog.relational.lookup import Lookup
 
 ENGLISH = "en"
-MIN_KNOWN_SHARE = 0.3
 
-# A word of prose has white space on both sides, with at most some punctuation in between.
-_WORD = r"""(?<=(?:\A|\s)["'(\[]{0,2})\p{L}[\p{L}\p{M}]*+(?=[.,;:!?"')\]]{0,3}(?:\s|\z))"""
-# Each match is the gap up to the next word, and that word or the end of the text.
-_GAP_AND_WORD = rf"(?s)(.*?)({_WORD}|\z)"
-# How HTTP requests and FTP commands begin, and what a payload of hex or base64 looks like.
-_REQUEST = (
-    r"\A(?:(?:GET|HEAD|POST|PUT|DELETE|OPTIONS|PATCH|CONNECT) \S++ HTTP/"
-    r"|(?:USER|PASS|RETR|STOR|LIST|CWD) \S++(?:\r?\n|\z))"
-)
-_ENCODED = r"\A\s*+(?:[A-Za-z0-9+/_=-]{16,}+\s*+)++[A-Za-z0-9+/_=-]*+\s*+\z"
+_WORD = r"\p{L}++"
 
 
-def translate_payloads(
-    rows: DataFrame, glossary: DataFrame, min_known_share: float = MIN_KNOWN_SHARE
-) -> DataFrame:
-    """Detect each payload's language, and put its words into English unless they already are.
+def translate_payloads(rows: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Detect each payload's language, and put its words, the runs of letters, into English.
 
     ``rows`` need a unique ``row_id``. ``glossary`` has ``entry_id``, ``word``, ``language`` and
-    ``english``; of several meanings in one language, the one with the smallest id is used. Adds:
-
-    - ``payload_language``: the language that knows most of the words, if it knows at least
-      ``min_known_share`` of them. Ties go to English, then to the first name.
-    - ``translation_status``: ``translated``, ``partly_translated``, ``english`` or, if nothing was
-      changed, the reason: ``no_payload``, ``request``, ``encoded``, ``no_words``,
-      ``unknown_language`` or ``no_meanings``.
-    - ``payload_english``: the payload with its words replaced and all else as it was.
-    - ``translated_share``: how many of the words are now English; null if it is not prose.
+    ``english``; entries without a meaning are ignored. A word takes its entry in the payload's
+    language or else in any, and the smallest id wins. Adds:
+
+    - ``payload_language``: the language that knows the most words. Ties go to the first name.
+    - ``translation_status``: ``translated``, ``partial`` or ``failed`` if all, some or none of the
+      words have an entry, and ``no_text`` without words.
+    - ``payload_english``: the payload with its foreign words replaced and all else as it was
+      written; null if no word has an entry.
+    - ``translated_share``: the share of the words that have an entry.
     """
-    payload, words, entries, language = map(F.col, ("payload", "_words", "_entries", "_language"))
-    not_prose = (
-        F.when(payload.isNull(), "no_payload")
-        .when(payload.rlike(_REQUEST), "request")
-        .when(payload.rlike(_ENCODED) & payload.rlike("[0-9+/=]"), "encoded")
-    )
-    prose = F.when(F.col("_not_prose").isNull(), payload)
-    split = rows.withColumn("_not_prose", not_prose).transform(
-        compute_once,
-        _gaps=F.regexp_extract_all(prose, F.lit(_GAP_AND_WORD), 1),
-        _words=F.array_remove(F.regexp_extract_all(prose, F.lit(_GAP_AND_WORD), 2), ""),
-    )
+    words, entries, chosen, language = map(F.col, ("_words", "_entries", "_chosen", "_language"))
+    split = compute_once(rows, _words=F.regexp_extract_all("payload", F.lit(_WORD), 0))
     lowered = F.transform(words, lambda word: F.lower(word))
     looked_up = _meanings(glossary).attach_each(split, "word", lowered, "_entries", "row_id")
-    detected = compute_once(looked_up, _language=_best_language(entries, min_known_share))
-
+    detected = compute_once(looked_up, _language=_best_language(entries))
     meanings = F.transform(entries, lambda entry: _meaning_in(entry["meanings"], language))
-    is_foreign, n_translated = language != ENGLISH, F.size(F.array_compact("_meanings"))
-    in_english = F.zip_with("_meanings", words, lambda meaning, word: F.coalesce(meaning, word))
-    pieces = F.zip_with("_gaps", in_english, lambda gap, word: F.concat_ws("", gap, word))
-    status = (
-        F.when(F.size(words) == 0, "no_words")
-        .when(language.isNull(), "unknown_language")
-        .when(~is_foreign, "english")
-        .when(n_translated == 0, "no_meanings")
-        .when(n_translated < F.size(words), "partly_translated")
-        .otherwise("translated")
-    )
-    share = F.when(~is_foreign, 1.0).otherwise(F.try_divide(n_translated, F.array_size(words)))
-    return detected.withColumn("_meanings", meanings).select(
+
+    def rendered(word: Column, meaning: Column) -> Column:
+        return F.when(meaning["language"] != ENGLISH, meaning["english"]).otherwise(word)
+
+    gaps, in_english = F.split("payload", _WORD), F.zip_with(words, chosen, rendered)
+    pieces = F.zip_with(gaps, in_english, lambda gap, word: F.concat_ws("", gap, word))
+    share = F.try_divide(F.array_size(F.array_compact(chosen)), F.array_size(words))
+    status = F.when(share == 1, "translated").when(share > 0, "partial").when(share == 0, "failed")
+    return compute_once(detected, _chosen=meanings).select(
         *rows.columns,
         language.alias("payload_language"),
-        F.coalesce("_not_prose", status).alias("translation_status"),
-        F.when(is_foreign, F.array_join(pieces, "")).otherwise(payload).alias("payload_english"),
+        status.otherwise("no_text").alias("translation_status"),
+        F.when(language.isNotNull(), F.array_join(pieces, "")).alias("payload_english"),
         share.alias("translated_share"),
     )
 
 
 def _meanings(glossary: DataFrame) -> Lookup:
-    """Per ``word``, a map from each language that has it to its meaning there, or to null."""
-    rank = F.when(F.trim("english") != "", F.col("entry_id"))
-    best = glossary.dropna(subset=["word", "language"]).groupBy("word", "language")
-    meanings = F.map_from_entries(F.collect_list(F.struct("language", "english")))
-    by_word = best.agg(F.min_by("english", rank).alias("english")).groupBy("word")
-    return Lookup.stored(by_word.agg(meanings.alias("meanings")))
+    """Per ``word`` its best entry in each language, the preferred one first."""
+    usable = glossary.where(F.col("english") != "").dropna(subset=["word", "language"])
+    best = usable.groupBy("word", "language").agg(
+        F.min(F.struct("entry_id", "language", "english")).alias("entry")
+    )
+    in_order = F.sort_array(F.collect_list("entry"))
+    return Lookup.stored(best.groupBy("word").agg(in_order.alias("meanings")))
 
 
 def _meaning_in(meanings: Column, language: Column) -> Column:
-    """A word's meaning in the detected language or, in mixed text, in the only one that has it."""
-    is_unambiguous = language.isNotNull() & (F.size(meanings) == 1)
-    only_meaning = F.when(is_unambiguous, F.get(F.map_values(meanings), 0))
-    return only_meaning.otherwise(F.try_element_at(meanings, language))
+    own = F.filter(meanings, lambda meaning: meaning["language"] == language)
+    return F.coalesce(F.get(own, 0), F.get(meanings, 0))
 
 
-def _best_language(entries: Column, min_known_share: float) -> Column:
+def _best_language(entries: Column) -> Column:
     def winner(votes: Column) -> Column:
         def standing(language: Column) -> Column:
-            n_votes = F.size(votes) - F.size(F.array_remove(votes, language))
-            ranked = F.struct(-n_votes, language != ENGLISH, language.alias("language"))
-            return F.when(n_votes >= min_known_share * F.size(entries), ranked)
+            return F.struct(F.size(F.array_remove(votes, language)), language.alias("language"))
 
         return F.array_min(F.transform(F.array_distinct(votes), standing))["language"]
 
-    votes = F.flatten(F.transform(F.array_compact(entries), lambda e: F.map_keys(e["meanings"])))
+    votes = F.flatten(F.transform(F.array_compact(entries), lambda e: e["meanings"]["language"]))
     return F.transform(F.array(votes), winner)[0]

@@ -10,13 +10,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from vigilog.operators import correlogram, flows, gazetteer
-from vigilog.plans import ingest, reports
+from vigilog.operators import correlogram, crosstab, flows, gazetteer
+from vigilog.plans import ingest, reports, screening
 from vigilog.plans.enrichment import STAGE_TABLES, EnrichmentPaths, run_enrichment
 from vigilog.queries.catalog import Query, all_queries, options_of
 from vigilog.queries.lookups import place_names, range_index
 from vigilog.session import build_session
-from vigilog.sources import files
+from vigilog.sources import files, log_csv
 from vigilog.sources.dumps import LAYOUTS
 from vigilog.sources.tables import InputError, save
 from vigilog.streaming.bursts import BurstStream
@@ -73,20 +73,29 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         columns=args.crosstab[1],
         top_countries=args.top_countries,
         max_lag=args.max_lag,
+        sheet_columns=args.sheet_columns,
     )
-    report.tables["crosstab_wide"].show(truncate=False)
+    report.tables.get("crosstab_wide", report.tables["crosstab"]).show(truncate=False)
     print(f"{report.n_malformed} malformed records were set aside")
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile and recode the log, and map it through the location cache."""
-    reports.run_profile_report(spark, args.log, args.ranges, args.output).show(truncate=False)
+    layers = reports.run_profile_report(spark, args.log, args.ranges, args.output, args.check_cache)
+    layers.show(truncate=False)
+
+
+def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Scan the payloads against a table of signature rules."""
+    summary = screening.run_signature_scan(spark, args.log, args.rules, args.output, args.decode)
+    summary.orderBy("n_records", ascending=False).show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn CSV log files or a gazetteer dump into a typed table."""
     if args.kind == "log":
-        result = ingest.ingest_log(spark, args.source, args.output)
+        limit = args.max_record_bytes
+        result = ingest.ingest_log(spark, args.source, args.output, max_record_bytes=limit)
     else:
         result = ingest.ingest_dump(spark, args.source, args.output, args.kind)
     print(f"accepted {result.accepted.count()}, quarantined {result.quarantine.count()}")
@@ -150,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     explore = add("explore", _explore, "log", "ranges", "output")
     report = add("report", _report, "log", "ranges", "output")
     report.add_argument("--crosstab", nargs=2, required=True, metavar=("ROWS", "COLUMNS"))
+    report.add_argument("--sheet-columns", type=int, default=crosstab.SHEET_COLUMNS)
     for command in (explore, report):
         command.add_argument("--top-countries", type=int, default=flows.TOP_COUNTRIES)
         command.add_argument("--max-lag", type=int, default=correlogram.MAX_LAG)
@@ -162,8 +172,15 @@ def _parser() -> argparse.ArgumentParser:
         help="stages of the attribute flow, from: %(choices)s",
     )
 
-    add("profile", _profile, "log", "ranges", "output")
-    add("ingest", _ingest, "source", "output").add_argument("kind", choices=["log", *LAYOUTS])
+    profile = add("profile", _profile, "log", "ranges", "output")
+    profile.add_argument("--check-cache", choices=reports.CACHE_CHECKS, default="none")
+
+    scan = add("scan", _scan, "log", "rules", "output")
+    scan.add_argument("--decode", action="store_true", help="unwrap encoded payloads first")
+
+    ingestion = add("ingest", _ingest, "source", "output")
+    ingestion.add_argument("kind", choices=["log", *LAYOUTS])
+    ingestion.add_argument("--max-record-bytes", type=int, default=log_csv.MAX_RECORD_BYTES)
 
     stream = add("stream", _stream, "landing", "output")
     stream.add_argument("job", choices=_STREAMS)

@@ -19,6 +19,7 @@ _PARQUET_MAGIC = b"PAR1"
 _SCHEMAS = {
     "log": [schemas.ATTACK_LOG, schemas.INGESTED_LOG],
     "ranges": [schemas.IP_RANGES],
+    "rules": [schemas.SIGNATURE_RULES],
     **{kind: [layout.schema] for kind, layout in dumps.LAYOUTS.items()},
 }
 
@@ -30,7 +31,7 @@ def is_raw(spark: SparkSession, path: str) -> bool:
 
 
 class Inputs:
-    """The inputs of a job by kind: ``log``, ``places``, ``regions``, ``aliases`` or ``ranges``.
+    """A job's inputs by kind: ``log``, ``places``, ``regions``, ``aliases``, ``ranges``, ``rules``.
 
     Creating it checks all of them and writes nothing. Raw files are ingested into
     ``<staging>/<kind>`` when they are first asked for; if ``anonymous``, without account names.

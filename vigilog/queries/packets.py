@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.operators import devices, indicators, payloads, translation
+from vigilog.operators import decoding, devices, indicators, payloads, translation
 from vigilog.plans import enrichment
 from vigilog.queries.lookups import range_index
 from vigilog.schemas import GLOSSARY
-from vigilog.sources.tables import load, read_table, table_path
-from vigilog.workspace import scratch_folder
+from vigilog.sources.files import child
+from vigilog.sources.tables import load, read_table, save, table_path
+from vigilog.workspace import scratch_folder, use_all_cores
 
 
 def payload_audit(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
@@ -47,12 +48,13 @@ def payload_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_translation(
-    spark: SparkSession, data_dir: str, glossary: str | None = None
+    spark: SparkSession, data_dir: str, glossary: str | None = None, tables: str | None = None
 ) -> DataFrame:
-    """The audit table with each payload's language and its words in English, from a glossary."""
+    """Save the audit table with each payload's language and its words in English, by a glossary."""
     entries = read_table(spark, glossary or table_path(data_dir, "glossary"), GLOSSARY)
-    audited = payloads.audit(load(spark, data_dir, "attack_log"))
-    return translation.translate_payloads(audited, entries)
+    audited = payloads.audit(use_all_cores(load(spark, data_dir, "attack_log"), "row_id"))
+    folder = tables or scratch_folder(spark, "translation")
+    return save(translation.translate_payloads(audited, entries), child(folder, "translated_audit"))
 
 
 def payload_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,16 @@ def payload_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.payload_indicators(load(spark, data_dir, "attack_log"))
 
 
+def payload_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payload without its hex, base64 and percent encodings, and the indicators it holds."""
+    return decoding.decode_payloads(use_all_cores(load(spark, data_dir, "attack_log"), "row_id"))
+
+
+def obfuscation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which chains of encodings are in use, by how many sources, and how often they hide a lead."""
+    return decoding.obfuscation_chains(use_all_cores(load(spark, data_dir, "attack_log"), "row_id"))
+
+
 def device_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's user agent taken apart."""
     return devices.device_fields(load(spark, data_dir, "attack_log"))

@@ -80,20 +80,106 @@ WHERE product IS NOT NULL AND attack_type IS NOT NULL
 GROUP BY product, main_platform, attack_type
 """
 
-PAYLOAD_INDICATORS = rf"""
-WITH tokens AS (
-    SELECT DISTINCT row_id, source_ip, malware_indicators, event_time,
-        translate(trim(unnest(regexp_extract_all(payload, '[\pL0-9._-]+')), '.'),
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS indicator
-    FROM ({TIMED_LOG})
-)
-SELECT CASE WHEN {ipv4_number("indicator")} IS NOT NULL THEN 'ipv4'
+
+def _indicators(rows: str, text: str) -> str:
+    """The ``rows``, once for each distinct ``indicator`` in their ``text``, with its ``kind``."""
+    return rf"""
+    SELECT *, CASE WHEN {ipv4_number("indicator")} IS NOT NULL THEN 'ipv4'
         WHEN regexp_full_match(indicator, '[0-9a-f]+') AND length(indicator) IN (32, 40, 64)
             AND len(list_distinct(string_split(indicator, ''))) >= 3 THEN 'hash'
         WHEN regexp_full_match(indicator, '([a-z0-9]([a-z0-9-]*[a-z0-9])?\.)+[a-z][a-z]+')
-            THEN 'domain' END AS kind,
-    indicator, count(*) AS n, count(*) FILTER (malware_indicators = 'IoC Detected') AS n_flagged,
+            THEN 'domain' END AS kind
+    FROM (
+        SELECT DISTINCT * EXCLUDE ({text}),
+            translate(trim(unnest(regexp_extract_all({text}, '[\pL0-9._-]+')), '.'),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS indicator
+        FROM ({rows})
+    ) WHERE kind IS NOT NULL
+    """
+
+
+PAYLOAD_INDICATORS = f"""
+SELECT kind, indicator, count(*) AS n,
+    count(*) FILTER (malware_indicators = 'IoC Detected') AS n_flagged,
     count(DISTINCT source_ip) AS n_sources,
     min(event_time) AS first_seen, max(event_time) AS last_seen
-FROM tokens WHERE kind IS NOT NULL GROUP BY ALL
+FROM ({_indicators(TIMED_LOG, "payload")}) GROUP BY ALL
+"""
+
+_UNWRAPPED = """
+WITH RECURSIVE steps(row_id, layers, data) AS (
+    SELECT row_id, []::VARCHAR[], encode(payload) FROM attack_log WHERE payload IS NOT NULL
+    UNION ALL
+    SELECT row_id, list_append(layers, layer), CASE layer
+        WHEN 'hex' THEN unhex(text) WHEN 'base64' THEN from_base64(text)
+        ELSE unhex(array_to_string([
+            if(piece LIKE '!%__' ESCAPE '!', piece[2:], hex(piece))
+            FOR piece IN regexp_extract_all(text, '%[0-9A-Fa-f]{2}|%|[^%]+')
+        ], '')) END
+    FROM (
+        SELECT *, try(decode(data)) AS text, CASE
+            WHEN regexp_full_match(text, '([0-9A-Fa-f]{2}){8,}') THEN 'hex'
+            WHEN length(text) >= 16 AND length(text) % 4 = 0
+                AND regexp_full_match(text, '[A-Za-z0-9+/]+={0,2}') THEN 'base64'
+            WHEN regexp_matches(text, '%[0-9A-Fa-f]{2}') THEN 'percent' END AS layer
+        FROM steps
+    ) WHERE layer IS NOT NULL
+)
+SELECT row_id, layers, octet_length(data) AS n_bytes, sha256(data) AS sha256,
+    try(decode(data)) AS decoded_text
+FROM steps QUALIFY len(layers) = max(len(layers)) OVER (PARTITION BY row_id)
+"""
+
+PAYLOAD_DECODING = f"""
+WITH unwrapped AS MATERIALIZED ({_UNWRAPPED}), found AS (
+    SELECT row_id, list(indicator ORDER BY indicator) AS listed
+    FROM ({_indicators("FROM unwrapped", "decoded_text")}) GROUP BY row_id
+)
+SELECT row_id, layers, n_bytes, sha256, decoded_text,
+    if(payload IS NULL, NULL, coalesce(listed, [])) AS indicators
+FROM attack_log LEFT JOIN unwrapped USING (row_id) LEFT JOIN found USING (row_id)
+"""
+
+OBFUSCATION_CHAINS = f"""
+WITH shown AS (
+    SELECT row_id, list(indicator) AS visible
+    FROM ({_indicators("SELECT row_id, payload FROM attack_log", "payload")}) GROUP BY row_id
+)
+SELECT array_to_string(layers, ' ') AS chain, count(*) AS n, count(DISTINCT source_ip) AS n_sources,
+    count(DISTINCT sha256) AS n_contents, count(decoded_text) AS n_readable,
+    count(*) FILTER (NOT list_has_all(coalesce(visible, []), indicators)) AS n_revealing
+FROM ({PAYLOAD_DECODING}) JOIN attack_log USING (row_id) LEFT JOIN shown USING (row_id)
+WHERE len(layers) > 0 GROUP BY chain
+"""
+
+PAYLOAD_TRANSLATION = rf"""
+WITH entries AS (
+    FROM glossary WHERE english > ''
+    QUALIFY entry_id = min(entry_id) OVER (PARTITION BY word, language)
+), pieces AS MATERIALIZED (
+    SELECT row_id, place, piece, regexp_matches(piece, '\pL') AS is_word,
+        if(is_word, lower(replace(piece, chr(304), 'i' || chr(775))), NULL) AS word
+    FROM (
+        SELECT row_id, unnest(runs) AS piece, generate_subscripts(runs, 1) AS place
+        FROM (SELECT row_id, regexp_extract_all(payload, '\pL+|\PL+') AS runs FROM attack_log)
+    )
+), languages AS MATERIALIZED (
+    SELECT row_id, first(language ORDER BY n DESC, language) AS payload_language
+    FROM (SELECT row_id, language, count(*) AS n FROM pieces JOIN entries USING (word) GROUP BY ALL)
+    GROUP BY row_id
+), chosen AS (
+    FROM pieces LEFT JOIN languages USING (row_id) LEFT JOIN entries USING (word)
+    QUALIFY row_number() OVER (
+        PARTITION BY row_id, place ORDER BY language = payload_language DESC, entry_id) = 1
+), rendered AS (
+    SELECT row_id, payload_language,
+        string_agg(if(language <> 'en', english, piece), '' ORDER BY place) AS text,
+        count(entry_id) / nullif(count(*) FILTER (is_word), 0) AS share
+    FROM chosen GROUP BY row_id, payload_language
+)
+SELECT audited.*, payload_language,
+    CASE WHEN share = 1 THEN 'translated' WHEN share > 0 THEN 'partial' WHEN share = 0 THEN 'failed'
+        ELSE 'no_text' END AS translation_status,
+    if(share > 0, text, NULL) AS payload_english, share AS translated_share
+FROM ({PAYLOAD_AUDIT}) audited LEFT JOIN rendered USING (row_id)
 """

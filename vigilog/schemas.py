@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
     IntegerType,
@@ -82,6 +83,7 @@ LANGUAGE_SAMPLES = _schema(sample_id=LONG, text=TEXT, label=TEXT)
 GLOSSARY = _schema(entry_id=LONG, word=TEXT, language=TEXT, english=TEXT)
 IP_RELEASES = _schema(release_id=LONG, valid_from=MOMENT, stored_in=TEXT)
 IP_RANGE_ARCHIVE = StructType([*_schema(range_id=LONG, release_id=LONG), *IP_RANGES])
+SIGNATURE_RULES = _schema(rule_name=TEXT, patterns=ArrayType(TEXT), n_required=INT)
 
 TABLES = {
     "attack_log": ATTACK_LOG,

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.operators import crosstab, features, flows, geoip, profile
+from vigilog.operators import crosstab, features, flows, geoip, patterns, profile
 from vigilog.operators.flows import FLOW_ATTRIBUTES, TOP_COUNTRIES
 from vigilog.queries.lookups import range_index
 from vigilog.sources.tables import load
@@ -111,3 +111,15 @@ def attribute_class_association(
     """How strongly each attribute depends on the attack type, to choose those worth drawing."""
     records = flows.flow_records(_attributes(spark, data_dir, attributes), attributes, k)
     return crosstab.class_association(records, attributes)
+
+
+def frequent_attack_patterns(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = patterns.MIN_SUPPORT,
+    attributes: Sequence[str] = FLOW_ATTRIBUTES,
+    k: int = TOP_COUNTRIES,
+) -> DataFrame:
+    """Every frequent combination of attribute values, and how strongly it points to a type."""
+    records = flows.flow_records(_attributes(spark, data_dir, attributes), attributes, k)
+    return patterns.frequent_patterns(records, attributes, min_support)

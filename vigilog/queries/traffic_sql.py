@@ -208,3 +208,47 @@ FROM (SELECT DISTINCT row_value FROM pairs) CROSS JOIN (SELECT DISTINCT col_valu
 LEFT JOIN pairs USING (row_value, col_value)
 GROUP BY row_value, col_value
 """
+
+_TEXT_ATTRIBUTES = """source_country destination_country protocol traffic_type action_taken
+    network_segment"""
+_PATTERN_COLUMNS = ", ".join(
+    f"chosen[list_position(places, {place})]::{'VARCHAR' if name in _TEXT_ATTRIBUTES else 'INT'}"
+    f" AS {name}"
+    for place, name in enumerate(_ATTRIBUTES.split(), 1)
+)
+
+# A pattern's records are a string of bits. It is extended by the values of later attributes.
+FREQUENT_ATTACK_PATTERNS = f"""
+WITH RECURSIVE cells AS MATERIALIZED (
+    SELECT record, unnest(cell) AS value, generate_subscripts(cell, 1) AS place
+    FROM (
+        SELECT row_number() OVER () AS record,
+            [{", ".join(f"{stage}::VARCHAR" for stage in _STAGES)}] AS cell
+        FROM ({_FLOW_RECORDS}) WHERE attack_type IN ('Malware', 'Intrusion', 'DDoS')
+    )
+), items AS MATERIALIZED (
+    SELECT place, item, count(*) AS n_used,
+        string_agg(if(value = item, '1', '0'), '' ORDER BY record)::BIT AS holders
+    FROM cells JOIN (SELECT DISTINCT place, value AS item FROM cells WHERE value IS NOT NULL)
+        USING (place)
+    GROUP BY place, item
+), patterns(places, chosen, matches) AS (
+    SELECT [place], [item], holders FROM items
+    WHERE place < {len(_STAGES)} AND 20 * bit_count(holders) >= n_used
+    UNION ALL
+    SELECT list_append(places, place), list_append(chosen, item), matches & holders
+    FROM (SELECT *, unnest(range(places[-1] + 1, {len(_STAGES)})) AS place FROM patterns)
+    JOIN items USING (place) WHERE 20 * bit_count(matches & holders) >= n_used
+), typed AS (
+    SELECT places, chosen, item, bit_count(matches & holders) AS n_type,
+        bit_count(holders) / n_used AS share
+    FROM patterns JOIN items ON place = {len(_STAGES)}
+)
+SELECT {_PATTERN_COLUMNS}, len(places)::INT AS n_attributes, sum(n_type)::BIGINT AS n,
+    max(if(item = 'Malware', n_type, 0)) AS n_malware,
+    max(if(item = 'Intrusion', n_type, 0)) AS n_intrusion,
+    max(if(item = 'DDoS', n_type, 0)) AS n_ddos,
+    first(item ORDER BY n_type DESC, item) AS top_type, max(n_type) / n AS confidence,
+    confidence / first(share ORDER BY n_type DESC, item) AS lift
+FROM typed GROUP BY places, chosen
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.operators import bursts, geoip, series
+from vigilog.operators import bursts, geoip, levels, series
 from vigilog.operators.correlogram import MAX_LAG, acf_table, correlogram, pacf_table
 from vigilog.operators.series import DailySeries
 from vigilog.plans import learning
@@ -35,13 +35,30 @@ def daily_pacf(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> Da
     return pacf_table(correlogram(_by_type(spark, data_dir), max_lag))
 
 
-def country_correlograms(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
-    """Both correlations for the daily series of every source country and attack type."""
+def _by_country(spark: SparkSession, data_dir: str) -> DailySeries:
     log = load(spark, data_dir, "attack_log")
     located = geoip.locate_roles(log, range_index(spark, data_dir), ["source"], ["country"])
     known = F.col("source_country").isNotNull() & F.col("attack_type").isin(*ATTACK_TYPES)
-    daily = DailySeries.of(located, by=["source_country"]).where(known)
-    return correlogram(daily, max_lag).drop("n_days")
+    return DailySeries.of(located, by=["source_country"]).where(known)
+
+
+def country_correlograms(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
+    """Both correlations for the daily series of every source country and attack type."""
+    return correlogram(_by_country(spark, data_dir), max_lag).drop("n_days")
+
+
+def daily_change_points(
+    spark: SparkSession, data_dir: str, penalty: float = levels.PENALTY
+) -> DataFrame:
+    """The periods into which shifts of its daily rate divide each attack type."""
+    return levels.find_levels(_by_type(spark, data_dir), penalty)
+
+
+def country_change_points(
+    spark: SparkSession, data_dir: str, penalty: float = levels.PENALTY
+) -> DataFrame:
+    """When each source country's attacks of each type began, stopped or changed their rate."""
+    return levels.find_levels(_by_country(spark, data_dir), penalty)
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,49 @@ SELECT source_ip, min(event_time) AS first_seen, max(event_time) AS last_seen, c
     count(DISTINCT destination_ip) AS n_targets
 FROM numbered GROUP BY source_ip, burst
 """
+
+
+def _change_points(series: str, keys: str) -> str:
+    """The cheapest periods of the zero-filled ``series``, trying every start for every end."""
+    return f"""
+    WITH RECURSIVE described AS MATERIALIZED (
+        SELECT {keys}, min(event_day) AS day_one, count(*) AS length,
+            list_prepend(0, list(so_far ORDER BY event_day)) AS totals,
+            greatest(1, avg(step * step) / 2 / nullif(avg(n), 0)) AS dispersion,
+            round_even(3 * dispersion * ln(greatest(count(*), 2)) * 65536, 0) AS price
+        FROM (
+            SELECT *, (sum(n) OVER days)::BIGINT AS so_far, n - lag(n) OVER days AS step
+            FROM ({series}) WINDOW days AS (PARTITION BY {keys} ORDER BY event_day)
+        ) GROUP BY {keys}
+    ), cheapest({keys}, stop, best, start) AS (
+        SELECT {keys}, 0, [0::DOUBLE], 0 FROM described
+        UNION ALL
+        SELECT {keys}, stop + 1, list_append(best, list_min(costs) + price),
+            list_position(costs, list_min(costs)) - 1
+        FROM (
+            SELECT *, list_transform(best, lambda before, i: before + round(
+                -2 * (totals[stop + 2] - totals[i])
+                * ln(greatest(totals[stop + 2] - totals[i], 1) / (stop + 2 - i)) * 65536
+            )) AS costs
+            FROM cheapest JOIN described USING ({keys}) WHERE stop < length
+        )
+    ), choices AS MATERIALIZED (
+        SELECT {keys}, stop, start FROM cheapest WHERE stop > 0
+    ), periods AS (
+        SELECT choices.* FROM choices JOIN described USING ({keys}) WHERE stop = length
+        UNION ALL
+        SELECT choices.* FROM choices JOIN periods USING ({keys}) WHERE choices.stop = periods.start
+    )
+    SELECT {keys}, (row_number() OVER cuts)::INT AS period, day_one + start AS first_day,
+        day_one + stop - 1 AS last_day, stop - start AS n_days, n, rate,
+        rate - lag(rate) OVER cuts AS change, dispersion
+    FROM (
+        SELECT *, totals[stop + 1] - totals[start + 1] AS n, n / (stop - start) AS rate
+        FROM periods JOIN described USING ({keys})
+    ) WINDOW cuts AS (PARTITION BY {keys} ORDER BY start)
+    """
+
+
+DAILY_CHANGE_POINTS = _change_points(_TYPE_SERIES, "attack_type")
+
+COUNTRY_CHANGE_POINTS = _change_points(_COUNTRY_SERIES, "source_country, attack_type")

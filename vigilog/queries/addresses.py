@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.operators import components, geoip, hotspots, maps, nearest, networks, releases
+from vigilog.operators import components, geoip, hotspots, maps, nearest, networks, releases, spread
 from vigilog.plans import ingest, updates
 from vigilog.queries.lookups import cities, place_names, range_index
 from vigilog.schemas import ADDRESS_ROLES, LOCATION_FIELDS
@@ -103,3 +103,10 @@ def source_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of addresses linked by any chain of records, which separates unrelated campaigns."""
     return components.address_components(load(spark, data_dir, "attack_log"))
+
+
+def attack_spread(
+    spark: SparkSession, data_dir: str, compromised: str = spread.COMPROMISED
+) -> DataFrame:
+    """The addresses that compromised sources could have reached, how early and in how few hops."""
+    return spread.trace_spread(load(spark, data_dir, "attack_log"), compromised)

@@ -1,6 +1,12 @@
 """DuckDB statements for the address queries."""
 
-from vigilog.queries._shared_sql import ADDRESS_LOCATIONS, LOCATED_LOG, ipv4_number, union_all
+from vigilog.queries._shared_sql import (
+    ADDRESS_LOCATIONS,
+    LOCATED_LOG,
+    TIMED_LOG,
+    ipv4_number,
+    union_all,
+)
 from vigilog.queries.places_sql import BUILD_GAZETTEER, GEOCODE_LOG
 
 _USES = union_all(
@@ -99,3 +105,39 @@ WITH sources AS (
 )
 FROM sources LEFT JOIN nearest USING (source_ip)
 """
+
+# Each step holds every address's earliest arrival within that many hops, until none improves.
+ATTACK_SPREAD = f"""
+WITH RECURSIVE routes AS MATERIALIZED (
+    SELECT row_id, event_time, source_ip, malware_indicators, severity, list_filter(
+        [source_ip, proxy_ip, destination_ip], lambda text: {ipv4_number("text")} IS NOT NULL
+    ) AS route
+    FROM ({TIMED_LOG}) WHERE event_time IS NOT NULL
+), hops AS MATERIALIZED (
+    SELECT row_id, event_time, unnest(route[:-2]) AS origin, unnest(route[2:]) AS address
+    FROM routes WHERE len(route) > 1
+), starts AS MATERIALIZED (
+    SELECT source_ip AS address, event_time, row_id FROM routes
+    WHERE malware_indicators = 'IoC Detected' AND severity = 'High' AND route[1] = source_ip
+), steps(n_hops, address, arrival) AS (
+    SELECT 0, address, min(event_time) FROM starts GROUP BY address
+    UNION ALL
+    SELECT n_hops + 1, address, arrival FROM (
+        SELECT n_hops, address, min(offer) AS arrival, min(known) AS known FROM (
+            SELECT n_hops, address, arrival AS offer, arrival AS known FROM steps
+            UNION ALL
+            SELECT n_hops, hops.address, event_time, NULL
+            FROM steps JOIN hops ON origin = steps.address AND event_time >= arrival
+        ) GROUP BY n_hops, address
+    ) QUALIFY bool_or(arrival IS DISTINCT FROM known) OVER ()
+), reached AS MATERIALIZED (
+    SELECT address, min(arrival) AS first_reached, min(n_hops) AS min_hops FROM steps GROUP BY ALL
+), endings AS (
+    FROM starts
+    UNION ALL
+    SELECT hops.address, event_time, row_id
+    FROM hops JOIN reached ON origin = reached.address AND event_time >= first_reached
+)
+SELECT address, first_reached, min(row_id) AS via_row_id, min_hops
+FROM reached JOIN endings USING (address) WHERE event_time = first_reached GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import settings
 from vigilog.llm.blocks import BLOCK_SETTING
+from vigilog.llm.exchange import FAN_OUT_SETTING
 
 
 @pytest.fixture
@@ -13,6 +14,13 @@ def small_blocks(spark):
         yield
 
 
+@pytest.fixture
+def relays(spark, small_blocks):
+    """More blocks and shards than may be connected directly."""
+    with settings(spark, {FAN_OUT_SETTING: "5"}):
+        yield
+
+
 @pytest.fixture
 def results_of(monkeypatch):
     """Call it with a module and a function's name for a list of what that function returns."""

@@ -121,3 +121,15 @@ def hash_each(pieces: Iterable[bytes]) -> np.ndarray:
 def slices_of(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
     """The given ranges of ``data``, one at a time, as they may overlap heavily."""
     return (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+
+
+def spanning_roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column the first row that links connect it to, or -1 without links."""
+    row_roots, column_roots = (np.full(n, -1) for n in linked.shape)
+    for root in np.flatnonzero(linked.any(axis=1)):
+        rows = [root] if row_roots[root] < 0 else []
+        while len(rows):
+            columns = linked[rows].any(axis=0) & (column_roots < 0)
+            row_roots[rows] = column_roots[columns] = root
+            rows = np.flatnonzero(linked[:, columns].any(axis=1) & (row_roots < 0))
+    return row_roots, column_roots

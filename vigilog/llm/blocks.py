@@ -63,6 +63,7 @@ class Corpus:
     docs: DataFrame
     rows: DataFrame
     n_bytes: int
+    n_blocks: int
     block_bytes: int
 
     @classmethod
@@ -72,11 +73,13 @@ class Corpus:
         rows = working_copy(docs, **inputs).withColumn("row", F.monotonically_increasing_id())
         schema = StructType([*rows.schema, *StructType.fromDDL("weight long, block long")])
         saved = _save_by_block(rows.mapInArrow(partial(_assign_blocks, block_bytes), schema))
-        return cls(docs, saved, saved.agg(F.sum("weight")).first()[0] or 0, block_bytes)
+        n_bytes, n_blocks = saved.agg(F.sum("weight"), F.count_distinct("block")).first()
+        return cls(docs, saved, n_bytes or 0, n_blocks, block_bytes)
 
     def n_shards(self, blocks_per_shard: float) -> int:
-        """How many shards it takes for each to receive what that many blocks send."""
-        return max(1, math.ceil(self.n_bytes / self.block_bytes / blocks_per_shard))
+        """Enough shards for each to get at most what that many blocks send, and one per core."""
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(n_cores, math.ceil(self.n_bytes / self.block_bytes / blocks_per_shard))
 
     def per_block(
         self, function: Callable[..., Columns], schema: str, findings: DataFrame | None = None

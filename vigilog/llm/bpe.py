@@ -20,15 +20,15 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.llm.arrays import Ragged, bounds_of, bytes_of, hash_each, items_of, runs_of
-from vigilog.llm.blocks import Block, Columns, Corpus, per_group
-from vigilog.llm.packets import pack, pack_bytes, unpack_all, unpack_bytes
+from vigilog.llm.arrays import Ragged, bounds_of, hash_each, items_of, runs_of
+from vigilog.llm.blocks import Block, Columns, Corpus
+from vigilog.llm.exchange import QUESTIONS, Exchange
 from vigilog.llm.pretokens import Splitter, load_splitter
 
 Ranks = dict[bytes, int]
 
-_WORDS = "block long, shard long, n long, lengths binary, words binary"
-_ENCODED = "block long, shard long, lengths binary, ids binary"
+_WORDS = [pa.field("key", pa.binary())]
+_ENCODED = [pa.field("ids", pa.list_(pa.int32()))]
 _TOKENS_AT_ONCE = 2**19
 
 
@@ -81,12 +81,18 @@ def _encode(
     docs: DataFrame, ranks: Ranks, schema: str, results: Callable[[Ragged], Columns]
 ) -> DataFrame:
     corpus = Corpus.save(docs)
-    explode = partial(_explode, load_splitter(), corpus.n_shards(blocks_per_shard=4))
-    words = corpus.per_block(lambda block: _word_packets(block, explode(block)), _WORDS)
-    encoded = per_group("shard", partial(_encode_shard, ranks), _ENCODED, words)
-    return corpus.annotate(
-        lambda block, ids: results(_reassemble(explode(block), ids)), schema, encoded
-    )
+    exchange = Exchange.over(corpus, 4, _WORDS, _ENCODED)
+    explode = partial(_explode, load_splitter(), exchange.n_shards)
+
+    def ask(block: Block) -> Columns:
+        exploded = explode(block)
+        return exchange.ask(block, exploded.shards, key=exploded.words)
+
+    def finish(block: Block, answers: pa.Table) -> Columns:
+        return results(_reassemble(explode(block), exchange.received(answers)["ids"]))
+
+    hops = exchange.deliver(corpus.per_block(ask, QUESTIONS))
+    return corpus.annotate(finish, schema, exchange.answer(hops, partial(_encode_shard, ranks)))
 
 
 def _token_table(ranks: Ranks) -> pa.Table:
@@ -126,38 +132,12 @@ def _explode(splitter: Splitter, n_shards: int, block: Block) -> _Exploded:
     return _Exploded(distinct.dictionary.take(order), shards[order], positions)
 
 
-def _word_packets(block: Block, exploded: _Exploded) -> Columns:
-    parts = {shard: bytes_of(exploded.words[part]) for shard, part in runs_of(exploded.shards)}
-    return [
-        {
-            "block": block.number,
-            "shard": shard,
-            "n": len(words.bounds) - 1,
-            "lengths": pack(np.diff(words.bounds)),
-            "words": pack_bytes(words.data),
-        }
-        for shard, words in parts.items()
-    ]
+def _encode_shard(ranks: Ranks, words: pa.Table) -> Columns:
+    merger = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    spellings = words["key"].cast(pa.string()).to_numpy()
+    return {"ids": pa.array(map(merger.encode_ordinary, spellings), pa.list_(pa.int32()))}
 
 
-def _encode_shard(ranks: Ranks, packets: pa.Table) -> Columns:
-    words = Ragged(unpack_bytes(packets["words"]), bounds_of(unpack_all(packets["lengths"])))
-    distinct = words.to_binary().cast(pa.string()).dictionary_encode()
-    merger = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-    spellings = distinct.dictionary.to_numpy(False)
-    ids = pa.array(map(merger.encode_ordinary, spellings), pa.list_(pa.int32()))
-
-    asked = np.split(distinct.indices.to_numpy(), bounds_of(packets["n"].to_numpy())[1:-1])
-    answers = (items_of(ids.take(places)) for places in asked)
-    return [
-        {**address, "lengths": pack(np.diff(answer.bounds)), "ids": pack(answer.data)}
-        for address, answer in zip(packets.select(["block", "shard"]).to_pylist(), answers)
-    ]
-
-
-def _reassemble(exploded: _Exploded, encoded: pa.Table) -> Ragged:
-    encoded = encoded.sort_by("shard")
-    ids = unpack_all(encoded["ids"]).astype(np.int32)
-    per_word = Ragged(ids, bounds_of(unpack_all(encoded["lengths"]))).to_lists()
-    in_order = items_of(per_word.take(exploded.positions.data))
+def _reassemble(exploded: _Exploded, per_word: pa.ChunkedArray) -> Ragged:
+    in_order = items_of(per_word.combine_chunks().take(exploded.positions.data))
     return Ragged(in_order.data, in_order.bounds[exploded.positions.bounds])

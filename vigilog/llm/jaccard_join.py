@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.llm import cliques
-from vigilog.llm.arrays import bounds_of, changes, owners_of
+from vigilog.llm.arrays import bounds_of, changes, owners_of, spanning_roots
 from vigilog.llm.blocks import LAST_ID, Block, Columns, Corpus, flat_map_rows
-from vigilog.llm.packets import pack, unpack, with_corpus_counts
+from vigilog.llm.exchange import with_corpus_counts
+from vigilog.llm.packets import pack, unpack
 from vigilog.llm.words import Words, shingle_hashes
 from vigilog.operators.components import connected_components
 from vigilog.relational.lookup import Lookup
@@ -303,7 +304,7 @@ def _open(min_percent: int, target: dict, queries: dict | None) -> Iterator[dict
     members = _Group.of(target)
     asking = _Group.of(queries) if queries else members
     linked = _link_matrix(asking, members, min_percent)
-    row_roots, column_roots = _spanning_roots(linked)
+    row_roots, column_roots = spanning_roots(linked)
     n_links = linked @ members.copies
     yield from _link_rows(asking, asking.set_ids[row_roots], row_roots >= 0, n_links)
     # Within one group, every set has already been counted as a query.
@@ -347,18 +348,6 @@ def _dense(group: _Group, start: int, width: int) -> np.ndarray:
     return matrix
 
 
-def _spanning_roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row and each column the first row that links connect it to, or -1 without links."""
-    row_roots, column_roots = (np.full(n, -1) for n in linked.shape)
-    for root in np.flatnonzero(linked.any(axis=1)):
-        rows = [root] if row_roots[root] < 0 else []
-        while len(rows):
-            columns = linked[rows].any(axis=0) & (column_roots < 0)
-            row_roots[rows] = column_roots[columns] = root
-            rows = np.flatnonzero(linked[:, columns].any(axis=1) & (row_roots < 0))
-    return row_roots, column_roots
-
-
 def _describe_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``digest``: ``n_links``, and ``component_id`` and ``first_row`` of its component."""
     components = connected_components(links.select("set_id", "root").toDF("a", "b"))

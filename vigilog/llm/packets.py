@@ -1,36 +1,14 @@
-"""Joins between blocks and hash shards, with one row per block and shard instead of one per key.
-
-A corpus has about as many shingles or words as it has bytes over six, and a shuffled row for each
-would outweigh the corpus many times. A block therefore sends each shard its *distinct* keys as one
-compressed packet, and gets the answers back in the same order. However frequent a key is, it
-arrives once per block, and the number of shards grows with the corpus.
-"""
+"""Compact encodings of integers and small tables, for shuffled rows that carry many keys."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import partial
-from typing import Protocol, TypeVar
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
-
-from vigilog.llm.arrays import bounds_of, runs_of
-from vigilog.llm.blocks import Block, Columns, Corpus, per_group
-
-KEY_PACKETS = "block long, shard long, keys binary, counts binary"
-ANSWERS = "block long, shard long, answers binary"
-
-_SLOT_BITS = 32
-
-
-class HasKeys(Protocol):
-    keys: np.ndarray
-
 
-Found = TypeVar("Found", bound=HasKeys)
+from vigilog.llm.arrays import Ragged, bounds_of, bytes_of, items_of
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -52,86 +30,46 @@ def unpack(packet: bytes) -> np.ndarray:
 
 def unpack_all(packets: pa.ChunkedArray) -> np.ndarray:
     """The integers of a column of packets, end to end."""
-    return np.concatenate([np.empty(0, np.int64), *map(unpack, packets.to_pylist())])
-
-
-def pack_bytes(data: bytes | np.ndarray) -> bytes:
-    """Compress text."""
-    return zstandard.compress(data, 1)
-
-
-def unpack_bytes(packets: pa.ChunkedArray) -> np.ndarray:
-    """The bytes of a column of compressed texts, end to end."""
-    return np.frombuffer(b"".join(map(zstandard.decompress, packets.to_pylist())), np.uint8)
-
-
-def key_packets(block: Block, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Columns:
-    """Rows of ``KEY_PACKETS`` for distinct keys that are ordered by shard and then by value."""
-    parts = dict(runs_of(shards))
-    return {
-        "block": [block.number] * len(parts),
-        "shard": list(parts),
-        "keys": [pack(np.diff(keys[part], prepend=0)) for part in parts.values()],
-        "counts": [pack(counts[part]) for part in parts.values()],
-    }
-
+    return _joined(packets.to_pylist())
 
-def keys_in(packets: pa.Table) -> list[np.ndarray]:
-    """The keys in each row of ``KEY_PACKETS``."""
-    return [np.cumsum(unpack(packet)) for packet in packets["keys"].to_pylist()]
 
+def pack_table(table: pa.Table) -> list[bytes]:
+    """Compress columns of integers, bytes or lists of integers, the latter two in two parts.
 
-def answer(packets: pa.Table, answers: Iterable[np.ndarray]) -> Columns:
-    """Rows of ``ANSWERS``, one for each packet."""
-    return {"block": packets["block"], "shard": packets["shard"], "answers": [*map(pack, answers)]}
-
-
-def answers_in(rows: pa.Table) -> np.ndarray:
-    """The answers that one block has received, in the order in which it asked."""
-    return unpack_all(rows.sort_by("shard")["answers"])
-
-
-def with_corpus_counts(
-    corpus: Corpus,
-    find_keys: Callable[[Block], Found],
-    use_counts: Callable[[Block, Found, np.ndarray], Columns],
-    schema: str,
-    blocks_per_shard: float,
-) -> DataFrame:
-    """The rows that ``use_counts`` makes of each block, knowing how frequent its hashed keys are.
-
-    A shard tells keys apart by 32 bits, so about one count in a few thousand is too high. None is
-    too low, and a key has the same count in every block.
+    An integer ``key`` is stored as its differences, which are small if it ascends.
     """
-    n_slots = corpus.n_shards(blocks_per_shard) << _SLOT_BITS
-    packets = corpus.per_block(partial(_ask, find_keys, n_slots), KEY_PACKETS)
-    answers = per_group("shard", _add_up, ANSWERS, packets)
-    return corpus.per_block(partial(_use, find_keys, use_counts, n_slots), schema, answers)
-
-
-def _slots(found: HasKeys, n_slots: int) -> np.ndarray:
-    return (found.keys % np.uint64(n_slots)).view(np.int64)
-
-
-def _ask(find_keys: Callable[[Block], HasKeys], n_slots: int, block: Block) -> Columns:
-    slots, counts = np.unique(_slots(find_keys(block), n_slots), return_counts=True)
-    return key_packets(block, slots >> _SLOT_BITS, slots, counts)
-
-
-def _add_up(packets: pa.Table) -> Columns:
-    keys = keys_in(packets)
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(places, unpack_all(packets["counts"])).astype(np.int64)
-    return answer(packets, np.split(totals[places], bounds_of([*map(len, keys)])[1:-1]))
-
-
-def _use(
-    find_keys: Callable[[Block], Found],
-    use_counts: Callable[[Block, Found, np.ndarray], Columns],
-    n_slots: int,
-    block: Block,
-    answers: pa.Table,
-) -> Columns:
-    found = find_keys(block)
-    _, places = np.unique(_slots(found, n_slots), return_inverse=True)
-    return use_counts(block, found, answers_in(answers)[places])
+    parts = []
+    for field, column in zip(table.schema, table.columns):
+        if pa.types.is_binary(field.type):
+            data, bounds = bytes_of(column)
+            parts += [pack(np.diff(bounds)), zstandard.compress(data, 1)]
+        elif pa.types.is_list(field.type):
+            data, bounds = items_of(column.combine_chunks())
+            parts += [pack(np.diff(bounds)), pack(data)]
+        else:
+            values = column.to_numpy()
+            parts.append(pack(np.diff(values, prepend=0) if field.name == "key" else values))
+    return parts
+
+
+def unpack_tables(packets: pa.ChunkedArray, schema: pa.Schema) -> pa.Table:
+    """The rows of all the tables that :func:`pack_table` was given, one table after the other."""
+    remaining, columns = [iter(parts) for parts in packets.to_pylist()], []
+    for field in schema:
+        firsts = map(next, remaining)
+        if pa.types.is_binary(field.type):
+            bounds = bounds_of(_joined(firsts))
+            data = b"".join(map(zstandard.decompress, map(next, remaining)))
+            columns.append(Ragged(np.frombuffer(data, np.uint8), bounds).to_binary())
+        elif pa.types.is_list(field.type):
+            bounds = bounds_of(_joined(firsts))
+            columns.append(Ragged(_joined(map(next, remaining)), bounds).to_lists())
+        elif field.name == "key":
+            columns.append(pa.chunked_array([np.cumsum(unpack(own)) for own in firsts], pa.int64()))
+        else:
+            columns.append(_joined(firsts))
+    return pa.table(columns, schema=schema)
+
+
+def _joined(packets: Iterable[bytes]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(unpack, packets)])

@@ -119,7 +119,7 @@ def _filtered(
 def _spectrum_floor(*iterates: RitzPairs) -> float:
     """Where the spectrum probably ends: the iterates' smallest joint value, less its residual.
 
-    The nearly flat spectra of embeddings take a third of the passes with this that they take with
+    The nearly flat spectra of embeddings take about half the passes with this that they take with
     zero. An estimate that is too high shows in the block's last value, and is then given up.
     """
     vectors = np.hstack([pairs.vectors for pairs in iterates])

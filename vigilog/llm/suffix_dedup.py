@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vigilog.llm.arrays import (
@@ -27,15 +28,18 @@ from vigilog.llm.arrays import (
     changes,
     chunks_of,
     hash_each,
+    items_of,
     merge_ranges,
+    owners_of,
     runs_of,
     scramble,
     slices_of,
     sliding_min,
     spread,
 )
-from vigilog.llm.blocks import Block, Columns, Corpus, per_group
-from vigilog.llm.packets import pack, pack_bytes, unpack_all, unpack_bytes, with_corpus_counts
+from vigilog.llm.blocks import Block, Columns, Corpus
+from vigilog.llm.exchange import QUESTIONS, Exchange, keep_earliest, numbers, with_corpus_counts
+from vigilog.llm.packets import unpack_tables
 from vigilog.llm.removal import REMOVAL_RESULTS, remove_ranges
 from vigilog.llm.suffix_array import suffix_array
 
@@ -44,11 +48,16 @@ MIN_BYTES = 100
 _WORD_BYTES = 8
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SUFFIX_ARRAY_BYTES = 2**17
-_FRAGMENTS = (
-    "block long, shard long, n long, starts binary, n_windows binary, "
-    "doc_ids binary, routes binary, text binary"
-)
-_REPEATS = "block long, starts binary, n_windows binary"
+_FRAGMENTS = [
+    pa.field("key", pa.binary()),
+    *numbers("doc_id", "block", "start", "n_windows", "route"),
+]
+# Where a fragment's earliest copy lies, and the runs of windows that even that copy repeats.
+_VERDICTS = [
+    *numbers("block", "start"),
+    *(pa.field(name, pa.list_(pa.int64())) for name in ("offsets", "lengths")),
+]
+_REPEATS = pa.schema(numbers("start", "n_windows"))
 
 
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -69,11 +78,13 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Data
     corpus = Corpus.save(docs)
     # The fragments of an anchor that is no more frequent than this fill a fraction of a block.
     hot_count = max(2, corpus.block_bytes // (8 * min_bytes))
-    deal = partial(_deal_fragments, min_bytes, hot_count, corpus.n_shards(blocks_per_shard=1))
+    exchange = Exchange.over(corpus, 1, _FRAGMENTS, _VERDICTS, keep_earliest)
+    deal = partial(_deal_fragments, min_bytes, hot_count, exchange)
     fragments = with_corpus_counts(
-        corpus, partial(_find_anchors, min_bytes), deal, _FRAGMENTS, blocks_per_shard=3
+        corpus, partial(_find_anchors, min_bytes), deal, QUESTIONS, blocks_per_shard=3
     )
-    repeats = per_group("shard", partial(_repeats_in_shard, min_bytes), _REPEATS, fragments)
+    judge = partial(_repeats_in_shard, min_bytes)
+    repeats = exchange.answer(exchange.deliver(fragments), judge, summary=_repeated_windows)
     return corpus.annotate(partial(_remove_repeats, min_bytes), REMOVAL_RESULTS, repeats)
 
 
@@ -153,12 +164,12 @@ def _is_first_copy(fragments: _Fragments, data: bytes, min_bytes: int) -> np.nda
 def _deal_fragments(
     min_bytes: int,
     hot_count: int,
-    n_shards: int,
+    exchange: Exchange,
     block: Block,
     anchors: _Anchors,
     counts: np.ndarray,
 ) -> Columns:
-    """One row of ``_FRAGMENTS`` per shard, and one without text for copies within the block."""
+    """Ask about a block's fragments. Its copies of its own ones go along without their text."""
     data = block.texts.data.tobytes()
     fragments, counts = _cut_fragments(min_bytes, block, anchors, counts)
     is_first = _is_first_copy(fragments, data, min_bytes)
@@ -172,61 +183,60 @@ def _deal_fragments(
 
     copies = fragments.take(~is_first).plus(singles.take(~is_first_single))
     sent = fragments.take(is_first & (counts <= hot_count)).plus(singles.take(is_first_single))
-    rows = [{"shard": -1 - block.number, **_repeat_row(block.number, *copies[:2])}]
-    sent = sent.take(np.argsort(sent.routes % n_shards, kind="stable"))
-    for shard, part in runs_of(sent.routes % n_shards):
-        own = sent.take(part)
-        rows.append(
-            {
-                "block": block.number,
-                "shard": shard,
-                "n": len(own.starts),
-                "starts": pack(own.starts),
-                "n_windows": pack(own.n_windows),
-                "doc_ids": pack(block.ids_at(own.starts)),
-                "routes": pack(own.routes >> 48),
-                "text": pack_bytes(b"".join(own.texts(data, min_bytes))),
-            }
-        )
-    return rows
-
-
-def _repeat_row(block: int, starts: np.ndarray, n_windows: np.ndarray) -> dict:
-    starts, ends = merge_ranges(starts, starts + n_windows)
-    return {"block": block, "starts": pack(starts), "n_windows": pack(ends - starts)}
-
-
-def _repeats_in_shard(min_bytes: int, packets: pa.Table) -> Columns:
-    """Per block, the runs of its windows that equal an earlier window of the shard."""
-    if packets["text"].null_count:
-        return packets.to_pylist()
-    blocks = np.repeat(packets["block"].to_numpy(), packets["n"].to_numpy())
-    starts, n_windows, doc_ids, routes = (
-        unpack_all(packets[name]) for name in ("starts", "n_windows", "doc_ids", "routes")
+    sent = sent.take(np.argsort(sent.routes % exchange.n_shards, kind="stable"))
+    shards = (sent.routes % exchange.n_shards).astype(np.int64)
+
+    starts, ends = merge_ranges(copies.starts, copies.starts + copies.n_windows)
+    own_shard = shards[len(data) % len(shards)] if len(shards) else 0
+    place = np.searchsorted(shards, own_shard)
+    texts = list(sent.texts(data, min_bytes))
+    texts[place:place] = [b""] * len(starts)
+    all_starts = np.insert(sent.starts, place, starts)
+    return exchange.ask(
+        block,
+        np.insert(shards, place, np.full(len(starts), own_shard)),
+        key=texts,
+        doc_id=block.ids_at(all_starts),
+        block=np.full(len(texts), block.number),
+        start=all_starts,
+        n_windows=np.insert(sent.n_windows, place, ends - starts),
+        route=np.insert(sent.routes >> 48, place, np.zeros_like(starts)),
     )
-    texts = Ragged(unpack_bytes(packets["text"]), bounds_of(n_windows + min_bytes - 1)).to_binary()
 
-    # Only the earliest of equal fragments needs sorting; the others repeat it in full.
+
+def _repeats_in_shard(min_bytes: int, fragments: pa.Table) -> Columns:
+    """``_VERDICTS`` on distinct fragments: the runs of windows that equal an earlier window."""
+    doc_ids, blocks, starts, _, routes = (own.to_numpy() for own in fragments.columns[1:])
+    texts = fragments["key"].combine_chunks()
     by_age = np.lexsort((starts, blocks, doc_ids))
-    spellings = texts.dictionary_encode().indices.to_numpy()
-    firsts = np.sort(np.unique(spellings[by_age], return_index=True)[1])
-    distinct, copies = by_age[firsts], np.delete(by_age, firsts)
-    repeats = [(blocks[copies], starts[copies], n_windows[copies])]
+    by_age = by_age[pc.binary_length(texts).to_numpy()[by_age] > 0]
 
     # Equal windows have equal routes, so the shard can be sorted in parts that fit a CPU cache.
-    parts = routes % (1 + len(distinct) * min_bytes // _SUFFIX_ARRAY_BYTES)
-    distinct = distinct[np.argsort(parts[distinct], kind="stable")]
-    for _, part in runs_of(parts[distinct]):
-        members, offsets, lengths = _repeated_runs(bytes_of(texts.take(distinct[part])), min_bytes)
-        found = distinct[part][members]
-        repeats.append((blocks[found], starts[found] + offsets, lengths))
-
-    blocks, starts, n_windows = map(np.concatenate, zip(*repeats))
-    order = np.argsort(blocks)
-    return [
-        _repeat_row(block, starts[order[part]], n_windows[order[part]])
-        for block, part in runs_of(blocks[order])
-    ]
+    parts = routes % (1 + len(by_age) * min_bytes // _SUFFIX_ARRAY_BYTES)
+    by_part, runs = by_age[np.argsort(parts[by_age], kind="stable")], [np.empty((3, 0), np.int64)]
+    for _, part in runs_of(parts[by_part]):
+        members, offsets, lengths = _repeated_runs(bytes_of(texts.take(by_part[part])), min_bytes)
+        runs.append(np.stack([by_part[part][members], offsets, lengths]))
+
+    owners, offsets, lengths = np.hstack(runs)
+    order, bounds = np.argsort(owners), bounds_of(np.bincount(owners, minlength=len(texts)))
+    return {
+        "block": blocks,
+        "start": starts,
+        "offsets": Ragged(offsets[order], bounds).to_lists(),
+        "lengths": Ragged(lengths[order], bounds).to_lists(),
+    }
+
+
+def _repeated_windows(fragments: pa.Table, verdicts: pa.Table) -> pa.Table:
+    """``_REPEATS`` in one block: later copies in full, and the repeated runs of earliest ones."""
+    _, blocks, starts, n_windows, _ = (own.to_numpy() for own in fragments.columns[1:])
+    is_later = (verdicts["block"].to_numpy() != blocks) | (verdicts["start"].to_numpy() != starts)
+    is_later |= pc.binary_length(fragments["key"]).to_numpy() == 0
+    offsets, lengths = (items_of(own.combine_chunks()) for own in verdicts.columns[2:])
+    firsts = np.concatenate([starts[is_later], starts[owners_of(offsets.bounds)] + offsets.data])
+    firsts, ends = merge_ranges(firsts, firsts + np.append(n_windows[is_later], lengths.data))
+    return pa.table([firsts, ends - firsts], schema=_REPEATS)
 
 
 def _repeated_runs(texts: Ragged, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -251,5 +261,5 @@ def _repeated_runs(texts: Ragged, min_bytes: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _remove_repeats(min_bytes: int, block: Block, repeats: pa.Table) -> Columns:
-    starts = unpack_all(repeats["starts"])
-    return remove_ranges(block, starts, starts + unpack_all(repeats["n_windows"]) + min_bytes - 1)
+    starts, n_windows = (own.to_numpy() for own in unpack_tables(repeats["answers"], _REPEATS))
+    return remove_ranges(block, starts, starts + n_windows + min_bytes - 1)

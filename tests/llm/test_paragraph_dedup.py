@@ -1,15 +1,18 @@
 """Removal of similar paragraphs and of passages pasted into other text."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.helpers import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from tests.llm.test_jaccard_join import brute_force
 from vigilog.llm import paragraph_dedup
+from vigilog.llm.arrays import Ragged
 from vigilog.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs
 
 
@@ -101,7 +104,7 @@ def test_pasted_passages_go_from_their_first_word_to_their_last(spark, small_blo
         assert found[n].kept_text == texts[n].replace(repeat, "")
 
 
-def test_short_paragraphs_and_whole_short_texts_go(spark):
+def test_whole_short_texts_go_and_boilerplate_if_asked(spark):
     line, brief, words = prose(1, 30), prose(2, 6), prose(3, 39).split()
     verse = "\n".join(" ".join(words[n : n + 3]) for n in range(0, 39, 3))
     cases = [
@@ -113,5 +116,63 @@ def test_short_paragraphs_and_whole_short_texts_go(spark):
         (verse, ""),
         (" ".join(words), ""),
     ]
-    found = by_id(remove_repeated_paragraphs(documents(spark, [text for text, _ in cases])))
+    docs = documents(spark, [text for text, _ in cases])
+    found = by_id(remove_repeated_paragraphs(docs, ParagraphRules(min_paragraph_words=6)))
     assert [(found[n].text, found[n].kept_text) for n in range(len(cases))] == cases
+
+
+def plain_removal(texts):
+    """What stays of each text under the default rules, by comparing everything with everything."""
+    words = [list(re.finditer(r"[^ \t-\r]+", text)) for text in texts]
+    gone = [np.zeros(len(text), bool) for text in texts]
+
+    def span(run):
+        return slice(run[0].start(), run[-1].end())
+
+    def spelt(run):
+        return " ".join(word[0] for word in run)
+
+    lines = defaultdict(list)
+    for n, own in enumerate(words):
+        for word in own:
+            lines[n, texts[n].count("\n", 0, word.start())].append(word)
+    paragraphs = [(n, run) for (n, _), run in lines.items() if len(run) >= 30]
+    components = brute_force([spelt(run) for _, run in paragraphs], 5, 80)
+    for number, ((n, run), (_, first, _)) in enumerate(zip(paragraphs, components)):
+        gone[n][span(run)] |= first != number
+    for n, own in enumerate(words):
+        if 6 <= len(own) < 40:
+            gone[n][span(own)] |= spelt(own) in map(spelt, words[:n])
+
+    staying = set()
+    for own, cut in zip(words, gone):
+        by_paragraphs = cut.copy()
+        for run in (own[start : start + 40] for start in range(len(own) - 39)):
+            cut[span(run)] |= spelt(run) in staying
+            if not by_paragraphs[span(run)].any():
+                staying.add(spelt(run))
+    return ["".join(c for c, goes in zip(text, cut) if not goes) for text, cut in zip(texts, gone)]
+
+
+def test_the_default_rules_equal_a_plain_version_and_keep_one_copy(spark, relays):
+    long_text, passage, draw = prose(1, 500), prose(2, 45, "qab"), random.Random(0)
+    host = f"{prose(3, 60)} {passage} {prose(4, 60)}"
+    texts = [long_text, f"{long_text} {passage}", host, passage]
+    pieces = [prose(seed, draw.choice([4, 12, 35, 50, 130]), "qac") for seed in range(16)]
+    for seed in range(70):
+        parts = [edited(own, seed, draw.choice([0, 0, 1])) for own in draw.sample(pieces, seed % 4)]
+        texts.append("".join(part + draw.choice(" \n\n") for part in parts).strip())
+    found = by_id(remove_repeated_paragraphs(documents(spark, texts)))
+
+    kept = [found[n].kept_text for n in range(len(texts))]
+    assert kept == plain_removal(texts)
+    assert [passage in text for text in kept[:4]] == [False, False, True, False]
+
+
+def test_nearly_all_pairs_right_at_the_threshold_collide():
+    shingles = np.random.default_rng(0).integers(2**64, size=(5000, 100), dtype=np.uint64)
+    bands = [
+        paragraph_dedup._band_keys(Ragged(own.ravel(), 90 * np.arange(5001)), ParagraphRules())
+        for own in (shingles[:, :90], shingles[:, 10:])
+    ]
+    assert np.equal(*bands).any(axis=1).mean() >= 0.997

@@ -2,12 +2,14 @@
 
 Each paragraph gets a MinHash signature, cut into bands. Paragraphs that collide in a band are
 joined and verified by their exact Jaccard similarity, the verified links are connected, and of
-each component only the earliest paragraph stays.
-
-A passage pasted into the middle of other text makes no paragraph similar to another. The excerpt
-that starts at each word is therefore hashed too, and goes if an equal one came earlier. Together
-these excerpts cover a repeated passage from its first word to its last. A text too short for an
-excerpt is compared whole, however its lines are broken.
+each component only the earliest paragraph stays. A text too short for an excerpt is also compared
+whole, however its lines are broken.
+
+A passage pasted into the middle of other text makes no paragraph similar to another. Once the
+paragraphs are decided, the excerpt that starts at each word therefore goes too, if an equal one
+came earlier *in text that stays*. Together these excerpts cover a repeated passage from its first
+word to its last. Few of them need comparing: a sample of shorter runs of words, the anchors, is
+counted along with the bands, and an excerpt with an anchor that occurs only once is unique.
 """
 
 from __future__ import annotations
@@ -16,37 +18,45 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.llm.arrays import Ragged, bounds_of, changes, hash_each, scramble, slices_of, spread
-from vigilog.llm.blocks import Block, Columns, Corpus, flat_map_rows, per_group
-from vigilog.llm.packets import (
-    ANSWERS,
-    KEY_PACKETS,
-    answer,
-    answers_in,
-    key_packets,
-    keys_in,
-    unpack_all,
-    with_corpus_counts,
+from vigilog.llm.arrays import (
+    Ragged,
+    bounds_of,
+    chunks_of,
+    hash_each,
+    merge_ranges,
+    owners_of,
+    scramble,
+    slices_of,
+    spanning_roots,
+    spread,
 )
+from vigilog.llm.blocks import LAST_ID, Block, Columns, Corpus, flat_map_rows
+from vigilog.llm.exchange import QUESTIONS, Exchange, keep_earliest, numbers, with_corpus_counts
+from vigilog.llm.packets import pack, unpack_all
 from vigilog.llm.removal import REMOVAL_RESULTS, remove_ranges
 from vigilog.llm.words import Words, shingle_hashes
 from vigilog.operators.components import connected_components
+from vigilog.relational.columns import stack
 from vigilog.relational.lookup import Lookup
 from vigilog.sources.tables import save
 from vigilog.workspace import materialize, scratch_folder
 
 # A paragraph longer than this counts as several towards the size of its tile.
 _USUAL_BYTES = 2048
+_ANCHOR_ONE_IN = 8
+_MATRIX_CELLS = 2**21
+_AGE = ("doc_id", "block")
 _COLLISIONS = (
-    "block long, doc_id long, start long, end long, digest long, bands array<long>, words binary"
+    "block long, doc_id long, start long, end long, digest long, bands array<long>, words binary, "
+    "suspects binary"
 )
 
 
@@ -57,8 +67,9 @@ class ParagraphRules:
     Attributes:
         min_percent: The share of their united shingles that similar paragraphs have in common.
         min_words: The length of an excerpt, so the shortest repeat that is cut out of other text.
-        min_paragraph_words: The shortest paragraph or whole text that is compared. By default that
-            is any with more than one shingle; headings and answers of a few words may repeat.
+        min_paragraph_words: The shortest paragraph that is compared. By default headings, notices
+            and licence lines may repeat; a value such as 6 removes this boilerplate too.
+        min_text_words: The shortest whole text that is compared.
         recall: The least chance that two paragraphs right at the threshold collide in a band.
         max_hashes: The longest signature that may be spent on reaching that recall.
         tile_size: About how many paragraphs of a bucket one task compares with as many others.
@@ -70,16 +81,22 @@ class ParagraphRules:
     recall: float = 0.999
     max_hashes: int = 96
     tile_size: int = 512
-    min_paragraph_words: int = 6
+    min_paragraph_words: int = 30
+    min_text_words: int = 6
 
     def __post_init__(self) -> None:
-        if not 0 < self.shingle_words <= self.min_paragraph_words <= self.min_words:
-            raise ValueError(
-                "shingle_words, min_paragraph_words and min_words must be positive and ascend"
-            )
+        if not 0 < self.shingle_words <= self.min_paragraph_words:
+            raise ValueError("shingle_words must be from 1 to min_paragraph_words")
+        if self.min_words < 2 or self.min_text_words < 1:
+            raise ValueError("min_words must be at least 2, and min_text_words at least 1")
         if not (0 < self.min_percent < 100 and 0 < self.recall < 1):
             raise ValueError("min_percent must lie between 0 and 100, and recall between 0 and 1")
 
+    @property
+    def anchor_words(self) -> int:
+        """The length of an anchor: short enough for an excerpt to hold many, and still rare."""
+        return max(1, 2 * self.min_words // 5)
+
     def banding(self) -> tuple[int, int]:
         """Bands and hashes per band: the longest bands, so the fewest false collisions, allowed."""
         for n_rows in range(self.max_hashes, 0, -1):
@@ -101,40 +118,53 @@ def remove_repeated_paragraphs(
     - ``removed_spans``: the maximal removed runs, as half-open ranges of UTF-8 bytes.
     - ``kept_text``: the rest, null for a null text, and ``kept_bytes``, its bytes.
 
-    Null texts and those under ``min_paragraph_words`` lose nothing. Equal runs of words are
+    Null texts and those under ``min_text_words`` lose nothing. Equal runs of words are
     recognised by a 64-bit hash. The package's rules for unusual rows and columns apply.
     """
     corpus = Corpus.save(docs)
-    colliding = with_corpus_counts(corpus, partial(_find_units, rules), _collisions, _COLLISIONS, 3)
-    units = save(colliding, scratch_folder(docs.sparkSession, "collisions"))
+    find, describe = partial(_find_units, rules), partial(_collisions, rules)
+    colliding = with_corpus_counts(corpus, find, describe, _COLLISIONS, 3)
+    found = save(colliding, scratch_folder(docs.sparkSession, "collisions"))
+    suspects = found.select("block", "suspects").dropna()
+    findings = materialize(stack([_later_units(found.dropna(subset="digest"), rules), suspects]))
+
+    exchange = Exchange.over(corpus, 1, numbers("key", *_AGE), numbers(*_AGE), keep_earliest)
+    packets = corpus.per_block(partial(_ask_about_excerpts, rules, exchange), QUESTIONS, findings)
+    answers = exchange.answer(exchange.deliver(packets), lambda own: {c: own[c] for c in _AGE})
+    remove = partial(_remove_repeats, rules, exchange)
+    return corpus.annotate(remove, REMOVAL_RESULTS, stack([findings, answers]))
 
+
+def _later_units(units: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """``block``, ``start`` and ``end`` of all units but the earliest of each component."""
     clustered = Lookup.stored(_cluster(units, rules)).attach(
         units.drop("bands", "words"), {"node": F.col("digest")}, spread_by=["block", "start"]
     )
-    earliest = (
-        clustered.groupBy(F.coalesce("component", "digest"))
-        .agg(F.min(F.struct("doc_id", "block", "start", "end")).alias("unit"))
-        .select("unit.block", "unit.start", "unit.end", F.lit(True).alias("stays"))
+    unit = ["doc_id", "block", "start", "end", "digest"]
+    earliest = clustered.groupBy(F.coalesce("component", "digest")).agg(
+        F.min(F.struct(unit)).alias("unit")
     )
-    findings = units.select("block", "start", "end", F.lit(False).alias("stays")).union(earliest)
-
-    packets = corpus.per_block(partial(_send_excerpts, rules, corpus.n_shards(2)), KEY_PACKETS)
-    answers = per_group("shard", _mark_earliest, ANSWERS, packets)
-    findings = findings.unionByName(answers, allowMissingColumns=True)
-    return corpus.annotate(partial(_remove_repeats, rules), REMOVAL_RESULTS, findings)
+    later = units.join(earliest.select("unit.*").hint("merge"), unit, "left_anti")
+    return later.select("block", "start", "end")
 
 
 class _Units(NamedTuple):
-    """The byte ranges of a block's paragraphs, then of its short texts, which have no bands."""
+    """The byte ranges of a block's paragraphs, then of its short texts, which have no bands.
+
+    ``anchors`` are the hashes of the sampled runs of ``words``, which begin at ``anchor_places``.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     digests: np.ndarray
     bands: np.ndarray
+    words: Words
+    anchor_places: np.ndarray
+    anchors: np.ndarray
 
     @property
     def keys(self) -> np.ndarray:
-        return np.concatenate([self.digests, self.bands.ravel()])
+        return np.concatenate([self.digests, self.bands.ravel(), self.anchors])
 
 
 def _find_units(rules: ParagraphRules, block: Block) -> _Units:
@@ -150,13 +180,26 @@ def _find_units(rules: ParagraphRules, block: Block) -> _Units:
     bands = _band_keys(Ragged(shingles[spread(firsts, n_shingles)], bounds_of(n_shingles)), rules)
 
     sizes = np.diff(words.bounds)
-    is_short = (sizes >= rules.min_paragraph_words) & (sizes < rules.min_words)
+    is_short = (sizes >= rules.min_text_words) & (sizes < rules.min_words)
     lasts = np.concatenate([firsts + lengths, words.bounds[1:][is_short]]) - 1
     firsts = np.concatenate([firsts, words.bounds[:-1][is_short]])
     digests = hash_each(slices_of(hashes.tobytes(), 8 * firsts, 8 * (lasts + 1)))
     # Texts stay out of the clusters of paragraphs, where one could displace its own longest line.
     digests[len(bands) :] = scramble(digests[len(bands) :])
-    return _Units(words.starts[firsts], words.ends[lasts], digests, bands)
+
+    runs = _run_hashes(hashes, rules.anchor_words)
+    places = np.flatnonzero((runs >> 56) % _ANCHOR_ONE_IN == 0)
+    starts, ends = words.starts[firsts], words.ends[lasts]
+    return _Units(starts, ends, digests, bands, words, places, scramble(runs[places]))
+
+
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words, found by doubling the runs."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes, covered = scramble(hashes[:-step]) + hashes[step:], covered + step
+    return hashes
 
 
 def _band_keys(paragraphs: Ragged, rules: ParagraphRules) -> np.ndarray:
@@ -171,10 +214,11 @@ def _band_keys(paragraphs: Ragged, rules: ParagraphRules) -> np.ndarray:
     return keys
 
 
-def _collisions(block: Block, units: _Units, counts: np.ndarray) -> Columns:
-    """The units that have a copy, or ``bands`` shared with a different paragraph to verify."""
-    n_copies, n_paragraphs = counts[: len(units.digests)], len(units.bands)
-    shared = counts[len(n_copies) :].reshape(units.bands.shape) > n_copies[:n_paragraphs, None]
+def _collisions(rules: ParagraphRules, block: Block, units: _Units, counts: np.ndarray) -> Columns:
+    """The units that have a copy or share ``bands`` with another, and a row with the suspects."""
+    n_units, n_paragraphs = len(units.digests), len(units.bands)
+    n_copies, in_band, of_anchor = np.split(counts, [n_units, n_units + units.bands.size])
+    shared = in_band.reshape(units.bands.shape) > n_copies[:n_paragraphs, None]
     n_shared = np.zeros(len(n_copies), np.int64)
     n_shared[:n_paragraphs] = shared.sum(axis=1)
 
@@ -183,7 +227,7 @@ def _collisions(block: Block, units: _Units, counts: np.ndarray) -> Columns:
     words = [None] * len(chosen)
     for n in np.flatnonzero(n_shared[chosen]):
         words[n] = data[starts[n] : ends[n]].tobytes().lower()
-    return {
+    colliding = {
         "block": np.full(len(chosen), block.number),
         "doc_id": block.ids_at(starts),
         "start": starts,
@@ -192,6 +236,20 @@ def _collisions(block: Block, units: _Units, counts: np.ndarray) -> Columns:
         "bands": Ragged(units.bands[shared].view(np.int64), bounds_of(n_shared[chosen])).to_lists(),
         "words": words,
     }
+    suspects = {"block": [block.number], "suspects": [pack(_suspects(rules, units, of_anchor))]}
+    rows = pa.concat_tables(map(pa.table, (colliding, suspects)), promote_options="default")
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def _suspects(rules: ParagraphRules, units: _Units, counts: np.ndarray) -> np.ndarray:
+    """The starts and then the ends of the stretches whose excerpts hold no unique anchor."""
+    words = units.words
+    is_unique = np.zeros(len(words.starts), bool)
+    is_unique[units.anchor_places[counts == 1]] = True
+    n_before, opening = bounds_of(is_unique), np.flatnonzero(words.remaining() >= rules.min_words)
+    n_inside = n_before[opening + rules.min_words - rules.anchor_words + 1] - n_before[opening]
+    firsts, ends = merge_ranges(opening[n_inside == 0], opening[n_inside == 0] + 1)
+    return np.concatenate([words.starts[firsts], words.ends[ends + rules.min_words - 2]])
 
 
 def _cluster(units: DataFrame, rules: ParagraphRules) -> DataFrame:
@@ -270,89 +328,84 @@ def _verified_links(tiled: DataFrame, rules: ParagraphRules) -> DataFrame:
 
 def _spanning_links(rules: ParagraphRules, members: list[dict], within: bool) -> Iterator[dict]:
     """Enough verified links to connect what is similar within a tile, or between two."""
-    bits: dict[tuple[bytes, ...], int] = {}
-    masks = []
+    numbering: dict[tuple[bytes, ...], int] = {}
+    sets = []
     for member in members:
         words = member["words"].split()
         shingles = set(zip(*(words[offset:] for offset in range(rules.shingle_words))))
-        masks.append(_bit_set([bits.setdefault(shingle, len(bits)) for shingle in shingles]))
-    sizes = [mask.bit_count() for mask in masks]
-
-    first = [n for n, member in enumerate(members) if not member["second"]]
-    second = [n for n, member in enumerate(members) if member["second"]]
-    clusters = [member["node"] for member in members]
-    for a, b in combinations(first, 2) if within else product(first, second):
-        kept, merged = clusters[a], clusters[b]
-        if kept != merged:
-            overlap = (masks[a] & masks[b]).bit_count()
-            if 100 * overlap >= rules.min_percent * (sizes[a] + sizes[b] - overlap):
-                clusters = [kept if cluster == merged else cluster for cluster in clusters]
-                yield {"a": kept, "b": merged}
-
-
-def _bit_set(positions: list[int]) -> int:
-    flags = np.zeros(max(positions) + 1, bool)
-    flags[positions] = True
-    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+        sets.append([numbering.setdefault(shingle, len(numbering)) for shingle in shingles])
+    sizes, columns = np.array([*map(len, sets)]), np.concatenate(sets)
+    owners, second = owners_of(bounds_of(sizes)), np.array([member["second"] for member in members])
+    left, right = np.flatnonzero(~second), np.flatnonzero(second != within)
+
+    overlap = np.zeros((len(left), len(right)))
+    for chunk in chunks_of(len(numbering), 1 + _MATRIX_CELLS // len(members)):
+        matrix = np.zeros((len(members), chunk.stop - chunk.start), np.float32)
+        cells = (columns >= chunk.start) & (columns < chunk.stop)
+        matrix[owners[cells], columns[cells] - chunk.start] = 1
+        overlap += matrix[left] @ matrix[right].T
+    both = sizes[left, None] + sizes[right]
+    roots = spanning_roots((100 + rules.min_percent) * overlap >= rules.min_percent * both)
+    linked = {(left[root], n) for n, root in zip([*left, *right], np.hstack(roots)) if root >= 0}
+    return ({"a": members[a]["node"], "b": members[b]["node"]} for a, b in linked if a != b)
 
 
 class _Excerpts(NamedTuple):
-    """The byte ranges of a block's excerpts, their distinct digests, and the first with each."""
+    """The suspect excerpts of a block, and the ranges of its units that are ``removed``.
+
+    Each excerpt has a byte range and a place among the distinct ``digests``. ``keepers`` tells for
+    each digest the first excerpt that lies in text that stays, or a number beyond all excerpts.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
+    places: np.ndarray
     digests: np.ndarray
-    firsts: np.ndarray
+    keepers: np.ndarray
+    removed: np.ndarray
 
 
-def _find_excerpts(rules: ParagraphRules, block: Block) -> _Excerpts:
-    """Every run of ``min_words`` words within a text, hashed by doubling the runs."""
-    words = Words.of(block.texts)
-    hashes, covered = words.hashes(), 1
-    while covered < rules.min_words:
-        step = min(covered, rules.min_words - covered)
-        hashes, covered = scramble(hashes[:-step]) + hashes[step:], covered + step
+def _find_excerpts(rules: ParagraphRules, block: Block, findings: pa.Table) -> _Excerpts:
+    origins, limits = unpack_all(findings["suspects"].drop_null()).reshape(2, -1)
+    stretches = b"".join(slices_of(block.texts.data.tobytes(), origins, limits))
+    bounds = bounds_of(limits - origins)
+    words = Words.of(Ragged(np.frombuffer(stretches, np.uint8), bounds))
     opening = np.flatnonzero(words.remaining() >= rules.min_words)
-    starts, ends = words.starts[opening], words.ends[opening + rules.min_words - 1]
-    return _Excerpts(starts, ends, *np.unique(hashes[opening], return_index=True))
-
-
-def _send_excerpts(rules: ParagraphRules, n_shards: int, block: Block) -> Columns:
-    """Packets of a block's digests, each with its earliest document's id in place of a count."""
-    starts, _, digests, firsts = _find_excerpts(rules, block)
-    shards = (digests >> 32) * np.uint64(n_shards) >> 32
-    return key_packets(block, shards, digests.view(np.int64), block.ids_at(starts)[firsts])
-
-
-def _mark_earliest(packets: pa.Table) -> Columns:
-    """Answer 1 to the block that has the earliest excerpt with a digest, and 0 to the others."""
-    packets = packets.sort_by("block")
-    asked = keys_in(packets)
-    digests = np.concatenate(asked)
-    order = np.argsort(digests, kind="stable")
-    opens, ids = changes(digests[order]), unpack_all(packets["counts"])[order]
-    groups = np.cumsum(opens) - 1
-    lowest = np.flatnonzero(ids == np.minimum.reduceat(ids, np.flatnonzero(opens))[groups])
-    is_earliest = np.zeros(len(order), bool)
-    is_earliest[order[lowest[changes(groups[lowest])]]] = True
-    return answer(packets, np.split(is_earliest, bounds_of([*map(len, asked)])[1:-1]))
-
-
-def _later_excerpts(rules: ParagraphRules, block: Block, answers: pa.Table) -> np.ndarray:
-    starts, ends, _, firsts = _find_excerpts(rules, block)
-    goes = np.ones(len(starts), bool)
-    goes[firsts] = answers_in(answers) == 0
-    return np.stack([starts[goes], ends[goes]])
-
-
-def _later_units(findings: pa.Table) -> np.ndarray:
-    """A unit has a row, and a second if it stays. A one-line text is two units, and needs both."""
-    units = findings.group_by(["start", "end"], use_threads=False).aggregate([("stays", "mean")])
-    goes = units["stays_mean"].to_numpy() < 0.5
-    return np.stack([units["start"].to_numpy()[goes], units["end"].to_numpy()[goes]])
+    shifts = (origins - bounds[:-1])[owners_of(words.bounds)[opening]]
+    starts = shifts + words.starts[opening]
+    ends = shifts + words.ends[opening + rules.min_words - 1]
+    hashes = _run_hashes(words.hashes(), rules.min_words)[opening]
+    digests, places = np.unique(hashes, return_inverse=True)
+
+    removed = np.stack([findings[name].drop_null().to_numpy() for name in ("start", "end")])
+    cuts, resumes = merge_ranges(*removed)
+    stays = np.searchsorted(cuts, ends) == np.searchsorted(resumes, starts, "right")
+    keepers = np.full(len(digests), len(starts))
+    np.minimum.at(keepers, places[stays], np.flatnonzero(stays))
+    return _Excerpts(starts, ends, places, digests, keepers, removed)
+
+
+def _ask_about_excerpts(
+    rules: ParagraphRules, exchange: Exchange, block: Block, findings: pa.Table
+) -> Columns:
+    """Offer each digest's keeper as the earliest copy. A digest without one offers the latest."""
+    found = _find_excerpts(rules, block, findings)
+    return exchange.ask(
+        block,
+        (found.digests >> 32) * np.uint64(exchange.n_shards) >> 32,
+        key=found.digests.view(np.int64),
+        doc_id=np.append(block.ids_at(found.starts), LAST_ID)[found.keepers],
+        block=np.where(found.keepers < len(found.starts), block.number, LAST_ID),
+    )
 
 
-def _remove_repeats(rules: ParagraphRules, block: Block, findings: pa.Table) -> Columns:
-    units = _later_units(findings.select(["start", "end", "stays"]).drop_null())
-    excerpts = _later_excerpts(rules, block, findings.select(["shard", "answers"]).drop_null())
-    return remove_ranges(block, *np.hstack([units, excerpts]))
+def _remove_repeats(
+    rules: ParagraphRules, exchange: Exchange, block: Block, findings: pa.Table
+) -> Columns:
+    starts, ends, places, _, keepers, removed = _find_excerpts(rules, block, findings)
+    earliest = exchange.received(findings.filter(pc.is_valid(findings["answers"])))
+    ids, blocks = (column.to_numpy()[places] for column in earliest.columns)
+    own_ids = block.ids_at(starts)
+    elsewhere = (ids < own_ids) | ((ids == own_ids) & (blocks < block.number))
+    goes = elsewhere | (keepers[places] < np.arange(len(starts)))
+    return remove_ranges(block, *np.hstack([removed, [starts[goes], ends[goes]]]))

@@ -1,9 +1,11 @@
 """Benchmark leaks, verbatim and with other values filled in. The questions are made up."""
 
+import random
+
 from tests.helpers import frame, physical_plan, stored_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from vigilog.llm import decontamination, queries
-from vigilog.llm.decontamination import find_benchmark_leaks
+from vigilog.llm.decontamination import LeakRules, find_benchmark_leaks
 
 QUESTION = (
     "{} walks {} {} to the market and then {} rides a bus for {} minutes to get back home. "
@@ -36,7 +38,7 @@ def test_templates_match_when_their_slots_agree(spark, either_join):
     assert {row.text: (row.item_id, row.n_items, row.reparameterised) for row in flagged} == leaks
     assert {row.coverage for row in flagged} == {1.0}
     others = [tuple(row)[2:] for row in found if not row.contaminated]
-    assert others == [(False, 0, None, 0, 0.0, False)] * len(clean)
+    assert others == [(False, 0, None, 0, 0.0, False, 0)] * len(clean)
 
 
 def test_items_that_are_mostly_slots_leak(spark, either_join):
@@ -112,3 +114,49 @@ def test_planted_items_are_found_without_python_or_a_shuffle_of_texts(spark, dat
             assert found[row["doc_id"]].contaminated
         elif not any(piece in row["text"].lower() for piece in pieces):
             assert not found[row["doc_id"]].contaminated
+
+
+def test_longer_names_other_cases_and_unspaced_scripts_leak(spark):
+    apples = "{0} has {1} apples and gives 5 of them to Ann. How many apples does {2} have left?"
+    item, chinese = apples.format("Tom", 12, "Tom"), "小明有三个苹果，他还剩下几个？"
+    tied = [prose(seed, 15, "qab") for seed in (1, 2)]
+    items = [(1, item), (2, chinese), (3, "Paris"), (5, tied[0]), (4, tied[1])]
+    expected = {
+        apples.format("Then Mary Jane", 30, "Mary Jane"): (1, 1, 1.0, True, 0),
+        apples.format("Mr. Smith", "twenty-five", "Mr. Smith"): (1, 1, 1.0, True, 0),
+        apples.format("noor", 30, "noor"): (1, 1, 1.0, True, 0),
+        apples.format("Noor", "two hundred", "Noor").lower(): (1, 1, 1.0, True, 0),
+        item.title(): (1, 1, 1.0, False, 0),
+        f"老师问{chinese}请回答": (1, 2, 1.0, False, 0),
+        " ".join(tied): (2, 4, 1.0, False, 0),
+        apples.format("Mary Jane", 30, "Mr. Smith"): (0, None, 0.0, False, 0),
+        "We flew to Paris in spring": (0, None, 0.0, False, 1),
+    }
+    benchmark = frame(spark, "item_id long, text string", items)
+    found = find_benchmark_leaks(documents(spark, list(expected)), benchmark).collect()
+    shown = ("n_items", "item_id", "coverage", "reparameterised", "n_mentions")
+    assert {row.text: tuple(row[name] for name in shown) for row in found} == expected
+    assert all(row.contaminated == (row.n_items > 0) for row in found)
+
+
+def test_random_fillings_leak_exactly_when_they_repeat_what_the_item_repeats(spark):
+    draw = random.Random(0)
+    in_items = [["Tom", "Ann"], ["3", "8"], ["miles", "days"]]
+    in_texts = [["Mary Jane", "Dr. Who", "noor"], ["41.5", "sixty-one", "2 million"], ["kg", "€"]]
+    items, expected = [], {}
+    for item_id in range(12):
+        stems, kinds = [prose(9 * item_id + n, 3) for n in range(6)], draw.choices(range(3), k=5)
+        original, *fillings = (
+            [draw.choice(values[kind]) for kind in kinds] for values in [in_items, *[in_texts] * 25]
+        )
+        template = " {} ".join(stems)
+        items.append((item_id, template.format(*original)))
+        for filling in fillings:
+            is_consistent = len(set(zip(original, filling))) == len(set(original))
+            text = f"{prose(item_id, 5, 'qac')} {template.format(*filling)}"
+            expected[text] = item_id if is_consistent else None
+
+    docs = documents(spark, list(expected))
+    benchmark = frame(spark, "item_id long, text string", items)
+    found = find_benchmark_leaks(docs, benchmark, LeakRules(min_agreement=1))
+    assert {row.text: row.item_id for row in found.collect()} == expected

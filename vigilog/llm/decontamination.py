@@ -6,8 +6,12 @@ with an item at the same offset form an alignment, which counts only if it fills
 consistently: where the item repeats a value, the document must repeat its own. Only built-in Spark
 functions are used, and only matching windows are shuffled while the benchmark fits a broadcast.
 
-A window that is mostly slots says little by its template. It counts if the document has its very
-tokens, or as part of an alignment whose windows have enough other tokens between them.
+A slot may span several words, as in "Mr. Smith" or "twenty-five". Names are known by their capitals
+or, where a text has none, by being words that the benchmark does not use.
+
+Every window is also hashed by its very tokens in lower case, which finds copies however they are
+capitalised. A window that is mostly slots says little by its template. It counts by those tokens
+or as part of an alignment whose windows have enough other tokens between them.
 
 Texts with the same matching windows at the same distances are aligned as one pattern. A stock
 phrase that many items and many documents contain therefore meets those items once, not once for
@@ -16,12 +20,14 @@ every document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.llm.documents import with_results, working_copy
+from vigilog.relational.columns import fan_out, stack
 from vigilog.relational.lookup import Lookup
 from vigilog.workspace import materialize
 
@@ -40,10 +46,25 @@ UNIT_WORDS = """
     cent cents dollar dollars euro euros rupee rupees percent degree degrees
 """.split()
 UNIT_SIGNS = "$€£¥₹%°"
-
-_TOKEN = rf"[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+){{0,6}}|[{UNIT_SIGNS}]|\p{{N}}+"
-_NAME = r"^\p{Lu}\p{Ll}"
-_SLOT_MARK = "<"
+TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "St")
+
+# Scripts written without spaces, in which each character is a token: Thai, Lao, kana, Han.
+_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_LETTER = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
+_DIGITS = r"[0-9]++(?:[.,][0-9]++){0,6}+"
+_TOKEN = rf"{_LETTER}++|{_DIGITS}|[{UNIT_SIGNS}{_UNSPACED}]|\p{{N}}++"
+_NAME = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_PHRASE = (
+    rf"(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{1,7}}"
+    rf"|(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\. )?{_NAME}(?:[ -]{_NAME}){{0,3}}|{_TOKEN}"
+)
+_MAX_FILTER_CELLS = 2**17
+_FILLINGS = ("filling", "own_filling")
+_LEAK = ("pattern", "item", "item_id", "n_tokens")
+
+# Tells whether the benchmark uses a lower-case word.
+Vocabulary = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -57,6 +78,7 @@ class LeakRules:
         min_tokens: Matching this many of an item's tokens is a leak, however long the item is.
         min_coverage: So is matching this share of them.
         min_agreement: The share of an item's repeated slot values that an alignment must repeat.
+        min_item_tokens: A shorter item, such as a one-word answer, is only counted as mentioned.
     """
 
     window: int = 8
@@ -64,20 +86,27 @@ class LeakRules:
     min_tokens: int = 13
     min_coverage: float = 0.7
     min_agreement: float = 0.5
+    min_item_tokens: int = 2
 
 
 def tokens_of(text: Column) -> Column:
-    """The words, numbers and unit signs of a text; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+    """The lower-cased words, numbers and unit signs of a text; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
+
+
+def phrases_of(text: Column) -> Column:
+    """The tokens as they are written, with those of one name or number kept together."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PHRASE), 0)
 
 
-def canonical(token: Column) -> Column:
-    """``<number>``, ``<unit>``, ``<name>`` for any other capitalised word, or the lowered token."""
-    lowered = F.lower(token)
+def canonical(phrase: Column, lowered: Column, is_known: Vocabulary) -> Column:
+    """``<number>``, ``<unit>``, ``<name>`` for any other capitalised or unknown word, or itself."""
+    has_digits = (phrase >= "0") & (phrase < ":")
+    is_spelt = (phrase.contains(" ") | phrase.contains("-")) & phrase.rlike(f"^{_NUMBER_WORD}")
     return (
-        F.when((token >= "0") & (token < ":") | lowered.isin(NUMBER_WORDS), "<number>")
+        F.when(has_digits | lowered.isin(NUMBER_WORDS) | is_spelt, "<number>")
         .when(lowered.isin(*UNIT_WORDS, *UNIT_SIGNS), "<unit>")
-        .when((token != lowered) & token.rlike(_NAME), "<name>")
+        .when(~is_known(lowered) | (phrase != lowered) & phrase.rlike(f"^{_NAME}"), "<name>")
         .otherwise(lowered)
     )
 
@@ -87,89 +116,145 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Say which documents hold an item of ``benchmark``, a table of ``item_id`` and ``text``.
 
-    Punctuation and spacing do not matter, nor does writing an item in one case throughout. Adds:
+    Punctuation, spacing and case do not matter to a copy. Adds:
 
     - ``contaminated``, and ``n_items``: how many items leak. Items with the same tokens are one.
     - ``item_id``: the item with the most ``matched_tokens``, ties to the smallest id; else null.
     - ``coverage``: the share of that item's tokens that were matched; else 0.
-    - ``reparameterised``: whether any of its slots was filled differently.
+    - ``reparameterised``: whether some of them were matched with other values in the slots.
+    - ``n_mentions``: how many items occur that are too short to leak.
 
-    Null and empty texts are clean, and items without tokens leak nowhere. Any other item, however
-    short, leaks where it stands verbatim. The package's rules for unusual rows and columns apply.
+    Null and empty texts are clean, and items without tokens are found nowhere. Any other item is
+    found where its tokens stand in a row. The package's rules for unusual rows and columns apply.
     """
     rows = working_copy(docs)
     fingerprint = F.unhex(F.md5("text"))
-    items = Lookup.stored(_item_windows(benchmark, rules))
+    is_known = _vocabulary(benchmark)
+    items = Lookup.stored(_item_windows(benchmark, rules, is_known))
     widths = sorted(row.width for row in items.table.select("width").distinct().collect())
-    texts = rows.select(
-        "doc_id", fingerprint.alias("fingerprint"), tokens_of(F.col("text")).alias("tokens")
-    )
-    windows = _windows(texts, widths or [rules.window])
+    texts = rows.select("doc_id", fingerprint.alias("fingerprint"), "text")
+    windows = _windows(_readings(texts, is_known), widths or [rules.window])
     known = Lookup.stored(items.table.select("width", "key").distinct())
     hits = known.attach(windows, ["width", "key"], "inner", spread_by=["fingerprint", "doc_id"])
     patterns = materialize(_patterns(hits))
 
     own_windows = patterns.dropDuplicates(["pattern"]).select("pattern", F.inline("hits"))
     matches = _matches(own_windows, items)
-    leaks = Lookup.stored(_leaks(_consistent_alignments(matches, rules), rules))
+    alignments = _consistent_alignments(matches.where(~F.col("verbatim")), rules)
+    copies = matches.where("verbatim").select(*_LEAK, F.col("places").alias("copied"))
+    leaks = Lookup.stored(_leaks(stack([alignments, copies]), rules))
     leaking = leaks.attach(patterns.drop("hits"), ["pattern"], "inner", spread_by=["fingerprint"])
     by_text = Lookup.stored(leaking.drop("pattern"))
     rows = by_text.attach(rows, {"fingerprint": fingerprint}, spread_by=["doc_id"])
     results = {
-        "contaminated": F.col("n_items").isNotNull(),
+        "contaminated": F.col("matched_tokens").isNotNull(),
         "n_items": F.coalesce("n_items", F.lit(0)),
         "item_id": F.col("item_id"),
         "matched_tokens": F.coalesce("matched_tokens", F.lit(0)),
         "coverage": F.coalesce("coverage", F.lit(0.0)),
         "reparameterised": F.coalesce("reparameterised", F.lit(False)),
+        "n_mentions": F.coalesce("n_mentions", F.lit(0)),
     }
     return with_results(docs, rows.withColumns(results), list(results))
 
 
-def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Each window of ``tokens``: ``width``, ``start``, ``filling`` and a hashed ``key``.
+def _vocabulary(benchmark: DataFrame) -> Vocabulary:
+    """A Bloom filter, of a megabyte at most, of the words that items write without a capital.
 
-    A window comes twice: keyed by its template, and ``verbatim`` by its tokens in lower case.
+    A false positive takes a lower-case name for an ordinary word, in items and documents alike.
     """
-    width, start, hashes, verbatim = map(F.col, ("width", "start", "hashes", "verbatim"))
-    lowered = F.transform("tokens", lambda token: F.xxhash64(F.lower(token)))
-    template = F.transform("tokens", lambda token: F.xxhash64(canonical(token)))
+    phrases = benchmark.select(F.explode(phrases_of(F.col("text"))).alias("word"))
+    words = phrases.where(~F.col("word").rlike(f"^{_NAME}")).withColumn("word", F.lower("word"))
+    n_cells = min(_MAX_FILTER_CELLS, 1 + words.distinct().count())
+
+    def cell(word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(n_cells))
+
+    def bits(word: Column) -> list[Column]:
+        return [F.pmod(F.hash(word, F.lit(seed)), F.lit(64)) for seed in range(3)]
+
+    word, one = F.col("word"), F.lit(1).cast("long")
+    marks = words.select(cell(word).alias("cell"), F.explode(F.array(*bits(word))).alias("bit"))
+    masks = marks.groupBy("cell").agg(F.bit_or(F.call_function("shiftleft", one, F.col("bit"))))
+    filled = dict(masks.collect())
+    cells = F.from_json(F.lit(str([filled.get(n, 0) for n in range(n_cells)])), "array<long>")
+
+    def is_known(word: Column) -> Column:
+        first, second, third = (F.bit_get(F.get(cells, cell(word)), n) == 1 for n in bits(word))
+        return first & second & third
+
+    return is_known
+
+
+def _readings(texts: DataFrame, is_known: Vocabulary) -> DataFrame:
+    """Each text twice, ``verbatim`` and as a template: lower-cased ``values`` and ``hashes``."""
+    text, verbatim, pieces = map(F.col, ("text", "verbatim", "pieces"))
+    lowered = F.transform(pieces, lambda phrase: F.lower(phrase))
+    plain = F.transform(pieces, lambda token: F.xxhash64(token))
+    template = F.zip_with(pieces, "values", lambda a, b: F.xxhash64(canonical(a, b, is_known)))
+    return (
+        texts.withColumn("verbatim", F.explode(F.lit([False, True])))
+        .withColumn("pieces", F.when(verbatim, tokens_of(text)).otherwise(phrases_of(text)))
+        .withColumn("values", F.when(verbatim, pieces).otherwise(lowered))
+        .withColumn("hashes", F.when(verbatim, plain).otherwise(template))
+        .drop("text", "pieces")
+    )
+
+
+def _windows(readings: DataFrame, widths: list[int], **others: Column) -> DataFrame:
+    """Each reading's windows: ``width``, ``start``, ``filling``, a hashed ``key`` and others."""
+    width, start, hashes = map(F.col, ("width", "start", "hashes"))
     starts = F.when(F.size(hashes) >= width, F.sequence(F.lit(0), F.size(hashes) - width))
     parts = (F.when(width > n, F.get(hashes, start + n)) for n in range(max(widths)))
-    key = F.xxhash64(verbatim, *parts)
+    key, filling = F.xxhash64("verbatim", *parts), F.slice("values", start + 1, width)
     return (
-        texts.withColumn("verbatim", F.explode(F.lit([False, True])))
-        .withColumn("hashes", F.when(verbatim, lowered).otherwise(template))
-        .withColumn("width", F.explode(F.lit(widths)))
+        readings.withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(starts))
-        .withColumns({"key": key, "filling": F.slice("tokens", start + 1, width)})
-        .drop("tokens", "hashes")
+        .withColumns({"key": key, "filling": filling, **others})
+        .drop("values", "hashes")
     )
 
 
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """All windows of each item, as it is written and in lower case, with their ``n_literals``.
+def _item_windows(benchmark: DataFrame, rules: LeakRules, is_known: Vocabulary) -> DataFrame:
+    """All windows of each item, as it is written and in lower case, by their ``reading``.
 
-    Those with too few to be telling keep their verbatim key besides that of their template.
+    A window knows which of its values ``is_slot``, its ``n_literals``, and the ``places`` of the
+    item's tokens that it covers. A template of nothing but names would fit any foreign text, so
+    such a window is only looked for verbatim.
     """
-    items = benchmark.groupBy(tokens_of(F.col("text")).alias("written")).agg(
-        F.min("item_id").alias("item_id")
+    text, start, width = map(F.col, ("text", "start", "width"))
+    items = benchmark.groupBy(tokens_of(text).alias("tokens")).agg(
+        F.min("item_id").alias("item_id"), F.min_by(text, F.struct("item_id", text)).alias("text")
     )
-    spellings = F.array("written", F.transform("written", lambda token: F.lower(token)))
-    spelled = items.select(
-        F.xxhash64("written").alias("item"),
+    spelt = items.select(
+        F.xxhash64("tokens").alias("item"),
         "item_id",
-        F.size("written").alias("n_tokens"),
-        F.explode(spellings).alias("tokens"),
+        F.size("tokens").alias("n_tokens"),
+        F.explode(F.array(text, F.lower(text))).alias("text"),
+    )
+    # The position of each value, once for every token that it has beyond its first.
+    extras = F.transform("values", lambda own, n: F.array_repeat(n, F.size(tokens_of(own)) - 1))
+    readings = _readings(spelt, is_known).withColumns(
+        {"reading": F.xxhash64("verbatim", "hashes"), "extras": F.flatten(extras)}
+    )
+
+    def place_of(position: Column) -> Column:
+        return position + F.size(F.filter("extras", lambda n: n < position))
+
+    slots = [F.xxhash64(F.lit(kind)) for kind in ("<name>", "<number>", "<unit>")]
+    own = F.slice("hashes", start + 1, width)
+    windows = _windows(
+        readings,
+        list(range(1, rules.window + 1)),
+        is_slot=F.transform(own, lambda value: value.isin(slots)),
+        places=F.sequence(place_of(start), place_of(start + width) - 1),
+        is_wanted=(width == F.least(F.size("hashes"), F.lit(rules.window)))
+        & (F.size(F.array_remove(own, slots[0])) > 0),
     )
-    is_slot = F.transform("filling", lambda token: canonical(token).startswith(_SLOT_MARK))
     return (
-        _windows(spelled, list(range(1, rules.window + 1)))
-        .where(F.col("width") == F.least("n_tokens", F.lit(rules.window)))
-        .withColumn("is_slot", is_slot)
+        windows.where("is_wanted")
         .withColumn("n_literals", F.size(F.array_remove("is_slot", True)))
-        .where(~F.col("verbatim") | (F.col("n_literals") < rules.min_literals))
-        .withColumn("filling", F.transform("filling", lambda token: F.lower(token)))
+        .drop("extras", "is_wanted")
         .distinct()
     )
 
@@ -179,7 +264,7 @@ def _patterns(hits: DataFrame) -> DataFrame:
 
     The set gathered here has at most one entry for each window of one text.
     """
-    filling = F.transform("filling", lambda token: F.lower(token)).alias("own_filling")
+    filling = F.col("filling").alias("own_filling")
     hit = F.struct(F.col("start").alias("own_start"), "width", "key", filling)
     from_first = F.transform(
         "hits", lambda hit: hit.withField("own_start", hit["own_start"] - F.col("first"))
@@ -206,47 +291,41 @@ def _matches(own_windows: DataFrame, items: Lookup) -> DataFrame:
     blanks = Lookup.measured(items.table.where(is_blank))
     if not blanks.n_bytes:
         return anchored
-    offsets = anchored.select("pattern", "item", "offset").distinct()
-    expected = blanks.attach(offsets, ["item"], "inner", spread_by=["pattern"])
+    offsets = anchored.select("pattern", "item", "reading", "offset").distinct()
+    expected = blanks.attach(offsets, ["item", "reading"], "inner", spread_by=["pattern"])
     expected = expected.withColumn("own_start", start + F.col("offset"))
     return anchored.unionByName(expected.join(own_windows, ["pattern", "own_start", *keys]))
 
 
 def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """Per pattern, item and offset: the item's matching ``places``, and if slots were ``refilled``.
+    """Per pattern, item and offset: the item's places that are ``fitting`` or ``contradicted``.
 
     An alignment counts whole if it has enough literals and its slots agree. Failing that, its
-    verbatim windows count, and its telling ones if their slots agree. Each set gathered here has at
-    most as many entries as the item has tokens.
+    telling windows count if their slots agree. Slots are compared by their last words, so that
+    "Then Ann" repeats "Ann". Each set gathered here has at most as many entries as the item tokens.
     """
-    value, own_value = F.get("filling", "n"), F.lower(F.get("own_filling", "n"))
-    place, at_slot, slots = F.col("start") + F.col("n"), F.col("at_slot"), F.col("slots")
-    slot = F.struct(place.alias("place"), value.alias("value"), own_value.alias("own_value"))
+    value, own_value = (F.substring_index(F.get(own, "n"), " ", -1) for own in _FILLINGS)
+    position, at_slot = F.col("start") + F.col("n"), F.col("at_slot")
+    slot = F.struct(position.alias("position"), value.alias("value"), own_value.alias("own_value"))
     telling = F.col("n_literals") >= rules.min_literals
-    alignment = ["pattern", "item", "item_id", "n_tokens", "offset"]
     aligned = (
         matches.select("*", F.posexplode("is_slot").alias("n", "at_slot"))
-        .groupBy(alignment)
+        .groupBy(*_LEAK, "reading", "offset")
         .agg(
-            F.collect_set(place).alias("places"),
+            F.collect_set("places").alias("places"),
             F.collect_set(F.when(at_slot, slot)).alias("slots"),
-            F.collect_set(F.when(~at_slot, place)).alias("literals"),
-            F.collect_set(F.when(telling, place)).alias("telling_places"),
+            F.collect_set(F.when(~at_slot, position)).alias("literals"),
+            F.collect_set(F.when(telling, F.col("places"))).alias("telling_places"),
             F.collect_set(F.when(telling & at_slot, slot)).alias("telling_slots"),
-            F.collect_set(F.when(F.col("verbatim"), place)).alias("verbatim_places"),
         )
     )
-    whole = (F.size("literals") >= rules.min_literals) & _agree(slots, rules)
+    whole = (F.size("literals") >= rules.min_literals) & _agree(F.col("slots"), rules)
     in_part = _agree(F.col("telling_slots"), rules)
-    places = (
-        F.when(whole, F.col("places"))
-        .when(in_part, F.array_union("telling_places", "verbatim_places"))
-        .otherwise(F.col("verbatim_places"))
+    places = F.when(whole, F.col("places")).when(in_part, F.col("telling_places"))
+    contradicted = F.flatten(F.when(~whole & ~in_part, F.col("telling_places")))
+    return aligned.select(
+        *_LEAK, F.flatten(places).alias("fitting"), contradicted.alias("contradicted")
     )
-    counted = F.when(whole, slots).when(in_part, F.col("telling_slots"))
-    refilled = ~counted["value"].eqNullSafe(counted["own_value"])
-    judged = aligned.select(*alignment, places.alias("places"), refilled.alias("refilled"))
-    return judged.where(F.size("places") > 0)
 
 
 def _agree(slots: Column, rules: LeakRules) -> Column:
@@ -258,19 +337,34 @@ def _agree(slots: Column, rules: LeakRules) -> Column:
 
 
 def _leaks(alignments: DataFrame, rules: LeakRules) -> DataFrame:
-    """Per contaminated pattern, the number of its leaks and the columns of the longest one."""
+    """Per pattern that holds any item: its leaks and mentions, and the longest leak's columns.
+
+    Unless the whole item was copied, the words between slots that contradict it do not count.
+    """
     matched, coverage = F.col("matched_tokens"), F.col("coverage")
     longest_first = F.struct(-matched, "item_id", matched, coverage, "reparameterised")
+    kinds = ("fitting", "copied", "contradicted")
+    fitting, copied, contradicted = (
+        F.collect_set(F.when(F.col("kind") == kind, F.col("place"))) for kind in kinds
+    )
+    in_part = F.array_union(fitting, F.array_except(copied, contradicted))
+    places = F.when(F.size(copied) == F.col("n_tokens"), copied).otherwise(in_part)
+    leaks = F.col("n_tokens") >= rules.min_item_tokens
     return (
-        alignments.withColumn("place", F.explode("places"))
-        .groupBy("pattern", "item", "item_id", "n_tokens")
+        alignments.select(*_LEAK, fan_out({"kind": kind, "places": F.col(kind)} for kind in kinds))
+        .withColumn("place", F.explode(F.array_distinct("places")))
+        .groupBy(*_LEAK)
         .agg(
-            F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),
-            F.bool_or("refilled").alias("reparameterised"),
+            F.size(places).cast("long").alias("matched_tokens"),
+            (F.size(F.array_except(places, copied)) > 0).alias("reparameterised"),
         )
         .withColumn("coverage", matched / F.col("n_tokens"))
         .where((matched >= rules.min_tokens) | (coverage >= rules.min_coverage))
         .groupBy("pattern")
-        .agg(F.count("*").alias("n_items"), F.min(longest_first).alias("longest"))
-        .select("pattern", "n_items", "longest.*")
+        .agg(
+            F.count_if(leaks).alias("n_items"),
+            F.count_if(~leaks).alias("n_mentions"),
+            F.min(F.when(leaks, longest_first)).alias("longest"),
+        )
+        .select("pattern", "n_items", "n_mentions", "longest.*")
     )

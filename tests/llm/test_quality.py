@@ -1,14 +1,16 @@
 """Kneser-Ney smoothing against its textbook recursion, and the quality filter built on it."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, stored_rows
+from tests.helpers import frame, stored_rows, tuples
 from tests.llm.corpora import by_id, prose
-from vigilog.llm import queries
+from vigilog.llm import quality, queries
 from vigilog.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, smoothed_probabilities
 from vigilog.llm.quality import END, HELD_OUT_ONE_IN, START, classify_quality
 
@@ -18,6 +20,15 @@ def grams_of(text, order):
     return [padded[n : n + order] for n in range(len(padded) - order + 1)]
 
 
+def looping_bytes(text):
+    found = list(re.finditer(rb"\S+", text.encode().lower()))
+    words = [word[0] for word in found]
+    for n in range(len(words)):
+        periods = range(1, min(32, n // 2) + 1)
+        if any(words[n - 2 * p : n - p + 1] == words[n - p : n + 1] for p in periods):
+            yield from range(found[n - 1].end(), found[n].end())
+
+
 def textbook_model(counts):
     """A function from an n-gram to the probability of its last byte."""
     if b"" in counts:
@@ -56,19 +67,24 @@ def test_probabilities_sum_to_one_after_seen_and_unseen_contexts(spark):
     assert [total for _, n, total in sums.collect() if n == 256] == pytest.approx([1, 1, 1])
 
 
-def test_perplexities_and_verdicts(spark, small_blocks, either_join):
+def test_perplexities_and_verdicts(spark, relays, either_join):
     rows = [(prose(n, 60, lang), lang, True) for n in range(60) for lang in ("qaa", "qac")]
     # The junk is made up for the test.
     untrusted = {
         (prose(100, 80), "qaa"): True,
         (prose(101, 20_000), "qaa"): True,
         (prose(102, 80, "qac"), None): True,
-        (prose(103, 80, "qab"), "qab"): True,
+        (prose(103, 80, "qab"), "qab"): False,
+        (prose(106, 80), "QAA"): True,
+        (prose(107, 80).upper(), "unseen"): False,
         (prose(104, 80).upper(), "qaa"): False,
         (prose(105, 80).replace(" ", "### "), None): False,
         (None, "qaa"): False,
         ("", "qaa"): False,
         ("tari " * 50, "qaa"): False,
+        ("ta ri " * 300, "qaa"): False,
+        (f"{prose(108, 11)} " * 9, "qaa"): False,
+        (f"{prose(109, 11)} " * 2, "qaa"): True,
     }
     rows += [(text, lang, None) for text, lang in untrusted]
     docs = frame(
@@ -81,15 +97,20 @@ def test_perplexities_and_verdicts(spark, small_blocks, either_join):
     assert all(row.keep for row in found if row.good)
     assert len({row.max_perplexity for row in found if row.good}) == 2
 
-    def has_loop(text):
-        words = text.split()
-        return any(a == b == c for a, b, c in zip(words, words[1:], words[2:]))
+    held_out = [row for row in found if row.good and row.fold == 0]
+    for row in found:
+        own = [other for other in held_out if other.lang == row.lang]
+        usual = np.quantile([math.log(other.perplexity) for other in own or held_out], 0.95)
+        assert row.max_perplexity == pytest.approx(1.5 * math.exp(usual), rel=1e-3)
+        assert row.judged_by == ("language" if own else "all")
 
     training = [row.text for row in found if row.good and row.fold != 0]
     probability = textbook_model(Counter(gram for text in training for gram in grams_of(text, 4)))
     for row in found:
-        if row.text and not has_loop(row.text):
+        if row.text:
             logs = [math.log(probability(gram)) for gram in grams_of(row.text, 4)]
+            for place in looping_bytes(row.text):
+                logs[place] = -math.log(256)
             assert row.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=2e-3)
 
 
@@ -101,3 +122,12 @@ def test_documents_with_hidden_labels_are_judged_as_labelled(spark, large_dir):
     outcomes = Counter((row["quality"], found[row["doc_id"]].keep) for row in hidden)
     assert outcomes[1, True] > 49 * outcomes[1, False]
     assert outcomes[0, False] > 4 * outcomes[0, True]
+
+
+def test_a_tie_with_the_limit_is_kept_and_so_is_all_without_a_limit(spark):
+    rows = [(0, row, "qaa", surprisal) for row, surprisal in enumerate([2.0, 2.0, 2.001])]
+    scores = frame(spark, "block long, row long, language string, surprisal double", rows)
+    judged = quality._judge(scores, scores.where("row = 0"), 0.95, 1)
+    assert tuples(judged, "row", "keep") == [(0, True), (1, True), (2, False)]
+    unjudged = quality._judge(scores, scores.limit(0), 0.95, 1)
+    assert tuples(unjudged, "judged_by", "keep") == [("nothing", True)] * 3

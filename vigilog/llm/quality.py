@@ -16,18 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.llm.arrays import bounds_of, scramble, spread
-from vigilog.llm.blocks import Block, Columns, Corpus, per_group
+from vigilog.llm.arrays import bounds_of, merge_ranges, owners_of, scramble, spread
+from vigilog.llm.blocks import Block, Columns, Corpus
+from vigilog.llm.exchange import QUESTIONS, Exchange, numbers
 from vigilog.llm.kneser_ney import N_SYMBOLS, smoothed_probabilities
-from vigilog.llm.packets import (
-    ANSWERS,
-    KEY_PACKETS,
-    answer,
-    answers_in,
-    key_packets,
-    keys_in,
-    unpack_all,
-)
 from vigilog.llm.words import Words
 from vigilog.relational.lookup import Lookup
 from vigilog.workspace import materialize
@@ -36,16 +28,19 @@ ORDER = 5
 QUANTILE = 0.95
 SLACK = 1.5
 HELD_OUT_ONE_IN = 5
+# A longer phrase that repeats is a passage, which is left to deduplication.
+MAX_LOOP_WORDS = 32
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = 0xFE, 0xFF
 
 # Surprisals travel as whole numbers, which are compact and add up alike in any order.
 _UNITS_PER_NAT = 1024
+_PLACE = ("block", "row")
 
 
 def classify_quality(
     docs: DataFrame,
-    trusted: Column,
+    trusted: Column | DataFrame,
     language: Column,
     order: int = ORDER,
     quantile: float = QUANTILE,
@@ -53,33 +48,45 @@ def classify_quality(
 ) -> DataFrame:
     """Score every document by a model of the ``trusted`` ones, and say which to keep.
 
-    A fifth of the trusted texts, picked by their hash, is held out and all the rest is trained on.
-    A word that repeats the two before it is a loop, not language: its bytes are not trained on and
-    score as random ones. Adds:
+    ``trusted`` is a condition, in which null is false, or a table of ``doc_id``. A fifth of the
+    trusted texts, picked by their hash, is held out and all the rest is trained on. A word or
+    phrase that comes a third time in a row is a loop, not language: from there on its bytes are not
+    trained on and score as random ones. Adds:
 
     - ``perplexity``: per byte, the end of the text included; null for a null or empty text.
-    - ``max_perplexity``: ``slack`` times the ``quantile`` of the held-out perplexities in the
-      document's ``language``, or in all languages if that is null. Null without such texts.
-    - ``keep``: false without a perplexity or above the maximum, otherwise true.
+    - ``max_perplexity``: ``slack`` times the ``quantile`` of the held-out perplexities.
+    - ``judged_by``: whose perplexities these are. ``language`` for the document's own, ``all`` if
+      that is null or has no held-out text, and ``nothing`` if no language has any.
+    - ``keep``: false without a perplexity or above the maximum, otherwise true, also on a tie.
 
-    A null in ``trusted`` is false. The package's rules for unusual rows and columns apply.
+    The package's rules for unusual rows and columns apply.
     """
-    trusted = F.coalesce(trusted, F.lit(False))
-    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0
-    corpus = Corpus.save(
-        docs, trains=trusted & ~held_out, calibrates=trusted & held_out, language=language
+    inputs = {"held_out": F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0}
+    if isinstance(trusted, DataFrame):
+        corpus = Corpus.save(docs, language=language, **inputs)
+        ids, places = trusted.select("doc_id"), corpus.rows.select("doc_id", *_PLACE, "held_out")
+        chosen = Lookup.measured(ids).attach(places, ["doc_id"], "left_semi", spread_by=["row"])
+    else:
+        corpus = Corpus.save(docs, language=language, trusted=trusted, **inputs)
+        chosen = corpus.rows.where("trusted")
+    chosen = materialize(chosen.select(*_PLACE, "held_out"))
+
+    exchange = Exchange.over(corpus, 4, numbers("key", "count"), numbers("surprisal"))
+    find = partial(_find_grams, order, exchange.n_shards)
+    packets = corpus.per_block(
+        lambda block, training: _count(exchange, block, find(block), training),
+        QUESTIONS,
+        chosen.where(~F.col("held_out")),
     )
-    find = partial(_find_grams, order, corpus.n_shards(blocks_per_shard=4))
-    packets = materialize(corpus.per_block(lambda block: _count(block, find(block)), KEY_PACKETS))
-    counts = materialize(per_group("shard", _add_up, "shard long, gram long, count long", packets))
-    model = smoothed_probabilities(counts, order).drop("count")
-    answers = per_group("shard", _look_up, ANSWERS, packets.drop("counts"), model)
+    hops = exchange.deliver(materialize(packets))
+    counts = exchange.merged(hops, "shard long, key long, count long")
+    model = smoothed_probabilities(materialize(counts.withColumnRenamed("key", "gram")), order)
     scores = corpus.per_block(
-        lambda block, found: _score(block, find(block), answers_in(found)),
-        "block long, row long, language string, calibrates boolean, surprisal double",
-        answers,
+        lambda block, answers: _score(block, find(block), exchange.received(answers)),
+        "block long, row long, language string, surprisal double",
+        exchange.answer(hops, _look_up, model.drop("count")),
     )
-    return corpus.attach(_judge(materialize(scores), quantile, slack))
+    return corpus.attach(_judge(materialize(scores), chosen.where("held_out"), quantile, slack))
 
 
 class _Grams(NamedTuple):
@@ -117,42 +124,36 @@ def _find_grams(order: int, n_shards: int, block: Block) -> _Grams:
 
 
 def _loops(block: Block) -> np.ndarray:
-    """The bytes of each word that equals the two before it, and of the space before the word."""
+    """The bytes of each word that carries on a phrase said twice, and of the space before it."""
     words = Words.of(block.texts)
-    again = pc.equal(words.lower_case[1:], words.lower_case[:-1]).to_numpy(False)
-    again &= words.remaining()[:-1] > 1
-    third = np.flatnonzero(again[1:] & again[:-1]) + 2
-    is_loop = np.zeros(len(block.texts.data), bool)
-    is_loop[spread(words.ends[third - 1], words.ends[third] - words.ends[third - 1])] = True
+    codes, owners = words.lower_case.dictionary_encode().indices.to_numpy(), owners_of(words.bounds)
+    loops = np.zeros(len(codes), bool)
+    for period in range(1, MAX_LOOP_WORDS + 1):
+        again = np.flatnonzero(codes[period:] == codes[:-period])
+        again = again[owners[again] == owners[again + period]] + period
+        starts, ends = merge_ranges(again, again + 1)
+        loops[spread(starts + period, (ends - starts - period).clip(0))] = True
+    looping, is_loop = np.flatnonzero(loops), np.zeros(len(block.texts.data), bool)
+    is_loop[spread(words.ends[looping - 1], words.ends[looping] - words.ends[looping - 1])] = True
     return is_loop
 
 
-def _count(block: Block, grams: _Grams) -> Columns:
-    trains = np.repeat(block.rows["trains"].to_numpy(), np.diff(grams.bounds))
+def _count(exchange: Exchange, block: Block, grams: _Grams, training: pa.Table) -> Columns:
+    trains = pc.is_in(block.rows["row"], training["row"]).to_numpy()
+    trains = np.repeat(trains, np.diff(grams.bounds))
     counted = grams.places[trains & ~grams.is_padding & ~grams.is_loop]
     counts, order = np.bincount(counted, minlength=len(grams.distinct)), grams.by_shard
-    return key_packets(block, grams.shards[order], grams.distinct[order], counts[order])
+    return exchange.ask(block, grams.shards[order], key=grams.distinct[order], count=counts[order])
 
 
-def _add_up(packets: pa.Table) -> Columns:
-    grams, places = np.unique(np.concatenate(keys_in(packets)), return_inverse=True)
-    return {
-        "shard": np.full(len(grams), packets["shard"][0].as_py()),
-        "gram": grams,
-        "count": np.bincount(places, unpack_all(packets["counts"])).astype(np.int64),
-    }
-
-
-def _look_up(packets: pa.Table, model: pa.Table) -> Columns:
-    model = model.sort_by("gram")
-    grams = model["gram"].to_numpy()
-    surprisals = np.rint(-_UNITS_PER_NAT * np.log(model["probability"].to_numpy()))
-    return answer(packets, (surprisals[np.searchsorted(grams, keys)] for keys in keys_in(packets)))
+def _look_up(asked: pa.Table, model: pa.Table) -> Columns:
+    probabilities = model["probability"].take(pc.index_in(asked["key"], model["gram"]))
+    return {"surprisal": np.rint(-_UNITS_PER_NAT * np.log(probabilities.to_numpy()))}
 
 
-def _score(block: Block, grams: _Grams, answers: np.ndarray) -> Columns:
+def _score(block: Block, grams: _Grams, answers: pa.Table) -> Columns:
     by_gram = np.empty(len(answers), np.int32)
-    by_gram[grams.by_shard] = answers
+    by_gram[grams.by_shard] = answers["surprisal"].to_numpy()
     surprisals = by_gram[grams.places]
     surprisals[grams.is_padding] = 0
     surprisals[grams.is_loop] = round(_UNITS_PER_NAT * np.log(N_SYMBOLS))
@@ -160,29 +161,27 @@ def _score(block: Block, grams: _Grams, answers: np.ndarray) -> Columns:
     n_bytes = np.diff(block.texts.bounds)
     totals = np.array([own.sum() for own in np.split(surprisals, grams.bounds[1:-1])])
     return {
-        **{name: block.rows[name] for name in ("block", "row", "language", "calibrates")},
+        **{name: block.rows[name] for name in (*_PLACE, "language")},
         "surprisal": pa.array(totals / _UNITS_PER_NAT / (n_bytes + 1), mask=n_bytes == 0),
     }
 
 
-def _judge(scores: DataFrame, quantile: float, slack: float) -> DataFrame:
+def _judge(scores: DataFrame, held_out: DataFrame, quantile: float, slack: float) -> DataFrame:
     """Per ``row`` the results. Quantiles are of rounded values, of which only thousands exist."""
-    pool = F.coalesce(F.concat(F.lit("language "), "language"), F.lit("all"))
-    limits = (
-        scores.where("calibrates")
-        .select(F.explode(F.array_distinct(F.array(pool, F.lit("all")))).alias("pool"), "surprisal")
-        .groupBy("pool")
+    calibrating = Lookup.measured(held_out.select("row")).attach(scores, ["row"], "left_semi")
+    own_and_all = F.array_distinct(F.array("language", F.lit(None)))
+    limits = Lookup.stored(
+        calibrating.select(F.explode(own_and_all).alias("language"), "surprisal")
+        .groupBy("language")
         .agg(F.percentile(F.round("surprisal", 3), quantile).alias("usual"))
     )
-    perplexity, most = F.exp("surprisal"), slack * F.exp("usual")
-    return (
-        Lookup.stored(limits)
-        .attach(scores, {"pool": pool}, spread_by=["row"])
-        .select(
-            "block",
-            "row",
-            perplexity.alias("perplexity"),
-            most.alias("max_perplexity"),
-            F.coalesce(perplexity <= most, perplexity.isNotNull()).alias("keep"),
-        )
+    (overall,) = limits.table.where("language IS NULL").select("usual").first() or [None]
+    perplexity, most = F.exp("surprisal"), slack * F.exp(F.coalesce("usual", F.lit(overall)))
+    judged_by = F.when(F.col("usual").isNotNull(), "language")
+    return limits.attach(scores, ["language"], spread_by=["row"]).select(
+        *_PLACE,
+        perplexity.alias("perplexity"),
+        most.alias("max_perplexity"),
+        judged_by.otherwise("nothing" if overall is None else "all").alias("judged_by"),
+        F.coalesce(perplexity <= most, perplexity.isNotNull()).alias("keep"),
     )

@@ -9,9 +9,9 @@ import pytest
 
 from tests.helpers import frame, stored_rows, tuples
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose
-from vigilog.llm import language_id, queries
-from vigilog.llm.language_id import fit_language_model, identify_language
-from vigilog.llm.sampling import sample_per_label
+from vigilog.llm import language_id, queries, toxicity
+from vigilog.llm.language_id import LanguageModel, fit_language_model, identify_language
+from vigilog.llm.sampling import fetch_labelled, sample_per_label
 from vigilog.llm.subwords import hashed_features
 from vigilog.llm.toxicity import counterfactuals, fit_toxicity_model, score_toxicity
 
@@ -107,3 +107,70 @@ def test_held_out_toxicity_is_predicted(spark, data_dir):
     found = by_id(queries.document_toxicity(spark, data_dir))
     held_out = [row for row in stored_rows(data_dir, "labels") if found[row["doc_id"]].held_out]
     assert np.mean([found[row["doc_id"]].predicted == row["toxic"] for row in held_out]) > 0.95
+
+
+def test_long_clean_texts_stay_clean_and_a_buried_insult_shows(spark, large_dir):
+    docs, labels = (queries.load(spark, large_dir, name) for name in ("documents", "labels"))
+    shown = labels.where(queries._fold(5) != 0).selectExpr("doc_id", "toxic = 1 AS label")
+    labelled, frequencies = fetch_labelled(docs, shown, toxicity.MAX_TRAINING_ROWS)
+    scorer = toxicity._new_scorer(fit_toxicity_model(labelled, frequencies=frequencies))
+
+    def alarms(texts):
+        return scorer(pa.array(texts))[0].to_numpy() >= 0.5
+
+    hidden = docs.join(labels.where(queries._fold(5) == 0), "doc_id").orderBy("doc_id").collect()
+    clean, toxic = (np.array([r.text for r in hidden if r.toxic == n], object) for n in (0, 1))
+    assert alarms(toxic).mean() >= 0.85 and alarms(clean).mean() < 0.01
+    clean, insult = clean[~alarms(clean)], toxic[alarms(toxic)][0]
+    joined = ["\n".join(clean[start : start + 100]) for start in range(0, len(clean), 100)]
+    assert not alarms(joined).any() and alarms([f"{joined[0]}\n{insult}\n{joined[1]}"]).all()
+
+
+def test_the_toxicity_fit_minimises_the_loss_as_written_densely():
+    draw = np.random.default_rng(0)
+    passages, lost, gained = (draw.random((n, 6)) < 0.2 for n in (150, 20, 20))
+    owners = np.repeat(np.arange(50), 3)
+    labels = (np.bincount(owners, passages[:, :2].any(axis=1)) > 0) ^ (draw.random(50) < 0.1)
+
+    def loss(point):
+        weights, bias = point[:-1], point[-1]
+        logits = bias + np.log1p(np.expm1(passages @ weights).reshape(50, 3).sum(axis=1))
+        unfairness = 0.05 * 50 * np.mean((lost @ weights - gained @ weights) ** 2)
+        size = toxicity._LASSO * weights.sum() + toxicity._RIDGE / 2 * weights @ weights
+        return np.sum(np.logaddexp(0, logits) - labels * logits) + unfairness + size
+
+    present, *swaps = (toxicity._Sparse(*m.nonzero(), m.shape) for m in (passages, lost, gained))
+    best = np.append(*toxicity._minimise(present, owners, labels, *swaps, 0.05))
+    nearby = np.maximum(best + draw.normal(0, 0.02, (300, 7)), [0] * 6 + [-np.inf])
+    assert best[:2].min() > 0.5 and loss(best) < min(map(loss, nearby))
+
+
+def test_a_text_scores_as_its_worst_sentence():
+    texts = [". ".join(prose(9 * n + k, 6) for k in range(n)) for n in range(8)]
+    subwords = hashed_features(pa.array([prose(0, 60)]), (5, 6), 22)
+    features = np.unique(next(subwords)).astype(np.int64)
+    model = toxicity.ToxicityModel(features, np.linspace(0, 0.2, len(features)), -3.0)
+    for text, score in zip(texts, toxicity._new_scorer(model)(pa.array(texts))[0].to_pylist()):
+        sentences = toxicity._hashed(pa.array(text.split(".")))
+        worst = max(np.isin(features, own) @ model.weights for own in sentences)
+        assert score == pytest.approx(1 / (1 + np.exp(3 - worst)))
+
+
+def test_language_scores_and_steps_equal_a_dense_version_over_the_whole_text():
+    draw, text = np.random.default_rng(0), f"{prose(1, 9000)} {prose(2, 3, 'qac')}"
+    embeddings, weights = (draw.normal(size=n).astype(np.float32) for n in ((2**17, 16), (16, 3)))
+    model = LanguageModel(list("abc"), embeddings.copy(), weights.copy())
+    (features,) = language_id._features(pa.array([text]))
+    shares = np.bincount(features, minlength=2**17) / len(features)
+    odds = np.exp(shares @ embeddings @ weights)
+    guess, score, _ = (column[0].as_py() for column in model.predict(pa.array([text])))
+    assert (guess, score) == ("abc"[odds.argmax()], pytest.approx(odds.max() / odds.sum(), 1e-3))
+
+    language_id._learn_text(model, language_id._bag(features), 1, 1000.0)
+    slope = np.outer(shares, weights @ (odds / odds.sum() - [0, 1, 0]))
+    np.testing.assert_allclose(embeddings - model.embeddings, 1000 * slope, rtol=1e-2, atol=1e-5)
+
+
+def test_tied_languages_go_to_the_first_by_name():
+    blank = LanguageModel(["qaa", "qab"], np.zeros((2**17, 16), np.float32), np.zeros((16, 2)))
+    assert [column[0].as_py() for column in blank.predict(pa.array(["text"]))][:2] == ["qaa", 0.5]

@@ -9,11 +9,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.helpers import assert_same_rows, stored_rows
+from tests.helpers import assert_same_rows, frame, stored_rows, tuples
 from tests.llm import test_jaccard_join, test_suffix_dedup
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, prose
 from vigilog.llm import queries, queries_sql
 from vigilog.llm.pretokens import vocabulary_path
+from vigilog.sources.tables import save, table_path
 
 
 def sha256(data):
@@ -62,7 +63,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path):
     assert cut == {doc_id: kept.decode(errors="ignore") for doc_id, _, kept in remaining if kept}
 
     items = [row["text"] for row in stored_rows(tiny_dir, "benchmark")]
-    assert clean == {n: text for n, text in cut.items() if not any(item in text for item in items)}
+    assert clean == {n: cut[n] for n in cut if not any(item in good[n] for item in items)}
     assert len(clean) < len(distinct) < len(good)
     digests = {doc_id: row.decoded_sha256 for doc_id, row in result.items()}
     assert digests == {doc_id: sha256(text.encode()) for doc_id, text in clean.items()}
+
+
+def test_a_document_is_dropped_even_if_its_item_was_cut_as_a_repeat(spark, tmp_path):
+    item, quote, folder = prose(1, 40, "qab"), prose(2, 40, "qac"), str(tmp_path)
+    texts = [f"{prose(n, 30)} {own} {prose(n + 9, 30)}" for n, own in enumerate([item, quote] * 2)]
+    rows = [(n, text, "qaa", None, len(text)) for n, text in enumerate(texts)]
+    save(frame(spark, queries.TABLES["benchmark"], [(0, item)]), table_path(folder, "benchmark"))
+    docs = save(frame(spark, queries.TABLES["documents"], rows), table_path(folder, "documents"))
+
+    cut = save(corpus_pipeline.cut_repeated_strings(spark, docs, folder), f"{folder}/cut")
+    assert [row.doc_id for row in cut.collect() if item in row.text] == [0]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, cut, folder)
+    assert tuples(clean, "doc_id") == [(1,), (3,)]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.llm.documents import annotate, small_batches
+from vigilog.llm.packets import pack, unpack
 from vigilog.llm.sampling import sample_per_label
 from vigilog.llm.subwords import hashed_features
 
@@ -74,9 +75,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from at most ``max_rows`` rows of ``text`` and ``label``, the language.
 
-    Training draws on ``stretches_per_text`` stretches spread evenly over each text. A stretch is 16
-    features, or six to seven characters, so the default comes to about 200 characters of a text.
-    The sample takes 64 bytes per row and stretch, however long the texts are.
+    Every text is trained on whole, as the counts of its features, of which there are no more than
+    buckets however long it is. So that short texts are told apart too, ``stretches_per_text``
+    stretches of six or seven characters, spread evenly over each text, serve as further examples.
 
     An eighth of the rows is kept back and scored both whole and in short stretches. These set the
     softmax temperature and the score from which answers are right with the given ``precision``.
@@ -86,8 +87,8 @@ def fit_language_model(
         raise ValueError("stretches_per_text must be positive")
     sample, _ = sample_per_label(labelled, max_rows)
     draw = partial(_examples, stretches_per_text)
-    examples = sample.mapInArrow(draw, "label string, rank int, features binary").toArrow()
-    examples = examples.sort_by([("label", "ascending"), ("rank", "ascending")])
+    examples = sample.mapInArrow(draw, "label string, rank int, features binary, bag binary")
+    examples = examples.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
     languages, labels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.uint32)
     features = features.reshape(-1, stretches_per_text, _STRETCH_FEATURES)
@@ -98,7 +99,8 @@ def fit_language_model(
     model = LanguageModel(languages.tolist(), embeddings, weights)
     validates = examples["rank"].to_numpy() % _VALIDATE_ONE_IN == 0
     if not validates.all():
-        _descend(model, features[~validates], labels[~validates], random)
+        bags = examples["bag"].to_numpy()[~validates]
+        _descend(model, features[~validates], bags, labels[~validates], random)
     if not validates.any():
         return model
 
@@ -125,8 +127,16 @@ def _features(texts: pa.Array) -> Iterator[np.ndarray]:
 def _examples(n_stretches: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     draw = partial(_draw_stretches, n_stretches)
     for batch in small_batches(batches):
-        drawn = pa.array(map(draw, _features(batch["text"])), pa.binary())
-        yield batch.select(["label", "rank"]).append_column("features", drawn).drop_null()
+        features = list(_features(batch["text"]))
+        drawn, bags = (pa.array(map(own, features), pa.binary()) for own in (draw, _bag))
+        described = batch.select(["label", "rank"]).append_column("features", drawn)
+        yield described.append_column("bag", bags).drop_null()
+
+
+def _bag(features: np.ndarray) -> bytes:
+    """The steps from each distinct feature of a text to the next, and then their counts."""
+    distinct, counts = np.unique(features, return_counts=True)
+    return pack(np.concatenate([np.diff(distinct, prepend=0), counts]))
 
 
 def _draw_stretches(n_stretches: int, features: np.ndarray) -> bytes | None:
@@ -141,11 +151,19 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _descend(
-    model: LanguageModel, features: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    model: LanguageModel,
+    features: np.ndarray,
+    bags: np.ndarray,
+    labels: np.ndarray,
+    random: np.random.Generator,
 ) -> None:
-    """Train in place on a few random stretches at a time, with a linearly falling learning rate."""
+    """Train in place with a linearly falling rate: on each whole text, and on random stretches."""
     embeddings, weights = model.embeddings, model.weights
-    for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False).tolist():
+    rates = np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False).tolist()
+    shares = np.split(random.permutation(len(bags)), np.arange(1, _STEPS) * len(bags) // _STEPS)
+    for rate, share in zip(rates, shares):
+        for text in share:
+            _learn_text(model, bags[text], labels[text], rate)
         texts = random.integers(len(labels), size=(_BATCH_SIZE, 1))
         stretches = random.integers(features.shape[1], size=(_BATCH_SIZE, random.integers(1, 5)))
         drawn = features[texts, stretches].reshape(_BATCH_SIZE, -1)
@@ -159,6 +177,19 @@ def _descend(
         weights -= rate / _BATCH_SIZE * hidden.T @ errors
 
 
+def _learn_text(model: LanguageModel, bag: bytes, label: int, rate: float) -> None:
+    """One step on a whole text, which weighs as much as one member of a batch of stretches."""
+    steps, counts = unpack(bag).reshape(2, -1)
+    features, shares = np.cumsum(steps), (counts / counts.sum()).astype(np.float32)
+    embeddings, weights = model.embeddings, model.weights
+    embedded = embeddings[features]
+    hidden = shares @ embedded
+    (errors,) = _softmax((hidden @ weights)[None])
+    errors[label] -= 1
+    embeddings[features] = embedded - np.outer(shares, rate * weights @ errors)
+    weights -= rate / _BATCH_SIZE * np.outer(hidden, errors)
+
+
 def _whole_text_logits(model: LanguageModel, sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The logits and the language's number of each text with features. No text is collected."""
 

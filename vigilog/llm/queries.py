@@ -8,16 +8,15 @@ from pyspark.sql.types import StructType
 
 from vigilog.llm import bpe, merge_queue, token_counts
 from vigilog.llm.decontamination import find_benchmark_leaks
-from vigilog.llm.documents import with_results, working_copy
 from vigilog.llm.jaccard_join import link_similar_documents
 from vigilog.llm.language_id import fit_language_model, identify_language
 from vigilog.llm.paragraph_dedup import remove_repeated_paragraphs
 from vigilog.llm.pretokens import vocabulary_path
 from vigilog.llm.quality import classify_quality
 from vigilog.llm.removal import removal_summary
+from vigilog.llm.sampling import fetch_labelled
 from vigilog.llm.suffix_dedup import remove_repeated_strings
-from vigilog.llm.toxicity import fit_toxicity_model, score_toxicity
-from vigilog.relational.lookup import Lookup
+from vigilog.llm.toxicity import MAX_TRAINING_ROWS, fit_toxicity_model, score_toxicity
 from vigilog.sources.tables import read_table, table_path
 
 TABLES = {
@@ -37,16 +36,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), StructType.fromDDL(TABLES[name]))
 
 
-def with_label(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name`` of ``labels`` as ``label``: null if absent, the greatest if many."""
-    unique = Lookup.stored(labels.groupBy("doc_id").agg(F.max(name).alias("label")))
-    rows = unique.attach(working_copy(docs), ["doc_id"], spread_by=["text"])
-    return with_results(docs, rows, ["label"])
-
-
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """:func:`classify_quality` by ``lang``, trusting the documents that are labelled as good."""
-    return classify_quality(with_label(docs, labels, "quality"), F.col("label") == 1, F.col("lang"))
+    return classify_quality(docs, labels.where(F.col("quality") == 1), F.col("lang"))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -130,14 +122,16 @@ def merge_queue_round_trip(
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity, the most that its language allows, and whether it is kept."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return judge_quality(docs, load(spark, data_dir, "labels")).drop("text", "label")
+    return judge_quality(docs, load(spark, data_dir, "labels")).drop("text")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learnt from four fifths of the labels."""
     docs, held_out = _texts(spark, data_dir), _fold(5) == 0
     labels = load(spark, data_dir, "labels").where(~held_out)
-    return score_toxicity(docs, fit_toxicity_model(with_label(docs, labels, "toxic"))).select(
+    labels = labels.select("doc_id", (F.col("toxic") == 1).alias("label"))
+    labelled, frequencies = fetch_labelled(docs, labels, MAX_TRAINING_ROWS)
+    return score_toxicity(docs, fit_toxicity_model(labelled, frequencies=frequencies)).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

@@ -38,3 +38,19 @@ def sample_per_label(labelled: DataFrame, max_rows: int) -> tuple[DataFrame, dic
     drawn = rows.where(F.col("lot") / _LOTS < map_values(F.col("label"), shares)).distinct()
     sample = top_per_group(drawn, ["label"], ["lot", "text"], quota, "rank")
     return materialize(sample.drop("lot").repartition(_SAMPLE_PARTITIONS)), counts
+
+
+def fetch_labelled(
+    docs: DataFrame, labels: DataFrame, max_rows: int
+) -> tuple[DataFrame, dict[Any, int]]:
+    """``text`` and ``label`` for at most ``max_rows`` ids, and how frequent each label is.
+
+    ``labels`` has ``doc_id`` and ``label``; an id with several takes the greatest. Ids are drawn
+    first and broadcast, so no text is shuffled however many labels there are.
+    """
+    unique = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
+    spelt = unique.select(F.col("doc_id").cast("string").alias("text"), "label")
+    drawn, counts = sample_per_label(spelt, max_rows)
+    ids = drawn.select(F.col("text").cast("long").alias("doc_id"), "label")
+    fetched = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    return materialize(fetched.drop("doc_id")), counts

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +18,39 @@ _SPACE = ord(" ")
 _FACTOR = np.uint32(0x9E3779B1)
 
 
-def hashed_features(
+class FeatureGrid(NamedTuple):
+    """For each of the code ``points`` a row of the ``features`` that start there, or zeros."""
+
+    features: np.ndarray
+    points: np.ndarray
+    bounds: np.ndarray
+
+
+def feature_grid(
     texts: pa.Array, sizes: Sequence[int], bits: int, with_words: bool = False
-) -> Iterator[np.ndarray]:
-    """For each text in turn its features in reading order, as numbers from 1 to ``2**bits - 1``.
+) -> FeatureGrid:
+    """The features of some texts, as numbers from 1 to ``2**bits - 1``.
 
     They are the n-grams of each lower-cased word with a space at both ends and, ``with_words``,
     every word and every pair of neighbouring words.
     """
-    points, bounds = letters = _letters(texts)
-    hashes = [*_subword_hashes(points, sizes), *(_word_hashes(letters) if with_words else ())]
-    features = np.stack(hashes, axis=1) >> (32 - bits)
-    for start, end in pairwise(bounds.tolist()):
-        own = features[start:end].ravel()
-        yield own[own != 0]
-
-
-def _letters(texts: pa.Array) -> Ragged:
-    """Lower-cased code points, with a space for each separator and around each text."""
     padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
     points = code_points(bytes_of(padded).data)
+    bounds = bounds_of(pc.utf8_length(padded).to_numpy())
     separates = np.logical_or.reduce([(points >= a) & (points <= b) for a, b in _SEPARATORS])
-    letters = np.where(separates, np.uint32(_SPACE), points)
-    return Ragged(letters, bounds_of(pc.utf8_length(padded).to_numpy()))
+    letters = Ragged(np.where(separates, np.uint32(_SPACE), points), bounds)
+    hashes = [*_subword_hashes(letters.data, sizes), *(_word_hashes(letters) if with_words else ())]
+    return FeatureGrid(np.stack(hashes, axis=1) >> (32 - bits), points, bounds)
+
+
+def hashed_features(
+    texts: pa.Array, sizes: Sequence[int], bits: int, with_words: bool = False
+) -> Iterator[np.ndarray]:
+    """For each text in turn the features of its :func:`feature_grid`, in reading order."""
+    features, _, bounds = feature_grid(texts, sizes, bits, with_words)
+    for start, end in pairwise(bounds.tolist()):
+        own = features[start:end].ravel()
+        yield own[own != 0]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -1,17 +1,20 @@
 """A toxicity classifier that is discouraged from judging a text by the group it mentions.
 
-It is a logistic regression on the presence of hashed words, word pairs and subwords. No weight is
-negative, so harmless text cannot hide an insult. Each labelled sentence with an identity term is
-paired with copies in which the term is swapped, and the squared difference of their logits is added
-to the loss (Garg et al., "Counterfactual fairness in text classification through robustness",
-2019).
+It is a logistic regression on the hashed words, word pairs and subwords that a *passage* has: a
+sentence, or a part of a very long one. A text scores as its worst passage, so harmless text neither
+hides an insult nor adds up to one. Labels are known for whole texts only, so training pools the
+passages by a smooth maximum, and the hard maximum is calibrated afterwards.
+
+Each labelled sentence with an identity term is paired with copies in which the term is swapped, and
+the squared difference of their logits is added to the loss (Garg et al., "Counterfactual fairness
+in text classification through robustness", 2019).
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.llm.arrays import Ragged, changes, items_of, owners_of
+from vigilog.llm.arrays import Ragged, bounds_of, changes, items_of, owners_of
 from vigilog.llm.documents import Kernel, annotate, small_batches
 from vigilog.llm.sampling import sample_per_label
-from vigilog.llm.subwords import hashed_features
+from vigilog.llm.subwords import feature_grid, hashed_features
 
 # Terms that can stand in for each other in a sentence. Each group ends in a neutral one.
 IDENTITY_TERMS = (
@@ -37,24 +40,27 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "busy"),
 )
 MAX_TRAINING_ROWS = 16000
-MAX_FEATURES = 4096
 FAIRNESS = 1.0
 
 _SUBWORD_SIZES = (5, 6)
 _BUCKET_BITS = 22
 # A feature must be associated with the label at this level of the G statistic (p = 0.001).
 _MIN_ASSOCIATION = 10.83
+# It must also be this many times as common in toxic texts as in others.
+_MIN_LIFT = 3
 # Penalties on the weights, in units of one row's loss.
-_LASSO, _RIDGE = 0.2, 0.05
+_LASSO, _RIDGE = 0.05, 0.05
 _ITERATIONS = 400
-_SENTENCE = re.compile(r"[^.!?\n]+")
+_SENTENCE_ENDS = ".!?\n。"
+_SENTENCE = re.compile(f"[^{_SENTENCE_ENDS}]+")
+_PASSAGE_CHARACTERS = 512
 
 Terms = Sequence[Sequence[str]]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed features that matter, their weights, and the logit of a text without any."""
+    """The ascending features that matter, their weights, and the logit of a text without any."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -66,19 +72,21 @@ def fit_toxicity_model(
     max_rows: int = MAX_TRAINING_ROWS,
     fairness: float = FAIRNESS,
     identity_terms: Terms = IDENTITY_TERMS,
+    frequencies: Mapping[bool, int] | None = None,
 ) -> ToxicityModel:
     """Learn from rows of ``text`` and ``label``, which is 1 for toxic and otherwise 0.
 
     At most ``max_rows`` rows are used, half for each label, and as many pairs of a sentence and its
     counterfactual. ``fairness`` weighs the pairs' mean squared change against the mean log loss.
+    If the rows were drawn by label, ``frequencies`` says how many toxic and other ones there were.
     Rows with a null are left out. Without rows every score is 0.5, and with one label only, every
     text is given that label.
     """
-    labelled = labelled.select("text", (F.col("label") == 1).alias("label"))
-    sample, frequencies = sample_per_label(labelled, max_rows)
-    features = _select_features(sample)
+    labelled = labelled.select("text", (F.col("label").cast("int") == 1).alias("label"))
+    sample, counts = sample_per_label(labelled, max_rows)
+    frequencies, features = frequencies or counts, _select_features(sample)
     texts = sample.mapInArrow(
-        partial(_describe_texts, features), "label boolean, rank int, present array<int>"
+        partial(_describe_texts, features), "label boolean, rank int, passages array<array<int>>"
     )
     texts = texts.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
     pairs = sample.mapInArrow(
@@ -87,12 +95,14 @@ def fit_toxicity_model(
     )
     pairs = pairs.orderBy(pairs.columns).limit(max_rows).toArrow()
 
-    labels = texts["label"].to_numpy()
+    labels, passages = texts["label"].to_numpy(), texts["passages"].combine_chunks()
+    owners = owners_of(bounds_of(passages.value_lengths().to_numpy()))
     present, lost, gained = (
-        _Sparse.of(items_of(lists.combine_chunks()), len(features))
-        for lists in (texts["present"], pairs["lost"], pairs["gained"])
+        _Sparse.of(items_of(lists), len(features))
+        for lists in (passages.flatten(), *(own.combine_chunks() for own in pairs.columns[1:]))
     )
-    weights, bias = _minimise(present, labels, lost, gained, fairness)
+    weights, bias = _minimise(present, owners, labels, lost, gained, fairness)
+    bias = _calibrated_bias(_worst(present.times(weights), owners, len(labels)), labels, bias)
     # The sample is balanced; this restores the odds of the labelled rows as a whole.
     bias += _log_odds(frequencies.get(True, 0), frequencies.get(False, 0))
     bias -= _log_odds(labels.sum(), (~labels).sum())
@@ -102,8 +112,10 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic.
 
-    One abusive passage counts as much in a long text as in a short one. Null and empty texts score
-    like a text in which nothing was found. The package's rules for unusual rows and columns apply.
+    That is the score of its worst passage, so it does not depend on the text's length: one abusive
+    sentence counts in full, and any number of clean ones score no higher than the worst of them.
+    Null and empty texts score like a text in which nothing was found. The package's rules for
+    unusual rows and columns apply.
     """
     return annotate(docs, "score double", partial(_new_scorer, model))
 
@@ -130,29 +142,49 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 class _Detector:
-    """Finds which of some hashed features each text has, by their position among them."""
+    """Finds which of some hashed features each passage has, by their position among them."""
 
     def __init__(self, features: np.ndarray) -> None:
-        self.positions = np.full(2**_BUCKET_BITS, -1, np.int16)
-        self.positions[features] = np.arange(len(features))
+        self.features, self.is_wanted = features, np.zeros(2**_BUCKET_BITS, bool)
+        self.is_wanted[features] = True
 
-    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        found = map(self.positions.take, _hashed(texts))
-        return [_distinct(positions[positions >= 0]).astype(np.int32) for positions in found]
+    def __call__(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The features of each passage that has any, and the number of its text."""
+        grid, points, bounds = feature_grid(texts, _SUBWORD_SIZES, _BUCKET_BITS, with_words=True)
+        opens = np.logical_or.reduce([points == ord(mark) for mark in _SENTENCE_ENDS])
+        opens[bounds[:-1]] = True
+        places, kinds = np.divmod(np.flatnonzero(self.is_wanted.take(grid)), grid.shape[1])
+
+        sentences = np.flatnonzero(opens)
+        offsets = places - sentences[np.searchsorted(sentences, places, "right") - 1]
+        starts = places - offsets % _PASSAGE_CHARACTERS
+        sightings = _distinct(starts << _BUCKET_BITS | grid[places, kinds])
+        starts, found = np.divmod(sightings, 2**_BUCKET_BITS)
+        firsts = np.flatnonzero(changes(starts))
+        positions = np.searchsorted(self.features, found).astype(np.int32)
+        owners = np.searchsorted(bounds, starts[firsts], "right") - 1
+        return Ragged(positions, np.append(firsts, len(found))), owners
+
+
+def _worst(evidence: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+    worst = np.zeros(n_texts)
+    np.maximum.at(worst, owners, evidence)
+    return worst
 
 
 def _new_scorer(model: ToxicityModel) -> Kernel:
     detect = _Detector(model.features)
 
     def score(texts: pa.Array) -> list[pa.Array]:
-        logits = np.array([model.weights[present].sum() for present in detect(texts)])
-        return [pa.array(_sigmoid(logits + model.bias))]
+        present, owners = detect(texts)
+        evidence = _Sparse.of(present, len(model.features)).times(model.weights)
+        return [pa.array(_sigmoid(_worst(evidence, owners, len(texts)) + model.bias))]
 
     return score
 
 
 def _select_features(sample: DataFrame) -> np.ndarray:
-    """The features whose presence speaks most for toxicity, by the G statistic."""
+    """All features whose presence speaks for toxicity. There are no more than there are buckets."""
     n_toxic, n_rows = sample.agg(F.count_if("label"), F.count("*")).first()
     toxic, rows = F.col("n_toxic"), F.col("n_rows")
     association = 2 * (
@@ -164,12 +196,10 @@ def _select_features(sample: DataFrame) -> np.ndarray:
         sample.mapInArrow(_count_features, "feature long, n_toxic int, n_rows int")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("n_toxic"), F.sum(rows).alias("n_rows"))
-        .where(toxic * n_rows > rows * n_toxic)
-        .select("feature", association.alias("association"))
-        .where(F.col("association") >= _MIN_ASSOCIATION)
-        .orderBy(F.desc("association"), "feature")
+        .where(toxic * (n_rows - n_toxic) > _MIN_LIFT * (rows - toxic) * n_toxic)
+        .where(association >= _MIN_ASSOCIATION)
     )
-    return np.array([row.feature for row in best.head(MAX_FEATURES)], np.int64)
+    return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _log_likelihood(n_toxic: Column, n_rows: Column) -> Column:
@@ -192,8 +222,10 @@ def _describe_texts(
 ) -> Iterator[pa.RecordBatch]:
     detect = _Detector(features)
     for batch in small_batches(batches):
-        present = pa.array(detect(batch["text"]), pa.list_(pa.int32()))
-        yield batch.select(["label", "rank"]).append_column("present", present)
+        present, owners = detect(batch["text"])
+        bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
+        passages = Ragged(present.to_lists(), bounds).to_lists()
+        yield batch.select(["label", "rank"]).append_column("passages", passages)
 
 
 def _describe_swaps(
@@ -204,7 +236,8 @@ def _describe_swaps(
     for text in (text for batch in batches for text in batch["text"].to_pylist()):
         rows = []
         for pair in counterfactuals(text, identity_terms):
-            before, after = detect(pa.array(pair))
+            present, owners = detect(pa.array(pair))
+            before, after = np.split(present.data, present.bounds[np.searchsorted(owners, [1])])
             lost, gained = np.setdiff1d(before, after), np.setdiff1d(after, before)
             rows.append({"lot": zlib.crc32("".join(pair).encode()), "lost": lost, "gained": gained})
         if rows:
@@ -239,28 +272,50 @@ def _log_odds(n_toxic: int, n_other: int) -> float:
 
 
 def _minimise(
-    present: _Sparse, labels: np.ndarray, lost: _Sparse, gained: _Sparse, fairness: float
+    present: _Sparse,
+    owners: np.ndarray,
+    labels: np.ndarray,
+    lost: _Sparse,
+    gained: _Sparse,
+    fairness: float,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by accelerated projected gradient descent (Beck and Teboulle, 2009).
+    """Weights, none negative, and bias by accelerated projected descent (Beck and Teboulle, 2009).
 
-    Each weight has its own step size, from the absolute sum of its row of the Hessian.
+    A text's logit is the bias plus ``log(1 + sum(exp(z) - 1))`` over the total weights ``z`` of its
+    passages. Each weight has its own step size, from the features that it shares passages with.
     """
-    n_rows, n_features = present.shape
+    n_rows, n_features = len(labels), present.shape[1]
     pull = 2 * fairness * n_rows / max(1, lost.shape[0])
     ones = np.ones(n_features)
-    n_present, n_changed = present.times(ones) + 1, lost.times(ones) + gained.times(ones)
+    n_present = _worst(present.times(ones), owners, n_rows) + 1
+    n_changed = lost.times(ones) + gained.times(ones)
+    cells = _distinct(owners[present.rows].astype(np.int64) << _BUCKET_BITS | present.columns)
+    in_texts = _Sparse(*np.divmod(cells, 2**_BUCKET_BITS), (n_rows, n_features))
     swaps = lost.transposed_times(n_changed) + gained.transposed_times(n_changed)
-    curvature = present.transposed_times(n_present) / 4 + pull * swaps
+    curvature = in_texts.transposed_times(n_present) / 4 + pull * swaps
     steps = 1 / (np.append(curvature, n_present.sum() / 4) + _RIDGE)
 
     current = ahead = np.zeros(n_features + 1)
     for iteration in range(_ITERATIONS):
-        weights, bias = ahead[:-1], ahead[-1]
-        errors = _sigmoid(present.times(weights) + bias) - labels
+        weights, bias = ahead[:-1].clip(0), ahead[-1]
+        evidence = present.times(weights)
+        worst = _worst(evidence, owners, n_rows)
+        powers, floor = np.exp(evidence - worst[owners]), np.exp(-worst)
+        totals = floor + np.bincount(owners, powers - floor[owners], n_rows)
+        errors = _sigmoid(worst + np.log(totals) + bias) - labels
+
         gaps = pull * (lost.times(weights) - gained.times(weights))
         unfairness = lost.transposed_times(gaps) - gained.transposed_times(gaps)
-        slope = present.transposed_times(errors) + unfairness + _LASSO + _RIDGE * weights
+        misfit = present.transposed_times(powers * (errors / totals)[owners])
+        slope = misfit + unfairness + _LASSO + _RIDGE * weights
         moved = ahead - steps * np.append(slope, errors.sum())
         moved[:-1] = moved[:-1].clip(0)
         current, ahead = moved, moved + iteration / (iteration + 3) * (moved - current)
     return current[:-1], float(current[-1])
+
+
+def _calibrated_bias(worst: np.ndarray, labels: np.ndarray, bias: float) -> float:
+    """The bias at which the texts' worst passages predict as many toxic texts as there are."""
+    for _ in range(_ITERATIONS):
+        bias -= 4 * (_sigmoid(worst + bias) - labels).sum() / max(1, len(labels))
+    return float(bias)

@@ -17,16 +17,21 @@ from vigilog.llm.decontamination import find_benchmark_leaks
 from vigilog.llm.jaccard_join import link_similar_documents
 from vigilog.llm.queries import encode_and_decode, judge_quality, load
 from vigilog.llm.suffix_dedup import remove_repeated_strings
+from vigilog.relational.lookup import Lookup
 from vigilog.session import build_session
 from vigilog.sources import files
 from vigilog.sources.tables import save
-from vigilog.workspace import scratch_folder
+from vigilog.workspace import scratch_folder, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too perplexing for their language, and null and empty texts."""
+    """Drop documents that are too perplexing for their language, and null and empty texts.
+
+    A language without trusted text is held to the limit of all languages together. If no trusted
+    text is held out at all, there is no limit.
+    """
     judged = judge_quality(docs.select(COLUMNS), load(spark, sf_dir, "labels"))
     return judged.where("keep").select(COLUMNS)
 
@@ -52,9 +57,24 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Null and empty texts stay."""
-    checked = find_benchmark_leaks(docs.select(COLUMNS), load(spark, sf_dir, "benchmark"))
-    return checked.where(~F.col("contaminated")).select(COLUMNS)
+    """Drop documents that hold a benchmark item, or held one before it was cut out of them.
+
+    Deduplication removes an item from all but its first document, and leaves what stood around it,
+    such as its answer. A document that is shorter than its stored original, the row with the same
+    id, language and source, is therefore judged by both texts. Null and empty texts are clean.
+    """
+    docs, identity = docs.select(COLUMNS), F.xxhash64("doc_id", "lang", "source")
+    stored = load(spark, sf_dir, "documents")
+    shortest = docs.groupBy(identity.alias("key")).agg(F.min("n_chars").alias("now"))
+    longest = stored.groupBy(identity.alias("key")).agg(F.max("n_chars").alias("before"))
+    cut = Lookup.stored(shortest.join(longest.hint("merge"), "key").where("now < before"))
+    originals = cut.attach(stored, {"key": identity}, "left_semi", spread_by=["text"])
+
+    texts = docs.withColumn("is_original", F.lit(False)).union(originals.select("*", F.lit(True)))
+    checked = find_benchmark_leaks(texts, load(spark, sf_dir, "benchmark"))
+    leaked = checked.where("is_original AND contaminated").select(identity.alias("key"))
+    clean = checked.where("NOT is_original AND NOT contaminated").select(COLUMNS)
+    return Lookup.stored(leaked).attach(clean, {"key": identity}, "left_anti", spread_by=["text"])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +99,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), files.child(output_dir, name))
+        with scratch_scope(spark):
+            docs = save(stage(spark, docs, sf_dir), files.child(output_dir, name))
     return docs
 
 

@@ -50,20 +50,23 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "St")
 
 # Scripts written without spaces, in which each character is a token: Thai, Lao, kana, Han.
 _UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
-_LETTER = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
 _DIGITS = r"[0-9]++(?:[.,][0-9]++){0,6}+"
-_TOKEN = rf"{_LETTER}++|{_DIGITS}|[{UNIT_SIGNS}{_UNSPACED}]|\p{{N}}++"
+# The first alternative, and the look at a number word's first letters, only make matching faster.
+_TOKEN = rf"[a-z]++{_LETTER}*+|{_LETTER}++|{_DIGITS}|[{UNIT_SIGNS}{_UNSPACED}]|\p{{N}}++"
+_FIRST_LETTERS = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
+_NUMBER_WORD = rf"(?i:(?={_FIRST_LETTERS})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
 _NAME = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
-_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
 _PHRASE = (
     rf"(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{1,7}}"
     rf"|(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\. )?{_NAME}(?:[ -]{_NAME}){{0,3}}|{_TOKEN}"
 )
-_MAX_FILTER_CELLS = 2**17
+_NAME_SLOT, _NUMBER_SLOT, _UNIT_SLOT = range(3)
+_FILTER_CELLS_PER_WORD, _MAX_FILTER_CELLS = 8, 2**17
 _FILLINGS = ("filling", "own_filling")
 _LEAK = ("pattern", "item", "item_id", "n_tokens")
 
-# Tells whether the benchmark uses a lower-case word.
+# Tells by the hash of a lower-case word whether the benchmark uses it.
 Vocabulary = Callable[[Column], Column]
 
 
@@ -91,23 +94,28 @@ class LeakRules:
 
 def tokens_of(text: Column) -> Column:
     """The lower-cased words, numbers and unit signs of a text; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f" ?+({_TOKEN})"))
 
 
 def phrases_of(text: Column) -> Column:
     """The tokens as they are written, with those of one name or number kept together."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PHRASE), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f" ?+({_PHRASE})"))
 
 
-def canonical(phrase: Column, lowered: Column, is_known: Vocabulary) -> Column:
-    """``<number>``, ``<unit>``, ``<name>`` for any other capitalised or unknown word, or itself."""
-    has_digits = (phrase >= "0") & (phrase < ":")
+def _canonical(phrase: Column, own_hash: Column, is_known: Vocabulary) -> Column:
+    """The slot of a number, a unit or any other capitalised or unknown word; else ``own_hash``."""
+
+    def is_one_of(words: list[str]) -> Column:
+        return own_hash.isin([F.xxhash64(F.lit(word)) for word in words])
+
+    has_digits = (phrase < ":") & (phrase >= "0")
     is_spelt = (phrase.contains(" ") | phrase.contains("-")) & phrase.rlike(f"^{_NUMBER_WORD}")
+    is_capitalised = ~phrase.between("a", "{") & phrase.rlike(r"^\p{Lu}\p{Ll}")
     return (
-        F.when(has_digits | lowered.isin(NUMBER_WORDS) | is_spelt, "<number>")
-        .when(lowered.isin(*UNIT_WORDS, *UNIT_SIGNS), "<unit>")
-        .when(~is_known(lowered) | (phrase != lowered) & phrase.rlike(f"^{_NAME}"), "<name>")
-        .otherwise(lowered)
+        F.when(has_digits | is_one_of(NUMBER_WORDS) | is_spelt, _NUMBER_SLOT)
+        .when(is_one_of([*UNIT_WORDS, *UNIT_SIGNS]), _UNIT_SLOT)
+        .when(~is_known(own_hash) | is_capitalised, _NAME_SLOT)
+        .otherwise(own_hash)
     )
 
 
@@ -164,25 +172,21 @@ def _vocabulary(benchmark: DataFrame) -> Vocabulary:
     A false positive takes a lower-case name for an ordinary word, in items and documents alike.
     """
     phrases = benchmark.select(F.explode(phrases_of(F.col("text"))).alias("word"))
-    words = phrases.where(~F.col("word").rlike(f"^{_NAME}")).withColumn("word", F.lower("word"))
-    n_cells = min(_MAX_FILTER_CELLS, 1 + words.distinct().count())
+    words = phrases.where(~F.col("word").rlike(f"^{_NAME}"))
+    hashes = words.select(F.xxhash64(F.lower("word")).alias("hash")).distinct()
+    n_cells = min(_MAX_FILTER_CELLS, 1 + _FILTER_CELLS_PER_WORD * hashes.count())
 
-    def cell(word: Column) -> Column:
-        return F.pmod(F.hash(word), F.lit(n_cells))
+    def cell_and_bit(own_hash: Column) -> tuple[Column, Column]:
+        cell = F.shiftrightunsigned(own_hash, 6) % n_cells
+        return cell.cast("int"), own_hash.bitwiseAND(63).cast("int")
 
-    def bits(word: Column) -> list[Column]:
-        return [F.pmod(F.hash(word, F.lit(seed)), F.lit(64)) for seed in range(3)]
+    def is_known(own_hash: Column) -> Column:
+        cell, bit = cell_and_bit(own_hash)
+        return F.bit_get(F.get(cells, cell), bit) == 1
 
-    word, one = F.col("word"), F.lit(1).cast("long")
-    marks = words.select(cell(word).alias("cell"), F.explode(F.array(*bits(word))).alias("bit"))
-    masks = marks.groupBy("cell").agg(F.bit_or(F.call_function("shiftleft", one, F.col("bit"))))
-    filled = dict(masks.collect())
+    marks = hashes.select(*cell_and_bit(F.col("hash"))).toDF("cell", "bit")
+    filled = dict(marks.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))")).collect())
     cells = F.from_json(F.lit(str([filled.get(n, 0) for n in range(n_cells)])), "array<long>")
-
-    def is_known(word: Column) -> Column:
-        first, second, third = (F.bit_get(F.get(cells, cell(word)), n) == 1 for n in bits(word))
-        return first & second & third
-
     return is_known
 
 
@@ -190,8 +194,8 @@ def _readings(texts: DataFrame, is_known: Vocabulary) -> DataFrame:
     """Each text twice, ``verbatim`` and as a template: lower-cased ``values`` and ``hashes``."""
     text, verbatim, pieces = map(F.col, ("text", "verbatim", "pieces"))
     lowered = F.transform(pieces, lambda phrase: F.lower(phrase))
-    plain = F.transform(pieces, lambda token: F.xxhash64(token))
-    template = F.zip_with(pieces, "values", lambda a, b: F.xxhash64(canonical(a, b, is_known)))
+    plain = F.transform("values", lambda value: F.xxhash64(value))
+    template = F.zip_with(pieces, plain, lambda phrase, own: _canonical(phrase, own, is_known))
     return (
         texts.withColumn("verbatim", F.explode(F.lit([False, True])))
         .withColumn("pieces", F.when(verbatim, tokens_of(text)).otherwise(phrases_of(text)))
@@ -241,15 +245,14 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules, is_known: Vocabulary)
     def place_of(position: Column) -> Column:
         return position + F.size(F.filter("extras", lambda n: n < position))
 
-    slots = [F.xxhash64(F.lit(kind)) for kind in ("<name>", "<number>", "<unit>")]
     own = F.slice("hashes", start + 1, width)
     windows = _windows(
         readings,
         list(range(1, rules.window + 1)),
-        is_slot=F.transform(own, lambda value: value.isin(slots)),
+        is_slot=F.transform(own, lambda value: value.isin(_NAME_SLOT, _NUMBER_SLOT, _UNIT_SLOT)),
         places=F.sequence(place_of(start), place_of(start + width) - 1),
         is_wanted=(width == F.least(F.size("hashes"), F.lit(rules.window)))
-        & (F.size(F.array_remove(own, slots[0])) > 0),
+        & (F.size(F.array_remove(own, _NAME_SLOT)) > 0),
     )
     return (
         windows.where("is_wanted")

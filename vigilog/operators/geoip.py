@@ -32,7 +32,8 @@ class RangeIndex:
     A join on ``between`` alone compares every address with every range. Instead the address space
     is cut into buckets, each range is copied into the buckets it touches, and an address only meets
     the ranges of its own bucket. The buckets start as narrow as a few copies per range allow, and
-    crowded ones are split again and again, so an address meets 17 ranges at most.
+    crowded ones are split again and again, so an address meets 17 ranges at most. Only in a table
+    that needs more than ``_MAX_SPLITS`` splits do the less crowded of them keep more.
 
     The table may hold several databases, told apart by the columns ``by``. The rows to be located
     then need those columns too.

@@ -4,9 +4,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import frame, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
-from vigilog.llm import jaccard_join
+from vigilog.llm import jaccard_join, tiles
 from vigilog.llm.jaccard_join import link_similar_documents
 
 
@@ -62,6 +64,25 @@ def test_a_crowd_of_near_copies_is_linked_without_pairing_its_groups(spark, resu
     assert pairs[0].count() <= n_groups
 
 
+def test_links_are_the_same_when_every_shared_key_is_joined_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 1)
+    original = prose(1, 220)
+    texts = [edited(original, seed, 1 + seed % 6) for seed in range(120)]
+    assert_like_brute_force(spark, texts, 5, 80, group_sets=8)
+
+
+def test_a_crowded_key_is_joined_whole_by_several_tasks(spark, without_broadcasts):
+    left = [(0, n) for n in range(20 * tiles.TILE_ROWS)] + [(1, 7), (1, 7), (2, 8), (None, 9)]
+    right = [(0, "a"), (0, "b"), (1, "c"), (3, "d"), (None, "e")]
+    sides = frame(spark, "key long, n long", left), frame(spark, "key long, name string", right)
+    joined = tiles.join_in_tiles(*sides, ["key"], "n")
+    found = tuples(joined, "key", "n", "name", F.spark_partition_id())
+    pairs = [(key, n, name) for key, n in left[:-1] for other, name in right if key == other]
+    assert sorted(row[:3] for row in found) == sorted(pairs)
+    tasks = [row[3] for row in found]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
+
+
 def test_fillings_of_a_form_are_one_set_only_if_they_link(spark, results_of):
     # A filled-in word makes five shingles unique: 40 of 50 are then shared, or 39 of 49.
     forms = [f"{prose(n_words, 24)} {{}} {prose(n_words + 50, n_words)}" for n_words in (24, 23)]

@@ -33,6 +33,7 @@ from vigilog.llm.arrays import bounds_of, changes, owners_of, spanning_roots
 from vigilog.llm.blocks import LAST_ID, Block, Columns, Corpus, flat_map_rows
 from vigilog.llm.exchange import with_corpus_counts
 from vigilog.llm.packets import pack, unpack
+from vigilog.llm.tiles import join_in_tiles
 from vigilog.llm.words import Words, shingle_hashes
 from vigilog.operators.components import connected_components
 from vigilog.relational.lookup import Lookup
@@ -250,19 +251,16 @@ def _candidate_pairs(groups: DataFrame) -> DataFrame:
     """The groups ``a < b`` that have one of their rarest shingles in common, but no clique.
 
     A probe first finds the cliques that index its shingle, and only then their groups, so the
-    groups of one clique are never paired.
+    groups of one clique are never paired. A shingle that many groups index is joined in tiles.
     """
     probes = groups.select("group", "clique", F.explode("probes")).toDF("a", "own_clique", "token")
     indexed = groups.select("group", "clique", F.explode("indexed")).toDF("b", "clique", "token")
     loose, bound = indexed.where("clique IS NULL"), indexed.where("clique IS NOT NULL")
-    through_cliques = (
-        probes.join(bound.select("token", "clique").distinct().hint("merge"), "token")
-        .where(~F.col("own_clique").eqNullSafe(F.col("clique")))
-        .join(bound.hint("merge"), ["token", "clique"])
-    )
-    return (
-        probes.join(loose.hint("merge"), "token")
-        .unionByName(through_cliques)
+    met = join_in_tiles(bound.select("token", "clique").distinct(), probes, ["token"], "clique")
+    foreign = met.where(~F.col("own_clique").eqNullSafe(F.col("clique")))
+    return materialize(
+        join_in_tiles(loose, probes, ["token"], "b")
+        .unionByName(join_in_tiles(bound, foreign, ["token", "clique"], "b"))
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
@@ -270,10 +268,13 @@ def _candidate_pairs(groups: DataFrame) -> DataFrame:
 
 
 def _meetings(groups: DataFrame) -> DataFrame:
-    """Each ``target`` group with another whose sets are ``queries`` for it, or null for its own."""
-    pairs = _candidate_pairs(groups)
-    contents = groups.select("group", "content").hint("merge")
-    between = pairs.join(contents.toDF("a", "queries"), "a").join(contents.toDF("b", "target"), "b")
+    """Each ``target`` group with another whose sets are ``queries`` for it, or null for its own.
+
+    The meetings of a group with very many partners are spread over several tasks.
+    """
+    contents = groups.select("group", "content")
+    asking = join_in_tiles(_candidate_pairs(groups), contents.toDF("a", "queries"), ["a"], "b")
+    between = join_in_tiles(asking, contents.toDF("b", "target"), ["b"], "a")
     unproven = F.col("clique").isNull() & (F.size("content.set_ids") > 1)
     within = groups.where(unproven).select(F.col("content").alias("target"))
     return between.select("target", "queries").unionByName(within, allowMissingColumns=True)

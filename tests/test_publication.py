@@ -1,13 +1,16 @@
 """Reports that appear together, crosstabs of any width, and caches that notice changed inputs."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import file_stamps, frame, settings, tuples, write_tables
+from vigilog import cli
 from vigilog.operators import crosstab
 from vigilog.plans import reports
 from vigilog.sources import files, fingerprints
-from vigilog.sources.publication import REPLACED, publish
+from vigilog.sources.publication import REPLACED, finish_interrupted, publish
 from vigilog.sources.tables import reuse_or_save, save, table_path
 from vigilog.workspace import scratch_folder, scratch_scope
 
@@ -49,6 +52,33 @@ def test_a_failed_write_or_move_leaves_the_old_tables_whole(spark, tmp_path, mon
     assert pq.read_table(old).to_pylist() == [{"id": 1}]
 
 
+def test_a_run_killed_at_any_move_ends_with_one_whole_set(spark, tmp_path, monkeypatch):
+    output, states, move = tmp_path / "out", [], files.move
+
+    def runs_in(folder):
+        return [pq.read_table(folder / name)["id"][0].as_py() for name in ("a", "b/c")]
+
+    def copy_and_move(*arguments):
+        states.append(shutil.copytree(output, tmp_path / f"killed {len(states)}"))
+        move(*arguments)
+
+    publish_run(spark, output, 1)
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "move", copy_and_move)
+        publish_run(spark, output, 2)
+
+    *by_call, by_command, by_next_run = states
+    finished = [finish_interrupted(spark, str(folder)) for folder in by_call]
+    assert finished == [[], ["a", "b"], ["a", "b"]]
+    assert cli.main(["recover", "--output", str(by_command)]) == 0
+    with pytest.raises(ZeroDivisionError):
+        publish_run(spark, by_next_run, 3, lambda: 1 / 0)
+    assert [*map(runs_in, states)] == [[1, 1], *[[2, 2]] * 4]
+    for folder in states[1:]:
+        assert [*map(runs_in, (folder / REPLACED).iterdir())] == [[1, 1]]
+        assert finish_interrupted(spark, str(folder)) == []
+
+
 def test_a_crosstab_beyond_the_pivot_limit_goes_on_sheets(spark, tmp_path, monkeypatch):
     values = ["", "A", "a", "row_value", "x.y `z`", "日本", *(f"10.0.0.{n}" for n in range(40))]
     log = [

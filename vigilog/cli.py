@@ -16,9 +16,9 @@ from vigilog.plans.enrichment import STAGE_TABLES, EnrichmentPaths, run_enrichme
 from vigilog.queries.catalog import Query, all_queries, options_of
 from vigilog.queries.lookups import place_names, range_index
 from vigilog.session import build_session
-from vigilog.sources import files, log_csv
+from vigilog.sources import files, log_csv, publication
 from vigilog.sources.dumps import LAYOUTS
-from vigilog.sources.tables import InputError, save
+from vigilog.sources.tables import InputError, require_path, save
 from vigilog.streaming.bursts import BurstStream
 from vigilog.streaming.counts import CountryPathStream, DailyCountStream, PacketAuditStream
 from vigilog.streaming.enrich import EnrichStream
@@ -85,6 +85,13 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     layers.show(truncate=False)
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Finish publishing the reports of a run that was killed while it moved them into place."""
+    require_path(spark, args.output)
+    finished = publication.finish_interrupted(spark, args.output)
+    print(f"published {', '.join(finished)}" if finished else "nothing was left half published")
+
+
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Scan the payloads against a table of signature rules."""
     summary = screening.run_signature_scan(spark, args.log, args.rules, args.output, args.decode)
@@ -174,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
     profile = add("profile", _profile, "log", "ranges", "output")
     profile.add_argument("--check-cache", choices=reports.CACHE_CHECKS, default="none")
+    add("recover", _recover, "output")
 
     scan = add("scan", _scan, "log", "rules", "output")
     scan.add_argument("--decode", action="store_true", help="unwrap encoded payloads first")

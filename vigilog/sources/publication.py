@@ -1,9 +1,14 @@
-"""Replacing several tables of a folder together, so that a failed run leaves the old set whole."""
+"""Replacing several tables of a folder together, so that a failed run leaves the old set whole.
+
+The new tables are written to a hidden draft folder, which is marked as ready once it has them all.
+Only then are they moved. A run that is killed among the moves cannot undo them, but the marked
+draft still holds the rest of its tables, so its publication can be finished later. There must be
+one writer per folder.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from datetime import datetime, timezone
 
@@ -14,6 +19,10 @@ from vigilog.sources.files import child
 
 REPLACED = "_replaced"
 
+_DRAFT = "_draft-"
+# A folder with an empty file per table. It gets its second name, in one step, when it is complete.
+_LISTED, _READY = "_LISTED", "_READY"
+
 
 def publish(
     spark: SparkSession, output: str, write: Callable[[str], Mapping[str, DataFrame]]
@@ -22,22 +31,51 @@ def publish(
 
     ``write`` returns the tables by their paths within the draft, and they are handed on from their
     final places. If it fails, ``output`` stays as it was, and if a move fails, the earlier ones are
-    undone. The old tables are kept in ``_replaced/<time>``, to compare with or to go back to.
+    undone. The old tables are kept in ``_replaced/<time>``, to compare with or to go back to. What
+    a killed run has left half published is finished first.
     """
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    with files.temporary_folder(spark, output, "_draft") as draft, ExitStack() as undo:
+    finish_interrupted(spark, output)
+    purpose = f"{_DRAFT}{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}"
+    with files.temporary_folder(spark, output, purpose) as draft, ExitStack() as undo:
         tables = write(draft)
-
-        def move(name: str, source: str, target: str) -> None:
-            files.move(spark, child(source, name), child(target, name))
-            undo.callback(files.move, spark, child(target, name), child(source, name))
-
-        for name in sorted({path.split("/")[0] for path in tables}):
-            if files.exists(spark, child(output, name)):
-                move(name, output, child(output, REPLACED, stamp))
-            move(name, draft, output)
+        for name in {path.split("/")[0] for path in tables}:
+            files.touch(spark, child(draft, _LISTED, name))
+        marking = [(child(draft, _LISTED), child(draft, _READY))] if tables else []
+        for moves in (marking, _pending_moves(spark, draft, output)):
+            for source, target in moves:
+                files.move(spark, source, target)
+                undo.callback(files.move, spark, target, source)
         undo.pop_all()
     return {
         path: spark.read.schema(rows.schema).parquet(child(output, path))
         for path, rows in tables.items()
     }
+
+
+def finish_interrupted(spark: SparkSession, output: str) -> list[str]:
+    """Move in the tables that a killed run had still to publish, and return their names.
+
+    Nothing is computed or removed, and it can itself be killed and repeated. A draft that was not
+    ready is ignored: its run had not touched ``output``.
+    """
+    finished = []
+    for marker in sorted(files.matching(spark, child(output, f"{_DRAFT}*", _READY))):
+        draft = marker.rpartition("/")[0]
+        for source, target in _pending_moves(spark, draft, output):
+            files.move(spark, source, target)
+            finished.append(_name(target))
+    return sorted(set(finished))
+
+
+def _pending_moves(spark: SparkSession, draft: str, output: str) -> Iterator[tuple[str, str]]:
+    """The moves that are left for the tables which the draft's marker folder names."""
+    replaced = child(output, REPLACED, _name(draft).removeprefix(_DRAFT))
+    for name in sorted(map(_name, files.matching(spark, child(draft, _READY, "*")))):
+        if files.exists(spark, child(draft, name)):
+            if files.exists(spark, child(output, name)):
+                yield child(output, name), child(replaced, name)
+            yield child(draft, name), child(output, name)
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -6,13 +6,17 @@ import random
 import re
 from urllib.parse import quote_from_bytes, unquote_to_bytes
 
+import pytest
+from pyspark.sql.types import StructType
+
 from tests.helpers import assert_matches_sql, frame, log_of, physical_plan, tuples, write_tables
 from vigilog import cli
 from vigilog.operators.decoding import decode_payloads
 from vigilog.operators.signatures import scan_payloads
+from vigilog.plans.screening import run_signature_scan
 from vigilog.queries import packets, packets_sql
-from vigilog.schemas import SIGNATURE_RULES
-from vigilog.sources.tables import table_path
+from vigilog.schemas import RULE_CONDITIONS, SIGNATURE_RULES
+from vigilog.sources.tables import InputError, table_path
 
 ENCODERS = {
     "hex": lambda data: data.hex().encode(),
@@ -89,6 +93,58 @@ def test_overlaps_repeats_and_incomplete_rules(spark):
     ]
 
 
+def test_rules_with_conditions_equal_brute_force(spark, either_join):
+    draw = random.Random(2)
+
+    def text(shortest, longest):
+        return "".join(draw.choices("abAé日.", k=draw.randint(shortest, longest)))
+
+    def literals():
+        return draw.choice([None, [], ["", None], [text(2, 3)], [text(1, 2), text(2, 3)]])
+
+    def held(literals, payload):
+        return [literal.lower() in payload.lower() for literal in literals or [] if literal]
+
+    regexes = [None, None, "", "^a", "A.{0,3}日", r"\.\.", "(?i)aab"]
+    rules = [
+        (name, [text(1, 3), text(2, 3)], 1, literals(), literals(), draw.choice(regexes))
+        for name in (None, *(f"r{n}" for n in range(300)))
+    ]
+    texts = [text(0, 40) for _ in range(40)]
+    table = frame(spark, StructType([*SIGNATURE_RULES, *RULE_CONDITIONS]), rules + rules[:9])
+    result = scan_payloads(payloads(spark, [*texts, None]), table)
+
+    expected = {
+        (row_id, name)
+        for row_id, own in enumerate(texts, 1)
+        for name, patterns, _, all_of, none_of, regex in rules
+        if any(held(patterns, own)) and all(held(all_of, own)) and not any(held(none_of, own))
+        if re.search(regex or "", own)
+    }
+    found = tuples(result, "row_id", "rule_name")
+    assert set(found) == expected and len(found) == len(expected) > 1000
+    assert not re.search("NestedLoop|Cartesian|Python", physical_plan(result))
+
+
+def test_faulty_conditions_stop_a_scan_before_it_replaces_anything(spark, tmp_path):
+    log = [{"row_id": n, "payload": text} for n, text in enumerate(["get admin", "admin get"])]
+    log_path = table_path(write_tables(tmp_path / "data", attack_log=log), "attack_log")
+
+    def scan(condition, value):
+        rule = ("probe", ["get", "admin"], 2, value)
+        rules = frame(spark, f"{SIGNATURE_RULES.toDDL()}, {condition}", [rule])
+        rules.write.mode("overwrite").parquet(str(tmp_path / "rules"))
+        run_signature_scan(spark, log_path, str(tmp_path / "rules"), str(tmp_path / "out"))
+
+    scan("regex string", "^get")
+    with pytest.raises(ValueError, match="malformed regex"):
+        scan("regex string", "(get")
+    with pytest.raises(InputError, match="none_of"):
+        scan("none_of string", "get")
+    saved = spark.read.parquet(str(tmp_path / "out" / "signature_matches"))
+    assert tuples(saved) == [(0, "probe", 2, ["admin", "get"])]
+
+
 def test_the_command_line_scans_what_payloads_unwrap_to(spark, tmp_path):
     log = [{"row_id": 1, "payload": wrapped(SECRET, ["hex", "base64"])}]
     rules = [("dropper", ["fetch", "evil.example"], 2), ("idle", ["zzz"], 1)]

@@ -4,18 +4,25 @@ No payload is compared with a rule. A pattern's first few bytes are its *anchor*
 tells the lengths of the patterns behind each anchor. Every position of a payload looks its anchors
 up, and the substrings of those lengths are joined to the patterns by equality. The work per byte
 thus depends on how many lengths there are, not on how many patterns, even if all begin alike.
+
+A rule's further conditions are only tested on the records that hold enough of its patterns.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.relational.columns import compute_once, stack
 from vigilog.relational.lookup import Lookup
+from vigilog.schemas import RULE_CONDITIONS
+from vigilog.sources.tables import InputError
+from vigilog.workspace import materialize
 
+_RULE = ["rule_name", "n_required"]
 _ANCHOR_WIDTHS = (4, 2, 1)
 # Anchors share this many slots, so the index stays small when the patterns are too many to send.
 _ANCHOR_SLOTS = 2**18
@@ -28,7 +35,30 @@ def scan_payloads(log: DataFrame, rules: DataFrame) -> DataFrame:
     them that a payload must hold: all if it is null, and at least one. A pattern is found anywhere
     in the payload, whatever the case, and counts once however often it occurs. Null and empty
     patterns are ignored. Rows of ``rules`` with the same name and number are one rule.
+
+    ``rules`` may have any of these further columns, in which null asks for nothing:
+
+    - ``all_of``: literals that the payload must hold as well. They are not listed in ``matched``.
+    - ``none_of``: literals that clear a payload, such as the banner of a known scanner.
+    - ``regex``: a Java regular expression to be found in the payload, case included. It can ask
+      for order, distance or position. A malformed one raises ``InputError`` before the scan.
+
+    The conditions of all rows of a rule must hold. A rule without patterns never fires.
     """
+    rules = _normalized(rules)
+    if not set(RULE_CONDITIONS.names) & set(rules.columns):
+        return _pattern_matches(log, rules)
+    conditions = _conditions(rules)
+    matches = materialize(_pattern_matches(log, rules))
+    rule = {"rule": F.struct(*_RULE)}
+    unconditional = conditions.attach(matches, rule, "left_anti", spread_by=["row_id"])
+    candidates = Lookup.stored(conditions.attach(matches, rule, "inner", spread_by=["row_id"]))
+    tested = candidates.attach(log.select("row_id", "payload"), ["row_id"], "inner")
+    confirmed = compute_once(tested, lowered=F.lower("payload")).where(_conditions_hold())
+    return unconditional.unionByName(confirmed.select(matches.columns))
+
+
+def _pattern_matches(log: DataFrame, rules: DataFrame) -> DataFrame:
     patterns = Lookup.stored(_patterns(rules))
     pattern, length = F.col("pattern"), F.octet_length("pattern")
     width = F.coalesce(*(F.when(length >= n, n) for n in _ANCHOR_WIDTHS))
@@ -54,7 +84,7 @@ def scan_payloads(log: DataFrame, rules: DataFrame) -> DataFrame:
     )
     return (
         patterns.attach(found, ["pattern"], "inner", spread_by=["row_id"])
-        .groupBy("row_id", "rule_name", "n_required")
+        .groupBy("row_id", *_RULE)
         .agg(F.sort_array(F.collect_set(pattern.cast("string"))).alias("matched"))
         .where(F.size("matched") >= F.col("n_required"))
     )
@@ -76,14 +106,42 @@ def rule_summary(matches: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _literals(texts: Column) -> Column:
+    lowered = F.transform(F.filter(texts, lambda text: text != ""), lambda text: F.lower(text))
+    return F.array_distinct(lowered)
+
+
+def _normalized(rules: DataFrame) -> DataFrame:
+    usable = rules.withColumn("patterns", _literals(F.col("patterns")))
+    return usable.withColumn("n_required", F.coalesce("n_required", F.size("patterns")))
+
+
 def _patterns(rules: DataFrame) -> DataFrame:
-    lowered = F.transform(F.filter("patterns", lambda text: text != ""), lambda text: F.lower(text))
-    usable = rules.withColumn("patterns", F.array_distinct(lowered))
-    return usable.select(
-        "rule_name",
-        F.coalesce("n_required", F.size("patterns")).alias("n_required"),
-        F.explode(F.col("patterns").cast("array<binary>")).alias("pattern"),
-    ).distinct()
+    pattern = F.explode(F.col("patterns").cast("array<binary>"))
+    return rules.select(*_RULE, pattern.alias("pattern")).distinct()
+
+
+def _conditions(rules: DataFrame) -> Lookup:
+    """For each ``rule`` that has any, its ``all_of``, ``none_of`` and ``regexes``."""
+    absent = [field for field in RULE_CONDITIONS if field.name not in rules.columns]
+    rules = rules.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+    try:
+        rules.agg(F.sum(F.regexp_count(F.lit(""), "regex"))).first()
+    except SparkRuntimeException as error:
+        raise InputError(f"a rule has a malformed regex: {error}") from error
+    merged = rules.groupBy(F.struct(*_RULE).alias("rule")).agg(
+        *(_literals(F.flatten(F.collect_set(name))).alias(name) for name in ("all_of", "none_of")),
+        F.collect_set("regex").alias("regexes"),
+    )
+    return Lookup.stored(merged.where(F.size(F.concat("all_of", "none_of", "regexes")) > 0))
+
+
+def _conditions_hold() -> Column:
+    return (
+        F.forall("all_of", lambda literal: F.contains("lowered", literal))
+        & ~F.exists("none_of", lambda literal: F.contains("lowered", literal))
+        & F.forall("regexes", lambda regex: F.regexp_like("payload", regex))
+    )
 
 
 def _slot(anchor: Column) -> Column:

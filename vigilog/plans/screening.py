@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vigilog.operators import decoding, signatures
 from vigilog.plans.inputs import Inputs
+from vigilog.schemas import RULE_CONDITIONS, SIGNATURE_RULES
 from vigilog.sources.files import child
-from vigilog.sources.tables import save
+from vigilog.sources.tables import read_table, save
 from vigilog.workspace import use_all_cores
 
 _MATCHES = "signature_matches"
 
 
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of rules with the conditions that it has. Their types are checked too."""
+    stored = spark.read.parquet(path).columns
+    conditions = [field for field in RULE_CONDITIONS if field.name in stored]
+    return read_table(spark, path, StructType([*SIGNATURE_RULES, *conditions]))
+
+
 def save_signature_matches(
     log: DataFrame, rules: DataFrame, output: str, decode: bool = False
 ) -> DataFrame:
@@ -32,6 +41,6 @@ def run_signature_scan(
     """Scan a stored or raw log, save the matches, and save and return the ``rule_summary``."""
     paths = {"log": log_path, "rules": rules_path}
     inputs = Inputs(spark, paths, child(output, "ingested"), ["payload"], anonymous=True)
-    rules = inputs.table("rules")
+    rules = read_rules(spark, rules_path)
     matches = save_signature_matches(inputs.table("log"), rules, output, decode)
     return save(signatures.rule_summary(matches, rules), child(output, "rule_summary"))

@@ -84,6 +84,8 @@ GLOSSARY = _schema(entry_id=LONG, word=TEXT, language=TEXT, english=TEXT)
 IP_RELEASES = _schema(release_id=LONG, valid_from=MOMENT, stored_in=TEXT)
 IP_RANGE_ARCHIVE = StructType([*_schema(range_id=LONG, release_id=LONG), *IP_RANGES])
 SIGNATURE_RULES = _schema(rule_name=TEXT, patterns=ArrayType(TEXT), n_required=INT)
+# A table of rules may have any of these columns too.
+RULE_CONDITIONS = _schema(all_of=ArrayType(TEXT), none_of=ArrayType(TEXT), regex=TEXT)
 
 TABLES = {
     "attack_log": ATTACK_LOG,

@@ -104,6 +104,16 @@ def test_a_crosstab_beyond_the_pivot_limit_goes_on_sheets(spark, tmp_path, monke
     assert file_stamps(tmp_path / "out") == before
 
 
+def test_a_sparse_crosstab_of_billions_of_cells_gives_only_the_filled_ones(spark):
+    pairs = spark.range(100_000).selectExpr("id % 99998 AS a", "-(id % 99998) AS b")
+
+    def cells(min_count):
+        return crosstab.percent_tables(pairs, {"pairs": ("a", "b")}, min_count).drop("crosstab")
+
+    assert cells(1).selectExpr("count(*)", "round(sum(pct), 6)").first() == (99_998, 100)
+    assert tuples(cells(2)) == [("0", "0", 2, 0.002), ("1", "-1", 2, 0.002)]
+
+
 def test_a_fingerprint_ignores_order_but_no_value(spark):
     def digest(*rows):
         return fingerprints.of_rows(frame(spark, "a string, `b.c` string", rows))

@@ -26,11 +26,15 @@ _CELL = ("crosstab", "row_value", "col_value")
 
 
 def percent_tables(
-    rows: DataFrame, tables: Mapping[str, tuple[str, str]] = STANDARD_CROSSTABS
+    rows: DataFrame, tables: Mapping[str, tuple[str, str]] = STANDARD_CROSSTABS, min_count: int = 0
 ) -> DataFrame:
     """Two-way tables of categories in percent of their grand totals, all from one scan.
 
     There is one row per cell, empty ones included. Records with a null key are left out.
+
+    Two columns of many values each, such as addresses, have far more cells than records. A positive
+    ``min_count`` gives only the cells with that many records, and never forms the empty ones. The
+    percentages are still those of the whole table.
     """
     cells = fan_out(
         {
@@ -42,17 +46,21 @@ def percent_tables(
     )
     counts = materialize_summary(rows.select(cells).dropna().groupBy(*_CELL).count())
 
-    # Every row value of a table meets each of its column values, so that empty cells exist too.
     totals = counts.groupBy("crosstab").agg(F.sum("count").alias("total"))
+    n = F.coalesce("count", F.lit(0))
+    shown = counts.where(n >= min_count) if min_count > 0 else _with_empty_cells(counts)
+    shown = shown.join(F.broadcast(totals), "crosstab")  # one row per table
+    return shown.select(*_CELL, n.alias("n"), (100 * n / F.col("total")).alias("pct"))
+
+
+def _with_empty_cells(counts: DataFrame) -> DataFrame:
+    """Every row value of a table with each of its column values; ``count`` is null if new."""
     row_values = counts.select("crosstab", "row_value").distinct()
     col_values = counts.select("crosstab", "col_value").distinct()
-    n = F.coalesce("count", F.lit(0))
     return (
         Lookup.measured(row_values)
         .attach(col_values, ["crosstab"], "inner", spread_by=["col_value"])
         .join(counts, list(_CELL), "left")
-        .join(F.broadcast(totals), "crosstab")  # one row per table
-        .select(*_CELL, n.alias("n"), (100 * n / F.col("total")).alias("pct"))
     )
 
 

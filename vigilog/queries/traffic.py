@@ -34,11 +34,18 @@ def _features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def feature_crosstab(
-    spark: SparkSession, data_dir: str, rows: str = "attack_type", columns: str = "action_taken"
+    spark: SparkSession,
+    data_dir: str,
+    rows: str = "attack_type",
+    columns: str = "action_taken",
+    min_count: int = 0,
 ) -> DataFrame:
-    """Any two columns of the feature table against each other, in percent of the grand total."""
+    """Any two columns of the feature table against each other, in percent of the grand total.
+
+    For two columns of many values, a ``min_count`` of 1 or more leaves the emptier cells out.
+    """
     chosen = _features(spark, data_dir, rows, columns)
-    return crosstab.percent_tables(chosen, {"chosen": (rows, columns)}).drop("crosstab")
+    return crosstab.percent_tables(chosen, {"chosen": (rows, columns)}, min_count).drop("crosstab")
 
 
 def top_countries(spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES) -> DataFrame:

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vigilog.llm.arrays import Ragged, bytes_of
+from vigilog.llm.block_files import block_numbers
 from vigilog.llm.documents import row_weights, with_results, working_copy
 from vigilog.workspace import scratch_folder
 
@@ -31,6 +33,7 @@ DEFAULT_BLOCK_BYTES = 8 * 2**20
 # Stands in for a null id wherever documents are put in order.
 LAST_ID = 2**63 - 1
 
+_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 _GROUPS_AT_ONCE = 256
 _ROWS_PER_BATCH = 512
 
@@ -70,9 +73,11 @@ class Corpus:
     def save(cls, docs: DataFrame, **inputs: Column) -> Corpus:
         """Cut each partition of ``docs`` into blocks of ``spark.vigilog.blockBytes``."""
         block_bytes = int(docs.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
+        n_buckets = min(int(docs.sparkSession.conf.get(limit)) for limit in _BUCKET_LIMITS)
         rows = working_copy(docs, **inputs).withColumn("row", F.monotonically_increasing_id())
         schema = StructType([*rows.schema, *StructType.fromDDL("weight long, block long")])
-        saved = _save_by_block(rows.mapInArrow(partial(_assign_blocks, block_bytes), schema))
+        numbered = rows.mapInArrow(partial(_assign_blocks, block_bytes, n_buckets), schema)
+        saved = _save_by_block(numbered, n_buckets)
         n_bytes, n_blocks = saved.agg(F.sum("weight"), F.count_distinct("block")).first()
         return cls(docs, saved, n_bytes or 0, n_blocks, block_bytes)
 
@@ -157,25 +162,28 @@ def _in_block_order(block: Block, findings: pa.Table) -> Columns:
     return dict(zip(ordered.column_names, ordered.columns))
 
 
-def _assign_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign_blocks(
+    block_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Number a partition's blocks on from its first row, which no other partition comes near."""
-    first_row, n_bytes = None, 0
+    unused, numbers, n_bytes = None, [], 0
     for batch in batches:
-        if first_row is None:
-            first_row = batch["row"][0].as_py()
+        if unused is None:
+            unused = block_numbers(batch["row"][0].as_py(), n_buckets)
         weights = row_weights(batch)
-        blocks = first_row + (n_bytes + np.cumsum(weights) - weights) // block_bytes
+        places = (n_bytes + np.cumsum(weights) - weights) // block_bytes
+        numbers += islice(unused, places[-1] + 1 - len(numbers))
+        blocks = np.take(numbers, places)
         n_bytes += int(weights.sum())
         yield batch.append_column("weight", pa.array(weights)).append_column(
             "block", pa.array(blocks)
         )
 
 
-def _save_by_block(rows: DataFrame) -> DataFrame:
+def _save_by_block(rows: DataFrame, n_buckets: int) -> DataFrame:
     """Spark only buckets catalog tables, so the files get a name until they have been opened."""
     spark, name = rows.sparkSession, f"vigilog_blocks_{uuid.uuid4().hex}"
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), "block").saveAsTable(
+    rows.write.bucketBy(n_buckets, "block").saveAsTable(
         name, format="parquet", path=scratch_folder(spark, "blocks"), compression="zstd"
     )
     try:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vigilog.functions.addresses import ipv4_number, ipv4_text
 from vigilog.functions.times import parse_timestamp
 from vigilog.relational.columns import compute_once, fan_out, stack
+from vigilog.relational.forest import measure_trees
 from vigilog.relational.lookup import Lookup
 from vigilog.schemas import ADDRESS_ROLES
 from vigilog.workspace import materialize, materialize_summary
@@ -37,9 +38,45 @@ def trace_spread(log: DataFrame, is_compromised: Column | str = COMPROMISED) ->
     - ``via_row_id``: the smallest record that ends one at that time.
     - ``min_hops``: the fewest hops of any path there, early or late.
     """
+    return _arrivals(log, is_compromised).select(
+        ipv4_text(F.col("address")).alias("address"),
+        F.col("time").alias("first_reached"),
+        F.col("row_id").alias("via_row_id"),
+        "min_hops",
+    )
+
+
+def trace_routes(log: DataFrame, is_compromised: Column | str = COMPROMISED) -> DataFrame:
+    """For each ``address`` of :func:`trace_spread`, a route by which it is ``first_reached``.
+
+    Every address keeps the last hop of one path that ends there at that time: the path of the
+    fewest hops, and of those the one that ends with the smallest record. These hops form a tree
+    below each source, along which time never falls, even where records of one moment form a loop.
+
+    - ``came_from`` and ``hop_row_id``: where that hop starts, null at a source, and its record.
+    - ``compromised_source`` and ``n_hops``: where going back along the hops ends, after how many.
+    - ``n_downstream``: the other addresses whose routes lead through this one. A large number
+      marks a relay to examine first; other and later paths may still lead around it.
+    """
+    hops = _arrivals(log, is_compromised).select(F.col("address").alias("node"), "last_hop.*")
+    hops = hops.withColumn("parent", F.nullif("origin", F.lit(_OUTSIDE)))
+    came_from = F.when(F.isnotnull("parent"), ipv4_text(F.col("parent")))
+    return hops.join(measure_trees(hops).hint("merge"), "node").select(
+        ipv4_text(F.col("node")).alias("address"),
+        F.col("time").alias("first_reached"),
+        came_from.alias("came_from"),
+        F.col("row_id").alias("hop_row_id"),
+        ipv4_text(F.col("root")).alias("compromised_source"),
+        F.col("depth").alias("n_hops"),
+        (F.col("size") - 1).alias("n_downstream"),
+    )
+
+
+def _arrivals(log: DataFrame, is_compromised: Column | str) -> DataFrame:
+    """Per ``address`` its earliest ``time`` and ``row_id``, ``min_hops`` and ``last_hop``."""
     condition = F.expr(is_compromised) if isinstance(is_compromised, str) else is_compromised
     hops = materialize(_hops(log, condition))
-    starts = hops.where(F.col("origin") == _OUTSIDE).withColumn("min_hops", F.lit(0))
+    starts = _as_offers(hops.where(F.col("origin") == _OUTSIDE), 0)
     reached = _earliest(starts.withColumn("known_since", F.lit(None).cast("timestamp_ntz")))
 
     time, n_hops, next_pruning = F.col("time"), 0, _FIRST_PRUNING
@@ -49,14 +86,15 @@ def trace_spread(log: DataFrame, is_compromised: Column | str = COMPROMISED) ->
             hops, next_pruning = _still_useful(hops, reached), 2 * next_pruning
         n_hops += 1
         taken = frontier.attach(hops, ["origin"], "inner", where=newly_open, spread_by=["row_id"])
-        offers = taken.withColumn("min_hops", F.lit(n_hops))
+        offers = _as_offers(taken, n_hops)
         reached = _earliest(stack([reached.withColumn("known_since", time), offers]))
-    return reached.select(
-        ipv4_text(F.col("address")).alias("address"),
-        time.alias("first_reached"),
-        F.col("row_id").alias("via_row_id"),
-        "min_hops",
-    )
+    return reached
+
+
+def _as_offers(hops: DataFrame, n_hops: int) -> DataFrame:
+    """Hops as the ends of paths of ``n_hops``. The smallest ``last_hop`` is the one preferred."""
+    counted = hops.withColumn("min_hops", F.lit(n_hops))
+    return counted.withColumn("last_hop", F.struct("time", "min_hops", "row_id", "origin"))
 
 
 def _hops(log: DataFrame, is_compromised: Column) -> DataFrame:
@@ -84,6 +122,7 @@ def _earliest(arrivals: DataFrame) -> DataFrame:
         first["row_id"].alias("row_id"),
         F.min("min_hops").alias("min_hops"),
         F.min("known_since").alias("known_since"),
+        F.min("last_hop").alias("last_hop"),
     )
     return materialize_summary(merged)
 

@@ -110,3 +110,10 @@ def attack_spread(
 ) -> DataFrame:
     """The addresses that compromised sources could have reached, how early and in how few hops."""
     return spread.trace_spread(load(spark, data_dir, "attack_log"), compromised)
+
+
+def attack_routes(
+    spark: SparkSession, data_dir: str, compromised: str = spread.COMPROMISED
+) -> DataFrame:
+    """From which source and relay each address is first reached, and how many lie beyond it."""
+    return spread.trace_routes(load(spark, data_dir, "attack_log"), compromised)

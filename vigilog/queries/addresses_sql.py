@@ -107,7 +107,8 @@ FROM sources LEFT JOIN nearest USING (source_ip)
 """
 
 # Each step holds every address's earliest arrival within that many hops, until none improves.
-ATTACK_SPREAD = f"""
+# ``steps`` holds the earliest arrival at each address within each number of hops.
+_ARRIVALS = f"""
 WITH RECURSIVE routes AS MATERIALIZED (
     SELECT row_id, event_time, source_ip, malware_indicators, severity, list_filter(
         [source_ip, proxy_ip, destination_ip], lambda text: {ipv4_number("text")} IS NOT NULL
@@ -132,7 +133,9 @@ WITH RECURSIVE routes AS MATERIALIZED (
     ) QUALIFY bool_or(arrival IS DISTINCT FROM known) OVER ()
 ), reached AS MATERIALIZED (
     SELECT address, min(arrival) AS first_reached, min(n_hops) AS min_hops FROM steps GROUP BY ALL
-), endings AS (
+)"""
+
+ATTACK_SPREAD = f"""{_ARRIVALS}, endings AS (
     FROM starts
     UNION ALL
     SELECT hops.address, event_time, row_id
@@ -141,3 +144,31 @@ WITH RECURSIVE routes AS MATERIALIZED (
 SELECT address, first_reached, min(row_id) AS via_row_id, min_hops
 FROM reached JOIN endings USING (address) WHERE event_time = first_reached GROUP BY ALL
 """
+
+ATTACK_ROUTES = f"""{_ARRIVALS}, firsts AS MATERIALIZED (
+    SELECT address, first_reached, min(n_hops) AS step
+    FROM steps JOIN reached USING (address) WHERE arrival = first_reached GROUP BY ALL
+), tree AS MATERIALIZED (
+    SELECT address, first_reached, first(origin ORDER BY row_id) AS came_from,
+        min(row_id) AS hop_row_id
+    FROM (
+        SELECT address, first_reached, NULL AS origin, row_id
+        FROM firsts JOIN starts USING (address) WHERE step = 0 AND event_time = first_reached
+        UNION ALL
+        SELECT firsts.address, first_reached, origin, row_id
+        FROM firsts JOIN hops ON hops.address = firsts.address AND event_time = first_reached
+        JOIN steps ON steps.address = origin AND n_hops = step - 1 AND arrival <= event_time
+    ) GROUP BY ALL
+), lineage(address, ancestor, distance) AS (
+    SELECT address, address, 0::BIGINT FROM tree
+    UNION ALL
+    SELECT lineage.address, came_from, distance + 1
+    FROM lineage JOIN tree ON tree.address = ancestor WHERE came_from IS NOT NULL
+)
+FROM tree JOIN (
+    SELECT address, arg_max(ancestor, distance) AS compromised_source, max(distance) AS n_hops
+    FROM lineage GROUP BY address
+) USING (address) JOIN (
+    SELECT ancestor AS address, count(*) - 1 AS n_downstream FROM lineage GROUP BY ancestor
+) USING (address)
+"""

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ import pytest
 from tests.helpers import assert_same_rows, frame, log_of, lose_executor_data, tuples
 from vigilog.operators import levels, patterns, spread
 from vigilog.operators.series import DailySeries
+from vigilog.relational import forest
 from vigilog.schemas import ATTACK_TYPES
 
 START = datetime(2023, 3, 12, 1, 30)
@@ -46,6 +47,39 @@ def test_patterns_equal_counting_all_subsets(spark, request, min_support, min_co
     assert_same_rows(found, every_pattern(records, min_count))
 
 
+def every_telling_pattern(records, min_count, min_improvement):
+    def share(kind, chosen):
+        kinds = [own[-1] for own in records if all(own[n] == value for n, value in chosen)]
+        return kinds.count(kind) / len(kinds)
+
+    for row in every_pattern(records, min_count):
+        *_, top, confidence, _ = row
+        filled = [(n, value) for n, value in enumerate(row[:4]) if value is not None]
+        parts = (part for size in range(len(filled)) for part in combinations(filled, size))
+        improvement = confidence - max(share(top, part) for part in parts)
+        if improvement >= min_improvement:
+            yield *row, improvement
+
+
+def test_improvements_equal_comparing_with_every_subset(spark, without_broadcasts):
+    draw = random.Random(3)
+    choices = [["a", "b", None], [0, 1], ["", "x"], [1, 1, -1], ATTACK_TYPES]
+    records = [tuple(map(draw.choice, choices)) for _ in range(200)]
+    rows = frame(spark, "w string, x int, y string, z int, attack_type string", records)
+    found = patterns.telling_patterns(rows, list("wxyz"), 0.02, min_improvement=-1)
+    assert_same_rows(found, every_telling_pattern(records, 4, -1))
+
+
+def test_values_that_only_tell_together_are_kept_and_idle_ones_left_out(spark):
+    choices = product((0, 1), repeat=3)
+    records = [(x, y, idle, "DDoS" if x == y else "Malware") for x, y, idle in choices]
+    rows = frame(spark, "x int, y int, idle int, attack_type string", records)
+    found = patterns.telling_patterns(rows, ["x", "y", "idle"])
+    assert tuples(found, "x", "y", "idle", "top_type", "improvement") == [
+        (x, y, None, "DDoS" if x == y else "Malware", 0.5) for x, y in product((0, 1), repeat=2)
+    ]
+
+
 def test_a_candidate_with_a_rare_part_is_never_counted(spark):
     pairs = frame(spark, "items array<int>", [([0, 1],), ([0, 2],), ([0, 3],), ([1, 2],)])
     items = patterns._Items([0, 1, 2, 2], list("abcd"))
@@ -145,3 +179,53 @@ def test_paths_go_forward_in_time_and_the_shortest_may_come_late(spark):
     arrivals = [found[f"10.0.0.{n}"] for n in (1, 8, 9)]
     assert arrivals == [(moment, 1, 0), (moment, 5, 7), (moment, 5, 1)]
     assert spread.trace_spread(log_of(spark, log), "severity = 'Low'").isEmpty()
+
+
+def test_every_route_is_a_path_forward_in_time_from_its_source(spark):
+    draw, addresses = random.Random(1), [*range(70), *[7] * 35, None]
+    log = [
+        record(draw.randrange(4), *draw.choices(addresses, k=3), n % 30 == 0) for n in range(110)
+    ]
+    found = spread.trace_routes(log_of(spark, log + log[:20]))
+    lose_executor_data(spark)
+    routes, downstream = {row.address: row for row in found.collect()}, Counter()
+    assert {row[:2] for row in routes.values()} == {row[:2] for row in every_path(log)}
+    for end in routes.values():
+        step, n_hops = end, 0
+        while step.came_from:
+            own, before = log[step.hop_row_id - 1], routes[step.came_from]
+            passed = filter(None, (own["source_ip"], own["proxy_ip"], own["destination_ip"]))
+            assert (before.address, step.address) in pairwise(passed)
+            assert before.first_reached <= step.first_reached == datetime.fromisoformat(own["ts"])
+            step, n_hops = before, n_hops + 1
+            downstream[step.address] += 1
+        assert log[step.hop_row_id - 1]["severity"] == "High"
+        assert (end.compromised_source, end.n_hops) == (step.address, n_hops)
+    assert all(row.n_downstream == downstream[address] for address, row in routes.items())
+
+
+def test_a_loop_within_one_moment_does_not_become_a_route(spark):
+    log = [record(5, 3, None, 2), record(5, 2, None, 3), record(5, 1, None, 2, True)]
+    found = spread.trace_routes(log_of(spark, log))
+    assert tuples(found, "address", "came_from", "hop_row_id", "n_hops", "n_downstream") == [
+        ("10.0.0.1", None, 3, 0, 2),
+        ("10.0.0.2", "10.0.0.1", 3, 1, 1),
+        ("10.0.0.3", "10.0.0.2", 2, 2, 0),
+    ]
+
+
+def test_a_long_chain_with_a_hub_is_measured_as_by_walking_it(spark, without_broadcasts):
+    draw = random.Random(0)
+    parents = {0: None, 1: None, 2: None} | {n: n - 1 for n in range(3, 60)}
+    parents |= {n: draw.choice([40, 1, draw.randrange(1, n)]) for n in range(60, 600)}
+    lines = {}
+    for node, parent in parents.items():
+        lines[node] = [*lines.get(parent, []), node]
+    sizes = Counter(node for line in lines.values() for node in line)
+    found = forest.measure_trees(frame(spark, "node long, parent long", parents.items()))
+    assert_same_rows(found, [(n, line[0], len(line) - 1, sizes[n]) for n, line in lines.items()])
+
+
+def test_a_cycle_of_parents_is_refused(spark):
+    with pytest.raises(ValueError, match="cycle"):
+        forest.measure_trees(frame(spark, "node long, parent long", [(1, 2), (2, 1), (3, None)]))

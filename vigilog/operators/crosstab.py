@@ -64,6 +64,41 @@ def _with_empty_cells(counts: DataFrame) -> DataFrame:
     )
 
 
+def cell_residuals(rows: DataFrame, row_key: str, col_key: str) -> DataFrame:
+    """How far each occupied cell of a two-way table is from what independent keys would give.
+
+    A table of thousands of columns is too wide to read, and this tells which cells to look at.
+    After ``row_value``, ``col_value`` and ``n`` come:
+
+    - ``row_pct`` and ``col_pct``: the cell in percent of its row and of its column.
+    - ``expected``: its records if the keys were independent.
+    - ``residual``: the excess over that in standard deviations (Haberman's adjusted residual), or
+      null if a key has one value only. It overstates cells that expect fewer than about five.
+
+    Records with a null key are left out. Empty cells are never formed, so both keys may have any
+    number of values.
+    """
+    keys = ["row_value", "col_value"]
+    values = rows.select(*(F.col(key).cast("string") for key in (row_key, col_key))).toDF(*keys)
+    cells = counts = materialize_summary(values.dropna().groupBy(keys).agg(F.count("*").alias("n")))
+    n_all = counts.agg(total("n")).first()[0]
+    for key, other, name in zip(keys, reversed(keys), ("n_row", "n_col")):
+        margin = Lookup.stored(counts.groupBy(key).agg(F.sum("n").alias(name)))
+        cells = margin.attach(cells, [key], spread_by=[other], traffic=counts)
+
+    n, n_row, n_col = F.col("n"), F.col("n_row"), F.col("n_col")
+    expected = n_row.cast("double") * n_col / n_all
+    variance = expected * (1 - n_row / n_all) * (1 - n_col / n_all)
+    return cells.select(
+        *keys,
+        n,
+        (100 * n / n_row).alias("row_pct"),
+        (100 * n / n_col).alias("col_pct"),
+        expected.alias("expected"),
+        F.try_divide(n - expected, F.sqrt(variance)).alias("residual"),
+    )
+
+
 def sheet_headings(cells: DataFrame, sheet_columns: int = SHEET_COLUMNS) -> Iterator[list[str]]:
     """The ascending column values of one of the :func:`percent_tables`, a sheet's worth at a time.
 

@@ -31,6 +31,7 @@ from vigilog.workspace import materialize, materialize_summary
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SUPPORT = 0.05
+MIN_IMPROVEMENT = 0.02
 
 _BLOCK_BITS = 2**23
 _PATTERNS_PER_BATCH = 2**10
@@ -69,6 +70,43 @@ def frequent_patterns(
     records ``n`` in all and of each class, the commonest class ``top_type`` (ties go by name), its
     share ``confidence``, and ``lift``: that share over the class's share of all records.
     """
+    items, class_sizes, levels = _mine(records, attributes, min_support, classes)
+    spelt = _spelt_out(records, attributes, items)
+    return stack(levels).select(*spelt, *_measures(classes, class_sizes))
+
+
+def telling_patterns(
+    records: DataFrame,
+    attributes: Sequence[str],
+    min_support: float = MIN_SUPPORT,
+    min_improvement: float = MIN_IMPROVEMENT,
+    classes: Sequence[str] = ATTACK_TYPES,
+) -> DataFrame:
+    """Those :func:`frequent_patterns` that point to their class better than any of their parts.
+
+    Most frequent patterns are a telling one with values added that say nothing. ``improvement`` is
+    a pattern's ``confidence`` less the highest share that its ``top_type`` has under any smaller
+    choice of its values, the empty one included (Bayardo, Agrawal and Gunopulos, "Constraint-based
+    rule mining in large, dense databases", 1999). Patterns below ``min_improvement`` are left out.
+    """
+    items, class_sizes, levels = _mine(records, attributes, min_support, classes)
+    n_used = max(1, sum(class_sizes.values()))
+    shares = [class_sizes.get(name, 0) / n_used for name in classes]
+    spelt = _spelt_out(records, attributes, items)
+    label = F.array_position(F.lit(list(classes)), F.col("top_type")).cast("int") - 1
+    return (
+        stack(_with_best_parts(levels, shares))
+        .select(*spelt, *_measures(classes, class_sizes), "best_of_parts")
+        .withColumn("improvement", F.col("confidence") - F.get("best_of_parts", label))
+        .where(F.col("improvement") >= min_improvement)
+        .drop("best_of_parts")
+    )
+
+
+def _mine(
+    records: DataFrame, attributes: Sequence[str], min_support: float, classes: Sequence[str]
+) -> tuple[_Items, dict[str, int], Iterator[DataFrame]]:
+    """The frequent values, the records of each class, and the :func:`_levels` of patterns."""
     if not attributes or not 0 <= min_support <= 1:
         raise ValueError("choose at least one attribute, and a support from 0 to 1")
     texts = [F.col(name).cast("string") for name in (*attributes, "attack_type")]
@@ -84,12 +122,36 @@ def frequent_patterns(
     items = _Items([row.attribute for row in frequent], [row.value for row in frequent])
 
     blocks = materialize(_bitmaps(used, texts, items, classes))
-    patterns = stack(_levels(blocks, items, min_count, len(classes)))
-    spelt = (
+    return items, class_sizes, _levels(blocks, items, min_count, len(classes))
+
+
+def _spelt_out(records: DataFrame, attributes: Sequence[str], items: _Items) -> list[Column]:
+    return [
         items.value_in(F.col("items"), number).cast(records.schema[name].dataType).alias(name)
         for number, name in enumerate(attributes)
-    )
-    return patterns.select(*spelt, *_measures(classes, class_sizes))
+    ]
+
+
+def _with_best_parts(levels: Iterator[DataFrame], shares: list[float]) -> Iterator[DataFrame]:
+    """Add ``best_of_parts``: for each class, its highest share under any part of the pattern.
+
+    Each level hands its maxima on to the next, so a pattern of ``k`` items asks ``k`` of its parts
+    and not all ``2^k``. No part is asked by more patterns than there are items.
+    """
+    rated = next(levels).withColumn("best_of_parts", F.lit(shares))
+    yield rated
+    best = F.zip_with("by_class", "best_of_parts", lambda n, own: F.greatest(n / F.col("n"), own))
+    parts = F.transform("items", lambda item: F.array_remove("items", item))
+    maxima = F.array(*(F.max(F.col("best")[label]) for label in range(len(shares))))
+    for level in levels:
+        shorter = rated.select("items", best).toDF("part", "best")
+        rated = materialize_summary(
+            level.withColumn("part", F.explode(parts))
+            .join(shorter.hint("merge"), "part")
+            .groupBy(level.columns)
+            .agg(maxima.alias("best_of_parts"))
+        )
+        yield rated
 
 
 def _bitmaps(

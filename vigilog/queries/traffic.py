@@ -48,6 +48,13 @@ def feature_crosstab(
     return crosstab.percent_tables(chosen, {"chosen": (rows, columns)}, min_count).drop("crosstab")
 
 
+def crosstab_residuals(
+    spark: SparkSession, data_dir: str, rows: str = "attack_type", columns: str = "source_ip"
+) -> DataFrame:
+    """Which cells of a crosstab of any width hold more or fewer records than chance would give."""
+    return crosstab.cell_residuals(_features(spark, data_dir, rows, columns), rows, columns)
+
+
 def top_countries(spark: SparkSession, data_dir: str, k: int = TOP_COUNTRIES) -> DataFrame:
     """Each record's three countries, with all but the most frequent of a role called ``other``."""
     countries = _features(spark, data_dir, "row_id", *flows.COUNTRY_PATH)
@@ -130,3 +137,16 @@ def frequent_attack_patterns(
     """Every frequent combination of attribute values, and how strongly it points to a type."""
     records = flows.flow_records(_attributes(spark, data_dir, attributes), attributes, k)
     return patterns.frequent_patterns(records, attributes, min_support)
+
+
+def telling_attack_patterns(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = patterns.MIN_SUPPORT,
+    min_improvement: float = patterns.MIN_IMPROVEMENT,
+    attributes: Sequence[str] = FLOW_ATTRIBUTES,
+    k: int = TOP_COUNTRIES,
+) -> DataFrame:
+    """The few frequent combinations that point to a type more strongly than any of their parts."""
+    records = flows.flow_records(_attributes(spark, data_dir, attributes), attributes, k)
+    return patterns.telling_patterns(records, attributes, min_support, min_improvement)

@@ -209,6 +209,21 @@ LEFT JOIN pairs USING (row_value, col_value)
 GROUP BY row_value, col_value
 """
 
+CROSSTAB_RESIDUALS = """
+WITH cells AS (
+    SELECT attack_type AS row_value, source_ip AS col_value, count(*) AS n,
+        sum(count(*)) OVER (PARTITION BY attack_type) AS n_row,
+        sum(count(*)) OVER (PARTITION BY source_ip) AS n_col, sum(count(*)) OVER () AS n_all
+    FROM attack_log WHERE attack_type IS NOT NULL AND source_ip IS NOT NULL
+    GROUP BY attack_type, source_ip
+)
+SELECT row_value, col_value, n, 100 * n / n_row AS row_pct, 100 * n / n_col AS col_pct,
+    n_row * n_col / n_all AS expected,
+    (n - expected) / nullif(sqrt(expected * (n_all - n_row) * (n_all - n_col)) / n_all, 0)
+        AS residual
+FROM cells
+"""
+
 _TEXT_ATTRIBUTES = """source_country destination_country protocol traffic_type action_taken
     network_segment"""
 _PATTERN_COLUMNS = ", ".join(
@@ -218,7 +233,7 @@ _PATTERN_COLUMNS = ", ".join(
 )
 
 # A pattern's records are a string of bits. It is extended by the values of later attributes.
-FREQUENT_ATTACK_PATTERNS = f"""
+_PATTERNS = f"""
 WITH RECURSIVE cells AS MATERIALIZED (
     SELECT record, unnest(cell) AS value, generate_subscripts(cell, 1) AS place
     FROM (
@@ -243,12 +258,42 @@ WITH RECURSIVE cells AS MATERIALIZED (
     SELECT places, chosen, item, bit_count(matches & holders) AS n_type,
         bit_count(holders) / n_used AS share
     FROM patterns JOIN items ON place = {len(_STAGES)}
-)
-SELECT {_PATTERN_COLUMNS}, len(places)::INT AS n_attributes, sum(n_type)::BIGINT AS n,
+)"""
+_PATTERN_MEASURES = f"""
+    {_PATTERN_COLUMNS}, len(places)::INT AS n_attributes, sum(n_type)::BIGINT AS n,
     max(if(item = 'Malware', n_type, 0)) AS n_malware,
     max(if(item = 'Intrusion', n_type, 0)) AS n_intrusion,
     max(if(item = 'DDoS', n_type, 0)) AS n_ddos,
     first(item ORDER BY n_type DESC, item) AS top_type, max(n_type) / n AS confidence,
-    confidence / first(share ORDER BY n_type DESC, item) AS lift
-FROM typed GROUP BY places, chosen
+    confidence / first(share ORDER BY n_type DESC, item) AS lift"""
+
+FREQUENT_ATTACK_PATTERNS = f"""{_PATTERNS}
+SELECT {_PATTERN_MEASURES} FROM typed GROUP BY places, chosen
+"""
+
+TELLING_ATTACK_PATTERNS = f"""{_PATTERNS}, parts AS MATERIALIZED (
+    SELECT *, list_filter(places, lambda own: own <> left_out) AS part_places,
+        list_filter(chosen, lambda own, nth: places[nth] <> left_out) AS part_chosen
+    FROM (
+        SELECT *, unnest(places) AS left_out FROM (
+            SELECT *, n_type / sum(n_type) OVER (PARTITION BY places, chosen) AS own_share
+            FROM typed
+        )
+    )
+), rated(places, chosen, item, n_type, share, own_share, best_of_parts) AS (
+    SELECT places, chosen, item, n_type, share, own_share, share FROM parts WHERE len(places) = 1
+    UNION ALL
+    FROM (
+        SELECT p.places, p.chosen, p.item, p.n_type, p.share, p.own_share,
+            max(greatest(r.own_share, r.best_of_parts))
+        FROM rated r JOIN parts p
+            ON p.part_places = r.places AND p.part_chosen = r.chosen AND p.item = r.item
+        GROUP BY ALL
+    )
+)
+FROM (
+    SELECT {_PATTERN_MEASURES},
+        confidence - first(best_of_parts ORDER BY n_type DESC, item) AS improvement
+    FROM rated GROUP BY places, chosen
+) WHERE improvement >= 0.02
 """

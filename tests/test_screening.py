@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tests.helpers import assert_matches_sql, frame, log_of, physical_plan, tuples, write_tables
 from vigilog import cli
+from vigilog.operators import signatures
 from vigilog.operators.decoding import decode_payloads
 from vigilog.operators.signatures import scan_payloads
 from vigilog.plans.screening import run_signature_scan
@@ -77,6 +78,20 @@ def test_ten_thousand_rules_equal_brute_force_without_a_nested_loop(spark, eithe
     assert not re.search("NestedLoop|Cartesian|Python", physical_plan(result))
 
 
+def shuffles_of(rows):
+    """The number of parts and the cause of each shuffle by record."""
+    return re.findall(r"hashpartitioning\(_?row_id#.*, (\d+)\), (\w+)", physical_plan(rows))
+
+
+@pytest.mark.parametrize(("n_records", "n_parts"), [(100, 11), (300, 31)])
+def test_hits_are_gathered_in_tasks_of_bounded_size(spark, monkeypatch, n_records, n_parts):
+    monkeypatch.setattr(signatures, "TASK_BYTES", 100, raising=False)
+    rules = frame(spark, SIGNATURE_RULES, [("probe", ["get", "admin"], 2)])
+    result = scan_payloads(payloads(spark, ["get /admin"] * n_records), rules)
+    assert shuffles_of(result) == [(str(n_parts), "REPARTITION_BY_NUM")]
+    assert result.count() == n_records
+
+
 def test_overlaps_repeats_and_incomplete_rules(spark):
     rules = [
         ("overlap", ["aba", "bab", "ab", "AB", "zz"], 3),

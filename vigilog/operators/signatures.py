@@ -5,6 +5,9 @@ tells the lengths of the patterns behind each anchor. Every position of a payloa
 up, and the substrings of those lengths are joined to the patterns by equality. The work per byte
 thus depends on how many lengths there are, not on how many patterns, even if all begin alike.
 
+The hits in a payload take many times the room of its text. So the payloads are shuffled, not the
+hits, and into parts so small that a task gathers the hits of its records in memory.
+
 A rule's further conditions are only tested on the records that hold enough of its patterns.
 """
 
@@ -16,12 +19,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.relational.columns import compute_once, stack
+from vigilog.relational.columns import compute_once, stack, total
 from vigilog.relational.lookup import Lookup
 from vigilog.schemas import RULE_CONDITIONS
 from vigilog.sources.tables import InputError
 from vigilog.workspace import materialize
 
+# How much payload text one task scans.
+TASK_BYTES = 2 * 2**20
+
 _RULE = ["rule_name", "n_required"]
 _ANCHOR_WIDTHS = (4, 2, 1)
 # Anchors share this many slots, so the index stays small when the patterns are too many to send.
@@ -47,7 +53,7 @@ def scan_payloads(log: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rules = _normalized(rules)
     if not set(RULE_CONDITIONS.names) & set(rules.columns):
-        return _pattern_matches(log, rules)
+        return _pattern_matches(_in_small_parts(log), rules)
     conditions = _conditions(rules)
     matches = materialize(_pattern_matches(log, rules))
     rule = {"rule": F.struct(*_RULE)}
@@ -58,6 +64,14 @@ def scan_payloads(log: DataFrame, rules: DataFrame) -> DataFrame:
     return unconditional.unionByName(confirmed.select(matches.columns))
 
 
+def _in_small_parts(log: DataFrame) -> DataFrame:
+    """The payloads that are not empty, dealt by ``row_id`` into parts of about ``TASK_BYTES``."""
+    payloads = log.select("row_id", "payload").where(F.col("payload") != "")
+    n_bytes = payloads.agg(total(F.octet_length("payload"))).first()[0]
+    n_cores = log.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(max(n_cores, 1 + n_bytes // TASK_BYTES), "row_id")
+
+
 def _pattern_matches(log: DataFrame, rules: DataFrame) -> DataFrame:
     patterns = Lookup.stored(_patterns(rules))
     pattern, length = F.col("pattern"), F.octet_length("pattern")

@@ -10,7 +10,7 @@ from vigilog.plans.inputs import Inputs
 from vigilog.schemas import RULE_CONDITIONS, SIGNATURE_RULES
 from vigilog.sources.files import child
 from vigilog.sources.tables import read_table, save
-from vigilog.workspace import use_all_cores
+from vigilog.workspace import materialize, use_all_cores
 
 _MATCHES = "signature_matches"
 
@@ -29,9 +29,9 @@ def save_signature_matches(
 
     With ``decode``, a payload that unwraps to text is scanned as that text.
     """
-    payloads = use_all_cores(log.select("row_id", "payload"), "row_id")
+    payloads = log.select("row_id", "payload")
     if decode:
-        payloads = decoding.with_decoded_payloads(payloads)
+        payloads = materialize(decoding.with_decoded_payloads(use_all_cores(payloads, "row_id")))
     return save(signatures.scan_payloads(payloads, rules), child(output, _MATCHES))
 
 

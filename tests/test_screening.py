@@ -141,6 +141,15 @@ def test_rules_with_conditions_equal_brute_force(spark, either_join):
     assert not re.search("NestedLoop|Cartesian|Python", physical_plan(result))
 
 
+def test_conditions_are_tested_without_storing_or_shuffling_the_matches(spark):
+    rules = [("first", ["get"], 1, None, None, "^get"), ("any", ["get"], 1, None, None, None)]
+    table = frame(spark, StructType([*SIGNATURE_RULES, *RULE_CONDITIONS]), rules)
+    result = scan_payloads(payloads(spark, ["get admin", "admin get"]), table)
+    assert {cause for _, cause in shuffles_of(result)} == {"REPARTITION_BY_NUM"}
+    assert not re.search(r"SortMergeJoin|ExistingRDD.*matched#", physical_plan(result))
+    assert tuples(result, "row_id", "rule_name") == [(1, "any"), (1, "first"), (2, "any")]
+
+
 def test_faulty_conditions_stop_a_scan_before_it_replaces_anything(spark, tmp_path):
     log = [{"row_id": n, "payload": text} for n, text in enumerate(["get admin", "admin get"])]
     log_path = table_path(write_tables(tmp_path / "data", attack_log=log), "attack_log")

@@ -55,13 +55,19 @@ def scan_payloads(log: DataFrame, rules: DataFrame) -> DataFrame:
     if not set(RULE_CONDITIONS.names) & set(rules.columns):
         return _pattern_matches(_in_small_parts(log), rules)
     conditions = _conditions(rules)
-    matches = materialize(_pattern_matches(log, rules))
-    rule = {"rule": F.struct(*_RULE)}
-    unconditional = conditions.attach(matches, rule, "left_anti", spread_by=["row_id"])
-    candidates = Lookup.stored(conditions.attach(matches, rule, "inner", spread_by=["row_id"]))
-    tested = candidates.attach(log.select("row_id", "payload"), ["row_id"], "inner")
-    confirmed = compute_once(tested, lowered=F.lower("payload")).where(_conditions_hold())
-    return unconditional.unionByName(confirmed.select(matches.columns))
+    payloads = _in_small_parts(log)
+    matches = _pattern_matches(payloads, rules)
+    if not conditions.fits_broadcast:
+        # A shuffled lookup reads its rows twice.
+        matches = materialize(matches)
+    candidates = conditions.attach(matches, {"rule": F.struct(*_RULE)}, spread_by=["row_id"])
+
+    # The matches lie in the same parts as their payloads, so they meet them without moving.
+    texts = payloads.toDF("_row_id", "payload").transform(compute_once, lowered=F.lower("payload"))
+    is_conditional = F.col("regexes").isNotNull()
+    own_text = is_conditional & (F.col("row_id") == F.col("_row_id"))
+    tested = candidates.join(texts.hint("shuffle_hash"), own_text, "left")
+    return tested.where(~is_conditional | _conditions_hold()).select(matches.columns)
 
 
 def _in_small_parts(log: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def _in_small_parts(log: DataFrame) -> DataFrame:
     return payloads.repartition(max(n_cores, 1 + n_bytes // TASK_BYTES), "row_id")
 
 
-def _pattern_matches(log: DataFrame, rules: DataFrame) -> DataFrame:
+def _pattern_matches(payloads: DataFrame, rules: DataFrame) -> DataFrame:
     patterns = Lookup.stored(_patterns(rules))
     pattern, length = F.col("pattern"), F.octet_length("pattern")
     width = F.coalesce(*(F.when(length >= n, n) for n in _ANCHOR_WIDTHS))
@@ -83,7 +89,7 @@ def _pattern_matches(log: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
 
-    positions = _positions(log, sorted(widths) or [1], longest or 1)
+    positions = _positions(payloads, sorted(widths) or [1], longest or 1)
     candidates = (
         index.attach(positions, ["slot"], "inner", spread_by=["row_id"])
         .select("row_id", "onward", F.explode("lengths").alias("length"))
@@ -162,13 +168,12 @@ def _slot(anchor: Column) -> Column:
     return F.pmod(F.hash(anchor), F.lit(_ANCHOR_SLOTS))
 
 
-def _positions(log: DataFrame, widths: list[int], longest: int) -> DataFrame:
+def _positions(payloads: DataFrame, widths: list[int], longest: int) -> DataFrame:
     """For each byte of a payload and each width, the anchor's ``slot`` and what comes ``onward``.
 
     Bytes are cut at any position in constant time, which characters are not. In UTF-8 a text's
     bytes occur in another's exactly where its characters do.
     """
-    payloads = log.select("row_id", "payload").where(F.col("payload") != "")
     start = F.col("start")
     slots = F.array(*(_slot(F.substring("data", start, width)) for width in widths))
     return (

@@ -5,14 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilog.relational.columns import total
+
+# Creating a file takes far longer than filling a small one, so a task's share is bounded in both.
+FILES_PER_WRITER = 64
+BYTES_PER_WRITER = 64 * 2**20
+
 
 def restore_log_files(log_files: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write each archived CSV file into a subfolder ``file_id=<id>`` of the new ``folder``."""
-    n_writers = log_files.sparkSession.sparkContext.defaultParallelism
+    n_writers = _n_writers(log_files)
     contents = log_files.select("file_id", "content").repartition(n_writers, "file_id")
     contents.write.partitionBy("file_id").text(folder, compression)
 
 
+def _n_writers(log_files: DataFrame) -> int:
+    n_files, n_bytes = log_files.agg(F.count("*"), total(F.octet_length("content"))).first()
+    n_cores = log_files.sparkSession.sparkContext.defaultParallelism
+    return max(n_cores, 1 + n_files // FILES_PER_WRITER, 1 + n_bytes // BYTES_PER_WRITER)
+
+
 def restored_file_id(file_path: Column) -> Column:
     """The archive's id of a file that :func:`restore_log_files` wrote."""
     return F.regexp_extract(file_path, r"/file_id=(-?\d+)/[^/]*\z", 1).cast("long")

@@ -1,10 +1,14 @@
 """Restoring archived log files. Their contents are made up for the tests."""
 
+from contextlib import contextmanager
+from uuid import uuid4
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from vigilog.schemas import LOG_FILES
-from vigilog.sources import archive
+from vigilog.sources import archive, log_csv
 
 
 def archived(spark, n_files):
@@ -12,6 +16,21 @@ def archived(spark, n_files):
     return frame(spark, LOG_FILES, rows)
 
 
+@contextmanager
+def counted_tasks(spark):
+    """Gives a list that, after the block, holds the number of tasks of each stage inside it."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        counts += [tracker.getStageInfo(stage).numTasks for stage in job.stageIds]
+
+
 @pytest.mark.parametrize(("bound", "value"), [("FILES_PER_WRITER", 2), ("BYTES_PER_WRITER", 32)])
 def test_a_larger_archive_is_restored_by_more_tasks(spark, tmp_path, monkeypatch, bound, value):
     monkeypatch.setattr(archive, bound, value, raising=False)
@@ -21,3 +40,14 @@ def test_a_larger_archive_is_restored_by_more_tasks(spark, tmp_path, monkeypatch
     assert len(writers) > spark.sparkContext.defaultParallelism
     contents = {path.parent.name: path.read_text() for path in restored}
     assert contents == {f"file_id={n}": f"Source Port\n{n:04}\n" for n in range(40)}
+
+
+def test_restored_files_are_listed_once_and_many_to_a_task(spark, tmp_path):
+    folder = str(tmp_path / "files")
+    archive.restore_log_files(archived(spark, 200), folder)
+    with counted_tasks(spark) as n_tasks:
+        assert log_csv.absent_headers(spark, folder, []) == set()
+        records = log_csv.read_records(spark, folder)
+    assert len(n_tasks) == 1 and n_tasks[0] <= 50
+    found = records.select(archive.restored_file_id(F.col("file_path")), "record").collect()
+    assert sorted(map(tuple, found)) == [(n, f"{n:04}") for n in range(200)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,22 @@ from vigilog.relational.columns import total
 # Creating a file takes far longer than filling a small one, so a task's share is bounded in both.
 FILES_PER_WRITER = 64
 BYTES_PER_WRITER = 64 * 2**20
+# Spark hands the listing to tasks at the first level that has more than 32 folders.
+MIN_GROUPS = 48
 
 
 def restore_log_files(log_files: DataFrame, folder: str, compression: str | None = None) -> None:
-    """Write each archived CSV file into a subfolder ``file_id=<id>`` of the new ``folder``."""
+    """Write each archived CSV file into ``group=<n>/file_id=<id>`` below the new ``folder``.
+
+    The groups let a reader list many files in one task. Without them it would take a task per file,
+    each with its own report to the driver.
+    """
     n_writers = _n_writers(log_files)
     contents = log_files.select("file_id", "content").repartition(n_writers, "file_id")
-    contents.write.partitionBy("file_id").text(folder, compression)
+    # With a multiple of the writers, each writer fills a few groups of its own.
+    n_groups = n_writers * math.ceil(MIN_GROUPS / n_writers)
+    grouped = contents.withColumn("group", F.pmod(F.hash("file_id"), F.lit(n_groups)))
+    grouped.write.partitionBy("group", "file_id").text(folder, compression)
 
 
 def _n_writers(log_files: DataFrame) -> int:

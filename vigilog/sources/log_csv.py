@@ -144,6 +144,8 @@ def absent_headers(spark: SparkSession, path: str, wanted: Collection[str]) -> s
         found = first_lines.select(F.explode(names)).distinct().collect()
         return set(wanted) - {name for (name,) in found}
 
+    if not wanted:
+        return set()
     lines = spark.read.text(path, recursiveFileLookup=True)
     lines = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
     if not absent_from(constant_rows(spark, "value", lines.first() or [""])):

@@ -106,6 +106,22 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """How many rows each shuffle moved when ``rows`` was collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for position in range(node.children().size()):
+            yield from below(node.children().apply(position))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def executed_plans(spark):
     """Gives a list that, after the block, holds the plan of each action that ran inside it."""

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, physical_plan, settings, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, settings, shuffled_rows, tuples
 from vigilog.relational.lookup import BROADCAST_SETTING, Lookup
 from vigilog.relational.ranking import best_per_key, running_total
 
@@ -56,6 +56,22 @@ def test_every_hot_key_is_salted_however_many_there_are(spark, without_broadcast
     assert sum(n for _, _, n in placed) == 60_000 and len(placed) > 380
 
 
+def test_wide_rows_are_only_shuffled_for_their_rare_keys(spark):
+    rows, table = _skewed_rows(spark), _table(spark)
+    with settings(spark, {BROADCAST_SETTING: 1000}):
+        joined = Lookup.measured(table).attach_to_wide(rows, "key", F.col("key"), ["id"])
+        assert_same_rows(joined, rows.join(table, "key", "left").select(*joined.columns))
+    assert sorted(shuffled_rows(joined))[-1] == rows.where("key IS DISTINCT FROM 7").count()
+
+
+def test_entries_that_nobody_asks_for_do_not_make_wide_rows_move(spark):
+    rows, table = _skewed_rows(spark).where("key IS NULL OR key < 10"), _table(spark)
+    with settings(spark, {BROADCAST_SETTING: 1000}):
+        joined = Lookup.measured(table).attach_to_wide(rows, "key", F.col("key"), ["id"])
+        assert_same_rows(joined, rows.join(table, "key", "left").select(*joined.columns))
+    assert shuffled_rows(joined) == []
+
+
 def test_each_probe_of_an_array_finds_its_row(spark, either_join):
     rows = frame(spark, "id int, keys array<long>", [(1, [11, 900, None, 11]), (2, []), (3, None)])
     found = Lookup.measured(_table(spark)).attach_each(rows, "key", F.col("keys"), "found", "id")

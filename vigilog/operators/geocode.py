@@ -36,7 +36,8 @@ def geocode(log: DataFrame, names: Lookup, *fields: str) -> DataFrame:
 
     The claimed state is often wrong, and ignored. Further ``fields`` of the place are appended.
     """
-    matched = match_city(log, names, *_coordinates(), *fields)
+    places = names.select("name", *_coordinates(), *fields)
+    matched = places.attach_to_wide(log, "name", city_token(F.col("geo_location")), ["row_id"])
     return splice(matched, {"geo_location": ["geo_lat", "geo_lon", "geo_location"]})
 
 

@@ -9,8 +9,10 @@ matters: adaptive execution only switches to a broadcast after it has begun to s
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +65,12 @@ class Lookup:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to send to every executor."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= self._broadcast_bytes
+
+    @property
+    def _broadcast_bytes(self) -> int:
+        settings = self.table.sparkSession.conf
+        return int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def select(self, *columns: Column | str) -> Lookup:
         """Keep or rename some columns. The measured size remains an upper bound."""
@@ -110,6 +116,37 @@ class Lookup:
             conditions.append(where)
         return rows.join(table, conditions, how).drop(*keys)
 
+    def attach_to_wide(
+        self, rows: DataFrame, on: str, probe: Column, spread_by: Sequence[str]
+    ) -> DataFrame:
+        """A left :meth:`attach` for stored ``rows`` that cost more to shuffle than to read again.
+
+        A table that is too large is cut down to the entries that some row's ``probe`` asks for. If
+        these are still too many, the most wanted ones are broadcast, and only the rows that they
+        do not serve are shuffled to the others.
+        """
+        keys = {on: probe}
+        if self.fits_broadcast:
+            return self.attach(rows, keys)
+        demand = rows.groupBy(probe.cast(self.table.schema[on].dataType).alias(on))
+        # Four levels to each doubling make 256 at most, however many rows there are.
+        demand = demand.agg(F.floor(4 * F.log2(F.count("*"))).alias("_level"))
+        wanted = materialize(self.attach(demand, [on], "inner"))
+        entries = wanted.drop("_level")
+        sizes = dict(wanted.groupBy("_level").agg(F.sum(row_bytes(entries))).collect())
+
+        def part(levels: Sequence[int]) -> Lookup:
+            table = wanted.where(F.col("_level").isin(levels)).drop("_level")
+            return Lookup(table, sum(sizes[level] for level in levels))
+
+        levels = sorted(sizes, reverse=True)
+        n_fitting = bisect(list(accumulate(map(sizes.get, levels))), self._broadcast_bytes)
+        if n_fitting in (0, len(levels)):
+            return Lookup(entries, sum(sizes.values())).attach(rows, keys, spread_by=spread_by)
+        common, rare = part(levels[:n_fitting]), part(levels[n_fitting:])
+        others = rare.attach(common.attach(rows, keys, "left_anti"), keys, spread_by=spread_by)
+        return common.attach(rows, keys, "inner").unionByName(others)
+
     def attach_each(
         self, rows: DataFrame, on: str, probes: Column, result: str, row_key: str
     ) -> DataFrame:

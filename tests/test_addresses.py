@@ -8,7 +8,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, frame, log_of, run_sql, stored_rows, tuples
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    log_of,
+    run_sql,
+    shuffled_rows,
+    stored_rows,
+    tuples,
+)
 from vigilog import schemas
 from vigilog.operators import components, hotspots, networks
 from vigilog.operators.geoip import RangeIndex, locate_roles
@@ -184,3 +192,19 @@ def test_hotspots_of_degenerate_points(spark, coordinates):
         spark, "lat double, lon double, n long", [(*c, rng.randint(1, 9)) for c in coordinates]
     )
     _assert_good_hotspots(hotspots.find_hotspots(points).collect())
+
+
+def test_an_address_is_not_shuffled_once_per_prefix_length(spark, without_broadcasts):
+    listed = [ipaddress.ip_network(f"{length}.0.0.0/{length}") for length in range(9, 31)]
+    listed.append(ipaddress.ip_network("30.0.0.0/8"))
+    blocks = frame(spark, schemas.TABLES["ip_blocks"], [{"network": str(n)} for n in listed])
+    texts = [f"{first}.0.0.{last}" for first in range(5, 35) for last in range(0, 200, 10)]
+    points = frame(spark, "address string", [(text,) for text in [*texts, "::1", "none"]])
+    located = networks.locate_in_networks(points, blocks).select("address", "network")
+
+    expected = {"::1": None, "none": None}
+    for text in texts:
+        holders = (str(network) for network in listed if ipaddress.ip_address(text) in network)
+        expected[text] = next(holders, None)
+    assert_same_rows(located, expected.items())
+    assert max(shuffled_rows(located)) < 2.5 * len(texts)

@@ -32,6 +32,7 @@ def _longest_match(points: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
     """Add the most specific network to ``points``, which have ``ip_version`` and ``digits``.
 
     A point probes one key for each prefix length in use, and each probe hits one network at most.
+    Most probes hit none, and are dropped before they would be shuffled.
     """
     networks = Lookup.stored(
         blocks.select(
@@ -50,9 +51,10 @@ def _longest_match(points: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
 
     probes = points.withColumn("length", F.explode_outer(lengths))
     probes = probes.withColumn("prefix", network_prefix(F.col("digits"), F.col("length")))
-    hits = networks.attach(probes, ["ip_version", "length", "prefix"], spread_by=[key])
     # A point's first probe is kept even if it missed, so that unlisted points keep their row.
     is_first = F.col("length").eqNullSafe(F.get(lengths, 0))
+    on = ["ip_version", "length", "prefix"]
+    hits = networks.attach(networks.drop_misses(probes, on, is_first), on, spread_by=[key])
     hits = hits.where(F.col("network").isNotNull() | is_first)
     best = best_per_key(hits, [key], [F.col("network").isNull(), F.desc("length")])
     return best.drop("digits", "length", "prefix")

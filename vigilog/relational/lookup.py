@@ -28,6 +28,9 @@ _KEY_SLOTS = 2**16
 # A table inside an expression is copied to every task, not to every executor, so less of it fits.
 _INLINE_SHARE = 1 / 16
 _LINEAR_SEARCH_ENTRIES = 64
+# A Bloom filter has a 64-bit word for every few rows of its table. A key sets three bits in one.
+_BYTES_PER_FILTER_WORD = 1024
+_MAX_FILTER_WORDS = 2**21
 
 
 def field_bytes(field: StructField) -> Column:
@@ -147,6 +150,28 @@ class Lookup:
         others = rare.attach(common.attach(rows, keys, "left_anti"), keys, spread_by=spread_by)
         return common.attach(rows, keys, "inner").unionByName(others)
 
+    def drop_misses(self, rows: DataFrame, on: Sequence[str], keep: Column) -> DataFrame:
+        """Leave out ``rows`` whose keys the table lacks, before they are shuffled to it.
+
+        A Bloom filter of bounded size decides, so no row with a match is lost and a few without one
+        stay. So do the rows for which ``keep`` holds, and all rows if the table is broadcast.
+        """
+        if self.fits_broadcast:
+            return rows
+        keys = [F.col(name).cast(self.table.schema[name].dataType) for name in on]
+        n_words = min(1 + self.n_bytes // _BYTES_PER_FILTER_WORD, _MAX_FILTER_WORDS)
+        hashed = {"_hash": F.xxhash64(*keys)}
+        word = F.pmod(F.shiftright("_hash", 18), F.lit(n_words))
+        bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {n}) & 63))" for n in (0, 6, 12)))
+        words = self.table.withColumns(hashed).groupBy(word.alias("_word"))
+        words = materialize(words.agg(F.bit_or(bits).alias("_bits")))
+        return (
+            rows.withColumns(hashed)
+            .join(F.broadcast(words), word == F.col("_word"), "left")
+            .where(keep | (F.col("_bits").bitwiseAND(bits) == bits))
+            .drop("_hash", "_word", "_bits")
+        )
+
     def attach_each(
         self, rows: DataFrame, on: str, probes: Column, result: str, row_key: str
     ) -> DataFrame:

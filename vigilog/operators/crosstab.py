@@ -114,13 +114,20 @@ def sheet_headings(cells: DataFrame, sheet_columns: int = SHEET_COLUMNS) -> Iter
         yield headings
 
 
-def as_matrix(cells: DataFrame, headings: Sequence[str]) -> DataFrame:
+def as_matrix(cells: DataFrame, headings: Sequence[str] | str) -> DataFrame:
     """One sheet of a crosstab: ``row_value``, and a column for each of its :func:`sheet_headings`.
 
     Every row has a cell for every heading, so its sorted cells line up without a pivot. If the
     cells are stored in the order of ``col_value``, only this sheet's part of them is read. A value
     that Spark could not tell from an earlier column's name gets underscores appended.
+
+    One of the :func:`percent_tables` that fits a single sheet can be asked for by its name instead.
     """
+    if isinstance(headings, str):
+        cells = cells.where(F.col("crosstab") == headings)
+        headings, *further = islice(sheet_headings(cells), 2)
+        if further:
+            raise ValueError("the crosstab needs several sheets; pass the headings of each")
     if not headings:
         return cells.select("row_value")
     in_order = F.sort_array(F.collect_list(F.struct("col_value", "pct")))["pct"]

@@ -5,11 +5,13 @@ from dataclasses import replace
 
 import pytest
 
-from tests.helpers import assert_matches_sql, file_stamps, run_sql, tuples
+from tests.helpers import assert_matches_sql, executed_plans, file_stamps, run_sql, settings, tuples
 from vigilog.plans import enrichment
 from vigilog.plans.enrichment import EnrichmentPaths, run_enrichment
 from vigilog.plans.ingest import Ingested
 from vigilog.queries import jobs_sql, packets_sql, places_sql
+from vigilog.queries.lookups import place_names
+from vigilog.relational.lookup import BROADCAST_SETTING
 from vigilog.sources.tables import InputError, load
 
 
@@ -156,3 +158,15 @@ def test_every_packet_is_saved_as_valid_or_invalid(spark, awkward_dir, tmp_path)
     invalid = tuples(split.table, "row_id")
     assert sorted(valid + invalid) == sorted(tuples(log, "row_id"))
     assert split.figures == {"n_valid": len(valid), "n_invalid": len(invalid)}
+
+
+def test_a_resumed_run_with_many_names_shuffles_no_payloads(spark, tiny_dir, paths, tmp_path):
+    too_little = {BROADCAST_SETTING: place_names(spark, tiny_dir).n_bytes - 1}
+    with settings(spark, too_little), executed_plans(spark) as plans:
+        run_enrichment(spark, paths, str(tmp_path), skip=[2, 3])
+        resumed = run_enrichment(spark, paths, str(tmp_path), resume=True)
+    steps = [step for plan in plans for step in plan.split("\n\n")]
+    shuffles = [step for step in steps if ") Exchange\n" in step]
+    assert shuffles and not any("payload#" in step for step in shuffles)
+    assert resumed.computed == (2, 3)
+    assert_matches_sql(resumed.table, jobs_sql.ENRICH_LOG, tiny_dir)

@@ -3,6 +3,7 @@
 import csv
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_matches_sql, executed_plans, file_stamps, run_sql, settings, tuples
@@ -170,3 +171,21 @@ def test_a_resumed_run_with_many_names_shuffles_no_payloads(spark, tiny_dir, pat
     assert shuffles and not any("payload#" in step for step in shuffles)
     assert resumed.computed == (2, 3)
     assert_matches_sql(resumed.table, jobs_sql.ENRICH_LOG, tiny_dir)
+
+
+def test_tables_are_saved_with_zstandard_unless_the_session_names_a_codec(
+    spark, tiny_dir, paths, tmp_path
+):
+    def codecs(stage):
+        tables = enrichment.STAGE_TABLES[stage]
+        parts = [pq.read_metadata(p) for t in tables for p in (tmp_path / t).glob("*.parquet")]
+        return {part.row_group(0).column(0).compression for part in parts if part.num_rows}
+
+    run_enrichment(spark, paths, str(tmp_path))
+    assert codecs(1) == codecs(2) == codecs(3) == {"ZSTD"}
+
+    (tmp_path / "log_stage_2" / "_SUCCESS").unlink()
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        resumed = run_enrichment(spark, paths, str(tmp_path), resume=True)
+    assert codecs(1) == {"ZSTD"} and codecs(2) == codecs(3) == {"SNAPPY"}
+    assert_matches_sql(resumed.table, jobs_sql.ENRICH_LOG, tiny_dir)

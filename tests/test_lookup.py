@@ -64,6 +64,19 @@ def test_wide_rows_are_only_shuffled_for_their_rare_keys(spark):
     assert sorted(shuffled_rows(joined))[-1] == rows.where("key IS DISTINCT FROM 7").count()
 
 
+def test_wide_rows_are_only_sorted_if_a_partition_cannot_hold_its_entries(spark):
+    rows, table = _skewed_rows(spark), _table(spark)
+    for wide, limit, is_sorted in (
+        (rows, 10_000, False),
+        (rows.where("id % 3 != 0"), 10_000, False),
+        (rows, 1000, True),
+    ):
+        with settings(spark, {BROADCAST_SETTING: limit}):
+            joined = Lookup.measured(table).attach_to_wide(wide, "key", F.col("key"), ["id"])
+            assert_same_rows(joined, wide.join(table, "key", "left").select(*joined.columns))
+        assert shuffled_rows(joined) and ("Sort" in physical_plan(joined)) == is_sorted
+
+
 def test_entries_that_nobody_asks_for_do_not_make_wide_rows_move(spark):
     rows, table = _skewed_rows(spark).where("key IS NULL OR key < 10"), _table(spark)
     with settings(spark, {BROADCAST_SETTING: 1000}):

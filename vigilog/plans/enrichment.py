@@ -32,6 +32,7 @@ STAGE_TABLES = {
     3: ("log_stage_3", "payload_audit"),
 }
 _START_MARKER = "_RUN_STARTED"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _USED_COLUMNS = ("ts", "geo_location", "payload", "packet_length", "packet_type", "protocol")
 
 
@@ -77,7 +78,7 @@ def save_gazetteer(
     placed = gazetteer.attach_state(places, regions, prefix)
     cities = gazetteer.clean_places(placed, max_population).orderBy(*gazetteer.largest_first())
     actions = {
-        "table": lambda: save(cities, child(output, "gazetteer")),
+        "table": lambda: _save_compactly(cities, child(output, "gazetteer")),
         "figures": lambda: dict(gazetteer.cleaning_audit(placed, max_population).collect()),
     }
     saved = Saved(**run_together(places.sparkSession, actions))
@@ -85,11 +86,20 @@ def save_gazetteer(
     return saved
 
 
+def _save_compactly(rows: DataFrame, path: str) -> DataFrame:
+    """Save ``rows`` with Zstandard, unless the session names a codec.
+
+    The job stores every payload four times, and with Spark's default a log is nearly half as large
+    again.
+    """
+    return save(rows, path, compression=rows.sparkSession.conf.get(_CODEC_SETTING, "zstd"))
+
+
 def _save_observed(rows: DataFrame, path: str, figures: Mapping[str, Column]) -> Saved:
     """Save ``rows`` and take the aggregates in ``figures`` while they are being written."""
     observation = Observation()
     named = (figure.alias(name) for name, figure in figures.items())
-    return Saved(save(rows.observe(observation, *named), path), observation.get)
+    return Saved(_save_compactly(rows.observe(observation, *named), path), observation.get)
 
 
 def save_geocoded(located: DataFrame, output: str) -> Saved:
@@ -104,7 +114,7 @@ def save_geocoded(located: DataFrame, output: str) -> Saved:
         "pct_missing": F.try_divide(100 * n_missing, n_records),
     }
     geocoded = _save_observed(coordinates, child(output, "geocoded"), coverage)
-    save(geocode.unresolved(geocoded.table), child(output, "unresolved"))
+    _save_compactly(geocode.unresolved(geocoded.table), child(output, "unresolved"))
     logger.info("geocoding coverage: %s", geocoded.figures)
     return geocoded
 
@@ -166,7 +176,7 @@ def run_enrichment(
 
     compute = {
         1: geocode_stage,
-        2: lambda log: Saved(save(features.split_datetime(log), child(output, "log_stage_2")), {}),
+        2: lambda log: _save_with_split_time(log, output),
         3: lambda log: _save_with_audit(log, output),
     }
 
@@ -205,13 +215,17 @@ def _save_with_coordinates(
     log: DataFrame, cities: DataFrame, aliases: DataFrame, output: str
 ) -> Saved:
     names = Lookup.stored(gazetteer.name_lookup(cities, aliases))
-    located = save(geocode.geocode(log, names), child(output, "log_stage_1"))
+    located = _save_compactly(geocode.geocode(log, names), child(output, "log_stage_1"))
     return Saved(located, save_geocoded(located, output).figures)
 
 
+def _save_with_split_time(log: DataFrame, output: str) -> Saved:
+    return Saved(_save_compactly(features.split_datetime(log), child(output, "log_stage_2")), {})
+
+
 def _save_with_audit(log: DataFrame, output: str) -> Saved:
     writes = {
-        "table": lambda: save(log, child(output, "log_stage_3")),
+        "table": lambda: _save_compactly(log, child(output, "log_stage_3")),
         "figures": lambda: save_payload_audit(log, output).figures,
     }
     return Saved(**run_together(log.sparkSession, writes))

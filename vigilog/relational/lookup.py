@@ -75,6 +75,12 @@ class Lookup:
         settings = self.table.sparkSession.conf
         return int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
+    @property
+    def _fits_partitions(self) -> bool:
+        """Whether an even share of the table for each shuffle partition would fit a broadcast."""
+        n_partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.n_bytes <= n_partitions * self._broadcast_bytes
+
     def select(self, *columns: Column | str) -> Lookup:
         """Keep or rename some columns. The measured size remains an upper bound."""
         return replace(self, table=self.table.select(*columns))
@@ -88,6 +94,7 @@ class Lookup:
         where: Column | None = None,
         spread_by: Sequence[str] = (),
         traffic: DataFrame | None = None,
+        avoid_sort: bool = False,
     ) -> DataFrame:
         """Join ``rows`` to the table and add the table's other columns.
 
@@ -98,6 +105,8 @@ class Lookup:
             spread_by: Columns that differ among rows with the same key; their hash is the salt,
                 so a retried task salts as the lost one did. Leave it out if keys are unique.
             traffic: A cheaper table than ``rows`` with the same keys, in which to find hot ones.
+            avoid_sort: Let shuffled ``rows`` stream past their partition's share of the table, if
+                that fits in memory, so that they are not sorted and spilled. For unique keys.
         """
         probes = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
         schema = self.table.schema
@@ -112,7 +121,8 @@ class Lookup:
             table = table.withColumn("_salt", F.explode(every_salt))
             keys["_salt"] = F.pmod(F.xxhash64(*spread_by), _n_salts(salts, slot)).cast("int")
         # The measurement overrules Spark's own estimate either way.
-        table = F.broadcast(table) if broadcast else table.hint("merge")
+        strategy = "shuffle_hash" if avoid_sort and self._fits_partitions else "merge"
+        table = F.broadcast(table) if broadcast else table.hint(strategy)
 
         conditions = [F.col(name) == probe for name, probe in keys.items()]
         if where is not None:
@@ -126,7 +136,7 @@ class Lookup:
 
         A table that is too large is cut down to the entries that some row's ``probe`` asks for. If
         these are still too many, the most wanted ones are broadcast, and only the rows that they
-        do not serve are shuffled to the others.
+        do not serve are shuffled to the others. The table should be unique ``on`` its key column.
         """
         keys = {on: probe}
         if self.fits_broadcast:
@@ -145,9 +155,11 @@ class Lookup:
         levels = sorted(sizes, reverse=True)
         n_fitting = bisect(list(accumulate(map(sizes.get, levels))), self._broadcast_bytes)
         if n_fitting in (0, len(levels)):
-            return Lookup(entries, sum(sizes.values())).attach(rows, keys, spread_by=spread_by)
+            whole = Lookup(entries, sum(sizes.values()))
+            return whole.attach(rows, keys, spread_by=spread_by, avoid_sort=True)
         common, rare = part(levels[:n_fitting]), part(levels[n_fitting:])
-        others = rare.attach(common.attach(rows, keys, "left_anti"), keys, spread_by=spread_by)
+        unserved = common.attach(rows, keys, "left_anti")
+        others = rare.attach(unserved, keys, spread_by=spread_by, avoid_sort=True)
         return common.attach(rows, keys, "inner").unionByName(others)
 
     def drop_misses(self, rows: DataFrame, on: Sequence[str], keep: Column) -> DataFrame:

@@ -58,13 +58,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, path, schemas.TABLES[name])
 
 
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write ``rows`` as Parquet in place of the old table, and return them read back."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path, partitionBy=list(partition_by) or None)
+        .parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     )
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

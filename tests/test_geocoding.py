@@ -4,19 +4,26 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import (
+    AS_IF_LARGE,
+    assert_matches_sql,
     assert_same_rows,
+    executed_plans,
     frame,
     log_of,
+    physical_plan,
     run_sql,
+    settings,
+    shuffled_rows,
     stored_rows,
     tuples,
     write_tables,
 )
 from vigilog.operators import spelling
 from vigilog.queries import places, places_sql
-from vigilog.relational.lookup import Lookup
+from vigilog.relational.lookup import BROADCAST_SETTING, Lookup
 
 # Location, then the place found by city or alias, then the strategy and place of the cascade.
 CLAIMS = [
@@ -71,6 +78,74 @@ def test_the_cascade_takes_the_first_strategy_that_matches(spark, towns):
     assert_same_rows(found, [(i, *claim[2:]) for i, claim in enumerate(CLAIMS)])
 
 
+# Room for about forty locations, and too little for the lookups of 300 hamlets.
+SMALL_BROADCASTS = {**AS_IF_LARGE, BROADCAST_SETTING: 10_000}
+HAMLETS = [f"Hamlet {number}" for number in range(300)]
+
+
+def _among_hamlets(folder, towns, locations):
+    """The towns and many more places, with a log in which every row id comes twice."""
+    hamlets = [(100 + i, name, 100.0 + i, 0.0, "01", 5) for i, name in enumerate(HAMLETS)]
+    return write_tables(
+        folder,
+        places=stored_rows(towns, "places") + hamlets + [(7, None, 7.0, 0.0, "01", 5)],
+        admin_regions=stored_rows(towns, "admin_regions"),
+        alternate_names=stored_rows(towns, "alternate_names") * 2 + [(1, None, None)],
+        attack_log=[{"row_id": i // 2, "geo_location": text} for i, text in enumerate(locations)],
+    )
+
+
+def test_the_cascade_only_shuffles_records_of_rare_locations(spark, towns, tmp_path):
+    rare = [f"{name}, West" for name in HAMLETS] * 3
+    data = _among_hamlets(tmp_path, towns, [claim[0] for claim in CLAIMS] * 500 + rare)
+    with settings(spark, SMALL_BROADCASTS):
+        found = places.geocode_cascade(spark, data)
+        assert len(found.collect()) == 500 * len(CLAIMS) + len(rare)
+    assert max(shuffled_rows(found)) == len(rare)
+    assert "Sort" not in physical_plan(found)
+
+
+def test_a_log_of_few_locations_is_not_shuffled_to_a_large_gazetteer(spark, towns, tmp_path):
+    data = _among_hamlets(tmp_path, towns, [claim[0] for claim in CLAIMS])
+    with settings(spark, SMALL_BROADCASTS):
+        found = places.geocode_cascade(spark, data).select("row_id", "matched_by", "geonameid")
+        assert_same_rows(found, [(i // 2, *claim[2:]) for i, claim in enumerate(CLAIMS)])
+    assert shuffled_rows(found) == []
+
+
+@pytest.mark.parametrize("kind", ["frequent", "rare", "even", "only nulls", "empty"])
+def test_a_location_is_resolved_alike_however_often_it_is_claimed(spark, towns, tmp_path, kind):
+    odd = CLAIMS + [(text, None, "unresolved", None) for text in ("", ", ", ", West")]
+    plain = [(f"West, {name}", None, "swapped", 100 + i) for i, name in enumerate(HAMLETS)]
+    claims = {
+        "frequent": odd * 20 + plain,
+        "rare": odd + plain + plain[:5] * 20,
+        "even": odd + plain,
+        "only nulls": [(None, None, "unresolved", None)] * 3,
+        "empty": [],
+    }[kind]
+    data = _among_hamlets(tmp_path, towns, [claim[0] for claim in claims])
+    with settings(spark, SMALL_BROADCASTS):
+        found = places.geocode_cascade(spark, data).select("row_id", "matched_by", "geonameid")
+        assert_same_rows(found, [(i // 2, *claim[2:]) for i, claim in enumerate(claims)])
+
+
+def test_a_city_that_many_rare_locations_share_is_spread_over_the_tasks(spark, towns, tmp_path):
+    streets = [f"Xan, Street {number}" for number in range(4000)]
+    data = _among_hamlets(tmp_path, towns, streets + ["Yor"] * 50)
+    with settings(spark, SMALL_BROADCASTS):
+        found = places.geocode_cascade(spark, data)
+        sizes = found.groupBy(F.spark_partition_id()).agg(F.count("geonameid")).collect()
+    assert sum(n for _, n in sizes) == 4050 and max(n for _, n in sizes) < 4050 / 3
+
+
+def test_the_cascade_joins_nothing_to_find_its_hot_keys(spark, towns, without_broadcasts):
+    with executed_plans(spark) as plans:
+        found = places.geocode_cascade(spark, towns)
+    assert not any("attack_log.parquet" in plan and "Join" in plan for plan in plans)
+    assert_matches_sql(found, places_sql.GEOCODE_CASCADE, towns)
+
+
 def _within(a, b, edits):
     """Whether at most ``edits`` edits turn ``a`` into ``b``."""
     if edits < abs(len(a) - len(b)):

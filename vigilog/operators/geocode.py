@@ -15,6 +15,7 @@ from vigilog.operators.gazetteer import all_names, largest_first
 from vigilog.relational.columns import fan_out, splice, stack, total
 from vigilog.relational.lookup import Lookup
 from vigilog.relational.ranking import best_per_key, share_within, top_per_group
+from vigilog.workspace import materialize
 
 UNRESOLVED = "unresolved"
 
@@ -24,11 +25,18 @@ def _coordinates() -> list[Column]:
 
 
 def match_city(
-    rows: DataFrame, names: Lookup, *fields: Column | str, spread_by: Sequence[str] = ("row_id",)
+    rows: DataFrame,
+    names: Lookup,
+    *fields: Column | str,
+    spread_by: Sequence[str] = ("row_id",),
+    **options: object,
 ) -> DataFrame:
-    """Add ``fields`` of the entry in ``names`` that is called exactly like the claimed city."""
-    city = city_token(F.col("geo_location"))
-    return names.select("name", *fields).attach(rows, {"name": city}, spread_by=spread_by)
+    """Add ``fields`` of the entry in ``names`` that is called exactly like the claimed city.
+
+    The ``options`` are those of :meth:`Lookup.attach`.
+    """
+    city = {"name": city_token(F.col("geo_location"))}
+    return names.select("name", *fields).attach(rows, city, spread_by=spread_by, **options)
 
 
 def geocode(log: DataFrame, names: Lookup, *fields: str) -> DataFrame:
@@ -60,8 +68,8 @@ def _unpack(rows: DataFrame, *matches: str) -> DataFrame:
     )
 
 
-def _match_pair(rows: DataFrame, gazetteer: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``by_pair``. Both orders of name and state share a lookup, so one join tries both."""
+def _pair_lookup(gazetteer: DataFrame) -> Lookup:
+    """Both orders of name and state share a lookup, so one join tries both."""
     name, state = F.col("name"), F.col("state")
     spellings = fan_out(
         [
@@ -71,15 +79,20 @@ def _match_pair(rows: DataFrame, gazetteer: DataFrame, spread_by: Sequence[str])
     )
     pairs = gazetteer.dropna(subset="state").select(spellings)
     pairs = best_per_key(pairs, ["first", "second"], [F.col("by_pair.matched_by") == "swapped"])
+    return Lookup.stored(pairs)
+
+
+def _match_pair(
+    rows: DataFrame, pairs: Lookup, spread_by: Sequence[str], **options: object
+) -> DataFrame:
+    """Add ``by_pair``, the match of both pieces of the claimed location."""
     first, second = split_location(F.col("geo_location"))
-    return Lookup.stored(pairs).attach(
-        rows, {"first": first, "second": second}, spread_by=spread_by
-    )
+    return pairs.attach(rows, {"first": first, "second": second}, spread_by=spread_by, **options)
 
 
 def geocode_city_state(log: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Match city and state together, also when swapped; ``matched_by`` says which it was."""
-    return _unpack(_match_pair(log, gazetteer, ["row_id"]), "by_pair")
+    return _unpack(_match_pair(log, _pair_lookup(gazetteer), ["row_id"]), "by_pair")
 
 
 def geocode_cascade(log: DataFrame, gazetteer: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -90,10 +103,61 @@ def geocode_cascade(log: DataFrame, gazetteer: DataFrame, aliases: DataFrame) ->
         all_names(gazetteer, aliases), ["name"], [is_alias, "historic", *largest_first()]
     )
     names = Lookup.stored(best.select("name", _match(strategy).alias("by_name")))
-    matched = match_city(_match_pair(log, gazetteer, ["row_id"]), names, "by_name")
+    pairs = _pair_lookup(gazetteer)
+    if pairs.fits_broadcast and names.fits_broadcast:
+        return _cascade(log, pairs, names, ["row_id"], traffic=log)
+    return _cascade_by_frequency(log, pairs, names)
+
+
+def _cascade(
+    rows: DataFrame, pairs: Lookup, names: Lookup, spread_by: Sequence[str], traffic: DataFrame
+) -> DataFrame:
+    """Add the best match. Hot keys are counted in ``traffic``, so the first join runs only once."""
+    options = {"spread_by": spread_by, "traffic": traffic, "avoid_sort": True}
+    matched = match_city(_match_pair(rows, pairs, **options), names, "by_name", **options)
     return _unpack(matched, "by_pair", "by_name")
 
 
+def _cascade_by_frequency(log: DataFrame, pairs: Lookup, names: Lookup) -> DataFrame:
+    """:func:`_cascade` for lookups that are too large to broadcast.
+
+    The most frequent locations are resolved once each, and their answers are broadcast. Only the
+    records that claim another location are shuffled to the lookups.
+    """
+    claims = log.dropna(subset="geo_location")
+    counts = materialize(claims.groupBy("geo_location").agg(F.count("*").alias("n")))
+    frequent, rare = Lookup.most_frequent(counts, "n")
+    if not frequent.n_bytes:
+        return _cascade(log, pairs, names, ["row_id"], traffic=log)
+
+    answered = (
+        _answers(frequent, pairs, names)
+        .attach(log, ["geo_location"], spread_by=["row_id"])
+        .where(F.col("matched_by").isNotNull() | F.col("geo_location").isNull())
+        .fillna({"matched_by": UNRESOLVED})
+    )
+    if rare.isEmpty():
+        return answered
+    # Many rare locations can still share a city. Their counts show that without reading the log.
+    repeated = F.array_repeat("geo_location", F.col("n").cast("int"))
+    traffic = rare.select(F.explode(repeated).alias("geo_location"))
+    others = frequent.attach(claims, ["geo_location"], "left_anti")
+    return answered.union(_cascade(others, pairs, names, ["row_id"], traffic))
+
+
+def _answers(locations: Lookup, pairs: Lookup, names: Lookup) -> Lookup:
+    """Resolve a few ``locations``. The lookups are cut down to them, and so are not shuffled."""
+    first, second = split_location(F.col("geo_location"))
+    city = city_token(F.col("geo_location"))
+    asked = locations.select(first.alias("first"), second.alias("second"), city.alias("name"))
+    few_pairs = Lookup.stored(asked.attach(pairs.table, ["first", "second"], "left_semi"))
+    few_names = Lookup.stored(asked.attach(names.table, ["name"], "left_semi"))
+    # Stored in between, so that no task holds both lookups.
+    paired = materialize(_match_pair(locations.table, few_pairs, ["geo_location"]))
+    matched = match_city(paired, few_names, "by_name", spread_by=["geo_location"])
+    return Lookup.stored(_unpack(matched, "by_pair", "by_name"))
+
+
 def location_origins(log: DataFrame, names: Lookup) -> DataFrame:
     """Each distinct location with its ``n`` records, ``city`` and the ``origin`` of its match."""
     locations = log.groupBy("geo_location").agg(F.count("*").alias("n"))
@@ -114,7 +178,8 @@ def coverage(log: DataFrame, gazetteer: DataFrame, names: Lookup) -> DataFrame:
         "city": names.table.where(origin == "primary"),
         "city_and_alias": names.table,
     }
-    outcomes = _match_pair(location_origins(log, names), gazetteer, ["geo_location"]).select(
+    paired = _match_pair(location_origins(log, names), _pair_lookup(gazetteer), ["geo_location"])
+    outcomes = paired.select(
         fan_out({"strategy": name, "missing": miss} for name, miss in misses.items()), "city", "n"
     )
     sizes = (

@@ -27,6 +27,8 @@ ROW_OVERHEAD_BYTES = 32
 _KEY_SLOTS = 2**16
 # A table inside an expression is copied to every task, not to every executor, so less of it fits.
 _INLINE_SHARE = 1 / 16
+# Keys that are broadcast with what was looked up for them must leave room for it.
+_KEY_SHARE = 1 / 4
 _LINEAR_SEARCH_ENTRIES = 64
 # A Bloom filter has a 64-bit word for every few rows of its table. A key sets three bits in one.
 _BYTES_PER_FILTER_WORD = 1024
@@ -65,6 +67,19 @@ class Lookup:
         """Compute a derived table once, then measure it."""
         return cls.measured(materialize(table))
 
+    @classmethod
+    def most_frequent(cls, counts: DataFrame, n: str) -> tuple[Lookup, DataFrame]:
+        """The keys with the largest stored counts ``n``, few enough to broadcast.
+
+        The ``counts`` of all other keys are returned with them.
+        """
+        keys, level = counts.drop(n), _level_of(F.col(n))
+        sizes = dict(counts.groupBy(level).agg(F.sum(row_bytes(keys))).collect())
+        whole = cls(keys, sum(sizes.values()))
+        top = _top_levels(sizes, _KEY_SHARE * whole._broadcast_bytes)
+        frequent = materialize(counts.where(level.isin(top)).drop(n))
+        return cls(frequent, sum(map(sizes.get, top))), counts.where(~level.isin(top))
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to send to every executor."""
@@ -142,8 +157,7 @@ class Lookup:
         if self.fits_broadcast:
             return self.attach(rows, keys)
         demand = rows.groupBy(probe.cast(self.table.schema[on].dataType).alias(on))
-        # Four levels to each doubling make 256 at most, however many rows there are.
-        demand = demand.agg(F.floor(4 * F.log2(F.count("*"))).alias("_level"))
+        demand = demand.agg(_level_of(F.count("*")).alias("_level"))
         wanted = materialize(self.attach(demand, [on], "inner"))
         entries = wanted.drop("_level")
         sizes = dict(wanted.groupBy("_level").agg(F.sum(row_bytes(entries))).collect())
@@ -153,7 +167,7 @@ class Lookup:
             return Lookup(table, sum(sizes[level] for level in levels))
 
         levels = sorted(sizes, reverse=True)
-        n_fitting = bisect(list(accumulate(map(sizes.get, levels))), self._broadcast_bytes)
+        n_fitting = len(_top_levels(sizes, self._broadcast_bytes))
         if n_fitting in (0, len(levels)):
             whole = Lookup(entries, sum(sizes.values()))
             return whole.attach(rows, keys, spread_by=spread_by, avoid_sort=True)
@@ -222,6 +236,17 @@ class Lookup:
         return find
 
 
+def _level_of(count: Column) -> Column:
+    """Four levels to each doubling make 256 at most, however many rows there are."""
+    return F.floor(4 * F.log2(count))
+
+
+def _top_levels(sizes: Mapping[int, int], n_bytes: float) -> list[int]:
+    """The highest levels whose ``sizes`` add up to ``n_bytes`` at most."""
+    levels = sorted(sizes, reverse=True)
+    return levels[: bisect(list(accumulate(map(sizes.get, levels))), n_bytes)]
+
+
 def _slot_of(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS)).cast("int")
 

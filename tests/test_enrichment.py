@@ -6,13 +6,22 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, executed_plans, file_stamps, run_sql, settings, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    executed_plans,
+    file_stamps,
+    frame,
+    run_sql,
+    settings,
+    tuples,
+)
+from vigilog import schemas
 from vigilog.plans import enrichment
 from vigilog.plans.enrichment import EnrichmentPaths, run_enrichment
 from vigilog.plans.ingest import Ingested
 from vigilog.queries import jobs_sql, packets_sql, places_sql
 from vigilog.queries.lookups import place_names
-from vigilog.relational.lookup import BROADCAST_SETTING
+from vigilog.relational.lookup import BROADCAST_SETTING, Lookup
 from vigilog.sources.tables import InputError, load
 
 
@@ -173,6 +182,43 @@ def test_a_resumed_run_with_many_names_shuffles_no_payloads(spark, tiny_dir, pat
     assert_matches_sql(resumed.table, jobs_sql.ENRICH_LOG, tiny_dir)
 
 
+def test_the_places_are_cleaned_once_and_not_read_again_for_their_size(spark, paths, tmp_path):
+    with executed_plans(spark) as plans:
+        run_enrichment(spark, paths, str(tmp_path), skip=[2, 3])
+        run_enrichment(spark, paths, str(tmp_path), resume=True)
+    over_places = [plan for plan in plans if "places.parquet" in plan]
+    assert sum("hashpartitioning" in plan for plan in over_places) == 1
+    assert not any("rangepartitioning" in plan for plan in over_places)
+    assert sum(str(tmp_path / "gazetteer") in plan for plan in plans) == 1
+
+
+def test_the_figures_of_the_gazetteer_equal_those_of_separate_passes(spark, any_dir, tmp_path):
+    places, regions = load(spark, any_dir, "places"), load(spark, any_dir, "admin_regions")
+    saved = enrichment.save_gazetteer(places, regions, str(tmp_path))
+    assert saved.figures == dict(run_sql(places_sql.GAZETTEER_CLEANING_AUDIT, any_dir)[1])
+    assert saved.n_bytes == Lookup.measured(saved.table.drop("name", "admin1_code")).n_bytes
+
+
+@pytest.mark.parametrize(("cap", "kept", "duplicate", "above_cap"), [(9, 2, 2, 0), (0, 0, 0, 4)])
+def test_repeated_and_nameless_places_are_accounted_for(
+    spark, tmp_path, cap, kept, duplicate, above_cap
+):
+    rows = [(1, "Xan", "01", 5), (1, "Xan", "01", 5), (2, None, None, 7), (3, None, None, 6)]
+    rows += [(4, "Yor", "01", None), (5, "Yor", "01", 0), (6, None, None, 0)]
+    places = frame(spark, schemas.PLACES, [(i, name, 0.0, 0.0, *rest) for i, name, *rest in rows])
+    regions = frame(spark, schemas.ADMIN_REGIONS, [("IN.01", "West", "West", 91)])
+    saved = enrichment.save_gazetteer(places, regions, str(tmp_path), max_population=cap)
+    assert tuples(saved.table, "geonameid") == [(1,), (2,)][:kept]
+    assert saved.figures == {
+        "zero_without_state": 1,
+        "zero_with_state": 1,
+        "above_cap": above_cap,
+        "null_population": 1,
+        "duplicate": duplicate,
+        "kept": kept,
+    }
+
+
 def test_tables_are_saved_with_zstandard_unless_the_session_names_a_codec(
     spark, tiny_dir, paths, tmp_path
 ):

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.locations import normalize_region_code
-from vigilog.relational.columns import stack
-from vigilog.relational.lookup import Lookup
+from vigilog.relational.columns import stack, total
+from vigilog.relational.lookup import Lookup, row_bytes
 from vigilog.relational.ranking import best_per_key, top_per_group
 from vigilog.relational.statistics import describe_groups
 
 HOME_PREFIX = "IN."
 # Entries with more inhabitants than this are whole regions, not cities.
 MAX_CITY_POPULATION = 30_000_000
+_PLACE_FIELDS = ("lat", "lon", "population", "state")
 
 
 def largest_first() -> list[Column]:
@@ -47,11 +48,19 @@ def clean_places(places: DataFrame, max_population: int = MAX_CITY_POPULATION) -
     return best_per_key(places.where(_is_city(max_population)), ["name", "state"], largest_first())
 
 
-def cleaning_audit(places: DataFrame, max_population: int = MAX_CITY_POPULATION) -> DataFrame:
-    """How many places each rule of :func:`clean_places` drops, and how many it keeps."""
+def cleaning_audit(
+    places: DataFrame, max_population: int = MAX_CITY_POPULATION, n_cities: int | None = None
+) -> DataFrame:
+    """How many places each rule of :func:`clean_places` drops, and how many it keeps.
+
+    If the gazetteer is known to have ``n_cities`` rows, the places are not shuffled to count them.
+    """
     population, has_state = F.col("population"), F.col("state").isNotNull()
     is_city = _is_city(max_population)
-    n_kept = F.count_distinct(F.when(is_city, F.struct("name", "state")))
+    if n_cities is None:
+        n_kept = F.count_distinct(F.when(is_city, F.struct("name", "state")))
+    else:
+        n_kept = F.lit(n_cities).cast("long")
     counts = places.agg(
         F.count_if((population == 0) & ~has_state).alias("zero_without_state"),
         F.count_if((population == 0) & has_state).alias("zero_with_state"),
@@ -98,9 +107,15 @@ def historic_name_count(aliases: DataFrame) -> DataFrame:
     return aliases.agg(F.count("*").alias("n_aliases"), n_historic.alias("n_historic"))
 
 
-def aliases_in_gazetteer(aliases: DataFrame, gazetteer: DataFrame, *fields: str) -> DataFrame:
-    """The aliases whose place is in the gazetteer, with the given ``fields`` of that place."""
-    places = Lookup.measured(gazetteer.select("geonameid", *fields))
+def aliases_in_gazetteer(
+    aliases: DataFrame, gazetteer: DataFrame, *fields: str, n_bytes: int | None = None
+) -> DataFrame:
+    """The aliases whose place is in the gazetteer, with the given ``fields`` of that place.
+
+    The ids and these fields are read once more to be measured, unless ``n_bytes`` is their size.
+    """
+    table = gazetteer.select("geonameid", *fields)
+    places = Lookup.measured(table) if n_bytes is None else Lookup(table, n_bytes)
     return places.attach(aliases, ["geonameid"], "inner", spread_by=["alt_name"])
 
 
@@ -109,17 +124,25 @@ def primary_names(gazetteer: DataFrame) -> DataFrame:
     return best_per_key(gazetteer, ["name"], largest_first())
 
 
-def all_names(gazetteer: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every name of every place, with its ``origin`` and whether it is ``historic``."""
-    place = ["lat", "lon", "population", "state"]
+def place_bytes(gazetteer: DataFrame) -> Column:
+    """An aggregate over the gazetteer: the size of what :func:`all_names` joins to the aliases."""
+    return total(row_bytes(gazetteer.select("geonameid", *_PLACE_FIELDS)))
+
+
+def all_names(gazetteer: DataFrame, aliases: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Every name of every place, with its ``origin`` and whether it is ``historic``.
+
+    Here and below, ``n_bytes`` is the gazetteer's :func:`place_bytes`, if that is already known.
+    """
     own = gazetteer.withColumns({"origin": F.lit("primary"), "historic": F.lit(False)})
-    other = aliases_in_gazetteer(aliases.dropna(subset="alt_name"), gazetteer, *place).withColumns(
+    named = aliases.dropna(subset="alt_name")
+    other = aliases_in_gazetteer(named, gazetteer, *_PLACE_FIELDS, n_bytes=n_bytes).withColumns(
         {"name": F.col("alt_name"), "origin": F.lit("alias"), "historic": is_historic()}
     )
-    return stack([own, other]).select("name", "origin", "historic", "geonameid", *place)
+    return stack([own, other]).select("name", "origin", "historic", "geonameid", *_PLACE_FIELDS)
 
 
-def name_lookup(gazetteer: DataFrame, aliases: DataFrame) -> DataFrame:
+def name_lookup(gazetteer: DataFrame, aliases: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """One place for each known name. A primary name beats an alias whatever the populations."""
     order = [F.col("origin") != "primary", *largest_first()]
-    return best_per_key(all_names(gazetteer, aliases).drop("historic"), ["name"], order)
+    return best_per_key(all_names(gazetteer, aliases, n_bytes).drop("historic"), ["name"], order)

@@ -22,7 +22,7 @@ from vigilog.relational.lookup import Lookup
 from vigilog.sources import files
 from vigilog.sources.files import child
 from vigilog.sources.tables import finished_at, is_complete, save, table_path
-from vigilog.workspace import run_together
+from vigilog.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +60,14 @@ class Saved:
     figures: dict[str, float | None]
 
 
+@dataclass(frozen=True)
+class SavedGazetteer(Saved):
+    """The gazetteer, with the checkpoint of its ``cities`` and their ``gazetteer.place_bytes``."""
+
+    cities: DataFrame
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class EnrichmentRun(Saved):
     """The log after the last stage, with the numbers of the stages that this run computed."""
@@ -73,15 +81,24 @@ def save_gazetteer(
     output: str,
     prefix: str = gazetteer.HOME_PREFIX,
     max_population: int = gazetteer.MAX_CITY_POPULATION,
-) -> Saved:
-    """Save the cleaned places, largest first, and report how many places each rule dropped."""
+) -> SavedGazetteer:
+    """Save the cleaned places, largest first, and report how many places each rule dropped.
+
+    They are cleaned, counted and measured in one pass. Its result is kept, because sorting reads
+    its input twice.
+    """
     placed = gazetteer.attach_state(places, regions, prefix)
-    cities = gazetteer.clean_places(placed, max_population).orderBy(*gazetteer.largest_first())
+    cleaned, size = gazetteer.clean_places(placed, max_population), Observation()
+    measures = F.count("*").alias("n_cities"), gazetteer.place_bytes(cleaned).alias("n_bytes")
+    cities = materialize(cleaned.observe(size, *measures))
+    ordered = cities.orderBy(*gazetteer.largest_first())
+    audit = gazetteer.cleaning_audit(placed, max_population, size.get["n_cities"])
     actions = {
-        "table": lambda: _save_compactly(cities, child(output, "gazetteer")),
-        "figures": lambda: dict(gazetteer.cleaning_audit(placed, max_population).collect()),
+        "table": lambda: _save_compactly(ordered, child(output, "gazetteer")),
+        "figures": lambda: dict(audit.collect()),
     }
-    saved = Saved(**run_together(places.sparkSession, actions))
+    results = run_together(places.sparkSession, actions)
+    saved = SavedGazetteer(**results, cities=cities, n_bytes=size.get["n_bytes"])
     logger.info("places by outcome: %s", saved.figures)
     return saved
 
@@ -171,7 +188,7 @@ def run_enrichment(
             inputs.table(kind, reuse_since) for kind in ("places", "regions", "aliases")
         )
         cities = save_gazetteer(places, regions, output, prefix, max_population)
-        geocoded = _save_with_coordinates(log, cities.table, aliases, output)
+        geocoded = _save_with_coordinates(log, cities, aliases, output)
         return Saved(geocoded.table, cities.figures | geocoded.figures)
 
     compute = {
@@ -212,9 +229,9 @@ def _start_time(spark: SparkSession, output: str, resume: bool) -> int:
 
 
 def _save_with_coordinates(
-    log: DataFrame, cities: DataFrame, aliases: DataFrame, output: str
+    log: DataFrame, places: SavedGazetteer, aliases: DataFrame, output: str
 ) -> Saved:
-    names = Lookup.stored(gazetteer.name_lookup(cities, aliases))
+    names = Lookup.stored(gazetteer.name_lookup(places.cities, aliases, places.n_bytes))
     located = _save_compactly(geocode.geocode(log, names), child(output, "log_stage_1"))
     return Saved(located, save_geocoded(located, output).figures)
 

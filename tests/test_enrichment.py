@@ -182,6 +182,17 @@ def test_a_resumed_run_with_many_names_shuffles_no_payloads(spark, tiny_dir, pat
     assert_matches_sql(resumed.table, jobs_sql.ENRICH_LOG, tiny_dir)
 
 
+def test_the_claimed_cities_are_counted_once_however_many_they_are(
+    spark, tiny_dir, paths, tmp_path
+):
+    with settings(spark, {BROADCAST_SETTING: 1000}), executed_plans(spark) as plans:
+        run = run_enrichment(spark, paths, str(tmp_path))
+    over_log = [plan for plan in plans if "attack_log.parquet" in plan]
+    assert ["Aggregate" in plan for plan in over_log] == [True, False]
+    assert "Union" in over_log[-1]
+    assert_matches_sql(run.table, jobs_sql.ENRICH_LOG, tiny_dir)
+
+
 def test_the_places_are_cleaned_once_and_not_read_again_for_their_size(spark, paths, tmp_path):
     with executed_plans(spark) as plans:
         run_enrichment(spark, paths, str(tmp_path), skip=[2, 3])

@@ -5,7 +5,15 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, physical_plan, settings, shuffled_rows, tuples
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    settings,
+    shuffled_rows,
+    tuples,
+)
 from vigilog.relational.lookup import BROADCAST_SETTING, Lookup
 from vigilog.relational.ranking import best_per_key, running_total
 
@@ -77,6 +85,26 @@ def test_wide_rows_are_only_sorted_if_a_partition_cannot_hold_its_entries(spark)
         assert shuffled_rows(joined) and ("Sort" in physical_plan(joined)) == is_sorted
 
 
+def test_wide_rows_with_a_null_or_frequent_unknown_key_are_spread(spark):
+    """Ids repeat, the hot key 7 has no entry, and key 1 stands out enough to be broadcast."""
+    rows = _skewed_rows(spark).withColumn("id", F.floor(F.col("id") / 2)).replace(2, 1, "key")
+    table = _table(spark).where("key != 7")
+    with settings(spark, {**AS_IF_LARGE, BROADCAST_SETTING: 10_000}):
+        joined = Lookup.measured(table).attach_to_wide(rows, "key", F.col("key"), ["id"])
+        assert_same_rows(joined, rows.join(table, "key", "left").select(*joined.columns))
+        sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
+    assert "Union" in physical_plan(joined) and max(n for _, n, _ in sizes) < 30_000 / 4
+
+
+def test_wide_rows_may_be_absent_or_match_nothing(spark):
+    table = _table(spark)
+    for condition in ("false", "key IS NULL", "key >= 800"):
+        rows = _skewed_rows(spark).where(condition)
+        with settings(spark, {BROADCAST_SETTING: 1000}):
+            joined = Lookup.measured(table).attach_to_wide(rows, "key", F.col("key"), ["id"])
+            assert_same_rows(joined, rows.join(table, "key", "left").select(*joined.columns))
+
+
 def test_entries_that_nobody_asks_for_do_not_make_wide_rows_move(spark):
     rows, table = _skewed_rows(spark).where("key IS NULL OR key < 10"), _table(spark)
     with settings(spark, {BROADCAST_SETTING: 1000}):

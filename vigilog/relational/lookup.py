@@ -153,28 +153,39 @@ class Lookup:
         these are still too many, the most wanted ones are broadcast, and only the rows that they
         do not serve are shuffled to the others. The table should be unique ``on`` its key column.
         """
-        keys = {on: probe}
+        keys, key = {on: probe}, probe.cast(self.table.schema[on].dataType)
         if self.fits_broadcast:
             return self.attach(rows, keys)
-        demand = rows.groupBy(probe.cast(self.table.schema[on].dataType).alias(on))
-        demand = demand.agg(_level_of(F.count("*")).alias("_level"))
-        wanted = materialize(self.attach(demand, [on], "inner"))
-        entries = wanted.drop("_level")
-        sizes = dict(wanted.groupBy("_level").agg(F.sum(row_bytes(entries))).collect())
-
-        def part(levels: Sequence[int]) -> Lookup:
-            table = wanted.where(F.col("_level").isin(levels)).drop("_level")
-            return Lookup(table, sum(sizes[level] for level in levels))
-
-        levels = sorted(sizes, reverse=True)
-        n_fitting = len(_top_levels(sizes, self._broadcast_bytes))
+        level, is_found = F.col("_level"), F.col("_found").isNotNull()
+        demand = rows.groupBy(key.alias(on)).agg(_level_of(F.count("*")).alias("_level"))
+        asked = self.select("*", F.lit(True).alias("_found")).attach(demand, [on])
+        # Keys without an entry only matter if they repeat, because they may be hot.
+        wanted = materialize(asked.where(is_found | (level > 0)))
+        by_level = wanted.groupBy(is_found, level).agg(F.sum(row_bytes(self.table)))
+        sizes = {True: {}, False: {}}
+        for found, number, n_bytes in by_level.collect():
+            sizes[found][number] = n_bytes
+
+        def part(levels: Sequence[int], found: bool = True) -> Lookup:
+            table = wanted.where(level.isin(levels) & (is_found == found)).drop("_level", "_found")
+            return Lookup(table, sum(sizes[found][number] for number in levels))
+
+        levels = sorted(sizes[True], reverse=True)
+        n_fitting = len(_top_levels(sizes[True], self._broadcast_bytes))
         if n_fitting in (0, len(levels)):
-            whole = Lookup(entries, sum(sizes.values()))
-            return whole.attach(rows, keys, spread_by=spread_by, avoid_sort=True)
+            return part(levels).attach(rows, keys, spread_by=spread_by, avoid_sort=True)
         common, rare = part(levels[:n_fitting]), part(levels[n_fitting:])
+        unknown = part(_top_levels(sizes[False], _KEY_SHARE * self._broadcast_bytes), found=False)
         unserved = common.attach(rows, keys, "left_anti")
-        others = rare.attach(unserved, keys, spread_by=spread_by, avoid_sort=True)
-        return common.attach(rows, keys, "inner").unionByName(others)
+        # Only null and unknown keys can still be hot. They match nothing, so any task can take
+        # their rows, and the rows need not be counted again for salting.
+        marked = unknown.select(on, F.lit(True).alias("_unknown")).attach(unserved, keys)
+        goes_anywhere = key.isNull() | F.col("_unknown")
+        scatter = F.when(goes_anywhere, F.hash(key, *spread_by)).otherwise(F.hash(key))
+        others = rare.select("*", F.hash(on).alias("_scatter")).attach(
+            marked, {**keys, "_scatter": scatter}, avoid_sort=True
+        )
+        return common.attach(rows, keys, "inner").unionByName(others.drop("_unknown"))
 
     def drop_misses(self, rows: DataFrame, on: Sequence[str], keep: Column) -> DataFrame:
         """Leave out ``rows`` whose keys the table lacks, before they are shuffled to it.
